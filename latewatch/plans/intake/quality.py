@@ -1,0 +1,178 @@
+"""Reports on the quality of incoming requests and orders.
+
+Payloads are parsed before copies are dropped, so only a few narrow columns are ever shuffled.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from latewatch.features import FEATURE_NAMES
+from latewatch.functions import utc
+from latewatch.functions.risk import stability_index
+from latewatch.operators.frames import fan_out
+from latewatch.operators.joins import look_up
+from latewatch.operators.orders import feature_values, invalid_orders, labelled_orders
+from latewatch.operators.quantiles import nearest_rank, ranked_values
+from latewatch.operators.requests import rejection_counts, validate_requests, with_json_types
+from latewatch.sources.model_store import stored_models
+from latewatch.sources.scratch import materialize
+from latewatch.sources.tables import read_table
+
+_DECILES = range(10, 100, 10)
+
+
+def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validate_requests(read_table(spark, data_dir, "scoring_requests"))
+
+
+def order_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature of the order history that is missing, not finite or out of range."""
+    invalid = invalid_orders(read_table(spark, data_dir, "order_history"))
+    return invalid.select("order_id", F.inline("errors"), F.size("errors").alias("n_order_errors"))
+
+
+def rejection_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per integration and day, how many requests were rejected, and for which kinds of fault."""
+    faults = {
+        "n_malformed": ~F.col("is_well_formed"),
+        "n_missing_field": F.array_contains("field_errors", "missing"),
+        "n_unknown_field": F.array_size("unknown_keys") > 0,
+        "n_bad_value": F.array_max(F.array_remove("field_errors", "missing")).isNotNull(),
+    }
+    return (
+        _validated(spark, data_dir)
+        .withColumns({"received_date": utc.day("received_at"), **faults})
+        .select("intake_id", "source_system", "received_date", "is_valid", *faults)
+        .distinct()
+        .groupBy("source_system", "received_date")
+        .agg(*rejection_counts(), *(F.count_if(name).alias(name) for name in faults))
+    )
+
+
+def unknown_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys outside the order record that each integration sends, since when, and what they alone cost."""
+    return (
+        _validated(spark, data_dir)
+        .select("intake_id", "source_system", "received_at", "features_pass", F.explode("unknown_keys").alias("field_name"))
+        .distinct()
+        .groupBy("source_system", "field_name")
+        .agg(
+            F.count("*").alias("n_requests"),
+            F.count_if("features_pass").alias("n_otherwise_valid"),
+            F.min("received_at").alias("first_seen_at"),
+            F.max("received_at").alias("last_seen_at"),
+        )
+    )
+
+
+def field_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per integration, week and feature, the share of each JSON type beside its share the week before.
+
+    It shows a feature that begins to come as text or null even where validation lets that through.
+    """
+    typed = with_json_types(read_table(spark, data_dir, "scoring_requests"), FEATURE_NAMES)
+    shapes = (
+        typed.select("intake_id", "source_system", utc.week("received_at").alias("week_start"), "json_types")
+        .distinct()
+        .groupBy("source_system", "week_start", "json_types")
+        .count()
+    )
+    fields = ({"field_name": name, "json_type": F.col("json_types")[i]} for i, name in enumerate(FEATURE_NAMES))
+    counts = (
+        fan_out(shapes, ["source_system", "week_start", "count"], fields)
+        .groupBy("source_system", "week_start", "field_name", "json_type")
+        .agg(F.sum("count").alias("n_requests"))
+    )
+
+    def requests(days_ago: int, *keys: str) -> Column:
+        weeks = Window.partitionBy("source_system", "field_name", *keys).orderBy(F.unix_date("week_start"))
+        return F.sum("n_requests").over(weeks.rangeBetween(-days_ago, -days_ago))
+
+    return counts.withColumns(
+        {
+            "share": F.col("n_requests") / requests(0),
+            "previous_share": F.coalesce(requests(7, "json_type"), F.lit(0)) / requests(7),
+        }
+    )
+
+
+def feature_shift_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per integration and feature, how far the valid requests lie from the training orders' deciles.
+
+    A high `stability_index` points to input that is valid but wrong, such as a change of units.
+    """
+    orders = labelled_orders(read_table(spark, data_dir, "order_history"))
+    training = ranked_values(feature_values(orders), ["field_name"], F.col("value"))
+    deciles = training.groupBy("field_name").agg(*(nearest_rank(percent).alias(f"p{percent}") for percent in _DECILES))
+
+    def profile(ranked: DataFrame, keys: list[str], side: str) -> DataFrame:
+        bin_no = sum((F.col(f"p{percent}") < F.col("value")).cast("int") for percent in _DECILES)
+        counts = (F.sum(F.when(F.col("bin_no") == i, F.col("n_rows")).otherwise(0)) for i in range(len(_DECILES) + 1))
+        # One row per feature is broadcast.
+        binned = ranked.join(F.broadcast(deciles), "field_name").withColumn("bin_no", bin_no)
+        return binned.groupBy(*keys).agg(
+            F.sum("n_rows").alias(f"{side}_size"), nearest_rank(50).alias(f"{side}_median"), F.array(*counts).alias(side)
+        )
+
+    keys = ["source_system", "field_name"]
+    valid = _validated(spark, data_dir).where("is_valid").select("intake_id", "source_system", *FEATURE_NAMES).distinct()
+    sent = ranked_values(feature_values(valid, "source_system"), keys, F.col("value"))
+    return (
+        profile(sent, keys, "request")
+        .join(profile(training, ["field_name"], "training"), "field_name")
+        .select(
+            *keys,
+            F.col("request_size").alias("n_requests"),
+            "request_median",
+            "training_median",
+            stability_index(F.col("request"), F.col("training")).alias("stability_index"),
+        )
+    )
+
+
+def unresolved_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders without a fresh score: their latest requests were rejected and never put right."""
+    place = F.struct("received_at", "intake_id")
+    of_orders = read_table(spark, data_dir, "scoring_requests").where(F.col("order_id").isNotNull())
+    requests = materialize(validate_requests(of_orders).select("order_id", "received_at", "intake_id", "source_system", "is_valid"))
+    last_valid = requests.where("is_valid").groupBy("order_id").agg(F.max(place).alias("last_valid"))
+    last = F.max(F.struct("received_at", "intake_id", "source_system"))
+    return (
+        look_up(requests.where(~F.col("is_valid")), last_valid, ["order_id"], "left")
+        .where(F.col("last_valid").isNull() | (place > F.col("last_valid")))
+        .distinct()
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("n_rejected"),
+            F.min("received_at").alias("rejected_since"),
+            last["intake_id"].alias("last_intake_id"),
+            last["source_system"].alias("source_system"),
+            F.max("last_valid.received_at").alias("last_valid_at"),
+        )
+    )
+
+
+def check_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every stored model, how many well-formed requests lack which of the features that it needs."""
+    models = stored_models(spark, data_dir)
+    names = list(dict.fromkeys([*FEATURE_NAMES, *(name for model in models.values() for name in model.features)]))
+    shapes = (
+        with_json_types(read_table(spark, data_dir, "scoring_requests"), names)
+        .select("intake_id", F.array(*(F.col("json_types")[i] == "absent" for i in range(len(names)))).alias("absent"))
+        .distinct()
+        .groupBy("absent")
+        .count()
+    )
+    per_model = (
+        {
+            "artifact_path": path,
+            "missing_features": F.concat_ws(", ", *(F.when(F.col("absent")[names.index(name)], name) for name in model.features)),
+            "expected_features": ", ".join(model.features),
+        }
+        for path, model in models.items()
+    )
+    return (
+        fan_out(shapes, ["count"], per_model)
+        .groupBy("artifact_path", "missing_features", "expected_features")
+        .agg(F.sum("count").alias("n_requests"))
+    )
