@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewatch.catalog import job
 from latewatch.operators.audit import is_prediction_event
 from latewatch.operators.log_lines import AUDIT, DIAGNOSTIC, UNREADABLE, parse_log_lines
 from latewatch.sources.outputs import AuditStore
@@ -18,6 +19,7 @@ def merge_log_lines(lines: DataFrame, store: AuditStore) -> None:
     store.add_lines(materialize(parse_log_lines(lines.distinct())))
 
 
+@job
 def audit_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each log line in an empty audit store: a typed event, a diagnostic or an unreadable line."""
     store = AuditStore(spark, new_folder(spark, "audit"))
@@ -38,6 +40,7 @@ def audit_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.unionByName(diagnostics, allowMissingColumns=True).unionByName(unreadable, allowMissingColumns=True)
 
 
+@job
 def audit_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per day and revision after late and re-sent log lines were merged into the existing audit table."""
     store = AuditStore(spark, new_folder(spark, "audit"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewatch.catalog import job
 from latewatch.functions import utc
 from latewatch.operators.audit import CALL_KEYS, CALL_TIMEOUT_MICROS, is_prediction_event, is_served_prediction
 from latewatch.operators.joins import followed_within, time_spans
@@ -10,6 +11,7 @@ from latewatch.operators.scoring import broken_rules
 from latewatch.sources.tables import read_table
 
 
+@job
 def check_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response rule that a delivered prediction broke."""
     events = read_table(spark, data_dir, "audit_events").where(is_prediction_event())
@@ -17,6 +19,7 @@ def check_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select("event_id", rule_name, "revision").distinct()
 
 
+@job
 def audit_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and revision, the served predictions that left no event and the events that no call explains."""
     calls = read_table(spark, data_dir, "gateway_calls").where(is_served_prediction())
@@ -47,6 +50,7 @@ def audit_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def request_id_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request ids that came with several calls: harmless retries, or collisions that break tracing."""
     n_orders = F.col("n_orders")

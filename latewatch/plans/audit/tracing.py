@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewatch.catalog import job
 from latewatch.functions.basics import usable_duration
 from latewatch.operators.audit import is_logged_prediction, logged_predictions, request_orders, traced_predictions
 from latewatch.operators.frames import fan_out, latest_per_key
@@ -11,6 +12,7 @@ from latewatch.operators.ordered import running, runs
 from latewatch.sources.tables import read_table
 
 
+@job
 def audit_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every audit event under a disputed request id. Values that can't be trusted are null."""
     disputed = read_table(spark, data_dir, "score_disputes").select("request_id").distinct()
@@ -58,6 +60,7 @@ def _disputed_predictions(events: DataFrame, calls: DataFrame, disputes: DataFra
     return filed.dropna("all", subset=["request_id", "order_id"])
 
 
+@job
 def dispute_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each dispute, the last prediction before it and the commit that served it.
 
@@ -92,6 +95,7 @@ def dispute_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def order_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's spans of time under one model version and risk class, without gaps or overlaps."""
     traced = traced_predictions(read_table(spark, data_dir, "audit_events"), read_table(spark, data_dir, "gateway_calls"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewatch.catalog import job
 from latewatch.features import FEATURE_NAMES
 from latewatch.functions import trees
 from latewatch.functions.basics import pick
@@ -23,6 +24,7 @@ _DEPENDENCE_COLUMNS = "feature_name string, grid_pct int, grid_value double, mea
 _IMPORTANCE_COLUMNS = "feature_name string, n_orders bigint, base_auc double, shuffled_auc double"
 
 
+@job
 def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of all valid orders if one feature stood at one of its percentiles and the others stayed."""
     orders = materialize(valid_orders(read_table(spark, data_dir, "order_history")).select(*FEATURE_NAMES))
@@ -51,6 +53,7 @@ def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC that the model loses when one feature's values are shuffled among all labelled orders."""
     orders = with_random_donor(materialize(training_rows(read_table(spark, data_dir, "order_history"))), FEATURE_NAMES)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from latewatch.catalog import job
 from latewatch.functions import trees, utc
 from latewatch.functions.basics import translate
 from latewatch.functions.risk import score_bin, sigmoid
@@ -31,6 +32,7 @@ def _scored_by_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_orders(read_table(spark, data_dir, "order_history").where(has_outcome()), current_model(spark, data_dir))
 
 
+@job
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion counts and metrics of every servable model on the same labelled orders."""
     models = servable_models(spark, data_dir)
@@ -41,12 +43,14 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def metrics_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's metrics for each vendor, to find those that it serves badly."""
     metrics = classification_metrics(_scored_by_current(spark, data_dir), ["vendor_id"])
     return metrics.select("vendor_id", "n_orders", "n_late", *METRIC_NAMES)
 
 
+@job
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's whole ROC and precision curve, without binning."""
     return roc_points(_scored_by_current(spark, data_dir))
@@ -58,6 +62,7 @@ def _highest_cutoff_met(score: Column) -> Column:
     return F.when(score >= nearest / 100, nearest).otherwise(nearest - 1)
 
 
+@job
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each cut-off from 0% to 100% would flag and miss, for the current and the candidate model."""
     models = current_and_candidate(spark, data_dir)
@@ -89,6 +94,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def calibration_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and tenth of the score range, whether the score still matches the share of late orders."""
     score, label = F.col("risk_score"), F.col("label")
@@ -106,11 +112,13 @@ def calibration_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def staged_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trees the current model needs: its loss and accuracy after each boosting stage."""
     return quality_by_stage(_labelled(spark, data_dir), current_model(spark, data_dir))
 
 
+@job
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly AUC of the current and the candidate model between sure bounds, without sorting any scores."""
     dated = labelled_orders(read_table(spark, data_dir, "order_history").where(F.col("ordered_at").isNotNull()))
@@ -119,6 +127,7 @@ def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return bounded_auc(scored, ["artifact_path", "week_start"])
 
 
+@job
 def auc_gain_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' AUC and a 95% interval for the candidate's gain. If it holds 0, the difference may be chance."""
     current, candidate = (sigmoid(trees.margin(model)) for model in current_and_candidate(spark, data_dir).values())

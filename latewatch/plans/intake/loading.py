@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewatch.catalog import job
 from latewatch.features import FEATURES
 from latewatch.functions import utc
 from latewatch.operators.requests import admit_requests
@@ -36,6 +37,7 @@ def load_request_files(spark: SparkSession, request_dir: str, output_dir: str) -
     return accepted
 
 
+@job
 def request_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid request with its features as numbers, after a trip through request files."""
     folder = new_folder(spark, "request-files")
@@ -50,6 +52,7 @@ def quarantine_requests(requests: DataFrame, output_dir: str) -> OutputTable:
     return outputs.quarantine
 
 
+@job
 def request_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every error of every rejected request, numbered, so that an integration can fix them all at once."""
     quarantine = quarantine_requests(read_table(spark, data_dir, "scoring_requests"), new_folder(spark, "field-errors"))

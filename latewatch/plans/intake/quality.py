@@ -6,6 +6,7 @@ Payloads are parsed before copies are dropped, so only a few narrow columns are
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from latewatch.catalog import job
 from latewatch.features import FEATURE_NAMES
 from latewatch.functions import utc
 from latewatch.functions.risk import stability_index
@@ -25,12 +26,14 @@ def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_requests(read_table(spark, data_dir, "scoring_requests"))
 
 
+@job
 def order_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature of the order history that is missing, not finite or out of range."""
     invalid = invalid_orders(read_table(spark, data_dir, "order_history"))
     return invalid.select("order_id", F.inline("errors"), F.size("errors").alias("n_order_errors"))
 
 
+@job
 def rejection_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per integration and day, how many requests were rejected, and for which kinds of fault."""
     faults = {
@@ -49,6 +52,7 @@ def rejection_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def unknown_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys outside the order record that each integration sends, since when, and what they alone cost."""
     return (
@@ -65,6 +69,7 @@ def unknown_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def field_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per integration, week and feature, the share of each JSON type beside its share the week before.
 
@@ -96,6 +101,7 @@ def field_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def feature_shift_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per integration and feature, how far the valid requests lie from the training orders' deciles.
 
@@ -130,6 +136,7 @@ def feature_shift_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def unresolved_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders without a fresh score: their latest requests were rejected and never put right."""
     place = F.struct("received_at", "intake_id")
@@ -152,6 +159,7 @@ def unresolved_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def check_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every stored model, how many well-formed requests lack which of the features that it needs."""
     models = stored_models(spark, data_dir)

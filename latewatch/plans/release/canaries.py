@@ -3,8 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewatch.catalog import job
 from latewatch.functions.basics import or_zero, usable_duration
-from latewatch.operators.audit import HEALTH_ENDPOINT, PREDICT_ENDPOINT, is_error, logged_predictions, traced_predictions
+from latewatch.operators.audit import (
+    HEALTH_ENDPOINT,
+    PREDICT_ENDPOINT,
+    is_error,
+    logged_predictions,
+    traced_predictions,
+)
 from latewatch.operators.deployments import changes_in_order, period_start, rolled_back_revisions
 from latewatch.operators.frames import from_records, latest_per_key
 from latewatch.operators.orders import valid_orders
@@ -20,6 +27,7 @@ from latewatch.sources.tables import read_table
 _CORRECTION_COLUMNS = f"order_id bigint, event_id bigint, revision string, {PREDICTION_COLUMNS}"
 
 
+@job
 def traffic_share_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each traffic change, the share that its canary really got, and the calls that strayed to other revisions."""
     changes = read_table(spark, data_dir, "traffic_changes")
@@ -50,6 +58,7 @@ def traffic_share_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def canary_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors, health latency and predictions of each canary beside the stable revision's in the same period."""
     changes = changes_in_order(read_table(spark, data_dir, "traffic_changes"))
@@ -94,6 +103,7 @@ def canary_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def rollback_rescore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The orders whose standing score came from a revision that was rolled back, scored again by the current model.
 

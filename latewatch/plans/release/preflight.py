@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewatch.catalog import job
 from latewatch.functions import trees
 from latewatch.functions.basics import or_zero
 from latewatch.functions.risk import risk_class, sigmoid
@@ -18,6 +19,7 @@ NOTABLE_SHIFT = 0.03
 _MODEL_COLUMNS = "artifact_path string, model_version string, trained_at timestamp, feature_list array<string>, n_trees int"
 
 
+@job
 def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model as it comes back from a model folder, and how that copy scores all valid orders."""
     folder, loaded = new_folder(spark, "models"), {}
@@ -44,6 +46,7 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.join(scores, "artifact_path", "left").select(*models.columns, or_zero("n_scored"), or_zero("n_high_risk"), "mean_score")
 
 
+@job
 def prediction_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the candidate model would move scores and flip classes, by the orders' current class."""
     models = current_and_candidate(spark, data_dir).values()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewatch.catalog import job
 from latewatch.features import FEATURE_NAMES
 from latewatch.functions import utc
 from latewatch.functions.basics import translate
@@ -22,6 +23,7 @@ BASELINE_DAYS = 7
 REPLAY_TOLERANCE = 1e-9
 
 
+@job
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histogram of each model version's served scores, beside that of the most used version."""
     histograms = (
@@ -49,6 +51,7 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def daily_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between each day's served scores and those of the week before it."""
     score, days_later = F.col("risk_score"), F.col("days_later")
@@ -81,6 +84,7 @@ def _traced_with_orders(spark: SparkSession, data_dir: str, orders: DataFrame) -
     return look_up(traced_predictions(read_table(spark, data_dir, "audit_events"), calls), orders, ["order_id"], profile=calls)
 
 
+@job
 def runtime_parity_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Served scores against a replay by each revision's stored model, to find runtimes that changed them."""
     models = servable_models(spark, data_dir)
@@ -113,6 +117,7 @@ def runtime_parity_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def live_quality_by_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each revision's metrics, from its last prediction for an order before the outcome became known."""
     outcomes = distinct_orders(read_table(spark, data_dir, "order_history").where(has_outcome() & F.col("closed_at").isNotNull()))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from latewatch.catalog import job
 from latewatch.features import FEATURE_NAMES
 from latewatch.functions import trees
 from latewatch.functions.risk import formula_margin, sigmoid
@@ -14,12 +15,14 @@ from latewatch.sources.scratch import materialize
 from latewatch.sources.tables import read_table
 
 
+@job
 def delay_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's risk by the fixed linear formula, which needs no trained model; null for an invalid order."""
     probability = F.when(is_valid_order(), sigmoid(formula_margin())).alias("delay_probability")
     return read_table(spark, data_dir, "order_history").select("order_id", probability).distinct()
 
 
+@job
 def vendor_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All vendors, ranked by how many of their orders are at high risk. Tied vendors share a rank."""
     orders = read_table(spark, data_dir, "order_history").where(F.col("vendor_id").isNotNull())
@@ -34,6 +37,7 @@ def vendor_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendors.join(F.broadcast(ranks), "n_high_risk").select(*vendors.columns, "risk_rank")
 
 
+@job
 def top_risk_orders(spark: SparkSession, data_dir: str, per_vendor: int = 10) -> DataFrame:
     """The buyers' work list: each vendor's riskiest open orders, and how many such orders it has in all."""
     still_open = read_table(spark, data_dir, "order_history").where(F.col("closed_at").isNull() & F.col("vendor_id").isNotNull())
@@ -52,6 +56,7 @@ def top_risk_orders(spark: SparkSession, data_dir: str, per_vendor: int = 10) ->
     )
 
 
+@job
 def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each high-risk order, what every feature added to or took from its margin, largest first."""
     model = current_model(spark, data_dir)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewatch.catalog import job
 from latewatch.functions import utc
 from latewatch.functions.basics import pick
 from latewatch.model import Model
@@ -25,6 +26,7 @@ def run_scoring(requests: DataFrame, model: Model, output_dir: str) -> ScoringOu
     return outputs
 
 
+@job
 def score_requests(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The outcome of every request after the scoring job, as its output tables hold it."""
     model = serving_model(spark, model_path, read_table(spark, data_dir, "model_artifacts"))
@@ -33,6 +35,7 @@ def score_requests(spark: SparkSession, data_dir: str, model_path: str | None =
     return outputs.outcomes().select("intake_id", "request_id", "id_generated", "outcome", n_errors, *PREDICTION_FIELDS)
 
 
+@job
 def audit_log_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log of a scoring run, read back line by line."""
     answered = answer_requests(read_table(spark, data_dir, "scoring_requests"), [current_model(spark, data_dir)])
@@ -62,6 +65,7 @@ def run_canary_scoring(
     return outputs
 
 
+@job
 def canary_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions of a run in which the candidate model answers a tenth of the requests."""
     current, candidate = current_and_candidate(spark, data_dir).values()
@@ -87,6 +91,7 @@ def publish_order_scores(orders: DataFrame, model: Model, output_dir: str) -> Da
     return published.read().fillna({"model_version": ""})
 
 
+@job
 def score_order_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's published prediction for every valid order of the history."""
     orders = read_table(spark, data_dir, "order_history")

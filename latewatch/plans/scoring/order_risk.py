@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewatch.catalog import job
 from latewatch.model import Model
 from latewatch.operators.audit import traced_predictions
 from latewatch.operators.frames import latest_per_key
@@ -58,6 +59,7 @@ class OrderRiskTable:
         return self._table.read().drop("wins_ties")
 
 
+@job
 def order_risk_upsert(spark: SparkSession, data_dir: str, n_loads: int = 3) -> DataFrame:
     """Each order's latest risk, after the requests were upserted in several loads over the online predictions."""
     model, requests = current_model(spark, data_dir), read_table(spark, data_dir, "scoring_requests")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewatch.catalog import job
 from latewatch.functions.basics import or_zero
 from latewatch.functions.utc import MICROS_PER_SECOND
-from latewatch.operators.audit import HEALTH_ENDPOINT, HEALTH_SCHEMA, is_prediction_event, prediction_activity
+from latewatch.operators.audit import HEALTH_ENDPOINT, HEALTH_SCHEMA, prediction_activity
 from latewatch.operators.deployments import deployments
 from latewatch.operators.frames import fan_out
 from latewatch.operators.ordered import running, runs
@@ -16,6 +17,7 @@ def read_deployments(spark: SparkSession, data_dir: str) -> DataFrame:
     return deployments(read_table(spark, data_dir, "service_revisions"), read_table(spark, data_dir, "model_artifacts"))
 
 
+@job
 def service_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health report of each revision that can start. It comes from the audit table, so it survives restarts."""
     activity = (
@@ -41,6 +43,7 @@ def service_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def resolve_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model and version that each revision should serve, and how many of its events claim another."""
     expected = read_deployments(spark, data_dir).select("revision", "resolved_path", "load_state", "expected_version")
@@ -62,6 +65,7 @@ def resolve_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return expected.join(stamps, "revision", "left").select(*expected.columns, *map(or_zero, counts))
 
 
+@job
 def instance_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instance's uptime and last prediction, and how many of its revision were running when it started."""
     first_seen, last_seen = F.col("first_seen_at"), F.col("last_seen_at")
@@ -91,6 +95,7 @@ def instance_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def health_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each revision's runs of failed health checks. One that begins with its first check failed the smoke test."""
     checks = (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from latewatch.catalog import job
 from latewatch.functions import utc
 from latewatch.functions.basics import usable_duration
 from latewatch.operators.audit import (
@@ -22,6 +23,7 @@ SLOW_FROM_MS = 1_000
 BURST_GAP_MICROS = 15 * 60 * utc.MICROS_PER_SECOND
 
 
+@job
 def service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls, errors and exact latency percentiles per day, revision and endpoint."""
     keys, status = ["call_date", "revision", "endpoint"], F.col("http_status")
@@ -72,6 +74,7 @@ def _events_with_their_calls(events: DataFrame, calls: DataFrame) -> DataFrame:
     return scanned.where(F.col("is_event") & (F.col("at") - F.col("call.at") <= CALL_TIMEOUT_MICROS))
 
 
+@job
 def latency_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Callers' waiting time as handler time and overhead, per revision, for cold starts and warm instances apart."""
     events = read_table(spark, data_dir, "audit_events")
@@ -92,6 +95,7 @@ def latency_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def traffic_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each integration's bursts of scoring calls and their peak rate, to size a service that scales to zero.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewatch.catalog import job
 from latewatch.functions import utc
 from latewatch.functions.basics import usable_duration
 from latewatch.operators.audit import is_prediction_event
@@ -56,6 +57,7 @@ def roll_up(summaries: DataFrame) -> DataFrame:
     )
 
 
+@job
 def audit_rollup_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and all-time estimates for each model version, made from the stored daily summaries alone."""
     events = read_table(spark, data_dir, "audit_events")

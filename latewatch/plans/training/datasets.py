@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewatch.catalog import job
 from latewatch.model import CANDIDATE_MODEL
 from latewatch.operators import sampling
 from latewatch.operators.orders import has_outcome, labelled_orders, valid_orders
@@ -16,17 +17,20 @@ def order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_history").select("order_id").distinct()
 
 
+@job
 def synth_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invented features for every order id of the history. An id always gets the same ones."""
     return with_synthetic_features(order_ids(spark, data_dir))
 
 
+@job
 def draw_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random outcome for every valid order, from the noisy risk formula, to train on where none is known."""
     drawn = with_drawn_labels(valid_orders(read_table(spark, data_dir, "order_history")))
     return drawn.select("order_id", "base_probability", "noise", "delay_probability", "drawn_label")
 
 
+@job
 def select_features(spark: SparkSession, data_dir: str, artifact_path: str = CANDIDATE_MODEL) -> DataFrame:
     """Each valid order's features as doubles in a stored model's own order, with the label apart."""
     model = stored_models(spark, data_dir, [artifact_path])[artifact_path]
@@ -37,6 +41,7 @@ def select_features(spark: SparkSession, data_dir: str, artifact_path: str = CAN
     )
 
 
+@job
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled order's side of an 80/20 split of exact size that keeps the labels' shares."""
     orders = labelled_orders(read_table(spark, data_dir, "order_history")).select("order_id", "label")

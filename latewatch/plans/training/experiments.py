@@ -7,6 +7,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewatch.catalog import job
 from latewatch.features import FEATURE_NAMES
 from latewatch.functions import utc
 from latewatch.functions.basics import translate
@@ -40,6 +41,7 @@ def run_cross_validation(orders: DataFrame, output_dir: str, n_folds: int = 5, s
     return scores
 
 
+@job
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold scores for the order history, by stratified five-fold cross-validation."""
     return run_cross_validation(read_table(spark, data_dir, "order_history"), new_folder(spark, "cross-validation"))
@@ -72,11 +74,13 @@ def run_tuning(
     return from_records(orders.sparkSession, results, _TUNING_COLUMNS)
 
 
+@job
 def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout quality for tree depths and counts around the default settings."""
     return run_tuning(read_table(spark, data_dir, "order_history"), new_folder(spark, "model"))
 
 
+@job
 def monthly_retrain_backtest(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Whether retraining pays: each month's AUC from a fit on what was known at its start, beside the stored model's."""
     dated = read_table(spark, data_dir, "order_history").where(F.col("ordered_at").isNotNull())

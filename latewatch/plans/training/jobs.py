@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from latewatch.catalog import job
 from latewatch.model import Model
 from latewatch.operators.boosting import Settings, SingleLabelError, fit_model, refit_leaves
 from latewatch.operators.frames import from_records
@@ -75,16 +76,19 @@ def run_synthetic_training(
     return _train_on(synthetic_training_orders(ids), model_path, version, settings)
 
 
+@job
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of the training job on the order history."""
     return run_training(read_table(spark, data_dir, "order_history"), new_folder(spark, "model")).drop("positive_share")
 
 
+@job
 def train_on_synthetic_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of the training job on as many invented orders as the history has real ones."""
     return run_synthetic_training(order_ids(spark, data_dir), new_folder(spark, "model"))
 
 
+@job
 def train_publish_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions for all valid requests from a model that was trained, saved and loaded from its files."""
     folder = new_folder(spark, "train-and-score")
@@ -93,6 +97,7 @@ def train_publish_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.predictions.read().select("intake_id", *PREDICTION_FIELDS)
 
 
+@job
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of a classifier fitted on all labelled orders."""
     model = fit_model(materialize(training_rows(read_table(spark, data_dir, "order_history"))))
@@ -131,6 +136,7 @@ def run_retraining(
     return from_records(spark, [{**sizes.toArrow().to_pylist()[0], **verdict}], _PROMOTION_COLUMNS)
 
 
+@job
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of the retraining job, starting from the current model."""
     folder = new_folder(spark, "retraining")
@@ -164,6 +170,7 @@ def run_leaf_refresh(orders: DataFrame, model: Model, model_path: str) -> DataFr
     return from_records(spark, leaves, _LEAF_COLUMNS)
 
 
+@job
 def refresh_leaf_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's leaves after a refresh on the order history."""
     orders = read_table(spark, data_dir, "order_history")

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewatch.catalog import job
 from latewatch.features import FEATURE_NAMES
 from latewatch.functions import trees
 from latewatch.functions.risk import log_loss
@@ -23,6 +24,7 @@ _CALIBRATION_COLUMNS = """
     log_loss_before double, log_loss_after double"""
 
 
+@job
 def fit_risk_formula(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intercept and weights of the linear risk formula that fit the real outcomes best.
 
@@ -39,6 +41,7 @@ def fit_risk_formula(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_records(spark, terms, "term string, weight double, n_orders bigint, log_loss double")
 
 
+@job
 def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each servable model, the `slope` on its margin and the `odds_factor` that best match the outcomes."""
     models = servable_models(spark, data_dir)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from latewatch.catalog import job
 from latewatch.operators.log_lines import parse_log_lines
 from latewatch.sources.outputs import AuditStore
 from latewatch.sources.scratch import cached
@@ -21,6 +22,7 @@ def start_audit_ingest(lines: DataFrame, folder: str, every: str | None = None,
     return start_job(parse_log_lines(first_deliveries(lines, "event_id", "collected_at", max_delay)), write_batch, folder, every)
 
 
+@job
 def audit_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit table that the ingest stream builds from all log lines."""
     events = AuditStore(spark, replay(spark, data_dir, ["log_lines"], start_audit_ingest)).events.read()

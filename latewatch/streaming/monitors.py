@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from latewatch.catalog import job
 from latewatch.functions.basics import usable_duration
 from latewatch.operators.audit import PREDICT_ENDPOINT, is_error, is_prediction_event
 from latewatch.operators.requests import rejection_counts, validate_requests
@@ -34,6 +35,7 @@ def start_status_monitor(events: DataFrame, folder: str, every: str | None = Non
     return start_job(status, status_table(events.sparkSession, folder).upsert, folder, every, "update")
 
 
+@job
 def service_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model version's last prediction and last sign of life, after all audit events."""
     return status_table(spark, replay(spark, data_dir, ["audit_events"], start_status_monitor)).read()
@@ -69,6 +71,7 @@ def start_service_level_monitor(calls: DataFrame, folder: str, every: str | None
     return start_job(levels, service_level_table(calls.sparkSession, folder).upsert, folder, every, "update")
 
 
+@job
 def service_levels_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly service levels of each revision, after all calls."""
     return service_level_table(spark, replay(spark, data_dir, ["gateway_calls"], start_service_level_monitor)).read()
@@ -94,6 +97,7 @@ def start_rejection_monitor(requests: DataFrame, folder: str, every: str | None
     return start_job(rates, rejection_table(requests.sparkSession, folder).upsert, folder, every, "update")
 
 
+@job
 def rejection_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each integration's rejection rate over a sliding hour, after all requests."""
     return rejection_table(spark, replay(spark, data_dir, ["scoring_requests"], start_rejection_monitor)).read()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from latewatch.catalog import job
 from latewatch.functions.risk import risk_class
 from latewatch.model import Model
 from latewatch.operators.joins import look_up
@@ -69,6 +70,7 @@ def start_risk_flip_alerts(requests: DataFrame, model: Model, folder: str, every
     return start_job(predict(valid, model).select(*_SCORE_FIELDS), write_batch, folder, every)
 
 
+@job
 def risk_flip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that changed their order's risk class, after all requests."""
     start = partial(start_risk_flip_alerts, model=current_model(spark, data_dir))

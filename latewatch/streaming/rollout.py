@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from latewatch.catalog import job
 from latewatch.functions import trees
 from latewatch.functions.basics import pick
 from latewatch.functions.risk import SCORE_BINS, score_bin, stability_index
@@ -144,6 +145,7 @@ def start_rollout(
     return start_job(admit_requests(first_deliveries(requests, "intake_id", "received_at")), write_batch, folder, every)
 
 
+@job
 def canary_rollout_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decisions, batch by batch, of a release of the candidate model on all requests.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from latewatch.catalog import job
 from latewatch.model import Model
 from latewatch.operators.deployments import changes_in_order
 from latewatch.operators.scoring import PREDICTION_FIELDS, answer_requests
@@ -34,12 +35,14 @@ def start_scoring(
     return start_job(answer_requests(new_requests, [model]), write_batch, folder, every)
 
 
+@job
 def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every request after the scoring stream has seen them all."""
     folder = replay(spark, data_dir, ["scoring_requests"], partial(start_scoring, model=current_model(spark, data_dir)))
     return ScoringOutputs(spark, folder).outcomes().select("intake_id", "request_id", "outcome", *PREDICTION_FIELDS)
 
 
+@job
 def model_swap_restart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions of a stream that was stopped at the last traffic change and resumed with the candidate model."""
     changes = changes_in_order(read_table(spark, data_dir, "traffic_changes"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from latewatch.catalog import job
 from latewatch.functions import utc
 from latewatch.operators.audit import CALL_KEYS, CALL_TIMEOUT_MICROS, is_prediction_event, is_served_prediction
 from latewatch.operators.joins import followed_within, merge_spans, time_spans
@@ -59,6 +60,7 @@ def start_unaudited_call_list(calls: DataFrame, events: DataFrame, folder: str,
     return start_job(served.unionByName(logged, allowMissingColumns=True), write_batch, folder, every)
 
 
+@job
 def unaudited_calls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served predictions that still have no audit event after all calls and events."""
     return read_unaudited_calls(spark, replay(spark, data_dir, ["gateway_calls", "audit_events"], start_unaudited_call_list))
