@@ -1,7 +1,7 @@
 """General-purpose expressions."""
 
 import sys
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -33,6 +33,12 @@ def or_zero(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(0)).alias(name)
 
 
+def is_among(expression: str, numbers: Iterable[int]) -> Column:
+    """`isin` for a SQL expression and thousands of bigints, which `isin` would hand to the JVM one by one."""
+    literals = ", ".join(f"{number:d}L" for number in numbers)
+    return F.expr(f"{expression} in ({literals})" if literals else "false")
+
+
 def pick(constants: Sequence[Any], index: Column) -> Column:
     """`constants[index]`; null for a null index."""
     return F.get(F.array(*map(F.lit, constants)), index)

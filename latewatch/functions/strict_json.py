@@ -9,6 +9,8 @@ tagged in place, and the text is then parsed once into a map of *tokens*:
 
 Numbers keep their digits as sent. Keys are tagged like any string, so no text can forge the
 untagged end mark that is appended to prove that nothing followed the object.
+
+As the RFC allows, the parser has limits: 1,000 levels of nesting and keys of 50,000 characters.
 """
 
 import re
@@ -27,7 +29,12 @@ _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"?'
 _MEMBER_NUMBER = f"(:){_SPACE}({NUMBER})"
 _END_MARK = "end"
-_RFC_8259 = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_RFC_8259 = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "fault",
+}
 
 
 def parse_object(text: Column) -> Column:

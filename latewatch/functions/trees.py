@@ -1,19 +1,69 @@
-"""Evaluate boosted trees on feature columns.
+"""Boosted trees as column functions.
 
-The trees are walked with NumPy over Arrow batches. As nested CASE expressions, a hundred trees
+The trees are evaluated with NumPy on Arrow batches. As nested CASE expressions, a hundred trees
 compile to one method too large for the JVM's JIT compiler and run about ten times slower.
 Features must be validated first: a null or NaN would silently go right at every split.
 """
 
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from latewatch.model import Model, Tree
+from latewatch.model import Model, leaf_paths
+
+MOST_LEAVES = 64
+
+
+class Forest:
+    """A model as lookup tables, after QuickScorer (Lucchese et al., 2015).
+
+    A feature's thresholds cut its values into bins. For each bin and tree, a bit mask marks the
+    leaves that a value in the bin allows. The masks of an order's features agree in one leaf.
+    """
+
+    def __init__(self, model: Model) -> None:
+        paths = [leaf_paths(tree) for tree in model.trees]
+        n_leaves = max(map(len, paths), default=1)
+        if n_leaves > MOST_LEAVES:
+            raise ValueError(f"a tree has {n_leaves} leaves, and at most {MOST_LEAVES} are supported")
+        mask_type = np.min_scalar_type(2**n_leaves - 1)
+        splits = {(node.feature_no, node.threshold) for tree in model.trees for node in tree.values()}
+        self.base_margin, self.learning_rate = model.base_margin, model.learning_rate
+        self.values = [np.array([tree[leaf_no].node_value for leaf_no in path]) for tree, path in zip(model.trees, paths)]
+        self._cuts = [sorted(cut for tested, cut in splits if tested == i) for i in range(len(model.features))]
+        self._all_leaves = np.array([2 ** len(path) - 1 for path in paths], mask_type)
+        self._masks = [np.tile(self._all_leaves, (len(cuts) + 1, 1)) for cuts in self._cuts]
+        for tree_no, path in enumerate(paths):
+            for slot, steps in enumerate(path.values()):
+                for split, child_no in steps:
+                    first_right = self._cuts[split.feature_no].index(split.threshold) + 1
+                    ruled_out = slice(first_right, None) if child_no == split.left_no else slice(first_right)
+                    self._masks[split.feature_no][ruled_out, tree_no] &= ~mask_type.type(1 << slot)
+
+    def allowed(self, feature_no: int, vector: np.ndarray) -> np.ndarray:
+        """Per order and tree, the mask of the leaves that one feature allows."""
+        return self._masks[feature_no].take(np.searchsorted(self._cuts[feature_no], vector), axis=0)
+
+    def agreed_slots(self, masks: Iterable[np.ndarray]) -> np.ndarray:
+        """Per tree and order, the *slot* of the leaf that all masks allow: its place among `leaf_paths`."""
+        return np.ascontiguousarray(np.bitwise_count(reduce(np.bitwise_and, masks, self._all_leaves[None]) - 1).T)
+
+    def slots(self, vectors: Sequence[np.ndarray]) -> np.ndarray:
+        return self.agreed_slots(self.allowed(feature_no, vector) for feature_no, vector in enumerate(vectors))
+
+    def margins_at(self, slots: np.ndarray) -> np.ndarray:
+        total = np.zeros(slots.shape[1])
+        for values, tree_slots in zip(self.values, slots):
+            total += values.take(tree_slots, mode="wrap")
+        return self.base_margin + self.learning_rate * total
+
+    def margins(self, vectors: Sequence[np.ndarray]) -> np.ndarray:
+        return self.margins_at(self.slots(vectors))
 
 
 def to_vectors(columns: Sequence[pa.Array]) -> list[np.ndarray]:
@@ -26,63 +76,31 @@ def _to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.T.ravel())
 
 
-def leaf_numbers(tree: Tree) -> list[int]:
-    """The node numbers of a tree's leaves. A leaf's place in this list is its *slot*."""
-    return [node_no for node_no, node in tree.items() if node.is_leaf]
-
-
-def leaf_slots(tree: Tree, vectors: Sequence[np.ndarray]) -> np.ndarray:
-    """The slot of the leaf that each order reaches."""
-    leaves = leaf_numbers(tree)
-    narrow = np.min_scalar_type(len(leaves)).type
-
-    def below(node_no: int) -> np.ndarray:
-        node = tree[node_no]
-        if node.is_leaf:
-            return narrow(leaves.index(node_no))
-        left, right = below(node.left_no), below(node.right_no)
-        # A branch-free `where`, several times faster on unpredictable splits.
-        return right ^ ((vectors[node.feature_no] <= node.threshold).view(np.uint8) * (left ^ right))
-
-    return below(0)
-
-
-def leaf_values(tree: Tree, vectors: Sequence[np.ndarray]) -> np.ndarray:
-    """The value of the leaf that each order reaches."""
-    return np.array([tree[node_no].node_value for node_no in leaf_numbers(tree)]).take(leaf_slots(tree, vectors))
-
-
-def _margins(model: Model, vectors: Sequence[np.ndarray], n_rows: int) -> np.ndarray:
-    total = np.zeros(n_rows)
-    for tree in model.trees:
-        total += leaf_values(tree, vectors)
-    return model.base_margin + model.learning_rate * total
-
-
 def margin(model: Model) -> Column:
     """Each row's margin under `model`."""
+    forest = Forest(model)
     if not model.trees or not model.features:
-        return F.lit(float(_margins(model, [], 1)[0]))
+        return F.lit(forest.margins([]).item())
 
     @F.arrow_udf("double")
     def tree_margin(*columns: pa.Array) -> pa.Array:
-        return pa.array(_margins(model, to_vectors(columns), len(columns[0])))
+        return pa.array(forest.margins(to_vectors(columns)))
 
     return tree_margin(*model.features)
 
 
 def _routed(models: Sequence[Model], model_no: Column, evaluate: Callable[..., np.ndarray | float]) -> Column:
     names = list(dict.fromkeys(name for model in models for name in model.features))
+    forests = [(Forest(model), [names.index(name) for name in model.features]) for model in models]
 
     @F.arrow_udf("double")
     def routed_trees(*columns: pa.Array) -> pa.Array:
         routes, *vectors = to_vectors(columns)
         results = np.zeros(len(routes))
-        for route, model in enumerate(models):
+        for route, (forest, inputs) in enumerate(forests):
             rows = np.flatnonzero(routes == route)
             if len(rows):
-                own = [vectors[names.index(name)].take(rows) for name in model.features]
-                results[rows] = evaluate(model, own, len(rows))
+                results[rows] = evaluate(forest, [vectors[i].take(rows) for i in inputs])
         return pa.array(results, mask=np.isnan(routes))
 
     return routed_trees(model_no, *names)
@@ -90,87 +108,66 @@ def _routed(models: Sequence[Model], model_no: Column, evaluate: Callable[..., n
 
 def routed_margin(models: Sequence[Model], model_no: Column) -> Column:
     """Each row's margin under `models[model_no]` alone. A row with a null `model_no` isn't scored."""
-    return _routed(models, model_no, _margins)
+    return _routed(models, model_no, Forest.margins)
 
 
 def routed_latency(models: Sequence[Model], model_no: Column) -> Column:
     """The milliseconds that `models[model_no]` takes for the row, as its share of the time for its batch."""
 
-    def milliseconds_per_row(model: Model, vectors: Sequence[np.ndarray], n_rows: int) -> float:
+    def milliseconds_per_row(forest: Forest, vectors: Sequence[np.ndarray]) -> float:
         started = time.perf_counter()
-        _margins(model, vectors, n_rows)
+        n_rows = len(forest.margins(vectors))
         return 1000 * (time.perf_counter() - started) / n_rows
 
     return _routed(models, model_no, milliseconds_per_row)
 
 
 def what_if_margins(model: Model, features: Sequence[str], replacements: Sequence[Column]) -> Column:
-    """An array whose i-th margin is the row's with `features[i]` alone set to `replacements[i]`.
-
-    Only the trees that test the replaced feature are walked again.
-    """
-    width = len(model.features)
+    """An array whose i-th margin is the row's with `features[i]` alone set to `replacements[i]`."""
+    forest, width = Forest(model), len(model.features)
     feature_nos = [model.features.index(name) for name in features]
 
     @F.arrow_udf("array<double>")
     def what_if_tree_margins(*columns: pa.Array) -> pa.Array:
         vectors = to_vectors(columns)
-        totals = np.zeros((len(feature_nos), len(vectors[0])))
-        for tree in model.trees:
-            unchanged = leaf_values(tree, vectors)
-            tested = {node.feature_no for node in tree.values()}
-            for total, feature_no, replacement in zip(totals, feature_nos, vectors[width:]):
-                if feature_no in tested:
-                    total += leaf_values(tree, [*vectors[:feature_no], replacement, *vectors[feature_no + 1 :]])
-                else:
-                    total += unchanged
-        return _to_lists(model.base_margin + model.learning_rate * totals)
+        masks = dict(enumerate(map(forest.allowed, range(width), vectors)))
+        variants = ({**masks, i: forest.allowed(i, vector)} for i, vector in zip(feature_nos, vectors[width:]))
+        return _to_lists(np.array([forest.margins_at(forest.agreed_slots(variant.values())) for variant in variants]))
 
     return what_if_tree_margins(*model.features, *replacements)
 
 
-def _path_credits(tree: Tree, node_no: int, credits: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For each leaf below a node, what each feature's splits changed in value on the way down to it."""
-    node = tree[node_no]
-    if node.is_leaf:
-        yield node_no, credits
-        return
-    for child_no in (node.left_no, node.right_no):
-        onward = credits.copy()
-        onward[node.feature_no] += tree[child_no].node_value - node.node_value
-        yield from _path_credits(tree, child_no, onward)
-
-
 def contributions(model: Model) -> Column:
-    """An array of what each of the model's features added to the row's margin along its decision paths."""
-    width = len(model.features)
-    credit_tables = []
+    """An array of what each of the model's features added to the row's margin.
+
+    Each step from a split to its child credits the tested feature with the change in node value.
+    """
+    forest, width = Forest(model), len(model.features)
+    credits = []
     for tree in model.trees:
-        by_leaf = dict(_path_credits(tree, 0, np.zeros(width)))
-        credit_tables.append(np.column_stack([by_leaf[node_no] for node_no in leaf_numbers(tree)]))
+        paths = leaf_paths(tree)
+        credits.append(np.zeros((width, len(paths))))
+        for slot, steps in enumerate(paths.values()):
+            for split, child_no in steps:
+                credits[-1][split.feature_no, slot] += tree[child_no].node_value - split.node_value
 
     @F.arrow_udf("array<double>")
     def tree_contributions(*columns: pa.Array) -> pa.Array:
-        vectors = to_vectors(columns)
-        totals = np.zeros((width, len(vectors[0])))
-        for tree, table in zip(model.trees, credit_tables):
-            slots = leaf_slots(tree, vectors).astype(np.intp)
+        totals = np.zeros((width, len(columns[0])))
+        for table, slots in zip(credits, forest.slots(to_vectors(columns))):
             for feature_no in np.flatnonzero(table.any(axis=1)):
-                totals[feature_no] += table[feature_no].take(slots)
-        return _to_lists(model.learning_rate * totals)
+                totals[feature_no] += table[feature_no].take(slots, mode="wrap")
+        return _to_lists(forest.learning_rate * totals)
 
     return tree_contributions(*model.features)
 
 
-def leaf_combination(trees: Sequence[Tree], features: Sequence[str]) -> Column:
-    """The row's leaf slots in all of `trees` as one number, which `numpy.unravel_index` takes apart."""
+def leaf_combination(model: Model) -> Column:
+    """The row's leaf slots in all of the model's trees as one number, which `numpy.unravel_index` takes apart."""
+    forest = Forest(model)
 
     @F.arrow_udf("long")
     def tree_leaves(*columns: pa.Array) -> pa.Array:
-        vectors = to_vectors(columns)
-        combination = np.zeros(len(vectors[0]), dtype=np.int64)
-        for tree in trees:
-            combination = combination * len(leaf_numbers(tree)) + leaf_slots(tree, vectors)
-        return pa.array(combination)
+        return pa.array(np.ravel_multi_index(forest.slots(to_vectors(columns)), [len(values) for values in forest.values]))
 
-    return tree_leaves(*features)
+    return tree_leaves(*model.features)

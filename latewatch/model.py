@@ -32,6 +32,18 @@ class Node(NamedTuple):
 Tree = dict[int, Node]
 
 
+def leaf_paths(tree: Tree, node_no: int = 0) -> dict[int, list[tuple[Node, int]]]:
+    """For each leaf's number, from left to right, the steps down to it: a split and the child taken there."""
+    node = tree[node_no]
+    if node.is_leaf:
+        return {node_no: []}
+    return {
+        leaf_no: [(node, child_no), *steps]
+        for child_no in (node.left_no, node.right_no)
+        for leaf_no, steps in leaf_paths(tree, child_no).items()
+    }
+
+
 @dataclass(frozen=True)
 class Metadata:
     """What was recorded when a model was trained. Any field can be unknown."""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from latewatch.features import FEATURE_NAMES
 from latewatch.functions import trees
-from latewatch.model import Metadata, Model, Node, Tree
+from latewatch.model import Metadata, Model, Node, Tree, leaf_paths
 
 _TREES_PER_PASS = 10
 _THRESHOLDS_PER_PASS = 4
@@ -223,13 +223,13 @@ def refit_leaves(orders: DataFrame, model: Model, damping: float = 1.0) -> tuple
     refitted = replace(model, base_margin=_prior_margin(n_orders, n_late), trees=())
     leaf_sizes = []
     while pending := model.trees[len(refitted.trees) :]:
-        shape = [len(trees.leaf_numbers(tree)) for tree in pending[:_TREES_PER_PASS]]
+        shape = [len(leaf_paths(tree)) for tree in pending[:_TREES_PER_PASS]]
         while len(shape) > 1 and math.prod(shape) > _MOST_LEAF_COMBINATIONS:
             shape.pop()
-        cell = trees.leaf_combination(pending[: len(shape)], model.features)
+        cell = trees.leaf_combination(replace(model, trees=pending[: len(shape)]))
         cells = _Cells(_sum_cells(orders, F.lit(0), cell, trees.margin(refitted)), shape)
         for tree, slots in zip(pending, cells.coordinates):
-            leaves = trees.leaf_numbers(tree)
+            leaves = list(leaf_paths(tree))
             sizes, residuals, curvatures = (np.bincount(slots, sums, len(leaves)) for sums in (cells.n_orders, *cells.gradients()))
             values = residuals / (damping + curvatures)
             leaf_sizes.append(dict(zip(leaves, map(int, sizes))))

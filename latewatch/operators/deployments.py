@@ -11,6 +11,7 @@ from latewatch.features import FEATURE_NAMES
 from latewatch.model import CURRENT_MODEL, UNKNOWN_VERSION
 from latewatch.operators.frames import settings_records
 
+HEALTHY = "healthy"
 DEFAULT_ENVIRONMENT = "development"
 
 

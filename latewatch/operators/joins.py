@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latewatch.functions.basics import is_among
+
 HOT_KEY_ROWS = 20_000
 _MOST_HOT_KEYS = 5_000
 _SAMPLED_SHARE = 0.01
@@ -31,7 +33,7 @@ def look_up(
     hashes = _hot_key_hashes(facts if profile is None else profile, keys)
     if not hashes:
         return facts.join(table, keys, how)
-    is_hot = F.xxhash64(*keys).isin(hashes)
+    is_hot = is_among(f"xxhash64({', '.join(keys)})", hashes)
     spread = facts.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
     return facts.where(~is_hot).join(table, keys, how).unionByName(spread)
 

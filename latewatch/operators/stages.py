@@ -1,4 +1,4 @@
-"""A model's quality after each of its boosting stages, from one walk of the trees."""
+"""A model's quality after each of its boosting stages, from one pass over the orders."""
 
 from collections.abc import Iterator
 
@@ -7,36 +7,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.functions import trees
-from latewatch.functions.risk import HIGH_RISK_FROM
+from latewatch.functions.trees import Forest, to_vectors
 from latewatch.model import Model
 
 
-def _stage_sums(model: Model, batch: pa.RecordBatch) -> pa.RecordBatch:
-    label, *vectors = trees.to_vectors(batch.columns)
-    total, losses, classes = np.zeros(batch.num_rows), [], []
-    for step in [0.0, *(trees.leaf_values(tree, vectors) for tree in model.trees)]:
+def _stage_sums(forest: Forest, batch: pa.RecordBatch) -> pa.RecordBatch:
+    label, *vectors = to_vectors(batch.columns)
+    total, losses, flagged = np.zeros(batch.num_rows), [], []
+    for step in [0.0, *map(np.take, forest.values, forest.slots(vectors))]:
         total += step
-        margin = model.base_margin + model.learning_rate * total
-        small_odds = np.exp(-np.abs(margin))
-        losses.append((np.maximum(margin, 0) - margin * label + np.log1p(small_odds)).sum())
-        classes.append((margin >= 0) | (small_odds / (1 + small_odds) >= HIGH_RISK_FROM))
+        margin = forest.base_margin + forest.learning_rate * total
+        losses.append((np.maximum(margin, 0) - margin * label + np.log1p(np.exp(-np.abs(margin)))).sum())
+        flagged.append(margin >= 0)
     return pa.record_batch(
         {
             "n_trees": np.arange(len(losses), dtype=np.int32),
             "n_orders": np.full(len(losses), batch.num_rows),
             "loss": losses,
-            "n_correct": (np.array(classes) == (label == 1)).sum(axis=1),
-            "n_differing": (np.array(classes) != classes[-1]).sum(axis=1),
+            "n_correct": [np.count_nonzero(stage == label) for stage in flagged],
+            "n_differing": [np.count_nonzero(stage != flagged[-1]) for stage in flagged],
         }
     )
 
 
 def quality_by_stage(orders: DataFrame, model: Model) -> DataFrame:
     """Per `n_trees`: log loss and accuracy on labelled orders, and how many classes the later trees still change."""
+    forest = Forest(model)
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_stage_sums(model, batch) for batch in batches)
+        return (_stage_sums(forest, batch) for batch in batches)
 
     return (
         orders.select("label", *model.features)

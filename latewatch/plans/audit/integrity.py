@@ -7,6 +7,7 @@ from latewatch.catalog import job
 from latewatch.functions import utc
 from latewatch.operators.audit import CALL_KEYS, CALL_TIMEOUT_MICROS, is_prediction_event, is_served_prediction
 from latewatch.operators.joins import followed_within, time_spans
+from latewatch.operators.quantiles import nearest_rank, ranked_values
 from latewatch.operators.scoring import broken_rules
 from latewatch.sources.tables import read_table
 
@@ -71,3 +72,24 @@ def request_id_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("n_calls") > 1)
         .withColumn("reuse_kind", F.when(n_orders > 1, "collision").when(n_orders == 1, "retry").otherwise("unknown"))
     )
+
+
+@job
+def audit_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how long events took to land and how often they came again.
+
+    It tells when a day's reports can be taken as final, and which `max_delay` a stream could live with.
+    """
+    delay = (F.unix_micros("collected_at") - F.unix_micros("logged_at")) / utc.MICROS_PER_SECOND
+    events = read_table(spark, data_dir, "audit_events").groupBy("event_id", "logged_at", "collected_at").count()
+    counts = {"n_copies": F.sum(F.col("count") - 1), "n_after_midnight": F.count_if(utc.day("collected_at") > F.col("log_date"))}
+    return (
+        ranked_values(events.withColumn("log_date", utc.day("logged_at")), ["log_date"], delay, counts)
+        .groupBy("log_date")
+        .agg(
+            F.sum("n_rows").alias("n_events"),
+            *(F.sum(name).alias(name) for name in counts),
+            *(nearest_rank(percent).alias(f"p{percent}_seconds") for percent in (50, 99)),
+            F.max("value").alias("max_seconds"),
+        )
+    )

@@ -136,6 +136,30 @@ def feature_shift_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def implausible_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values in valid requests that lie far outside the training orders', such as billions of units.
+
+    Trees score these like the most extreme order that they know, with no sign of doubt. A value is
+    listed if it is further from the 1st to 99th percentile range than that range is wide.
+    """
+    orders = labelled_orders(read_table(spark, data_dir, "order_history"))
+    usual = (
+        ranked_values(feature_values(orders), ["field_name"], F.col("value"))
+        .groupBy("field_name")
+        .agg(nearest_rank(1).alias("usual_from"), nearest_rank(99).alias("usual_to"))
+    )
+    width = F.col("usual_to") - F.col("usual_from")
+    sent = feature_values(_validated(spark, data_dir).where("is_valid"), "intake_id", "source_system", "order_id")
+    # One row per feature is broadcast.
+    return (
+        sent.join(F.broadcast(usual), "field_name")
+        .where(~F.col("value").between(F.col("usual_from") - width, F.col("usual_to") + width))
+        .select(*sent.columns, "usual_from", "usual_to")
+        .distinct()
+    )
+
+
 @job
 def unresolved_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders without a fresh score: their latest requests were rejected and never put right."""

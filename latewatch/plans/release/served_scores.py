@@ -9,17 +9,16 @@ from latewatch.functions import utc
 from latewatch.functions.basics import translate
 from latewatch.functions.risk import SCORE_BINS, score_bin
 from latewatch.operators.audit import logged_predictions, traced_predictions
+from latewatch.operators.drift import drift_by_day
 from latewatch.operators.frames import latest_per_key, settings_records
 from latewatch.operators.joins import look_up
 from latewatch.operators.metrics import METRIC_NAMES, classification_metrics
-from latewatch.operators.ordered import running
 from latewatch.operators.orders import distinct_orders, has_outcome, valid_orders
 from latewatch.operators.scoring import predict_routed
 from latewatch.plans.service.health import read_deployments
 from latewatch.sources.model_store import servable_models
 from latewatch.sources.tables import read_table
 
-BASELINE_DAYS = 7
 REPLAY_TOLERANCE = 1e-9
 
 
@@ -54,29 +53,8 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def daily_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between each day's served scores and those of the week before it."""
-    score, days_later = F.col("risk_score"), F.col("days_later")
-    levels = (
-        logged_predictions(read_table(spark, data_dir, "audit_events"))
-        .select("event_id", utc.day("logged_at").alias("day"), score)
-        .distinct()
-        .withColumn("days_later", F.explode(F.lit(list(range(BASELINE_DAYS + 1)))))
-        .groupBy(F.date_add("day", days_later).alias("log_date"), score)
-        .agg(F.count_if(days_later == 0).alias("own"), F.count_if(days_later > 0).alias("earlier"))
-    )
-    own, earlier = F.col("own"), F.col("earlier")
-    gap = F.try_divide(F.col("own_before") + own, "own_total") - F.try_divide(F.col("earlier_before") + earlier, "earlier_total")
-    return (
-        running(levels, ["log_date"], ["risk_score"], {"own": own, "earlier": earlier})
-        .groupBy("log_date")
-        .agg(
-            F.sum(own).alias("n_predictions"),
-            F.try_divide(F.sum(own * score), F.sum(own)).alias("mean_score"),
-            F.sum(earlier).alias("n_baseline"),
-            F.try_divide(F.sum(earlier * score), F.sum(earlier)).alias("baseline_mean"),
-            F.max(F.abs(gap)).alias("ks_distance"),
-        )
-        .where(F.col("n_predictions") > 0)
-    )
+    predictions = logged_predictions(read_table(spark, data_dir, "audit_events"))
+    return drift_by_day(predictions.select("event_id", utc.day("logged_at").alias("log_date"), "risk_score").distinct())
 
 
 def _traced_with_orders(spark: SparkSession, data_dir: str, orders: DataFrame) -> DataFrame:

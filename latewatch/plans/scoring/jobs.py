@@ -1,5 +1,7 @@
 """The batch scoring jobs. Each can be run again on the same folder without harm."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from latewatch.catalog import job
 from latewatch.functions import utc
 from latewatch.functions.basics import pick
 from latewatch.model import Model
+from latewatch.operators.deployments import DEFAULT_ENVIRONMENT, HEALTHY
 from latewatch.operators.orders import invalid_orders
 from latewatch.operators.sampling import ARMS, CANARY_SHARE, canary_arm_no
 from latewatch.operators.scoring import PREDICTION_FIELDS, answer_requests, enforce_response_rules, score_orders
@@ -35,6 +38,25 @@ def score_requests(spark: SparkSession, data_dir: str, model_path: str | None =
     return outputs.outcomes().select("intake_id", "request_id", "id_generated", "outcome", n_errors, *PREDICTION_FIELDS)
 
 
+def scorer_status(outputs: ScoringOutputs, model: Model) -> DataFrame:
+    """One row on a scorer that has loaded `model`, from its audit log. ENVIRONMENT names where it runs."""
+    return outputs.audit_log.read().agg(
+        F.lit(HEALTHY).alias("status"),
+        F.lit(model.version).alias("model_version"),
+        F.lit(os.environ.get("ENVIRONMENT", DEFAULT_ENVIRONMENT)).alias("environment"),
+        F.max("timestamp").alias("last_prediction_at"),
+        F.count("*").alias("n_predictions"),
+    )
+
+
+@job
+def scoring_status(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The smoke test of the scoring job: its health report after a run over all requests."""
+    model = serving_model(spark, model_path, read_table(spark, data_dir, "model_artifacts"))
+    outputs = run_scoring(read_table(spark, data_dir, "scoring_requests"), model, new_folder(spark, "scoring"))
+    return scorer_status(outputs, model)
+
+
 @job
 def audit_log_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log of a scoring run, read back line by line."""

@@ -7,7 +7,7 @@ from latewatch.catalog import job
 from latewatch.functions.basics import or_zero
 from latewatch.functions.utc import MICROS_PER_SECOND
 from latewatch.operators.audit import HEALTH_ENDPOINT, HEALTH_SCHEMA, prediction_activity
-from latewatch.operators.deployments import deployments
+from latewatch.operators.deployments import HEALTHY, deployments
 from latewatch.operators.frames import fan_out
 from latewatch.operators.ordered import running, runs
 from latewatch.sources.tables import read_table
@@ -33,7 +33,7 @@ def service_status(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(activity, "revision", "left")
         .select(
             "revision",
-            F.lit("healthy").alias("status"),
+            F.lit(HEALTHY).alias("status"),
             F.col("expected_version").alias("model_version"),
             "environment",
             "last_prediction_at",

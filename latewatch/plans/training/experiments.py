@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from latewatch.catalog import job
 from latewatch.features import FEATURE_NAMES
-from latewatch.functions import utc
+from latewatch.functions import draws, utc
 from latewatch.functions.basics import translate
 from latewatch.operators.boosting import Settings, fit_models
 from latewatch.operators.frames import fan_out, from_records
@@ -113,3 +113,25 @@ def monthly_retrain_backtest(spark: SparkSession, data_dir: str, settings: Setti
             F.max(F.when(~F.col("is_retrained"), F.col("auc"))).alias("stored_auc"),
         )
     )
+
+
+@job
+def learning_curve(spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 10, 30, 100)) -> DataFrame:
+    """Whether more history helps: holdout quality after fits on growing, nested shares of the training orders.
+
+    A share that is too small to hold both labels gives no row.
+    """
+    is_test = F.col("is_test")
+    split = stratified_split(training_rows(read_table(spark, data_dir, "order_history")))
+    tickets = split.withColumn("ticket", draws.uniform_integer("order_id", "learning curve", 1, 100))
+    orders = materialize(tickets.drop("order_id", "label_test_size"))
+    first_tickets = [ticket for _, ticket in orders.where(~is_test).groupBy("label").agg(F.min("ticket")).collect()]
+    usable = [percent for percent in percents if percent >= max(first_tickets, default=100)]
+    models = fit_models(orders.where(~is_test), [(F.col("ticket") <= percent, Settings()) for percent in usable])
+    sizes = orders.where(~is_test).agg(*(F.count_if(F.col("ticket") <= percent) for percent in usable)).first()
+
+    scored = predict_with_each(orders.where(is_test), dict(zip(usable, models)), "train_percent", ["label"])
+    n_train = translate(dict(zip(usable, sizes)), F.col("train_percent")).cast("bigint")
+    return classification_metrics(scored, ["train_percent"]).select(
+        "train_percent", n_train.alias("n_train"), F.col("n_orders").alias("n_test"), *METRIC_NAMES
+    )

@@ -82,14 +82,18 @@ def registered_models(registry: DataFrame, paths: Sequence[str] | None = None) -
     return {path: Model.from_record(found[path]) for path in paths or sorted(found)}
 
 
+def resolve_model_path(path: str | None = None) -> str:
+    """`path`, else the MODEL_PATH variable, else the default."""
+    return path or os.environ.get("MODEL_PATH") or CURRENT_MODEL
+
+
 def serving_model(spark: SparkSession, path: str | None = None, registry: DataFrame | None = None) -> Model:
     """The model that a scoring job should use.
 
-    Its path is `path`, else the MODEL_PATH variable, else the default. The path is looked up in
-    `registry` first, if one is given, and then as a folder. MODEL_VERSION, if it is set, replaces
-    the version that predictions are stamped with, even when it is empty.
+    The resolved path is looked up in `registry` first, if one is given, and then as a folder.
+    MODEL_VERSION, if it is set, replaces the version that predictions carry, even when it is empty.
     """
-    path = path or os.environ.get("MODEL_PATH") or CURRENT_MODEL
+    path = resolve_model_path(path)
     model = None
     if registry is not None:
         with suppress(ModelNotFoundError):

@@ -1,5 +1,7 @@
 """The tables that scoring and log ingestion write, shared by the batch jobs and the streams."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from latewatch.functions import utc
 from latewatch.operators.audit import AUDIT_LOGGER, PREDICTION_MESSAGE, PREDICTION_SCHEMA
 from latewatch.operators.log_lines import AUDIT, DIAGNOSTIC, UNREADABLE
 from latewatch.operators.scoring import PREDICTION_FIELDS
-from latewatch.sources.sinks import JSON_OPTIONS, OutputTable
+from latewatch.sources.sinks import JSON_OPTIONS, OutputTable, side_by_side
 from latewatch.sources.tables import SCHEMAS
 
 PREDICTION_COLUMNS = "delay_risk int, risk_score double, confidence double, model_version string"
@@ -63,8 +65,8 @@ class ScoringOutputs:
         self.audit_log.add(lines, batch_id)
 
     def write_all(self, answered: DataFrame, batch_id: int | None = None) -> None:
-        for write in (self.write_predictions, self.write_rejections, self.write_audit_log):
-            write(answered, batch_id)
+        writes = (self.write_predictions, self.write_rejections, self.write_audit_log)
+        side_by_side(answered.sparkSession, *(partial(write, answered, batch_id) for write in writes))
 
     def outcomes(self) -> DataFrame:
         """Predictions and rejections together, told apart by `outcome`."""
@@ -89,7 +91,8 @@ class AuditStore:
             return OutputTable(spark, f"{folder}/{name}", schema, "event_id", "collected_week")
 
         schema = f"{SCHEMAS['audit_events']}, origin string, log_date date"
-        self.events = OutputTable(spark, f"{folder}/events", schema, "event_id", "log_date")
+        # A line that is sent again can differ from the stored event, even in its day.
+        self.events = OutputTable(spark, f"{folder}/events", schema, "event_id", "log_date", key_fixes_partition=False)
         self.diagnostics = set_aside("diagnostics", "logged_at timestamp, log_level string, logger string, message string")
         self.quarantine = set_aside("quarantine")
 
@@ -99,7 +102,10 @@ class AuditStore:
     def add_lines(self, parsed: DataFrame, batch_id: int | None = None) -> None:
         """Send each of the distinct rows of `parse_log_lines` to the table for its kind."""
         kind = F.col("line_kind")
-        self.add_events(parsed.where(kind == AUDIT), "log_lines", batch_id)
         others = parsed.withColumn("collected_week", utc.week("collected_at"))
-        self.diagnostics.add(others.where(kind == DIAGNOSTIC), batch_id)
-        self.quarantine.add(others.where(kind == UNREADABLE), batch_id)
+        side_by_side(
+            parsed.sparkSession,
+            partial(self.add_events, parsed.where(kind == AUDIT), "log_lines", batch_id),
+            partial(self.diagnostics.add, others.where(kind == DIAGNOSTIC), batch_id),
+            partial(self.quarantine.add, others.where(kind == UNREADABLE), batch_id),
+        )

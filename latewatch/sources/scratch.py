@@ -36,9 +36,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors while several jobs read them. A lost part is computed again."""
+    """Compute `rows` now and keep them on the executors for a few jobs. A lost part is computed again."""
     rows.persist()
     try:
+        rows.write.format("noop").save(mode="append")
         yield rows
     finally:
         rows.unpersist()

@@ -1,8 +1,11 @@
 """Writes that can be run again: after a crash or by mistake, they lose nothing and repeat nothing."""
 
 import secrets
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,6 +27,7 @@ class OutputTable:
     """A folder of Parquet or JSON-lines files with a declared schema, in subfolders by `partition`.
 
     A table has one writer at a time, and is fed either by batch jobs or by one stream.
+    `key_fixes_partition` promises that rows with the same `key` always fall in the same partition.
     """
 
     spark: SparkSession
@@ -32,6 +36,7 @@ class OutputTable:
     key: str | None = None
     partition: str | None = None
     file_format: str = "parquet"
+    key_fixes_partition: bool = True
 
     @property
     def _columns(self) -> list[str]:
@@ -63,20 +68,32 @@ class OutputTable:
         """Replace the partitions that `rows` fall in and keep the others. A failed job changes nothing."""
         self._writer(rows, batch_id).option("partitionOverwriteMode", "dynamic").save(self.path, mode="overwrite")
 
+    def _unknown(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key isn't stored. Only stored keys that can match are read."""
+        lowest, highest, touched = rows.agg(F.min(self.key), F.max(self.key), F.collect_set(self.partition)).first()
+        stored = self.read().where(F.col(self.key).between(lowest, highest))
+        if self.key_fixes_partition:
+            stored = stored.where(F.col(self.partition).isin(touched))
+        # The semi join lets Spark send a small load to the table's keys, which an anti join alone could not.
+        known = stored.select(self.key).join(rows.select(self.key), self.key, "left_semi")
+        return rows.join(known, self.key, "left_anti")
+
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Store `rows`, which have each key once, so that doing it again adds nothing.
 
         A stream's batch goes to subfolders of its own, which a replay of it replaces. Without a
-        `batch_id`, rows whose key is stored already are left out and the stored ones stay as they
-        are. For that a key must always fall in the same partition, since only the keys of the
-        partitions at hand are read.
+        `batch_id`, rows whose key is stored already are left out, and the stored ones stay as they are.
         """
         if batch_id is not None:
             self.replace_partitions(rows, batch_id)
             return
-        if not self.is_empty():
-            touched = [value for (value,) in rows.select(self.partition).distinct().collect()]
-            known = self.read().where(F.col(self.partition).isin(touched)).select(self.key)
-            rows = rows.join(known, self.key, "left_anti")
+        writer = self._writer(rows if self.is_empty() else self._unknown(rows))
         # Under an attempt id of its own, this write can't commit the leftovers of one that crashed.
-        self._writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31)).save(self.path, mode="append")
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).save(self.path, mode="append")
+
+
+def side_by_side(spark: SparkSession, *writes: Callable[[], None]) -> None:
+    """Run writes to different tables at the same time, so that none leaves executors idle while it commits."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        for started in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
+            started.result()

@@ -39,11 +39,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table, with its copies and its dirt.
+def read_as(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Read the Parquet files at `path` as the table `name`, with their copies and their dirt.
 
     `order_history` is read with the schema in its files: a declared one would fill a missing
     feature column with nulls, where a job has to stop and name it.
     """
     reader = spark.read if name == "order_history" else spark.read.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(path)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_as(spark, name, table_path(data_dir, name))

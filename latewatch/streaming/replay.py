@@ -49,11 +49,27 @@ class Replay:
 
 
 def replay(spark: SparkSession, data_dir: str, tables: Sequence[str], start: Callable[..., StreamingQuery]) -> str:
-    """Run `start(*streams, folder=...)` after each delivery of the tables, and return the job's new folder."""
+    """Feed the tables to the job that `start(*streams, folder=..., every=...)` starts, and return its new folder.
+
+    The job is stopped before the last delivery, and then resumed from its checkpoint.
+    """
     folder = new_folder(spark, "stream")
     feeds = [Replay(spark, data_dir, table) for table in tables]
-    for delivery_no in range(N_DELIVERIES):
+    streams = [feed.stream for feed in feeds]
+
+    def deliver(delivery_no: int) -> None:
         for feed in feeds:
             feed.deliver(delivery_no)
-        start(*(feed.stream for feed in feeds), folder=folder).awaitTermination()
+
+    deliver(0)
+    query = start(*streams, folder=folder, every="0 seconds")
+    try:
+        query.processAllAvailable()
+        for delivery_no in range(1, N_DELIVERIES - 1):
+            deliver(delivery_no)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    deliver(N_DELIVERIES - 1)
+    start(*streams, folder=folder, every=None).awaitTermination()
     return folder

@@ -1,6 +1,6 @@
 """What all streaming jobs share: their source, their start-up and their memory of ids."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from latewatch.sources.tables import SCHEMAS
 
-# State grows with the feed, so it is kept on the executors' disks and only its changes are uploaded.
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
+# State grows with the feed. Unless the session says otherwise, it is kept on disk and only its changes are uploaded.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -32,16 +34,18 @@ def first_deliveries(rows: DataFrame, key: str, instant: str, max_delay: str | N
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply those of `STATE_SETTINGS` that the session leaves open, while a query copies its settings."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+def _with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def start_job(
@@ -52,7 +56,15 @@ def start_job(
     It runs a batch `every` so often, such as "1 minute"; without that it works off what has arrived
     and stops. After a failure `write_batch` can get its last batch again, and has to allow for that.
     """
+    spark = rows.sparkSession
+    adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
+
+    def write_adaptively(batch: DataFrame, batch_id: int) -> None:
+        # Spark turns adaptive execution off for a stateful stream. The jobs that follow its state need it back.
+        with _with_settings(batch.sparkSession, adaptive):
+            write_batch(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write_batch)
-    with _state_settings(rows.sparkSession):
+    writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write_adaptively)
+    with _with_settings(spark, {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}):
         return writer.start(checkpointLocation=f"{folder}/checkpoint")

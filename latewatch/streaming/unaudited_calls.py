@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from latewatch.catalog import job
 from latewatch.functions import utc
+from latewatch.functions.basics import is_among
 from latewatch.operators.audit import CALL_KEYS, CALL_TIMEOUT_MICROS, is_prediction_event, is_served_prediction
 from latewatch.operators.joins import followed_within, merge_spans, time_spans
 from latewatch.sources.keyed_table import KeyedTable
@@ -19,41 +20,61 @@ from latewatch.streaming.replay import replay
 from latewatch.streaming.runtime import start_job
 
 _CALL_FIELDS = ("call_id", *CALL_KEYS, "started_at", "order_id")
-_SPAN_COLUMNS = "request_id string, revision string, bucket bigint, last_inside bigint, first_beyond bigint, hour bigint, day date"
+_KEY_COLUMNS = "request_id string, revision string, hour bigint"
 
 
 def _call_table(spark: SparkSession, folder: str) -> KeyedTable:
-    schema = "call_id bigint, request_id string, revision string, started_at timestamp, order_id bigint, hour bigint, is_matched boolean"
+    schema = f"{_KEY_COLUMNS}, call_id bigint, started_at timestamp, order_id bigint, is_matched boolean"
     return KeyedTable(spark, f"{folder}/calls", schema, ["hour", "call_id"])
 
 
+def _span_table(spark: SparkSession, folder: str) -> OutputTable:
+    """The `time_spans` of all events so far."""
+    schema = f"{_KEY_COLUMNS}, bucket bigint, last_inside bigint, first_beyond bigint, week date"
+    return OutputTable(spark, f"{folder}/spans", schema, partition="week")
+
+
 def read_unaudited_calls(spark: SparkSession, folder: str) -> DataFrame:
     return _call_table(spark, folder).read().where(~F.col("is_matched")).select(*_CALL_FIELDS)
 
 
-def _hour(micros: Column) -> Column:
-    return F.floor(micros / (3600 * utc.MICROS_PER_SECOND))
+def _calendar(micros: str) -> dict[str, Column]:
+    return {"hour": F.floor(F.col(micros) / utc.MICROS_PER_HOUR), "week": utc.week(F.timestamp_micros(micros))}
 
 
-def start_unaudited_call_list(calls: DataFrame, events: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep the list that `read_unaudited_calls` gives up to date. A batch reads only the hours that it touches."""
-    listed, spans = _call_table(calls.sparkSession, folder), OutputTable(calls.sparkSession, f"{folder}/spans", _SPAN_COLUMNS, partition="day")
+def _update(listed: KeyedTable, spans: OutputTable, arrivals: DataFrame, batch_id: int) -> None:
+    """Record the batch's events, then list its calls that lack one and strike the listed calls that now have one."""
     at, is_call = F.col("at"), F.col("call_id").isNotNull()
+    new_spans = time_spans(arrivals.where(~is_call), CALL_KEYS, at, CALL_TIMEOUT_MICROS)
+    spans.add(new_spans.withColumns(_calendar("bucket")), batch_id)
+
+    reach = arrivals.select(F.explode(F.array(at, at - CALL_TIMEOUT_MICROS)).alias("at"))
+    touched = reach.withColumns(_calendar("at")).select("hour", "week").distinct().collect()
+    in_hours = is_among("hour", (row["hour"] for row in touched))
+    in_weeks = F.col("week").isin(list({row["week"] for row in touched}))
+
+    new_calls = arrivals.where(is_call).withColumns({**_calendar("at"), "was_listed": F.lit(False)})
+    waiting = listed.read().where(in_hours & ~F.col("is_matched")).withColumn("was_listed", F.lit(True))
+    columns = [*_CALL_FIELDS, "hour", "was_listed"]
+    checked = followed_within(
+        new_calls.select(columns).union(waiting.select(columns)),
+        merge_spans(spans.read().where(in_weeks & in_hours), CALL_KEYS),
+        CALL_KEYS,
+        F.unix_micros("started_at"),
+        CALL_TIMEOUT_MICROS,
+    )
+    listed.upsert(checked.where(F.col("was_listed") == F.col("is_matched")).distinct(), batch_id)
+
+
+def start_unaudited_call_list(
+    calls: DataFrame, events: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep the list that `read_unaudited_calls` gives up to date. A batch reads only the hours that it touches."""
+    listed, spans = _call_table(calls.sparkSession, folder), _span_table(calls.sparkSession, folder)
 
     def write_batch(arrivals: DataFrame, batch_id: int) -> None:
         with cached(arrivals):
-            reach = arrivals.select(F.explode(F.array(at, at - CALL_TIMEOUT_MICROS)).alias("at"))
-            touched = reach.select(_hour(at).alias("hour"), utc.day(F.timestamp_micros(at)).alias("day")).distinct().collect()
-            in_hours, in_days = (F.col(name).isin(list({row[name] for row in touched})) for name in ("hour", "day"))
-
-            new_spans = time_spans(arrivals.where(~is_call), CALL_KEYS, at, CALL_TIMEOUT_MICROS)
-            spans.add(new_spans.withColumns({"hour": _hour(F.col("bucket")), "day": utc.day(F.timestamp_micros("bucket"))}), batch_id)
-
-            new_calls = arrivals.where(is_call).select(*_CALL_FIELDS, _hour(at).alias("hour"), F.lit(False).alias("was_listed"))
-            waiting = listed.read().where(in_hours & ~F.col("is_matched")).select(*_CALL_FIELDS, "hour", F.lit(True))
-            known = merge_spans(spans.read().where(in_days & in_hours), CALL_KEYS)
-            checked = followed_within(new_calls.union(waiting), known, CALL_KEYS, F.unix_micros("started_at"), CALL_TIMEOUT_MICROS)
-            listed.upsert(checked.where(F.col("was_listed") == F.col("is_matched")).distinct(), batch_id)
+            _update(listed, spans, arrivals, batch_id)
 
     served = calls.where(is_served_prediction()).select(*_CALL_FIELDS, F.unix_micros("started_at").alias("at"))
     logged = events.where(is_prediction_event()).select(*CALL_KEYS, F.unix_micros("logged_at").alias("at"))
