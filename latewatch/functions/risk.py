@@ -54,12 +54,15 @@ def _total(numbers: Column) -> Column:
 
 
 def stability_index(counts: Column, baseline_counts: Column) -> Column:
-    """The population stability index of two histograms: 0 if they agree, and 0.25 or more after a large shift."""
+    """The population stability index of two histograms: 0 if they agree, and 0.25 or more after a large shift.
+
+    It is null if either is empty.
+    """
 
     def shares(histogram: Column) -> Column:
-        return let(
-            _total(histogram),
-            lambda total: F.transform(histogram, lambda n: F.greatest(F.try_divide(n, total), F.lit(_SMALLEST_SHARE))),
-        )
+        def of_total(total: Column) -> Column:
+            return F.when(total > 0, F.transform(histogram, lambda n: F.greatest(n / total, F.lit(_SMALLEST_SHARE))))
+
+        return let(_total(histogram), of_total)
 
     return _total(F.zip_with(shares(counts), shares(baseline_counts), lambda a, b: (a - b) * F.log(a / b)))

@@ -22,9 +22,11 @@ def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     The cuts come from a sample, so a result must be read in only one place or be materialized.
     """
-    n_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    numbered = rows.repartitionByRange(n_slices, *order).withColumn(SLICE, F.spark_partition_id())
-    return numbered.repartitionById(n_slices, SLICE)
+    settings = rows.sparkSession.conf
+    before_coalescing = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    n_slices = int(before_coalescing or settings.get("spark.sql.shuffle.partitions"))
+    in_order = rows.repartitionByRange(n_slices, *order).sortWithinPartitions(*order)
+    return in_order.withColumn(SLICE, F.spark_partition_id()).repartitionById(n_slices, SLICE)
 
 
 def running(

@@ -1,8 +1,10 @@
 """Seeded, repeatable ways to divide rows: holdouts, folds and canary arms.
 
-The holdouts and folds have exact sizes, and they expect each `order_id` once.
+The functions on orders expect each `order_id` once. They read their input several times, so it
+should be materialized.
 """
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -10,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latewatch.functions import draws
+from latewatch.functions.basics import translate
 from latewatch.functions.draws import DEFAULT_SEED
 from latewatch.operators.ordered import running
 
@@ -17,49 +20,67 @@ TEST_SHARE = Fraction(1, 5)
 CANARY_SHARE = 0.1
 ARMS = ("stable", "canary")
 
-_BUCKET_BITS = 16
 _CIRCLE_SIZE = 2_000
 
 
-def _shuffled_within_label(orders: DataFrame, purpose: str, seed: int) -> DataFrame:
-    """Add `_position`, from 0, in a random order of each label, and the sizes `_n_label` and `_n_all`.
+def label_sizes(orders: DataFrame) -> dict[int, int]:
+    return dict(orders.groupBy("label").count().collect())
 
-    The top bits of a hash cut each label into even buckets that are ranked in parallel.
+
+def _part_no(orders: DataFrame, bits: Column, sizes: dict[int, int], cuts: dict[int, list[int]]) -> Column:
+    """The part that an order is in when each label, sorted by `bits`, is cut after so many of its orders.
+
+    Nothing is sorted but the few buckets that a cut falls in. The top bits of a hash make about
+    sqrt(n) even buckets, and counting them shows which those are.
     """
-    bits = draws.random_bits("order_id", purpose, seed)
-    hashed = orders.withColumns({"_bits": bits, "_bucket": F.shiftright(bits, 64 - _BUCKET_BITS)})
-    sizes = hashed.groupBy("label", "_bucket").count()
-    buckets = Window.partitionBy("label").orderBy("_bucket")
-    offsets = sizes.select(
-        "label",
-        "_bucket",
-        (F.sum("count").over(buckets) - F.col("count")).alias("_offset"),
-        F.sum("count").over(Window.partitionBy("label")).alias("_n_label"),
-        sizes.agg(F.sum("count")).scalar().alias("_n_all"),
+    n_bits = max(sum(sizes.values()).bit_length() // 2, 1)
+    hashed = orders.select("label", bits.alias("bits"), F.shiftright(bits, 64 - n_bits).alias("bucket"))
+    buckets = hashed.groupBy("label", "bucket").count().toArrow().to_pandas().sort_values("bucket")
+    part_starts = []
+    for label, own in buckets.groupby("label"):
+        starts = (own["count"].cumsum() - own["count"]).to_numpy()
+        for cut in (cut for cut in cuts[label] if cut < sizes[label]):
+            i = starts.searchsorted(cut, side="right") - 1
+            part_starts.append((label, int(own["bucket"].iloc[i]), int(cut - starts[i])))
+
+    place = F.row_number().over(Window.partitionBy("label", "bucket").orderBy("bits")) - 1
+    candidates = (
+        hashed.where(F.col("bucket").isin([bucket for _, bucket, _ in part_starts]))
+        .select("label", "bucket", place.alias("place"), "bits")
+        .where(F.col("place").isin([place for _, _, place in part_starts]))
     )
-    rank = F.row_number().over(Window.partitionBy("label", "_bucket").orderBy("_bits", "order_id"))
-    # One row per label and bucket is broadcast, however many orders there are.
-    placed = hashed.withColumn("_rank", rank).join(F.broadcast(offsets), ["label", "_bucket"])
-    return placed.withColumn("_position", F.col("_offset") + F.col("_rank") - 1)
+    first_bits = {row[:3]: row["bits"] for row in candidates.collect()}
+    passed = ((F.col("label") == start[0]) & (bits >= first_bits[start]) for start in part_starts)
+    return sum((has_passed.cast("int") for has_passed in passed), F.lit(0))
+
+
+def _largest_remainder_shares(sizes: dict[int, int], n_places: int) -> dict[int, int]:
+    n_orders = sum(sizes.values())
+    places = {label: n_places * size // n_orders for label, size in sizes.items()}
+    by_remainder = sorted(sizes, key=lambda label: (-(n_places * sizes[label] % n_orders), label))
+    for label in by_remainder[: n_places - sum(places.values())]:
+        places[label] += 1
+    return places
 
 
 def stratified_split(orders: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add `is_test` for exactly ceil(n * test_share) of the n orders, and `label_test_size`.
 
-    The two labels share those places by largest remainder, and label 0 wins a tie.
+    The labels share those places by largest remainder, and the lower label wins a tie.
     """
-    n_test = f"((_n_all * {test_share.numerator} + {test_share.denominator - 1}) div {test_share.denominator})"
-    # The two remainders add up to one place, so largest remainder means the nearest whole number.
-    places = F.expr(f"(2 * cast({n_test} as decimal(18)) * cast(_n_label as decimal(18)) + _n_all - label) div (2 * _n_all)")
-    return _shuffled_within_label(orders, "split", seed).select(
-        *orders.columns, (F.col("_position") < places).alias("is_test"), places.alias("label_test_size")
-    )
+    sizes = label_sizes(orders)
+    places = _largest_remainder_shares(sizes, math.ceil(test_share * sum(sizes.values())))
+    cuts = {label: [n_places] for label, n_places in places.items()}
+    part_no = _part_no(orders, draws.random_bits("order_id", "split", seed), sizes, cuts)
+    test_size = translate(places, F.col("label")).cast("bigint")
+    return orders.withColumns({"is_test": part_no == 0, "label_test_size": test_size})
 
 
 def stratified_folds(orders: DataFrame, n_folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add `fold_no`, from 0. Within each label the folds' sizes differ by at most 1."""
-    fold_no = (F.col("_position") % n_folds).cast("int")
-    return _shuffled_within_label(orders, "fold", seed).select(*orders.columns, fold_no.alias("fold_no"))
+    sizes = label_sizes(orders)
+    cuts = {label: [size * i // n_folds for i in range(1, n_folds)] for label, size in sizes.items()}
+    return orders.withColumn("fold_no", _part_no(orders, draws.random_bits("order_id", "fold", seed), sizes, cuts))
 
 
 def newest_split(orders: DataFrame, test_share: Fraction = TEST_SHARE) -> DataFrame:
@@ -86,7 +107,7 @@ def with_random_donor(orders: DataFrame, columns: Sequence[str], seed: int = DEF
     """Add `donor`, the `columns` of another order. Every order is a donor exactly once.
 
     Orders are dealt into small random circles and take from the next in theirs. So any order is as
-    likely a donor as any other, and no sort of the whole table is needed. `orders` are read twice.
+    likely a donor as any other, and no sort of the whole table is needed.
     """
     n_circles = max(orders.count() // _CIRCLE_SIZE, 1)
     circle = Window.partitionBy(draws.uniform_integer("order_id", "circle", 1, n_circles, seed)).orderBy(

@@ -10,6 +10,7 @@ from latewatch.operators.orders import has_outcome, labelled_orders, valid_order
 from latewatch.operators.scoring import feature_vector
 from latewatch.operators.synthetic import with_drawn_labels, with_synthetic_features
 from latewatch.sources.model_store import stored_models
+from latewatch.sources.scratch import materialize
 from latewatch.sources.tables import read_table
 
 
@@ -46,4 +47,4 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled order's side of an 80/20 split of exact size that keeps the labels' shares."""
     orders = labelled_orders(read_table(spark, data_dir, "order_history")).select("order_id", "label")
     side = F.when(F.col("is_test"), "test").otherwise("train").alias("split_name")
-    return sampling.stratified_split(orders).select("order_id", "label", side, "label_test_size")
+    return sampling.stratified_split(materialize(orders)).select("order_id", "label", side, "label_test_size")

@@ -19,7 +19,7 @@ from latewatch.operators.sampling import stratified_folds, stratified_split
 from latewatch.operators.scoring import predict_routed, predict_with_each
 from latewatch.plans.training.jobs import as_trained_now
 from latewatch.sources.model_store import current_model, save_model
-from latewatch.sources.scratch import materialize, new_folder
+from latewatch.sources.scratch import new_folder, working_table
 from latewatch.sources.tables import read_table
 
 _TUNING_COLUMNS = "max_depth int, n_trees int, n_train bigint, n_test bigint, auc double, f1_score double, is_best boolean"
@@ -32,7 +32,7 @@ def run_cross_validation(orders: DataFrame, output_dir: str, n_folds: int = 5, s
     The scores, which are returned, go to the new table `scores` and each fold's metrics to `fold_metrics`.
     """
     fold_no = F.col("fold_no")
-    folds = materialize(stratified_folds(training_rows(orders), n_folds))
+    folds = stratified_folds(working_table(training_rows(orders)), n_folds)
     models = fit_models(folds, [(fold_no != held_out, settings) for held_out in range(n_folds)])
     scored = predict_routed(folds, models, fold_no).select("order_id", "label", "fold_no", "risk_score", "delay_risk")
     scored.write.parquet(f"{output_dir}/scores")
@@ -55,7 +55,7 @@ def run_tuning(
     A smaller ensemble is the beginning of a larger one, so there is only one fit per depth.
     """
     is_test = F.col("is_test")
-    split = materialize(stratified_split(training_rows(orders)).drop("order_id", "label_test_size"))
+    split = stratified_split(working_table(training_rows(orders)))
     largest = [(F.lit(True), Settings(max(tree_counts), depth)) for depth in depths]
     by_depth = dict(zip(depths, fit_models(split.where(~is_test), largest)))
     grid = [Settings(n_trees, depth) for n_trees, depth in sorted(product(tree_counts, depths))]
@@ -86,7 +86,7 @@ def monthly_retrain_backtest(spark: SparkSession, data_dir: str, settings: Setti
     dated = read_table(spark, data_dir, "order_history").where(F.col("ordered_at").isNotNull())
     known_in = F.when(F.col("closed_at").isNotNull(), utc.month(F.greatest("ordered_at", "closed_at")))
     by_month = dated.withColumns({"month_start": utc.month("ordered_at"), "known_in": known_in})
-    orders = materialize(training_rows(by_month, "month_start", "known_in").drop("order_id"))
+    orders = working_table(training_rows(by_month, "month_start", "known_in").drop("order_id"))
 
     counts = orders.groupBy("month_start", "known_in").agg(*label_counts()).collect()
     n_train = {}
@@ -122,9 +122,8 @@ def learning_curve(spark: SparkSession, data_dir: str, percents: Sequence[int] =
     A share that is too small to hold both labels gives no row.
     """
     is_test = F.col("is_test")
-    split = stratified_split(training_rows(read_table(spark, data_dir, "order_history")))
-    tickets = split.withColumn("ticket", draws.uniform_integer("order_id", "learning curve", 1, 100))
-    orders = materialize(tickets.drop("order_id", "label_test_size"))
+    split = stratified_split(working_table(training_rows(read_table(spark, data_dir, "order_history"))))
+    orders = split.withColumn("ticket", draws.uniform_integer("order_id", "learning curve", 1, 100))
     first_tickets = [ticket for _, ticket in orders.where(~is_test).groupBy("label").agg(F.min("ticket")).collect()]
     usable = [percent for percent in percents if percent >= max(first_tickets, default=100)]
     models = fit_models(orders.where(~is_test), [(F.col("ticket") <= percent, Settings()) for percent in usable])

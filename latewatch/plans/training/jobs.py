@@ -18,7 +18,7 @@ from latewatch.operators.synthetic import synthetic_training_orders
 from latewatch.plans.scoring.jobs import run_scoring
 from latewatch.plans.training.datasets import order_ids
 from latewatch.sources.model_store import current_model, load_model, save_model
-from latewatch.sources.scratch import materialize, new_folder
+from latewatch.sources.scratch import new_folder, working_table
 from latewatch.sources.tables import read_table
 
 FIRST_VERSION = "1.0.0"
@@ -46,7 +46,7 @@ def as_trained_now(model: Model, version: str, settings: Settings | None = None,
 
 def _train_on(rows: DataFrame, model_path: str, version: str, settings: Settings) -> DataFrame:
     is_test = F.col("is_test")
-    split = materialize(stratified_split(rows).drop("order_id", "label_test_size"))
+    split = stratified_split(working_table(rows))
     model = fit_model(split.where(~is_test), settings)
     holdout = classification_metrics(predict(split.where(is_test), model)).first()
     save_model(rows.sparkSession, as_trained_now(model, version, settings, holdout), model_path)
@@ -100,7 +100,7 @@ def train_publish_score(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of a classifier fitted on all labelled orders."""
-    model = fit_model(materialize(training_rows(read_table(spark, data_dir, "order_history"))))
+    model = fit_model(working_table(training_rows(read_table(spark, data_dir, "order_history"))))
     nodes = from_records(spark, model.to_record()["nodes"], _NODE_COLUMNS)
     return nodes.withColumns({"base_margin": F.lit(model.base_margin), "learning_rate": F.lit(model.learning_rate)})
 
@@ -115,7 +115,7 @@ def run_retraining(
     spark, is_test = orders.sparkSession, F.col("is_test")
     serving = load_model(spark, serving_path)
     split = newest_split(training_rows(orders.where(F.col("ordered_at").isNotNull()), "ordered_at"))
-    split = materialize(split.drop("order_id"))
+    split = working_table(split.drop("order_id"))
     models = {"current": serving, "challenger": fit_model(split.where(~is_test), settings)}
     scored = predict_with_each(split.where(is_test), models, "role", ["label"])
     holdout = {row["role"]: row for row in classification_metrics(scored, ["role"]).collect()}
@@ -152,7 +152,7 @@ def run_leaf_refresh(orders: DataFrame, model: Model, model_path: str) -> DataFr
     spark = orders.sparkSession
     model.require_features(orders.columns)
     try:
-        refreshed, leaf_sizes = refit_leaves(materialize(training_rows(orders)), model)
+        refreshed, leaf_sizes = refit_leaves(working_table(training_rows(orders)), model)
     except SingleLabelError:
         return from_records(spark, [], _LEAF_COLUMNS)
     save_model(spark, as_trained_now(refreshed, f"{model.version}+refreshed"), model_path)

@@ -13,7 +13,7 @@ from latewatch.operators.frames import from_records
 from latewatch.operators.logistic import LogisticFit, fit_logistic
 from latewatch.operators.orders import training_rows
 from latewatch.sources.model_store import servable_models
-from latewatch.sources.scratch import materialize
+from latewatch.sources.scratch import working_table
 from latewatch.sources.tables import read_table
 
 # The highest plausible value of each feature that has no upper bound.
@@ -32,7 +32,7 @@ def fit_risk_formula(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     orders = training_rows(read_table(spark, data_dir, "order_history"))
     clipped = orders.withColumns({name: F.least(name, F.lit(highest)) for name, highest in PLAUSIBLE_MAXIMA.items()})
-    rows = materialize(clipped.select(F.lit(0).alias("group_no"), "label", *FEATURE_NAMES))
+    rows = working_table(clipped.select(F.lit(0).alias("group_no"), "label", *FEATURE_NAMES))
     fit = fit_logistic(rows, FEATURE_NAMES).get(0, LogisticFit(n_rows=0))
     terms = (
         {"term": term, "weight": fit.weights and fit.weights[i], "n_orders": fit.n_rows, "log_loss": fit.log_loss}
@@ -46,7 +46,7 @@ def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each servable model, the `slope` on its margin and the `odds_factor` that best match the outcomes."""
     models = servable_models(spark, data_dir)
     orders = training_rows(read_table(spark, data_dir, "order_history"))
-    margins = materialize(orders.select("label", F.array(*map(trees.margin, models.values())).alias("margins")))
+    margins = working_table(orders.select("label", F.array(*map(trees.margin, models.values())).alias("margins")))
     rows = margins.select("label", F.posexplode("margins").alias("group_no", "margin"))
     losses = dict(rows.groupBy("group_no").agg(F.avg(log_loss(F.col("margin"), F.col("label")))).collect())
     corrections = (

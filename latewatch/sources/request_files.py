@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from latewatch.sources.sinks import JSON_OPTIONS
-from latewatch.sources.tables import SCHEMAS
+from latewatch.sources.tables import SCHEMAS, spread_for_parsing
 
 
 def write_request_files(requests: DataFrame, folder: str) -> None:
@@ -12,4 +12,4 @@ def write_request_files(requests: DataFrame, folder: str) -> None:
 
 
 def read_request_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.options(**JSON_OPTIONS).json(folder, SCHEMAS["scoring_requests"])
+    return spread_for_parsing(spark.read.options(**JSON_OPTIONS).json(folder, SCHEMAS["scoring_requests"]))

@@ -34,6 +34,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def working_table(rows: DataFrame) -> DataFrame:
+    """`materialize` for rows that are read many times: a Parquet table costs more to write and less to scan."""
+    path = f"{new_folder(rows.sparkSession, 'working')}/table"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute `rows` now and keep them on the executors for a few jobs. A lost part is computed again."""

@@ -39,14 +39,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def spread_for_parsing(requests: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has too few splits, since parsing costs far more than a shuffle.
+
+    A large table has splits enough and is left alone.
+    """
+    n_cores = requests.sparkSession.sparkContext.defaultParallelism
+    return requests.repartition(n_cores, "intake_id") if 2 * requests.rdd.getNumPartitions() <= n_cores else requests
+
+
 def read_as(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Read the Parquet files at `path` as the table `name`, with their copies and their dirt.
 
     `order_history` is read with the schema in its files: a declared one would fill a missing
     feature column with nulls, where a job has to stop and name it.
     """
-    reader = spark.read if name == "order_history" else spark.read.schema(SCHEMAS[name])
-    return reader.parquet(path)
+    rows = (spark.read if name == "order_history" else spark.read.schema(SCHEMAS[name])).parquet(path)
+    return spread_for_parsing(rows) if name == "scoring_requests" else rows
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
