@@ -12,6 +12,10 @@ class Feature(NamedTuple):
     maximum: float | None = None
     whole: bool = False
 
+    @property
+    def data_type(self) -> str:
+        return "bigint" if self.whole else "double"
+
 
 # The order record, in standard feature order.
 FEATURES = (

@@ -34,7 +34,9 @@ class Forest:
         mask_type = np.min_scalar_type(2**n_leaves - 1)
         splits = {(node.feature_no, node.threshold) for tree in model.trees for node in tree.values()}
         self.base_margin, self.learning_rate = model.base_margin, model.learning_rate
-        self.values = [np.array([tree[leaf_no].node_value for leaf_no in path]) for tree, path in zip(model.trees, paths)]
+        self.values = [
+            np.array([tree[leaf_no].node_value for leaf_no in path]) for tree, path in zip(model.trees, paths)
+        ]
         self._cuts = [sorted(cut for tested, cut in splits if tested == i) for i in range(len(model.features))]
         self._all_leaves = np.array([2 ** len(path) - 1 for path in paths], mask_type)
         self._masks = [np.tile(self._all_leaves, (len(cuts) + 1, 1)) for cuts in self._cuts]
@@ -165,9 +167,10 @@ def contributions(model: Model) -> Column:
 def leaf_combination(model: Model) -> Column:
     """The row's leaf slots in all of the model's trees as one number, which `numpy.unravel_index` takes apart."""
     forest = Forest(model)
+    shape = [len(values) for values in forest.values]
 
     @F.arrow_udf("long")
     def tree_leaves(*columns: pa.Array) -> pa.Array:
-        return pa.array(np.ravel_multi_index(forest.slots(to_vectors(columns)), [len(values) for values in forest.values]))
+        return pa.array(np.ravel_multi_index(forest.slots(to_vectors(columns)), shape))
 
     return tree_leaves(*model.features)

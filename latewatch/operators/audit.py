@@ -26,7 +26,11 @@ def is_prediction_event() -> Column:
 
 def is_logged_prediction() -> Column:
     """A prediction event whose score and class can be used."""
-    return is_prediction_event() & F.col("prediction.risk_score").between(-0.0, 1.0) & F.col("prediction.delay_risk").isin(0, 1)
+    return (
+        is_prediction_event()
+        & F.col("prediction.risk_score").between(-0.0, 1.0)
+        & F.col("prediction.delay_risk").isin(0, 1)
+    )
 
 
 def is_served_prediction() -> Column:
@@ -48,9 +52,8 @@ def prediction_activity() -> list[Column]:
 
 def logged_predictions(events: DataFrame) -> DataFrame:
     """The usable predictions among the events, flattened; copies are left in."""
-    return events.where(is_logged_prediction()).select(
-        "event_id", "logged_at", "revision", "request_id", "model_version", "prediction.delay_risk", "prediction.risk_score"
-    )
+    own = ["event_id", "logged_at", "revision", "request_id", "model_version"]
+    return events.where(is_logged_prediction()).select(*own, "prediction.delay_risk", "prediction.risk_score")
 
 
 def request_orders(calls: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ A pass groups the orders into a fixed number of *cells* that none of its trees c
 order of a cell then has its margin moved by the same amount, so all that those trees need is the
 cell's summed error as a function of that shift. The function is smooth: its values at twenty
 Chebyshev points give it, and its slope, to about ten digits. Executors add up those values over
-all orders; only the cell totals, whose size doesn't depend on the data, come back.
+all orders. Only the totals come back: at most 2 * 5**6 rows per model, whatever the table's size.
 """
 
 import math
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from latewatch.features import FEATURE_NAMES
 from latewatch.functions import trees
-from latewatch.model import Metadata, Model, Node, Tree, leaf_paths
+from latewatch.model import Model, Node, Tree, leaf_paths
 
 _TREES_PER_PASS = 10
 _THRESHOLDS_PER_PASS = 4
@@ -46,14 +46,16 @@ class Settings:
     learning_rate: float = 0.1
 
 
+DEFAULT_SETTINGS = Settings()
+
+
 def _sum_cells(rows: DataFrame, model_no: Column, cell: Column, margin: Column) -> pd.DataFrame:
     """Per model, cell and label: the orders, and their probabilities of the wrong label at each shift."""
     odds = rows.select(
         model_no.alias("model_no"), cell.alias("cell"), "label", F.exp((2 * F.col("label") - 1) * margin).alias("odds")
     )
-    errors = (
-        F.expr(f"sum(1 / (1 + odds * {math.exp(-_LARGEST_SHIFT * point)!r}D)) as error_{i}") for i, point in enumerate(_POINTS)
-    )
+    factors = np.exp(-_LARGEST_SHIFT * _POINTS).tolist()
+    errors = (F.expr(f"sum(1 / (1 + odds * {factor!r}D)) as error_{i}") for i, factor in enumerate(factors))
     sums = odds.groupBy("model_no", "cell", "label").agg(F.count("*").alias("n_orders"), *errors)
     return sums.toArrow().to_pandas().sort_values(["model_no", "cell", "label"])
 
@@ -107,12 +109,13 @@ def _grow_tree(cells: _Cells, thresholds: np.ndarray, settings: Settings) -> Tre
         node_no = len(tree)
         n_orders, own_residuals, curvature = cells.n_orders[members], residuals[members], curvatures[members].sum()
         tree[node_no] = Node(float(own_residuals.sum() / curvature) if curvature else 0.0)
-        split = depth < settings.max_depth and _best_split(cells.coordinates.take(members, axis=1), n_orders, own_residuals)
-        if not split:
+        bins = cells.coordinates.take(members, axis=1)
+        split = _best_split(bins, n_orders, own_residuals) if depth < settings.max_depth else None
+        if split is None:
             cells.shift[members] += settings.learning_rate * tree[node_no].node_value
             return node_no
         feature_no, last_left = split
-        goes_left = cells.coordinates[feature_no, members] <= last_left
+        goes_left = bins[feature_no] <= last_left
         left_no, right_no = grow(members[goes_left], depth + 1), grow(members[~goes_left], depth + 1)
         left_share = n_orders[goes_left].sum() / n_orders.sum()
         mean = left_share * tree[left_no].node_value + (1 - left_share) * tree[right_no].node_value
@@ -126,7 +129,8 @@ def _grow_tree(cells: _Cells, thresholds: np.ndarray, settings: Settings) -> Tre
 def _value_histograms(rows: DataFrame) -> pd.DataFrame:
     """Per model and feature, the orders in narrow logarithmic buckets, each named by its highest value."""
     values = F.posexplode(F.array(*FEATURE_NAMES)).alias("feature_no", "value")
-    buckets = rows.select("model_no", "label", values).groupBy("model_no", "feature_no", F.expr("floor(256 * asinh(256 * value))"))
+    bucket = F.floor(256 * F.asinh(256 * F.col("value"))).alias("bucket")
+    buckets = rows.select("model_no", "label", values).groupBy("model_no", "feature_no", bucket)
     counted = buckets.agg(F.max("value").alias("value"), F.count("*").alias("n_orders"), F.sum("label").alias("n_late"))
     return counted.toArrow().to_pandas().sort_values(["model_no", "feature_no", "value"])
 
@@ -174,7 +178,8 @@ def fit_models(orders: DataFrame, fits: Sequence[tuple[Column, Settings]]) -> li
     models = []
     for histogram, (_, settings) in zip(histograms, fits):
         n_orders, n_late = histogram.loc[histogram["feature_no"] == 0, ["n_orders", "n_late"]].sum()
-        models.append(Model(_prior_margin(n_orders, n_late), settings.learning_rate, (), Metadata(features=list(FEATURE_NAMES))))
+        prior = Model(_prior_margin(n_orders, n_late), settings.learning_rate)
+        models.append(prior.with_metadata(features=list(FEATURE_NAMES)))
 
     pass_no = 0
     while unfinished := [i for i, (_, settings) in enumerate(fits) if len(models[i].trees) < settings.n_trees]:
@@ -190,7 +195,7 @@ def fit_models(orders: DataFrame, fits: Sequence[tuple[Column, Settings]]) -> li
     return models
 
 
-def fit_model(orders: DataFrame, settings: Settings = Settings()) -> Model:
+def fit_model(orders: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Model:
     """Fit one classifier on all of `orders`; see `fit_models`."""
     return fit_models(orders, [(F.lit(True), settings)])[0]
 
@@ -230,7 +235,8 @@ def refit_leaves(orders: DataFrame, model: Model, damping: float = 1.0) -> tuple
         cells = _Cells(_sum_cells(orders, F.lit(0), cell, trees.margin(refitted)), shape)
         for tree, slots in zip(pending, cells.coordinates):
             leaves = list(leaf_paths(tree))
-            sizes, residuals, curvatures = (np.bincount(slots, sums, len(leaves)) for sums in (cells.n_orders, *cells.gradients()))
+            sizes = np.bincount(slots, cells.n_orders, len(leaves))
+            residuals, curvatures = (np.bincount(slots, sums, len(leaves)) for sums in cells.gradients())
             values = residuals / (damping + curvatures)
             leaf_sizes.append(dict(zip(leaves, map(int, sizes))))
             refitted = refitted.with_tree(_with_leaves(tree, dict(zip(leaves, values.tolist())), leaf_sizes[-1]))

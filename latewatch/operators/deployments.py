@@ -15,7 +15,7 @@ HEALTHY = "healthy"
 DEFAULT_ENVIRONMENT = "development"
 
 
-def deployments(revisions: DataFrame, registry: DataFrame) -> DataFrame:
+def resolve_deployments(revisions: DataFrame, registry: DataFrame) -> DataFrame:
     """Each revision with its `resolved_path`, `load_state`, `expected_version` and effective `environment`.
 
     The state is 'not_found', 'missing_features' if requests can't supply the model, or 'ready'.
@@ -52,7 +52,7 @@ def period_start(changes: Sequence[dict[str, Any]], instant: str) -> Column:
 
 def rolled_back_revisions(traffic_changes: DataFrame, revisions: DataFrame) -> list[str]:
     """The revisions that a traffic change dropped in favour of an older stable revision."""
-    deployed_at = {row["revision"]: row["deployed_at"] for row in settings_records(revisions.select("revision", "deployed_at"))}
+    deployed_at = {row["revision"]: row["deployed_at"] for row in settings_records(revisions)}
 
     def named(change: dict[str, Any]) -> set[str]:
         return {change["stable_revision"], change["canary_revision"]} & deployed_at.keys()

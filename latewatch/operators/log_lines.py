@@ -13,6 +13,7 @@ from latewatch.operators.frames import computed_once
 
 AUDIT, DIAGNOSTIC, UNREADABLE = "audit", "diagnostic", "unreadable"
 
+_TEXT_KEYS = ("logger", "message", "request_id", "model_version", "input_schema")
 _ISO_INSTANT = r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?)(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)\z"
 
 
@@ -21,7 +22,8 @@ def _instant(text: Column) -> Column:
     wall_clock = F.concat(F.regexp_extract(text, _ISO_INSTANT, 1), F.lit("Z")).try_cast("timestamp")
     minutes = F.substring(text, -5, 2).cast("bigint") * 60 + F.substring(text, -2, 2).cast("bigint")
     east = F.when(text.endswith("Z"), 0).when(F.substring(text, -6, 1) == "+", minutes).otherwise(-minutes)
-    return F.when(text.rlike(_ISO_INSTANT), F.timestamp_micros(F.unix_micros(wall_clock) - east * 60 * MICROS_PER_SECOND))
+    instant = F.timestamp_micros(F.unix_micros(wall_clock) - east * 60 * MICROS_PER_SECOND)
+    return F.when(text.rlike(_ISO_INSTANT), instant)
 
 
 def _string(members: Column, key: str) -> Column:
@@ -32,10 +34,13 @@ def _number(members: Column, key: str) -> Column:
     return let(strict_json.member(members, key), strict_json.number_value)
 
 
+def _whole(number: Column) -> Column:
+    return F.when(number == F.rint(number), number.try_cast("int"))
+
+
 def _prediction(members: Column) -> Column:
-    delay_risk = let(_number(members, "delay_risk"), lambda number: F.when(number == F.rint(number), number.try_cast("int")))
     fields = F.struct(
-        delay_risk.alias("delay_risk"),
+        let(_number(members, "delay_risk"), _whole).alias("delay_risk"),
         *(_number(members, key).alias(key) for key in ("risk_score", "confidence")),
         *(_string(members, key).alias(key) for key in ("model_version", "status")),
     )
@@ -46,7 +51,7 @@ def _event(members: Column) -> Column:
     fields = F.struct(
         let(_string(members, "timestamp"), _instant).alias("logged_at"),
         _string(members, "level").alias("log_level"),
-        *(_string(members, key).alias(key) for key in ("logger", "message", "request_id", "model_version", "input_schema")),
+        *(_string(members, key).alias(key) for key in _TEXT_KEYS),
         let(strict_json.object_value(strict_json.member(members, "prediction")), _prediction).alias("prediction"),
         _number(members, "latency_ms").alias("latency_ms"),
     )

@@ -1,6 +1,7 @@
 """How well scores and classes fit the outcomes. Class 1, late, is the positive class."""
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,7 +65,8 @@ def classification_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFra
         .agg(*totals)
     )
     late, on_time, tp, fp = map(F.col, ("late", "on_time", "tp", "fp"))
-    return per_slice.groupBy(*by).agg(*totals, _wins_across_slices().alias("wins_across")).select(
+    per_group = per_slice.groupBy(*by).agg(*totals, _wins_across_slices().alias("wins_across"))
+    return per_group.select(
         *by,
         (late + on_time).alias("n_orders"),
         late.alias("n_late"),
@@ -127,49 +129,54 @@ def bounded_auc(scored: DataFrame, by: Sequence[str], tolerance: float = 0.002)
             exact.withColumn("doubt", F.lit(0.0)), allowMissingColumns=True
         )
     auc, doubt = F.col("auc"), F.col("doubt")
-    return estimates.select(
-        *by, "n_orders", "n_late", auc.alias("auc_estimate"), (auc - doubt).alias("auc_low"), (auc + doubt).alias("auc_high")
-    )
+    bounds = [(auc - doubt).alias("auc_low"), (auc + doubt).alias("auc_high")]
+    return estimates.select(*by, "n_orders", "n_late", auc.alias("auc_estimate"), *bounds)
 
 
-def paired_auc_interval(scored: DataFrame, first: str, second: str, z: float = 1.959963984540054) -> DataFrame:
-    """One row: `n_orders`, the AUCs of two score columns, and an interval for `second_auc - first_auc`.
+def _with_placements(cells: DataFrame, scores: Sequence[str]) -> DataFrame:
+    """Add `<score>_late` and `<score>_on_time`: the placement that a row's orders of that label have by that score.
 
-    An order's *placement* is the share of the other label's orders that it is ranked correctly
-    against. The spread of the differences in placement gives the variance that a paired bootstrap
-    tends to (DeLong, DeLong and Clarke-Pearson, 1988), without any resampling.
+    An order's *placement* is the share of the other label's orders that it is ranked correctly against.
     """
-    scores = {"first": first, "second": second}
-    cells = materialize(scored.groupBy(*(F.col(score).alias(side) for side, score in scores.items())).agg(*label_counts()))
     late, on_time = F.col("late"), F.col("on_time")
     levels = (
-        fan_out(cells, [late, on_time], ({"side": side, "score": F.col(side)} for side in scores))
-        .groupBy("side", "score")
+        fan_out(cells, [late, on_time], ({"side": i, "level": F.col(score)} for i, score in enumerate(scores)))
+        .groupBy("side", "level")
         .agg(F.sum(late).alias("late"), F.sum(on_time).alias("on_time"))
     )
-    ranked = running(levels, ["side"], ["score"], {"late": late, "on_time": on_time})
+    ranked = running(levels, ["side"], ["level"], sums={"late": late, "on_time": on_time})
     placed = cells
-    for side in scores:
-        placements = ranked.where(F.col("side") == side).select(
-            F.col("score").alias(side),
-            F.try_divide(F.col("on_time_before") + on_time / 2, "on_time_total").alias(f"{side}_late"),
-            (1 - F.try_divide(F.col("late_before") + late / 2, "late_total")).alias(f"{side}_on_time"),
+    for i, score in enumerate(scores):
+        placements = ranked.where(F.col("side") == i).select(
+            F.col("level").alias(score),
+            F.try_divide(F.col("on_time_before") + on_time / 2, "on_time_total").alias(f"{score}_late"),
+            (1 - F.try_divide(F.col("late_before") + late / 2, "late_total")).alias(f"{score}_on_time"),
         )
-        placed = look_up(placed, placements, [side], profile=cells)
+        placed = look_up(placed, placements, [score], profile=cells)
+    return placed
+
+
+def paired_auc_interval(scored: DataFrame, first: str, second: str, level: float = 0.95) -> DataFrame:
+    """One row: `n_orders`, `<score>_auc` for two score columns, and an interval for the second's gain.
+
+    The spread of the orders' differences in placement gives the variance that a paired bootstrap
+    tends to (DeLong, DeLong and Clarke-Pearson, 1988), without any resampling.
+    """
 
     def mean(value: Column, label: str) -> Column:
         return F.try_divide(F.sum(value * F.col(label)), F.sum(label))
 
     def variance_from(label: str) -> Column:
-        gain = F.col(f"second_{label}") - F.col(f"first_{label}")
+        gain = F.col(f"{second}_{label}") - F.col(f"{first}_{label}")
         return F.try_divide(F.abs(mean(gain * gain, label) - mean(gain, label) ** 2), F.sum(label))
 
-    first_auc, second_auc = (mean(F.col(f"{side}_late"), "late") for side in scores)
-    reach = z * F.sqrt(variance_from("late") + variance_from("on_time"))
-    return placed.agg(
-        F.coalesce(F.sum(late + on_time), F.lit(0)).alias("n_orders"),
-        first_auc.alias("first_auc"),
-        second_auc.alias("second_auc"),
+    first_auc, second_auc = (mean(F.col(f"{score}_late"), "late") for score in (first, second))
+    reach = NormalDist().inv_cdf((1 + level) / 2) * F.sqrt(variance_from("late") + variance_from("on_time"))
+    cells = materialize(scored.groupBy(first, second).agg(*label_counts()))
+    return _with_placements(cells, [first, second]).agg(
+        F.coalesce(F.sum(F.col("late") + F.col("on_time")), F.lit(0)).alias("n_orders"),
+        first_auc.alias(f"{first}_auc"),
+        second_auc.alias(f"{second}_auc"),
         (second_auc - first_auc - reach).alias("gain_low"),
         (second_auc - first_auc + reach).alias("gain_high"),
     )

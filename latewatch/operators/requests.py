@@ -50,7 +50,7 @@ def _plain_members(payload: Column) -> Column:
 
 def _plain_values(members: Column) -> Column:
     values = (
-        F.substring_index(members[i], ":", -1).cast("bigint" if feature.whole else "double").alias(feature.name)
+        F.substring_index(members[i], ":", -1).cast(feature.data_type).alias(feature.name)
         for i, feature in enumerate(FEATURES)
     )
     return F.when(members.isNotNull(), F.struct(*values))
@@ -112,7 +112,9 @@ def _validation_columns() -> tuple[dict[str, Column], dict[str, Column]]:
         "_parsed": F.when(plain.isNull(), let(strict_json.parse_object(payload), _parsed_values)),
     }
     values = {name: F.coalesce(plain[name], parsed[name]["value"]) for name in FEATURE_NAMES}
-    errors = [F.coalesce(parsed[feature.name]["error"], range_error(feature, values[feature.name])) for feature in FEATURES]
+    errors = [
+        F.coalesce(parsed[feature.name]["error"], range_error(feature, values[feature.name])) for feature in FEATURES
+    ]
     well_formed = plain.isNotNull() | parsed.isNotNull()
     features_pass = well_formed & F.coalesce(*errors).isNull()
     return working, {
@@ -157,8 +159,8 @@ def error_list() -> Column:
 
     def describe_all(members: Column) -> Column:
         def describe(field: Column, error_type: Column) -> Column:
-            offending = F.when(error_type != "missing", let(strict_json.member(members, field), strict_json.display_text))
-            return F.when(error_type.isNotNull(), _error(field, error_type, offending))
+            sent = let(strict_json.member(members, field), strict_json.display_text)
+            return F.when(error_type.isNotNull(), _error(field, error_type, F.when(error_type != "missing", sent)))
 
         of_features = F.zip_with(F.array(*map(F.lit, FEATURE_NAMES)), "field_errors", describe)
         of_other_keys = F.transform("unknown_keys", lambda key: describe(key, F.lit("extra_forbidden")))
@@ -209,4 +211,8 @@ def admit_requests(requests: DataFrame) -> DataFrame:
 def rejection_counts() -> list[Column]:
     """Aggregates over distinct, validated requests: `n_requests`, `n_rejected` and `rejection_rate`."""
     n_requests, n_rejected = F.count("*"), F.count_if(~F.col("is_valid"))
-    return [n_requests.alias("n_requests"), n_rejected.alias("n_rejected"), (n_rejected / n_requests).alias("rejection_rate")]
+    return [
+        n_requests.alias("n_requests"),
+        n_rejected.alias("n_rejected"),
+        (n_rejected / n_requests).alias("rejection_rate"),
+    ]

@@ -20,8 +20,8 @@ _CONFIDENCE_TOLERANCE = 1e-9
 
 def with_decision(rows: DataFrame, score: Column) -> DataFrame:
     """Add `risk_score`, any probability of delay, with the `delay_risk` and `confidence` that follow from it."""
-    stored = F.col("risk_score")
-    return rows.withColumn("risk_score", score).withColumns({"delay_risk": risk_class(stored), "confidence": confidence(stored)})
+    decision = {"delay_risk": risk_class(F.col("risk_score")), "confidence": confidence(F.col("risk_score"))}
+    return rows.withColumn("risk_score", score).withColumns(decision)
 
 
 def predict(rows: DataFrame, model: Model) -> DataFrame:
@@ -38,7 +38,9 @@ def predict_routed(rows: DataFrame, models: Sequence[Model], model_no: Column) -
     return scored.withColumn("model_version", pick([model.version for model in models], model_no))
 
 
-def predict_with_each(rows: DataFrame, models: Mapping[str | int, Model], key: str, keep: Sequence[Column | str]) -> DataFrame:
+def predict_with_each(
+    rows: DataFrame, models: Mapping[str | int, Model], key: str, keep: Sequence[Column | str]
+) -> DataFrame:
     """One row per input row and model, in one pass: `keep`, the model's `key`, its `margin` and the decision."""
     for model in models.values():
         model.require_features(rows.columns)
@@ -66,9 +68,9 @@ def answer_requests(requests: DataFrame, models: Sequence[Model], model_no: Colu
     return answered.select(*requests.columns, "id_generated", "is_valid", "errors", *PREDICTION_FIELDS)
 
 
-def feature_vector(model: Model) -> Column:
-    """The model's features as an array of doubles, in the model's own order."""
-    return F.array(*(F.col(name).cast("double") for name in model.features))
+def risk_summary() -> list[Column]:
+    """Aggregates over predictions: `n_high_risk` and `mean_score`."""
+    return [F.sum("delay_risk").alias("n_high_risk"), F.avg("risk_score").alias("mean_score")]
 
 
 def broken_rules(prediction: Column, stamped_version: Column) -> Column:
@@ -94,4 +96,5 @@ def enforce_response_rules(predictions: DataFrame) -> DataFrame:
     """The same rows, but a job that reads them fails on the first one that breaks a response rule."""
     broken = broken_rules(F.struct(*PREDICTION_FIELDS), F.col("model_version"))
     complaint = F.concat(F.lit("refusing to publish a prediction that breaks: "), F.array_join(broken, ", "))
-    return predictions.withColumn("risk_score", F.when(F.size(broken) > 0, F.raise_error(complaint)).otherwise(F.col("risk_score")))
+    checked_score = F.when(F.size(broken) > 0, F.raise_error(complaint)).otherwise(F.col("risk_score"))
+    return predictions.withColumn("risk_score", checked_score)

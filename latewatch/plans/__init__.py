@@ -1,6 +1,6 @@
-"""Complete jobs and reports.
+"""Complete jobs and reports, by subject.
 
-A function of `(spark, data_dir)` runs on the standard tables in that folder and returns its result.
-Where it has to write, it does so in a scratch folder, and a sibling function does the same work
-with inputs and output folders of the caller's choosing.
+The work is done by functions of DataFrames, models and output folders. Below each stands a short
+`@job` of `(spark, data_dir)` that runs it on the standard tables, writing to a scratch folder where
+it has to write, and returns the result.
 """

@@ -12,7 +12,8 @@ FROM checked, LATERAL (VALUES
     ('bad_confidence', NOT confidence_ok),
     ('no_version', p.model_version IS NULL),
     ('class_mismatch', class_ok AND score_ok AND (p.delay_risk = 1) <> (p.risk_score >= 0.5)),
-    ('confidence_mismatch', score_ok AND confidence_ok AND abs(p.confidence - greatest(p.risk_score, 1 - p.risk_score)) > 1e-9),
+    ('confidence_mismatch',
+     score_ok AND confidence_ok AND abs(p.confidence - greatest(p.risk_score, 1 - p.risk_score)) > 1e-9),
     ('version_mismatch', p.model_version <> stamped)
 ) AS rules (rule_name, is_broken)
 WHERE p IS NOT NULL AND is_broken

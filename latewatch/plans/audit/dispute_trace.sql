@@ -1,6 +1,7 @@
 WITH candidates AS (
     SELECT * FROM (
-        SELECT dispute_id, opened_at, 'request_id' AS matched_by, event_id, logged_at, model_version, risk_score, revision
+        SELECT dispute_id, opened_at, 'request_id' AS matched_by, event_id, logged_at, model_version, risk_score,
+               revision
         FROM score_disputes JOIN logged_predictions USING (request_id)
         UNION ALL
         SELECT dispute_id, opened_at, 'order_id', event_id, logged_at, model_version, risk_score, revision

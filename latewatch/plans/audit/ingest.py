@@ -8,7 +8,8 @@ from latewatch.operators.audit import is_prediction_event
 from latewatch.operators.log_lines import AUDIT, DIAGNOSTIC, UNREADABLE, parse_log_lines
 from latewatch.sources.outputs import AuditStore
 from latewatch.sources.scratch import materialize, new_folder
-from latewatch.sources.tables import read_table
+from latewatch.sources.sinks import OutputTable
+from latewatch.sources.tables import Tables
 
 
 def merge_log_lines(lines: DataFrame, store: AuditStore) -> None:
@@ -19,41 +20,45 @@ def merge_log_lines(lines: DataFrame, store: AuditStore) -> None:
     store.add_lines(materialize(parse_log_lines(lines.distinct())))
 
 
+def lines_by_kind(store: AuditStore) -> DataFrame:
+    """The rows of all three tables of a store, with their `line_kind` and as much as was read from them."""
+
+    def part(table: OutputTable, kind: str, *columns: str) -> DataFrame:
+        return table.read().select("event_id", F.lit(kind).alias("line_kind"), *columns)
+
+    answer = [f"prediction.{name}" for name in ("delay_risk", "risk_score", "confidence", "status")]
+    details = ["request_id", "model_version", "input_schema", *answer, "latency_ms"]
+    return (
+        part(store.events, AUDIT, "logged_at", "message", *details)
+        .unionByName(part(store.diagnostics, DIAGNOSTIC, "logged_at", "message"), allowMissingColumns=True)
+        .unionByName(part(store.quarantine, UNREADABLE), allowMissingColumns=True)
+    )
+
+
 @job
 def audit_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each log line in an empty audit store: a typed event, a diagnostic or an unreadable line."""
     store = AuditStore(spark, new_folder(spark, "audit"))
-    merge_log_lines(read_table(spark, data_dir, "log_lines"), store)
-    events = store.events.read().select(
-        "event_id",
-        F.lit(AUDIT).alias("line_kind"),
-        "logged_at",
-        "message",
-        "request_id",
-        "model_version",
-        "input_schema",
-        *(f"prediction.{name}" for name in ("delay_risk", "risk_score", "confidence", "status")),
-        "latency_ms",
+    merge_log_lines(Tables(spark, data_dir).log_lines, store)
+    return lines_by_kind(store)
+
+
+def daily_event_counts(store: AuditStore) -> DataFrame:
+    """The stored events per day and revision. `n_inserted` of them came from log lines."""
+    days = store.events.read().groupBy("log_date", "revision")
+    return days.agg(
+        F.count("*").alias("n_events"),
+        F.count_if(F.col("origin") == "log_lines").alias("n_inserted"),
+        F.count_if(is_prediction_event()).alias("n_predictions"),
+        F.count_distinct("request_id").alias("n_request_ids"),
+        F.max("logged_at").alias("last_logged_at"),
     )
-    diagnostics = store.diagnostics.read().select("event_id", F.lit(DIAGNOSTIC).alias("line_kind"), "logged_at", "message")
-    unreadable = store.quarantine.read().select("event_id", F.lit(UNREADABLE).alias("line_kind"))
-    return events.unionByName(diagnostics, allowMissingColumns=True).unionByName(unreadable, allowMissingColumns=True)
 
 
 @job
 def audit_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per day and revision after late and re-sent log lines were merged into the existing audit table."""
-    store = AuditStore(spark, new_folder(spark, "audit"))
-    store.add_events(read_table(spark, data_dir, "audit_events").distinct())
-    merge_log_lines(read_table(spark, data_dir, "log_lines"), store)
-    return (
-        store.events.read()
-        .groupBy("log_date", "revision")
-        .agg(
-            F.count("*").alias("n_events"),
-            F.count_if(F.col("origin") == "log_lines").alias("n_inserted"),
-            F.count_if(is_prediction_event()).alias("n_predictions"),
-            F.count_distinct("request_id").alias("n_request_ids"),
-            F.max("logged_at").alias("last_logged_at"),
-        )
-    )
+    """The audit table, day by day, after late and re-sent log lines were merged into it."""
+    tables, store = Tables(spark, data_dir), AuditStore(spark, new_folder(spark, "audit"))
+    store.add_events(tables.events.distinct())
+    merge_log_lines(tables.log_lines, store)
+    return daily_event_counts(store)

@@ -1,4 +1,4 @@
-"""Whether the audit trail can be relied on: sound answers, no lost events and usable ids."""
+"""Whether the audit trail can be relied on: sound answers, no lost events, usable ids and timely delivery."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,38 +9,44 @@ from latewatch.operators.audit import CALL_KEYS, CALL_TIMEOUT_MICROS, is_predict
 from latewatch.operators.joins import followed_within, time_spans
 from latewatch.operators.quantiles import nearest_rank, ranked_values
 from latewatch.operators.scoring import broken_rules
-from latewatch.sources.tables import read_table
+from latewatch.sources.tables import Tables
 
 
-@job
-def check_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every response rule that a delivered prediction broke."""
-    events = read_table(spark, data_dir, "audit_events").where(is_prediction_event())
+def find_broken_rules(events: DataFrame) -> DataFrame:
+    """One row per prediction event and response rule that it breaks."""
     rule_name = F.explode(broken_rules(F.col("prediction"), F.col("model_version"))).alias("rule_name")
-    return events.select("event_id", rule_name, "revision").distinct()
+    return events.where(is_prediction_event()).select("event_id", rule_name, "revision").distinct()
 
 
 @job
-def audit_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and revision, the served predictions that left no event and the events that no call explains."""
-    calls = read_table(spark, data_dir, "gateway_calls").where(is_served_prediction())
-    events = read_table(spark, data_dir, "audit_events").where(is_prediction_event())
-    started, logged = F.unix_micros("started_at"), F.unix_micros("logged_at")
+def check_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered predictions that don't fit the response schema, and why."""
+    return find_broken_rules(Tables(spark, data_dir).events)
+
 
-    def reconcile(rows: DataFrame, time: Column, others: DataFrame, other_time: Column) -> DataFrame:
-        spans = time_spans(others, CALL_KEYS, other_time, CALL_TIMEOUT_MICROS)
-        return followed_within(rows, spans, CALL_KEYS, time, CALL_TIMEOUT_MICROS)
+def _followed_by(rows: DataFrame, time: Column, others: DataFrame, other_time: Column) -> DataFrame:
+    spans = time_spans(others, CALL_KEYS, other_time, CALL_TIMEOUT_MICROS)
+    return followed_within(rows, spans, CALL_KEYS, time, CALL_TIMEOUT_MICROS)
 
-    def verdicts(rows: DataFrame, is_call: bool, row_id: str, instant: str) -> DataFrame:
-        return rows.select(F.lit(is_call).alias("is_call"), row_id, utc.day(instant).alias("log_date"), "revision", "is_matched")
 
+def reconcile(calls: DataFrame, events: DataFrame) -> DataFrame:
+    """Served calls and prediction events per day and revision, and how many of each have no match.
+
+    They match if request id and revision agree and the event came before the call could time out.
+    """
+    served, predictions = calls.where(is_served_prediction()), events.where(is_prediction_event())
+    started, logged = F.unix_micros("started_at"), F.unix_micros("logged_at")
+    checked_calls = _followed_by(served, started, predictions, logged).select(
+        "call_id", utc.day("started_at").alias("log_date"), "revision", "is_matched"
+    )
     # An event looks back for its call, which is looking ahead once time is negated.
-    both = verdicts(reconcile(calls, started, events, logged), True, "call_id", "started_at").union(
-        verdicts(reconcile(events, -logged, calls, -started), False, "event_id", "logged_at")
+    checked_events = _followed_by(predictions, -logged, served, -started).select(
+        "event_id", utc.day("logged_at").alias("log_date"), "revision", "is_matched"
     )
-    is_call, is_alone = F.col("is_call"), ~F.col("is_matched")
+    is_call, is_alone = F.col("call_id").isNotNull(), ~F.col("is_matched")
     return (
-        both.distinct()
+        checked_calls.unionByName(checked_events, allowMissingColumns=True)
+        .distinct()
         .groupBy("log_date", "revision")
         .agg(
             F.count_if(is_call).alias("n_calls"),
@@ -52,12 +58,17 @@ def audit_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def request_id_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The request ids that came with several calls: harmless retries, or collisions that break tracing."""
+def audit_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and revision, the served predictions that left no event and the events that no call explains."""
+    tables = Tables(spark, data_dir)
+    return reconcile(tables.calls, tables.events)
+
+
+def find_reused_ids(calls: DataFrame) -> DataFrame:
+    """One row per request id with several calls. It is a 'collision' if they name different orders."""
     n_orders = F.col("n_orders")
     return (
-        read_table(spark, data_dir, "gateway_calls")
-        .where(F.col("request_id").isNotNull())
+        calls.where(F.col("request_id").isNotNull())
         .select("call_id", "request_id", "started_at", "source_system", "order_id", "http_status")
         .distinct()
         .groupBy("request_id")
@@ -75,16 +86,24 @@ def request_id_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def audit_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how long events took to land and how often they came again.
+def request_id_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request ids that came with several calls: harmless retries, or collisions that break tracing."""
+    return find_reused_ids(Tables(spark, data_dir).calls)
+
+
+def daily_delivery_delays(events: DataFrame) -> DataFrame:
+    """Per day, the seconds from an event's logging to its landing, and the copies that landed besides.
 
     It tells when a day's reports can be taken as final, and which `max_delay` a stream could live with.
     """
     delay = (F.unix_micros("collected_at") - F.unix_micros("logged_at")) / utc.MICROS_PER_SECOND
-    events = read_table(spark, data_dir, "audit_events").groupBy("event_id", "logged_at", "collected_at").count()
-    counts = {"n_copies": F.sum(F.col("count") - 1), "n_after_midnight": F.count_if(utc.day("collected_at") > F.col("log_date"))}
+    deliveries = events.groupBy("event_id", "logged_at", "collected_at").count()
+    counts = {
+        "n_copies": F.sum(F.col("count") - 1),
+        "n_after_midnight": F.count_if(utc.day("collected_at") > F.col("log_date")),
+    }
     return (
-        ranked_values(events.withColumn("log_date", utc.day("logged_at")), ["log_date"], delay, counts)
+        ranked_values(deliveries.withColumn("log_date", utc.day("logged_at")), ["log_date"], delay, counts)
         .groupBy("log_date")
         .agg(
             F.sum("n_rows").alias("n_events"),
@@ -93,3 +112,9 @@ def audit_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("value").alias("max_seconds"),
         )
     )
+
+
+@job
+def audit_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long audit events took to land and how often they came again, day by day."""
+    return daily_delivery_delays(Tables(spark, data_dir).events)

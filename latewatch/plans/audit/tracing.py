@@ -1,6 +1,6 @@
 """Finding out which model told a buyer what, and when."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.catalog import job
@@ -9,98 +9,112 @@ from latewatch.operators.audit import is_logged_prediction, logged_predictions,
 from latewatch.operators.frames import fan_out, latest_per_key
 from latewatch.operators.joins import look_up
 from latewatch.operators.ordered import running, runs
-from latewatch.sources.tables import read_table
+from latewatch.sources.tables import Tables
 
+_TRACED_FIELDS = ("event_id", "logged_at", "model_version", "risk_score")
 
-@job
-def audit_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every audit event under a disputed request id. Values that can't be trusted are null."""
-    disputed = read_table(spark, data_dir, "score_disputes").select("request_id").distinct()
-    events = read_table(spark, data_dir, "audit_events").select(
+
+def events_of_requests(events: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each event under a `request_id` of `wanted`, once. Values that can't be trusted are null."""
+    usable = F.when(is_logged_prediction(), F.struct("prediction.delay_risk", "prediction.risk_score"))
+    details = events.select(
         "event_id",
         "request_id",
         "logged_at",
         "revision",
         "model_version",
         "input_schema",
-        *(F.when(is_logged_prediction(), F.col("prediction")[name]).alias(name) for name in ("delay_risk", "risk_score")),
+        usable["delay_risk"].alias("delay_risk"),
+        usable["risk_score"].alias("risk_score"),
         usable_duration("latency_ms").alias("latency_ms"),
     )
-    return look_up(events, disputed, ["request_id"], "left_semi").select(*events.columns).distinct()
-
-
-def _under_both_ids(rows: DataFrame, keep: list[Column | str], request_id: Column) -> DataFrame:
-    """Each row twice: filed under its request id alone, and under its order id alone."""
-    return fan_out(
-        rows,
-        keep,
-        [
-            {"by_request": True, "request_id": request_id, "order_id": F.lit(None).cast("bigint")},
-            {"by_request": False, "request_id": F.lit(None).cast("string"), "order_id": F.col("order_id")},
-        ],
-    )
+    found = look_up(details, wanted.select("request_id").distinct(), ["request_id"], "left_semi")
+    return found.select(*details.columns).distinct()
 
 
-def _disputed_predictions(events: DataFrame, calls: DataFrame, disputes: DataFrame) -> DataFrame:
-    """The predictions that any dispute could mean, filed under the ids that disputes quote."""
-    of_orders = look_up(request_orders(calls), disputes.select("order_id").distinct(), ["order_id"], "left_semi", profile=calls)
+@job
+def audit_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every audit event under a disputed request id: which model answered, when, and with what."""
+    tables = Tables(spark, data_dir)
+    return events_of_requests(tables.events, tables.disputes)
+
+
+def _under_both_ids(rows: DataFrame) -> DataFrame:
+    """Each row twice: filed under its `request_id` alone, and under its `order_id` alone."""
+    keep = [name for name in rows.columns if name not in ("request_id", "order_id")]
+    by_request = {"by_request": True, "request_id": F.col("request_id"), "order_id": None}
+    by_order = {"by_request": False, "request_id": None, "order_id": F.col("order_id")}
+    return fan_out(rows, keep, [by_request, by_order])
+
+
+def _candidates(events: DataFrame, calls: DataFrame, disputes: DataFrame) -> DataFrame:
+    """The predictions that any dispute could mean, filed under those of their ids that disputes quote."""
+    quoted_orders = disputes.select("order_id").distinct()
+    of_quoted_orders = look_up(request_orders(calls), quoted_orders, ["order_id"], "left_semi", profile=calls)
     wanted = (
-        of_orders.unionByName(disputes.select("request_id", F.lit(True).alias("is_quoted")), allowMissingColumns=True)
+        disputes.select("request_id", F.lit(True).alias("is_quoted"))
+        .unionByName(of_quoted_orders, allowMissingColumns=True)
         .groupBy("request_id")
         .agg(F.max("order_id").alias("order_id"), F.max("is_quoted").alias("is_quoted"))
     )
-    keep = [
+    predictions = look_up(logged_predictions(events), wanted, ["request_id"]).select(
+        F.when(F.col("is_quoted"), F.col("request_id")).alias("request_id"),
+        "order_id",
         F.col("logged_at").alias("at"),
         F.lit(False).alias("is_dispute"),
         F.col("event_id").alias("id"),
-        F.struct("event_id", "logged_at", "model_version", "risk_score", "revision").alias("details"),
-    ]
-    predictions = look_up(logged_predictions(events), wanted, ["request_id"]).distinct()
-    filed = _under_both_ids(predictions, keep, F.when(F.col("is_quoted"), F.col("request_id")))
-    return filed.dropna("all", subset=["request_id", "order_id"])
+        F.struct(*_TRACED_FIELDS, "revision").alias("details"),
+    )
+    return _under_both_ids(predictions.distinct()).dropna("all", subset=["request_id", "order_id"])
 
 
-@job
-def dispute_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each dispute, the last prediction before it and the commit that served it.
+def trace_disputes(disputes: DataFrame, events: DataFrame, calls: DataFrame, revisions: DataFrame) -> DataFrame:
+    """For each dispute, the last prediction before it under its request id, or failing that for its order.
 
-    The quoted request id is tried first, then the quoted order. Disputes and predictions share one
-    timeline per id, so an id that is reused a million times makes no pairs.
+    Disputes and predictions share one timeline per id, so an id that is reused a million times
+    makes no pairs. `n_candidates` shows when such reuse makes the answer doubtful.
     """
-    disputes = read_table(spark, data_dir, "score_disputes")
-    events, calls = read_table(spark, data_dir, "audit_events"), read_table(spark, data_dir, "gateway_calls")
-    keep = [F.col("opened_at").alias("at"), F.lit(True).alias("is_dispute"), F.col("dispute_id").alias("id")]
-    timeline = _disputed_predictions(events, calls, disputes).unionByName(
-        _under_both_ids(disputes, keep, F.col("request_id")), allowMissingColumns=True
+    questions = disputes.select(
+        "request_id",
+        "order_id",
+        F.col("opened_at").alias("at"),
+        F.lit(True).alias("is_dispute"),
+        F.col("dispute_id").alias("id"),
     )
-    scanned = running(
-        timeline,
-        ["by_request", "request_id", "order_id"],
-        ["at", "is_dispute", "id"],
+    timeline = running(
+        _candidates(events, calls, disputes).unionByName(_under_both_ids(questions), allowMissingColumns=True),
+        keys=["request_id", "order_id", "by_request"],
+        order=["at", "is_dispute", "id"],
         sums={"candidates": F.when(~F.col("is_dispute"), 1)},
         latest={"found": F.col("details")},
     )
-    attempts = scanned.where("is_dispute").select("id", F.isnotnull("found").alias("is_hit"), "by_request", "candidates_before", "found")
-    commits = read_table(spark, data_dir, "service_revisions").select("revision", "commit_sha")
+    attempts = timeline.where("is_dispute").select(
+        F.col("id").alias("dispute_id"),
+        F.col("found").isNotNull().alias("is_hit"),
+        "by_request",
+        F.col("candidates_before").alias("n_candidates"),
+        "found",
+    )
+    matched_by = F.when(~F.col("is_hit"), "none").when(F.col("by_request"), "request_id").otherwise("order_id")
     return (
-        latest_per_key(attempts, ["id"], ["is_hit", "by_request"])
-        .join(commits, F.col("found.revision") == F.col("revision"), "left")
-        .select(
-            F.col("id").alias("dispute_id"),
-            F.when(~F.col("is_hit"), "none").when(F.col("by_request"), "request_id").otherwise("order_id").alias("matched_by"),
-            F.col("candidates_before").alias("n_candidates"),
-            *(f"found.{name}" for name in ("event_id", "logged_at", "model_version", "risk_score")),
-            "commit_sha",
-        )
+        latest_per_key(attempts, ["dispute_id"], ["is_hit", "by_request"])
+        .select("dispute_id", matched_by.alias("matched_by"), "n_candidates", "found.*")
+        .join(revisions, "revision", "left")
+        .select("dispute_id", "matched_by", "n_candidates", *_TRACED_FIELDS, "commit_sha")
     )
 
 
 @job
-def order_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def dispute_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each dispute, the prediction behind it, its model version and the commit that served it."""
+    tables = Tables(spark, data_dir)
+    return trace_disputes(tables.disputes, tables.events, tables.calls, tables.revisions)
+
+
+def score_spans(events: DataFrame, calls: DataFrame) -> DataFrame:
     """Each order's spans of time under one model version and risk class, without gaps or overlaps."""
-    traced = traced_predictions(read_table(spark, data_dir, "audit_events"), read_table(spark, data_dir, "gateway_calls"))
-    spans = runs(traced.drop("revision").distinct(), ["order_id"], ["logged_at", "event_id"], ["model_version", "delay_risk"])
-    return spans.select(
+    traced = traced_predictions(events, calls).drop("revision").distinct()
+    return runs(traced, ["order_id"], ["logged_at", "event_id"], ["model_version", "delay_risk"]).select(
         "order_id",
         F.col("run_no").cast("int").alias("span_no"),
         "first.model_version",
@@ -110,3 +124,10 @@ def order_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("first.logged_at").alias("valid_from"),
         F.col("next.logged_at").alias("valid_to"),
     )
+
+
+@job
+def order_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which model version and risk class stood for each order at any time."""
+    tables = Tables(spark, data_dir)
+    return score_spans(tables.events, tables.calls)

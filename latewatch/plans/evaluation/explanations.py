@@ -1,6 +1,6 @@
-"""What each feature does to the current model's scores over the whole order book."""
+"""What each feature does to a model's scores over the whole order book."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.catalog import job
@@ -8,15 +8,15 @@ from latewatch.features import FEATURE_NAMES
 from latewatch.functions import trees
 from latewatch.functions.basics import pick
 from latewatch.functions.risk import sigmoid
+from latewatch.model import Model
 from latewatch.operators.frames import from_records
 from latewatch.operators.metrics import classification_metrics
 from latewatch.operators.orders import feature_values, training_rows, valid_orders
 from latewatch.operators.quantiles import nearest_rank, ranked_values
 from latewatch.operators.sampling import with_random_donor
 from latewatch.operators.scoring import with_decision
-from latewatch.sources.model_store import current_model
 from latewatch.sources.scratch import materialize
-from latewatch.sources.tables import read_table
+from latewatch.sources.tables import Tables
 
 GRID_PERCENTS = (5, 25, 50, 75, 95)
 
@@ -24,29 +24,33 @@ _DEPENDENCE_COLUMNS = "feature_name string, grid_pct int, grid_value double, mea
 _IMPORTANCE_COLUMNS = "feature_name string, n_orders bigint, base_auc double, shuffled_auc double"
 
 
-@job
-def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk of all valid orders if one feature stood at one of its percentiles and the others stayed."""
-    orders = materialize(valid_orders(read_table(spark, data_dir, "order_history")).select(*FEATURE_NAMES))
+def _variants(orders: DataFrame, margins: Column) -> DataFrame:
+    """One row per order and entry of an array of margins, with its `variant_no` and its decision."""
+    variants = orders.select("*", F.posexplode(margins).alias("variant_no", "margin"))
+    return with_decision(variants, sigmoid(F.col("margin")))
+
+
+def risk_at_percentiles(orders: DataFrame, model: Model) -> DataFrame:
+    """The risk of all valid orders if one feature stood at one of its `GRID_PERCENTS` and the others stayed."""
+    rows = materialize(valid_orders(orders).select(*FEATURE_NAMES))
     percentiles = (
-        ranked_values(feature_values(orders), ["field_name"], F.col("value"))
+        ranked_values(feature_values(rows), ["field_name"], F.col("value"))
         .groupBy("field_name")
         .agg(F.array(*map(nearest_rank, GRID_PERCENTS)))
     )
     grid = [(name, *point) for name, values in percentiles.collect() for point in zip(GRID_PERCENTS, values)]
     if not grid:
-        return from_records(spark, [], _DEPENDENCE_COLUMNS)
+        return from_records(orders.sparkSession, [], _DEPENDENCE_COLUMNS)
     names, percents, values = zip(*grid)
-    margins = trees.what_if_margins(current_model(spark, data_dir), names, [F.lit(value) for value in values])
-    point_no = F.col("point_no")
+    variant_no = F.col("variant_no")
     return (
-        with_decision(orders.select(F.posexplode(margins).alias("point_no", "margin")), sigmoid(F.col("margin")))
-        .groupBy(point_no)
+        _variants(rows, trees.what_if_margins(model, names, [F.lit(value) for value in values]))
+        .groupBy(variant_no)
         .agg(F.avg("risk_score").alias("mean_score"), F.sum("delay_risk").alias("n_high_risk"))
         .select(
-            pick(names, point_no).alias("feature_name"),
-            pick(percents, point_no).alias("grid_pct"),
-            pick(values, point_no).alias("grid_value"),
+            pick(names, variant_no).alias("feature_name"),
+            pick(percents, variant_no).alias("grid_pct"),
+            pick(values, variant_no).alias("grid_value"),
             "mean_score",
             "n_high_risk",
         )
@@ -54,18 +58,31 @@ def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The AUC that the model loses when one feature's values are shuffled among all labelled orders."""
-    orders = with_random_donor(materialize(training_rows(read_table(spark, data_dir, "order_history"))), FEATURE_NAMES)
+def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the risk of the whole order book responds to each feature under the current model."""
+    tables = Tables(spark, data_dir)
+    return risk_at_percentiles(tables.orders, tables.model())
+
+
+def auc_lost_by_shuffling(orders: DataFrame, model: Model) -> DataFrame:
+    """Per feature, the AUC before and after its values are shuffled among all labelled orders."""
+    rows = with_random_donor(materialize(training_rows(orders)), FEATURE_NAMES)
     # The last variant replaces a feature by itself, which leaves the orders as they are.
     replaced = [*FEATURE_NAMES, FEATURE_NAMES[0]]
     replacements = [*(F.col("donor")[name] for name in FEATURE_NAMES), F.col(FEATURE_NAMES[0])]
-    margins = trees.what_if_margins(current_model(spark, data_dir), replaced, replacements)
-    scored = with_decision(orders.select("label", F.posexplode(margins).alias("variant_no", "margin")), sigmoid(F.col("margin")))
+    scored = _variants(rows, trees.what_if_margins(model, replaced, replacements))
     measured = sorted(classification_metrics(scored, ["variant_no"]).collect())
     *shuffled, base = measured or [{"n_orders": 0, "auc": None}] * len(replaced)
     features = (
         {"feature_name": name, "n_orders": base["n_orders"], "base_auc": base["auc"], "shuffled_auc": variant["auc"]}
         for name, variant in zip(FEATURE_NAMES, shuffled)
     )
-    return from_records(spark, features, _IMPORTANCE_COLUMNS).withColumn("importance", F.col("base_auc") - F.col("shuffled_auc"))
+    aucs = from_records(orders.sparkSession, features, _IMPORTANCE_COLUMNS)
+    return aucs.withColumn("importance", F.col("base_auc") - F.col("shuffled_auc"))
+
+
+@job
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the current model leans on each feature."""
+    tables = Tables(spark, data_dir)
+    return auc_lost_by_shuffling(tables.orders, tables.model())

@@ -1,4 +1,6 @@
-"""How well the stored models predict the known outcomes."""
+"""How well stored models predict the known outcomes."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,7 +9,8 @@ from latewatch.catalog import job
 from latewatch.functions import trees, utc
 from latewatch.functions.basics import translate
 from latewatch.functions.risk import score_bin, sigmoid
-from latewatch.operators.frames import fan_out
+from latewatch.model import Model
+from latewatch.operators.frames import from_records
 from latewatch.operators.metrics import (
     METRIC_NAMES,
     bounded_auc,
@@ -20,40 +23,42 @@ from latewatch.operators.metrics import (
 from latewatch.operators.orders import has_outcome, labelled_orders
 from latewatch.operators.scoring import predict_with_each, score_orders
 from latewatch.operators.stages import quality_by_stage
-from latewatch.sources.model_store import current_and_candidate, current_model, servable_models
-from latewatch.sources.tables import read_table
-
+from latewatch.sources.model_store import servable
+from latewatch.sources.tables import Tables
 
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_orders(read_table(spark, data_dir, "order_history"))
 
+def _scored_history(tables: Tables) -> DataFrame:
+    """The labelled orders with the current model's predictions."""
+    return score_orders(tables.orders.where(has_outcome()), tables.model())
 
-def _scored_by_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return score_orders(read_table(spark, data_dir, "order_history").where(has_outcome()), current_model(spark, data_dir))
 
-
-@job
-def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The confusion counts and metrics of every servable model on the same labelled orders."""
-    models = servable_models(spark, data_dir)
-    scored = predict_with_each(_labelled(spark, data_dir), models, "artifact_path", ["label"])
+def compare_models(orders: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """The confusion counts and metrics of each model on the same labelled orders."""
+    scored = predict_with_each(labelled_orders(orders), models, "artifact_path", ["label"])
     version = translate({path: model.version for path, model in models.items()}, F.col("artifact_path"))
     return classification_metrics(scored, ["artifact_path"]).select(
         "artifact_path", version.alias("model_version"), "tp", "fp", "fn", "tn", *METRIC_NAMES
     )
 
 
+@job
+def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every servable model, measured on the order history."""
+    tables = Tables(spark, data_dir)
+    return compare_models(tables.orders, servable(tables.all_models()))
+
+
 @job
 def metrics_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's metrics for each vendor, to find those that it serves badly."""
-    metrics = classification_metrics(_scored_by_current(spark, data_dir), ["vendor_id"])
+    metrics = classification_metrics(_scored_history(Tables(spark, data_dir)), ["vendor_id"])
     return metrics.select("vendor_id", "n_orders", "n_late", *METRIC_NAMES)
 
 
 @job
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's whole ROC and precision curve, without binning."""
-    return roc_points(_scored_by_current(spark, data_dir))
+    return roc_points(_scored_history(Tables(spark, data_dir)))
 
 
 def _highest_cutoff_met(score: Column) -> Column:
@@ -62,75 +67,86 @@ def _highest_cutoff_met(score: Column) -> Column:
     return F.when(score >= nearest / 100, nearest).otherwise(nearest - 1)
 
 
-@job
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each cut-off from 0% to 100% would flag and miss, for the current and the candidate model."""
-    models = current_and_candidate(spark, data_dir)
+def sweep_cutoffs(orders: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """One row per model and whole `threshold_pct`. The lowest cut-off with the highest F1 `is_best`."""
+    scored = predict_with_each(labelled_orders(orders), models, "artifact_path", ["label"])
+    cutoffs = ({"artifact_path": path, "threshold_pct": percent} for path in models for percent in range(101))
+    # These rows have no label, so they give every cut-off a group and count in none.
+    placeholders = from_records(orders.sparkSession, cutoffs, "artifact_path string, threshold_pct int, label int")
     counts = (
-        predict_with_each(_labelled(spark, data_dir), models, "artifact_path", ["label"])
-        .groupBy("artifact_path", _highest_cutoff_met(F.col("risk_score")).alias("threshold_pct"))
+        scored.select("artifact_path", _highest_cutoff_met(F.col("risk_score")).alias("threshold_pct"), "label")
+        .unionByName(placeholders)
+        .groupBy("artifact_path", "threshold_pct")
         .agg(*label_counts())
     )
-    every_cutoff = fan_out(
-        spark.range(0, 101, numPartitions=1),
-        [F.col("id").cast("int").alias("threshold_pct")],
-        ({"artifact_path": path, "late": 0, "on_time": 0} for path in models),
-    )
-    model = Window.partitionBy("artifact_path")
-    tp, fp = (F.sum(name).over(model.orderBy(F.desc("threshold_pct"))) for name in ("late", "on_time"))
-    fn = F.sum("late").over(model) - tp
-    return (
-        counts.unionByName(every_cutoff)
-        .select(
-            "artifact_path",
-            "threshold_pct",
-            (tp + fp).alias("n_flagged"),
-            fp.alias("n_false_alarms"),
-            fn.alias("n_missed"),
-            *class_one_rates(tp, fp, fn),
-        )
-        .distinct()
-        .withColumn("is_best", F.row_number().over(model.orderBy(F.desc("f1_score"), "threshold_pct")) == 1)
-    )
+    per_model = Window.partitionBy("artifact_path")
+    tp, fp = (F.sum(name).over(per_model.orderBy(F.desc("threshold_pct"))) for name in ("late", "on_time"))
+    fn = F.sum("late").over(per_model) - tp
+    return counts.select(
+        "artifact_path",
+        "threshold_pct",
+        (tp + fp).alias("n_flagged"),
+        fp.alias("n_false_alarms"),
+        fn.alias("n_missed"),
+        *class_one_rates(tp, fp, fn),
+    ).withColumn("is_best", F.row_number().over(per_model.orderBy(F.desc("f1_score"), "threshold_pct")) == 1)
 
 
 @job
-def calibration_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month and tenth of the score range, whether the score still matches the share of late orders."""
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each cut-off from 0% to 100% would flag and miss, for the current and the candidate model."""
+    tables = Tables(spark, data_dir)
+    return sweep_cutoffs(tables.orders, tables.current_and_candidate())
+
+
+def monthly_calibration(scored: DataFrame) -> DataFrame:
+    """Scores beside outcomes, per month of `ordered_at` and tenth of the score range."""
     score, label = F.col("risk_score"), F.col("label")
-    return (
-        _scored_by_current(spark, data_dir)
-        .groupBy(utc.month("ordered_at").alias("month_start"), score_bin(score).alias("score_bin"))
-        .agg(
-            F.count("*").alias("n_orders"),
-            F.avg(score).alias("mean_score"),
-            F.avg(label).alias("late_rate"),
-            F.avg((score - label) * (score - label)).alias("brier_score"),
-            F.avg("confidence").alias("mean_confidence"),
-            F.avg((F.col("delay_risk") == label).cast("int")).alias("accuracy"),
-        )
+    return scored.groupBy(utc.month("ordered_at").alias("month_start"), score_bin(score).alias("score_bin")).agg(
+        F.count("*").alias("n_orders"),
+        F.avg(score).alias("mean_score"),
+        F.avg(label).alias("late_rate"),
+        F.avg((score - label) * (score - label)).alias("brier_score"),
+        F.avg("confidence").alias("mean_confidence"),
+        F.avg((F.col("delay_risk") == label).cast("int")).alias("accuracy"),
     )
 
 
+@job
+def calibration_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the current model's score still means the probability of delay, month by month."""
+    return monthly_calibration(_scored_history(Tables(spark, data_dir)))
+
+
 @job
 def staged_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trees the current model needs: its loss and accuracy after each boosting stage."""
-    return quality_by_stage(_labelled(spark, data_dir), current_model(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return quality_by_stage(labelled_orders(tables.orders), tables.model())
+
+
+def weekly_auc(orders: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """`bounded_auc` per model and week of `ordered_at`."""
+    dated = labelled_orders(orders.where(F.col("ordered_at").isNotNull()))
+    scored = predict_with_each(dated, models, "artifact_path", ["label", utc.week("ordered_at").alias("week_start")])
+    return bounded_auc(scored, ["artifact_path", "week_start"])
 
 
 @job
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly AUC of the current and the candidate model between sure bounds, without sorting any scores."""
-    dated = labelled_orders(read_table(spark, data_dir, "order_history").where(F.col("ordered_at").isNotNull()))
-    keep = ["label", utc.week("ordered_at").alias("week_start")]
-    scored = predict_with_each(dated, current_and_candidate(spark, data_dir), "artifact_path", keep)
-    return bounded_auc(scored, ["artifact_path", "week_start"])
+    tables = Tables(spark, data_dir)
+    return weekly_auc(tables.orders, tables.current_and_candidate())
+
+
+def auc_gain(orders: DataFrame, current: Model, candidate: Model) -> DataFrame:
+    """One row: both models' AUC and a 95% interval for the gain. If it holds 0, the difference may be chance."""
+    scores = {"current": sigmoid(trees.margin(current)), "candidate": sigmoid(trees.margin(candidate))}
+    return paired_auc_interval(labelled_orders(orders).withColumns(scores), "current", "candidate")
 
 
 @job
 def auc_gain_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both models' AUC and a 95% interval for the candidate's gain. If it holds 0, the difference may be chance."""
-    current, candidate = (sigmoid(trees.margin(model)) for model in current_and_candidate(spark, data_dir).values())
-    scored = _labelled(spark, data_dir).select("label", current.alias("current"), candidate.alias("candidate"))
-    interval = paired_auc_interval(scored, "current", "candidate")
-    return interval.withColumnsRenamed({"first_auc": "current_auc", "second_auc": "candidate_auc"})
+    """Whether the candidate model's AUC really differs from the current model's."""
+    tables = Tables(spark, data_dir)
+    return auc_gain(tables.orders, *tables.current_and_candidate().values())

@@ -5,6 +5,7 @@ WITH points AS (
     GROUP BY risk_score
     WINDOW downward AS (ORDER BY risk_score DESC)
 )
-SELECT row_number() OVER (ORDER BY threshold DESC) AS point_no, *, tp / nullif(max(tp) OVER (), 0) AS true_positive_rate,
+SELECT row_number() OVER (ORDER BY threshold DESC) AS point_no, *,
+       tp / nullif(max(tp) OVER (), 0) AS true_positive_rate,
        fp / nullif(max(fp) OVER (), 0) AS false_positive_rate, tp / (tp + fp) AS "precision"
 FROM points

@@ -3,7 +3,9 @@ WITH training AS (
            [known[(k * len(known) + 9) // 10] FOR k IN range(1, 10)] AS cuts
     FROM labelled_orders, features GROUP BY place, name
 ),
-sent AS (SELECT source_system, place, list(x[place] ORDER BY x[place]) AS seen FROM valid_requests, features GROUP BY ALL),
+sent AS (
+    SELECT source_system, place, list(x[place] ORDER BY x[place]) AS seen FROM valid_requests, features GROUP BY ALL
+),
 binned AS (
     SELECT *, [len([c FOR c IN cuts IF c < v]) FOR v IN seen] AS seen_bins,
            [len([c FOR c IN cuts IF c < v]) FOR v IN known] AS known_bins

@@ -5,7 +5,8 @@ WITH weekly AS (
     GROUP BY ALL
 ),
 shares AS (
-    SELECT *, n_requests / sum(n_requests) OVER (PARTITION BY source_system, week_start, field_name) AS share FROM weekly
+    SELECT *,
+           n_requests / sum(n_requests) OVER (PARTITION BY source_system, week_start, field_name) AS share FROM weekly
 )
 SELECT *, (SELECT sum(if(p.json_type = s.json_type, p.share, 0)) FROM shares AS p
            WHERE p.source_system IS NOT DISTINCT FROM s.source_system AND p.field_name = s.field_name

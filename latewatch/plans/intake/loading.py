@@ -10,13 +10,13 @@ from latewatch.operators.requests import admit_requests
 from latewatch.sources.outputs import ScoringOutputs
 from latewatch.sources.request_files import read_request_files, write_request_files
 from latewatch.sources.scratch import materialize, new_folder
-from latewatch.sources.sinks import OutputTable
-from latewatch.sources.tables import read_table
+from latewatch.sources.sinks import OutputTable, side_by_side
+from latewatch.sources.tables import Tables
 
 _ACCEPTED_COLUMNS = ", ".join(
     [
         "intake_id bigint, request_id string, received_at timestamp, source_system string, order_id bigint",
-        *(f"{feature.name} {'bigint' if feature.whole else 'double'}" for feature in FEATURES),
+        *(f"{feature.name} {feature.data_type}" for feature in FEATURES),
         "received_date date",
     ]
 )
@@ -29,11 +29,13 @@ def _callers_request_id() -> Column:
 def load_request_files(spark: SparkSession, request_dir: str, output_dir: str) -> OutputTable:
     """Add the valid requests of a folder of JSON-lines files to the table `accepted`, and quarantine the others."""
     admitted = materialize(admit_requests(read_request_files(spark, request_dir)).distinct())
+    as_given = admitted.withColumns({"request_id": _callers_request_id(), "received_date": utc.day("received_at")})
     accepted = OutputTable(spark, f"{output_dir}/accepted", _ACCEPTED_COLUMNS, "intake_id", "received_date")
-    accepted.add(
-        admitted.where("is_valid").withColumns({"request_id": _callers_request_id(), "received_date": utc.day("received_at")})
+    side_by_side(
+        spark,
+        lambda: accepted.add(as_given.where("is_valid")),
+        lambda: ScoringOutputs(spark, output_dir).write_rejections(admitted),
     )
-    ScoringOutputs(spark, output_dir).write_rejections(admitted)
     return accepted
 
 
@@ -41,29 +43,30 @@ def load_request_files(spark: SparkSession, request_dir: str, output_dir: str) -
 def request_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid request with its features as numbers, after a trip through request files."""
     folder = new_folder(spark, "request-files")
-    write_request_files(read_table(spark, data_dir, "scoring_requests"), f"{folder}/files")
+    write_request_files(Tables(spark, data_dir).requests, f"{folder}/files")
     return load_request_files(spark, f"{folder}/files", folder).read().drop("received_date")
 
 
 def quarantine_requests(requests: DataFrame, output_dir: str) -> OutputTable:
     """Add one record per rejected request, with its payload and all its errors, to the table `quarantine`."""
     outputs = ScoringOutputs(requests.sparkSession, output_dir)
-    outputs.write_rejections(admit_requests(requests).where(~F.col("is_valid")).dropDuplicates(["intake_id"]))
+    outputs.write_rejections(admit_requests(requests).where(~F.col("is_valid")).distinct())
     return outputs.quarantine
 
 
+def numbered_errors(quarantined: DataFrame) -> DataFrame:
+    """One row per error of each quarantine record."""
+    return quarantined.select("*", F.posexplode("errors").alias("place", "error")).select(
+        "intake_id",
+        (F.col("place") + 1).alias("error_no"),
+        _callers_request_id().alias("request_id"),
+        F.col("error.field").alias("field_name"),
+        F.col("error.type").alias("error_type"),
+    )
+
+
 @job
 def request_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every error of every rejected request, numbered, so that an integration can fix them all at once."""
-    quarantine = quarantine_requests(read_table(spark, data_dir, "scoring_requests"), new_folder(spark, "field-errors"))
-    return (
-        quarantine.read()
-        .select("intake_id", _callers_request_id().alias("request_id"), F.posexplode("errors").alias("place", "error"))
-        .select(
-            "intake_id",
-            (F.col("place") + 1).alias("error_no"),
-            "request_id",
-            F.col("error.field").alias("field_name"),
-            F.col("error.type").alias("error_type"),
-        )
-    )
+    """Every error of every rejected request, so that an integration can fix them all at once."""
+    quarantine = quarantine_requests(Tables(spark, data_dir).requests, new_folder(spark, "field-errors"))
+    return numbered_errors(quarantine.read())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from latewatch.catalog import job
 from latewatch.functions.basics import or_zero, usable_duration
+from latewatch.model import Model
 from latewatch.operators.audit import (
     HEALTH_ENDPOINT,
     PREDICT_ENDPOINT,
@@ -18,111 +19,131 @@ from latewatch.operators.orders import valid_orders
 from latewatch.operators.quantiles import interpolated, ranked_values
 from latewatch.operators.sampling import ARMS
 from latewatch.operators.scoring import predict_routed
-from latewatch.sources.model_store import current_model
 from latewatch.sources.outputs import PREDICTION_COLUMNS
 from latewatch.sources.scratch import materialize, new_folder
 from latewatch.sources.sinks import OutputTable
-from latewatch.sources.tables import read_table
+from latewatch.sources.tables import Tables
 
+_ARM_KEYS = ["effective_at", "revision"]
 _CORRECTION_COLUMNS = f"order_id bigint, event_id bigint, revision string, {PREDICTION_COLUMNS}"
 
 
-@job
-def traffic_share_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each traffic change, the share that its canary really got, and the calls that strayed to other revisions."""
-    changes = read_table(spark, data_dir, "traffic_changes")
+def observed_traffic_shares(traffic_changes: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per traffic change, the calls of its period that its stable revision, its canary and any other took."""
     taken = (
-        read_table(spark, data_dir, "gateway_calls")
-        .where(F.col("revision").isNotNull())
+        calls.where(F.col("revision").isNotNull())
         .select("call_id", "revision", "started_at")
         .distinct()
-        .groupBy(period_start(changes_in_order(changes), "started_at").alias("effective_at"), "revision")
+        .withColumn("effective_at", period_start(changes_in_order(traffic_changes), "started_at"))
+        .groupBy(*_ARM_KEYS)
         .agg(F.count("*").alias("n_calls"), F.max("started_at").alias("last_at"))
     )
     is_stable, is_canary = (F.col("revision").eqNullSafe(F.col(f"{arm}_revision")) for arm in ARMS)
     is_stray = ~is_stable & ~is_canary
 
-    def calls(condition: Column) -> Column:
+    def n_calls(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("n_calls"))), F.lit(0))
 
     return (
-        changes.join(taken, "effective_at", "left")
+        traffic_changes.join(taken, "effective_at", "left")
         .groupBy("effective_at", "canary_percent")
         .agg(
-            calls(is_stable).alias("n_stable"),
-            calls(is_canary).alias("n_canary"),
-            calls(is_stray).alias("n_stray"),
-            (100 * calls(is_canary) / F.sum("n_calls")).alias("observed_percent"),
+            n_calls(is_stable).alias("n_stable"),
+            n_calls(is_canary).alias("n_canary"),
+            n_calls(is_stray).alias("n_stray"),
+            (100 * n_calls(is_canary) / F.sum("n_calls")).alias("observed_percent"),
             F.max(F.when(is_stray, F.col("last_at"))).alias("last_stray_at"),
         )
     )
 
 
 @job
-def canary_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Errors, health latency and predictions of each canary beside the stable revision's in the same period."""
-    changes = changes_in_order(read_table(spark, data_dir, "traffic_changes"))
-    canaries = [change for change in changes if change["canary_revision"] is not None]
-    arms = from_records(
-        spark,
-        ({**change, "arm": arm, "revision": change[f"{arm}_revision"]} for change in canaries for arm in ARMS),
-        "effective_at timestamp, arm string, revision string",
-    )
-    keys = ["effective_at", "revision"]
+def traffic_share_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether canaries got their configured share of traffic, and withdrawn revisions none."""
+    tables = Tables(spark, data_dir)
+    return observed_traffic_shares(tables.traffic_changes, tables.calls)
 
-    def of_arms(rows: DataFrame, instant: str, *columns: str) -> DataFrame:
-        in_periods = rows.withColumn("effective_at", period_start(changes, instant))
-        return in_periods.join(arms, keys, "left_semi").select(*keys, *columns).distinct()
 
-    calls = read_table(spark, data_dir, "gateway_calls").where(F.col("endpoint").isin(PREDICT_ENDPOINT, HEALTH_ENDPOINT))
+def _errors_and_health_latency(calls: DataFrame) -> DataFrame:
+    relevant = calls.where(F.col("endpoint").isin(PREDICT_ENDPOINT, HEALTH_ENDPOINT))
+    distinct_calls = relevant.select(*_ARM_KEYS, "call_id", "endpoint", "http_status", "total_ms").distinct()
     is_scoring = F.col("endpoint") == PREDICT_ENDPOINT
-    at_gateway = (
-        ranked_values(
-            of_arms(calls, "started_at", "call_id", "endpoint", "http_status", "total_ms"),
-            keys,
-            F.when(~is_scoring, usable_duration("total_ms")),
-            {"n_calls": F.count_if(is_scoring), "n_errors": F.count_if(is_scoring & is_error())},
-        )
-        .groupBy(*keys)
+    counts = {"n_calls": F.count_if(is_scoring), "n_errors": F.count_if(is_scoring & is_error())}
+    return (
+        ranked_values(distinct_calls, _ARM_KEYS, F.when(~is_scoring, usable_duration("total_ms")), counts)
+        .groupBy(*_ARM_KEYS)
         .agg(
             F.sum("n_calls").alias("n_calls"),
             F.try_divide(F.sum("n_errors"), F.sum("n_calls")).alias("error_rate"),
             interpolated(0.95).alias("health_p95_ms"),
         )
     )
-    predictions = logged_predictions(read_table(spark, data_dir, "audit_events"))
-    answers = (
-        of_arms(predictions, "logged_at", "event_id", "risk_score", "delay_risk")
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n_predictions"), F.avg("risk_score").alias("mean_score"), F.avg("delay_risk").alias("high_risk_share"))
+
+
+def _answers(predictions: DataFrame) -> DataFrame:
+    distinct_predictions = predictions.select(*_ARM_KEYS, "event_id", "risk_score", "delay_risk").distinct()
+    return distinct_predictions.groupBy(*_ARM_KEYS).agg(
+        F.count("*").alias("n_predictions"),
+        F.avg("risk_score").alias("mean_score"),
+        F.avg("delay_risk").alias("high_risk_share"),
+    )
+
+
+def compare_arms(traffic_changes: DataFrame, calls: DataFrame, events: DataFrame) -> DataFrame:
+    """Two rows per traffic change with a canary: what each arm's revision did in that period."""
+    changes = changes_in_order(traffic_changes)
+    canaries = [change for change in changes if change["canary_revision"] is not None]
+    arms = from_records(
+        calls.sparkSession,
+        ({**change, "arm": arm, "revision": change[f"{arm}_revision"]} for change in canaries for arm in ARMS),
+        "effective_at timestamp, arm string, revision string",
     )
+
+    def of_arms(rows: DataFrame, instant: str) -> DataFrame:
+        return rows.withColumn("effective_at", period_start(changes, instant)).join(arms, _ARM_KEYS, "left_semi")
+
     return (
-        arms.join(at_gateway, keys, "left")
-        .join(answers, keys, "left")
-        .select(*arms.columns, or_zero("n_calls"), "error_rate", "health_p95_ms", or_zero("n_predictions"), "mean_score", "high_risk_share")
+        arms.join(_errors_and_health_latency(of_arms(calls, "started_at")), _ARM_KEYS, "left")
+        .join(_answers(of_arms(logged_predictions(events), "logged_at")), _ARM_KEYS, "left")
+        .select(
+            *arms.columns,
+            or_zero("n_calls"),
+            "error_rate",
+            "health_p95_ms",
+            or_zero("n_predictions"),
+            "mean_score",
+            "high_risk_share",
+        )
     )
 
 
 @job
-def rollback_rescore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The orders whose standing score came from a revision that was rolled back, scored again by the current model.
+def canary_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evidence on each canary: its errors, health latency and predictions beside the stable revision's."""
+    tables = Tables(spark, data_dir)
+    return compare_arms(tables.traffic_changes, tables.calls, tables.events)
+
 
-    The new predictions also go to the table `corrections`, by model version. No audit event is changed.
+def rescore_orders(
+    traced: DataFrame, withdrawn: list[str], orders: DataFrame, model: Model, output_dir: str
+) -> DataFrame:
+    """Score again each order whose latest of the `traced_predictions` came from a `withdrawn` revision.
+
+    The new predictions also go to the table `corrections`, by model version. No audit event changes.
     """
-    model = current_model(spark, data_dir)
-    withdrawn = rolled_back_revisions(read_table(spark, data_dir, "traffic_changes"), read_table(spark, data_dir, "service_revisions"))
-    traced = traced_predictions(read_table(spark, data_dir, "audit_events"), read_table(spark, data_dir, "gateway_calls"))
     standing = (
         latest_per_key(traced.drop("model_version"), ["order_id"], ["logged_at", "event_id"])
         .where(F.col("revision").isin(withdrawn))
         .withColumnsRenamed({"risk_score": "old_score", "delay_risk": "old_class"})
     )
-    orders = valid_orders(read_table(spark, data_dir, "order_history")).select("order_id", *model.features, F.lit(0).alias("model_no"))
-    rescored = materialize(predict_routed(standing.join(orders, "order_id", "left"), [model], F.col("model_no")).drop(*model.features))
+    # `model_no` stays null for an order without valid features, which is then not scored.
+    features = valid_orders(orders).select("order_id", *model.features, F.lit(0).alias("model_no"))
+    predicted = predict_routed(standing.join(features, "order_id", "left"), [model], F.col("model_no"))
+    rescored = materialize(predicted.drop(*model.features))
 
-    path = f"{output_dir or new_folder(spark, 'rescoring')}/corrections"
-    corrections = OutputTable(spark, path, _CORRECTION_COLUMNS, partition="model_version")
-    corrections.replace_partitions(rescored.where(F.col("risk_score").isNotNull()))
+    path = f"{output_dir}/corrections"
+    corrections = OutputTable(orders.sparkSession, path, _CORRECTION_COLUMNS, partition="model_version")
+    corrections.replace_partition(model.version, rescored.where(F.col("risk_score").isNotNull()))
     return rescored.select(
         "order_id",
         "revision",
@@ -131,3 +152,16 @@ def rollback_rescore(spark: SparkSession, data_dir: str, output_dir: str | None
         F.col("risk_score").alias("new_score"),
         (F.col("delay_risk") != F.col("old_class")).alias("class_changed"),
     )
+
+
+@job
+def rollback_rescore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The orders whose standing score came from a revision that was rolled back, scored by the current model."""
+    tables = Tables(spark, data_dir)
+    return rescore_orders(
+        traced_predictions(tables.events, tables.calls),
+        rolled_back_revisions(tables.traffic_changes, tables.revisions),
+        tables.orders,
+        tables.model(),
+        output_dir or new_folder(spark, "rescoring"),
+    )

@@ -5,7 +5,8 @@ WITH samples AS (
 ),
 stepped AS (
     SELECT *, count(*) FILTER (is_own) OVER upward / count(*) FILTER (is_own) OVER whole_day AS own_share,
-           count(*) FILTER (NOT is_own) OVER upward / nullif(count(*) FILTER (NOT is_own) OVER whole_day, 0) AS baseline_share
+           count(*) FILTER (NOT is_own) OVER upward / nullif(count(*) FILTER (NOT is_own) OVER whole_day, 0)
+               AS baseline_share
     FROM samples
     WINDOW whole_day AS (PARTITION BY log_date), upward AS (PARTITION BY log_date ORDER BY risk_score)
 )

@@ -1,5 +1,7 @@
 """Checks to run before a model gets any traffic."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,26 +9,23 @@ from latewatch.catalog import job
 from latewatch.functions import trees
 from latewatch.functions.basics import or_zero
 from latewatch.functions.risk import risk_class, sigmoid
+from latewatch.model import Model
 from latewatch.operators.frames import from_records
 from latewatch.operators.orders import valid_orders
-from latewatch.operators.scoring import predict_with_each
-from latewatch.sources.model_store import current_and_candidate, load_model, save_model, stored_models
+from latewatch.operators.scoring import predict_with_each, risk_summary
+from latewatch.sources.model_store import load_model, save_model, servable
 from latewatch.sources.scratch import new_folder
-from latewatch.sources.tables import read_table
+from latewatch.sources.tables import Tables
 
 NOTABLE_SHIFT = 0.03
 
-_MODEL_COLUMNS = "artifact_path string, model_version string, trained_at timestamp, feature_list array<string>, n_trees int"
+_MODEL_COLUMNS = """
+    artifact_path string, model_version string, trained_at timestamp, feature_list array<string>, n_trees int"""
 
 
-@job
-def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored model as it comes back from a model folder, and how that copy scores all valid orders."""
-    folder, loaded = new_folder(spark, "models"), {}
-    for model_no, (path, model) in enumerate(stored_models(spark, data_dir).items()):
-        save_model(spark, model, f"{folder}/{model_no}")
-        loaded[path] = load_model(spark, f"{folder}/{model_no}")
-    descriptions = (
+def describe_models(orders: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """Each model's metadata, and how it scores all valid orders. One that isn't servable scores none."""
+    records = (
         {
             "artifact_path": path,
             "model_version": model.version,
@@ -34,32 +33,45 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
             "feature_list": model.features,
             "n_trees": len(model.trees),
         }
-        for path, model in loaded.items()
+        for path, model in models.items()
     )
-    servable = {path: model for path, model in loaded.items() if model.is_servable}
-    scores = (
-        predict_with_each(valid_orders(read_table(spark, data_dir, "order_history")), servable, "artifact_path", [])
-        .groupBy("artifact_path")
-        .agg(F.count("*").alias("n_scored"), F.sum("delay_risk").alias("n_high_risk"), F.avg("risk_score").alias("mean_score"))
-    )
-    models = from_records(spark, descriptions, _MODEL_COLUMNS)
-    return models.join(scores, "artifact_path", "left").select(*models.columns, or_zero("n_scored"), or_zero("n_high_risk"), "mean_score")
+    described = from_records(orders.sparkSession, records, _MODEL_COLUMNS)
+    scored = predict_with_each(valid_orders(orders), servable(models), "artifact_path", [])
+    summaries = scored.groupBy("artifact_path").agg(F.count("*").alias("n_scored"), *risk_summary())
+    joined = described.join(summaries, "artifact_path", "left")
+    return joined.select(*described.columns, or_zero("n_scored"), or_zero("n_high_risk"), "mean_score")
 
 
 @job
-def prediction_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the candidate model would move scores and flip classes, by the orders' current class."""
-    models = current_and_candidate(spark, data_dir).values()
-    orders = valid_orders(read_table(spark, data_dir, "order_history"))
-    scores = orders.select(*(sigmoid(trees.margin(model)) for model in models)).toDF("current", "candidate")
-    current, candidate = F.col("current"), F.col("candidate")
-    shift = F.abs(candidate - current)
-    return scores.groupBy(risk_class(current).alias("current_class")).agg(
+def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored model as it comes back from a model folder, and how that copy scores the order history."""
+    tables, loaded = Tables(spark, data_dir), {}
+    for path, model in tables.all_models().items():
+        folder = new_folder(spark, "model")
+        save_model(spark, model, folder)
+        loaded[path] = load_model(spark, folder)
+    return describe_models(tables.orders, loaded)
+
+
+def compare_predictions(orders: DataFrame, current: Model, candidate: Model) -> DataFrame:
+    """The differences between two models' answers for the same valid orders, by the class under `current`."""
+    scores = {"old": sigmoid(trees.margin(current)), "new": sigmoid(trees.margin(candidate))}
+    old, new = F.col("old"), F.col("new")
+    shift = F.abs(new - old)
+    classes = valid_orders(orders).withColumns(scores).groupBy(risk_class(old).alias("current_class"))
+    return classes.agg(
         F.count("*").alias("n_orders"),
-        F.count_if(risk_class(candidate) != risk_class(current)).alias("n_flipped"),
+        F.count_if(risk_class(new) != risk_class(old)).alias("n_flipped"),
         F.count_if(shift >= NOTABLE_SHIFT).alias("n_shifted"),
-        F.avg(current).alias("mean_current_score"),
-        F.avg(candidate).alias("mean_candidate_score"),
+        F.avg(old).alias("mean_current_score"),
+        F.avg(new).alias("mean_candidate_score"),
         F.avg(shift).alias("mean_abs_shift"),
         F.max(shift).alias("max_abs_shift"),
     )
+
+
+@job
+def prediction_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the candidate model would move scores and flip classes."""
+    tables = Tables(spark, data_dir)
+    return compare_predictions(tables.orders, *tables.current_and_candidate().values())

@@ -1,5 +1,6 @@
 WITH histograms AS (
-    SELECT model_version, bin::INTEGER AS score_bin, count(*) FILTER (least(floor(10 * risk_score), 9) = bin) AS n_predictions,
+    SELECT model_version, bin::INTEGER AS score_bin,
+           count(*) FILTER (least(floor(10 * risk_score), 9) = bin) AS n_predictions,
            n_predictions / count(*) AS share
     FROM logged_predictions, range(10) AS bins (bin)
     WHERE model_version IS NOT NULL

@@ -1,5 +1,7 @@
 """What the online service really answered: the failures that crash nothing and only move the scores."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,73 +10,72 @@ from latewatch.features import FEATURE_NAMES
 from latewatch.functions import utc
 from latewatch.functions.basics import translate
 from latewatch.functions.risk import SCORE_BINS, score_bin
+from latewatch.model import Model
 from latewatch.operators.audit import logged_predictions, traced_predictions
+from latewatch.operators.deployments import resolve_deployments
 from latewatch.operators.drift import drift_by_day
 from latewatch.operators.frames import latest_per_key, settings_records
 from latewatch.operators.joins import look_up
 from latewatch.operators.metrics import METRIC_NAMES, classification_metrics
 from latewatch.operators.orders import distinct_orders, has_outcome, valid_orders
 from latewatch.operators.scoring import predict_routed
-from latewatch.plans.service.health import read_deployments
-from latewatch.sources.model_store import servable_models
-from latewatch.sources.tables import read_table
+from latewatch.sources.model_store import servable
+from latewatch.sources.tables import Tables
 
 REPLAY_TOLERANCE = 1e-9
 
 
-@job
-def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The histogram of each model version's served scores, beside that of the most used version."""
+def histograms_by_version(events: DataFrame) -> DataFrame:
+    """One row per model version and score bin, empty ones included. The baseline is the most used version."""
+    counts = F.array(*(F.count_if(F.col("bin") == i) for i in range(SCORE_BINS)))
     histograms = (
-        logged_predictions(read_table(spark, data_dir, "audit_events"))
+        logged_predictions(events)
         .where(F.col("model_version").isNotNull())
         .select("event_id", "model_version", score_bin(F.col("risk_score")).alias("bin"))
         .distinct()
         .groupBy("model_version")
-        .agg(F.count("*").alias("total"), F.array(*(F.count_if(F.col("bin") == i) for i in range(SCORE_BINS))).alias("counts"))
+        .agg(F.count("*").alias("total"), counts.alias("counts"))
     )
     most_used = histograms.orderBy(F.desc("total"), "model_version").limit(1).select(F.struct("*"))
+    bins = histograms.select("*", F.posexplode("counts").alias("score_bin", "n_predictions"))
     share = F.col("n_predictions") / F.col("total")
     baseline_share = F.get("baseline.counts", "score_bin") / F.col("baseline.total")
-    return (
-        histograms.select("*", most_used.scalar().alias("baseline"), F.posexplode("counts").alias("score_bin", "n_predictions"))
-        .select(
-            "model_version",
-            "score_bin",
-            "n_predictions",
-            share.alias("share"),
-            F.col("baseline.model_version").alias("baseline_version"),
-            baseline_share.alias("baseline_share"),
-            (share - baseline_share).alias("share_diff"),
-        )
+    return bins.withColumn("baseline", most_used.scalar()).select(
+        "model_version",
+        "score_bin",
+        "n_predictions",
+        share.alias("share"),
+        F.col("baseline.model_version").alias("baseline_version"),
+        baseline_share.alias("baseline_share"),
+        (share - baseline_share).alias("share_diff"),
     )
 
 
 @job
-def daily_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact Kolmogorov-Smirnov distance between each day's served scores and those of the week before it."""
-    predictions = logged_predictions(read_table(spark, data_dir, "audit_events"))
-    return drift_by_day(predictions.select("event_id", utc.day("logged_at").alias("log_date"), "risk_score").distinct())
+def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The histogram of each model version's served scores, beside that of the most used version."""
+    return histograms_by_version(Tables(spark, data_dir).events)
 
 
-def _traced_with_orders(spark: SparkSession, data_dir: str, orders: DataFrame) -> DataFrame:
-    calls = read_table(spark, data_dir, "gateway_calls")
-    return look_up(traced_predictions(read_table(spark, data_dir, "audit_events"), calls), orders, ["order_id"], profile=calls)
+@job
+def daily_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's served scores lie from those of the week before it, to catch silent shifts."""
+    predictions = logged_predictions(Tables(spark, data_dir).events)
+    return drift_by_day(predictions.select("event_id", utc.day("logged_at").alias("log_date"), "risk_score").distinct())
 
 
-@job
-def runtime_parity_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Served scores against a replay by each revision's stored model, to find runtimes that changed them."""
-    models = servable_models(spark, data_dir)
-    ready = settings_records(read_deployments(spark, data_dir).where(F.col("load_state") == "ready"))
+def replay_predictions(
+    events: DataFrame, calls: DataFrame, orders: DataFrame, deployments: DataFrame, models: Mapping[str, Model]
+) -> DataFrame:
+    """Per revision and replayed class, the gaps between the logged scores and those of the revision's stored model."""
+    ready = [row for row in settings_records(deployments) if row["resolved_path"] in models]
+    model_nos = {row["revision"]: list(models).index(row["resolved_path"]) for row in ready}
+    runtime_tags = {row["revision"]: row["runtime_tag"] for row in ready}
     revision = F.col("revision")
-    model_no = translate({row["revision"]: list(models).index(row["resolved_path"]) for row in ready}, revision).cast("int")
-    runtime_tag = translate({row["revision"]: row["runtime_tag"] for row in ready}, revision).cast("string")
 
-    orders = valid_orders(read_table(spark, data_dir, "order_history")).select("order_id", *FEATURE_NAMES)
+    traced = traced_predictions(events.where(revision.isin(list(model_nos))), calls)
     served = (
-        _traced_with_orders(spark, data_dir, orders)
-        .where(revision.isin([row["revision"] for row in ready]))
+        look_up(traced, valid_orders(orders).select("order_id", *FEATURE_NAMES), ["order_id"], profile=calls)
         .withColumnsRenamed({"risk_score": "logged_score", "delay_risk": "logged_class"})
         .select("order_id", "event_id", revision, "logged_score", "logged_class", *FEATURE_NAMES)
         .distinct()
@@ -82,10 +83,10 @@ def runtime_parity_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     difference = F.abs(F.col("risk_score") - F.col("logged_score"))
     gap = F.when(difference > REPLAY_TOLERANCE, difference).otherwise(0.0)
     return (
-        predict_routed(served, list(models.values()), model_no)
+        predict_routed(served, list(models.values()), translate(model_nos, revision).cast("int"))
         .groupBy(revision, F.col("delay_risk").alias("replay_class"))
         .agg(
-            runtime_tag.alias("runtime_tag"),
+            translate(runtime_tags, revision).cast("string").alias("runtime_tag"),
             F.count("*").alias("n_replayed"),
             F.count_if(gap > 0).alias("n_mismatched"),
             F.count_if(F.col("logged_class") != F.col("delay_risk")).alias("n_flipped"),
@@ -96,13 +97,28 @@ def runtime_parity_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def live_quality_by_revision(spark: SparkSession, data_dir: str) -> DataFrame:
+def runtime_parity_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Served scores against a replay by the stored models, to find runtimes that silently changed them."""
+    tables = Tables(spark, data_dir)
+    deployments = resolve_deployments(tables.revisions, tables.registry)
+    return replay_predictions(tables.events, tables.calls, tables.orders, deployments, servable(tables.all_models()))
+
+
+def measure_live_quality(events: DataFrame, calls: DataFrame, orders: DataFrame) -> DataFrame:
     """Each revision's metrics, from its last prediction for an order before the outcome became known."""
-    outcomes = distinct_orders(read_table(spark, data_dir, "order_history").where(has_outcome() & F.col("closed_at").isNotNull()))
+    closed = distinct_orders(orders.where(has_outcome() & F.col("closed_at").isNotNull()))
+    outcomes = closed.select("order_id", "closed_at", "label")
     foretold = (
-        _traced_with_orders(spark, data_dir, outcomes.select("order_id", "closed_at", "label"))
+        look_up(traced_predictions(events, calls), outcomes, ["order_id"], profile=calls)
         .where(F.col("logged_at") < F.col("closed_at"))
         .drop("closed_at", "model_version")
     )
-    last_words = latest_per_key(foretold, ["revision", "order_id"], ["logged_at", "event_id"])
+    last_words = latest_per_key(foretold, ["order_id", "revision"], ["logged_at", "event_id"])
     return classification_metrics(last_words, ["revision"]).select("revision", "n_orders", "n_late", *METRIC_NAMES)
+
+
+@job
+def live_quality_by_revision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predictions that buyers really got, held against the outcomes that came later."""
+    tables = Tables(spark, data_dir)
+    return measure_live_quality(tables.events, tables.calls, tables.orders)

@@ -7,30 +7,30 @@ from latewatch.catalog import job
 from latewatch.features import FEATURE_NAMES
 from latewatch.functions import trees
 from latewatch.functions.risk import formula_margin, sigmoid
+from latewatch.model import Model
 from latewatch.operators.frames import fan_out
 from latewatch.operators.orders import is_valid_order
-from latewatch.operators.scoring import score_orders
-from latewatch.sources.model_store import current_model
+from latewatch.operators.scoring import risk_summary, score_orders
 from latewatch.sources.scratch import materialize
-from latewatch.sources.tables import read_table
+from latewatch.sources.tables import Tables
+
+
+def score_by_formula(orders: DataFrame) -> DataFrame:
+    """Each order's `delay_probability` by the fixed linear formula; null for an invalid order."""
+    probability = F.when(is_valid_order(), sigmoid(formula_margin()))
+    return orders.select("order_id", probability.alias("delay_probability")).distinct()
 
 
 @job
 def delay_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's risk by the fixed linear formula, which needs no trained model; null for an invalid order."""
-    probability = F.when(is_valid_order(), sigmoid(formula_margin())).alias("delay_probability")
-    return read_table(spark, data_dir, "order_history").select("order_id", probability).distinct()
+    """Every order's risk from a scorer that needs no trained model."""
+    return score_by_formula(Tables(spark, data_dir).orders)
 
 
-@job
-def vendor_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All vendors, ranked by how many of their orders are at high risk. Tied vendors share a rank."""
-    orders = read_table(spark, data_dir, "order_history").where(F.col("vendor_id").isNotNull())
-    vendors = materialize(
-        score_orders(orders, current_model(spark, data_dir))
-        .groupBy("vendor_id")
-        .agg(F.count("*").alias("n_orders"), F.sum("delay_risk").alias("n_high_risk"), F.avg("risk_score").alias("mean_score"))
-    )
+def rank_vendors(orders: DataFrame, model: Model) -> DataFrame:
+    """One row per vendor with valid orders. Vendors with equally many high-risk orders share a `risk_rank`."""
+    scored = score_orders(orders.where(F.col("vendor_id").isNotNull()), model)
+    vendors = materialize(scored.groupBy("vendor_id").agg(F.count("*").alias("n_orders"), *risk_summary()))
     # Only the distinct counts are ranked and broadcast. Among n orders there are at most sqrt(2n) + 1 of them.
     ahead = F.sum("count").over(Window.orderBy(F.desc("n_high_risk"))) - F.col("count")
     ranks = vendors.groupBy("n_high_risk").count().select("n_high_risk", (ahead + 1).alias("risk_rank"))
@@ -38,37 +38,56 @@ def vendor_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def top_risk_orders(spark: SparkSession, data_dir: str, per_vendor: int = 10) -> DataFrame:
-    """The buyers' work list: each vendor's riskiest open orders, and how many such orders it has in all."""
-    still_open = read_table(spark, data_dir, "order_history").where(F.col("closed_at").isNull() & F.col("vendor_id").isNotNull())
-    at_risk = materialize(
-        score_orders(still_open, current_model(spark, data_dir))
-        .where(F.col("delay_risk") == 1)
-        .select("vendor_id", "order_id", "risk_score", "days_until_due")
-    )
+def vendor_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vendors, ranked by how many of their orders are at high risk of delay."""
+    tables = Tables(spark, data_dir)
+    return rank_vendors(tables.orders, tables.model())
+
+
+def riskiest_open_orders(orders: DataFrame, model: Model, per_vendor: int = 10) -> DataFrame:
+    """Each vendor's open high-risk orders with the highest scores, and how many such orders it has in all."""
+    scored = score_orders(orders.where(F.col("closed_at").isNull() & F.col("vendor_id").isNotNull()), model)
+    details = ["order_id", "risk_score", "days_until_due"]
+    at_risk = materialize(scored.where(F.col("delay_risk") == 1).select("vendor_id", *details))
     # Spark applies a limit on `row_number` in every task before the shuffle, so a large vendor is no burden.
     rank = F.row_number().over(Window.partitionBy("vendor_id").orderBy(F.desc("risk_score"), "order_id"))
     return (
         at_risk.withColumn("risk_rank", rank)
         .where(F.col("risk_rank") <= per_vendor)
         .join(at_risk.groupBy("vendor_id").agg(F.count("*").alias("n_open_high_risk")), "vendor_id")
-        .select("vendor_id", "risk_rank", "order_id", "risk_score", "days_until_due", "n_open_high_risk")
+        .select("vendor_id", "risk_rank", *details, "n_open_high_risk")
     )
 
 
+@job
+def top_risk_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buyers' work list: each vendor's ten riskiest open orders."""
+    tables = Tables(spark, data_dir)
+    return riskiest_open_orders(tables.orders, tables.model())
+
+
+def explain_high_risk(orders: DataFrame, model: Model) -> DataFrame:
+    """One row per high-risk order and feature, ranked by its `contribution` to the margin, then by standard order."""
+    at_risk = score_orders(orders, model).where(F.col("delay_risk") == 1)
+    by_name = {name: F.col("credits")[i] for i, name in enumerate(model.features)}
+    credits = [by_name.get(name, F.lit(0.0)) for name in FEATURE_NAMES]
+
+    def explanation(place: int) -> dict[str, Column]:
+        name, own = FEATURE_NAMES[place], credits[place]
+        ahead = [other >= own for other in credits[:place]] + [other > own for other in credits[place + 1 :]]
+        return {
+            "feature_name": F.lit(name),
+            "feature_value": F.col(name).cast("double"),
+            "contribution": own,
+            "driver_rank": 1 + sum(is_ahead.cast("int") for is_ahead in ahead),
+        }
+
+    explained = at_risk.withColumn("credits", trees.contributions(model))
+    return fan_out(explained, ["order_id"], map(explanation, range(len(FEATURE_NAMES))))
+
+
 @job
 def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each high-risk order, what every feature added to or took from its margin, largest first."""
-    model = current_model(spark, data_dir)
-    at_risk = score_orders(read_table(spark, data_dir, "order_history"), model).where(F.col("delay_risk") == 1)
-    credits = [F.col("credits")[model.features.index(name)] if name in model.features else F.lit(0.0) for name in FEATURE_NAMES]
-
-    def rank(place: int) -> Column:
-        ahead = [*(other >= credits[place] for other in credits[:place]), *(other > credits[place] for other in credits[place + 1 :])]
-        return 1 + sum(is_ahead.cast("int") for is_ahead in ahead)
-
-    features = (
-        {"feature_name": name, "feature_value": F.col(name).cast("double"), "contribution": credits[place], "driver_rank": rank(place)}
-        for place, name in enumerate(FEATURE_NAMES)
-    )
-    return fan_out(at_risk.withColumn("credits", trees.contributions(model)), ["order_id"], features)
+    """For each high-risk order, what every feature added to or took from its risk."""
+    tables = Tables(spark, data_dir)
+    return explain_high_risk(tables.orders, tables.model())

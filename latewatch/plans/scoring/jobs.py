@@ -13,13 +13,16 @@ from latewatch.operators.deployments import DEFAULT_ENVIRONMENT, HEALTHY
 from latewatch.operators.orders import invalid_orders
 from latewatch.operators.sampling import ARMS, CANARY_SHARE, canary_arm_no
 from latewatch.operators.scoring import PREDICTION_FIELDS, answer_requests, enforce_response_rules, score_orders
-from latewatch.sources.model_store import current_and_candidate, current_model, serving_model
+from latewatch.sources.model_store import serving_model
 from latewatch.sources.outputs import PREDICTION_COLUMNS, ScoringOutputs
 from latewatch.sources.scratch import materialize, new_folder
-from latewatch.sources.sinks import OutputTable
-from latewatch.sources.tables import read_table
+from latewatch.sources.sinks import OutputTable, side_by_side
+from latewatch.sources.tables import Tables
 
-_ORDER_ERRORS = "errors array<struct<field_name string, error_type string, bad_value double>>"
+_ORDER_PREDICTION_COLUMNS = f"order_id bigint, vendor_id bigint, {PREDICTION_COLUMNS}"
+_ORDER_QUARANTINE_COLUMNS = """
+    order_id bigint, vendor_id bigint, errors array<struct<field_name string, error_type string, bad_value double>>,
+    model_version string"""
 
 
 def run_scoring(requests: DataFrame, model: Model, output_dir: str) -> ScoringOutputs:
@@ -32,8 +35,9 @@ def run_scoring(requests: DataFrame, model: Model, output_dir: str) -> ScoringOu
 @job
 def score_requests(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The outcome of every request after the scoring job, as its output tables hold it."""
-    model = serving_model(spark, model_path, read_table(spark, data_dir, "model_artifacts"))
-    outputs = run_scoring(read_table(spark, data_dir, "scoring_requests"), model, new_folder(spark, "scoring"))
+    tables = Tables(spark, data_dir)
+    model = serving_model(spark, model_path, tables.registry)
+    outputs = run_scoring(tables.requests, model, new_folder(spark, "scoring"))
     n_errors = F.coalesce(F.array_size("errors"), F.lit(0)).alias("n_errors")
     return outputs.outcomes().select("intake_id", "request_id", "id_generated", "outcome", n_errors, *PREDICTION_FIELDS)
 
@@ -52,17 +56,19 @@ def scorer_status(outputs: ScoringOutputs, model: Model) -> DataFrame:
 @job
 def scoring_status(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The smoke test of the scoring job: its health report after a run over all requests."""
-    model = serving_model(spark, model_path, read_table(spark, data_dir, "model_artifacts"))
-    outputs = run_scoring(read_table(spark, data_dir, "scoring_requests"), model, new_folder(spark, "scoring"))
-    return scorer_status(outputs, model)
+    tables = Tables(spark, data_dir)
+    model = serving_model(spark, model_path, tables.registry)
+    return scorer_status(run_scoring(tables.requests, model, new_folder(spark, "scoring")), model)
 
 
 @job
 def audit_log_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log of a scoring run, read back line by line."""
-    answered = answer_requests(read_table(spark, data_dir, "scoring_requests"), [current_model(spark, data_dir)])
+    tables = Tables(spark, data_dir)
+    answered = answer_requests(tables.requests, [tables.model()])
+    logged = answered.select("intake_id", "request_id", "received_at", "is_valid", *PREDICTION_FIELDS)
     outputs = ScoringOutputs(spark, new_folder(spark, "audit-log"))
-    outputs.write_audit_log(answered.select("intake_id", "request_id", "received_at", "is_valid", *PREDICTION_FIELDS).distinct())
+    outputs.write_audit_log(logged.distinct())
     return outputs.audit_lines().select(
         "intake_id",
         utc.day("timestamp").alias("log_date"),
@@ -90,8 +96,9 @@ def run_canary_scoring(
 @job
 def canary_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions of a run in which the candidate model answers a tenth of the requests."""
-    current, candidate = current_and_candidate(spark, data_dir).values()
-    outputs = run_canary_scoring(read_table(spark, data_dir, "scoring_requests"), current, candidate, new_folder(spark, "canary"))
+    tables = Tables(spark, data_dir)
+    current, candidate = tables.current_and_candidate().values()
+    outputs = run_canary_scoring(tables.requests, current, candidate, new_folder(spark, "canary"))
     return outputs.predictions.read().select("intake_id", "arm", "model_version", "risk_score", "delay_risk")
 
 
@@ -100,15 +107,15 @@ def publish_order_scores(orders: DataFrame, model: Model, output_dir: str) -> Da
 
     Both tables are divided by model version, and a run replaces only its own version's part.
     """
+    spark = orders.sparkSession
     predictions = enforce_response_rules(score_orders(orders, model))
-
-    def table(name: str, columns: str) -> OutputTable:
-        schema = f"order_id bigint, vendor_id bigint, {columns}"
-        return OutputTable(orders.sparkSession, f"{output_dir}/{name}", schema, partition="model_version")
-
-    quarantine, published = table("quarantine", f"{_ORDER_ERRORS}, model_version string"), table("predictions", PREDICTION_COLUMNS)
-    quarantine.replace_partitions(invalid_orders(orders).withColumn("model_version", F.lit(model.version)))
-    published.replace_partitions(predictions)
+    published = OutputTable(spark, f"{output_dir}/predictions", _ORDER_PREDICTION_COLUMNS, partition="model_version")
+    quarantine = OutputTable(spark, f"{output_dir}/quarantine", _ORDER_QUARANTINE_COLUMNS, partition="model_version")
+    side_by_side(
+        spark,
+        lambda: published.replace_partition(model.version, predictions),
+        lambda: quarantine.replace_partition(model.version, invalid_orders(orders)),
+    )
     # A folder name can't tell the empty version from null, and no prediction has a null version.
     return published.read().fillna({"model_version": ""})
 
@@ -116,5 +123,5 @@ def publish_order_scores(orders: DataFrame, model: Model, output_dir: str) -> Da
 @job
 def score_order_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's published prediction for every valid order of the history."""
-    orders = read_table(spark, data_dir, "order_history")
-    return publish_order_scores(orders, current_model(spark, data_dir), new_folder(spark, "order-scores"))
+    tables = Tables(spark, data_dir)
+    return publish_order_scores(tables.orders, tables.model(), new_folder(spark, "order-scores"))

@@ -10,14 +10,15 @@ from latewatch.operators.frames import latest_per_key
 from latewatch.operators.sampling import time_stretch
 from latewatch.operators.scoring import answer_requests
 from latewatch.sources.keyed_table import KeyedTable
-from latewatch.sources.model_store import current_model
 from latewatch.sources.outputs import ScoringOutputs
 from latewatch.sources.scratch import materialize, new_folder
-from latewatch.sources.tables import read_table
+from latewatch.sources.sinks import side_by_side
+from latewatch.sources.tables import Tables
 
 _COLUMNS = """
     order_id bigint, origin string, source_id bigint, scored_at timestamp, delay_risk int, risk_score double,
     model_version string, wins_ties boolean"""
+_PRECEDENCE = ("scored_at", "wins_ties", "source_id")
 
 
 class OrderRiskTable:
@@ -27,7 +28,7 @@ class OrderRiskTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = KeyedTable(spark, f"{folder}/order_risk", _COLUMNS, ["order_id"], ["scored_at", "wins_ties", "source_id"])
+        self._table = KeyedTable(spark, f"{folder}/order_risk", _COLUMNS, ["order_id"], _PRECEDENCE)
         self.outputs = ScoringOutputs(spark, folder)
 
     def _upsert(self, scores: DataFrame, origin: str, source_id: str, scored_at: str) -> None:
@@ -41,7 +42,7 @@ class OrderRiskTable:
             "model_version",
             F.lit(origin == "batch").alias("wins_ties"),
         )
-        self._table.upsert(latest_per_key(rows, self._table.keys, self._table.precedence))
+        self._table.upsert(latest_per_key(rows, ["order_id"], _PRECEDENCE))
 
     def load_online_predictions(self, events: DataFrame, calls: DataFrame) -> None:
         self._upsert(traced_predictions(events, calls), "online", "event_id", "logged_at")
@@ -49,8 +50,12 @@ class OrderRiskTable:
     def load_requests(self, requests: DataFrame, model: Model) -> None:
         """Score the requests, upsert those that name an order, and quarantine the rejected ones."""
         answered = materialize(answer_requests(requests, [model]))
-        self.outputs.write_rejections(answered.distinct())
-        self._upsert(answered.where(F.col("is_valid") & F.col("order_id").isNotNull()), "batch", "intake_id", "received_at")
+        of_orders = answered.where(F.col("is_valid") & F.col("order_id").isNotNull())
+        side_by_side(
+            requests.sparkSession,
+            lambda: self._upsert(of_orders, "batch", "intake_id", "received_at"),
+            lambda: self.outputs.write_rejections(answered.distinct()),
+        )
 
     def compact(self) -> None:
         self._table.compact()
@@ -62,11 +67,12 @@ class OrderRiskTable:
 @job
 def order_risk_upsert(spark: SparkSession, data_dir: str, n_loads: int = 3) -> DataFrame:
     """Each order's latest risk, after the requests were upserted in several loads over the online predictions."""
-    model, requests = current_model(spark, data_dir), read_table(spark, data_dir, "scoring_requests")
-    table = OrderRiskTable(spark, new_folder(spark, "order-risk"))
-    table.load_online_predictions(read_table(spark, data_dir, "audit_events"), read_table(spark, data_dir, "gateway_calls"))
+    tables = Tables(spark, data_dir)
+    requests, model = tables.requests, tables.model()
+    risks = OrderRiskTable(spark, new_folder(spark, "order-risk"))
+    risks.load_online_predictions(tables.events, tables.calls)
     stretch = time_stretch(requests, "received_at", n_loads)
     for load_no in range(n_loads):
-        table.load_requests(requests.where(stretch == load_no), model)
-    table.compact()
-    return table.read()
+        risks.load_requests(requests.where(stretch == load_no), model)
+    risks.compact()
+    return risks.read()

@@ -1,5 +1,6 @@
 SELECT * FROM (
-    SELECT order_id, 'online' AS origin, event_id AS source_id, logged_at AS scored_at, delay_risk, risk_score, model_version
+    SELECT order_id, 'online' AS origin, event_id AS source_id, logged_at AS scored_at, delay_risk, risk_score,
+           model_version
     FROM traced_predictions
     UNION ALL
     SELECT order_id, 'batch', intake_id, received_at, delay_risk, risk_score, model_version

@@ -7,29 +7,22 @@ from latewatch.catalog import job
 from latewatch.functions.basics import or_zero
 from latewatch.functions.utc import MICROS_PER_SECOND
 from latewatch.operators.audit import HEALTH_ENDPOINT, HEALTH_SCHEMA, prediction_activity
-from latewatch.operators.deployments import HEALTHY, deployments
+from latewatch.operators.deployments import HEALTHY, resolve_deployments
 from latewatch.operators.frames import fan_out
 from latewatch.operators.ordered import running, runs
-from latewatch.sources.tables import read_table
+from latewatch.sources.tables import Tables
 
 
-def read_deployments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deployments(read_table(spark, data_dir, "service_revisions"), read_table(spark, data_dir, "model_artifacts"))
-
-
-@job
-def service_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The health report of each revision that can start. It comes from the audit table, so it survives restarts."""
+def report_health(deployments: DataFrame, events: DataFrame) -> DataFrame:
+    """One row per deployment that finds its model. It comes from the audit table, so it survives restarts."""
     activity = (
-        read_table(spark, data_dir, "audit_events")
-        .select("event_id", "revision", "input_schema", "logged_at")
+        events.select("event_id", "revision", "input_schema", "logged_at")
         .distinct()
         .groupBy("revision")
         .agg(*prediction_activity(), F.count_if(F.col("input_schema") == HEALTH_SCHEMA).alias("n_health_checks"))
     )
     return (
-        read_deployments(spark, data_dir)
-        .where(F.col("load_state") != "not_found")
+        deployments.where(F.col("load_state") != "not_found")
         .join(activity, "revision", "left")
         .select(
             "revision",
@@ -44,9 +37,15 @@ def service_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def resolve_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model and version that each revision should serve, and how many of its events claim another."""
-    expected = read_deployments(spark, data_dir).select("revision", "resolved_path", "load_state", "expected_version")
+def service_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The health report of each revision: its model version, environment and last prediction."""
+    tables = Tables(spark, data_dir)
+    return report_health(resolve_deployments(tables.revisions, tables.registry), tables.events)
+
+
+def check_version_stamps(deployments: DataFrame, events: DataFrame) -> DataFrame:
+    """One row per deployment, with the events and instances that stamped another version than it should serve."""
+    expected = deployments.select("revision", "resolved_path", "load_state", "expected_version")
     is_wrong = ~F.col("model_version").eqNullSafe(F.col("expected_version"))
     counts = {
         "n_stamped": F.count("*"),
@@ -54,8 +53,7 @@ def resolve_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_bad_instances": F.count_distinct(F.when(is_wrong, F.col("instance_id"))),
     }
     stamps = (
-        read_table(spark, data_dir, "audit_events")
-        .where(F.col("model_version").isNotNull())
+        events.where(F.col("model_version").isNotNull())
         .select("event_id", "revision", "instance_id", "model_version")
         .distinct()
         .join(expected, "revision")
@@ -66,15 +64,21 @@ def resolve_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def instance_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each instance's uptime and last prediction, and how many of its revision were running when it started."""
+def resolve_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model and version that each revision should serve, and how many of its events claim another."""
+    tables = Tables(spark, data_dir)
+    return check_version_stamps(resolve_deployments(tables.revisions, tables.registry), tables.events)
+
+
+def summarize_instances(events: DataFrame) -> DataFrame:
+    """One row per instance. `n_running` instances of its revision, itself included, were up when it started."""
     first_seen, last_seen = F.col("first_seen_at"), F.col("last_seen_at")
+    seen = [F.min("logged_at").alias("first_seen_at"), F.max("logged_at").alias("last_seen_at")]
     instances = (
-        read_table(spark, data_dir, "audit_events")
-        .select("event_id", "revision", "instance_id", "input_schema", "logged_at")
+        events.select("event_id", "revision", "instance_id", "input_schema", "logged_at")
         .distinct()
         .groupBy("revision", "instance_id")
-        .agg(F.min("logged_at").alias("first_seen_at"), F.max("logged_at").alias("last_seen_at"), *prediction_activity())
+        .agg(*seen, *prediction_activity())
     )
     # Within one instant, instances start, are counted, and only then stop.
     steps = [
@@ -82,7 +86,8 @@ def instance_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
         {"at": first_seen, "step_no": 1, "change": 0},
         {"at": last_seen, "step_no": 2, "change": -1},
     ]
-    swept = running(fan_out(instances, ["*"], steps), ["revision"], ["at", "step_no", "instance_id"], {"up": F.col("change")})
+    timeline = fan_out(instances, ["*"], steps)
+    swept = running(timeline, ["revision"], ["at", "step_no", "instance_id"], sums={"up": F.col("change")})
     return swept.where(F.col("change") == 0).select(
         "revision",
         "instance_id",
@@ -96,17 +101,22 @@ def instance_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def health_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def instance_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each instance's uptime and last prediction, and how many instances ran at once."""
+    return summarize_instances(Tables(spark, data_dir).events)
+
+
+def find_outages(calls: DataFrame) -> DataFrame:
     """Each revision's runs of failed health checks. One that begins with its first check failed the smoke test."""
     checks = (
-        read_table(spark, data_dir, "gateway_calls")
-        .where((F.col("endpoint") == HEALTH_ENDPOINT) & F.col("revision").isNotNull())
+        calls.where((F.col("endpoint") == HEALTH_ENDPOINT) & F.col("revision").isNotNull())
         .select("revision", "started_at", "call_id", (F.col("http_status") != 200).alias("failed"))
         .distinct()
     )
-    # Failing and passing runs alternate, so every second run is an outage.
-    return runs(checks, ["revision"], ["started_at", "call_id"], ["failed"]).where("first.failed").select(
+    outages = runs(checks, ["revision"], ["started_at", "call_id"], ["failed"]).where("first.failed")
+    return outages.select(
         "revision",
+        # Failing and passing runs alternate, so every second run is an outage.
         F.expr("(run_no + 1) div 2").alias("outage_no"),
         F.col("n_rows").alias("n_failed"),
         F.col("first.started_at").alias("first_failed_at"),
@@ -114,3 +124,9 @@ def health_outages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("next.started_at").alias("recovered_at"),
         (F.col("run_no") == 1).alias("failed_smoke_check"),
     )
+
+
+@job
+def health_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outages of each revision, as its uptime checks saw them."""
+    return find_outages(Tables(spark, data_dir).calls)

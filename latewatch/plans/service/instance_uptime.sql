@@ -6,5 +6,6 @@ WITH instances AS (
     FROM all_events GROUP BY revision, instance_id
 )
 SELECT *, (SELECT count(*) FROM instances AS other
-           WHERE other.revision = i.revision AND i.first_seen_at BETWEEN other.first_seen_at AND other.last_seen_at) AS n_running
+           WHERE other.revision = i.revision AND i.first_seen_at BETWEEN other.first_seen_at AND other.last_seen_at)
+               AS n_running
 FROM instances AS i

@@ -17,26 +17,28 @@ from latewatch.operators.audit import (
 from latewatch.operators.joins import look_up
 from latewatch.operators.ordered import running
 from latewatch.operators.quantiles import interpolated, ranked_values
-from latewatch.sources.tables import read_table
+from latewatch.sources.tables import Tables
 
 SLOW_FROM_MS = 1_000
 BURST_GAP_MICROS = 15 * 60 * utc.MICROS_PER_SECOND
 
 
-@job
-def service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calls, errors and exact latency percentiles per day, revision and endpoint."""
+def daily_service_levels(calls: DataFrame) -> DataFrame:
+    """Calls, errors and exact percentiles of the usable durations, per day, revision and endpoint."""
     keys, status = ["call_date", "revision", "endpoint"], F.col("http_status")
-    calls = (
-        read_table(spark, data_dir, "gateway_calls")
-        .where(F.col("endpoint").isin(PREDICT_ENDPOINT, HEALTH_ENDPOINT))
+    distinct_calls = (
+        calls.where(F.col("endpoint").isin(PREDICT_ENDPOINT, HEALTH_ENDPOINT))
         .withColumn("call_date", utc.day("started_at"))
         .select("call_id", *keys, "http_status", "total_ms")
         .distinct()
     )
-    outcomes = {"n_rejected": F.count_if(status == 422), "n_failed": F.count_if(status >= 500), "n_errors": F.count_if(is_error())}
+    outcomes = {
+        "n_rejected": F.count_if(status == 422),
+        "n_failed": F.count_if(status >= 500),
+        "n_errors": F.count_if(is_error()),
+    }
     return (
-        ranked_values(calls, keys, usable_duration("total_ms"), outcomes)
+        ranked_values(distinct_calls, keys, usable_duration("total_ms"), outcomes)
         .groupBy(*keys)
         .agg(
             F.sum("n_rows").alias("n_calls"),
@@ -49,43 +51,46 @@ def service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _events_with_their_calls(events: DataFrame, calls: DataFrame) -> DataFrame:
-    """Each prediction event that has one, with the latest `call` that can have caused it."""
-    timeline = (
-        calls.where(F.col("endpoint") == PREDICT_ENDPOINT)
-        .select(
-            *CALL_KEYS,
-            F.unix_micros("started_at").alias("at"),
-            F.lit(False).alias("is_event"),
-            F.col("call_id").alias("id"),
-            usable_duration("total_ms").alias("ms"),
-            F.lit(None).alias("instance_id"),
-        )
-        .union(
-            events.where(is_prediction_event()).select(
-                *CALL_KEYS, F.unix_micros("logged_at"), F.lit(True), "event_id", usable_duration("latency_ms"), "instance_id"
-            )
-        )
-        .dropna(subset=list(CALL_KEYS))
-        .distinct()
+@job
+def service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily service-level report for each revision and endpoint."""
+    return daily_service_levels(Tables(spark, data_dir).calls)
+
+
+def _on_timeline(rows: DataFrame, row_id: str, instant: str, duration: str, *keep: str) -> DataFrame:
+    return rows.dropna(subset=list(CALL_KEYS)).select(
+        *CALL_KEYS,
+        F.unix_micros(instant).alias("at"),
+        F.lit(row_id == "event_id").alias("is_event"),
+        F.col(row_id).alias("id"),
+        usable_duration(duration).alias("ms"),
+        *keep,
     )
-    call = F.when(~F.col("is_event"), F.struct("at", "ms"))
-    scanned = running(timeline, CALL_KEYS, ["at", "is_event", "id"], latest={"call": call})
-    return scanned.where(F.col("is_event") & (F.col("at") - F.col("call.at") <= CALL_TIMEOUT_MICROS))
 
 
-@job
-def latency_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Callers' waiting time as handler time and overhead, per revision, for cold starts and warm instances apart."""
-    events = read_table(spark, data_dir, "audit_events")
-    handler_ms, total_ms = F.col("ms"), F.col("call.ms")
-    pairs = _events_with_their_calls(events, read_table(spark, data_dir, "gateway_calls"))
+def _timed_pairs(events: DataFrame, calls: DataFrame) -> DataFrame:
+    """Each prediction event with the latest call that can have caused it, if both have a usable duration."""
+    scoring_calls, predictions = calls.where(F.col("endpoint") == PREDICT_ENDPOINT), events.where(is_prediction_event())
+    timeline = _on_timeline(scoring_calls, "call_id", "started_at", "total_ms").unionByName(
+        _on_timeline(predictions, "event_id", "logged_at", "latency_ms", "instance_id"), allowMissingColumns=True
+    )
+    call = F.when(~F.col("is_event"), F.struct(F.col("at").alias("started"), F.col("ms").alias("total_ms")))
+    return (
+        running(timeline.distinct(), CALL_KEYS, ["at", "is_event", "id"], latest={"call": call})
+        .where(F.col("is_event") & (F.col("at") - F.col("call.started") <= CALL_TIMEOUT_MICROS))
+        .select("revision", "instance_id", F.col("ms").alias("handler_ms"), "call.*")
+        .dropna(subset=["handler_ms", "total_ms"])
+    )
+
+
+def split_waiting_time(events: DataFrame, calls: DataFrame) -> DataFrame:
+    """Handler time, total time and overhead per revision. A `cold_start` call began before its instance was up."""
     starts = events.groupBy("instance_id").agg(F.unix_micros(F.min("logged_at")).alias("up_since"))
-    timed = look_up(pairs.where(handler_ms.isNotNull() & total_ms.isNotNull()), starts, ["instance_id"], profile=events)
-    keys = ["revision", "cold_start"]
-    sums = {"handler_ms": F.sum(handler_ms), "total_ms": F.sum(total_ms)}
+    pairs = look_up(_timed_pairs(events, calls), starts, ["instance_id"], profile=events)
+    flagged = pairs.withColumn("cold_start", F.col("started") < F.col("up_since"))
+    keys, sums = ["revision", "cold_start"], {name: F.sum(name) for name in ("handler_ms", "total_ms")}
     return (
-        ranked_values(timed.withColumn("cold_start", F.col("call.at") < F.col("up_since")), keys, total_ms - handler_ms, sums)
+        ranked_values(flagged, keys, F.col("total_ms") - F.col("handler_ms"), sums)
         .groupBy(*keys)
         .agg(
             F.sum("n_rows").alias("n_pairs"),
@@ -96,15 +101,20 @@ def latency_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def traffic_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each integration's bursts of scoring calls and their peak rate, to size a service that scales to zero.
+def latency_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Callers' waiting time as handler time and overhead, for cold starts and warm instances apart."""
+    tables = Tables(spark, data_dir)
+    return split_waiting_time(tables.events, tables.calls)
+
+
+def find_bursts(calls: DataFrame) -> DataFrame:
+    """Each source's runs of scoring calls that have no pause of more than `BURST_GAP_MICROS`.
 
     No burst ends inside a minute, so calls are counted by minute first. What is then put in order
-    for one integration is bounded by the calendar, however many calls it makes.
+    for one source is bounded by the calendar, however many calls it makes.
     """
     minutes = (
-        read_table(spark, data_dir, "gateway_calls")
-        .where(F.col("endpoint") == PREDICT_ENDPOINT)
+        calls.where(F.col("endpoint") == PREDICT_ENDPOINT)
         .select("call_id", "source_system", "started_at", F.col("http_status").isin(429, 503).alias("is_refused"))
         .distinct()
         .groupBy("source_system", F.floor(F.unix_seconds("started_at") / 60).alias("minute"))
@@ -129,3 +139,9 @@ def traffic_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .drop("burst_no")
     )
+
+
+@job
+def traffic_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each integration's bursts of scoring calls and their peak rate, to size a service that scales to zero."""
+    return find_bursts(Tables(spark, data_dir).calls)

@@ -9,7 +9,7 @@ from latewatch.functions.basics import usable_duration
 from latewatch.operators.audit import is_prediction_event
 from latewatch.sources.scratch import new_folder
 from latewatch.sources.sinks import OutputTable
-from latewatch.sources.tables import read_table
+from latewatch.sources.tables import Tables
 
 # About 0.4% standard error on distinct counts, and under 0.15% rank error on quantiles.
 _HLL_BITS = 16
@@ -25,7 +25,8 @@ def write_daily_summaries(events: DataFrame, path: str) -> OutputTable:
     summaries = OutputTable(events.sparkSession, path, _SUMMARY_COLUMNS, partition="log_date")
     summaries.replace_partitions(
         events.where(is_prediction_event() & F.col("model_version").isNotNull())
-        .select("event_id", "model_version", utc.day("logged_at").alias("log_date"), id_hash, usable_duration("latency_ms").alias("ms"))
+        .withColumns({"log_date": utc.day("logged_at"), "ms": usable_duration("latency_ms")})
+        .select("event_id", "model_version", "log_date", id_hash, "ms")
         .distinct()
         .groupBy("model_version", "log_date")
         .agg(
@@ -42,7 +43,8 @@ def roll_up(summaries: DataFrame) -> DataFrame:
     latencies = F.col("latencies")
 
     def quantile(rank: float) -> Column:
-        return F.when(F.kll_sketch_get_n_double(latencies) > 0, F.kll_sketch_get_quantile_double(latencies, F.lit(rank)))
+        estimate = F.kll_sketch_get_quantile_double(latencies, F.lit(rank))
+        return F.when(F.kll_sketch_get_n_double(latencies) > 0, estimate)
 
     return (
         summaries.withColumn("week_start", F.explode(F.array(utc.monday("log_date"), F.lit(None))))
@@ -60,5 +62,5 @@ def roll_up(summaries: DataFrame) -> DataFrame:
 @job
 def audit_rollup_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and all-time estimates for each model version, made from the stored daily summaries alone."""
-    events = read_table(spark, data_dir, "audit_events")
+    events = Tables(spark, data_dir).events
     return roll_up(write_daily_summaries(events, new_folder(spark, "daily-summaries")).read())

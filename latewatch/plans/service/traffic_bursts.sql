@@ -3,7 +3,8 @@ WITH paused AS (
     FROM calls WHERE endpoint = '/predict'
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > INTERVAL 15 MINUTE) OVER (PARTITION BY source_system ORDER BY started_at) AS burst_no
+    SELECT *,
+           count(*) FILTER (pause > INTERVAL 15 MINUTE) OVER (PARTITION BY source_system ORDER BY started_at) AS burst_no
     FROM paused
 )
 SELECT source_system, min(started_at) AS burst_start, max(started_at) AS burst_end, count(*) AS n_calls,

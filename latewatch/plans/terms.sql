@@ -88,11 +88,13 @@ models AS (
 tree_nodes AS (
     SELECT artifact_path, n.tree_no, n.node_no, n.threshold, n.node_value,
            if(n.feature_no < 0, NULL, list_position(standard, feature_list[n.feature_no + 1])) AS place,
-           if(n.feature_no < 0, n.node_no, n.left_no) AS left_no, if(n.feature_no < 0, n.node_no, n.right_no) AS right_no
+           if(n.feature_no < 0, n.node_no, n.left_no) AS left_no,
+           if(n.feature_no < 0, n.node_no, n.right_no) AS right_no
     FROM (SELECT artifact_path, standard, feature_list, unnest(nodes) AS n FROM models WHERE is_servable)
 ),
 trees AS (
-    SELECT artifact_path, tree_no, list(place ORDER BY node_no) AS places, list(threshold ORDER BY node_no) AS thresholds,
+    SELECT artifact_path, tree_no, list(place ORDER BY node_no) AS places,
+           list(threshold ORDER BY node_no) AS thresholds,
            list(left_no + 1 ORDER BY node_no) AS lefts, list(right_no + 1 ORDER BY node_no) AS rights,
            list(node_value ORDER BY node_no) AS node_values
     FROM tree_nodes GROUP BY ALL
@@ -106,7 +108,8 @@ walks AS NOT MATERIALIZED (
                  UNION ALL SELECT 'request', intake_id, x FROM valid_requests)
 ),
 scores AS NOT MATERIALIZED (
-    SELECT subject, id, artifact_path, model_version, 1 / (1 + exp(-(base_margin + learning_rate * total))) AS risk_score,
+    SELECT subject, id, artifact_path, model_version,
+           1 / (1 + exp(-(base_margin + learning_rate * total))) AS risk_score,
            (risk_score >= 0.5)::INTEGER AS delay_risk, greatest(risk_score, 1 - risk_score) AS confidence
     FROM (SELECT subject, id, artifact_path, sum(leaf_value ORDER BY tree_no) AS total FROM walks GROUP BY ALL)
     JOIN models USING (artifact_path)
@@ -137,7 +140,8 @@ call_event_pairs AS (
 ),
 deployments AS (
     SELECT revision, runtime_tag, environment, coalesce(r.artifact_path, 'model/current') AS resolved_path,
-           CASE WHEN is_servable THEN 'ready' WHEN NOT is_servable THEN 'missing_features' ELSE 'not_found' END AS load_state,
+           CASE WHEN is_servable THEN 'ready' WHEN NOT is_servable THEN 'missing_features' ELSE 'not_found' END
+               AS load_state,
            if(load_state = 'not_found', NULL, coalesce(version_override, model_version)) AS expected_version
     FROM service_revisions AS r
     LEFT JOIN models AS m ON m.artifact_path = coalesce(r.artifact_path, 'model/current')

@@ -4,47 +4,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.catalog import job
-from latewatch.model import CANDIDATE_MODEL
+from latewatch.model import CANDIDATE_MODEL, Model
 from latewatch.operators import sampling
 from latewatch.operators.orders import has_outcome, labelled_orders, valid_orders
-from latewatch.operators.scoring import feature_vector
 from latewatch.operators.synthetic import with_drawn_labels, with_synthetic_features
-from latewatch.sources.model_store import stored_models
 from latewatch.sources.scratch import materialize
-from latewatch.sources.tables import read_table
-
-
-def order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "order_history").select("order_id").distinct()
+from latewatch.sources.tables import Tables
 
 
 @job
 def synth_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invented features for every order id of the history. An id always gets the same ones."""
-    return with_synthetic_features(order_ids(spark, data_dir))
+    return with_synthetic_features(Tables(spark, data_dir).orders.select("order_id").distinct())
 
 
 @job
 def draw_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random outcome for every valid order, from the noisy risk formula, to train on where none is known."""
-    drawn = with_drawn_labels(valid_orders(read_table(spark, data_dir, "order_history")))
+    drawn = with_drawn_labels(valid_orders(Tables(spark, data_dir).orders))
     return drawn.select("order_id", "base_probability", "noise", "delay_probability", "drawn_label")
 
 
-@job
-def select_features(spark: SparkSession, data_dir: str, artifact_path: str = CANDIDATE_MODEL) -> DataFrame:
-    """Each valid order's features as doubles in a stored model's own order, with the label apart."""
-    model = stored_models(spark, data_dir, [artifact_path])[artifact_path]
-    orders = read_table(spark, data_dir, "order_history")
+def feature_table(orders: DataFrame, model: Model) -> DataFrame:
+    """Each valid order's `feature_values` as doubles in the model's own order, and its `label` if that is known."""
     model.require_features(orders.columns)
     return valid_orders(orders).select(
-        "order_id", feature_vector(model).alias("feature_values"), F.when(has_outcome(), F.col("label")).alias("label")
+        "order_id",
+        F.array(*(F.col(name).cast("double") for name in model.features)).alias("feature_values"),
+        F.when(has_outcome(), F.col("label")).alias("label"),
     )
 
 
+@job
+def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order history as the candidate model wants it, with the label apart."""
+    tables = Tables(spark, data_dir)
+    return feature_table(tables.orders, tables.model(CANDIDATE_MODEL))
+
+
 @job
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled order's side of an 80/20 split of exact size that keeps the labels' shares."""
-    orders = labelled_orders(read_table(spark, data_dir, "order_history")).select("order_id", "label")
+    orders = materialize(labelled_orders(Tables(spark, data_dir).orders).select("order_id", "label"))
     side = F.when(F.col("is_test"), "test").otherwise("train").alias("split_name")
-    return sampling.stratified_split(materialize(orders)).select("order_id", "label", side, "label_test_size")
+    return sampling.stratified_split(orders).select("order_id", "label", side, "label_test_size")

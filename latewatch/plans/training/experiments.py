@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict
+from datetime import date
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,22 +12,26 @@ from latewatch.catalog import job
 from latewatch.features import FEATURE_NAMES
 from latewatch.functions import draws, utc
 from latewatch.functions.basics import translate
-from latewatch.operators.boosting import Settings, fit_models
+from latewatch.model import Model
+from latewatch.operators.boosting import DEFAULT_SETTINGS, Settings, fit_models
 from latewatch.operators.frames import fan_out, from_records
 from latewatch.operators.metrics import METRIC_NAMES, classification_metrics, label_counts
 from latewatch.operators.orders import training_rows
 from latewatch.operators.sampling import stratified_folds, stratified_split
 from latewatch.operators.scoring import predict_routed, predict_with_each
 from latewatch.plans.training.jobs import as_trained_now
-from latewatch.sources.model_store import current_model, save_model
+from latewatch.sources.model_store import save_model
 from latewatch.sources.scratch import new_folder, working_table
-from latewatch.sources.tables import read_table
+from latewatch.sources.tables import Tables
 
-_TUNING_COLUMNS = "max_depth int, n_trees int, n_train bigint, n_test bigint, auc double, f1_score double, is_best boolean"
+_TUNING_COLUMNS = """
+    max_depth int, n_trees int, n_train bigint, n_test bigint, auc double, f1_score double, is_best boolean"""
 _BACKTEST_COLUMNS = "month_start date, n_train bigint, n_test bigint, retrained_auc double, stored_auc double"
 
 
-def run_cross_validation(orders: DataFrame, output_dir: str, n_folds: int = 5, settings: Settings = Settings()) -> DataFrame:
+def run_cross_validation(
+    orders: DataFrame, output_dir: str, n_folds: int = 5, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Score every labelled order with a model that never saw it.
 
     The scores, which are returned, go to the new table `scores` and each fold's metrics to `fold_metrics`.
@@ -36,15 +41,17 @@ def run_cross_validation(orders: DataFrame, output_dir: str, n_folds: int = 5, s
     models = fit_models(folds, [(fold_no != held_out, settings) for held_out in range(n_folds)])
     scored = predict_routed(folds, models, fold_no).select("order_id", "label", "fold_no", "risk_score", "delay_risk")
     scored.write.parquet(f"{output_dir}/scores")
+
     scores = orders.sparkSession.read.schema(scored.schema).parquet(f"{output_dir}/scores")
-    classification_metrics(scores, ["fold_no"]).select("fold_no", "n_orders", *METRIC_NAMES).write.parquet(f"{output_dir}/fold_metrics")
+    metrics = classification_metrics(scores, ["fold_no"]).select("fold_no", "n_orders", *METRIC_NAMES)
+    metrics.write.parquet(f"{output_dir}/fold_metrics")
     return scores
 
 
 @job
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold scores for the order history, by stratified five-fold cross-validation."""
-    return run_cross_validation(read_table(spark, data_dir, "order_history"), new_folder(spark, "cross-validation"))
+    return run_cross_validation(Tables(spark, data_dir).orders, new_folder(spark, "cross-validation"))
 
 
 def run_tuning(
@@ -52,57 +59,59 @@ def run_tuning(
 ) -> DataFrame:
     """Measure every depth and tree count on one holdout, and save the model with the highest AUC.
 
-    A smaller ensemble is the beginning of a larger one, so there is only one fit per depth.
+    A tie goes to fewer trees, then to less depth. A smaller ensemble is the beginning of a larger
+    one, so there is only one fit per depth.
     """
-    is_test = F.col("is_test")
     split = stratified_split(working_table(training_rows(orders)))
-    largest = [(F.lit(True), Settings(max(tree_counts), depth)) for depth in depths]
-    by_depth = dict(zip(depths, fit_models(split.where(~is_test), largest)))
+    training, holdout = split.where(~F.col("is_test")), split.where("is_test")
+    largest = fit_models(training, [(F.lit(True), Settings(max(tree_counts), depth)) for depth in depths])
+    by_depth = dict(zip(depths, largest))
     grid = [Settings(n_trees, depth) for n_trees, depth in sorted(product(tree_counts, depths))]
     models = {i: by_depth[settings.max_depth].first_trees(settings.n_trees) for i, settings in enumerate(grid)}
 
-    scored = predict_with_each(split.where(is_test), models, "setting_no", ["label"])
-    holdouts = sorted(classification_metrics(scored, ["setting_no"]).collect())
-    best = max(models, key=lambda i: holdouts[i]["auc"] or 0.0)
-    save_model(orders.sparkSession, as_trained_now(models[best], "tuned", grid[best], holdouts[best]), model_path)
+    scored = predict_with_each(holdout, models, "setting_no", ["label"])
+    metrics = {row["setting_no"]: row for row in classification_metrics(scored, ["setting_no"]).collect()}
+    best = max(models, key=lambda i: metrics[i]["auc"] or 0.0)
+    save_model(orders.sparkSession, as_trained_now(models[best], "tuned", grid[best], metrics[best]), model_path)
 
-    n_train = split.where(~is_test).count()
-    results = (
-        {**asdict(settings), **holdout.asDict(), "n_train": n_train, "n_test": holdout["n_orders"], "is_best": i == best}
-        for i, (settings, holdout) in enumerate(zip(grid, holdouts))
-    )
+    sizes = {"n_train": training.count(), "n_test": metrics[best]["n_orders"]}
+    results = ({**asdict(grid[i]), **metrics[i].asDict(), **sizes, "is_best": i == best} for i in models)
     return from_records(orders.sparkSession, results, _TUNING_COLUMNS)
 
 
 @job
 def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout quality for tree depths and counts around the default settings."""
-    return run_tuning(read_table(spark, data_dir, "order_history"), new_folder(spark, "model"))
+    return run_tuning(Tables(spark, data_dir).orders, new_folder(spark, "model"))
 
 
-@job
-def monthly_retrain_backtest(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Whether retraining pays: each month's AUC from a fit on what was known at its start, beside the stored model's."""
-    dated = read_table(spark, data_dir, "order_history").where(F.col("ordered_at").isNotNull())
-    known_in = F.when(F.col("closed_at").isNotNull(), utc.month(F.greatest("ordered_at", "closed_at")))
-    by_month = dated.withColumns({"month_start": utc.month("ordered_at"), "known_in": known_in})
-    orders = working_table(training_rows(by_month, "month_start", "known_in").drop("order_id"))
-
+def _training_sizes_by_month(orders: DataFrame) -> dict[date, int]:
+    """For each month with orders, how many outcomes were known at its start, if both labels were among them."""
     counts = orders.groupBy("month_start", "known_in").agg(*label_counts()).collect()
-    n_train = {}
+    sizes = {}
     for month in sorted({row["month_start"] for row in counts}):
         known = [row for row in counts if row["known_in"] and row["known_in"] < month]
         late, on_time = sum(row["late"] for row in known), sum(row["on_time"] for row in known)
         if late and on_time:
-            n_train[month] = late + on_time
+            sizes[month] = late + on_time
+    return sizes
+
+
+def run_backtest(orders: DataFrame, stored: Model, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each month's AUC from a fit on the orders that were placed and closed before it, beside that of `stored`."""
+    known_in = F.when(F.col("closed_at").isNotNull(), utc.month(F.greatest("ordered_at", "closed_at")))
+    dated = orders.where(F.col("ordered_at").isNotNull())
+    by_month = dated.withColumns({"month_start": utc.month("ordered_at"), "known_in": known_in})
+    rows = working_table(training_rows(by_month, "month_start", "known_in").drop("order_id"))
+    n_train = _training_sizes_by_month(rows)
     if not n_train:
-        return from_records(spark, [], _BACKTEST_COLUMNS)
+        return from_records(orders.sparkSession, [], _BACKTEST_COLUMNS)
 
-    models = fit_models(orders, [(F.col("known_in") < month, settings) for month in n_train])
+    retrained = fit_models(rows, [(F.col("known_in") < month, settings) for month in n_train])
     own_model_no = translate({month: i for i, month in enumerate(n_train)}, F.col("month_start"))
-    roles = [{"is_retrained": True, "model_no": own_model_no}, {"is_retrained": False, "model_no": len(models)}]
-    tests = fan_out(orders.where(own_model_no.isNotNull()), ["month_start", "label", *FEATURE_NAMES], roles)
-    scored = predict_routed(tests, [*models, current_model(spark, data_dir)], F.col("model_no"))
+    roles = [{"is_retrained": True, "model_no": own_model_no}, {"is_retrained": False, "model_no": len(retrained)}]
+    tests = fan_out(rows.where(own_model_no.isNotNull()), ["month_start", "label", *FEATURE_NAMES], roles)
+    scored = predict_routed(tests, [*retrained, stored], F.col("model_no"))
     return (
         classification_metrics(scored, ["month_start", "is_retrained"])
         .groupBy("month_start")
@@ -116,21 +125,35 @@ def monthly_retrain_backtest(spark: SparkSession, data_dir: str, settings: Setti
 
 
 @job
-def learning_curve(spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 10, 30, 100)) -> DataFrame:
-    """Whether more history helps: holdout quality after fits on growing, nested shares of the training orders.
+def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether retraining every month would have beaten the current model."""
+    tables = Tables(spark, data_dir)
+    return run_backtest(tables.orders, tables.model())
+
+
+def run_learning_curve(
+    orders: DataFrame, percents: Sequence[int] = (1, 10, 30, 100), settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The metrics on one holdout after fits on nested random shares of the other orders.
 
     A share that is too small to hold both labels gives no row.
     """
-    is_test = F.col("is_test")
-    split = stratified_split(working_table(training_rows(read_table(spark, data_dir, "order_history"))))
-    orders = split.withColumn("ticket", draws.uniform_integer("order_id", "learning curve", 1, 100))
-    first_tickets = [ticket for _, ticket in orders.where(~is_test).groupBy("label").agg(F.min("ticket")).collect()]
-    usable = [percent for percent in percents if percent >= max(first_tickets, default=100)]
-    models = fit_models(orders.where(~is_test), [(F.col("ticket") <= percent, Settings()) for percent in usable])
-    sizes = orders.where(~is_test).agg(*(F.count_if(F.col("ticket") <= percent) for percent in usable)).first()
-
-    scored = predict_with_each(orders.where(is_test), dict(zip(usable, models)), "train_percent", ["label"])
-    n_train = translate(dict(zip(usable, sizes)), F.col("train_percent")).cast("bigint")
+    split = stratified_split(working_table(training_rows(orders)))
+    training, holdout = split.where(~F.col("is_test")), split.where("is_test")
+    ticket = draws.uniform_integer("order_id", "learning curve", 1, 100)
+    first_tickets = [first for _, first in training.groupBy("label").agg(F.min(ticket)).collect()]
+    shares = {percent: ticket <= percent for percent in percents if percent >= max(first_tickets, default=100)}
+    models = fit_models(training, [(in_share, settings) for in_share in shares.values()])
+    sizes = training.agg(*map(F.count_if, shares.values())).first()
+
+    scored = predict_with_each(holdout, dict(zip(shares, models)), "train_percent", ["label"])
+    n_train = translate(dict(zip(shares, sizes)), F.col("train_percent")).cast("bigint")
     return classification_metrics(scored, ["train_percent"]).select(
         "train_percent", n_train.alias("n_train"), F.col("n_orders").alias("n_test"), *METRIC_NAMES
     )
+
+
+@job
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether more history helps: holdout quality after fits on growing shares of it."""
+    return run_learning_curve(Tables(spark, data_dir).orders)

@@ -2,31 +2,32 @@
 
 from dataclasses import asdict
 from datetime import UTC, datetime
+from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.catalog import job
 from latewatch.model import Model
-from latewatch.operators.boosting import Settings, SingleLabelError, fit_model, refit_leaves
+from latewatch.operators.boosting import DEFAULT_SETTINGS, Settings, SingleLabelError, fit_model, refit_leaves
 from latewatch.operators.frames import from_records
-from latewatch.operators.metrics import METRIC_NAMES, classification_metrics
+from latewatch.operators.metrics import classification_metrics
 from latewatch.operators.orders import is_labelled_order, training_rows
 from latewatch.operators.sampling import newest_split, stratified_split
 from latewatch.operators.scoring import PREDICTION_FIELDS, predict, predict_with_each
 from latewatch.operators.synthetic import synthetic_training_orders
 from latewatch.plans.scoring.jobs import run_scoring
-from latewatch.plans.training.datasets import order_ids
-from latewatch.sources.model_store import current_model, load_model, save_model
+from latewatch.sources.model_store import load_model, save_model
 from latewatch.sources.scratch import new_folder, working_table
-from latewatch.sources.tables import read_table
+from latewatch.sources.tables import Tables
 
 FIRST_VERSION = "1.0.0"
 
-_SUMMARY_COLUMNS = "model_version string, n_samples bigint, n_train bigint, n_test bigint, positive_share double, " + ", ".join(
-    f"{name} double" for name in METRIC_NAMES
-)
-_NODE_COLUMNS = "tree_no int, node_no int, feature_no int, threshold double, left_no int, right_no int, node_value double"
+_SUMMARY_COLUMNS = """
+    model_version string, n_samples bigint, n_train bigint, n_test bigint, positive_share double,
+    accuracy double, precision double, recall double, f1_score double, auc double"""
+_NODE_COLUMNS = """
+    tree_no int, node_no int, feature_no int, threshold double, left_no int, right_no int, node_value double"""
 _PROMOTION_COLUMNS = """
     n_train bigint, n_test bigint, holdout_from timestamp, current_auc double, challenger_auc double,
     promoted boolean, serving_version string"""
@@ -44,22 +45,25 @@ def as_trained_now(model: Model, version: str, settings: Settings | None = None,
     )
 
 
-def _train_on(rows: DataFrame, model_path: str, version: str, settings: Settings) -> DataFrame:
+def _split_facts(split: DataFrame, *more: Column) -> dict[str, Any]:
     is_test = F.col("is_test")
+    facts = split.agg(F.count_if(~is_test).alias("n_train"), F.count_if(is_test).alias("n_test"), *more)
+    return facts.toArrow().to_pylist()[0]
+
+
+def _train_on(rows: DataFrame, model_path: str, version: str, settings: Settings) -> DataFrame:
+    spark, is_test = rows.sparkSession, F.col("is_test")
     split = stratified_split(working_table(rows))
     model = fit_model(split.where(~is_test), settings)
     holdout = classification_metrics(predict(split.where(is_test), model)).first()
-    save_model(rows.sparkSession, as_trained_now(model, version, settings, holdout), model_path)
-    sizes = split.agg(
-        F.count("*").alias("n_samples"),
-        F.count_if(~is_test).alias("n_train"),
-        F.count_if(is_test).alias("n_test"),
-        F.avg("label").alias("positive_share"),
-    ).first()
-    return from_records(rows.sparkSession, [{"model_version": version, **sizes.asDict(), **holdout.asDict()}], _SUMMARY_COLUMNS)
+    save_model(spark, as_trained_now(model, version, settings, holdout), model_path)
+    facts = _split_facts(split, F.count("*").alias("n_samples"), F.avg("label").alias("positive_share"))
+    return from_records(spark, [{"model_version": version, **facts, **holdout.asDict()}], _SUMMARY_COLUMNS)
 
 
-def run_training(orders: DataFrame, model_path: str, version: str = FIRST_VERSION, settings: Settings = Settings()) -> DataFrame:
+def run_training(
+    orders: DataFrame, model_path: str, version: str = FIRST_VERSION, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Fit on 80% of the labelled orders, measure on the rest, save that very model and return a summary row.
 
     `n_skipped` counts the orders that had an invalid feature or no outcome.
@@ -69,44 +73,45 @@ def run_training(orders: DataFrame, model_path: str, version: str = FIRST_VERSIO
     return summary.select("model_version", F.lit(n_skipped).cast("bigint").alias("n_skipped"), *summary.columns[1:])
 
 
-def run_synthetic_training(
-    ids: DataFrame, model_path: str, version: str = FIRST_VERSION, settings: Settings = Settings()
-) -> DataFrame:
-    """`run_training` on one invented order for each of the distinct `order_id` values."""
-    return _train_on(synthetic_training_orders(ids), model_path, version, settings)
-
-
 @job
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of the training job on the order history."""
-    return run_training(read_table(spark, data_dir, "order_history"), new_folder(spark, "model")).drop("positive_share")
+    return run_training(Tables(spark, data_dir).orders, new_folder(spark, "model")).drop("positive_share")
+
+
+def run_synthetic_training(
+    order_ids: DataFrame, model_path: str, version: str = FIRST_VERSION, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """`run_training` on one invented order for each of the distinct `order_id` values."""
+    return _train_on(synthetic_training_orders(order_ids), model_path, version, settings)
 
 
 @job
 def train_on_synthetic_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of the training job on as many invented orders as the history has real ones."""
-    return run_synthetic_training(order_ids(spark, data_dir), new_folder(spark, "model"))
+    order_ids = Tables(spark, data_dir).orders.select("order_id").distinct()
+    return run_synthetic_training(order_ids, new_folder(spark, "model"))
 
 
 @job
 def train_publish_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions for all valid requests from a model that was trained, saved and loaded from its files."""
-    folder = new_folder(spark, "train-and-score")
-    run_training(read_table(spark, data_dir, "order_history"), f"{folder}/model")
-    outputs = run_scoring(read_table(spark, data_dir, "scoring_requests"), load_model(spark, f"{folder}/model"), folder)
+    tables, folder = Tables(spark, data_dir), new_folder(spark, "train-and-score")
+    run_training(tables.orders, f"{folder}/model")
+    outputs = run_scoring(tables.requests, load_model(spark, f"{folder}/model"), folder)
     return outputs.predictions.read().select("intake_id", *PREDICTION_FIELDS)
 
 
 @job
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of a classifier fitted on all labelled orders."""
-    model = fit_model(working_table(training_rows(read_table(spark, data_dir, "order_history"))))
+    model = fit_model(working_table(training_rows(Tables(spark, data_dir).orders)))
     nodes = from_records(spark, model.to_record()["nodes"], _NODE_COLUMNS)
     return nodes.withColumns({"base_margin": F.lit(model.base_margin), "learning_rate": F.lit(model.learning_rate)})
 
 
 def run_retraining(
-    orders: DataFrame, serving_path: str, challenger_path: str, version: str = "retrained", settings: Settings = Settings()
+    orders: DataFrame, serving_path: str, challenger_path: str, version: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Fit a challenger on the older orders, and publish it only if its AUC on the newest fifth is the higher.
 
@@ -114,40 +119,37 @@ def run_retraining(
     """
     spark, is_test = orders.sparkSession, F.col("is_test")
     serving = load_model(spark, serving_path)
-    split = newest_split(training_rows(orders.where(F.col("ordered_at").isNotNull()), "ordered_at"))
-    split = working_table(split.drop("order_id"))
-    models = {"current": serving, "challenger": fit_model(split.where(~is_test), settings)}
-    scored = predict_with_each(split.where(is_test), models, "role", ["label"])
+    dated = training_rows(orders.where(F.col("ordered_at").isNotNull()), "ordered_at")
+    split = working_table(newest_split(dated).drop("order_id"))
+    fitted = fit_model(split.where(~is_test), settings)
+
+    scored = predict_with_each(split.where(is_test), {"current": serving, "challenger": fitted}, "role", ["label"])
     holdout = {row["role"]: row for row in classification_metrics(scored, ["role"]).collect()}
     aucs = {f"{role}_auc": row["auc"] for role, row in holdout.items()}
+    promoted = None not in aucs.values() and aucs["challenger_auc"] > aucs["current_auc"]
 
-    challenger = as_trained_now(models["challenger"], version, settings, holdout["challenger"])
+    challenger = as_trained_now(fitted, version, settings, holdout["challenger"])
     save_model(spark, challenger, challenger_path)
-    promoted = None not in aucs.values() and aucs["challenger_auc"] > aucs["current_auc"]
     if promoted:
         save_model(spark, challenger, serving_path)
 
-    sizes = split.agg(
-        F.count_if(~is_test).alias("n_train"),
-        F.count_if(is_test).alias("n_test"),
-        F.min(F.when(is_test, F.col("ordered_at"))).alias("holdout_from"),
-    )
-    verdict = {**aucs, "promoted": promoted, "serving_version": load_model(spark, serving_path).version}
-    return from_records(spark, [{**sizes.toArrow().to_pylist()[0], **verdict}], _PROMOTION_COLUMNS)
+    facts = _split_facts(split, F.min(F.when(is_test, F.col("ordered_at"))).alias("holdout_from"))
+    verdict = {**facts, **aucs, "promoted": promoted, "serving_version": load_model(spark, serving_path).version}
+    return from_records(spark, [verdict], _PROMOTION_COLUMNS)
 
 
 @job
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of the retraining job, starting from the current model."""
-    folder = new_folder(spark, "retraining")
-    save_model(spark, current_model(spark, data_dir), f"{folder}/serving")
-    return run_retraining(read_table(spark, data_dir, "order_history"), f"{folder}/serving", f"{folder}/challenger")
+    tables, folder = Tables(spark, data_dir), new_folder(spark, "retraining")
+    save_model(spark, tables.model(), f"{folder}/serving")
+    return run_retraining(tables.orders, f"{folder}/serving", f"{folder}/challenger", "retrained")
 
 
 def run_leaf_refresh(orders: DataFrame, model: Model, model_path: str) -> DataFrame:
     """Estimate the model's leaves anew from all known outcomes, save the result as a new version and list them.
 
-    The reviewed splits stay. Unless both labels occur, nothing is saved and the list is empty.
+    The splits stay. Unless both labels occur, nothing is saved and the list is empty.
     """
     spark = orders.sparkSession
     model.require_features(orders.columns)
@@ -172,6 +174,6 @@ def run_leaf_refresh(orders: DataFrame, model: Model, model_path: str) -> DataFr
 
 @job
 def refresh_leaf_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current model's leaves after a refresh on the order history."""
-    orders = read_table(spark, data_dir, "order_history")
-    return run_leaf_refresh(orders, current_model(spark, data_dir), new_folder(spark, "model"))
+    """The current model's leaves after a refresh on the order history that keeps its splits."""
+    tables = Tables(spark, data_dir)
+    return run_leaf_refresh(tables.orders, tables.model(), new_folder(spark, "model"))

@@ -1,6 +1,6 @@
 """Logistic fits: a readable baseline beside the trees, and a correction for their scores."""
 
-import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,55 +9,65 @@ from latewatch.catalog import job
 from latewatch.features import FEATURE_NAMES
 from latewatch.functions import trees
 from latewatch.functions.risk import log_loss
+from latewatch.model import Model
 from latewatch.operators.frames import from_records
 from latewatch.operators.logistic import LogisticFit, fit_logistic
 from latewatch.operators.orders import training_rows
-from latewatch.sources.model_store import servable_models
+from latewatch.sources.model_store import servable
 from latewatch.sources.scratch import working_table
-from latewatch.sources.tables import read_table
+from latewatch.sources.tables import Tables
 
 # The highest plausible value of each feature that has no upper bound.
 PLAUSIBLE_MAXIMA = {"order_qty": 4999, "lead_time_days": 60, "days_until_due": 45, "inventory_buffer_days": 30}
 
+_FORMULA_COLUMNS = "term string, weight double, n_orders bigint, log_loss double"
 _CALIBRATION_COLUMNS = """
-    artifact_path string, n_orders bigint, slope double, odds_factor double,
+    artifact_path string, n_orders bigint, slope double, intercept double,
     log_loss_before double, log_loss_after double"""
 
 
-@job
-def fit_risk_formula(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The intercept and weights of the linear risk formula that fit the real outcomes best.
-
-    Absurd values are clipped so that they don't steer the fit.
-    """
-    orders = training_rows(read_table(spark, data_dir, "order_history"))
-    clipped = orders.withColumns({name: F.least(name, F.lit(highest)) for name, highest in PLAUSIBLE_MAXIMA.items()})
-    rows = working_table(clipped.select(F.lit(0).alias("group_no"), "label", *FEATURE_NAMES))
-    fit = fit_logistic(rows, FEATURE_NAMES).get(0, LogisticFit(n_rows=0))
+def fit_formula_weights(orders: DataFrame) -> DataFrame:
+    """One row per term, in the feature's own units. Absurd values are clipped so that they don't steer the fit."""
+    clipped = {name: F.least(name, F.lit(highest)) for name, highest in PLAUSIBLE_MAXIMA.items()}
+    rows = training_rows(orders).drop("order_id").withColumns({**clipped, "group_no": F.lit(0)})
+    fit = fit_logistic(working_table(rows), FEATURE_NAMES).get(0, LogisticFit(n_rows=0))
     terms = (
         {"term": term, "weight": fit.weights and fit.weights[i], "n_orders": fit.n_rows, "log_loss": fit.log_loss}
         for i, term in enumerate(["intercept", *FEATURE_NAMES])
     )
-    return from_records(spark, terms, "term string, weight double, n_orders bigint, log_loss double")
+    return from_records(orders.sparkSession, terms, _FORMULA_COLUMNS)
 
 
 @job
-def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each servable model, the `slope` on its margin and the `odds_factor` that best match the outcomes."""
-    models = servable_models(spark, data_dir)
-    orders = training_rows(read_table(spark, data_dir, "order_history"))
-    margins = working_table(orders.select("label", F.array(*map(trees.margin, models.values())).alias("margins")))
-    rows = margins.select("label", F.posexplode("margins").alias("group_no", "margin"))
+def fit_risk_formula(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The intercept and weights of the linear risk formula that fit the real outcomes best."""
+    return fit_formula_weights(Tables(spark, data_dir).orders)
+
+
+def fit_score_corrections(orders: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """Per model, the `slope` on its margin and the `odds_factor` that give the least log loss."""
+    margins = F.array(*map(trees.margin, models.values())).alias("margins")
+    scored = working_table(training_rows(orders).select("label", margins))
+    rows = scored.select("label", F.posexplode("margins").alias("group_no", "margin"))
     losses = dict(rows.groupBy("group_no").agg(F.avg(log_loss(F.col("margin"), F.col("label")))).collect())
-    corrections = (
+    fits = (
         {
             "artifact_path": list(models)[model_no],
             "n_orders": fit.n_rows,
             "slope": fit.weights and fit.weights[1],
-            "odds_factor": fit.weights and math.exp(fit.weights[0]),
+            "intercept": fit.weights and fit.weights[0],
             "log_loss_before": losses[model_no],
             "log_loss_after": fit.log_loss,
         }
         for model_no, fit in fit_logistic(rows, ["margin"]).items()
     )
-    return from_records(spark, corrections, _CALIBRATION_COLUMNS)
+    corrections = from_records(orders.sparkSession, fits, _CALIBRATION_COLUMNS)
+    odds_factor = F.exp("intercept").alias("odds_factor")
+    return corrections.select("artifact_path", "n_orders", "slope", odds_factor, "log_loss_before", "log_loss_after")
+
+
+@job
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correction that makes each servable model's scores match the observed delay rates again."""
+    tables = Tables(spark, data_dir)
+    return fit_score_corrections(tables.orders, servable(tables.all_models()))

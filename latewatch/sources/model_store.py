@@ -8,17 +8,16 @@ replaces the earlier model in one atomic step, and the earlier one stays there f
 import json
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latewatch.model import CANDIDATE_MODEL, CURRENT_MODEL, Model
+from latewatch.model import CURRENT_MODEL, Model
 from latewatch.operators.frames import settings_records
 from latewatch.sources.filesystem import Location
-from latewatch.sources.tables import read_table
 
 _SAVE_NAME = re.compile(r"model-(\d+)\.json")
 
@@ -103,18 +102,5 @@ def serving_model(spark: SparkSession, path: str | None = None, registry: DataFr
     return model if override is None else model.with_metadata(version=override)
 
 
-def stored_models(spark: SparkSession, data_dir: str, paths: Sequence[str] | None = None) -> dict[str, Model]:
-    """`registered_models` of the registry in a data folder."""
-    return registered_models(read_table(spark, data_dir, "model_artifacts"), paths)
-
-
-def servable_models(spark: SparkSession, data_dir: str) -> dict[str, Model]:
-    return {path: model for path, model in stored_models(spark, data_dir).items() if model.is_servable}
-
-
-def current_model(spark: SparkSession, data_dir: str) -> Model:
-    return stored_models(spark, data_dir, [CURRENT_MODEL])[CURRENT_MODEL]
-
-
-def current_and_candidate(spark: SparkSession, data_dir: str) -> dict[str, Model]:
-    return stored_models(spark, data_dir, [CURRENT_MODEL, CANDIDATE_MODEL])
+def servable(models: Mapping[str, Model]) -> dict[str, Model]:
+    return {path: model for path, model in models.items() if model.is_servable}

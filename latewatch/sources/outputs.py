@@ -71,7 +71,8 @@ class ScoringOutputs:
     def outcomes(self) -> DataFrame:
         """Predictions and rejections together, told apart by `outcome`."""
         scored = self.predictions.read().withColumn("outcome", F.lit("scored"))
-        return scored.unionByName(self.quarantine.read().withColumn("outcome", F.lit("rejected")), allowMissingColumns=True)
+        rejected = self.quarantine.read().withColumn("outcome", F.lit("rejected"))
+        return scored.unionByName(rejected, allowMissingColumns=True)
 
     def audit_lines(self) -> DataFrame:
         """The audit log's keys as columns, beside the text of each `log_line`."""
@@ -93,7 +94,9 @@ class AuditStore:
         schema = f"{SCHEMAS['audit_events']}, origin string, log_date date"
         # A line that is sent again can differ from the stored event, even in its day.
         self.events = OutputTable(spark, f"{folder}/events", schema, "event_id", "log_date", key_fixes_partition=False)
-        self.diagnostics = set_aside("diagnostics", "logged_at timestamp, log_level string, logger string, message string")
+        self.diagnostics = set_aside(
+            "diagnostics", "logged_at timestamp, log_level string, logger string, message string"
+        )
         self.quarantine = set_aside("quarantine")
 
     def add_events(self, events: DataFrame, origin: str = "import", batch_id: int | None = None) -> None:

@@ -4,6 +4,7 @@ import secrets
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -21,6 +22,9 @@ JSON_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+# What Spark calls the partition for an empty text. It reads back as null.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class OutputTable:
@@ -56,17 +60,32 @@ class OutputTable:
         return self.spark.read.load(self.path, self.file_format, self.schema, **self._options).select(*self._columns)
 
     def _writer(self, rows: DataFrame, batch_id: int | None = None) -> DataFrameWriter:
-        rows, folders = rows.select(*self._columns), []
-        if self.partition:
-            # This makes few files of a small partition, and adaptive execution splits a large one again.
-            rows, folders = rows.hint("rebalance", self.partition), [self.partition]
+        rows, folders = rows.select(*self._columns), [self.partition] if self.partition else []
         if batch_id is not None:
             rows, folders = rows.withColumn("batch_id", F.lit(batch_id)), [*folders, "batch_id"]
-        return rows.write.format(self.file_format).options(**self._options).partitionBy(folders)
+        writer = rows.write.format(self.file_format).partitionBy(folders)
+        return writer.options(partitionOverwriteMode="dynamic", **self._options)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """This makes few files of a small partition, and adaptive execution splits a large one again."""
+        return rows.select(*self._columns).hint("rebalance", self.partition) if self.partition else rows
 
-    def replace_partitions(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in and keep the others. A failed job changes nothing."""
-        self._writer(rows, batch_id).option("partitionOverwriteMode", "dynamic").save(self.path, mode="overwrite")
+        self._writer(self._gathered(rows)).save(self.path, mode="overwrite")
+
+    def replace_partition(self, value: str, rows: DataFrame) -> None:
+        """Make `rows` the one partition for a text `value`, even if there are none."""
+        table = Location(self.spark, self.path)
+        wanted = f"{self.partition}={value or _EMPTY_VALUE}"
+        before = {name: (table / name).names() for name in table.names() if unquote(name) == wanted}
+        rows = rows.withColumn(self.partition, F.lit(value))
+        self._writer(rows).save(self.path, mode="overwrite")
+        for name, files in before.items():
+            # Without rows for it, Spark has left the partition as it was.
+            if (table / name).names() == files:
+                nothing = from_records(self.spark, [], self.schema).drop(self.partition)
+                nothing.write.save((table / name).path, self.file_format, "overwrite")
 
     def _unknown(self, rows: DataFrame) -> DataFrame:
         """The rows whose key isn't stored. Only stored keys that can match are read."""
@@ -85,9 +104,9 @@ class OutputTable:
         `batch_id`, rows whose key is stored already are left out, and the stored ones stay as they are.
         """
         if batch_id is not None:
-            self.replace_partitions(rows, batch_id)
+            self._writer(self._gathered(rows), batch_id).save(self.path, mode="overwrite")
             return
-        writer = self._writer(rows if self.is_empty() else self._unknown(rows))
+        writer = self._writer(self._gathered(rows if self.is_empty() else self._unknown(rows)))
         # Under an attempt id of its own, this write can't commit the leftovers of one that crashed.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).save(self.path, mode="append")
 

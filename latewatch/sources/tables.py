@@ -1,10 +1,16 @@
 """The input tables: one Parquet file or folder named `<table>.parquet` for each, under one data folder.
 
-The first five are delivered at least once. Whole rows repeat, so every job counts each id once.
+Orders, requests, calls, events and log lines are delivered at least once. Whole rows repeat, so
+every job counts each id once.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
+from latewatch.model import CANDIDATE_MODEL, CURRENT_MODEL, Model
+from latewatch.sources.model_store import registered_models
+
 SCHEMAS = {
     "scoring_requests": """
         intake_id bigint, request_id string, received_at timestamp, source_system string,
@@ -58,5 +64,57 @@ def read_as(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spread_for_parsing(rows) if name == "scoring_requests" else rows
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_as(spark, name, table_path(data_dir, name))
+@dataclass(frozen=True)
+class Tables:
+    """The standard tables in one data folder, and the models in its registry."""
+
+    spark: SparkSession
+    data_dir: str
+
+    def read(self, name: str) -> DataFrame:
+        return read_as(self.spark, name, table_path(self.data_dir, name))
+
+    @property
+    def orders(self) -> DataFrame:
+        return self.read("order_history")
+
+    @property
+    def requests(self) -> DataFrame:
+        return self.read("scoring_requests")
+
+    @property
+    def calls(self) -> DataFrame:
+        return self.read("gateway_calls")
+
+    @property
+    def events(self) -> DataFrame:
+        return self.read("audit_events")
+
+    @property
+    def log_lines(self) -> DataFrame:
+        return self.read("log_lines")
+
+    @property
+    def disputes(self) -> DataFrame:
+        return self.read("score_disputes")
+
+    @property
+    def registry(self) -> DataFrame:
+        return self.read("model_artifacts")
+
+    @property
+    def revisions(self) -> DataFrame:
+        return self.read("service_revisions")
+
+    @property
+    def traffic_changes(self) -> DataFrame:
+        return self.read("traffic_changes")
+
+    def model(self, path: str = CURRENT_MODEL) -> Model:
+        return registered_models(self.registry, [path])[path]
+
+    def current_and_candidate(self) -> dict[str, Model]:
+        return registered_models(self.registry, [CURRENT_MODEL, CANDIDATE_MODEL])
+
+    def all_models(self) -> dict[str, Model]:
+        return registered_models(self.registry)

@@ -11,7 +11,9 @@ from latewatch.streaming.replay import replay
 from latewatch.streaming.runtime import first_deliveries, start_job
 
 
-def start_audit_ingest(lines: DataFrame, folder: str, every: str | None = None, max_delay: str | None = None) -> StreamingQuery:
+def start_audit_ingest(
+    lines: DataFrame, folder: str, every: str | None = None, max_delay: str | None = None
+) -> StreamingQuery:
     """Put each log line once into the `AuditStore` in `folder`."""
     store = AuditStore(lines.sparkSession, folder)
 
@@ -19,13 +21,13 @@ def start_audit_ingest(lines: DataFrame, folder: str, every: str | None = None,
         with cached(parsed):
             store.add_lines(parsed, batch_id)
 
-    return start_job(parse_log_lines(first_deliveries(lines, "event_id", "collected_at", max_delay)), write_batch, folder, every)
+    new_lines = first_deliveries(lines, "event_id", "collected_at", max_delay)
+    return start_job(parse_log_lines(new_lines), write_batch, folder, every)
 
 
 @job
 def audit_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit table that the ingest stream builds from all log lines."""
-    events = AuditStore(spark, replay(spark, data_dir, ["log_lines"], start_audit_ingest)).events.read()
-    return events.select(
-        "event_id", "log_date", "logged_at", "revision", "request_id", "model_version", "input_schema", "prediction.risk_score", "latency_ms"
-    )
+    store = AuditStore(spark, replay(spark, data_dir, ["log_lines"], start_audit_ingest))
+    details = ["request_id", "model_version", "input_schema", "prediction.risk_score", "latency_ms"]
+    return store.events.read().select("event_id", "log_date", "logged_at", "revision", *details)

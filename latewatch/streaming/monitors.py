@@ -42,11 +42,15 @@ def service_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_level_table(spark: SparkSession, folder: str) -> KeyedTable:
-    schema = "hour_start timestamp, revision string, n_calls bigint, n_errors bigint, error_rate double, p50_ms double, p95_ms double"
+    schema = """
+        hour_start timestamp, revision string, n_calls bigint, n_errors bigint, error_rate double,
+        p50_ms double, p95_ms double"""
     return KeyedTable(spark, f"{folder}/service_levels", schema, ["hour_start", "revision"])
 
 
-def start_service_level_monitor(calls: DataFrame, folder: str, every: str | None = None, max_delay: str | None = None) -> StreamingQuery:
+def start_service_level_monitor(
+    calls: DataFrame, folder: str, every: str | None = None, max_delay: str | None = None
+) -> StreamingQuery:
     """Keep each revision's hourly calls, errors and estimated latency percentiles in `service_level_table`."""
     scoring_calls = calls.where(F.col("endpoint") == PREDICT_ENDPOINT).select(
         "call_id", "started_at", "revision", is_error().alias("is_error"), usable_duration("total_ms").alias("ms")
@@ -84,7 +88,9 @@ def rejection_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/rejections", schema, ["window_start", "source_system"])
 
 
-def start_rejection_monitor(requests: DataFrame, folder: str, every: str | None = None, max_delay: str | None = None) -> StreamingQuery:
+def start_rejection_monitor(
+    requests: DataFrame, folder: str, every: str | None = None, max_delay: str | None = None
+) -> StreamingQuery:
     """Keep the sliding hours in which an integration had requests rejected in `rejection_table`."""
     verdicts = validate_requests(requests).select("intake_id", "received_at", "source_system", "is_valid")
     rates = (

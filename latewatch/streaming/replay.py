@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from latewatch.operators.sampling import time_stretch
 from latewatch.sources.filesystem import Location
 from latewatch.sources.scratch import new_folder
-from latewatch.sources.tables import read_table
+from latewatch.sources.tables import Tables
 from latewatch.streaming.runtime import read_feed
 
 N_DELIVERIES = 3
@@ -33,7 +33,7 @@ class Replay:
     """All rows of a table, unchanged, divided into numbered deliveries that reach `stream` one by one."""
 
     def __init__(self, spark: SparkSession, data_dir: str, table: str, delivery_no: Column | None = None) -> None:
-        rows = read_table(spark, data_dir, table)
+        rows = Tables(spark, data_dir).read(table)
         if delivery_no is None:
             delivery_no = _like_a_real_feed(rows, _ARRIVAL_TIMES[table])
         folder = Location(spark, new_folder(spark, "replay"))

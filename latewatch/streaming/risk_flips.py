@@ -18,8 +18,8 @@ from latewatch.operators.ordered import running
 from latewatch.operators.requests import validate_requests
 from latewatch.operators.scoring import predict
 from latewatch.sources.keyed_table import KeyedTable
-from latewatch.sources.model_store import current_model
 from latewatch.sources.sinks import OutputTable
+from latewatch.sources.tables import Tables
 from latewatch.streaming.replay import replay
 from latewatch.streaming.runtime import start_job
 
@@ -60,7 +60,8 @@ def _alert_changes(history: DataFrame, batch_id: int) -> DataFrame:
 def start_risk_flip_alerts(requests: DataFrame, model: Model, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the alerts that `read_alerts` gives up to date. Only the orders in a batch are looked at again."""
     spark = requests.sparkSession
-    history, alerts = OutputTable(spark, f"{folder}/history", f"{_SCORE_COLUMNS}, arrived_in bigint"), _alert_table(spark, folder)
+    history = OutputTable(spark, f"{folder}/history", f"{_SCORE_COLUMNS}, arrived_in bigint")
+    alerts = _alert_table(spark, folder)
 
     def write_batch(scores: DataFrame, batch_id: int) -> None:
         history.add(scores.withColumn("arrived_in", F.lit(batch_id).cast("bigint")), batch_id)
@@ -73,5 +74,5 @@ def start_risk_flip_alerts(requests: DataFrame, model: Model, folder: str, every
 @job
 def risk_flip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that changed their order's risk class, after all requests."""
-    start = partial(start_risk_flip_alerts, model=current_model(spark, data_dir))
+    start = partial(start_risk_flip_alerts, model=Tables(spark, data_dir).model())
     return read_alerts(spark, replay(spark, data_dir, ["scoring_requests"], start))

@@ -22,10 +22,11 @@ from latewatch.operators.frames import from_records
 from latewatch.operators.requests import admit_requests
 from latewatch.operators.sampling import ARMS, CANARY_SHARE, canary_arm_no
 from latewatch.operators.scoring import PREDICTION_FIELDS, broken_rules, predict_routed
-from latewatch.sources.model_store import current_and_candidate, save_model
+from latewatch.sources.model_store import save_model
 from latewatch.sources.outputs import ScoringOutputs
 from latewatch.sources.scratch import cached, new_folder
 from latewatch.sources.sinks import OutputTable
+from latewatch.sources.tables import Tables
 from latewatch.streaming.replay import replay
 from latewatch.streaming.runtime import first_deliveries, start_job
 
@@ -131,7 +132,8 @@ def start_rollout(
         with cached(predict_routed(admitted, models, model_no).withColumn("arm", pick(ARMS, arm_no))) as answered:
             outputs.write_all(answered, batch_id)
             if is_watching:
-                observations.add(_observations(answered.withColumn("latency_ms", trees.routed_latency(models, model_no))), batch_id)
+                timed = answered.withColumn("latency_ms", trees.routed_latency(models, model_no))
+                observations.add(_observations(timed), batch_id)
 
         if is_watching:
             decision = _evidence(observations.read())
@@ -151,7 +153,7 @@ def canary_rollout_control(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The measured latencies differ from run to run, and are only in the decision table itself.
     """
-    current, candidate = current_and_candidate(spark, data_dir).values()
+    current, candidate = Tables(spark, data_dir).current_and_candidate().values()
     serving_path = new_folder(spark, "model")
     save_model(spark, current, serving_path)
     start = partial(start_rollout, stable=current, canary=candidate, serving_path=serving_path)

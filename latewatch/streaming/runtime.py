@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from latewatch.sources.tables import SCHEMAS
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # State grows with the feed. Unless the session says otherwise, it is kept on disk and only its changes are uploaded.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -49,7 +50,11 @@ def _with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
 
 
 def start_job(
-    rows: DataFrame, write_batch: Callable[[DataFrame, int], None], folder: str, every: str | None = None, mode: str = "append"
+    rows: DataFrame,
+    write_batch: Callable[[DataFrame, int], None],
+    folder: str,
+    every: str | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream, or resume it from the checkpoint in `folder`.
 

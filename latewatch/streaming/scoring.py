@@ -10,10 +10,9 @@ from latewatch.catalog import job
 from latewatch.model import Model
 from latewatch.operators.deployments import changes_in_order
 from latewatch.operators.scoring import PREDICTION_FIELDS, answer_requests
-from latewatch.sources.model_store import current_and_candidate, current_model
 from latewatch.sources.outputs import ScoringOutputs
 from latewatch.sources.scratch import cached, new_folder
-from latewatch.sources.tables import read_table
+from latewatch.sources.tables import Tables
 from latewatch.streaming.replay import Replay, replay
 from latewatch.streaming.runtime import first_deliveries, start_job
 
@@ -38,17 +37,20 @@ def start_scoring(
 @job
 def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every request after the scoring stream has seen them all."""
-    folder = replay(spark, data_dir, ["scoring_requests"], partial(start_scoring, model=current_model(spark, data_dir)))
-    return ScoringOutputs(spark, folder).outcomes().select("intake_id", "request_id", "outcome", *PREDICTION_FIELDS)
+    start = partial(start_scoring, model=Tables(spark, data_dir).model())
+    outputs = ScoringOutputs(spark, replay(spark, data_dir, ["scoring_requests"], start))
+    return outputs.outcomes().select("intake_id", "request_id", "outcome", *PREDICTION_FIELDS)
 
 
 @job
 def model_swap_restart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions of a stream that was stopped at the last traffic change and resumed with the candidate model."""
-    changes = changes_in_order(read_table(spark, data_dir, "traffic_changes"))
+    tables, folder = Tables(spark, data_dir), new_folder(spark, "stream")
+    changes = changes_in_order(tables.traffic_changes)
     is_after_release = F.col("received_at") >= changes[-1]["effective_at"] if changes else F.lit(True)
-    feed, folder = Replay(spark, data_dir, "scoring_requests", is_after_release.cast("int")), new_folder(spark, "stream")
-    for delivery_no, model in enumerate(current_and_candidate(spark, data_dir).values()):
+    feed = Replay(spark, data_dir, "scoring_requests", is_after_release.cast("int"))
+    for delivery_no, model in enumerate(tables.current_and_candidate().values()):
         feed.deliver(delivery_no)
         start_scoring(feed.stream, model, folder).awaitTermination()
-    return ScoringOutputs(spark, folder).predictions.read().select("intake_id", "model_version", "risk_score", "delay_risk")
+    predictions = ScoringOutputs(spark, folder).predictions.read()
+    return predictions.select("intake_id", "model_version", "risk_score", "delay_risk")

@@ -84,4 +84,5 @@ def start_unaudited_call_list(
 @job
 def unaudited_calls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served predictions that still have no audit event after all calls and events."""
-    return read_unaudited_calls(spark, replay(spark, data_dir, ["gateway_calls", "audit_events"], start_unaudited_call_list))
+    folder = replay(spark, data_dir, ["gateway_calls", "audit_events"], start_unaudited_call_list)
+    return read_unaudited_calls(spark, folder)

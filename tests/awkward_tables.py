@@ -31,7 +31,16 @@ VALUE_TEXTS = [
     *('"12d"', '"0x10"', '"1_0"', '"１２"', '"inf"', '" -Infinity "', '"NaN"', '"1e999"', '"true"', '"\\t3\\n"', '"~1"'),
     *('":~1"', '"\\u0031"', '"99999999999999999999"', '"1,5"', '"a}b"', "NaN", "01", "1.", "+1", "'1'"),
 ]
-_KEY_TEXTS = ['""', '"note"', '"Order_qty"', '"order_qty "', '"order\\u005fqty"', '"end"', '"freight_lane_risk"', '"ü\\""']
+_KEY_TEXTS = [
+    '""',
+    '"note"',
+    '"Order_qty"',
+    '"order_qty "',
+    '"order\\u005fqty"',
+    '"end"',
+    '"freight_lane_risk"',
+    '"ü\\""',
+]
 
 
 def _instant(rng):
@@ -67,7 +76,11 @@ def _order(rng, row_id):
     features = {name: rng.choice([CALM_ORDER, RISKY_ORDER])[name] for name in FEATURE_NAMES}
     for name in FEATURE_NAMES:
         if rng.random() < 0.05:
-            odd = [0, -5, 1, 2**62, None] if name == "order_qty" else [-0.0, 1.0, -0.1, 999.0, NAN, INFINITY, -INFINITY, None]
+            odd = (
+                [0, -5, 1, 2**62, None]
+                if name == "order_qty"
+                else [-0.0, 1.0, -0.1, 999.0, NAN, INFINITY, -INFINITY, None]
+            )
             features[name] = rng.choice(odd)
     return {
         "order_id": row_id,
@@ -132,10 +145,24 @@ def _event(rng, row_id):
 
 
 def _log_line(rng, row_id):
-    times = ["2025-03-09T23:59:59.999999Z", "2025-03-10T01:00:00+02:00", "2025-03-09T20:30:00.5-05:30", "2024-02-29T00:00:00Z"]
+    times = [
+        "2025-03-09T23:59:59.999999Z",
+        "2025-03-10T01:00:00+02:00",
+        "2025-03-09T20:30:00.5-05:30",
+        "2024-02-29T00:00:00Z",
+    ]
     bad_times = ["2025-02-30T10:00:00Z", "2025-03-10T24:00:00Z", "2025-03-10T10:00:60Z", "2025-03-10 10:00:00Z", 17]
-    bad_times += ["2025-03-10T10:00:00", "2025-03-10T10:00:00.1234567Z", "2025-03-10T10:00:00Z\n", "2025-03-10T10:00:00+25:00"]
-    prediction = {"delay_risk": rng.choice([1, 1.0, 0.5, 2**40, "1", True]), "risk_score": rng.choice([0.25, 7, "0.2"]), "status": 'o"k'}
+    bad_times += [
+        "2025-03-10T10:00:00",
+        "2025-03-10T10:00:00.1234567Z",
+        "2025-03-10T10:00:00Z\n",
+        "2025-03-10T10:00:00+25:00",
+    ]
+    prediction = {
+        "delay_risk": rng.choice([1, 1.0, 0.5, 2**40, "1", True]),
+        "risk_score": rng.choice([0.25, 7, "0.2"]),
+        "status": 'o"k',
+    }
     line = {
         "timestamp": rng.choice(times * 8 + bad_times),
         "level": rng.choice(["INFO"] * 12 + [20]),
@@ -158,12 +185,23 @@ def _log_line(rng, row_id):
 
 
 def _dispute(rng, row_id):
-    return {"dispute_id": row_id, "opened_at": _instant(rng), "request_id": _request_id(rng), "order_id": rng.choice(_ORDER_IDS)}
+    return {
+        "dispute_id": row_id,
+        "opened_at": _instant(rng),
+        "request_id": _request_id(rng),
+        "order_id": rng.choice(_ORDER_IDS),
+    }
 
 
 def write_awkward_tables(small_dir, folder, seed=0):
     rng = random.Random(seed)
-    makers = {"order_history": _order, "scoring_requests": _request, "gateway_calls": _call, "audit_events": _event, "log_lines": _log_line}
+    makers = {
+        "order_history": _order,
+        "scoring_requests": _request,
+        "gateway_calls": _call,
+        "audit_events": _event,
+        "log_lines": _log_line,
+    }
     added = {name: [make(rng, row_id) for row_id in range(1, 700)] for name, make in makers.items()}
     for rows in added.values():
         rows += rng.sample(rows, 100) + rows[:1] * 200

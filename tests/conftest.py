@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from latewatch.session import build_session
-from latewatch.sources.model_store import current_and_candidate
+from latewatch.sources.tables import Tables
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -48,4 +48,4 @@ def awkward_dir(small_dir, tmp_path_factory):
 @pytest.fixture(scope="session")
 def models(spark, small_dir):
     """The current and the candidate model."""
-    return list(current_and_candidate(spark, small_dir).values())
+    return list(Tables(spark, small_dir).current_and_candidate().values())

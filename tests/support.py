@@ -8,8 +8,10 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from latewatch.definitions import with_terms
+from latewatch.catalog import all_jobs
+from latewatch.definitions import WITH_GENERATED_IDS, sql_definitions, with_terms
 from latewatch.operators.frames import from_records
 from latewatch.sources.tables import SCHEMAS, TABLE_NAMES, table_path
 
@@ -92,6 +94,18 @@ def assert_same_rows(actual, expected):
     assert len(actual_rows) == len(expected_rows)
 
 
+def assert_matches_definition(spark, data_dir, name):
+    """Compare a job with its SQL statement, and return the expected rows."""
+    result = all_jobs()[name](spark, data_dir)
+    if name in WITH_GENERATED_IDS:
+        is_generated = F.col("request_id").startswith(F.format_string("req-%d-", "intake_id"))
+        assert result.where(F.col("request_id").isNull()).isEmpty()
+        result = result.withColumn("request_id", F.when(~is_generated, F.col("request_id")))
+    expected = run_sql(data_dir, sql_definitions()[name])
+    assert_same_rows(result, expected)
+    return expected
+
+
 def walk(tree, values):
     """The number of the leaf that one order reaches, step by step."""
     node_no = 0

@@ -29,14 +29,19 @@ def ids_in(table, key="intake_id"):
 
 
 def order_table(spark):
-    orders = [{"order_id": 1, **CALM_ORDER}, {"order_id": 2, **RISKY_ORDER}, {"order_id": 3, **CALM_ORDER, "order_qty": 0}]
+    orders = [
+        {"order_id": 1, **CALM_ORDER},
+        {"order_id": 2, **RISKY_ORDER},
+        {"order_id": 3, **CALM_ORDER, "order_qty": 0},
+    ]
     return spark.createDataFrame([{**order, "vendor_id": 7} for order in orders * 2])
 
 
 def test_each_request_is_answered_once_however_often_the_job_runs(spark, models, tmp_path):
     run_scoring(table_of(spark, "scoring_requests", REQUESTS[1:]), models[0], str(tmp_path))
     outputs = run_scoring(table_of(spark, "scoring_requests", REQUESTS), models[1], str(tmp_path))
-    assert [ids_in(table) for table in (outputs.predictions, outputs.audit_log, outputs.quarantine)] == [[1, 2], [1, 2], [3]]
+    assert ids_in(outputs.predictions) == ids_in(outputs.audit_log) == [1, 2]
+    assert ids_in(outputs.quarantine) == [3]
     calm, risky = sorted(outputs.predictions.read().collect())
     assert (calm.delay_risk, calm.confidence, calm.model_version) == (0, 1 - calm.risk_score, models[1].version)
     assert (risky.delay_risk, risky.confidence, risky.model_version) == (1, risky.risk_score, models[0].version)
@@ -47,7 +52,11 @@ def test_each_request_is_answered_once_however_often_the_job_runs(spark, models,
 
 def test_the_audit_log_is_one_plain_json_line_per_prediction_in_a_folder_per_day(spark, models, tmp_path):
     run_scoring(table_of(spark, "scoring_requests", REQUESTS), models[0], str(tmp_path))
-    (text,) = [line for path in (tmp_path / "audit_log/log_date=2025-03-10").glob("*.json") for line in path.read_text().splitlines()]
+    (text,) = [
+        line
+        for path in (tmp_path / "audit_log/log_date=2025-03-10").glob("*.json")
+        for line in path.read_text().splitlines()
+    ]
     line = json.loads(text)
     assert datetime.fromisoformat(line.pop("timestamp")) == NOON + timedelta(microseconds=1)
     assert set(line.pop("prediction")) == {"delay_risk", "risk_score", "confidence", "model_version"}
@@ -81,7 +90,8 @@ def test_the_status_has_no_last_prediction_before_the_first(spark, models, tmp_p
 def test_each_canary_row_is_scored_by_the_model_of_its_arm(spark, awkward_dir):
     expected = ask(
         awkward_dir,
-        """SELECT intake_id, if(artifact_path = 'model/current', 'stable', 'canary') AS arm, model_version, risk_score AS exact
+        """SELECT intake_id, if(artifact_path = 'model/current', 'stable', 'canary') AS arm,
+                  model_version, risk_score AS exact
            FROM request_scores WHERE artifact_path IN ('model/current', 'model/candidate')""",
     )
     rows = canary_split(spark, awkward_dir).toPandas().merge(expected)
@@ -100,6 +110,14 @@ def test_publishing_replaces_only_its_own_version(spark, models, tmp_path):
     assert reasons == [(3, ["greater_than_equal"])] * 2
 
 
+def test_a_rerun_on_mended_orders_empties_the_quarantine(spark, models, tmp_path):
+    model = models[0].with_metadata(version="1.0/β 50%+x")
+    for orders in (order_table(spark), order_table(spark).where("order_qty > 0")):
+        published = publish_order_scores(orders, model, str(tmp_path))
+    assert [row.model_version for row in published.collect()] == [model.version] * 2
+    assert spark.read.parquet(f"{tmp_path}/quarantine").isEmpty()
+
+
 def test_unsound_predictions_are_not_published(spark, models, tmp_path):
     published = publish_order_scores(order_table(spark), models[0], str(tmp_path)).collect()
     with pytest.raises(Exception, match="bad_score"):

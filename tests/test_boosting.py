@@ -13,7 +13,7 @@ from latewatch.model import Model, Node, leaf_paths
 from latewatch.operators.boosting import Settings, SingleLabelError, fit_model, fit_models
 from latewatch.plans.training.jobs import fit_classifier, run_leaf_refresh
 from latewatch.sources.model_store import load_model
-from latewatch.sources.tables import read_table
+from latewatch.sources.tables import Tables
 from tests.support import CALM_ORDER, ask, sigmoid, slow_margins, walk
 
 
@@ -93,7 +93,7 @@ def test_fitting_needs_both_labels(spark, kept):
 
 def test_refreshed_leaves_are_damped_newton_steps_on_the_old_splits(spark, awkward_dir, models, tmp_path):
     current, orders = models[0], ask(awkward_dir, "SELECT * FROM labelled_orders")
-    rows = run_leaf_refresh(read_table(spark, awkward_dir, "order_history"), current, str(tmp_path)).collect()
+    rows = run_leaf_refresh(Tables(spark, awkward_dir).orders, current, str(tmp_path)).collect()
     found = {(row.tree_no, row.node_no): row for row in rows}
     labels = orders.label.to_numpy()
     margins = np.full(len(labels), math.log(labels.sum() / (1 - labels).sum()))

@@ -1,30 +1,27 @@
 """Every job with an exact result returns what its SQL statement says."""
 
 import pytest
-from pyspark.sql import functions as F
 
-from latewatch.catalog import all_jobs
 from latewatch.definitions import sql_definitions
 from latewatch.operators import joins
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_matches_definition, write_tables
 
-DEFINITIONS = sql_definitions()
-WITH_GENERATED_IDS = {"score_requests", "score_requests_stream"}
 
-
-def assert_matches_definition(spark, data_dir, name):
-    result = all_jobs()[name](spark, data_dir)
-    if name in WITH_GENERATED_IDS:
-        is_generated = F.col("request_id").startswith(F.format_string("req-%d-", "intake_id"))
-        assert result.where(F.col("request_id").isNull()).isEmpty()
-        result = result.withColumn("request_id", F.when(~is_generated, F.col("request_id")))
-    expected = run_sql(data_dir, DEFINITIONS[name])
-    assert_same_rows(result, expected)
-    return expected
-
-
-@pytest.mark.parametrize("name", DEFINITIONS)
+@pytest.mark.parametrize("name", sql_definitions())
 def test_job_matches_its_definition_on_awkward_tables(spark, awkward_dir, monkeypatch, name):
     # Any key that turns up in the sample counts as hot, so both sides of every skew-proof join get rows.
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
     assert assert_matches_definition(spark, awkward_dir, name).num_rows > 0
+
+
+@pytest.fixture(scope="module")
+def empty_dir(small_dir, tmp_path_factory):
+    growing = ["order_history", "scoring_requests", "gateway_calls", "audit_events", "log_lines", "score_disputes"]
+    return write_tables(small_dir, tmp_path_factory.mktemp("empty"), **dict.fromkeys(growing, ()))
+
+
+@pytest.mark.parametrize(
+    "name", ["score_requests", "threshold_sweep", "partial_dependence", "model_store_roundtrip", "canary_scorecard"]
+)
+def test_job_matches_its_definition_on_empty_tables(spark, empty_dir, name):
+    assert_matches_definition(spark, empty_dir, name)

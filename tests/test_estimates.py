@@ -48,7 +48,9 @@ def test_the_auc_gain_interval_matches_a_paired_bootstrap(spark, awkward_dir, mo
     gains = [pairwise_auc(candidate[i], labels[i]) - pairwise_auc(current[i], labels[i]) for i in resamples]
     low, high = np.quantile(gains, [0.025, 0.975])
     row = auc_gain_interval(spark, awkward_dir).first()
-    assert row[:3] == pytest.approx((len(labels), pairwise_auc(current, labels), pairwise_auc(candidate, labels)), abs=1e-12)
+    assert row[:3] == pytest.approx(
+        (len(labels), pairwise_auc(current, labels), pairwise_auc(candidate, labels)), abs=1e-12
+    )
     assert (row.gain_low, row.gain_high) == pytest.approx((low, high), abs=(high - low) / 10)
 
 
@@ -68,10 +70,12 @@ def test_rollups_cover_every_week_and_all_time(spark, awkward_dir):
     exact = ask(
         awkward_dir,
         """SELECT model_version, date_trunc('week', logged_at)::DATE AS week_start, count(*) AS n,
-                  count(DISTINCT request_id) AS n_ids, list(latency_ms) FILTER (isfinite(latency_ms) AND latency_ms >= 0) AS ms
+                  count(DISTINCT request_id) AS n_ids,
+                  list(latency_ms) FILTER (isfinite(latency_ms) AND latency_ms >= 0) AS ms
            FROM prediction_events WHERE model_version IS NOT NULL GROUP BY model_version, ROLLUP (week_start)""",
     )
-    for row in audit_rollup_approx(spark, awkward_dir).toPandas().merge(exact, how="outer", validate="1:1").itertuples():
+    found = audit_rollup_approx(spark, awkward_dir).toPandas()
+    for row in found.merge(exact, how="outer", validate="1:1").itertuples():
         assert (row.n_events, row.n_request_ids) == (row.n, pytest.approx(row.n_ids, rel=0.01))
         assert_near_quantile(row.p50_ms, row.ms, 0.5, 0.005)
         assert_near_quantile(row.p99_ms, row.ms, 0.99, 0.005)
@@ -96,7 +100,8 @@ def test_daily_summaries_stay_small_and_accurate_on_many_events(spark, tmp_path)
 def test_streamed_service_levels_count_exactly_and_estimate_closely(spark, awkward_dir):
     exact = ask(
         awkward_dir,
-        """SELECT date_trunc('hour', started_at) AS hour_start, revision, count(*) AS n, count(*) FILTER (http_status >= 400) AS bad,
+        """SELECT date_trunc('hour', started_at) AS hour_start, revision, count(*) AS n,
+                  count(*) FILTER (http_status >= 400) AS bad,
                   list(total_ms) FILTER (isfinite(total_ms) AND total_ms >= 0) AS ms
            FROM calls WHERE endpoint = '/predict' GROUP BY ALL""",
     )

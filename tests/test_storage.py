@@ -9,18 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from latewatch.sources.keyed_table import KeyedTable
-from latewatch.sources.model_store import (
-    ModelNotFoundError,
-    load_model,
-    roll_back_model,
-    save_model,
-    serving_model,
-    stored_models,
-)
+from latewatch.sources.model_store import ModelNotFoundError, load_model, roll_back_model, save_model, serving_model
 from latewatch.sources.request_files import read_request_files, write_request_files
 from latewatch.sources.scratch import shared_folder
 from latewatch.sources.sinks import OutputTable
-from latewatch.sources.tables import read_table
+from latewatch.sources.tables import Tables
 from tests.support import assert_same_rows
 
 SCHEMA = "id int, value string, day date"
@@ -32,7 +25,7 @@ def contents(table):
 
 
 def test_every_stored_model_survives_a_save_unchanged(spark, small_dir, tmp_path):
-    for model in stored_models(spark, small_dir).values():
+    for model in Tables(spark, small_dir).all_models().values():
         save_model(spark, model, str(tmp_path))
         assert load_model(spark, str(tmp_path)) == model
 
@@ -52,11 +45,13 @@ def test_a_missing_model_is_named(spark, small_dir, tmp_path):
     with pytest.raises(ModelNotFoundError, match="nowhere"):
         load_model(spark, f"{tmp_path}/nowhere")
     with pytest.raises(ModelNotFoundError, match="model/nowhere"):
-        stored_models(spark, small_dir, ["model/nowhere"])
+        Tables(spark, small_dir).model("model/nowhere")
 
 
-def test_the_serving_model_comes_from_argument_then_variable_then_default(spark, small_dir, models, tmp_path, monkeypatch):
-    registry = read_table(spark, small_dir, "model_artifacts")
+def test_the_serving_model_comes_from_argument_then_variable_then_default(
+    spark, small_dir, models, tmp_path, monkeypatch
+):
+    registry = Tables(spark, small_dir).registry
     save_model(spark, models[0].with_metadata(version="from a folder"), str(tmp_path))
     assert serving_model(spark, registry=registry) == models[0]
     monkeypatch.setenv("MODEL_PATH", "model/candidate")
@@ -68,7 +63,7 @@ def test_the_serving_model_comes_from_argument_then_variable_then_default(spark,
 
 
 def test_request_files_lose_nothing(spark, awkward_dir, tmp_path):
-    requests = read_table(spark, awkward_dir, "scoring_requests")
+    requests = Tables(spark, awkward_dir).requests
     write_request_files(requests, f"{tmp_path}/files")
     assert_same_rows(read_request_files(spark, f"{tmp_path}/files"), requests.toArrow())
 

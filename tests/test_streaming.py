@@ -97,7 +97,8 @@ def test_a_late_request_adds_and_withdraws_alerts(spark, models, tmp_path, monke
 
 
 def test_a_call_is_listed_until_its_event_comes_whichever_is_first(spark, tmp_path):
-    calls, events, folder = Feed(spark, tmp_path, "gateway_calls"), Feed(spark, tmp_path, "audit_events"), f"{tmp_path}/job"
+    calls, events = Feed(spark, tmp_path, "gateway_calls"), Feed(spark, tmp_path, "audit_events")
+    folder = f"{tmp_path}/job"
     last_second_of_a_week = NOON - timedelta(hours=12, seconds=1)
 
     def call(call_id):
@@ -123,7 +124,9 @@ def test_a_call_is_listed_until_its_event_comes_whichever_is_first(spark, tmp_pa
 
 
 @pytest.mark.parametrize(("margin_shift", "state", "final_percent"), [(0.0, PROMOTED, 100), (6.0, ROLLED_BACK, 0)])
-def test_a_rollout_promotes_a_sound_canary_and_drops_a_shifted_one(spark, models, tmp_path, margin_shift, state, final_percent):
+def test_a_rollout_promotes_a_sound_canary_and_drops_a_shifted_one(
+    spark, models, tmp_path, margin_shift, state, final_percent
+):
     feed, folder, serving_path = Feed(spark, tmp_path, "scoring_requests"), f"{tmp_path}/job", f"{tmp_path}/model"
     stable = models[0]
     canary = replace(stable, base_margin=stable.base_margin + margin_shift).with_metadata(version="next")

@@ -19,13 +19,14 @@ from latewatch.plans.training.experiments import (
 from latewatch.plans.training.jobs import run_retraining, run_training, train_on_synthetic_orders, train_publish_score
 from latewatch.plans.training.linear_fits import PLAUSIBLE_MAXIMA, fit_risk_formula, recalibrate_scores
 from latewatch.sources.model_store import load_model, roll_back_model, save_model
-from latewatch.sources.tables import read_table
+from latewatch.sources.scratch import materialize
+from latewatch.sources.tables import Tables
 from tests.support import ask, pairwise_auc, sigmoid, slow_margins
 
 
 @pytest.fixture(scope="module")
 def history(spark, medium_dir):
-    return read_table(spark, medium_dir, "order_history")
+    return Tables(spark, medium_dir).orders
 
 
 @pytest.fixture(scope="module")
@@ -71,12 +72,14 @@ def test_cross_validation_has_even_folds_and_reports_each(spark, history, labell
     sizes = scores.groupby(["label", "fold_no"]).size().unstack()
     assert list(sizes.columns) == [0, 1, 2, 3, 4] and (sizes.max(axis=1) - sizes.min(axis=1) <= 1).all()
     reported = {row.fold_no: row.auc for row in spark.read.parquet(f"{tmp_path}/fold_metrics").collect()}
-    assert reported == pytest.approx({no: pairwise_auc(fold.risk_score, fold.label) for no, fold in scores.groupby("fold_no")})
+    assert reported == pytest.approx(
+        {no: pairwise_auc(fold.risk_score, fold.label) for no, fold in scores.groupby("fold_no")}
+    )
     assert min(reported.values()) > 0.87
 
 
 def test_cross_validation_cannot_predict_random_labels(spark, small_dir, tmp_path):
-    orders = read_table(spark, small_dir, "order_history").withColumn("label", (F.xxhash64("order_id") > 0).cast("int"))
+    orders = Tables(spark, small_dir).orders.withColumn("label", (F.xxhash64("order_id") > 0).cast("int"))
     scores = run_cross_validation(orders, str(tmp_path), settings=Settings(n_trees=20, max_depth=5)).toPandas()
     assert pairwise_auc(scores.risk_score, scores.label) == pytest.approx(0.5, abs=0.08)
 
@@ -87,7 +90,11 @@ def test_tuning_saves_the_setting_with_the_highest_auc(spark, history, tmp_path)
     (best,) = [row for row in rows if row.is_best]
     assert best.auc == max(row.auc for row in rows) > 0.87 and min(row.auc for row in rows) > 0.8
     saved = load_model(spark, str(tmp_path))
-    assert (len(saved.trees), saved.metadata.settings["max_depth"], saved.metadata.auc) == (best.n_trees, best.max_depth, best.auc)
+    assert (len(saved.trees), saved.metadata.settings["max_depth"], saved.metadata.auc) == (
+        best.n_trees,
+        best.max_depth,
+        best.auc,
+    )
 
 
 def test_the_backtest_trains_only_on_what_was_known(spark, medium_dir, labelled):
@@ -97,7 +104,10 @@ def test_the_backtest_trains_only_on_what_was_known(spark, medium_dir, labelled)
     for row in rows.itertuples():
         start = np.datetime64(row.month_start)
         tested = labelled[months == start]
-        assert (row.n_train, row.n_test) == (((labelled.ordered_at < start) & (labelled.closed_at < start)).sum(), len(tested))
+        assert (row.n_train, row.n_test) == (
+            ((labelled.ordered_at < start) & (labelled.closed_at < start)).sum(),
+            len(tested),
+        )
         assert row.stored_auc == pytest.approx(pairwise_auc(tested.risk_score, tested.label))
         assert row.retrained_auc > row.stored_auc - 0.05
 
@@ -109,11 +119,15 @@ def test_more_history_gives_a_better_model(spark, medium_dir, labelled):
 
 
 @pytest.mark.parametrize(("serving_trees", "challenger_trees", "promoted"), [(2, 30, True), (100, 2, False)])
-def test_only_a_better_challenger_is_promoted(spark, history, labelled, models, tmp_path, serving_trees, challenger_trees, promoted):
+def test_only_a_better_challenger_is_promoted(
+    spark, history, labelled, models, tmp_path, serving_trees, challenger_trees, promoted
+):
     serving_path, challenger_path = f"{tmp_path}/serving", f"{tmp_path}/challenger"
     serving = models[0].first_trees(serving_trees)
     save_model(spark, serving, serving_path)
-    (verdict,) = run_retraining(history, serving_path, challenger_path, "next", Settings(challenger_trees)).toArrow().to_pylist()
+    (verdict,) = (
+        run_retraining(history, serving_path, challenger_path, "next", Settings(challenger_trees)).toArrow().to_pylist()
+    )
 
     dated = labelled.dropna(subset="ordered_at")
     holdout = dated.tail(math.ceil(len(dated) / 5))
@@ -122,7 +136,9 @@ def test_only_a_better_challenger_is_promoted(spark, history, labelled, models,
         "n_test": len(holdout),
         "holdout_from": holdout.ordered_at.min().tz_localize(UTC),
         "current_auc": pytest.approx(pairwise_auc(slow_margins(serving, holdout), holdout.label)),
-        "challenger_auc": pytest.approx(pairwise_auc(slow_margins(load_model(spark, challenger_path), holdout), holdout.label)),
+        "challenger_auc": pytest.approx(
+            pairwise_auc(slow_margins(load_model(spark, challenger_path), holdout), holdout.label)
+        ),
         "promoted": promoted,
         "serving_version": "next" if promoted else serving.version,
     }
@@ -147,7 +163,9 @@ def test_recalibration_has_no_gradient_left(spark, small_dir):
         row, margins = rows[path], np.log(own.risk_score / (1 - own.risk_score))
         misses = own.label - sigmoid(row.slope * margins + math.log(row.odds_factor))
         assert (misses.mean(), (misses * margins).mean()) == pytest.approx((0, 0), abs=1e-10)
-        assert row.log_loss_after <= row.log_loss_before == pytest.approx(np.mean(np.logaddexp(0, margins) - own.label * margins))
+        assert row.log_loss_after <= row.log_loss_before == pytest.approx(
+            np.mean(np.logaddexp(0, margins) - own.label * margins)
+        )
 
 
 def test_logistic_fits_say_when_there_is_no_single_finite_minimum(spark):
@@ -160,6 +178,7 @@ def test_logistic_fits_say_when_there_is_no_single_finite_minimum(spark):
         "separable but for ties": [(0, 0, 0), (1, 0, 0), (1, 0, 1), (1, 1, 0), (1, 1, 1), (2, 1, 1)],
     }
     records = [(no, float(a), float(b), label) for no, rows in enumerate(groups.values()) for a, b, label in rows]
-    fits = fit_logistic(spark.createDataFrame(records, "group_no int, a double, b double, label int").checkpoint(), ["a", "b"])
+    table = spark.createDataFrame(records, "group_no int, a double, b double, label int")
+    fits = fit_logistic(materialize(table), ["a", "b"])
     assert fits[0].weights == pytest.approx((0, math.log(2), 0), abs=1e-9)
     assert [fits[no].weights for no in range(1, len(groups))] == [None] * 5

@@ -13,7 +13,7 @@ from latewatch.functions import strict_json
 from latewatch.operators.log_lines import parse_log_lines
 from latewatch.operators.orders import valid_orders
 from latewatch.operators.requests import ERROR_MESSAGES, admit_requests, assign_request_ids
-from latewatch.sources.tables import read_table
+from latewatch.sources.tables import Tables
 from tests.awkward_tables import VALUE_TEXTS, awkward_payload
 from tests.support import CALM_ORDER, NOON, request, table_of, write_tables
 
@@ -161,7 +161,9 @@ def test_no_text_can_pass_for_a_complete_object(spark):
 def test_only_a_null_request_id_is_replaced_and_always_by_the_same_new_one(spark):
     given = ["a", "a", "", None, None]
     requests = table_of(spark, "scoring_requests", [request(i, request_id=text) for i, text in enumerate(given)])
-    first, again = (assign_request_ids(rows).orderBy("intake_id").collect() for rows in (requests, requests.repartition(3)))
+    first, again = (
+        assign_request_ids(rows).orderBy("intake_id").collect() for rows in (requests, requests.repartition(3))
+    )
     assert first == again
     assert [row.id_generated for row in first] == [False, False, False, True, True]
     assert [row.request_id for row in first[:3]] == given[:3]
@@ -171,7 +173,7 @@ def test_only_a_null_request_id_is_replaced_and_always_by_the_same_new_one(spark
 def test_negative_zero_survives_the_filters_that_reach_parquet(spark, small_dir, tmp_path):
     orders = [{"order_id": i, **CALM_ORDER, "days_until_due": -0.0} for i in range(50)]
     data_dir = write_tables(small_dir, tmp_path, order_history=orders)
-    assert valid_orders(read_table(spark, data_dir, "order_history")).count() == 50
+    assert valid_orders(Tables(spark, data_dir).orders).count() == 50
 
 
 def test_log_times_apply_any_real_offset(spark):
