@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from latewatch.sources.tables import SCHEMAS
 
+_STARTING = Lock()
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -71,5 +73,8 @@ def start_job(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write_adaptively)
-    with _with_settings(spark, {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}):
-        return writer.start(checkpointLocation=f"{folder}/checkpoint")
+    # A query copies the session's settings as it starts, so they are changed for that moment only.
+    with _STARTING:
+        state_settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        with _with_settings(spark, state_settings):
+            return writer.start(checkpointLocation=f"{folder}/checkpoint")

@@ -1,5 +1,7 @@
 """Every job with an exact result returns what its SQL statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from latewatch.definitions import sql_definitions
@@ -7,11 +9,20 @@ from latewatch.operators import joins
 from tests.support import assert_matches_definition, write_tables
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir):
+    """The selected comparisons, running a few at a time, since one small job leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        # Any key that turns up in the sample counts as hot, so both sides of every skew-proof join get rows.
+        patch.setattr(joins, "HOT_KEY_ROWS", 1)
+        yield {name: pool.submit(assert_matches_definition, spark, awkward_dir, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sql_definitions())
-def test_job_matches_its_definition_on_awkward_tables(spark, awkward_dir, monkeypatch, name):
-    # Any key that turns up in the sample counts as hot, so both sides of every skew-proof join get rows.
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
-    assert assert_matches_definition(spark, awkward_dir, name).num_rows > 0
+def test_job_matches_its_definition_on_awkward_tables(comparisons, name):
+    assert comparisons[name].result().num_rows > 0
 
 
 @pytest.fixture(scope="module")
