@@ -91,6 +91,8 @@ def merge_logs(spark: SparkSession, options: Namespace) -> None:
 def run(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Run any job of the catalog on a folder of the standard tables."""
     result = all_jobs()[options.job](spark, options.data_dir)
+    if options.sort_by:
+        result = result.orderBy(options.sort_by)
     if options.save_to is None:
         return result
     result.write.parquet(options.save_to)
@@ -112,6 +114,7 @@ _OPTIONS = {
     "--every": {"help": "time between batches, such as '1 minute' (default: work off what has landed and stop)"},
     "--max-delay": {"help": "how late a request can be, such as '7 days' (default: no bound)"},
     "--data-dir": {"required": True, "help": "folder of the standard tables"},
+    "--sort-by": {"action": "append", "metavar": "COLUMN", "help": "column to sort the result by; can be repeated"},
     "--save-to": {"help": "new folder for the result as Parquet (default: show its first rows)"},
 }
 
@@ -126,7 +129,7 @@ _COMMANDS = {
     status: "--output --model-path --registry",
     load_requests: "--requests --output",
     merge_logs: "--lines --output",
-    run: "--data-dir --save-to",
+    run: "--data-dir --sort-by --save-to",
 }
 
 

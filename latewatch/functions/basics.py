@@ -39,6 +39,11 @@ def is_among(expression: str, numbers: Iterable[int]) -> Column:
     return F.expr(f"{expression} in ({literals})" if literals else "false")
 
 
+def record(fields: Mapping[str, Any]) -> Column:
+    """A struct of columns or constants."""
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+
 def pick(constants: Sequence[Any], index: Column) -> Column:
     """`constants[index]`; null for a null index."""
     return F.get(F.array(*map(F.lit, constants)), index)

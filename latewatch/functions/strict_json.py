@@ -2,7 +2,7 @@
 
 `from_json` alone is too forgiving for validation: it ignores text after the first value, and
 read as strings, `12` and `"12"` look alike. So every string and every member's number is first
-tagged in place, and the text is then parsed once into a map of *tokens*:
+tagged in place, and the text is then parsed once into *tokens*:
 
     JSON      "12"    12     true    null    {"a": 1}          [1]
     token     ~12     :~12   true    NULL    {"~a":":~1"}      [1]
@@ -37,21 +37,40 @@ _RFC_8259 = {
 }
 
 
-def parse_object(text: Column) -> Column:
-    """The members of `text` as tokens, or null unless it is exactly one JSON object by RFC 8259."""
+def _parse(text: Column, object_type: str) -> Column:
     tagged = F.regexp_replace(text, f"{_STRING}|{_MEMBER_NUMBER}", f'$2"$2{_STRING_TAG}$1$3"')
-    parsed = F.from_json(
-        F.concat(F.lit('{"items":['), tagged, F.lit(f',{{"{_END_MARK}":null}}]}}')),
-        "items array<map<string, string>>, fault string",
-        _RFC_8259,
-    )
+    wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(f',{{"{_END_MARK}":""}}]}}'))
 
     def sole_object(result: Column) -> Column:
         items = result["items"]
-        complete = result["fault"].isNull() & (F.size(items) == 2) & F.map_contains_key(F.get(items, 1), _END_MARK)
-        return F.when(complete, F.get(items, 0))
+        is_complete = result["fault"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END_MARK].isNotNull()
+        return F.when(is_complete, F.get(items, 0))
+
+    return let(F.from_json(wrapped, f"items array<{object_type}>, fault string", _RFC_8259), sole_object)
+
+
+def parse_object(text: Column) -> Column:
+    """All *members* of `text` as a map of tokens, or null unless it is exactly one JSON object by RFC 8259."""
+    return _parse(text, "map<string, string>")
+
+
+def _struct_of(keys: Sequence[str]) -> str:
+    return f"struct<{', '.join(f'`{_STRING_TAG}{key}` string' for key in keys)}, `{_END_MARK}` string>"
+
 
-    return let(parsed, sole_object)
+def parse_fields(text: Column, keys: Sequence[str]) -> Column:
+    """A cheaper `parse_object` for when only known `keys` matter. Its tokens are read with `field`."""
+    return _parse(text, _struct_of(keys))
+
+
+def nested_fields(token: Column, keys: Sequence[str]) -> Column:
+    """`parse_fields` of a token that is an object; null for any other type."""
+    return F.when(token.startswith("{"), F.from_json(token, _struct_of(keys), _RFC_8259))
+
+
+def field(fields: Column, key: str) -> Column:
+    """The token under `key`: the last one if the key repeats, and null if it is absent."""
+    return fields[_STRING_TAG + key]
 
 
 def object_pattern(value_patterns: Mapping[str, str]) -> str:
@@ -76,7 +95,7 @@ def other_keys(members: Column, known: Sequence[str]) -> Column:
 
 
 def member(members: Column, key: Column | str) -> Column:
-    """The token under `key`: the last one if the key repeats, and null if it is absent."""
+    """`field` for the result of `parse_object`, in which a repeated key has an entry for each time."""
     from_end = F.array_position(F.reverse(F.map_keys(members)), _tagged_key(key)).cast("int")
     return F.get(F.map_values(members), F.size(members) - from_end)
 
@@ -112,11 +131,6 @@ def number_value(token: Column) -> Column:
     return number_text(token).cast("double")
 
 
-def object_value(token: Column) -> Column:
-    """The members of a nested object; null for any other type."""
-    return F.when(token.startswith("{"), F.from_json(token, "map<string, string>"))
-
-
 def display_text(token: Column) -> Column:
     """A value of any type as a person would want to read it in an error report."""
     nested = F.regexp_replace(token, rf'"{_NUMBER_TAG}([^"]*+)"|("){_STRING_TAG}((?:[^"\\]++|\\.)*+")', "$1$2$3")

@@ -162,15 +162,3 @@ def contributions(model: Model) -> Column:
         return _to_lists(forest.learning_rate * totals)
 
     return tree_contributions(*model.features)
-
-
-def leaf_combination(model: Model) -> Column:
-    """The row's leaf slots in all of the model's trees as one number, which `numpy.unravel_index` takes apart."""
-    forest = Forest(model)
-    shape = [len(values) for values in forest.values]
-
-    @F.arrow_udf("long")
-    def tree_leaves(*columns: pa.Array) -> pa.Array:
-        return pa.array(np.ravel_multi_index(forest.slots(to_vectors(columns)), shape))
-
-    return tree_leaves(*model.features)

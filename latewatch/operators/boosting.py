@@ -2,36 +2,29 @@
 
 MLlib's booster neither starts from the class prior nor takes Newton steps at the leaves, as the
 stored models do, and it reads the data once per tree level: 300 times for a default model. Here
-one pass serves about ten trees.
-
-A pass groups the orders into a fixed number of *cells* that none of its trees can split. Every
-order of a cell then has its margin moved by the same amount, so all that those trees need is the
-cell's summed error as a function of that shift. The function is smooth: its values at twenty
-Chebyshev points give it, and its slope, to about ten digits. Executors add up those values over
-all orders. Only the totals come back: at most 2 * 5**6 rows per model, whatever the table's size.
+one pass of `sum_cells` serves about ten trees, which share its candidate thresholds. Their splits
+and leaves are those of all orders, and at most 2 * 5**6 totals per model leave the executors.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from numpy.polynomial import chebyshev
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.features import FEATURE_NAMES
-from latewatch.functions import trees
+from latewatch.functions.trees import Forest
 from latewatch.model import Model, Node, Tree, leaf_paths
+from latewatch.operators.cell_sums import Cells, Grid, sum_cells
 
 _TREES_PER_PASS = 10
 _THRESHOLDS_PER_PASS = 4
-_GRID = (_THRESHOLDS_PER_PASS + 1,) * len(FEATURE_NAMES)
-_MOST_LEAF_COMBINATIONS = 2**18
-_LARGEST_SHIFT = 1.6
-_POINTS = chebyshev.chebpts1(20)
-_VALUES_TO_SERIES = np.linalg.inv(chebyshev.chebvander(_POINTS, len(_POINTS) - 1))
+_GRID_SHAPE = (_THRESHOLDS_PER_PASS + 1,) * len(FEATURE_NAMES)
+_MOST_LEAF_COMBINATIONS = 2**16
 _GOLDEN_RATIO = (math.sqrt(5) - 1) / 2
 
 
@@ -49,41 +42,6 @@ class Settings:
 DEFAULT_SETTINGS = Settings()
 
 
-def _sum_cells(rows: DataFrame, model_no: Column, cell: Column, margin: Column) -> pd.DataFrame:
-    """Per model, cell and label: the orders, and their probabilities of the wrong label at each shift."""
-    odds = rows.select(
-        model_no.alias("model_no"), cell.alias("cell"), "label", F.exp((2 * F.col("label") - 1) * margin).alias("odds")
-    )
-    factors = np.exp(-_LARGEST_SHIFT * _POINTS).tolist()
-    errors = (F.expr(f"sum(1 / (1 + odds * {factor!r}D)) as error_{i}") for i, factor in enumerate(factors))
-    sums = odds.groupBy("model_no", "cell", "label").agg(F.count("*").alias("n_orders"), *errors)
-    return sums.toArrow().to_pandas().sort_values(["model_no", "cell", "label"])
-
-
-class _Cells:
-    """One model's cell totals, and how far this pass's trees have shifted each cell's margins."""
-
-    def __init__(self, sums: pd.DataFrame, shape: Sequence[int]) -> None:
-        self.coordinates = np.array(np.unravel_index(sums["cell"].to_numpy(), shape))
-        self.n_orders = sums["n_orders"].to_numpy(dtype=np.float64)
-        self.shift = np.zeros(len(sums))
-        self._sign = 2.0 * sums["label"].to_numpy() - 1
-        self._error = _VALUES_TO_SERIES @ sums.filter(like="error_").to_numpy().T
-        self._slope = chebyshev.chebder(self._error) / _LARGEST_SHIFT
-
-    @property
-    def is_spent(self) -> bool:
-        """Whether a cell has moved beyond the shifts that were summed."""
-        return np.abs(self.shift).max() > _LARGEST_SHIFT
-
-    def gradients(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each cell's sums of label - p and of p * (1 - p), at its present shift."""
-        basis = chebyshev.chebvander(-self._sign * self.shift / _LARGEST_SHIFT, len(_POINTS) - 1).T
-        error = np.einsum("ij,ij->j", basis, self._error)
-        slope = np.einsum("ij,ij->j", basis[:-1], self._slope)
-        return self._sign * error, np.where(slope > 1e-13 * error, slope, 0.0)
-
-
 def _best_split(bins: np.ndarray, n_orders: np.ndarray, residuals: np.ndarray) -> tuple[int, int] | None:
     """The feature and last left bin that leave the least squared error; None if no split has two sides."""
     n_left, sum_left = (
@@ -100,7 +58,7 @@ def _best_split(bins: np.ndarray, n_orders: np.ndarray, residuals: np.ndarray) -
     return int(feature_no), int(last_left)
 
 
-def _grow_tree(cells: _Cells, thresholds: np.ndarray, settings: Settings) -> Tree:
+def _grow_tree(cells: Cells, thresholds: np.ndarray, settings: Settings) -> Tree:
     """Grow the next tree greedily and shift the cells by it."""
     residuals, curvatures = cells.gradients()
     tree: Tree = {}
@@ -126,13 +84,20 @@ def _grow_tree(cells: _Cells, thresholds: np.ndarray, settings: Settings) -> Tre
     return tree
 
 
-def _value_histograms(rows: DataFrame) -> pd.DataFrame:
-    """Per model and feature, the orders in narrow logarithmic buckets, each named by its highest value."""
-    values = F.posexplode(F.array(*FEATURE_NAMES)).alias("feature_no", "value")
+def _value_histograms(orders: DataFrame, conditions: Sequence[Column]) -> list[pd.DataFrame]:
+    """For each condition, its orders per feature and narrow logarithmic bucket, named by its highest `value`."""
     bucket = F.floor(256 * F.asinh(256 * F.col("value"))).alias("bucket")
-    buckets = rows.select("model_no", "label", values).groupBy("model_no", "feature_no", bucket)
-    counted = buckets.agg(F.max("value").alias("value"), F.count("*").alias("n_orders"), F.sum("label").alias("n_late"))
-    return counted.toArrow().to_pandas().sort_values(["model_no", "feature_no", "value"])
+    meets = {f"in_{i}": F.coalesce(condition, F.lit(False)) for i, condition in enumerate(conditions)}
+    counted = (
+        orders.withColumns(meets)
+        .select(*meets, "label", F.posexplode(F.array(*FEATURE_NAMES)).alias("feature_no", "value"))
+        .groupBy(*meets, "feature_no", bucket)
+        .agg(F.max("value").alias("value"), F.count("*").alias("n_orders"), F.sum("label").alias("n_late"))
+        .toArrow()
+        .to_pandas()
+    )
+    combine = {"value": "max", "n_orders": "sum", "n_late": "sum"}
+    return [counted[counted[name]].groupby(["feature_no", "bucket"], as_index=False).agg(combine) for name in meets]
 
 
 def _candidate_thresholds(histogram: pd.DataFrame, pass_no: int) -> np.ndarray:
@@ -147,13 +112,9 @@ def _candidate_thresholds(histogram: pd.DataFrame, pass_no: int) -> np.ndarray:
     return np.array(thresholds)
 
 
-def _grid_cell(thresholds: Sequence[np.ndarray]) -> Column:
-    """The number of a row's cell in the grid that the thresholds of its `model_no` draw."""
-    cell = "0"
-    for name, cuts in zip(FEATURE_NAMES, np.stack(thresholds, axis=-1).tolist()):
-        own_cuts = (f"array({', '.join(f'{value!r}D' for value in by_model)})[model_no]" for by_model in cuts)
-        cell = " + ".join([f"({cell}) * {_THRESHOLDS_PER_PASS + 1}", *(f"int({name} > {cut})" for cut in own_cuts)])
-    return F.expr(cell)
+def _bins(thresholds: np.ndarray, vectors: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Per feature and order, how many of the feature's thresholds lie below the value."""
+    return [(cuts[:, None] < vector).sum(axis=0, dtype=np.uint8) for cuts, vector in zip(thresholds, vectors)]
 
 
 def _prior_margin(n_orders: int, n_late: int) -> float:
@@ -162,35 +123,28 @@ def _prior_margin(n_orders: int, n_late: int) -> float:
     return math.log(n_late / (n_orders - n_late))
 
 
+def _prior_model(histogram: pd.DataFrame, settings: Settings) -> Model:
+    n_orders, n_late = histogram.loc[histogram["feature_no"] == 0, ["n_orders", "n_late"]].sum()
+    return Model(_prior_margin(n_orders, n_late), settings.learning_rate).with_metadata(features=list(FEATURE_NAMES))
+
+
 def fit_models(orders: DataFrame, fits: Sequence[tuple[Column, Settings]]) -> list[Model]:
     """Fit several classifiers in the same passes, each on the orders that meet its condition.
 
     `orders` are labelled and distinct. They are read once per pass, so they should be materialized.
     """
-    if not fits:
-        return []
-    memberships = F.array(*(F.when(trains, model_no) for model_no, (trains, _) in enumerate(fits)))
-    model_no = F.col("model_no")
-    rows = orders.select("label", *FEATURE_NAMES, F.explode(memberships).alias("model_no")).where(model_no.isNotNull())
-
-    counted = _value_histograms(rows)
-    histograms = [counted[counted["model_no"] == i] for i in range(len(fits))]
-    models = []
-    for histogram, (_, settings) in zip(histograms, fits):
-        n_orders, n_late = histogram.loc[histogram["feature_no"] == 0, ["n_orders", "n_late"]].sum()
-        prior = Model(_prior_margin(n_orders, n_late), settings.learning_rate)
-        models.append(prior.with_metadata(features=list(FEATURE_NAMES)))
-
+    conditions, settings = zip(*fits)
+    histograms = _value_histograms(orders, conditions)
+    models = list(map(_prior_model, histograms, settings))
     pass_no = 0
-    while unfinished := [i for i, (_, settings) in enumerate(fits) if len(models[i].trees) < settings.n_trees]:
+    while unfinished := [i for i, model in enumerate(models) if len(model.trees) < settings[i].n_trees]:
         thresholds = [_candidate_thresholds(histogram, pass_no) for histogram in histograms]
-        margin = trees.routed_margin(models, model_no)
-        sums = _sum_cells(rows.where(model_no.isin(unfinished)), model_no, _grid_cell(thresholds), margin)
-        for i, own_sums in sums.groupby("model_no"):
-            cells, settings = _Cells(own_sums, _GRID), fits[i][1]
-            goal = min(len(models[i].trees) + _TREES_PER_PASS, settings.n_trees)
+        grids = [Grid(Forest(models[i]), _GRID_SHAPE, partial(_bins, thresholds[i])) for i in unfinished]
+        all_cells = sum_cells(orders, FEATURE_NAMES, grids, [conditions[i] for i in unfinished])
+        for i, cells in zip(unfinished, all_cells):
+            goal = min(len(models[i].trees) + _TREES_PER_PASS, settings[i].n_trees)
             while len(models[i].trees) < goal and not cells.is_spent:
-                models[i] = models[i].with_tree(_grow_tree(cells, thresholds[i], settings))
+                models[i] = models[i].with_tree(_grow_tree(cells, thresholds[i], settings[i]))
         pass_no += 1
     return models
 
@@ -231,8 +185,8 @@ def refit_leaves(orders: DataFrame, model: Model, damping: float = 1.0) -> tuple
         shape = [len(leaf_paths(tree)) for tree in pending[:_TREES_PER_PASS]]
         while len(shape) > 1 and math.prod(shape) > _MOST_LEAF_COMBINATIONS:
             shape.pop()
-        cell = trees.leaf_combination(replace(model, trees=pending[: len(shape)]))
-        cells = _Cells(_sum_cells(orders, F.lit(0), cell, trees.margin(refitted)), shape)
+        upcoming = Forest(replace(model, trees=pending[: len(shape)]))
+        (cells,) = sum_cells(orders, model.features, [Grid(Forest(refitted), shape, upcoming.slots)], [F.lit(True)])
         for tree, slots in zip(pending, cells.coordinates):
             leaves = list(leaf_paths(tree))
             sizes = np.bincount(slots, cells.n_orders, len(leaves))

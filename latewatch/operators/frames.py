@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from latewatch.functions.basics import record
+
 
 def computed_once(rows: DataFrame, name: str, column: Column) -> DataFrame:
     """Add a costly column so that it is evaluated once per row.
@@ -21,8 +23,7 @@ def computed_once(rows: DataFrame, name: str, column: Column) -> DataFrame:
 
 def fan_out(rows: DataFrame, keep: Iterable[Column | str], variants: Iterable[Mapping[str, Any]]) -> DataFrame:
     """One output row per input row and variant. A variant maps column names to columns or constants."""
-    structs = (F.struct(*(F.lit(value).alias(name) for name, value in variant.items())) for variant in variants)
-    return rows.select(*keep, F.inline(F.array(*structs)))
+    return rows.select(*keep, F.inline(F.array(*map(record, variants))))
 
 
 def from_records(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -14,6 +14,8 @@ from latewatch.operators.frames import computed_once
 AUDIT, DIAGNOSTIC, UNREADABLE = "audit", "diagnostic", "unreadable"
 
 _TEXT_KEYS = ("logger", "message", "request_id", "model_version", "input_schema")
+_LINE_KEYS = ("timestamp", "level", *_TEXT_KEYS, "prediction", "latency_ms")
+_PREDICTION_KEYS = ("delay_risk", "risk_score", "confidence", "model_version", "status")
 _ISO_INSTANT = r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?)(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)\z"
 
 
@@ -26,42 +28,42 @@ def _instant(text: Column) -> Column:
     return F.when(text.rlike(_ISO_INSTANT), instant)
 
 
-def _string(members: Column, key: str) -> Column:
-    return let(strict_json.member(members, key), strict_json.string_value)
+def _string(fields: Column, key: str) -> Column:
+    return strict_json.string_value(strict_json.field(fields, key))
 
 
-def _number(members: Column, key: str) -> Column:
-    return let(strict_json.member(members, key), strict_json.number_value)
+def _number(fields: Column, key: str) -> Column:
+    return strict_json.number_value(strict_json.field(fields, key))
 
 
 def _whole(number: Column) -> Column:
     return F.when(number == F.rint(number), number.try_cast("int"))
 
 
-def _prediction(members: Column) -> Column:
-    fields = F.struct(
-        let(_number(members, "delay_risk"), _whole).alias("delay_risk"),
-        *(_number(members, key).alias(key) for key in ("risk_score", "confidence")),
-        *(_string(members, key).alias(key) for key in ("model_version", "status")),
+def _prediction(fields: Column) -> Column:
+    typed = F.struct(
+        let(_number(fields, "delay_risk"), _whole).alias("delay_risk"),
+        *(_number(fields, key).alias(key) for key in ("risk_score", "confidence")),
+        *(_string(fields, key).alias(key) for key in ("model_version", "status")),
     )
-    return F.when(members.isNotNull(), fields)
+    return F.when(fields.isNotNull(), typed)
 
 
-def _event(members: Column) -> Column:
-    fields = F.struct(
-        let(_string(members, "timestamp"), _instant).alias("logged_at"),
-        _string(members, "level").alias("log_level"),
-        *(_string(members, key).alias(key) for key in _TEXT_KEYS),
-        let(strict_json.object_value(strict_json.member(members, "prediction")), _prediction).alias("prediction"),
-        _number(members, "latency_ms").alias("latency_ms"),
+def _event(fields: Column) -> Column:
+    prediction = strict_json.nested_fields(strict_json.field(fields, "prediction"), _PREDICTION_KEYS)
+    return F.struct(
+        let(_string(fields, "timestamp"), _instant).alias("logged_at"),
+        _string(fields, "level").alias("log_level"),
+        *(_string(fields, key).alias(key) for key in _TEXT_KEYS),
+        let(prediction, _prediction).alias("prediction"),
+        _number(fields, "latency_ms").alias("latency_ms"),
     )
-    return F.when(members.isNotNull(), fields)
 
 
 @cache
 def _parsed_line() -> Column:
     line = F.col("raw_line")
-    return F.when(line.contains("{"), let(strict_json.parse_object(line), _event))
+    return F.when(line.contains("{"), let(strict_json.parse_fields(line, _LINE_KEYS), _event))
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:

@@ -11,23 +11,26 @@ from latewatch.features import FEATURE_NAMES, FEATURES, Feature, require_feature
 from latewatch.functions.basics import is_finite
 
 
-def range_error(feature: Feature, value: Column) -> Column:
-    """The rule that a non-null value breaks, or null if it breaks none."""
-    error = F.when(~is_finite(value), "finite_number").when(value < feature.minimum, "greater_than_equal")
-    return error if feature.maximum is None else error.when(value > feature.maximum, "less_than_equal")
+def range_error(value: Column, minimum: Column | float, maximum: Column | float | None) -> Column:
+    """The rule that a non-null value breaks, or null if it breaks none. A null `maximum` is no bound."""
+    return (
+        F.when(~is_finite(value), "finite_number")
+        .when(value < minimum, "greater_than_equal")
+        .when(value > F.lit(maximum), "less_than_equal")
+    )
 
 
-def _in_range(feature: Feature) -> Column:
-    value = F.col(feature.name)
+def _in_range(feature: Feature, value: Column) -> Column:
     if feature.whole and feature.maximum is None:
         return value >= feature.minimum
     # Parquet's filters order -0.0 below 0.0, so a bound of zero is given to them as -0.0.
     return value.between(feature.minimum or -0.0, sys.float_info.max if feature.maximum is None else feature.maximum)
 
 
-def is_valid_order() -> Column:
-    """True if all six features are finite and in range; false or null otherwise."""
-    return reduce(and_, map(_in_range, FEATURES))
+def is_valid_order(order: Column | None = None) -> Column:
+    """True if all six features of the row, or of the struct `order`, are finite and in range; else false or null."""
+    value_of = F.col if order is None else order.getField
+    return reduce(and_, (_in_range(feature, value_of(feature.name)) for feature in FEATURES))
 
 
 def has_outcome() -> Column:
@@ -60,7 +63,7 @@ def training_rows(orders: DataFrame, *keep: str) -> DataFrame:
 
 def _violation(feature: Feature) -> Column:
     value = F.col(feature.name).cast("double")
-    error = F.when(value.isNull(), "missing").otherwise(range_error(feature, value))
+    error = F.when(value.isNull(), "missing").otherwise(range_error(value, feature.minimum, feature.maximum))
     details = F.struct(
         F.lit(feature.name).alias("field_name"),
         error.alias("error_type"),

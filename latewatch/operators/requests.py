@@ -4,21 +4,21 @@ Validation is lax about how a number is written (`"12.5"`, `250.0` and `true` al
 strict about everything else. Nothing is defaulted, rounded or clipped.
 
 Most payloads are *plain*: the six features in standard order, each a number. One regular
-expression proves that, and their values are cut straight out of the text. Only the others pay
-for a full JSON parse.
+expression proves that, and their values are cut straight out of the text. Only the others, and
+those with a value out of range, pay for a full JSON parse.
 """
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.features import FEATURE_NAMES, FEATURES, Feature
+from latewatch.features import FEATURE_NAMES, FEATURES
 from latewatch.functions import strict_json
-from latewatch.functions.basics import let, translate
+from latewatch.functions.basics import let, record, translate
 from latewatch.operators.frames import computed_once
-from latewatch.operators.orders import range_error
+from latewatch.operators.orders import is_valid_order, range_error
 
 _SMALL_INTEGER = r"-?+(?!0\d)\d{1,18}+"
 _DECIMAL_TEXT = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
@@ -86,54 +86,81 @@ def _as_bigint(token: Column) -> tuple[Column, Column]:
     return value, error
 
 
-def _converted(members: Column, feature: Feature) -> Column:
-    def convert(token: Column) -> Column:
-        value, error = (_as_bigint if feature.whole else _as_double)(token)
-        error = F.when(strict_json.has_key(members, feature.name), error).otherwise("missing")
-        return let(value, lambda known: F.struct(known.alias("value"), F.when(known.isNull(), error).alias("error")))
+def _error(field: Column, error_type: Column, offending: Column) -> Column:
+    return F.struct(
+        field.cast("string").alias("field"),
+        error_type.alias("type"),
+        translate(ERROR_MESSAGES, error_type).alias("message"),
+        offending.alias("input"),
+    )
+
+
+def _checked(members: Column, spec: Column, token: Column) -> Column:
+    """One feature's value, as a `bigint` or a `double` as its `spec` demands, and its `error` if it has one."""
+    as_bigint, bigint_error = _as_bigint(token)
+    as_double, double_error = _as_double(token)
+    is_whole, is_present = spec["whole"], strict_json.has_key(members, spec["name"])
 
-    return let(strict_json.member(members, feature.name), convert)
+    def described(error_type: Column) -> Column:
+        offending = F.when(is_present, strict_json.display_text(token))
+        return F.when(error_type.isNotNull(), _error(spec["name"], error_type, offending))
 
+    def judged(value: Column) -> Column:
+        number = F.coalesce(value["double"], value["bigint"])
+        error_type = (
+            F.when(number.isNotNull(), range_error(number, spec["minimum"], spec["maximum"]))
+            .when(~is_present, "missing")
+            .when(is_whole, bigint_error)
+            .otherwise(double_error)
+        )
+        return F.struct(value.alias("value"), let(error_type, described).alias("error"))
 
-def _parsed_values(members: Column) -> Column:
-    """Each feature's value or conversion error, and the unknown keys; null without members."""
-    features = (_converted(members, feature).alias(feature.name) for feature in FEATURES)
-    unknown_keys = strict_json.other_keys(members, FEATURE_NAMES).alias("unknown_keys")
-    return F.when(members.isNotNull(), F.struct(*features, unknown_keys))
+    typed = F.struct(F.when(is_whole, as_bigint).alias("bigint"), F.when(~is_whole, as_double).alias("double"))
+    return let(typed, judged)
+
+
+def _verdict(members: Column) -> Column:
+    """The six values and all `errors` of a payload's members; null without members."""
+
+    def unknown(key: Column) -> Column:
+        return _error(key, F.lit("extra_forbidden"), let(strict_json.member(members, key), strict_json.display_text))
+
+    def check(spec: Column) -> Column:
+        return let(strict_json.member(members, spec["name"]), partial(_checked, members, spec))
+
+    def summed_up(checks: Column) -> Column:
+        values = (checks[i]["value"][feature.data_type].alias(feature.name) for i, feature in enumerate(FEATURES))
+        of_other_keys = F.transform(strict_json.other_keys(members, FEATURE_NAMES), unknown)
+        return F.struct(*values, F.concat(F.array_compact(checks["error"]), of_other_keys).alias("errors"))
+
+    specs = F.array(*(record(feature._asdict()) for feature in FEATURES))
+    return F.when(members.isNotNull(), let(F.transform(specs, check), summed_up))
 
 
 @cache
 def _validation_columns() -> tuple[dict[str, Column], dict[str, Column]]:
     """The costly working columns, in the order that they need each other, and the results."""
     payload, plain, parsed = F.col("payload"), F.col("_plain"), F.col("_parsed")
+    plainly_valid = F.coalesce(is_valid_order(plain), F.lit(False))
     working = {
         "_members": _plain_members(payload),
         "_plain": _plain_values(F.col("_members")),
-        "_parsed": F.when(plain.isNull(), let(strict_json.parse_object(payload), _parsed_values)),
+        "_parsed": F.when(~plainly_valid, let(strict_json.parse_object(payload), _verdict)),
     }
-    values = {name: F.coalesce(plain[name], parsed[name]["value"]) for name in FEATURE_NAMES}
-    errors = [
-        F.coalesce(parsed[feature.name]["error"], range_error(feature, values[feature.name])) for feature in FEATURES
-    ]
-    well_formed = plain.isNotNull() | parsed.isNotNull()
-    features_pass = well_formed & F.coalesce(*errors).isNull()
+    malformed = F.array(_error(F.lit(None), F.lit("json_invalid"), payload))
     return working, {
-        **values,
-        "field_errors": F.when(well_formed, F.array(*errors)),
-        "unknown_keys": F.when(plain.isNull(), parsed["unknown_keys"]).otherwise(F.array()),
-        "is_well_formed": well_formed,
-        "features_pass": features_pass,
-        "is_valid": features_pass & (plain.isNotNull() | (F.size(parsed["unknown_keys"]) == 0)),
+        **{name: F.coalesce(plain[name], parsed[name]) for name in FEATURE_NAMES},
+        "errors": F.when(plainly_valid, F.array()).otherwise(F.coalesce(parsed["errors"], malformed)),
+        "is_valid": F.coalesce(F.array_size(parsed["errors"]) == 0, plain.isNotNull()),
     }
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
-    """Add the verdict on each request's `payload`.
+    """Add the verdict on each request's `payload`: `is_valid`, its `errors` and the six converted features.
 
-    - The six feature columns hold the converted values, to be trusted only where `is_valid`.
-    - `field_errors` has each feature's error type or null, in standard order, and `unknown_keys`
-      has the other keys. Both are null unless `is_well_formed`.
-    - `features_pass` says that nothing but unknown keys can be at fault.
+    The features are to be trusted only where `is_valid`. An error has its `field`, `type`, `message`
+    and the offending `input`. There is at most one per feature, in standard order, and then one per
+    unknown key; a payload that isn't well-formed has just one, without a field.
     """
     working, results = _validation_columns()
     for name, column in working.items():
@@ -141,37 +168,6 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumns(results).drop(*working)
 
 
-def _error(field: Column, error_type: Column, offending: Column) -> Column:
-    return F.struct(
-        field.cast("string").alias("field"),
-        error_type.alias("type"),
-        translate(ERROR_MESSAGES, error_type).alias("message"),
-        offending.alias("input"),
-    )
-
-
-@cache
-def error_list() -> Column:
-    """All errors of a validated request: features in standard order, then unknown keys as they came.
-
-    It is null for a valid request.
-    """
-
-    def describe_all(members: Column) -> Column:
-        def describe(field: Column, error_type: Column) -> Column:
-            sent = let(strict_json.member(members, field), strict_json.display_text)
-            return F.when(error_type.isNotNull(), _error(field, error_type, F.when(error_type != "missing", sent)))
-
-        of_features = F.zip_with(F.array(*map(F.lit, FEATURE_NAMES)), "field_errors", describe)
-        of_other_keys = F.transform("unknown_keys", lambda key: describe(key, F.lit("extra_forbidden")))
-        return F.array_compact(F.concat(of_features, of_other_keys))
-
-    payload = F.col("payload")
-    malformed = F.array(_error(F.lit(None), F.lit("json_invalid"), payload))
-    described = let(strict_json.parse_object(payload), describe_all)
-    return F.when(~F.col("is_well_formed"), malformed).when(~F.col("is_valid"), described)
-
-
 def with_json_types(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The well-formed requests, with `json_types`: the JSON type under each of `keys`, or 'absent'."""
 
@@ -202,10 +198,9 @@ def assign_request_ids(requests: DataFrame) -> DataFrame:
 
 
 def admit_requests(requests: DataFrame) -> DataFrame:
-    """Identify and validate requests. Those not `is_valid` get their `errors`, and only they keep their `payload`."""
+    """Identify and validate requests. Only those that are rejected keep their `payload`."""
     checked = validate_requests(assign_request_ids(requests))
-    explained = checked.withColumns({"errors": error_list(), "payload": F.when(~F.col("is_valid"), F.col("payload"))})
-    return explained.select(*requests.columns, "id_generated", "is_valid", "errors", *FEATURE_NAMES)
+    return checked.withColumn("payload", F.when(~F.col("is_valid"), F.col("payload")))
 
 
 def rejection_counts() -> list[Column]:

@@ -7,6 +7,7 @@ should be materialized.
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,11 +97,12 @@ def canary_arm_no(key: Column | str, share: float = CANARY_SHARE, seed: int = DE
     return (draws.uniform(key, "canary", seed) < share).cast("int")
 
 
-def time_stretch(rows: DataFrame, instant: str, n_stretches: int) -> Column:
-    """Which of `n_stretches` equal parts of the table's time range a row lies in, counted from 0."""
-    seconds = F.unix_seconds(instant)
-    first, last = (bound or 0 for bound in rows.agg(F.min(seconds), F.max(seconds)).first())
-    return F.floor((seconds - first) * n_stretches / (last - first + 1))
+def time_stretches(rows: DataFrame, instant: str, n_stretches: int) -> list[Column]:
+    """The conditions for `n_stretches` equal, consecutive parts of a table's time range. They reach the scan."""
+    micros = F.unix_micros(instant)
+    first, last = (bound or 0 for bound in rows.agg(F.min(micros), F.max(micros)).first())
+    edges = (F.timestamp_micros(F.lit(first + (last - first + 1) * i // n_stretches)) for i in range(n_stretches + 1))
+    return [(F.col(instant) >= start) & (F.col(instant) < end) for start, end in pairwise(edges)]
 
 
 def with_random_donor(orders: DataFrame, columns: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:

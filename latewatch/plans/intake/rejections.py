@@ -24,12 +24,10 @@ def order_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_rejections(requests: DataFrame) -> DataFrame:
     """Requests and rejections per source and day. A request counts once under each kind of fault that it has."""
-    faults = {
-        "n_malformed": ~F.col("is_well_formed"),
-        "n_missing_field": F.array_contains("field_errors", "missing"),
-        "n_unknown_field": F.array_size("unknown_keys") > 0,
-        "n_bad_value": F.array_max(F.array_remove("field_errors", "missing")).isNotNull(),
-    }
+    error_types = F.col("errors.type")
+    of_form = {"n_malformed": "json_invalid", "n_missing_field": "missing", "n_unknown_field": "extra_forbidden"}
+    faults = {name: F.array_contains(error_types, error_type) for name, error_type in of_form.items()}
+    faults["n_bad_value"] = F.array_size(F.array_except(error_types, F.lit(list(of_form.values())))) > 0
     return (
         validate_requests(requests)
         .withColumns({"received_date": utc.day("received_at"), **faults})
@@ -48,15 +46,18 @@ def rejection_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_unknown_keys(requests: DataFrame) -> DataFrame:
     """Requests per source and unknown key. `n_otherwise_valid` of them have no fault but unknown keys."""
+    only_unknown_keys = F.array_size(F.array_remove("errors.type", "extra_forbidden")) == 0
     return (
         validate_requests(requests)
-        .withColumn("field_name", F.explode("unknown_keys"))
-        .select("intake_id", "source_system", "received_at", "features_pass", "field_name")
+        .withColumns({"is_otherwise_valid": only_unknown_keys, "error": F.explode("errors")})
+        .where(F.col("error.type") == "extra_forbidden")
+        .withColumn("field_name", F.col("error.field"))
+        .select("intake_id", "source_system", "received_at", "is_otherwise_valid", "field_name")
         .distinct()
         .groupBy("source_system", "field_name")
         .agg(
             F.count("*").alias("n_requests"),
-            F.count_if("features_pass").alias("n_otherwise_valid"),
+            F.count_if("is_otherwise_valid").alias("n_otherwise_valid"),
             F.min("received_at").alias("first_seen_at"),
             F.max("received_at").alias("last_seen_at"),
         )

@@ -7,7 +7,7 @@ from latewatch.catalog import job
 from latewatch.model import Model
 from latewatch.operators.audit import traced_predictions
 from latewatch.operators.frames import latest_per_key
-from latewatch.operators.sampling import time_stretch
+from latewatch.operators.sampling import time_stretches
 from latewatch.operators.scoring import answer_requests
 from latewatch.sources.keyed_table import KeyedTable
 from latewatch.sources.outputs import ScoringOutputs
@@ -71,8 +71,7 @@ def order_risk_upsert(spark: SparkSession, data_dir: str, n_loads: int = 3) -> D
     requests, model = tables.requests, tables.model()
     risks = OrderRiskTable(spark, new_folder(spark, "order-risk"))
     risks.load_online_predictions(tables.events, tables.calls)
-    stretch = time_stretch(requests, "received_at", n_loads)
-    for load_no in range(n_loads):
-        risks.load_requests(requests.where(stretch == load_no), model)
+    for in_stretch in time_stretches(requests, "received_at", n_loads):
+        risks.load_requests(requests.where(in_stretch), model)
     risks.compact()
     return risks.read()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from latewatch.operators.sampling import time_stretch
+from latewatch.operators.sampling import time_stretches
 from latewatch.sources.filesystem import Location
 from latewatch.sources.scratch import new_folder
 from latewatch.sources.tables import Tables
@@ -25,8 +25,10 @@ _ARRIVAL_TIMES = {
 
 def _like_a_real_feed(rows: DataFrame, instant: str) -> Column:
     """Deliveries in time order, except that some rows and some copies miss theirs and come with the next."""
+    stretches = time_stretches(rows, instant, N_DELIVERIES)
+    due_in = F.coalesce(*(F.when(in_stretch, delivery_no) for delivery_no, in_stretch in enumerate(stretches)))
     is_late = F.rand(seed=0) < _LATE_SHARE
-    return F.least(time_stretch(rows, instant, N_DELIVERIES) + is_late.cast("int"), F.lit(N_DELIVERIES - 1))
+    return F.least(due_in + is_late.cast("int"), F.lit(N_DELIVERIES - 1))
 
 
 class Replay:
