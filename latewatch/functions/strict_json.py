@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from latewatch.functions.basics import let
+from latewatch.functions.basics import let, record
 
 NUMBER = r"-?+(?!0\d)\d++(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
@@ -89,9 +89,11 @@ def has_key(members: Column, key: Column | str) -> Column:
     return F.array_contains(F.map_keys(members), _tagged_key(key))
 
 
-def other_keys(members: Column, known: Sequence[str]) -> Column:
-    """The distinct keys that aren't in `known`, by first appearance."""
-    return F.transform(F.array_except(F.map_keys(members), F.array(*map(_tagged_key, known))), string_value)
+def other_members(members: Column, known: Sequence[str]) -> Column:
+    """An array of each distinct `key` that isn't in `known` with its first `token`, by first appearance."""
+    first_of_each = F.map_entries(F.map_zip_with(members, members, lambda key, token, _: token))
+    others = F.filter(first_of_each, lambda entry: ~entry["key"].isin([_STRING_TAG + key for key in known]))
+    return F.transform(others, lambda entry: record({"key": string_value(entry["key"]), "token": entry["value"]}))
 
 
 def member(members: Column, key: Column | str) -> Column:

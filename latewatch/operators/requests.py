@@ -105,7 +105,7 @@ def _checked(members: Column, spec: Column, token: Column) -> Column:
         offending = F.when(is_present, strict_json.display_text(token))
         return F.when(error_type.isNotNull(), _error(spec["name"], error_type, offending))
 
-    def judged(value: Column) -> Column:
+    def with_error(value: Column) -> Column:
         number = F.coalesce(value["double"], value["bigint"])
         error_type = (
             F.when(number.isNotNull(), range_error(number, spec["minimum"], spec["maximum"]))
@@ -116,21 +116,21 @@ def _checked(members: Column, spec: Column, token: Column) -> Column:
         return F.struct(value.alias("value"), let(error_type, described).alias("error"))
 
     typed = F.struct(F.when(is_whole, as_bigint).alias("bigint"), F.when(~is_whole, as_double).alias("double"))
-    return let(typed, judged)
+    return let(typed, with_error)
 
 
 def _verdict(members: Column) -> Column:
     """The six values and all `errors` of a payload's members; null without members."""
 
-    def unknown(key: Column) -> Column:
-        return _error(key, F.lit("extra_forbidden"), let(strict_json.member(members, key), strict_json.display_text))
+    def unknown(other: Column) -> Column:
+        return _error(other["key"], F.lit("extra_forbidden"), strict_json.display_text(other["token"]))
 
     def check(spec: Column) -> Column:
         return let(strict_json.member(members, spec["name"]), partial(_checked, members, spec))
 
     def summed_up(checks: Column) -> Column:
         values = (checks[i]["value"][feature.data_type].alias(feature.name) for i, feature in enumerate(FEATURES))
-        of_other_keys = F.transform(strict_json.other_keys(members, FEATURE_NAMES), unknown)
+        of_other_keys = F.transform(strict_json.other_members(members, FEATURE_NAMES), unknown)
         return F.struct(*values, F.concat(F.array_compact(checks["error"]), of_other_keys).alias("errors"))
 
     specs = F.array(*(record(feature._asdict()) for feature in FEATURES))

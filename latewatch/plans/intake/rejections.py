@@ -44,6 +44,29 @@ def rejection_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_rejections(Tables(spark, data_dir).requests)
 
 
+def summarize_errors(requests: DataFrame) -> DataFrame:
+    """Requests per source, field and error type. For `n_sole_fault` of them, that error is the only one."""
+    errors = (
+        validate_requests(requests)
+        .select("intake_id", "source_system", "received_at", F.size("errors").alias("n_errors"), F.inline("errors"))
+        .drop("message", "input")
+        .distinct()
+    )
+    return errors.groupBy("source_system", F.col("field").alias("field_name"), F.col("type").alias("error_type")).agg(
+        F.count("*").alias("n_requests"),
+        F.count_if(F.col("n_errors") == 1).alias("n_sole_fault"),
+        F.min("received_at").alias("first_seen_at"),
+        F.max("received_at").alias("last_seen_at"),
+        F.max("intake_id").alias("example_intake_id"),
+    )
+
+
+@job
+def field_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each integration's faults by field and kind, and how many requests mending each one would save."""
+    return summarize_errors(Tables(spark, data_dir).requests)
+
+
 def count_unknown_keys(requests: DataFrame) -> DataFrame:
     """Requests per source and unknown key. `n_otherwise_valid` of them have no fault but unknown keys."""
     only_unknown_keys = F.array_size(F.array_remove("errors.type", "extra_forbidden")) == 0

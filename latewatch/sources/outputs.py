@@ -20,7 +20,7 @@ _REQUEST_COLUMNS = """
 _REJECTION_COLUMNS = "payload string, errors array<struct<field string, type string, message string, input string>>"
 _AUDIT_LINE_KEYS = f"""
     timestamp timestamp, level string, logger string, message string, request_id string, model_version string,
-    input_schema string, prediction struct<{PREDICTION_COLUMNS}>, intake_id bigint"""
+    input_schema string, prediction struct<{PREDICTION_COLUMNS}>, latency_ms double, intake_id bigint"""
 
 
 class ScoringOutputs:
@@ -50,7 +50,11 @@ class ScoringOutputs:
         self.quarantine.add(rejected.withColumn("received_date", utc.day("received_at")), batch_id)
 
     def write_audit_log(self, answered: DataFrame, batch_id: int | None = None) -> None:
-        """One JSON line per scored request, as the online service writes them. No feature value is logged."""
+        """One JSON line per scored request, as the online service writes them. No feature value is logged.
+
+        A line has `latency_ms` if the rows do.
+        """
+        latency = F.round("latency_ms", 2) if "latency_ms" in answered.columns else F.lit(None)
         lines = answered.where("is_valid").withColumns(
             {
                 "timestamp": F.col("received_at"),
@@ -59,6 +63,7 @@ class ScoringOutputs:
                 "message": F.lit(PREDICTION_MESSAGE),
                 "input_schema": F.lit(PREDICTION_SCHEMA),
                 "prediction": F.struct(*PREDICTION_FIELDS),
+                "latency_ms": latency.cast("double"),
                 "log_date": utc.day("received_at"),
             }
         )

@@ -51,7 +51,7 @@ def spread_for_parsing(requests: DataFrame) -> DataFrame:
     A large table has splits enough and is left alone.
     """
     n_cores = requests.sparkSession.sparkContext.defaultParallelism
-    return requests.repartition(n_cores, "intake_id") if 2 * requests.rdd.getNumPartitions() <= n_cores else requests
+    return requests.repartition(n_cores) if 2 * requests.rdd.getNumPartitions() <= n_cores else requests
 
 
 def read_as(spark: SparkSession, name: str, path: str) -> DataFrame:

@@ -48,24 +48,24 @@ class RolloutPolicy:
     """The canary is rolled back once it breaks a limit by more than chance explains, and else promoted in time."""
 
     share: float = CANARY_SHARE
-    judge_from_requests: int = 30
+    decide_from_requests: int = 30
     promote_from_requests: int = 300
     most_extra_errors: float = 0.02
     most_score_shift: float = 0.1
     most_latency_ms: float = 10.0
 
-    def judge(self, evidence: dict[str, Any]) -> tuple[str, str]:
+    def decide(self, evidence: dict[str, Any]) -> tuple[str, str]:
         """The state that the evidence so far calls for, and the reason."""
         n_stable, n_canary = evidence["n_stable"], evidence["n_canary"]
-        if min(n_stable, n_canary) < self.judge_from_requests:
-            return WATCHING, "too few requests to judge"
+        if min(n_stable, n_canary) < self.decide_from_requests:
+            return WATCHING, "too few requests to decide"
         sparseness = 1 / n_stable + 1 / n_canary
         extra_errors = evidence["canary_error_rate"] - evidence["stable_error_rate"]
         if extra_errors > self.most_extra_errors + _NORMAL_LIMIT * math.sqrt(sparseness / 4):
             return ROLLED_BACK, "the canary has more errors"
         n_scored = [evidence[f"n_{arm}"] * (1 - evidence[f"{arm}_error_rate"]) for arm in ARMS]
-        if min(n_scored) < self.judge_from_requests:
-            return WATCHING, "too few predictions to judge"
+        if min(n_scored) < self.decide_from_requests:
+            return WATCHING, "too few predictions to decide"
         if evidence["canary_latency_ms"] > self.most_latency_ms:
             return ROLLED_BACK, "the canary is too slow"
         if evidence["stability_index"] > self.most_score_shift + _CHI_SQUARED_LIMIT * sum(1 / n for n in n_scored):
@@ -137,7 +137,7 @@ def start_rollout(
 
         if is_watching:
             decision = _evidence(observations.read())
-            decision["state"], decision["reason"] = policy.judge(decision)
+            decision["state"], decision["reason"] = policy.decide(decision)
             if decision["state"] == PROMOTED:
                 save_model(spark, canary, serving_path)
         serving = canary if decision["state"] == PROMOTED else stable

@@ -22,16 +22,19 @@ def start_scoring(
 ) -> StreamingQuery:
     """Answer each request once, into the `ScoringOutputs` in `folder`.
 
-    The checkpoint holds ids only, so the job can be stopped and resumed with another model.
+    The checkpoint holds ids only, so the job can be stopped and resumed with another model. The
+    audited latency is the time from a request's arrival to its batch.
     """
     outputs = ScoringOutputs(requests.sparkSession, folder)
 
-    def write_batch(answered: DataFrame, batch_id: int) -> None:
-        with cached(answered):
-            outputs.write_all(answered, batch_id)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            outputs.write_all(batch, batch_id)
 
     new_requests = first_deliveries(requests, "intake_id", "received_at", max_delay)
-    return start_job(answer_requests(new_requests, [model]), write_batch, folder, every)
+    waited_ms = (F.unix_micros(F.current_timestamp()) - F.unix_micros("received_at")) / 1000
+    answered = answer_requests(new_requests, [model]).withColumn("latency_ms", waited_ms)
+    return start_job(answered, write_batch, folder, every)
 
 
 @job

@@ -71,6 +71,11 @@ def test_the_audit_log_is_one_plain_json_line_per_prediction_in_a_folder_per_day
     }
 
 
+def test_a_supplied_latency_is_logged_to_two_decimals(spark, models, tmp_path):
+    requests = table_of(spark, "scoring_requests", REQUESTS[:1]).selectExpr("*", "3.14159D as latency_ms")
+    assert run_scoring(requests, models[0], str(tmp_path)).audit_log.read().first().latency_ms == 3.14
+
+
 def test_audit_lines_carry_the_right_scores_and_no_features(spark, awkward_dir):
     lines = audit_log_write(spark, awkward_dir).toArrow().to_pandas().sort_values("intake_id")
     expected = ask(awkward_dir, "SELECT * FROM current_request_scores ORDER BY intake_id")

@@ -164,4 +164,4 @@ def test_the_rollout_policy_waits_while_chance_explains_the_evidence(change, sta
         "canary_latency_ms": 0.01,
         "stability_index": 0.01,
     }
-    assert RolloutPolicy().judge({**evidence, **change})[0] == state
+    assert RolloutPolicy().decide({**evidence, **change})[0] == state

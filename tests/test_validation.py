@@ -144,6 +144,12 @@ def test_long_and_deep_payloads_are_read_whole(spark):
     ]
 
 
+def test_every_one_of_very_many_unknown_keys_is_reported_once(spark):
+    keys = [f"k{i}" for i in range(60_000)]
+    (row,) = admitted(spark, [with_texts(**dict.fromkeys(keys, 1))[:-1] + ', "k0": 2}'])
+    assert errors_of(row) == [(key, "extra_forbidden") for key in keys]
+
+
 def test_errors_quote_the_offending_input(spark):
     text = with_texts(order_qty='"12 pcs"', lead_time_days=-1.50, days_until_due=None, meta='{"a": [1, "~"], "b": 2.0}')
     (row,) = admitted(spark, [text])
