@@ -42,12 +42,18 @@ class Settings:
 DEFAULT_SETTINGS = Settings()
 
 
-def _best_split(bins: np.ndarray, n_orders: np.ndarray, residuals: np.ndarray) -> tuple[int, int] | None:
-    """The feature and last left bin that leave the least squared error; None if no split has two sides."""
-    n_left, sum_left = (
-        np.array([np.bincount(row, weights, _THRESHOLDS_PER_PASS + 1) for row in bins]).cumsum(axis=1)
-        for weights in (n_orders, residuals)
-    )
+def _running_sums(box: np.ndarray) -> np.ndarray:
+    """Per feature, a box of cells summed up to each of its bins. Bins beyond the box repeat the total."""
+    by_bin = np.zeros((box.ndim, _THRESHOLDS_PER_PASS + 1))
+    for sums in by_bin:
+        sums[: len(box)] = box.reshape(len(box), -1).sum(axis=1)
+        box = box.sum(axis=0)
+    return by_bin.cumsum(axis=1)
+
+
+def _best_split(n_orders: np.ndarray, residuals: np.ndarray) -> tuple[int, int] | None:
+    """The feature and last left bin of a box that leave the least squared error; None if no split has two sides."""
+    n_left, sum_left = _running_sums(n_orders), _running_sums(residuals)
     n_right, sum_right = n_left[:, -1:] - n_left, sum_left[:, -1:] - sum_left
     two_sided = (n_left > 0) & (n_right > 0)
     if not two_sided.any():
@@ -59,28 +65,29 @@ def _best_split(bins: np.ndarray, n_orders: np.ndarray, residuals: np.ndarray) -
 
 
 def _grow_tree(cells: Cells, thresholds: np.ndarray, settings: Settings) -> Tree:
-    """Grow the next tree greedily and shift the cells by it."""
-    residuals, curvatures = cells.gradients()
+    """Grow the next tree greedily and shift the cells by it. Each node is a box of the grid."""
+    n_orders, residuals, curvatures = map(cells.on_grid, (cells.n_orders, *cells.gradients()))
+    leaf_values = np.zeros(_GRID_SHAPE)
     tree: Tree = {}
 
-    def grow(members: np.ndarray, depth: int) -> int:
-        node_no = len(tree)
-        n_orders, own_residuals, curvature = cells.n_orders[members], residuals[members], curvatures[members].sum()
-        tree[node_no] = Node(float(own_residuals.sum() / curvature) if curvature else 0.0)
-        bins = cells.coordinates.take(members, axis=1)
-        split = _best_split(bins, n_orders, own_residuals) if depth < settings.max_depth else None
+    def grow(box: tuple[slice, ...], depth: int) -> int:
+        node_no, curvature = len(tree), curvatures[box].sum()
+        tree[node_no] = Node(float(residuals[box].sum() / curvature) if curvature else 0.0)
+        split = _best_split(n_orders[box], residuals[box]) if depth < settings.max_depth else None
         if split is None:
-            cells.shift[members] += settings.learning_rate * tree[node_no].node_value
+            leaf_values[box] = tree[node_no].node_value
             return node_no
-        feature_no, last_left = split
-        goes_left = bins[feature_no] <= last_left
-        left_no, right_no = grow(members[goes_left], depth + 1), grow(members[~goes_left], depth + 1)
-        left_share = n_orders[goes_left].sum() / n_orders.sum()
-        mean = left_share * tree[left_no].node_value + (1 - left_share) * tree[right_no].node_value
+        feature_no, bins = split[0], box[split[0]]
+        last_left = bins.start + split[1]
+        sides = (slice(bins.start, last_left + 1), slice(last_left + 1, bins.stop))
+        left, right = ((*box[:feature_no], side, *box[feature_no + 1 :]) for side in sides)
+        left_no, right_no = grow(left, depth + 1), grow(right, depth + 1)
+        mean = np.average(leaf_values[box], weights=n_orders[box])
         tree[node_no] = Node(float(mean), feature_no, float(thresholds[feature_no, last_left]), left_no, right_no)
         return node_no
 
-    grow(np.arange(len(residuals)), 0)
+    grow(tuple(slice(0, n_bins) for n_bins in _GRID_SHAPE), 0)
+    cells.shift += settings.learning_rate * leaf_values.take(cells.numbers)
     return tree
 
 
@@ -187,7 +194,7 @@ def refit_leaves(orders: DataFrame, model: Model, damping: float = 1.0) -> tuple
             shape.pop()
         upcoming = Forest(replace(model, trees=pending[: len(shape)]))
         (cells,) = sum_cells(orders, model.features, [Grid(Forest(refitted), shape, upcoming.slots)], [F.lit(True)])
-        for tree, slots in zip(pending, cells.coordinates):
+        for tree, slots in zip(pending, np.unravel_index(cells.numbers, shape)):
             leaves = list(leaf_paths(tree))
             sizes = np.bincount(slots, cells.n_orders, len(leaves))
             residuals, curvatures = (np.bincount(slots, sums, len(leaves)) for sums in cells.gradients())

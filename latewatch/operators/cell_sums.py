@@ -23,6 +23,9 @@ from latewatch.functions.trees import Forest, to_vectors
 _LARGEST_SHIFT = 1.6
 _POINTS = chebyshev.chebpts1(20)
 _VALUES_TO_SERIES = np.linalg.inv(chebyshev.chebvander(_POINTS, len(_POINTS) - 1))
+_SERIES_TO_POWERS = np.column_stack(
+    [np.pad(chebyshev.cheb2poly(term), (0, len(term) - 1 - i)) for i, term in enumerate(np.eye(len(_POINTS)))]
+)
 _KEYS = ["model_no", "cell", "label"]
 _ERRORS = [f"error_{i}" for i in range(len(_POINTS))]
 _SUMS = ["n_orders", *_ERRORS]
@@ -40,12 +43,16 @@ class Cells:
     """The totals of a grid's occupied cells, for each label apart, and how far new trees have shifted them."""
 
     def __init__(self, sums: pd.DataFrame, shape: Sequence[int]) -> None:
-        self.coordinates = np.array(np.unravel_index(sums["cell"].to_numpy(), shape))
+        self.shape, self.numbers = shape, sums["cell"].to_numpy()
         self.n_orders = sums["n_orders"].to_numpy()
         self.shift = np.zeros(len(sums))
         self._sign = 2.0 * sums["label"].to_numpy() - 1
-        self._error = np.einsum("ij,kj->ik", _VALUES_TO_SERIES, sums[_ERRORS].to_numpy())
-        self._slope = chebyshev.chebder(self._error) / _LARGEST_SHIFT
+        # Going by way of the series keeps the digits that a direct fit of powers would lose.
+        self._powers = _SERIES_TO_POWERS @ (_VALUES_TO_SERIES @ sums[_ERRORS].to_numpy().T)
+
+    def on_grid(self, values: np.ndarray) -> np.ndarray:
+        """Values of the occupied cells, added over both labels, in an array of the grid's shape."""
+        return np.bincount(self.numbers, values, math.prod(self.shape)).reshape(self.shape)
 
     @property
     def is_spent(self) -> bool:
@@ -54,10 +61,11 @@ class Cells:
 
     def gradients(self) -> tuple[np.ndarray, np.ndarray]:
         """Each cell's sums of label - p and of p * (1 - p), at its present shift."""
-        basis = chebyshev.chebvander(-self._sign * self.shift / _LARGEST_SHIFT, len(_POINTS) - 1).T
-        error = np.einsum("ij,ij->j", basis, self._error)
-        slope = np.einsum("ij,ij->j", basis[:-1], self._slope)
-        return self._sign * error, np.where(slope > 1e-13 * error, slope, 0.0)
+        at = -self._sign * self.shift / _LARGEST_SHIFT
+        error, slope = np.zeros((2, len(at)))
+        for coefficients in self._powers[::-1]:
+            error, slope = error * at + coefficients, slope * at + error
+        return self._sign * error, np.where(slope > 1e-13 * error, slope / _LARGEST_SHIFT, 0.0)
 
 
 def _add_orders(totals: np.ndarray, grid: Grid, labels: np.ndarray, vectors: Sequence[np.ndarray]) -> None:
