@@ -16,12 +16,23 @@ from latewatch.plans.intake.loading import load_request_files
 from latewatch.plans.scoring.jobs import publish_order_scores, run_scoring, scorer_status
 from latewatch.plans.training.jobs import FIRST_VERSION, run_retraining, run_synthetic_training, run_training
 from latewatch.session import build_session
-from latewatch.sources.model_store import ModelNotFoundError, resolve_model_path, roll_back_model, serving_model
+from latewatch.sources.model_store import (
+    ModelNotFoundError,
+    load_model,
+    resolve_model_path,
+    roll_back_model,
+    serving_model,
+)
 from latewatch.sources.outputs import AuditStore, ScoringOutputs
 from latewatch.sources.request_files import read_request_files
 from latewatch.sources.tables import read_as
+from latewatch.streaming.audit_ingest import start_audit_ingest
+from latewatch.streaming.monitors import start_rejection_monitor, start_service_level_monitor, start_status_monitor
+from latewatch.streaming.risk_flips import start_risk_flip_alerts
+from latewatch.streaming.rollout import decision_table, start_rollout
 from latewatch.streaming.runtime import read_feed
 from latewatch.streaming.scoring import start_scoring
+from latewatch.streaming.unaudited_calls import start_unaudited_call_list
 
 
 def _model(spark: SparkSession, options: Namespace) -> Model:
@@ -88,6 +99,34 @@ def merge_logs(spark: SparkSession, options: Namespace) -> None:
     merge_log_lines(read_as(spark, "log_lines", options.lines), AuditStore(spark, options.output))
 
 
+def roll_out(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Try a candidate model on a tenth of the request stream, then publish it or drop it."""
+    serving_path = resolve_model_path(options.model_path)
+    stable, canary = load_model(spark, serving_path), load_model(spark, options.candidate_path)
+    requests = read_feed(spark, "scoring_requests", options.requests)
+    start_rollout(requests, stable, canary, serving_path, options.output, every=options.every).awaitTermination()
+    return decision_table(spark, options.output).read().orderBy("batch_no", ascending=False).limit(1)
+
+
+_WATCHES = {
+    "audit-ingest": (start_audit_ingest, ["log_lines"]),
+    "status": (start_status_monitor, ["audit_events"]),
+    "service-levels": (start_service_level_monitor, ["gateway_calls"]),
+    "rejections": (start_rejection_monitor, ["scoring_requests"]),
+    "risk-flips": (start_risk_flip_alerts, ["scoring_requests"]),
+    "unaudited-calls": (start_unaudited_call_list, ["gateway_calls", "audit_events"]),
+}
+
+
+def watch(spark: SparkSession, options: Namespace) -> None:
+    """Keep a monitoring table up to date from the Parquet files that land in an inbox."""
+    start, tables = _WATCHES[options.subject]
+    inputs = [read_feed(spark, table, f"{options.inbox}/{table}") for table in tables]
+    if start is start_risk_flip_alerts:
+        inputs.append(_model(spark, options))
+    start(*inputs, folder=options.output, every=options.every).awaitTermination()
+
+
 def run(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Run any job of the catalog on a folder of the standard tables."""
     result = all_jobs()[options.job](spark, options.data_dir)
@@ -100,6 +139,8 @@ def run(spark: SparkSession, options: Namespace) -> DataFrame | None:
 
 
 _OPTIONS = {
+    "subject": {"choices": _WATCHES},
+    "--inbox": {"required": True, "help": "folder with a subfolder for each table that is watched"},
     "--orders": {"required": True, "help": "Parquet table of orders"},
     "--requests": {"required": True, "help": "table or folder of raw requests"},
     "--lines": {"required": True, "help": "Parquet table of raw log lines"},
@@ -110,6 +151,7 @@ _OPTIONS = {
     "--version": {"default": FIRST_VERSION, "help": "version of the new model (default: %(default)s)"},
     "--new-version": {"required": True, "help": "version of the challenger"},
     "--challenger-path": {"required": True, "help": "folder that the challenger is saved in, whether it wins or not"},
+    "--candidate-path": {"required": True, "help": "folder of the model to try"},
     "--rows": {"type": int, "default": 5000, "help": "how many orders to invent (default: %(default)s)"},
     "--every": {"help": "time between batches, such as '1 minute' (default: work off what has landed and stop)"},
     "--max-delay": {"help": "how late a request can be, such as '7 days' (default: no bound)"},
@@ -129,6 +171,8 @@ _COMMANDS = {
     status: "--output --model-path --registry",
     load_requests: "--requests --output",
     merge_logs: "--lines --output",
+    roll_out: "--requests --output --model-path --candidate-path --every",
+    watch: "subject --inbox --output --every --model-path --registry",
     run: "--data-dir --sort-by --save-to",
 }
 

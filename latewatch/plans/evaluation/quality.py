@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from latewatch.catalog import job
 from latewatch.functions import trees, utc
-from latewatch.functions.basics import translate
+from latewatch.functions.basics import pick
 from latewatch.functions.risk import score_bin, sigmoid
 from latewatch.model import Model
 from latewatch.operators.frames import from_records
@@ -34,11 +34,10 @@ def _scored_history(tables: Tables) -> DataFrame:
 
 def compare_models(orders: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """The confusion counts and metrics of each model on the same labelled orders."""
-    scored = predict_with_each(labelled_orders(orders), models, "artifact_path", ["label"])
-    version = translate({path: model.version for path, model in models.items()}, F.col("artifact_path"))
-    return classification_metrics(scored, ["artifact_path"]).select(
-        "artifact_path", version.alias("model_version"), "tp", "fp", "fn", "tn", *METRIC_NAMES
-    )
+    scored = predict_with_each(labelled_orders(orders), dict(enumerate(models.values())), "model_no", ["label"])
+    path = pick(list(models), F.col("model_no")).alias("artifact_path")
+    version = pick([model.version for model in models.values()], F.col("model_no")).alias("model_version")
+    return classification_metrics(scored, ["model_no"]).select(path, version, "tp", "fp", "fn", "tn", *METRIC_NAMES)
 
 
 @job

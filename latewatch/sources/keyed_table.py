@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from latewatch.operators.frames import from_records, latest_per_key
 from latewatch.sources.filesystem import Location
+from latewatch.sources.scratch import compute
 
 _LOAD_NO = "_load_no"
 
@@ -65,6 +66,8 @@ class KeyedTable:
         folders, latest = self._live_folders()
         load_no = latest + 1 if load_no is None else load_no
         if load_no <= latest:
+            # A stream saves its state only while its batch is computed, and fails if that is left out.
+            compute(rows)
             return
         numbered = rows.select(*StructType.fromDDL(self.schema).names, F.lit(load_no).cast("bigint").alias(_LOAD_NO))
         self._write(numbered, f"loads/{load_no}")

@@ -45,10 +45,12 @@ def _read_save(folder: Location, save_no: int) -> Model:
 
 
 def save_model(spark: SparkSession, model: Model, path: str) -> None:
-    """Make `model`, with its metadata if it has any, the model at `path`."""
+    """Make `model`, with its metadata if it has any, the model at `path`. If it is that already, nothing is added."""
     folder = Location(spark, path)
+    latest = max(_save_numbers(folder), default=0)
     text = json.dumps(model.to_record(), default=datetime.isoformat)
-    folder.add_file(_file_name(max(_save_numbers(folder), default=0) + 1), text)
+    if not latest or (folder / _file_name(latest)).read_text() != text:
+        folder.add_file(_file_name(latest + 1), text)
 
 
 def load_model(spark: SparkSession, path: str) -> Model:

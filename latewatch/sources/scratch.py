@@ -42,12 +42,17 @@ def working_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def compute(rows: DataFrame) -> None:
+    """Compute every row and keep none."""
+    rows.write.format("noop").save(mode="append")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute `rows` now and keep them on the executors for a few jobs. A lost part is computed again."""
     rows.persist()
     try:
-        rows.write.format("noop").save(mode="append")
+        compute(rows)
         yield rows
     finally:
         rows.unpersist()

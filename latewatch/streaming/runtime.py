@@ -4,7 +4,9 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from latewatch.sources.tables import SCHEMAS
@@ -25,15 +27,30 @@ def read_feed(spark: SparkSession, table: str, folder: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
 
 
+def _is_first_nearby(key: str) -> Column:
+    """Whether a row is the first with its key in its Arrow batch.
+
+    On a stream, `dropDuplicates` combines nothing before its shuffle. Without this filter, a row
+    that was sent a billion times would take a billion rows to one task.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array) -> pa.Array:
+        return pa.array(~keys.to_pandas().duplicated())
+
+    return is_first.asNondeterministic()(key)
+
+
 def first_deliveries(rows: DataFrame, key: str, instant: str, max_delay: str | None = None) -> DataFrame:
     """Drop the copies of a row, in whichever batch they come.
 
     Every id is remembered for good, unless `max_delay`, such as "7 days", says how late a row can
     be. Ids are then forgotten after that long, and a row that is later still is dropped.
     """
+    thinned = rows.where(_is_first_nearby(key))
     if max_delay is None:
-        return rows.dropDuplicates([key])
-    return rows.withWatermark(instant, max_delay).dropDuplicates([key, instant])
+        return thinned.dropDuplicates([key])
+    return thinned.withWatermark(instant, max_delay).dropDuplicates([key, instant])
 
 
 @contextmanager

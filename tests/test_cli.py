@@ -4,9 +4,11 @@ import pytest
 
 from latewatch.catalog import all_jobs
 from latewatch.cli import main
+from latewatch.sources.model_store import save_model
 from latewatch.sources.outputs import ScoringOutputs
 from latewatch.sources.request_files import write_request_files
 from latewatch.sources.tables import table_path
+from latewatch.streaming.risk_flips import read_alerts
 from tests.support import CALM_ORDER, RISKY_ORDER, request, table_of
 
 
@@ -43,3 +45,17 @@ def test_any_job_of_the_catalog_can_be_listed_and_run(spark, latewatch, small_di
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
     assert latewatch("run", "service_status", "--data-dir", small_dir, "--save-to", tmp_path / "status") == 0
     assert spark.read.parquet(f"{tmp_path}/status").first().status == "healthy"
+
+
+def test_the_stream_commands_work_off_their_inbox(spark, latewatch, models, tmp_path, monkeypatch, capsys):
+    requests = [request(1, CALM_ORDER, order_id=9), request(2, RISKY_ORDER, order_id=9)]
+    inbox, current, candidate = (f"{tmp_path}/{name}" for name in ("scoring_requests", "current", "candidate"))
+    table_of(spark, "scoring_requests", requests).write.parquet(inbox)
+    save_model(spark, models[0], current)
+    save_model(spark, models[1], candidate)
+    monkeypatch.setenv("MODEL_PATH", current)
+
+    assert latewatch("watch", "risk-flips", "--inbox", tmp_path, "--output", tmp_path / "flips") == 0
+    assert [row.direction for row in read_alerts(spark, f"{tmp_path}/flips").collect()] == ["raised"]
+    assert latewatch("roll-out", "--requests", inbox, "--candidate-path", candidate, "--output", tmp_path / "out") == 0
+    assert "too few requests" in capsys.readouterr().out

@@ -34,7 +34,8 @@ def test_a_bare_model_replaces_a_bundled_one_and_can_be_rolled_back(spark, model
     save_model(spark, models[1], str(tmp_path))
     with pytest.raises(ValueError, match="no earlier model"):
         roll_back_model(spark, str(tmp_path))
-    save_model(spark, replace(models[0], metadata=None), str(tmp_path))
+    for _ in range(2):
+        save_model(spark, replace(models[0], metadata=None), str(tmp_path))
     bare = load_model(spark, str(tmp_path))
     assert (bare.version, bare.features) == ("unknown", models[0].features)
     roll_back_model(spark, str(tmp_path))

@@ -8,10 +8,10 @@ import pytest
 from latewatch.sources.keyed_table import KeyedTable
 from latewatch.sources.model_store import load_model, save_model
 from latewatch.sources.outputs import ScoringOutputs
-from latewatch.streaming.monitors import start_status_monitor, status_table
+from latewatch.streaming.monitors import rejection_table, start_rejection_monitor, start_status_monitor, status_table
 from latewatch.streaming.risk_flips import read_alerts, start_risk_flip_alerts
 from latewatch.streaming.rollout import PROMOTED, ROLLED_BACK, WATCHING, RolloutPolicy, decision_table, start_rollout
-from latewatch.streaming.runtime import STATE_SETTINGS, read_feed
+from latewatch.streaming.runtime import STATE_SETTINGS, first_deliveries, read_feed, start_job
 from latewatch.streaming.scoring import start_scoring
 from latewatch.streaming.unaudited_calls import read_unaudited_calls, start_unaudited_call_list
 from tests.support import CALM_ORDER, NOON, RISKY_ORDER, request, table_of
@@ -67,6 +67,16 @@ def test_a_bound_on_lateness_lets_the_stream_forget_ids(spark, models, tmp_path)
     assert ScoringOutputs(spark, folder).predictions.read().count() == 3
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_one_task(spark, tmp_path):
+    feed, counts = Feed(spark, tmp_path, "scoring_requests"), []
+    feed.send(*[request(1)] * 50_000, request(2))
+    new_requests = first_deliveries(feed.stream, "intake_id", "received_at")
+    query = start_job(new_requests, lambda batch, _: counts.append(batch.count()), f"{tmp_path}/job")
+    query.awaitTermination()
+    assert counts == [2]
+    assert query.lastProgress["stateOperators"][0]["customMetrics"]["numDroppedDuplicateRows"] < 50
+
+
 def test_the_status_is_readable_after_each_batch_and_never_moves_back(spark, tmp_path):
     feed, folder = Feed(spark, tmp_path, "audit_events"), f"{tmp_path}/job"
 
@@ -81,6 +91,17 @@ def test_the_status_is_readable_after_each_batch_and_never_moves_back(spark, tmp
     assert last_event_after(3, 1, "PredictRequest") == [2]
 
 
+def test_a_monitor_counts_a_replayed_batch_once(spark, tmp_path, monkeypatch):
+    feed, folder = Feed(spark, tmp_path, "scoring_requests"), f"{tmp_path}/job"
+    feed.send(request(1, {}), request(2))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="crashed before the commit"):
+        crash_after(patch, KeyedTable, "upsert")
+        start_rejection_monitor(feed.stream, folder).awaitTermination()
+    feed.send(request(1, {}), request(3))
+    start_rejection_monitor(feed.stream, folder).awaitTermination()
+    assert rejection_table(spark, folder).read().select("n_requests", "n_rejected").collect() == [(3, 1)] * 4
+
+
 def test_a_late_request_adds_and_withdraws_alerts(spark, models, tmp_path, monkeypatch):
     feed, folder = Feed(spark, tmp_path, "scoring_requests"), f"{tmp_path}/job"
 
