@@ -39,7 +39,7 @@ def look_up(
 
 
 def time_spans(rows: DataFrame, keys: Sequence[str], time: Column, width: int) -> DataFrame:
-    """Summarise when each key occurs, as far as `followed_within` needs to know. Null keys are left out.
+    """Summarize when each key occurs, as far as `followed_within` needs to know. Null keys are left out.
 
     Time, a bigint, is cut into buckets of `width`. A stretch of that width covers the end of one
     bucket and the start of the next, so the last time in the one and the first in the other decide

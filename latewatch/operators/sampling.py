@@ -24,7 +24,7 @@ ARMS = ("stable", "canary")
 _CIRCLE_SIZE = 2_000
 
 
-def label_sizes(orders: DataFrame) -> dict[int, int]:
+def _label_sizes(orders: DataFrame) -> dict[int, int]:
     return dict(orders.groupBy("label").count().collect())
 
 
@@ -69,7 +69,7 @@ def stratified_split(orders: DataFrame, test_share: Fraction = TEST_SHARE, seed:
 
     The labels share those places by largest remainder, and the lower label wins a tie.
     """
-    sizes = label_sizes(orders)
+    sizes = _label_sizes(orders)
     places = _largest_remainder_shares(sizes, math.ceil(test_share * sum(sizes.values())))
     cuts = {label: [n_places] for label, n_places in places.items()}
     part_no = _part_no(orders, draws.random_bits("order_id", "split", seed), sizes, cuts)
@@ -79,7 +79,7 @@ def stratified_split(orders: DataFrame, test_share: Fraction = TEST_SHARE, seed:
 
 def stratified_folds(orders: DataFrame, n_folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add `fold_no`, from 0. Within each label the folds' sizes differ by at most 1."""
-    sizes = label_sizes(orders)
+    sizes = _label_sizes(orders)
     cuts = {label: [size * i // n_folds for i in range(1, n_folds)] for label, size in sizes.items()}
     return orders.withColumn("fold_no", _part_no(orders, draws.random_bits("order_id", "fold", seed), sizes, cuts))
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from latewatch.catalog import job
 from latewatch.functions.risk import risk_class
 from latewatch.model import Model
+from latewatch.operators.frames import latest_per_key
 from latewatch.operators.joins import look_up
 from latewatch.operators.ordered import running
 from latewatch.operators.requests import validate_requests
@@ -37,16 +38,25 @@ def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return _alert_table(spark, folder).read().where(F.col("direction").isNotNull())
 
 
+def _within_reach(history: DataFrame, batch_id: int) -> DataFrame:
+    """Each order's requests from its earliest one in the batch on, and the last one before that; each once."""
+    in_batch = F.col("arrived_in") == batch_id
+    touched = history.where(in_batch).groupBy("order_id").agg(F.min("received_at").alias("since"))
+    # All earlier requests share the null slot, so a long history shrinks to one row before the shuffle.
+    slot = F.when(F.col("received_at") >= F.col("since"), F.col("intake_id"))
+    slotted = look_up(history, touched, ["order_id"]).select(
+        *_SCORE_FIELDS, slot.alias("slot"), (~in_batch).alias("was_known")
+    )
+    return latest_per_key(slotted, ["order_id", "slot"], ["received_at", "intake_id", "was_known"]).drop("slot")
+
+
 def _alert_changes(history: DataFrame, batch_id: int) -> DataFrame:
     """The alerts that a batch raises, and the new standing of each older request that it put another one before."""
-    is_new = F.col("arrived_in") == batch_id
-    touched = look_up(history, history.where(is_new).select("order_id").distinct(), ["order_id"], "left_semi")
-    requests = touched.groupBy(*_SCORE_FIELDS).agg(F.min("arrived_in").alias("arrived_in"))
-    previous = F.struct("intake_id", "risk_score", is_new.alias("is_new"))
+    previous = {"previous": F.struct("intake_id", "risk_score", "was_known")}
     change = risk_class(F.col("risk_score")) - risk_class(F.col("previous.risk_score"))
     return (
-        running(requests, ["order_id"], ["received_at", "intake_id"], latest={"previous": previous})
-        .where(F.when(is_new, change != 0).otherwise(F.col("previous.is_new")))
+        running(_within_reach(history, batch_id), ["order_id"], ["received_at", "intake_id"], latest=previous)
+        .where(F.when(F.col("was_known"), ~F.col("previous.was_known")).otherwise(change != 0))
         .withColumns(
             {
                 "previous_intake_id": F.col("previous.intake_id"),

@@ -76,6 +76,9 @@ class RolloutPolicy:
         return WATCHING, "the evidence is not clear yet"
 
 
+DEFAULT_POLICY = RolloutPolicy()
+
+
 def decision_table(spark: SparkSession, folder: str) -> OutputTable:
     """One row per batch: the share that the canary had in it, the evidence until then and the state after it."""
     return OutputTable(spark, f"{folder}/decisions", _DECISION_COLUMNS)
@@ -110,7 +113,7 @@ def start_rollout(
     canary: Model,
     serving_path: str,
     folder: str,
-    policy: RolloutPolicy = RolloutPolicy(),
+    policy: RolloutPolicy = DEFAULT_POLICY,
     every: str | None = None,
 ) -> StreamingQuery:
     """Score the requests into the `ScoringOutputs` in `folder`; on promotion, save `canary` at `serving_path`.
