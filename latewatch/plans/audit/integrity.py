@@ -1,6 +1,6 @@
 """Whether the audit trail can be relied on: sound answers, no lost events, usable ids and timely delivery."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from latewatch.catalog import job
@@ -8,6 +8,7 @@ from latewatch.functions import utc
 from latewatch.operators.audit import CALL_KEYS, CALL_TIMEOUT_MICROS, is_prediction_event, is_served_prediction
 from latewatch.operators.joins import followed_within, time_spans
 from latewatch.operators.quantiles import nearest_rank, ranked_values
+from latewatch.operators.requests import assign_request_ids
 from latewatch.operators.scoring import broken_rules
 from latewatch.sources.tables import Tables
 
@@ -91,6 +92,32 @@ def request_id_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_reused_ids(Tables(spark, data_dir).calls)
 
 
+def count_traceable_ids(requests: DataFrame) -> DataFrame:
+    """Per source, the requests that get a new id, that keep an empty one, and whose id another request has too."""
+    uses = (
+        assign_request_ids(requests)
+        .select("intake_id", "request_id", "source_system", "id_generated")
+        .distinct()
+        .groupBy("request_id", "source_system", "id_generated")
+        .count()
+        .withColumn("is_shared", F.sum("count").over(Window.partitionBy("request_id")) > 1)
+    )
+    kinds = {
+        "n_requests": F.lit(True),
+        "n_generated": F.col("id_generated"),
+        "n_empty": F.col("request_id") == "",
+        "n_shared": F.col("is_shared"),
+    }
+    counts = (F.sum(F.when(is_kind, F.col("count")).otherwise(0)).alias(name) for name, is_kind in kinds.items())
+    return uses.groupBy("source_system").agg(*counts)
+
+
+@job
+def assign_request_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the ids that batch scoring will log identify each integration's requests."""
+    return count_traceable_ids(Tables(spark, data_dir).requests)
+
+
 def daily_delivery_delays(events: DataFrame) -> DataFrame:
     """Per day, the seconds from an event's logging to its landing, and the copies that landed besides.
 

@@ -1,4 +1,4 @@
-"""Which keys and JSON types the well-formed payloads have, whether they are valid or not.
+"""Which keys and JSON types the well-formed payloads have.
 
 Millions of payloads share a few shapes, so they are counted by shape before anything else is done.
 """
@@ -13,7 +13,7 @@ from latewatch.features import FEATURE_NAMES
 from latewatch.functions import utc
 from latewatch.model import Model
 from latewatch.operators.frames import fan_out
-from latewatch.operators.requests import with_json_types
+from latewatch.operators.requests import validate_requests, with_json_types
 from latewatch.sources.tables import Tables
 
 
@@ -52,6 +52,30 @@ def field_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_type_shares(Tables(spark, data_dir).requests)
 
 
+def count_conversions(requests: DataFrame) -> DataFrame:
+    """Valid requests per source, and those of them with a feature that was not sent as a JSON number."""
+    typed = with_json_types(validate_requests(requests).where("is_valid"), FEATURE_NAMES)
+    has_type = (F.array_contains("json_types", name).alias(f"has_{name}") for name in ("string", "boolean"))
+    n_converted = F.count_if(F.col("has_string") | F.col("has_boolean"))
+    return (
+        typed.select("intake_id", "source_system", *has_type)
+        .distinct()
+        .groupBy("source_system")
+        .agg(
+            F.count("*").alias("n_valid"),
+            F.count_if("has_string").alias("n_with_string"),
+            F.count_if("has_boolean").alias("n_with_boolean"),
+            (n_converted / F.count("*")).alias("converted_share"),
+        )
+    )
+
+
+@job
+def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each integration's accepted traffic would be lost if only JSON numbers were taken."""
+    return count_conversions(Tables(spark, data_dir).requests)
+
+
 def count_missing_features(requests: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Requests per model and combination of its features that they have no key for."""
     names = list(dict.fromkeys([*FEATURE_NAMES, *(name for model in models.values() for name in model.features)]))

@@ -3,7 +3,7 @@
 Payloads are parsed before copies are dropped, so only a few narrow columns of a large table are shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.catalog import job
@@ -67,6 +67,36 @@ def field_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_errors(Tables(spark, data_dir).requests)
 
 
+def _fields_with(error_type: str) -> Column:
+    return F.filter("errors", lambda error: error["type"] == error_type)["field"]
+
+
+def count_missing_keys(requests: DataFrame) -> DataFrame:
+    """Requests per source and feature that they lack. `likely_alias` is the unknown key that most of them have."""
+    # The null key stands for the request itself.
+    keys = F.array_prepend(_fields_with("extra_forbidden"), F.lit(None).cast("string"))
+    counts = (
+        validate_requests(requests)
+        .select("intake_id", "source_system", "errors", F.explode(_fields_with("missing")).alias("field_name"))
+        .select("intake_id", "source_system", "field_name", F.explode(keys).alias("key"))
+        .distinct()
+        .groupBy("source_system", "field_name", "key")
+        .count()
+    )
+    alias = F.min(F.when(F.col("key").isNotNull(), F.struct(-F.col("count"), "key", "count")))
+    return counts.groupBy("source_system", "field_name").agg(
+        F.max("count").alias("n_requests"),
+        alias["key"].alias("likely_alias"),
+        F.coalesce(alias["count"], F.lit(0)).alias("n_with_alias"),
+    )
+
+
+@job
+def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The required features that each integration leaves out, and the key that it seems to send instead."""
+    return count_missing_keys(Tables(spark, data_dir).requests)
+
+
 def count_unknown_keys(requests: DataFrame) -> DataFrame:
     """Requests per source and unknown key. `n_otherwise_valid` of them have no fault but unknown keys."""
     only_unknown_keys = F.array_size(F.array_remove("errors.type", "extra_forbidden")) == 0
