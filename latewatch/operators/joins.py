@@ -6,17 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.functions.basics import is_among
+from latewatch.session import shuffle_width
 
+# A key is hot if it has this many rows, and would fill this much of an average shuffle partition.
 HOT_KEY_ROWS = 20_000
+HOT_KEY_FILL = 0.5
+
 _MOST_HOT_KEYS = 5_000
 _SAMPLED_SHARE = 0.01
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the most frequent keys, going by a sample. They steer the plan, never the result."""
-    counts = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLED_SHARE)
-    return [row["key"] for row in hot.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
+    sample = rows.sample(_SAMPLED_SHARE, seed=0).select(F.xxhash64(*keys).alias("key"))
+    frequent = sample.rollup("key").count().where(F.col("count") >= HOT_KEY_ROWS * _SAMPLED_SHARE)
+    counts = dict(frequent.orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1))
+    per_partition = counts.pop(None, 0) / shuffle_width(rows.sparkSession)
+    return [key for key, count in counts.items() if count >= HOT_KEY_FILL * per_partition]
 
 
 def look_up(
@@ -34,6 +40,7 @@ def look_up(
     if not hashes:
         return facts.join(table, keys, how)
     is_hot = is_among(f"xxhash64({', '.join(keys)})", hashes)
+    # At most `_MOST_HOT_KEYS` rows are broadcast.
     spread = facts.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
     return facts.where(~is_hot).join(table, keys, how).unionByName(spread)
 

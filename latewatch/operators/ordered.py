@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from latewatch.session import shuffle_width
 from latewatch.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -22,9 +23,7 @@ def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     The cuts come from a sample, so a result must be read in only one place or be materialized.
     """
-    settings = rows.sparkSession.conf
-    before_coalescing = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    n_slices = int(before_coalescing or settings.get("spark.sql.shuffle.partitions"))
+    n_slices = shuffle_width(rows.sparkSession)
     in_order = rows.repartitionByRange(n_slices, *order).sortWithinPartitions(*order)
     return in_order.withColumn(SLICE, F.spark_partition_id()).repartitionById(n_slices, SLICE)
 

@@ -9,6 +9,7 @@ from latewatch.functions import trees
 from latewatch.functions.risk import formula_margin, sigmoid
 from latewatch.model import Model
 from latewatch.operators.frames import fan_out
+from latewatch.operators.ordered import running
 from latewatch.operators.orders import is_valid_order
 from latewatch.operators.scoring import risk_summary, score_orders
 from latewatch.sources.scratch import materialize
@@ -32,8 +33,9 @@ def rank_vendors(orders: DataFrame, model: Model) -> DataFrame:
     scored = score_orders(orders.where(F.col("vendor_id").isNotNull()), model)
     vendors = materialize(scored.groupBy("vendor_id").agg(F.count("*").alias("n_orders"), *risk_summary()))
     # Only the distinct counts are ranked and broadcast. Among n orders there are at most sqrt(2n) + 1 of them.
-    ahead = F.sum("count").over(Window.orderBy(F.desc("n_high_risk"))) - F.col("count")
-    ranks = vendors.groupBy("n_high_risk").count().select("n_high_risk", (ahead + 1).alias("risk_rank"))
+    levels = running(vendors.groupBy("n_high_risk").count(), [], ["n_high_risk"], sums={"vendors": F.col("count")})
+    ahead = F.col("vendors_total") - F.col("vendors_before") - F.col("count")
+    ranks = levels.select("n_high_risk", (ahead + 1).alias("risk_rank"))
     return vendors.join(F.broadcast(ranks), "n_high_risk").select(*vendors.columns, "risk_rank")
 
 

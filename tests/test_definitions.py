@@ -16,6 +16,7 @@ def comparisons(request, spark, awkward_dir):
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         # Any key that turns up in the sample counts as hot, so both sides of every skew-proof join get rows.
         patch.setattr(joins, "HOT_KEY_ROWS", 1)
+        patch.setattr(joins, "HOT_KEY_FILL", 0)
         yield {name: pool.submit(assert_matches_definition, spark, awkward_dir, name) for name in names}
         pool.shutdown(cancel_futures=True)
 
