@@ -4,11 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.functions.basics import pick
+from latewatch.llm.decontamination import Benchmark, as_completion_items, with_benchmark_matches
+from latewatch.llm.learning import is_held_out
 from latewatch.llm.mixing import MixPlan, document_sizes, plan_mix, source_sizes, water_fill
+from latewatch.llm.quality import NeighbourClassifier, fit_quality_classifier, with_quality_scores
 from latewatch.llm.token_counts import Vocabulary, length_histogram
+from latewatch.llm.toxicity import fit_toxicity_model, with_toxicity_scores
 from latewatch.operators.ordered import running
 from latewatch.sources.tables import spread_for_parsing, table_path
 
+TOXIC_FROM = 0.5
+GOOD_FROM = 0.3
+
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MAX_EPOCHS = 2
@@ -22,6 +29,44 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_for_parsing(read_table(spark, data_dir, "documents"))
 
 
+def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The column `name` of the labels as `label`, for the documents that aren't held out."""
+    labels = read_table(spark, data_dir, "labels")
+    return labels.where(~is_held_out(F.col("doc_id"))).select("doc_id", F.col(name).alias("label"))
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic once its disguises are undone."""
+    docs = read_documents(spark, data_dir)
+    model = fit_toxicity_model(docs, training_labels(spark, data_dir, "toxic"))
+    return _predictions(with_toxicity_scores(docs, model), TOXIC_FROM)
+
+
+def standard_quality_classifier(spark: SparkSession, data_dir: str) -> NeighbourClassifier:
+    return fit_quality_classifier(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir, "quality"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, by the vote of its nearest labelled neighbours."""
+    scored = with_quality_scores(read_documents(spark, data_dir), standard_quality_classifier(spark, data_dir))
+    return _predictions(scored, GOOD_FROM)
+
+
+def standard_benchmark(spark: SparkSession, data_dir: str) -> Benchmark:
+    return Benchmark.load(as_completion_items(read_table(spark, data_dir, "benchmark")))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, and which."""
+    matched = with_benchmark_matches(read_documents(spark, data_dir), standard_benchmark(spark, data_dir))
+    return matched.select("doc_id", "contaminated", F.size("matches").alias("n_matches"), "matches")
+
+
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents by encoded length, with totals, quantile shares and the tokens that each limit would keep."""
     return length_histogram(read_documents(spark, data_dir), Vocabulary())
