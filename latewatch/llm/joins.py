@@ -1,6 +1,6 @@
 """A join that spares a corpus the shuffle of its texts where it can."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +10,16 @@ from latewatch.operators.joins import look_up
 MOST_BROADCAST_BYTES = 16 * 2**20
 
 
-def look_up_stored(
-    facts: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner", profile: DataFrame | None = None
-) -> DataFrame:
-    """`look_up` in a table that is materialized, and so cheap to measure. It is broadcast if it proves small."""
+def lookup_in(stored: DataFrame) -> Callable[..., DataFrame]:
+    """`look_up` in a table that is materialized, and so cheap to measure.
+
+    The table is broadcast if it proves small. A larger one is joined by a shuffle that splits hot keys.
+    """
     n_bytes = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if n_bytes <= MOST_BROADCAST_BYTES:
-        return facts.join(F.broadcast(stored), list(keys), how)
-    return look_up(facts, stored, keys, how, profile)
+
+    def join(facts: DataFrame, keys: Sequence[str], how: str = "inner", profile: DataFrame | None = None) -> DataFrame:
+        if n_bytes <= MOST_BROADCAST_BYTES:
+            return facts.join(F.broadcast(stored), list(keys), how)
+        return look_up(facts, stored, keys, how, profile)
+
+    return join

@@ -1,15 +1,21 @@
 """What the small models of this package share: bounded training samples, the holdout rule and an optimizer."""
 
-from collections.abc import Mapping
+import random
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.functions.draws import DEFAULT_SEED, uniform
+from latewatch.llm.tasks import with_results
 
 HOLDOUT_FOLDS = 5
 
+_EXCERPT_WORDS, _LONGEST_WORD = 120, 30
+_FILLER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor incididunt ut labore."
+
 
 def is_held_out(doc_id: Column) -> Column:
     """Whether a document is in the fifth whose labels are never learnt, so that it can measure a classifier."""
@@ -48,6 +54,38 @@ def labelled_texts(
     return _texts_of(sample_ids(agreed.dropna(), "doc_id", most, seed), docs, "doc_id", column)
 
 
+@dataclass(frozen=True)
+class Prose:
+    """Running words from a corpus, to fill invented training examples with."""
+
+    stock: Sequence[str] = tuple(_FILLER.split())
+
+    def words(self, rng: random.Random, least: int, most: int) -> str:
+        start = rng.randrange(len(self.stock))
+        return " ".join(self.stock[place % len(self.stock)] for place in range(start, start + rng.randint(least, most)))
+
+
+def sample_prose(
+    rows: DataFrame,
+    key: str,
+    column: str,
+    to_text: Callable[[str], str] = str,
+    most: int = 400,
+    seed: int = DEFAULT_SEED,
+) -> Prose:
+    """A short excerpt from each of at most `most` rows, or filler text if they have no words."""
+
+    def excerpt(content: str) -> list[str]:
+        words = [word for word in to_text(content).split() if len(word) <= _LONGEST_WORD]
+        start = max(len(words) - _EXCERPT_WORDS, 0) // 2
+        return words[start : start + _EXCERPT_WORDS]
+
+    sample = sample_texts(rows, key, column, most, seed)
+    excerpts = with_results(sample, lambda texts: [list(map(excerpt, texts))], "words array<string>", "text")
+    stock = [word for words in sorted(excerpts.select("words").toArrow()["words"].to_pylist()) for word in words]
+    return Prose(stock) if stock else Prose()
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 

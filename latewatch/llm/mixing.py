@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from latewatch.functions.basics import record
 from latewatch.functions.draws import DEFAULT_SEED, random_bits
-from latewatch.llm.joins import look_up_stored
+from latewatch.llm.joins import lookup_in
 from latewatch.operators.frames import computed_once
 from latewatch.operators.ordered import running
 from latewatch.sources.scratch import materialize
@@ -88,7 +88,7 @@ def _is_sampled() -> Column:
 def _sampling_pass(lots: DataFrame, unmet: DataFrame, fitting_share: float) -> DataFrame:
     """Per source, the `cut_off` up to which its remaining documents fit into its `gap`, and the `filled` size."""
     gap, largest = F.col("gap"), F.col("gap") / fitting_share
-    remaining = look_up_stored(lots, unmet.select("source_key", "gap", "cut_offs"), ["source_key"])
+    remaining = lookup_in(unmet.select("source_key", "gap", "cut_offs"))(lots, ["source_key"])
     remaining = remaining.where((F.col("size") <= largest) & ~_is_sampled())
     amounts = remaining.groupBy("source_key", "gap", "draw").agg(F.sum("size").alias("amount"))
     queue = running(amounts, ["source_key"], ["draw"], {"amount": F.col("amount")})
@@ -108,7 +108,7 @@ class MixPlan:
 
     def _with_copies(self, sized: DataFrame) -> DataFrame:
         keyed = _with_source_key(sized).withColumn("draw", _draw(self.seed))
-        planned = look_up_stored(keyed, self.sources, ["source_key"], "left", profile=_with_source_key(self.sizes))
+        planned = lookup_in(self.sources)(keyed, ["source_key"], "left", profile=_with_source_key(self.sizes))
         return planned.withColumn("copies", F.coalesce(F.col("whole_epochs") + _is_sampled().cast("int"), F.lit(0)))
 
     def allocations(self) -> DataFrame:

@@ -1,13 +1,20 @@
 """The operators with their production settings, on a folder of Parquet tables named `<table>.parquet`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.functions.basics import pick
+from latewatch.llm.chat import format_conversations
 from latewatch.llm.decontamination import Benchmark, as_completion_items, with_benchmark_matches
+from latewatch.llm.extraction import fit_block_labeller, with_main_texts
 from latewatch.llm.learning import is_held_out
 from latewatch.llm.mixing import MixPlan, document_sizes, plan_mix, source_sizes, water_fill
+from latewatch.llm.near_duplicates import near_duplicate_classes
+from latewatch.llm.page_layouts import practice_pages
 from latewatch.llm.quality import NeighbourClassifier, fit_quality_classifier, with_quality_scores
+from latewatch.llm.secret_examples import starter_findings
+from latewatch.llm.secret_patterns import BASE_KINDS
+from latewatch.llm.secret_scan import SecretDetector, fit_secret_detector, with_secret_findings
 from latewatch.llm.token_counts import Vocabulary, length_histogram
 from latewatch.llm.toxicity import fit_toxicity_model, with_toxicity_scores
 from latewatch.operators.ordered import running
@@ -85,3 +92,43 @@ def standard_mix_plan(docs: DataFrame) -> MixPlan:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document."""
     return standard_mix_plan(read_documents(spark, data_dir)).allocations()
+
+
+def standard_secret_detector(docs: DataFrame) -> SecretDetector:
+    return fit_secret_detector(starter_findings(docs))
+
+
+def _listed(findings: Column) -> Column:
+    return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, as `kind:start:end`, with the counts and a digest of the base findings."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    docs = read_documents(spark, data_dir)
+    return with_secret_findings(docs, standard_secret_detector(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(_listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        _listed(F.col("findings")).alias("spans"),
+    )
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation in ChatML, after the cheapest repair of its roles."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates."""
+    return near_duplicate_classes(read_documents(spark, data_dir)).drop("n_rows")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    pages = spread_for_parsing(read_table(spark, data_dir, "pages"))
+    extracted = with_main_texts(pages, fit_block_labeller(practice_pages(pages)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
