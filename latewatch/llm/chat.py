@@ -152,7 +152,8 @@ def _with_borders(pieces: DataFrame, repairer: _Repairer, fan_in: int) -> DataFr
     states = F.col("states")
 
     def borders(_: Column, place: Column) -> Column:
-        return record({"part": F.col("part") * fan_in + place, "entry": states[place], "exit": states[place + 1]})
+        exit = F.when(place == F.size("transfers") - 1, F.col("exit")).otherwise(states[place + 1])
+        return record({"part": F.col("part") * fan_in + place, "entry": states[place], "exit": exit})
 
     return bordered.select("conversation", F.inline(F.transform("transfers", borders)))
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 # HTML elements by how they affect text: within a line, without content, and with content that is never shown as text.
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small span strike strong "
-    "sub sup time tt u var wbr".split()
+    "sub sup svg time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr input link meta param source track".split())
 UNSEEN = "script|style|title|textarea|template|noscript|iframe|svg"

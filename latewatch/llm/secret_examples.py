@@ -81,9 +81,13 @@ class _Writer:
 
     def _password(self) -> str:
         chosen = self._word().title() + self._word() + self._random(string.digits, 2, 4) + self._random("!#$%*", 0, 1)
-        drawn = self._random(self._rng.choice([ALPHANUMERIC, ALPHANUMERIC + "!#$%&*", HEX]), 8, 23)
+        drawn = self._random(self._rng.choice([ALPHANUMERIC, ALPHANUMERIC + "!#$%&*"]), 8, 23)
         return self._rng.choice([chosen, drawn, drawn])
 
+    def _code(self) -> str:
+        """A value that only its name shows to be a secret or not."""
+        return self._random(self._rng.choice([HEX, HEX, HEX.upper(), string.ascii_lowercase + string.digits]), 8, 23)
+
     def secret(self) -> str:
         choice = self._rng.choice
         return choice(
@@ -92,7 +96,8 @@ class _Writer:
                 lambda: choice(KEY_SETTINGS).format(self._key()),
                 lambda: self._assigned(SECRET_NAMES, self._key()),
                 lambda: self._assigned(SECRET_NAMES, self._password()),
-                lambda: self._assigned(SECRET_NAMES, self._password()),
+                lambda: self._assigned(SECRET_NAMES, self._code()),
+                lambda: self._assigned(SECRET_NAMES, self._code()),
                 lambda: f"{choice(['postgres', 'redis', 'https'])}://{self._word()}:{self._password()}@{self._joined('.')}",
                 lambda: "Authorization: Basic " + base64.b64encode(f"{self._word()}:{self._password()}".encode()).decode(),
             ]
@@ -121,7 +126,8 @@ class _Writer:
                 self._look_alike,
                 self._look_alike,
                 lambda: self._assigned(PLAIN_NAMES, self._look_alike()),
-                lambda: self._assigned(PLAIN_NAMES, self._random(choice([HEX, HEX.upper()]), 8, 23)),
+                lambda: self._assigned(PLAIN_NAMES, self._code()),
+                lambda: self._assigned(PLAIN_NAMES, self._code()),
                 lambda: self._assigned(SECRET_NAMES, choice(PLACEHOLDERS).format(self._joined("_", str.upper))),
                 lambda: f"{self._word()}: {choice([str, str.title, str.upper])(self._word() + self._word())}",
             ]

@@ -82,7 +82,7 @@ def fit_secret_detector(
     findings: DataFrame,
     max_examples: int = 16_000,
     min_recall: float = 0.95,
-    n_steps: int = 600,
+    n_steps: int = 800,
     seed: int = DEFAULT_SEED,
 ) -> SecretDetector:
     """Fit on a seeded sample of at most `max_examples` distinct labelled findings, each by its first view.
