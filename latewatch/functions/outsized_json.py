@@ -1,0 +1,100 @@
+"""The second path for JSON texts that Spark's parser refuses for their size alone.
+
+That parser stops at 1,000 levels of nesting and at keys of 50,000 characters. The rare text that could
+reach either limit is read here instead, into the same tokens that `strict_json` makes. No other text is
+ever sent to Python.
+"""
+
+import json
+import re
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+STRING_TAG = "~"
+NUMBER_TAG = ":~"
+
+# Well below the parser's limits, whether it counts a key in characters or in bytes.
+_SAFE_DEPTH = 900
+_SAFE_LENGTH = 10_000
+
+# Values are checked at every depth, but their tokens spell out only this many levels.
+_SPELLED_DEPTH = 8
+
+_PIECE = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]|[^"\[\]{}]++', re.DOTALL)
+
+
+class _Number(str):
+    """A JSON number as it was written."""
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _decoder() -> json.JSONDecoder:
+    """Objects become tuples of their members, so that repeated keys stay."""
+    return json.JSONDecoder(object_pairs_hook=tuple, parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
+
+
+def _without_deep_levels(text: str, decoder: json.JSONDecoder) -> str:
+    """Check each deep container alone, innermost first, and empty it. No recursion is needed for any depth."""
+    levels: list[list[str]] = [[]]
+    for piece in _PIECE.findall(text):
+        if piece in ("[", "{"):
+            levels.append([])
+        levels[-1].append(piece)
+        if piece in ("]", "}") and len(levels) > 1:
+            container = "".join(levels.pop())
+            if len(levels) > _SPELLED_DEPTH:
+                decoder.decode(container)
+                container = container[0] + container[-1]
+            levels[-1].append(container)
+    if len(levels) > 1:
+        raise ValueError("a container is never closed")
+    return "".join(levels[0])
+
+
+def _tagged(value: Any) -> Any:
+    if isinstance(value, str):
+        return (NUMBER_TAG if isinstance(value, _Number) else STRING_TAG) + value
+    if isinstance(value, tuple):
+        return {STRING_TAG + key[:_SAFE_LENGTH]: _tagged(member) for key, member in value}
+    return list(map(_tagged, value)) if isinstance(value, list) else value
+
+
+def _token(value: Any) -> bytes | None:
+    if value is None:
+        return None
+    tagged = _tagged(value)
+    spelled = tagged if isinstance(tagged, str) else json.dumps(tagged, ensure_ascii=False, separators=(",", ":"))
+    return spelled.encode(errors="replace")
+
+
+def read_members(text: str) -> list[tuple[bytes, bytes | None]] | None:
+    """The tokens of all keys and values, or None unless `text` is exactly one JSON object by RFC 8259."""
+    decoder = _decoder()
+    try:
+        members = decoder.decode(_without_deep_levels(text, decoder))
+    except ValueError:
+        return None
+    return [(_token(key), _token(value)) for key, value in members] if isinstance(members, tuple) else None
+
+
+def is_outsized(text: Column) -> Column:
+    size = F.octet_length(text)
+    return (size > _SAFE_LENGTH) | ((size > _SAFE_DEPTH) & (F.regexp_count(text, F.lit(r"[\[{]")) > _SAFE_DEPTH))
+
+
+def outsized_members(text: Column) -> Column:
+    """`read_members` as a map for a text that `is_outsized`, and null for any other."""
+
+    @F.arrow_udf("map<string, string>")
+    def read_outsized(texts: pa.Array) -> pa.Array:
+        found = [read_members(one.decode(errors="replace")) for one in texts.drop_null().to_pylist()]
+        is_given = texts.is_valid().to_numpy(zero_copy_only=False)
+        return pa.array(found, pa.map_(pa.string(), pa.string())).take(pa.array(is_given.cumsum() - 1, mask=~is_given))
+
+    return read_outsized(F.when(is_outsized(text), text.cast("binary")))

@@ -10,21 +10,20 @@ tagged in place, and the text is then parsed once into *tokens*:
 Numbers keep their digits as sent. Keys are tagged like any string, so no text can forge the
 untagged end mark that is appended to prove that nothing followed the object.
 
-As the RFC allows, the parser has limits: 1,000 levels of nesting and keys of 50,000 characters.
+The few texts that could exceed the limits of Spark's parser are read by `outsized_json` instead.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from latewatch.functions.basics import let, record
+from latewatch.functions.outsized_json import NUMBER_TAG, STRING_TAG, is_outsized, outsized_members
 
 NUMBER = r"-?+(?!0\d)\d++(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
-_STRING_TAG = "~"
-_NUMBER_TAG = ":~"
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"?'
 _MEMBER_NUMBER = f"(:){_SPACE}({NUMBER})"
@@ -37,8 +36,8 @@ _RFC_8259 = {
 }
 
 
-def _parse(text: Column, object_type: str) -> Column:
-    tagged = F.regexp_replace(text, f"{_STRING}|{_MEMBER_NUMBER}", f'$2"$2{_STRING_TAG}$1$3"')
+def _parse(text: Column, object_type: str, from_members: Callable[[Column], Column]) -> Column:
+    tagged = F.regexp_replace(text, f"{_STRING}|{_MEMBER_NUMBER}", f'$2"$2{STRING_TAG}$1$3"')
     wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(f',{{"{_END_MARK}":""}}]}}'))
 
     def sole_object(result: Column) -> Column:
@@ -46,21 +45,27 @@ def _parse(text: Column, object_type: str) -> Column:
         is_complete = result["fault"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END_MARK].isNotNull()
         return F.when(is_complete, F.get(items, 0))
 
-    return let(F.from_json(wrapped, f"items array<{object_type}>, fault string", _RFC_8259), sole_object)
+    parsed = let(F.from_json(wrapped, f"items array<{object_type}>, fault string", _RFC_8259), sole_object)
+    return F.when(is_outsized(text), let(outsized_members(text), from_members)).otherwise(parsed)
 
 
 def parse_object(text: Column) -> Column:
     """All *members* of `text` as a map of tokens, or null unless it is exactly one JSON object by RFC 8259."""
-    return _parse(text, "map<string, string>")
+    return _parse(text, "map<string, string>", lambda members: members)
 
 
 def _struct_of(keys: Sequence[str]) -> str:
-    return f"struct<{', '.join(f'`{_STRING_TAG}{key}` string' for key in keys)}, `{_END_MARK}` string>"
+    return f"struct<{', '.join(f'`{STRING_TAG}{key}` string' for key in keys)}, `{_END_MARK}` string>"
 
 
 def parse_fields(text: Column, keys: Sequence[str]) -> Column:
     """A cheaper `parse_object` for when only known `keys` matter. Its tokens are read with `field`."""
-    return _parse(text, _struct_of(keys))
+
+    def from_members(members: Column) -> Column:
+        tokens = {STRING_TAG + key: member(members, key) for key in keys}
+        return F.when(members.isNotNull(), record({**tokens, _END_MARK: F.lit(None).cast("string")}))
+
+    return _parse(text, _struct_of(keys), from_members)
 
 
 def nested_fields(token: Column, keys: Sequence[str]) -> Column:
@@ -70,7 +75,7 @@ def nested_fields(token: Column, keys: Sequence[str]) -> Column:
 
 def field(fields: Column, key: str) -> Column:
     """The token under `key`: the last one if the key repeats, and null if it is absent."""
-    return fields[_STRING_TAG + key]
+    return fields[STRING_TAG + key]
 
 
 def object_pattern(value_patterns: Mapping[str, str]) -> str:
@@ -82,7 +87,7 @@ def object_pattern(value_patterns: Mapping[str, str]) -> str:
 
 
 def _tagged_key(key: Column | str) -> Column:
-    return F.concat(F.lit(_STRING_TAG), F.lit(key))
+    return F.concat(F.lit(STRING_TAG), F.lit(key))
 
 
 def has_key(members: Column, key: Column | str) -> Column:
@@ -92,7 +97,7 @@ def has_key(members: Column, key: Column | str) -> Column:
 def other_members(members: Column, known: Sequence[str]) -> Column:
     """An array of each distinct `key` that isn't in `known` with its first `token`, by first appearance."""
     first_of_each = F.map_entries(F.map_zip_with(members, members, lambda key, token, _: token))
-    others = F.filter(first_of_each, lambda entry: ~entry["key"].isin([_STRING_TAG + key for key in known]))
+    others = F.filter(first_of_each, lambda entry: ~entry["key"].isin([STRING_TAG + key for key in known]))
     return F.transform(others, lambda entry: record({"key": string_value(entry["key"]), "token": entry["value"]}))
 
 
@@ -106,8 +111,8 @@ def type_name(token: Column) -> Column:
     """'null', 'number', 'string', 'object', 'array' or 'boolean'."""
     return (
         F.when(token.isNull(), "null")
-        .when(token.startswith(_NUMBER_TAG), "number")
-        .when(token.startswith(_STRING_TAG), "string")
+        .when(token.startswith(NUMBER_TAG), "number")
+        .when(token.startswith(STRING_TAG), "string")
         .when(token.startswith("{"), "object")
         .when(token.startswith("["), "array")
         .otherwise("boolean")
@@ -120,12 +125,12 @@ def _untagged(token: Column, tag: str) -> Column:
 
 def string_value(token: Column) -> Column:
     """A JSON string with its escapes resolved; null for any other type."""
-    return _untagged(token, _STRING_TAG)
+    return _untagged(token, STRING_TAG)
 
 
 def number_text(token: Column) -> Column:
     """A JSON number as it was written; null for any other type."""
-    return _untagged(token, _NUMBER_TAG)
+    return _untagged(token, NUMBER_TAG)
 
 
 def number_value(token: Column) -> Column:
@@ -133,7 +138,29 @@ def number_value(token: Column) -> Column:
     return number_text(token).cast("double")
 
 
+def whole_number(token: Column) -> Column:
+    """For a JSON number, whether it `has_fraction`, and its `value` if it is whole and fits a bigint.
+
+    Both are read from the digits and the exponent, so nothing is rounded. Any other type gives nulls.
+    """
+
+    def normalized(text: Column) -> Column:
+        mantissa = F.substring_index(text, "e", 1)
+        exponent = F.when(text.contains("e"), F.substring_index(text, "e", -1).cast("double")).otherwise(0.0)
+        up_to_last_nonzero = F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
+        n_zeros = exponent + F.length(F.substring_index(mantissa, ".", 1)) - F.length(up_to_last_nonzero)
+        return record({"digits": up_to_last_nonzero, "n_zeros": n_zeros})
+
+    def judged(number: Column) -> Column:
+        is_zero, n_zeros = number["digits"].isin("", "-"), number["n_zeros"]
+        spelled = F.concat(number["digits"], F.repeat(F.lit("0"), F.when(n_zeros.between(0, 18), n_zeros).cast("int")))
+        value = F.when(is_zero, 0).otherwise(spelled.try_cast("bigint"))
+        return record({"value": value, "has_fraction": ~is_zero & (n_zeros < 0)})
+
+    return let(let(F.lower(number_text(token)), normalized), judged)
+
+
 def display_text(token: Column) -> Column:
     """A value of any type as a person would want to read it in an error report."""
-    nested = F.regexp_replace(token, rf'"{_NUMBER_TAG}([^"]*+)"|("){_STRING_TAG}((?:[^"\\]++|\\.)*+")', "$1$2$3")
+    nested = F.regexp_replace(token, rf'"{NUMBER_TAG}([^"]*+)"|("){STRING_TAG}((?:[^"\\]++|\\.)*+")', "$1$2$3")
     return F.coalesce(string_value(token), number_text(token), nested, F.lit("null"))

@@ -1,6 +1,6 @@
 """Turning the online service's raw output into typed audit events, row by row."""
 
-from functools import cache
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,13 +36,9 @@ def _number(fields: Column, key: str) -> Column:
     return strict_json.number_value(strict_json.field(fields, key))
 
 
-def _whole(number: Column) -> Column:
-    return F.when(number == F.rint(number), number.try_cast("int"))
-
-
 def _prediction(fields: Column) -> Column:
     typed = F.struct(
-        let(_number(fields, "delay_risk"), _whole).alias("delay_risk"),
+        strict_json.whole_number(strict_json.field(fields, "delay_risk"))["value"].try_cast("int").alias("delay_risk"),
         *(_number(fields, key).alias(key) for key in ("risk_score", "confidence")),
         *(_string(fields, key).alias(key) for key in ("model_version", "status")),
     )
@@ -60,8 +56,9 @@ def _event(fields: Column) -> Column:
     )
 
 
-@cache
-def _parsed_line() -> Column:
+@lru_cache(maxsize=1)
+def _parsed_line(application_id: str) -> Column:
+    """This is slow to build, and is built once per application."""
     line = F.col("raw_line")
     return F.when(line.contains("{"), let(strict_json.parse_fields(line, _LINE_KEYS), _event))
 
@@ -72,7 +69,8 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     A line is unreadable unless it is one JSON object with a real time, a level, a logger and a
     message. A value of the wrong JSON type is null.
     """
-    parsed = computed_once(lines, "_event", _parsed_line()).select(*lines.columns, "_event.*")
+    event = _parsed_line(lines.sparkSession.sparkContext.applicationId)
+    parsed = computed_once(lines, "_event", event).select(*lines.columns, "_event.*")
     incomplete = F.isnull("logged_at") | F.isnull("log_level") | F.isnull("logger") | F.isnull("message")
     kind = F.when(incomplete, UNREADABLE).when(F.col("logger") == AUDIT_LOGGER, AUDIT).otherwise(DIAGNOSTIC)
     return parsed.withColumn("line_kind", kind)

@@ -9,7 +9,7 @@ those with a value out of range, pay for a full JSON parse.
 """
 
 from collections.abc import Sequence
-from functools import cache, partial
+from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,16 +70,12 @@ def _as_double(token: Column) -> tuple[Column, Column]:
 
 def _as_bigint(token: Column) -> tuple[Column, Column]:
     """A token's value, and the error to report if that is null."""
-    number, text = strict_json.number_value(token), strict_json.string_value(token)
-    digits = F.coalesce(strict_json.number_text(token), text)
-    value = (
-        F.when(digits.rlike(_WHOLE_TEXT), F.regexp_extract(digits, _WHOLE_TEXT, 1).try_cast("bigint"))
-        .when((number == F.rint(number)) & (number < 2.0**63), number.try_cast("bigint"))
-        .otherwise(_boolean_value(token))
-    )
+    number, text = strict_json.whole_number(token), strict_json.string_value(token)
+    spelled = F.regexp_extract(text, _WHOLE_TEXT, 1).try_cast("bigint")
+    value = F.coalesce(number["value"], spelled, _boolean_value(token))
     error = (
-        F.when(number != F.rint(number), "int_from_float")
-        .when(number.isNotNull() | text.rlike(_WHOLE_TEXT), "int_parsing_size")
+        F.when(number["has_fraction"], "int_from_float")
+        .when(strict_json.number_text(token).isNotNull() | text.rlike(_WHOLE_TEXT), "int_parsing_size")
         .when(text.isNotNull(), "int_parsing")
         .otherwise("int_type")
     )
@@ -137,9 +133,9 @@ def _verdict(members: Column) -> Column:
     return F.when(members.isNotNull(), let(F.transform(specs, check), summed_up))
 
 
-@cache
-def _validation_columns() -> tuple[dict[str, Column], dict[str, Column]]:
-    """The costly working columns, in the order that they need each other, and the results."""
+@lru_cache(maxsize=1)
+def _validation_columns(application_id: str) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The costly working columns, in the order that they need each other, and the results; once per application."""
     payload, plain, parsed = F.col("payload"), F.col("_plain"), F.col("_parsed")
     plainly_valid = F.coalesce(is_valid_order(plain), F.lit(False))
     working = {
@@ -162,7 +158,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     and the offending `input`. There is at most one per feature, in standard order, and then one per
     unknown key; a payload that isn't well-formed has just one, without a field.
     """
-    working, results = _validation_columns()
+    working, results = _validation_columns(requests.sparkSession.sparkContext.applicationId)
     for name, column in working.items():
         requests = computed_once(requests, name, column)
     return requests.withColumns(results).drop(*working)
@@ -203,6 +199,10 @@ def admit_requests(requests: DataFrame) -> DataFrame:
     return checked.withColumn("payload", F.when(~F.col("is_valid"), F.col("payload")))
 
 
+def distinct_requests(requests: DataFrame) -> DataFrame:
+    return requests.dropDuplicates(["intake_id"])
+
+
 def rejection_counts() -> list[Column]:
     """Aggregates over distinct, validated requests: `n_requests`, `n_rejected` and `rejection_rate`."""
     n_requests, n_rejected = F.count("*"), F.count_if(~F.col("is_valid"))

@@ -4,12 +4,13 @@ import json
 import math
 import random
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from latewatch.features import FEATURE_NAMES, FEATURES
-from latewatch.functions import strict_json
+from latewatch.functions import outsized_json, strict_json
 from latewatch.operators.log_lines import parse_log_lines
 from latewatch.operators.orders import valid_orders
 from latewatch.operators.requests import ERROR_MESSAGES, admit_requests, assign_request_ids
@@ -32,12 +33,16 @@ def with_texts(**texts):
     return "{" + ", ".join(f'"{key}": {text}' for key, text in members.items() if text is not None) + "}"
 
 
+def nested(depth, core="1"):
+    return '[{"a":' * (depth // 2) + "[" * (depth % 2) + core + "]" * (depth % 2) + "}]" * (depth // 2)
+
+
 def python_object(text):
     def refuse(constant):
         raise ValueError(constant)
 
     try:
-        parsed = json.loads(text, parse_constant=refuse)
+        parsed = json.loads(text, parse_float=Decimal, parse_constant=refuse)
     except (TypeError, ValueError):
         return None
     return parsed if isinstance(parsed, dict) else None
@@ -52,10 +57,10 @@ def python_conversion(feature, value):
             if not re.fullmatch(r"\s*[+-]?\d+(\.0+)?\s*", value, re.ASCII):
                 return "int_parsing"
             value = int(value.partition(".")[0])
+        if value != Decimal(value).to_integral_value():
+            return "int_from_float"
         if not -(2**63) <= value < 2**63:
             return "int_parsing_size"
-        if value != int(value):
-            return "int_from_float"
     else:
         try:
             value = float(value.encode("ascii").replace(b"_", b"?") if isinstance(value, str) else value)
@@ -110,11 +115,13 @@ def test_each_kind_of_fault_gets_its_own_error(spark):
     assert {error_type for errors in cases.values() for _, error_type in errors} == set(ERROR_MESSAGES)
 
 
-def test_validation_agrees_with_a_plain_python_check(spark):
+@pytest.mark.parametrize(("padding", "n_mutants"), [("", 15_000), (" " * 10_000, 3_000)], ids=["usual", "outsized"])
+def test_validation_agrees_with_a_plain_python_check(spark, padding, n_mutants):
     rng = random.Random(1)
     payloads = [None, ""] + [with_texts(**{name: text}) for name in FEATURE_NAMES for text in VALUE_TEXTS]
     payloads += [awkward_payload(rng) for _ in range(3_000)]
-    payloads += [mutated(rng, awkward_payload(rng)) for _ in range(15_000)]
+    payloads += [mutated(rng, awkward_payload(rng)) for _ in range(n_mutants)]
+    payloads = [text and padding + text for text in payloads]
     for text, row in zip(payloads, admitted(spark, payloads), strict=True):
         values, errors = python_verdict(text)
         assert (errors_of(row), row["is_valid"]) == (errors, not errors), text
@@ -144,6 +151,51 @@ def test_long_and_deep_payloads_are_read_whole(spark):
     ]
 
 
+def test_no_depth_and_no_length_of_key_makes_an_object_malformed(spark):
+    long_key = "k" * 50_001
+    cases = {with_texts(note=nested(depth)): [("note", "extra_forbidden")] for depth in (899, 900, 998, 1_500, 200_000)}
+    cases |= {
+        with_texts(**{long_key: 1}): [(long_key, "extra_forbidden")],
+        with_texts(note=f'{{"{long_key}": 1}}'): [("note", "extra_forbidden")],
+        with_texts(order_qty=nested(5_000))[:-1] + ', "order_qty": 250}': [],
+        with_texts(order_qty=nested(5_000)): [("order_qty", "int_type")],
+        with_texts(note=nested(5_000, "1,")): [(None, "json_invalid")],
+        with_texts(note=nested(5_000, "[NaN]")): [(None, "json_invalid")],
+        with_texts(note=nested(5_000, "[}")): [(None, "json_invalid")],
+        with_texts(note=nested(5_000)) + "]": [(None, "json_invalid")],
+    }
+    assert [errors_of(row) for row in admitted(spark, cases)] == list(cases.values())
+
+
+def test_only_outsized_texts_leave_the_jvm(spark):
+    texts = spark.createDataFrame([(with_texts(),), (None,), (with_texts(note=nested(950)),)], "text string")
+    read = texts.select(outsized_json.outsized_members(F.col("text"))).collect()
+    assert [members is not None for (members,) in read] == [False, False, True]
+
+
+def test_a_quantity_is_read_from_its_digits_and_never_rounded(spark):
+    fractions = ["0.99999999999999999999", "250.00000000000000001", "9007199254740992.5", "1e-400", "1e-99999999999999999999"]
+    expected = dict.fromkeys([*fractions, "10000000000000000000.5", "-0.5"], "int_from_float")
+    expected |= dict.fromkeys(["9.223372036854775808e18", "1e19", "1e99999999999999999999"], "int_parsing_size")
+    expected |= dict.fromkeys(["0e-7", "-0.0", "0e400", "-9223372036854775808"], "greater_than_equal")
+    expected |= {"9007199254740993e0": 2**53 + 1, "9.223372036854775807e18": 2**63 - 1, "1E+18": 10**18}
+    expected |= dict.fromkeys(["25000e-2", "2.50E2", "250.000", "0." + "0" * 400 + "25e403"], 250)
+    rows = admitted(spark, [with_texts(order_qty=text) for text in expected])
+    assert [row["order_qty"] if row["is_valid"] else row["errors"][0]["type"] for row in rows] == list(expected.values())
+
+
+def test_an_audit_line_of_any_size_keeps_its_event_and_its_class_is_never_rounded(spark):
+    def line(delay_risk, extra='"x": 0'):
+        fixed = '"timestamp": "2025-03-10T12:00:00Z", "level": "INFO", "logger": "app.main", "message": "é"'
+        return f'{{{extra}, {fixed}, "prediction": {{{extra}, "delay_risk": {delay_risk}, "risk_score": 0.75}}}}'
+
+    extras = [f'"{"k" * 50_001}": 1', f'"x": {nested(998)}', f'"x": {nested(30_000)}']
+    expected = {line("1.0", extra): 1 for extra in extras} | {line("10e-1"): 1, line("0.99999999999999999999"): None}
+    lines = table_of(spark, "log_lines", [{"event_id": i, "raw_line": text} for i, text in enumerate(expected)])
+    rows = parse_log_lines(lines).orderBy("event_id").select("line_kind", "message", "prediction.*").collect()
+    assert [row[:4] for row in rows] == [("audit", "é", delay_risk, 0.75) for delay_risk in expected.values()]
+
+
 def test_every_one_of_very_many_unknown_keys_is_reported_once(spark):
     keys = [f"k{i}" for i in range(60_000)]
     (row,) = admitted(spark, [with_texts(**dict.fromkeys(keys, 1))[:-1] + ', "k0": 2}'])
