@@ -14,6 +14,7 @@ HOT_KEY_FILL = 0.5
 
 _MOST_HOT_KEYS = 5_000
 _SAMPLED_SHARE = 0.01
+_TASK = "_task"
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -28,21 +29,25 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 def look_up(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", profile: DataFrame | None = None
 ) -> DataFrame:
-    """Join `facts` to a `table` with at most one row per key. Both may be large.
+    """Join `facts` to a `table` with at most one row per key, and keys of the same types. Both may be large.
 
-    Facts with a hot key stay in their partitions and meet a broadcast of the table's rows for just
-    those keys; all others are joined as usual. Adaptive execution can't do this for us, since it
-    splits no join whose side comes straight out of an aggregation. Hot keys are sought in
-    `profile`, if it is given: rows with the keys of `facts` that are cheaper to compute.
+    Each side is read once. Facts with a hot key are dealt out over all tasks, and the table's rows for
+    just those keys go to every task. Adaptive execution can't do this for us, since it splits no join
+    whose side comes straight out of an aggregation. Hot keys are sought in `profile`, if it is given:
+    rows with the keys of `facts` that are cheaper to compute.
     """
     keys = list(keys)
     hashes = _hot_key_hashes(facts if profile is None else profile, keys)
     if not hashes:
         return facts.join(table, keys, how)
-    is_hot = is_among(f"xxhash64({', '.join(keys)})", hashes)
-    # At most `_MOST_HOT_KEYS` rows are broadcast.
-    spread = facts.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
-    return facts.where(~is_hot).join(table, keys, how).unionByName(spread)
+    n_tasks, is_hot = shuffle_width(facts.sparkSession), is_among(f"xxhash64({', '.join(keys)})", hashes)
+    home = F.pmod(F.hash(*keys), n_tasks)
+    # A retried task has its old number and its old rows, so it deals them out as before.
+    dealt = facts.withColumn(_TASK, F.when(is_hot, (home + F.spark_partition_id()) % n_tasks).otherwise(home))
+    everywhere = F.sequence(F.lit(0), F.lit(n_tasks - 1))
+    copied = table.withColumn(_TASK, F.explode(F.when(is_hot, everywhere).otherwise(F.array(home))))
+    joined = dealt.repartitionById(n_tasks, _TASK).join(copied.repartitionById(n_tasks, _TASK), [*keys, _TASK], how)
+    return joined.drop(_TASK)
 
 
 def time_spans(rows: DataFrame, keys: Sequence[str], time: Column, width: int) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from latewatch.catalog import all_jobs
+from latewatch.operators import joins
 from latewatch.operators.scoring import answer_requests, score_orders
 from latewatch.plans.intake.rejections import count_rejections
 from latewatch.sources.tables import Tables, spread_for_parsing, table_path
@@ -26,12 +27,14 @@ def steps(plan):
 def test_requests_are_validated_and_scored_without_a_shuffle(spark, small_dir, models, plan_of):
     plan = plan_of(answer_requests(spark.read.parquet(table_path(small_dir, "scoring_requests")), models[:1]))
     assert "Exchange" not in steps(plan)
-    assert [step for step in steps(plan) if "Python" in step] == ["ArrowEvalPython"]
+    assert [step for step in steps(plan) if "Python" in step] == ["ArrowEvalPython"] * 2
+    assert (plan.count("read_outsized("), plan.count("routed_trees(")) == (1, 1)
 
 
 def test_a_payload_is_parsed_once_in_the_jvm_and_never_shuffled(spark, small_dir, plan_of):
     plan = plan_of(count_rejections(spark.read.parquet(table_path(small_dir, "scoring_requests"))))
-    assert plan.count("from_json(") == 1 and "Python" not in plan
+    assert plan.count("from_json(") == 1
+    assert steps(plan).count("ArrowEvalPython") == plan.count("read_outsized(CASE WHEN ((octet_length(payload") == 1
     assert not any("payload" in inputs for inputs in re.findall(r"\) Exchange\n(.*)", plan))
 
 
@@ -59,6 +62,19 @@ def test_each_vendors_top_orders_are_picked_before_the_shuffle(spark, small_dir,
     assert order.index("WindowGroupLimit") < order.index("Exchange")
 
 
+@pytest.mark.parametrize(
+    ("name", "n_scans"), [("live_quality_by_revision", 1), ("runtime_parity_replay", 1), ("audit_completeness", 2)]
+)
+def test_hot_keys_do_not_multiply_the_scans_of_the_large_tables(spark, small_dir, plan_of, monkeypatch, name, n_scans):
+    monkeypatch.setattr(joins, "_hot_key_hashes", lambda rows, keys: [1, 2])
+    plans, frame = [], type(spark.range(0))
+    monkeypatch.setattr(frame, "checkpoint", lambda rows, cut=frame.checkpoint: plans.append(plan_of(rows)) or cut(rows))
+    plans.append(plan_of(all_jobs()[name](spark, small_dir)))
+    scanned = re.findall(r"^Location: .*/(\w+)\.parquet", "".join(plans), re.MULTILINE)
+    assert (scanned.count("audit_events"), scanned.count("gateway_calls")) == (n_scans, n_scans)
+    assert scanned.count("order_history") <= 1
+
+
 @pytest.mark.parametrize(
     "name", ["audit_completeness", "traffic_share_check", "check_model_features", "threshold_sweep"]
 )
