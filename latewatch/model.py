@@ -1,5 +1,6 @@
 """A fitted delay classifier: gradient-boosted trees and what is known about their training."""
 
+import math
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
@@ -14,6 +15,10 @@ CANDIDATE_MODEL = "model/candidate"
 UNKNOWN_VERSION = "unknown"
 
 
+class BrokenModelError(ValueError):
+    """A stored model could give no order a sound score."""
+
+
 class Node(NamedTuple):
     """A leaf, or a split that sends values up to `threshold` to `left_no` and others to `right_no`."""
 
@@ -109,6 +114,10 @@ class Model:
 
     @classmethod
     def from_record(cls, record: Mapping[str, Any]) -> Self:
+        """A model with a broken leaf still loads: it fails only some orders, whose predictions are withheld."""
+        for name in ("base_margin", "learning_rate"):
+            if record[name] is None or not math.isfinite(record[name]):
+                raise BrokenModelError(f"the model's {name} is {record[name]}, and has to be a finite number")
         trees: dict[int, Tree] = {}
         for node in record["nodes"]:
             trees.setdefault(node["tree_no"], {})[node["node_no"]] = Node(*(node[name] for name in Node._fields))

@@ -1,8 +1,9 @@
 """Saving and loading models.
 
-A model lives either in a row of a registry table (`model_artifacts`) or in a model folder. Each
-save adds one numbered JSON file to the folder and the highest number is the model. So a save
-replaces the earlier model in one atomic step, and the earlier one stays there for a rollback.
+A model lives either in a row of a registry table (`model_artifacts`) or in a model folder. Every
+change to a folder adds one numbered JSON file, and the highest number tells what serves. The file is
+either a saved model or, after a rollback, a pointer to an earlier one. So a change is one atomic step,
+and no model is ever overwritten, removed or stored twice for a rollback.
 """
 
 import json
@@ -11,15 +12,17 @@ import re
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from datetime import datetime
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latewatch.model import CURRENT_MODEL, Model
+from latewatch.model import CURRENT_MODEL, UNKNOWN_VERSION, Model
 from latewatch.operators.frames import settings_records
 from latewatch.sources.filesystem import Location
 
-_SAVE_NAME = re.compile(r"model-(\d+)\.json")
+_ENTRY_NAME = re.compile(r"model-(\d+)\.json")
+_POINTER = "rolled_back_to"
 
 
 class ModelNotFoundError(FileNotFoundError):
@@ -29,48 +32,83 @@ class ModelNotFoundError(FileNotFoundError):
         super().__init__(f"no model is stored at {path}")
 
 
-def _save_numbers(folder: Location) -> list[int]:
-    return sorted(int(match[1]) for match in map(_SAVE_NAME.fullmatch, folder.names()) if match)
+class Save(NamedTuple):
+    """A model in a folder, with the `name` to roll back to it by, and the commit that built it if that is known."""
 
+    name: str
+    commit_sha: str | None
+    entry_no: int
+    text: str
 
-def _file_name(save_no: int) -> str:
-    return f"model-{save_no:06d}.json"
+    def load(self) -> Model:
+        record = json.loads(self.text)
+        if record["metadata"] and record["metadata"]["trained_at"]:
+            record["metadata"]["trained_at"] = datetime.fromisoformat(record["metadata"]["trained_at"])
+        return Model.from_record(record)
 
 
-def _read_save(folder: Location, save_no: int) -> Model:
-    record = json.loads((folder / _file_name(save_no)).read_text())
-    if record["metadata"] and record["metadata"]["trained_at"]:
-        record["metadata"]["trained_at"] = datetime.fromisoformat(record["metadata"]["trained_at"])
-    return Model.from_record(record)
+def _entry_numbers(folder: Location) -> list[int]:
+    return sorted(int(match[1]) for match in map(_ENTRY_NAME.fullmatch, folder.names()) if match)
 
 
-def save_model(spark: SparkSession, model: Model, path: str) -> None:
-    """Make `model`, with its metadata if it has any, the model at `path`. If it is that already, nothing is added."""
-    folder = Location(spark, path)
-    latest = max(_save_numbers(folder), default=0)
-    text = json.dumps(model.to_record(), default=datetime.isoformat)
-    if not latest or (folder / _file_name(latest)).read_text() != text:
-        folder.add_file(_file_name(latest + 1), text)
+def _file_name(entry_no: int) -> str:
+    return f"model-{entry_no:06d}.json"
 
 
-def load_model(spark: SparkSession, path: str) -> Model:
-    """The model that was last saved at `path`."""
+def _add_entry(folder: Location, text: str) -> None:
+    folder.add_file(_file_name(max(_entry_numbers(folder), default=0) + 1), text)
+
+
+def _read_entry(folder: Location, entry_no: int) -> Save:
+    text = (folder / _file_name(entry_no)).read_text()
+    entry = json.loads(text)
+    if _POINTER in entry:
+        return _read_entry(folder, entry[_POINTER])
+    version = (entry["metadata"] or {}).get("version")
+    return Save(entry.get("name", version or UNKNOWN_VERSION), entry.get("commit_sha"), entry_no, text)
+
+
+def serving_save(spark: SparkSession, path: str) -> Save | None:
+    """What serves at `path`, if anything was saved there."""
     folder = Location(spark, path)
-    saves = _save_numbers(folder)
-    if not saves:
-        raise ModelNotFoundError(path)
-    return _read_save(folder, saves[-1])
+    entries = _entry_numbers(folder)
+    return _read_entry(folder, entries[-1]) if entries else None
 
 
-def roll_back_model(spark: SparkSession, path: str) -> Model:
-    """Undo the last save at `path` by saving its predecessor again, and return that model."""
+def named_saves(spark: SparkSession, path: str) -> dict[str, Save]:
+    """Every name at `path`, with the model that last served under it."""
     folder = Location(spark, path)
-    saves = _save_numbers(folder)
-    if len(saves) < 2:
-        raise ValueError(f"{path} has no earlier model to roll back to")
-    previous = _read_save(folder, saves[-2])
-    save_model(spark, previous, path)
-    return previous
+    saves = (_read_entry(folder, entry_no) for entry_no in _entry_numbers(folder))
+    return {save.name: save for save in saves}
+
+
+def save_model(
+    spark: SparkSession, model: Model, path: str, name: str | None = None, commit_sha: str | None = None
+) -> None:
+    """Make `model` serve at `path`, under `name` or else its version. If it does so already, nothing is added."""
+    entry = {"name": model.version if name is None else name, "commit_sha": commit_sha, **model.to_record()}
+    text, serving = json.dumps(entry, default=datetime.isoformat), serving_save(spark, path)
+    if serving is None or serving.text != text:
+        _add_entry(Location(spark, path), text)
+
+
+def load_model(spark: SparkSession, path: str) -> Model:
+    """The model that serves at `path`."""
+    serving = serving_save(spark, path)
+    if serving is None:
+        raise ModelNotFoundError(path)
+    return serving.load()
+
+
+def roll_back_model(spark: SparkSession, path: str, name: str) -> Model:
+    """Serve the model that was saved at `path` under `name`, and return it. Doing so again changes nothing."""
+    saves = named_saves(spark, path)
+    if name not in saves:
+        raise ModelNotFoundError(f"{path} under the name {name!r}; the names there are {sorted(saves)}")
+    model = saves[name].load()
+    if serving_save(spark, path).name != name:
+        _add_entry(Location(spark, path), json.dumps({_POINTER: saves[name].entry_no}))
+    return model
 
 
 def registered_models(registry: DataFrame, paths: Sequence[str] | None = None) -> dict[str, Model]:
