@@ -21,6 +21,8 @@ from latewatch.functions.trees import Forest
 from latewatch.model import Model, Node, Tree, leaf_paths
 from latewatch.operators.cell_sums import Cells, Grid, sum_cells
 
+MODELS_PER_PASS = 6
+
 _TREES_PER_PASS = 10
 _THRESHOLDS_PER_PASS = 4
 _GRID_SHAPE = (_THRESHOLDS_PER_PASS + 1,) * len(FEATURE_NAMES)
@@ -136,10 +138,16 @@ def _prior_model(histogram: pd.DataFrame, settings: Settings) -> Model:
 
 
 def fit_models(orders: DataFrame, fits: Sequence[tuple[Column, Settings]]) -> list[Model]:
-    """Fit several classifiers in the same passes, each on the orders that meet its condition.
+    """Fit several classifiers, each on the orders that meet its condition.
 
+    Up to `MODELS_PER_PASS` share their passes, which bounds the memory that a pass needs.
     `orders` are labelled and distinct. They are read once per pass, so they should be materialized.
     """
+    groups = (fits[start : start + MODELS_PER_PASS] for start in range(0, len(fits), MODELS_PER_PASS))
+    return [model for group in groups for model in _fit_together(orders, group)]
+
+
+def _fit_together(orders: DataFrame, fits: Sequence[tuple[Column, Settings]]) -> list[Model]:
     conditions, settings = zip(*fits)
     histograms = _value_histograms(orders, conditions)
     models = list(map(_prior_model, histograms, settings))

@@ -114,4 +114,6 @@ def fit_logistic(rows: DataFrame, terms: Sequence[str]) -> dict[int, LogisticFit
             hessian = np.zeros((len(terms) + 1,) * 2)
             hessian[upper] = hessian.T[upper] = sums["hessian"]
             searches[sums["group_no"]].advance(sums["loss"], np.array(sums["gradient"]), hessian)
-    return {group_no: search.result or LogisticFit(search.n_rows) for group_no, search in searches.items()}
+    if unsettled := [group_no for group_no, search in searches.items() if search.result is None]:
+        raise ArithmeticError(f"the logistic fit of the groups {unsettled} didn't settle in {_MOST_PASSES} passes")
+    return {group_no: search.result for group_no, search in searches.items()}

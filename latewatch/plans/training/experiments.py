@@ -1,4 +1,4 @@
-"""Experiments that fit several models. All models of one experiment share the same passes over the orders."""
+"""Experiments that fit several models. A few models at a time share the same passes over the orders."""
 
 from collections.abc import Sequence
 from dataclasses import asdict
@@ -13,7 +13,7 @@ from latewatch.features import FEATURE_NAMES
 from latewatch.functions import draws, utc
 from latewatch.functions.basics import translate
 from latewatch.model import Model
-from latewatch.operators.boosting import DEFAULT_SETTINGS, Settings, fit_models
+from latewatch.operators.boosting import DEFAULT_SETTINGS, MODELS_PER_PASS, Settings, fit_models
 from latewatch.operators.frames import fan_out, from_records
 from latewatch.operators.metrics import METRIC_NAMES, classification_metrics, label_counts
 from latewatch.operators.orders import training_rows
@@ -87,9 +87,9 @@ def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _training_sizes_by_month(orders: DataFrame) -> dict[date, int]:
     """For each month with orders, how many outcomes were known at its start, if both labels were among them."""
-    counts = orders.groupBy("month_start", "known_in").agg(*label_counts()).collect()
+    counts = orders.groupingSets([["month_start"], ["known_in"]], "month_start", "known_in").agg(*label_counts()).collect()
     sizes = {}
-    for month in sorted({row["month_start"] for row in counts}):
+    for month in sorted(row["month_start"] for row in counts if row["month_start"]):
         known = [row for row in counts if row["known_in"] and row["known_in"] < month]
         late, on_time = sum(row["late"] for row in known), sum(row["on_time"] for row in known)
         if late and on_time:
@@ -97,26 +97,16 @@ def _training_sizes_by_month(orders: DataFrame) -> dict[date, int]:
     return sizes
 
 
-def run_backtest(orders: DataFrame, stored: Model, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Each month's AUC from a fit on the orders that were placed and closed before it, beside that of `stored`."""
-    known_in = F.when(F.col("closed_at").isNotNull(), utc.month(F.greatest("ordered_at", "closed_at")))
-    dated = orders.where(F.col("ordered_at").isNotNull())
-    by_month = dated.withColumns({"month_start": utc.month("ordered_at"), "known_in": known_in})
-    rows = working_table(training_rows(by_month, "month_start", "known_in").drop("order_id"))
-    n_train = _training_sizes_by_month(rows)
-    if not n_train:
-        return from_records(orders.sparkSession, [], _BACKTEST_COLUMNS)
-
-    retrained = fit_models(rows, [(F.col("known_in") < month, settings) for month in n_train])
-    own_model_no = translate({month: i for i, month in enumerate(n_train)}, F.col("month_start"))
+def _backtest_months(rows: DataFrame, months: Sequence[date], stored: Model, settings: Settings) -> DataFrame:
+    retrained = fit_models(rows.where(F.col("known_in") < max(months)), [(F.col("known_in") < month, settings) for month in months])
+    own_model_no = translate({month: i for i, month in enumerate(months)}, F.col("month_start"))
     roles = [{"is_retrained": True, "model_no": own_model_no}, {"is_retrained": False, "model_no": len(retrained)}]
-    tests = fan_out(rows.where(own_model_no.isNotNull()), ["month_start", "label", *FEATURE_NAMES], roles)
+    tests = fan_out(rows.where(F.col("month_start").isin(*months)), ["month_start", "label", *FEATURE_NAMES], roles)
     scored = predict_routed(tests, [*retrained, stored], F.col("model_no"))
     return (
         classification_metrics(scored, ["month_start", "is_retrained"])
         .groupBy("month_start")
         .agg(
-            translate(n_train, F.col("month_start")).cast("bigint").alias("n_train"),
             F.max("n_orders").alias("n_test"),
             F.max(F.when(F.col("is_retrained"), F.col("auc"))).alias("retrained_auc"),
             F.max(F.when(~F.col("is_retrained"), F.col("auc"))).alias("stored_auc"),
@@ -124,6 +114,22 @@ def run_backtest(orders: DataFrame, stored: Model, settings: Settings = DEFAULT_
     )
 
 
+def run_backtest(orders: DataFrame, stored: Model, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each month's AUC from a fit on the orders that were placed and closed before it, beside that of `stored`.
+
+    Months are fitted and measured a few at a time, so a longer history needs more passes but no more memory.
+    """
+    known_in = F.when(F.col("closed_at").isNotNull(), utc.month(F.greatest("ordered_at", "closed_at")))
+    dated = orders.where(F.col("ordered_at").isNotNull())
+    by_month = dated.withColumns({"month_start": utc.month("ordered_at"), "known_in": known_in})
+    rows = working_table(training_rows(by_month, "month_start", "known_in").drop("order_id"))
+    n_train, results = _training_sizes_by_month(rows), []
+    for start in range(0, len(n_train), MODELS_PER_PASS):
+        measured = _backtest_months(rows, list(n_train)[start : start + MODELS_PER_PASS], stored, settings)
+        results += [{**row.asDict(), "n_train": n_train[row["month_start"]]} for row in measured.collect()]
+    return from_records(orders.sparkSession, results, _BACKTEST_COLUMNS)
+
+
 @job
 def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether retraining every month would have beaten the current model."""

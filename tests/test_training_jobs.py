@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from latewatch.features import FEATURE_NAMES, MissingFeaturesError
+from latewatch.operators import boosting, logistic
 from latewatch.operators.boosting import Settings
 from latewatch.operators.logistic import fit_logistic
 from latewatch.plans.training.experiments import (
     learning_curve,
     monthly_retrain_backtest,
+    run_backtest,
     run_cross_validation,
     run_tuning,
 )
@@ -21,7 +23,7 @@ from latewatch.plans.training.linear_fits import PLAUSIBLE_MAXIMA, fit_risk_form
 from latewatch.sources.model_store import load_model, roll_back_model, save_model
 from latewatch.sources.scratch import materialize
 from latewatch.sources.tables import Tables
-from tests.support import ask, pairwise_auc, sigmoid, slow_margins
+from tests.support import NOON, ask, pairwise_auc, sigmoid, slow_margins
 
 
 @pytest.fixture(scope="module")
@@ -112,6 +114,22 @@ def test_the_backtest_trains_only_on_what_was_known(spark, medium_dir, labelled)
         assert row.retrained_auc > row.stored_auc - 0.05
 
 
+def test_a_backtest_of_years_returns_every_month_and_no_pass_grows(spark, history, models, monkeypatch):
+    carried, sum_cells = [], boosting.sum_cells
+    monkeypatch.setattr(boosting, "sum_cells", lambda *given: carried.append(len(given[2])) or sum_cells(*given))
+    placed = F.timestamp_add("month", (F.col("order_id") % 37).cast("int"), F.lit(NOON))
+    orders = history.withColumns({"ordered_at": placed, "closed_at": placed})
+    rows = run_backtest(orders, models[0], Settings(n_trees=2)).collect()
+    assert len({row.month_start for row in rows if row.retrained_auc > 0.6}) == len(rows) == 36
+    assert max(carried) == boosting.MODELS_PER_PASS
+
+
+def test_a_logistic_fit_that_runs_out_of_passes_says_so(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(logistic, "_MOST_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="2 passes"):
+        fit_risk_formula(spark, medium_dir)
+
+
 def test_more_history_gives_a_better_model(spark, medium_dir, labelled):
     smallest, *_, largest = sorted(learning_curve(spark, medium_dir).collect())
     assert (largest.train_percent, largest.n_train + largest.n_test) == (100, len(labelled))
@@ -142,7 +160,8 @@ def test_only_a_better_challenger_is_promoted(
         "promoted": promoted,
         "serving_version": "next" if promoted else serving.version,
     }
-    assert (roll_back_model if promoted else load_model)(spark, serving_path) == serving
+    assert (load_model(spark, serving_path) != serving) == promoted
+    assert roll_back_model(spark, serving_path, serving.version) == serving
 
 
 def test_the_risk_formula_fit_has_no_gradient_left(spark, awkward_dir):
