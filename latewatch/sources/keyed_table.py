@@ -1,6 +1,6 @@
 """A table with one row per key that takes upserts, on plain Parquet folders."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,66 +16,96 @@ _LOAD_NO = "_load_no"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Each numbered load writes only its own rows, to `loads/<n>`, so its cost is that of the load.
+    """Each numbered load writes only its own rows, so its cost is that of the load.
 
     Of a key's rows, the one with the highest `precedence` stands, or without that the one from the
-    latest load. Every `compact_after` loads the standing rows are written to `snapshots/<n>`, and
-    reading starts there; older folders are then free for a retention policy to remove. A folder
-    counts only once it is complete, so an interrupted load is simply run again.
+    latest load; without `keys`, all rows stand. The folder `<first>/<last>` holds a *run* of loads.
+    Whenever `compact_after` runs of one length have gathered they are merged, so a row is rewritten, and
+    a read opens runs, only in proportion to the logarithm of the number of loads. Merged runs are then
+    free for a retention policy to remove. A run counts only once it is complete.
+
+    Runs are divided by the integer column `partition`, if one is named, and can be read in part. A row
+    with a number in the column `removes_since` removes its key, which no load before that one has written.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    keys: Sequence[str]
+    keys: Sequence[str] = ()
     precedence: Sequence[str] = ()
-    compact_after: int = 20
-
-    def _complete(self, kind: str, above: int = -1) -> list[int]:
-        folder = Location(self.spark, f"{self.path}/{kind}")
-        numbers = sorted(int(name) for name in folder.names())
-        return [number for number in numbers if number > above and (folder / f"{number}/_SUCCESS").exists()]
-
-    def _live_folders(self) -> tuple[list[str], int]:
-        """The folders that make up the table now, and the number of its latest load."""
-        snapshots = self._complete("snapshots")[-1:]
-        loads = self._complete("loads", above=max(snapshots, default=-1))
-        folders = [f"{self.path}/snapshots/{n}" for n in snapshots] + [f"{self.path}/loads/{n}" for n in loads]
-        return folders, max(snapshots + loads, default=-1)
-
-    def _standing_rows(self) -> DataFrame:
-        stored_schema = f"{self.schema}, {_LOAD_NO} bigint"
-        folders, _ = self._live_folders()
+    compact_after: int = 8
+    partition: str | None = None
+    removes_since: str | None = None
+
+    def _folder(self, run: range) -> Location:
+        return Location(self.spark, f"{self.path}/{run[0]}/{run[-1]}")
+
+    def _runs(self, before: int | None = None) -> list[range]:
+        """The fewest runs that hold all loads, or all those `before` one. Each is found from the end of the last."""
+        runs, first = [], 0
+        while True:
+            lasts = sorted(map(int, Location(self.spark, f"{self.path}/{first}").names()), reverse=True)
+            options = (range(first, last + 1) for last in lasts if before is None or last < before)
+            longest = next((run for run in options if (self._folder(run) / "_SUCCESS").exists()), None)
+            if longest is None:
+                return runs
+            runs.append(longest)
+            first = longest.stop
+
+    def _standing_rows(self, runs: Sequence[range], partitions: Collection[int] | None = None) -> DataFrame:
+        stored_schema, folders = f"{self.schema}, {_LOAD_NO} bigint", list(map(self._folder, runs))
+        if partitions is not None:
+            parts = (folder / f"part={value}" for folder in folders for value in partitions)
+            folders = [part for part in parts if part.exists()]
         if not folders:
             return from_records(self.spark, [], stored_schema)
-        stored = self.spark.read.schema(stored_schema).parquet(*folders)
-        return stored if len(folders) == 1 else latest_per_key(stored, self.keys, [*self.precedence, _LOAD_NO])
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{folder}", mode="overwrite")
-
-    def read(self) -> DataFrame:
-        return self._standing_rows().drop(_LOAD_NO)
+        paths = [folder.path for folder in folders]
+        stored = self.spark.read.schema(stored_schema).parquet(*paths, recursiveFileLookup=True)
+        if len(runs) == 1 or not self.keys:
+            return stored
+        return latest_per_key(stored, self.keys, [*self.precedence, _LOAD_NO])
+
+    def _write(self, rows: DataFrame, run: range) -> None:
+        writer = rows.write
+        if self.partition:
+            writer = rows.withColumn("part", F.col(self.partition)).hint("rebalance", "part").write.partitionBy("part")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.option("partitionOverwriteMode", "static").parquet(self._folder(run).path, mode="overwrite")
+
+    def _merge(self, runs: Sequence[range]) -> range:
+        merged, rows = range(runs[0].start, runs[-1].stop), self._standing_rows(runs)
+        if self.removes_since:
+            rows = rows.where(F.coalesce(F.col(self.removes_since) < merged.start, F.lit(True)))
+        self._write(rows, merged)
+        return merged
+
+    def read(self, partitions: Collection[int] | None = None, before: int | None = None) -> DataFrame:
+        """The standing rows: only those of some `partitions`, or as they stood `before` a load, if that is asked."""
+        rows = self._standing_rows(self._runs(before), partitions).drop(_LOAD_NO)
+        return rows.where(F.isnull(self.removes_since)).drop(self.removes_since) if self.removes_since else rows
 
     def upsert(self, rows: DataFrame, load_no: int | None = None) -> None:
         """Insert new keys and update known ones from `rows`, which have each key once.
 
-        A stream passes its batch id as `load_no`; a load that is already stored is then skipped.
+        A stream passes every batch, with its id as `load_no`; a load that is already stored is then skipped.
         """
-        folders, latest = self._live_folders()
-        load_no = latest + 1 if load_no is None else load_no
-        if load_no <= latest:
+        runs = self._runs()
+        due = runs[-1].stop if runs else 0
+        if load_no is not None and load_no > due:
+            raise ValueError(f"{self.path} can't take load {load_no}, since it lacks load {due}")
+        if load_no is not None and load_no < due:
             # A stream saves its state only while its batch is computed, and fails if that is left out.
             compute(rows)
-            return
-        numbered = rows.select(*StructType.fromDDL(self.schema).names, F.lit(load_no).cast("bigint").alias(_LOAD_NO))
-        self._write(numbered, f"loads/{load_no}")
-        if len(folders) >= self.compact_after:
-            self.compact()
+        else:
+            columns = [*StructType.fromDDL(self.schema).names, F.lit(due).cast("bigint").alias(_LOAD_NO)]
+            runs.append(range(due, due + 1))
+            self._write(rows.select(*columns), runs[-1])
+        n_merged = self.compact_after
+        while len(runs) >= n_merged and len(runs[-n_merged]) <= len(runs[-1]):
+            runs[-n_merged:] = [self._merge(runs[-n_merged:])]
 
     def compact(self) -> None:
-        """Write the table as it stands, one row per key, as a snapshot."""
-        folders, latest = self._live_folders()
-        if len(folders) > 1:
-            self._write(self._standing_rows(), f"snapshots/{latest}")
+        """Merge all runs into one, with one row per key."""
+        runs = self._runs()
+        if len(runs) > 1:
+            self._merge(runs)

@@ -1,5 +1,6 @@
 """Model folders and output tables: round trips, reruns and interrupted writes."""
 
+import re
 import shutil
 from dataclasses import replace
 from datetime import date
@@ -8,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from latewatch.model import BrokenModelError
 from latewatch.sources.keyed_table import KeyedTable
 from latewatch.sources.model_store import ModelNotFoundError, load_model, roll_back_model, save_model, serving_model
 from latewatch.sources.request_files import read_request_files, write_request_files
@@ -24,22 +26,43 @@ def contents(table):
     return sorted((row.id, row.value) for row in table.read().collect())
 
 
+def runs_read(rows):
+    return {re.search(r"(\d+/\d+)/part", path)[1] for path in rows.inputFiles()}
+
+
 def test_every_stored_model_survives_a_save_unchanged(spark, small_dir, tmp_path):
     for model in Tables(spark, small_dir).all_models().values():
         save_model(spark, model, str(tmp_path))
         assert load_model(spark, str(tmp_path)) == model
 
 
-def test_a_bare_model_replaces_a_bundled_one_and_can_be_rolled_back(spark, models, tmp_path):
+def test_a_bare_model_replaces_a_bundled_one(spark, models, tmp_path):
     save_model(spark, models[1], str(tmp_path))
-    with pytest.raises(ValueError, match="no earlier model"):
-        roll_back_model(spark, str(tmp_path))
     for _ in range(2):
         save_model(spark, replace(models[0], metadata=None), str(tmp_path))
     bare = load_model(spark, str(tmp_path))
     assert (bare.version, bare.features) == ("unknown", models[0].features)
-    roll_back_model(spark, str(tmp_path))
-    assert load_model(spark, str(tmp_path)) == models[1]
+    assert len(list(tmp_path.glob("model-*"))) == 2
+
+
+def test_a_rollback_goes_to_a_named_version_and_repeating_it_changes_nothing(spark, models, tmp_path):
+    path, versions = str(tmp_path), {name: models[0].with_metadata(version=name) for name in "123"}
+    for model in versions.values():
+        save_model(spark, model, path)
+    for name, n_files in [("2", 4), ("2", 4), ("1", 5), ("3", 6), ("3", 6)]:
+        assert roll_back_model(spark, path, name) == load_model(spark, path) == versions[name]
+        assert len(list(tmp_path.glob("model-*"))) == n_files
+    assert sum("nodes" in file.read_text() for file in tmp_path.glob("model-*")) == 3
+    with pytest.raises(ModelNotFoundError, match="'4'"):
+        roll_back_model(spark, path, "4")
+
+
+def test_a_model_that_can_score_nothing_does_not_load(spark, models, tmp_path):
+    save_model(spark, models[0], str(tmp_path), "sound")
+    save_model(spark, replace(models[0], base_margin=float("nan")), str(tmp_path))
+    with pytest.raises(BrokenModelError, match="base_margin"):
+        load_model(spark, str(tmp_path))
+    assert roll_back_model(spark, str(tmp_path), "sound") == models[0]
 
 
 def test_a_missing_model_is_named(spark, small_dir, tmp_path):
@@ -95,7 +118,22 @@ def test_a_keyed_table_keeps_the_latest_load_through_compactions(spark, tmp_path
         table.upsert(spark.createDataFrame([(0, str(9 - load_no)), (load_no + 1, "new")], table.schema), load_no)
     table.upsert(spark.createDataFrame([(0, "replayed")], table.schema), 3)
     assert contents(table) == [(0, "6"), (1, "new"), (2, "new"), (3, "new"), (4, "new")]
-    assert not any("loads/0" in path for path in table.read().inputFiles())
+    assert runs_read(table.read()) == {"0/3"}
+    assert sorted(table.read(before=1).collect()) == [(0, "9"), (1, "new")]
+    with pytest.raises(ValueError, match="lacks load 4"):
+        table.upsert(table.read(), 5)
+
+
+def test_a_merge_rewrites_only_recent_loads_and_forgets_removed_keys(spark, tmp_path):
+    schema = "id int, day int, removed int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"], compact_after=2, partition="day", removes_since="removed")
+    loads = [[(0, 0, None)], [(1, 1, None)], [(2, 2, None)], [], [(4, 4, None), (5, 4, None)], [(0, 0, 0), (4, 4, 4)]]
+    for load in loads:
+        table.upsert(spark.createDataFrame(load, schema))
+    assert sorted(table.read().collect()) == [(1, 1), (2, 2), (5, 4)]
+    assert runs_read(table.read()) == {"0/3", "4/5"}
+    assert sorted(row.id for row in spark.read.parquet(f"{tmp_path}/4/5").collect()) == [0, 5]
+    assert (table.read([4, 9]).collect(), runs_read(table.read([4, 9]))) == ([(5, 4)], {"4/5"})
 
 
 def test_an_older_row_never_replaces_a_newer_and_a_failed_load_can_be_rerun(spark, tmp_path):
