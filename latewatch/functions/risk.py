@@ -8,7 +8,8 @@ from latewatch.functions.basics import let
 HIGH_RISK_FROM = 0.5
 SCORE_BINS = 10
 
-_SMALLEST_SHARE = 0.0001
+# The stability index counts an empty bin as if it held this share.
+SMALLEST_SHARE = 0.0001
 
 # The fixed linear risk formula: log-odds of delay per unit of each feature. It has no intercept.
 FORMULA_WEIGHTS = {
@@ -61,7 +62,7 @@ def stability_index(counts: Column, baseline_counts: Column) -> Column:
 
     def shares(histogram: Column) -> Column:
         def of_total(total: Column) -> Column:
-            return F.when(total > 0, F.transform(histogram, lambda n: F.greatest(n / total, F.lit(_SMALLEST_SHARE))))
+            return F.when(total > 0, F.transform(histogram, lambda n: F.greatest(n / total, F.lit(SMALLEST_SHARE))))
 
         return let(_total(histogram), of_total)
 

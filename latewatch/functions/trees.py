@@ -5,8 +5,7 @@ compile to one method too large for the JVM's JIT compiler and run about ten tim
 Features must be validated first: a null or NaN would silently go right at every split.
 """
 
-import time
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import numpy as np
@@ -91,7 +90,8 @@ def margin(model: Model) -> Column:
     return tree_margin(*model.features)
 
 
-def _routed(models: Sequence[Model], model_no: Column, evaluate: Callable[..., np.ndarray | float]) -> Column:
+def routed_margin(models: Sequence[Model], model_no: Column) -> Column:
+    """Each row's margin under `models[model_no]` alone. A row with a null `model_no` isn't scored."""
     names = list(dict.fromkeys(name for model in models for name in model.features))
     forests = [(Forest(model), [names.index(name) for name in model.features]) for model in models]
 
@@ -102,28 +102,12 @@ def _routed(models: Sequence[Model], model_no: Column, evaluate: Callable[..., n
         for route, (forest, inputs) in enumerate(forests):
             rows = np.flatnonzero(routes == route)
             if len(rows):
-                results[rows] = evaluate(forest, [vectors[i].take(rows) for i in inputs])
+                results[rows] = forest.margins([vectors[i].take(rows) for i in inputs])
         return pa.array(results, mask=np.isnan(routes))
 
     return routed_trees(model_no, *names)
 
 
-def routed_margin(models: Sequence[Model], model_no: Column) -> Column:
-    """Each row's margin under `models[model_no]` alone. A row with a null `model_no` isn't scored."""
-    return _routed(models, model_no, Forest.margins)
-
-
-def routed_latency(models: Sequence[Model], model_no: Column) -> Column:
-    """The milliseconds that `models[model_no]` takes for the row, as its share of the time for its batch."""
-
-    def milliseconds_per_row(forest: Forest, vectors: Sequence[np.ndarray]) -> float:
-        started = time.perf_counter()
-        n_rows = len(forest.margins(vectors))
-        return 1000 * (time.perf_counter() - started) / n_rows
-
-    return _routed(models, model_no, milliseconds_per_row)
-
-
 def what_if_margins(model: Model, features: Sequence[str], replacements: Sequence[Column]) -> Column:
     """An array whose i-th margin is the row's with `features[i]` alone set to `replacements[i]`."""
     forest, width = Forest(model), len(model.features)

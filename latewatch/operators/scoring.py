@@ -5,13 +5,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latewatch.features import FEATURE_NAMES
 from latewatch.functions import trees
 from latewatch.functions.basics import pick
 from latewatch.functions.risk import confidence, risk_class, sigmoid
 from latewatch.model import Model
-from latewatch.operators.frames import fan_out
+from latewatch.operators.frames import computed_once, fan_out
 from latewatch.operators.orders import distinct_orders, is_valid_order
 from latewatch.operators.requests import admit_requests
+from latewatch.operators.sampling import ARMS, canary_arm_no
 
 PREDICTION_FIELDS = ("delay_risk", "risk_score", "confidence", "model_version")
 
@@ -58,14 +60,32 @@ def score_orders(orders: DataFrame, model: Model) -> DataFrame:
     return with_decision(scored, F.col("risk_score")).withColumn("model_version", F.lit(model.version))
 
 
+def answer_admitted(admitted: DataFrame, models: Sequence[Model], model_no: Column | int = 0) -> DataFrame:
+    """Give each of the `admit_requests` that `is_valid` a checked prediction from `models[model_no]`.
+
+    Any other request never reaches a model. See `withhold_unsound` for predictions that fail the check.
+    """
+    is_valid = F.col("is_valid")
+    return withhold_unsound(predict_routed(admitted, models, F.when(is_valid, model_no)), is_valid)
+
+
 def answer_requests(requests: DataFrame, models: Sequence[Model], model_no: Column | int = 0) -> DataFrame:
-    """Identify, validate and score raw requests, row by row; copies are left in.
+    """Identify, validate, score and check raw requests, row by row; copies are left in."""
+    return answer_admitted(admit_requests(requests), models, model_no).drop(*FEATURE_NAMES)
+
 
-    A request that `is_valid` gets the `PREDICTION_FIELDS` from `models[model_no]`. Any other never
-    reaches a model, and keeps its `payload` beside its `errors`.
+def answer_with_canary(admitted: DataFrame, stable: Model, canary: Model, share: float) -> DataFrame:
+    """`answer_admitted` with `share` of the requests given to `canary`, as their `arm` records.
+
+    Where its prediction is unsound, the request keeps the `broken_rules` and is answered by `stable` instead.
     """
-    answered = predict_routed(admit_requests(requests), models, F.when(F.col("is_valid"), model_no))
-    return answered.select(*requests.columns, "id_generated", "is_valid", "errors", *PREDICTION_FIELDS)
+    arm_no = canary_arm_no("intake_id", share)
+    tried = answer_admitted(admitted, [stable, canary], arm_no)
+    tried = tried.withColumn("tried", F.struct(*PREDICTION_FIELDS, "broken_rules"))
+    falls_back = (F.size("tried.broken_rules") > 0) & (arm_no == ARMS.index("canary"))
+    retried = withhold_unsound(predict_routed(tried, [stable], F.when(falls_back, 0)), falls_back)
+    answer = {name: F.coalesce(f"tried.{name}", name) for name in (*PREDICTION_FIELDS, "broken_rules")}
+    return retried.withColumns({**answer, "arm": pick(ARMS, arm_no)}).drop("tried", *FEATURE_NAMES)
 
 
 def risk_summary() -> list[Column]:
@@ -92,6 +112,21 @@ def broken_rules(prediction: Column, stamped_version: Column) -> Column:
     return F.when(prediction.isNull(), F.array(F.lit("no_prediction"))).otherwise(broken)
 
 
+def withhold_unsound(predictions: DataFrame, is_due: Column | bool = True) -> DataFrame:
+    """Add the `broken_rules` of each prediction that `is_due`, and blank the prediction if there are any."""
+    prediction = F.struct(*PREDICTION_FIELDS)
+    broken = F.when(F.lit(is_due), broken_rules(prediction, F.col("model_version"))).otherwise(F.array())
+    checked = computed_once(predictions, "_checked", F.struct(*PREDICTION_FIELDS, broken.alias("broken_rules")))
+    broken = F.col("_checked.broken_rules")
+    sound = {name: F.when(F.size(broken) == 0, F.col("_checked")[name]) for name in PREDICTION_FIELDS}
+    return checked.withColumns({**sound, "broken_rules": broken}).drop("_checked")
+
+
+def is_delivered() -> Column:
+    """Whether a row still has a prediction after `withhold_unsound`."""
+    return F.col("risk_score").isNotNull()
+
+
 def enforce_response_rules(predictions: DataFrame) -> DataFrame:
     """The same rows, but a job that reads them fails on the first one that breaks a response rule."""
     broken = broken_rules(F.struct(*PREDICTION_FIELDS), F.col("model_version"))

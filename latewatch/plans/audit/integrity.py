@@ -121,7 +121,7 @@ def assign_request_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_delivery_delays(events: DataFrame) -> DataFrame:
     """Per day, the seconds from an event's logging to its landing, and the copies that landed besides.
 
-    It tells when a day's reports can be taken as final, and which `max_delay` a stream could live with.
+    It tells when a day's reports can be taken as final.
     """
     delay = (F.unix_micros("collected_at") - F.unix_micros("logged_at")) / utc.MICROS_PER_SECOND
     deliveries = events.groupBy("event_id", "logged_at", "collected_at").count()

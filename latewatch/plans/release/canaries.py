@@ -18,7 +18,7 @@ from latewatch.operators.frames import from_records, latest_per_key
 from latewatch.operators.orders import valid_orders
 from latewatch.operators.quantiles import interpolated, ranked_values
 from latewatch.operators.sampling import ARMS
-from latewatch.operators.scoring import predict_routed
+from latewatch.operators.scoring import is_delivered, predict_routed, withhold_unsound
 from latewatch.sources.outputs import PREDICTION_COLUMNS
 from latewatch.sources.scratch import materialize, new_folder
 from latewatch.sources.sinks import OutputTable
@@ -129,7 +129,8 @@ def rescore_orders(
 ) -> DataFrame:
     """Score again each order whose latest of the `traced_predictions` came from a `withdrawn` revision.
 
-    The new predictions also go to the table `corrections`, by model version. No audit event changes.
+    The new predictions also go to the table `corrections`, by model version. An unsound one is withheld,
+    and no audit event changes.
     """
     standing = (
         latest_per_key(traced.drop("model_version"), ["order_id"], ["logged_at", "event_id"])
@@ -139,11 +140,11 @@ def rescore_orders(
     # `model_no` stays null for an order without valid features, which is then not scored.
     features = valid_orders(orders).select("order_id", *model.features, F.lit(0).alias("model_no"))
     predicted = predict_routed(standing.join(features, "order_id", "left"), [model], F.col("model_no"))
-    rescored = materialize(predicted.drop(*model.features))
+    rescored = materialize(withhold_unsound(predicted, F.col("model_no").isNotNull()).drop(*model.features))
 
     path = f"{output_dir}/corrections"
     corrections = OutputTable(orders.sparkSession, path, _CORRECTION_COLUMNS, partition="model_version")
-    corrections.replace_partition(model.version, rescored.where(F.col("risk_score").isNotNull()))
+    corrections.replace_partition(model.version, rescored.where(is_delivered()))
     return rescored.select(
         "order_id",
         "revision",

@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from latewatch.catalog import job
 from latewatch.functions import utc
-from latewatch.functions.basics import pick
 from latewatch.model import Model
 from latewatch.operators.deployments import DEFAULT_ENVIRONMENT, HEALTHY
 from latewatch.operators.orders import invalid_orders
-from latewatch.operators.sampling import ARMS, CANARY_SHARE, canary_arm_no
-from latewatch.operators.scoring import PREDICTION_FIELDS, answer_requests, enforce_response_rules, score_orders
+from latewatch.operators.requests import admit_requests, distinct_requests
+from latewatch.operators.sampling import CANARY_SHARE
+from latewatch.operators.scoring import (
+    PREDICTION_FIELDS,
+    answer_requests,
+    answer_with_canary,
+    enforce_response_rules,
+    score_orders,
+)
 from latewatch.sources.model_store import serving_model
 from latewatch.sources.outputs import PREDICTION_COLUMNS, ScoringOutputs
 from latewatch.sources.scratch import materialize, new_folder
@@ -26,9 +32,9 @@ _ORDER_QUARANTINE_COLUMNS = """
 
 
 def run_scoring(requests: DataFrame, model: Model, output_dir: str) -> ScoringOutputs:
-    """Answer each raw request once: with a prediction and an audit line, or with a quarantine record."""
+    """Answer each raw request once: with a checked prediction and an audit line, or with a record of why not."""
     outputs = ScoringOutputs(requests.sparkSession, output_dir)
-    outputs.write_all(materialize(answer_requests(requests, [model]).distinct()))
+    outputs.write_all(materialize(distinct_requests(answer_requests(requests, [model]))))
     return outputs
 
 
@@ -66,7 +72,7 @@ def audit_log_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log of a scoring run, read back line by line."""
     tables = Tables(spark, data_dir)
     answered = answer_requests(tables.requests, [tables.model()])
-    logged = answered.select("intake_id", "request_id", "received_at", "is_valid", *PREDICTION_FIELDS)
+    logged = answered.select("intake_id", "request_id", "received_at", *PREDICTION_FIELDS)
     outputs = ScoringOutputs(spark, new_folder(spark, "audit-log"))
     outputs.write_audit_log(logged.distinct())
     return outputs.audit_lines().select(
@@ -86,8 +92,7 @@ def run_canary_scoring(
     requests: DataFrame, stable: Model, canary: Model, output_dir: str, share: float = CANARY_SHARE
 ) -> ScoringOutputs:
     """`run_scoring`, with `share` of the requests answered by `canary`. The outputs record each request's `arm`."""
-    arm_no = canary_arm_no("intake_id", share)
-    answered = answer_requests(requests, [stable, canary], arm_no).distinct().withColumn("arm", pick(ARMS, arm_no))
+    answered = distinct_requests(answer_with_canary(admit_requests(requests), stable, canary, share))
     outputs = ScoringOutputs(requests.sparkSession, output_dir, "arm string")
     outputs.write_all(materialize(answered))
     return outputs

@@ -7,8 +7,9 @@ from latewatch.catalog import job
 from latewatch.model import Model
 from latewatch.operators.audit import traced_predictions
 from latewatch.operators.frames import latest_per_key
+from latewatch.operators.requests import distinct_requests
 from latewatch.operators.sampling import time_stretches
-from latewatch.operators.scoring import answer_requests
+from latewatch.operators.scoring import answer_requests, is_delivered
 from latewatch.sources.keyed_table import KeyedTable
 from latewatch.sources.outputs import ScoringOutputs
 from latewatch.sources.scratch import materialize, new_folder
@@ -48,13 +49,15 @@ class OrderRiskTable:
         self._upsert(traced_predictions(events, calls), "online", "event_id", "logged_at")
 
     def load_requests(self, requests: DataFrame, model: Model) -> None:
-        """Score the requests, upsert those that name an order, and quarantine the rejected ones."""
+        """Score the requests, upsert the sound predictions that name an order, and set the failures aside."""
         answered = materialize(answer_requests(requests, [model]))
-        of_orders = answered.where(F.col("is_valid") & F.col("order_id").isNotNull())
+        of_orders = answered.where(is_delivered() & F.col("order_id").isNotNull())
+        failures = distinct_requests(answered.where(~is_delivered()))
         side_by_side(
             requests.sparkSession,
             lambda: self._upsert(of_orders, "batch", "intake_id", "received_at"),
-            lambda: self.outputs.write_rejections(answered.distinct()),
+            lambda: self.outputs.write_rejections(failures),
+            lambda: self.outputs.write_withheld(failures),
         )
 
     def compact(self) -> None:

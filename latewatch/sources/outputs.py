@@ -1,6 +1,6 @@
 """The tables that scoring and log ingestion write, shared by the batch jobs and the streams."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,26 +8,31 @@ from pyspark.sql import functions as F
 from latewatch.functions import utc
 from latewatch.operators.audit import AUDIT_LOGGER, PREDICTION_MESSAGE, PREDICTION_SCHEMA
 from latewatch.operators.log_lines import AUDIT, DIAGNOSTIC, UNREADABLE
-from latewatch.operators.scoring import PREDICTION_FIELDS
+from latewatch.operators.scoring import PREDICTION_FIELDS, is_delivered
 from latewatch.sources.sinks import JSON_OPTIONS, OutputTable, side_by_side
 from latewatch.sources.tables import SCHEMAS
 
 PREDICTION_COLUMNS = "delay_risk int, risk_score double, confidence double, model_version string"
+FIELD_ERRORS = "array<struct<field string, type string, message string, input string>>"
 
 _REQUEST_COLUMNS = """
     intake_id bigint, request_id string, id_generated boolean, received_at timestamp, received_date date,
     source_system string, order_id bigint"""
-_REJECTION_COLUMNS = "payload string, errors array<struct<field string, type string, message string, input string>>"
+_REJECTION_COLUMNS = f"payload string, errors {FIELD_ERRORS}"
 _AUDIT_LINE_KEYS = f"""
     timestamp timestamp, level string, logger string, message string, request_id string, model_version string,
-    input_schema string, prediction struct<{PREDICTION_COLUMNS}>, latency_ms double, intake_id bigint"""
+    input_schema string, prediction struct<{PREDICTION_COLUMNS}>, intake_id bigint"""
+
+
+def _by_day(requests: DataFrame) -> DataFrame:
+    return requests.withColumn("received_date", utc.day("received_at"))
 
 
 class ScoringOutputs:
-    """The `predictions`, `quarantine` and `audit_log` tables under one folder, each by day.
+    """The `predictions`, `quarantine`, `withheld` and `audit_log` tables under one folder, each by day.
 
     The methods take the distinct rows of `answer_requests`. `extra_columns` declares further
-    columns of those rows that both predictions and rejections should keep.
+    columns of those rows that all tables but the audit log should keep.
     """
 
     def __init__(self, spark: SparkSession, folder: str, *extra_columns: str) -> None:
@@ -37,25 +42,28 @@ class ScoringOutputs:
 
         self.predictions = by_request("predictions", PREDICTION_COLUMNS)
         self.quarantine = by_request("quarantine", _REJECTION_COLUMNS)
+        self.withheld = by_request("withheld", "broken_rules array<string>")
         self.audit_log = OutputTable(
             spark, f"{folder}/audit_log", f"{_AUDIT_LINE_KEYS}, log_date date", "intake_id", "log_date", "json"
         )
         self._audit_text = OutputTable(spark, self.audit_log.path, "value string", file_format="text")
 
     def write_predictions(self, answered: DataFrame, batch_id: int | None = None) -> None:
-        self.predictions.add(answered.where("is_valid").withColumn("received_date", utc.day("received_at")), batch_id)
+        self.predictions.add(_by_day(answered.where(is_delivered())), batch_id)
 
     def write_rejections(self, answered: DataFrame, batch_id: int | None = None) -> None:
-        rejected = answered.where(~F.col("is_valid"))
-        self.quarantine.add(rejected.withColumn("received_date", utc.day("received_at")), batch_id)
+        self.quarantine.add(_by_day(answered.where(~F.col("is_valid"))), batch_id)
+
+    def write_withheld(self, answered: DataFrame, batch_id: int | None = None) -> None:
+        """The valid requests whose prediction was unsound, with the rules that it broke."""
+        self.withheld.add(_by_day(answered.where(F.size("broken_rules") > 0)), batch_id)
 
     def write_audit_log(self, answered: DataFrame, batch_id: int | None = None) -> None:
-        """One JSON line per scored request, as the online service writes them. No feature value is logged.
+        """One JSON line per delivered prediction, as the online service writes them. No feature value is logged.
 
-        A line has `latency_ms` if the rows do.
+        A line has no `latency_ms`: that is the time in a handler, and rows are scored in bulk without one.
         """
-        latency = F.round("latency_ms", 2) if "latency_ms" in answered.columns else F.lit(None)
-        lines = answered.where("is_valid").withColumns(
+        lines = answered.where(is_delivered()).withColumns(
             {
                 "timestamp": F.col("received_at"),
                 "level": F.lit("INFO"),
@@ -63,21 +71,20 @@ class ScoringOutputs:
                 "message": F.lit(PREDICTION_MESSAGE),
                 "input_schema": F.lit(PREDICTION_SCHEMA),
                 "prediction": F.struct(*PREDICTION_FIELDS),
-                "latency_ms": latency.cast("double"),
                 "log_date": utc.day("received_at"),
             }
         )
         self.audit_log.add(lines, batch_id)
 
     def write_all(self, answered: DataFrame, batch_id: int | None = None) -> None:
-        writes = (self.write_predictions, self.write_rejections, self.write_audit_log)
+        writes = (self.write_predictions, self.write_rejections, self.write_withheld, self.write_audit_log)
         side_by_side(answered.sparkSession, *(partial(write, answered, batch_id) for write in writes))
 
     def outcomes(self) -> DataFrame:
-        """Predictions and rejections together, told apart by `outcome`."""
-        scored = self.predictions.read().withColumn("outcome", F.lit("scored"))
-        rejected = self.quarantine.read().withColumn("outcome", F.lit("rejected"))
-        return scored.unionByName(rejected, allowMissingColumns=True)
+        """The rows of all three request tables, told apart by `outcome`."""
+        tables = {"scored": self.predictions, "rejected": self.quarantine, "withheld": self.withheld}
+        parts = (table.read().withColumn("outcome", F.lit(outcome)) for outcome, table in tables.items())
+        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
     def audit_lines(self) -> DataFrame:
         """The audit log's keys as columns, beside the text of each `log_line`."""
@@ -88,7 +95,8 @@ class ScoringOutputs:
 class AuditStore:
     """The `events` table by day, and the `diagnostics` and `quarantine` tables for other log lines by week.
 
-    An event's `origin` is 'log_lines', or 'import' if it came from an existing audit table.
+    An event's `origin` is 'log_lines', or 'import' if it came from an existing audit table. Retention
+    moves old events to `archive`, and keeps a safe copy in `held` of those that have to stay.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -99,6 +107,8 @@ class AuditStore:
         schema = f"{SCHEMAS['audit_events']}, origin string, log_date date"
         # A line that is sent again can differ from the stored event, even in its day.
         self.events = OutputTable(spark, f"{folder}/events", schema, "event_id", "log_date", key_fixes_partition=False)
+        self.archive = OutputTable(spark, f"{folder}/archive", schema, "event_id", "log_date")
+        self.held = OutputTable(spark, f"{folder}/held", schema, "event_id", "log_date")
         self.diagnostics = set_aside(
             "diagnostics", "logged_at timestamp, log_level string, logger string, message string"
         )

@@ -1,9 +1,11 @@
 """Writes that can be run again: after a crash or by mistake, they lose nothing and repeat nothing."""
 
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
@@ -25,6 +27,12 @@ JSON_OPTIONS = {
 # What Spark calls the partition for an empty text. It reads back as null.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+_MOST_WRITES_AT_ONCE = 8
+
+
+def format_options(file_format: str) -> dict[str, str]:
+    return JSON_OPTIONS if file_format == "json" else {}
+
 
 @dataclass(frozen=True)
 class OutputTable:
@@ -48,7 +56,7 @@ class OutputTable:
 
     @property
     def _options(self) -> dict[str, str]:
-        return JSON_OPTIONS if self.file_format == "json" else {}
+        return format_options(self.file_format)
 
     def is_empty(self) -> bool:
         return not Location(self.spark, self.path).names()
@@ -59,6 +67,10 @@ class OutputTable:
             return from_records(self.spark, [], self.schema)
         return self.spark.read.load(self.path, self.file_format, self.schema, **self._options).select(*self._columns)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch of a stream added to a table without partitions. No other batch is listed."""
+        return replace(self, path=f"{self.path}/batch_id={batch_id}").read()
+
     def _writer(self, rows: DataFrame, batch_id: int | None = None) -> DataFrameWriter:
         rows, folders = rows.select(*self._columns), [self.partition] if self.partition else []
         if batch_id is not None:
@@ -84,8 +96,22 @@ class OutputTable:
         for name, files in before.items():
             # Without rows for it, Spark has left the partition as it was.
             if (table / name).names() == files:
-                nothing = from_records(self.spark, [], self.schema).drop(self.partition)
-                nothing.write.save((table / name).path, self.file_format, "overwrite")
+                self._empty_partition(name)
+
+    def _empty_partition(self, name: str) -> None:
+        nothing = from_records(self.spark, [], self.schema).drop(self.partition)
+        nothing.write.save(f"{self.path}/{name}", self.file_format, "overwrite")
+
+    def days(self) -> list[date]:
+        """The partitions of a table that is divided by day. No file is opened."""
+        return [date.fromisoformat(name.partition("=")[2]) for name in Location(self.spark, self.path).names()]
+
+    def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
+        """Make `rows`, which don't come from this table, all that it has on `days`. A day may be left empty."""
+        filled = {day for (day,) in rows.select(self.partition).distinct().collect()}
+        self.replace_partitions(rows)
+        emptied = (partial(self._empty_partition, f"{self.partition}={day}") for day in set(days) - filled)
+        side_by_side(self.spark, *emptied)
 
     def _unknown(self, rows: DataFrame) -> DataFrame:
         """The rows whose key isn't stored. Only stored keys that can match are read."""
@@ -112,7 +138,7 @@ class OutputTable:
 
 
 def side_by_side(spark: SparkSession, *writes: Callable[[], None]) -> None:
-    """Run writes to different tables at the same time, so that none leaves executors idle while it commits."""
-    with ThreadPoolExecutor(len(writes)) as pool:
+    """Run writes to different folders at the same time, so that none leaves executors idle while it commits."""
+    with ThreadPoolExecutor(_MOST_WRITES_AT_ONCE) as pool:
         for started in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
             started.result()

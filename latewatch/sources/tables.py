@@ -5,16 +5,25 @@ every job counts each id once.
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from latewatch.model import CANDIDATE_MODEL, CURRENT_MODEL, Model
+from latewatch.operators.frames import settings_records
 from latewatch.sources.model_store import registered_models
 
+_MODEL_COLUMNS = """
+    metadata struct<version string, trained_at timestamp, features array<string>, f1_score double, auc double>,
+    base_margin double, learning_rate double,
+    nodes array<struct<tree_no int, node_no int, feature_no int, threshold double,
+                       left_no int, right_no int, node_value double>>"""
+
 SCHEMAS = {
     "scoring_requests": """
         intake_id bigint, request_id string, received_at timestamp, source_system string,
         order_id bigint, vendor_id bigint, payload string""",
+    "request_handling": "intake_id bigint, landed_at timestamp, stable_ms double, canary_ms double",
     "gateway_calls": """
         call_id bigint, request_id string, started_at timestamp, endpoint string, revision string,
         source_system string, order_id bigint, http_status int, total_ms double""",
@@ -26,12 +35,8 @@ SCHEMAS = {
         latency_ms double""",
     "log_lines": "event_id bigint, collected_at timestamp, revision string, instance_id string, raw_line string",
     "score_disputes": "dispute_id bigint, opened_at timestamp, request_id string, order_id bigint, remark string",
-    "model_artifacts": """
-        artifact_path string,
-        metadata struct<version string, trained_at timestamp, features array<string>, f1_score double, auc double>,
-        base_margin double, learning_rate double,
-        nodes array<struct<tree_no int, node_no int, feature_no int, threshold double,
-                           left_no int, right_no int, node_value double>>""",
+    "model_artifacts": f"artifact_path string, {_MODEL_COLUMNS}",
+    "model_releases": f"released_at timestamp, {_MODEL_COLUMNS}",
     "service_revisions": """
         revision string, commit_sha string, deployed_at timestamp, artifact_path string,
         version_override string, environment string, runtime_tag string""",
@@ -118,3 +123,8 @@ class Tables:
 
     def all_models(self) -> dict[str, Model]:
         return registered_models(self.registry)
+
+    def releases(self) -> dict[datetime, Model]:
+        """The models that were handed in for release, by their time, oldest first."""
+        records = sorted(settings_records(self.read("model_releases")), key=lambda record: record["released_at"])
+        return {record["released_at"]: Model.from_record(record) for record in records}

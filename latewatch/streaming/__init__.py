@@ -4,6 +4,6 @@ Each `start_...` function takes streaming DataFrames and a folder for its tables
 and returns the running query. The functions of `(spark, data_dir)` replay the stored tables through
 those jobs, in several deliveries with a restart on the way, and return the final result.
 
-The feeds deliver at least once, with no bound on how late a row can be. No job sets a watermark
-unless it is told of such a bound, because that would drop late rows.
+The feeds deliver at least once, with no bound on how late a row can be. So no job sets a watermark,
+which would drop late rows.
 """

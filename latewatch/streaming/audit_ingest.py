@@ -11,9 +11,7 @@ from latewatch.streaming.replay import replay
 from latewatch.streaming.runtime import first_deliveries, start_job
 
 
-def start_audit_ingest(
-    lines: DataFrame, folder: str, every: str | None = None, max_delay: str | None = None
-) -> StreamingQuery:
+def start_audit_ingest(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Put each log line once into the `AuditStore` in `folder`."""
     store = AuditStore(lines.sparkSession, folder)
 
@@ -21,7 +19,7 @@ def start_audit_ingest(
         with cached(parsed):
             store.add_lines(parsed, batch_id)
 
-    new_lines = first_deliveries(lines, "event_id", "collected_at", max_delay)
+    new_lines = first_deliveries(lines, "event_id")
     return start_job(parse_log_lines(new_lines), write_batch, folder, every)
 
 

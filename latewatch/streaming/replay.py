@@ -9,40 +9,45 @@ from pyspark.sql.streaming import StreamingQuery
 from latewatch.operators.sampling import time_stretches
 from latewatch.sources.filesystem import Location
 from latewatch.sources.scratch import new_folder
+from latewatch.sources.sinks import format_options
 from latewatch.sources.tables import Tables
 from latewatch.streaming.runtime import read_feed
 
 N_DELIVERIES = 3
 
-_LATE_SHARE = 0.1
 _ARRIVAL_TIMES = {
     "scoring_requests": "received_at",
+    "request_handling": "landed_at",
     "gateway_calls": "started_at",
     "audit_events": "collected_at",
     "log_lines": "collected_at",
 }
 
 
-def _like_a_real_feed(rows: DataFrame, instant: str) -> Column:
-    """Deliveries in time order, except that some rows and some copies miss theirs and come with the next."""
-    stretches = time_stretches(rows, instant, N_DELIVERIES)
-    due_in = F.coalesce(*(F.when(in_stretch, delivery_no) for delivery_no, in_stretch in enumerate(stretches)))
-    is_late = F.rand(seed=0) < _LATE_SHARE
-    return F.least(due_in + is_late.cast("int"), F.lit(N_DELIVERIES - 1))
+def delivery_by_time(rows: DataFrame, table: str) -> Column:
+    """A row's delivery: the one of `N_DELIVERIES` equal stretches that the table's recorded time of arrival lies in."""
+    stretches = time_stretches(rows, _ARRIVAL_TIMES[table], N_DELIVERIES)
+    return F.coalesce(*(F.when(in_stretch, number) for number, in_stretch in enumerate(stretches)), F.lit(0))
 
 
 class Replay:
     """All rows of a table, unchanged, divided into numbered deliveries that reach `stream` one by one."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, table: str, delivery_no: Column | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        table: str,
+        delivery_no: Column | None = None,
+        file_format: str = "parquet",
+    ) -> None:
         rows = Tables(spark, data_dir).read(table)
-        if delivery_no is None:
-            delivery_no = _like_a_real_feed(rows, _ARRIVAL_TIMES[table])
+        rows = rows.withColumn("delivery_no", delivery_by_time(rows, table) if delivery_no is None else delivery_no)
         folder = Location(spark, new_folder(spark, "replay"))
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
-        rows.withColumn("delivery_no", delivery_no).write.partitionBy("delivery_no").parquet(self._waiting.path)
+        rows.write.save(self._waiting.path, file_format, partitionBy="delivery_no", **format_options(file_format))
         self._inbox.make_folder()
-        self.stream = read_feed(spark, table, self._inbox.path)
+        self.stream = read_feed(spark, table, self._inbox.path, file_format)
 
     def deliver(self, delivery_no: int) -> None:
         delivery = self._waiting / f"delivery_no={delivery_no}"
@@ -50,13 +55,19 @@ class Replay:
             delivery.move_to(self._inbox / f"delivery-{delivery_no}")
 
 
-def replay(spark: SparkSession, data_dir: str, tables: Sequence[str], start: Callable[..., StreamingQuery]) -> str:
+def replay(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str],
+    start: Callable[..., StreamingQuery],
+    file_format: str = "parquet",
+) -> str:
     """Feed the tables to the job that `start(*streams, folder=..., every=...)` starts, and return its new folder.
 
     The job is stopped before the last delivery, and then resumed from its checkpoint.
     """
     folder = new_folder(spark, "stream")
-    feeds = [Replay(spark, data_dir, table) for table in tables]
+    feeds = [Replay(spark, data_dir, table, file_format=file_format) for table in tables]
     streams = [feed.stream for feed in feeds]
 
     def deliver(delivery_no: int) -> None:

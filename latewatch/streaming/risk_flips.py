@@ -1,14 +1,19 @@
 """Alerts for buyers when a new request moves an order between low and high risk.
 
-A late request can land anywhere in its order's history, so all of that history has to be kept. It
-lives in a table, not in per-key state, where one busy order would have to fit a single value.
+The stream's state holds each order's latest request, which settles every request that comes in order.
+A late one can land anywhere in its order's history. That history is kept in a table that is divided by
+a hash of the order, and is read only for the orders that a batch has late requests of.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from latewatch.catalog import job
 from latewatch.functions.risk import risk_class
@@ -17,68 +22,126 @@ from latewatch.operators.frames import latest_per_key
 from latewatch.operators.joins import look_up
 from latewatch.operators.ordered import running
 from latewatch.operators.requests import validate_requests
-from latewatch.operators.scoring import predict
+from latewatch.operators.scoring import is_delivered, predict, withhold_unsound
+from latewatch.session import shuffle_width
 from latewatch.sources.keyed_table import KeyedTable
-from latewatch.sources.sinks import OutputTable
+from latewatch.sources.scratch import cached
 from latewatch.sources.tables import Tables
 from latewatch.streaming.replay import replay
 from latewatch.streaming.runtime import start_job
 
-_SCORE_FIELDS = ("intake_id", "order_id", "received_at", "risk_score")
-_SCORE_COLUMNS = "intake_id bigint, order_id bigint, received_at timestamp, risk_score double"
+_SCORE_FIELDS = ["order_id", "received_micros", "intake_id", "risk_score"]
+_SCORE_COLUMNS = "order_id bigint, received_micros bigint, intake_id bigint, risk_score double"
+_REQUEST_ORDER = ["received_micros", "intake_id"]
 
 
 def _alert_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """A null `direction` withdraws an earlier alert."""
-    schema = f"{_SCORE_COLUMNS}, previous_intake_id bigint, previous_score double, direction string"
-    return KeyedTable(spark, f"{folder}/alerts", schema, ["intake_id"])
+    schema = """
+        intake_id bigint, order_id bigint, received_at timestamp, risk_score double,
+        previous_intake_id bigint, previous_score double, direction string, withdrawn_since int"""
+    return KeyedTable(spark, f"{folder}/alerts", schema, ["intake_id"], removes_since="withdrawn_since")
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return _alert_table(spark, folder).read().where(F.col("direction").isNotNull())
+    return _alert_table(spark, folder).read()
 
 
-def _within_reach(history: DataFrame, batch_id: int) -> DataFrame:
-    """Each order's requests from its earliest one in the batch on, and the last one before that; each once."""
-    in_batch = F.col("arrived_in") == batch_id
-    touched = history.where(in_batch).groupBy("order_id").agg(F.min("received_at").alias("since"))
-    # All earlier requests share the null slot, so a long history shrinks to one row before the shuffle.
-    slot = F.when(F.col("received_at") >= F.col("since"), F.col("intake_id"))
-    slotted = look_up(history, touched, ["order_id"]).select(
-        *_SCORE_FIELDS, slot.alias("slot"), (~in_batch).alias("was_known")
+def _is_latest_nearby() -> Column:
+    """Whether a request is its order's latest in its Arrow batch. Only those need to visit the order's state."""
+
+    @F.arrow_udf("boolean")
+    def is_latest(*columns: pa.Array) -> pa.Array:
+        in_order = pa.table(list(columns), ["order_id", *_REQUEST_ORDER]).to_pandas().sort_values(_REQUEST_ORDER)
+        return pa.array(~in_order.duplicated("order_id", keep="last").sort_index())
+
+    return is_latest.asNondeterministic()("order_id", *_REQUEST_ORDER)
+
+
+def _recall_latest(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pass the batch's own requests on. For an order, give its latest known request and remember the new one."""
+    visits_state, _ = key
+    if not visits_state:
+        yield from (frame[_SCORE_FIELDS].assign(was_known=False) for frame in frames)
+        return
+    known = [tuple(state.get)] if state.exists else []
+    newest = max(max(zip(*(frame[name].tolist() for name in _SCORE_FIELDS))) for frame in frames)
+    state.update(max([newest, *known]))
+    if known:
+        yield pd.DataFrame([(*known[0], True)], columns=[*_SCORE_FIELDS, "was_known"])
+
+
+def _with_latest_known(scores: DataFrame) -> DataFrame:
+    """Each batch's requests, and for each of its orders the latest request that `was_known` before it.
+
+    The requests themselves pass through in groups of even size, so a busy order doesn't crowd one task.
+    """
+    visits_state = F.explode(F.when(_is_latest_nearby(), F.lit([False, True])).otherwise(F.lit([False])))
+    any_group = F.pmod(F.xxhash64("intake_id"), 8 * shuffle_width(scores.sparkSession))
+    grouped = (
+        scores.withColumn("visits_state", visits_state)
+        .withColumn("group", F.when(F.col("visits_state"), F.col("order_id")).otherwise(any_group))
+        .groupBy("visits_state", "group")
     )
-    return latest_per_key(slotted, ["order_id", "slot"], ["received_at", "intake_id", "was_known"]).drop("slot")
+    result = f"{_SCORE_COLUMNS}, was_known boolean"
+    return grouped.applyInPandasWithState(_recall_latest, result, _SCORE_COLUMNS, "append", GroupStateTimeout.NoTimeout)
+
 
+def _within_reach(rows: DataFrame, history: KeyedTable, bucket: Column, batch_id: int) -> DataFrame:
+    """`rows`, and for orders with late requests all known ones since then and the last one before; each once."""
+    place, was_known = F.struct(*_REQUEST_ORDER), F.col("was_known")
+    late = (
+        rows.groupBy("order_id")
+        .agg(F.min(F.when(~was_known, place)).alias("since"), F.max(F.when(was_known, place)).alias("latest"))
+        .where(F.col("since") < F.col("latest"))
+    )
+    slotted = rows.withColumn("slot", F.col("intake_id"))
+    if buckets := [number for (number,) in late.select(bucket).distinct().collect()]:
+        # All earlier requests share the null slot, so a long history shrinks to one row before the shuffle.
+        slot = F.when(place >= F.col("since"), F.col("intake_id"))
+        known = look_up(history.read(buckets, before=batch_id), late, ["order_id"])
+        slotted = slotted.union(known.select(*_SCORE_FIELDS, F.lit(True), slot))
+    return latest_per_key(slotted, ["order_id", "slot"], [*_REQUEST_ORDER, "was_known"]).drop("slot")
 
-def _alert_changes(history: DataFrame, batch_id: int) -> DataFrame:
-    """The alerts that a batch raises, and the new standing of each older request that it put another one before."""
+
+def _alert_changes(requests: DataFrame) -> DataFrame:
+    """The alerts that new requests raise, and the new standing of each known request that one was put before."""
     previous = {"previous": F.struct("intake_id", "risk_score", "was_known")}
     change = risk_class(F.col("risk_score")) - risk_class(F.col("previous.risk_score"))
     return (
-        running(_within_reach(history, batch_id), ["order_id"], ["received_at", "intake_id"], latest=previous)
+        running(requests, ["order_id"], _REQUEST_ORDER, latest=previous)
         .where(F.when(F.col("was_known"), ~F.col("previous.was_known")).otherwise(change != 0))
         .withColumns(
             {
+                "received_at": F.timestamp_micros("received_micros"),
                 "previous_intake_id": F.col("previous.intake_id"),
                 "previous_score": F.col("previous.risk_score"),
                 "direction": F.when(change > 0, "raised").when(change < 0, "cleared"),
+                "withdrawn_since": F.when(change == 0, 0),
             }
         )
     )
 
 
-def start_risk_flip_alerts(requests: DataFrame, model: Model, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep the alerts that `read_alerts` gives up to date. Only the orders in a batch are looked at again."""
-    spark = requests.sparkSession
-    history = OutputTable(spark, f"{folder}/history", f"{_SCORE_COLUMNS}, arrived_in bigint")
+def start_risk_flip_alerts(
+    requests: DataFrame, model: Model, folder: str, every: str | None = None, n_buckets: int = 32
+) -> StreamingQuery:
+    """Keep the alerts that `read_alerts` gives up to date. Unsound predictions raise none.
+
+    A late request costs a read of one of the history's `n_buckets`. That number is fixed for a folder.
+    """
+    spark, bucket = requests.sparkSession, F.pmod(F.xxhash64("order_id"), n_buckets)
+    history = KeyedTable(spark, f"{folder}/history", f"{_SCORE_COLUMNS}, bucket bigint", partition="bucket")
     alerts = _alert_table(spark, folder)
 
-    def write_batch(scores: DataFrame, batch_id: int) -> None:
-        history.add(scores.withColumn("arrived_in", F.lit(batch_id).cast("bigint")), batch_id)
-        alerts.upsert(_alert_changes(history.read(), batch_id), batch_id)
+    def write_batch(rows: DataFrame, batch_id: int) -> None:
+        with cached(rows), cached(_within_reach(rows, history, bucket, batch_id)) as reached:
+            history.upsert(reached.where(~F.col("was_known")).withColumn("bucket", bucket), batch_id)
+            alerts.upsert(_alert_changes(reached), batch_id)
 
     valid = validate_requests(requests.where(F.col("order_id").isNotNull())).where("is_valid")
-    return start_job(predict(valid, model).select(*_SCORE_FIELDS), write_batch, folder, every)
+    scores = withhold_unsound(predict(valid, model)).where(is_delivered())
+    scores = scores.withColumn("received_micros", F.unix_micros("received_at")).select(*_SCORE_FIELDS)
+    return start_job(_with_latest_known(scores), write_batch, folder, every)
 
 
 @job

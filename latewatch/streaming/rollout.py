@@ -1,27 +1,32 @@
 """A canary release that decides for itself, on the request stream.
 
-The candidate answers a small share of the requests while the job watches both arms' error rates,
-latency and score distributions. It then either gets all traffic and is published, or gets none.
+The candidate answers a small share of the requests while the job watches both arms' unsound
+predictions, handler times and score distributions. It then either gets all traffic and is published,
+or gets none. A request that the canary fails on is answered by the stable model instead.
 """
 
-import math
-from dataclasses import dataclass
 from functools import partial
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from latewatch.catalog import job
-from latewatch.functions import trees
-from latewatch.functions.basics import pick
-from latewatch.functions.risk import SCORE_BINS, score_bin, stability_index
 from latewatch.model import Model
+from latewatch.operators.canary import (
+    DEFAULT_POLICY,
+    EVIDENCE_COLUMNS,
+    PROMOTED,
+    ROLLED_BACK,
+    WATCHING,
+    Evidence,
+    RolloutPolicy,
+    latency_observations,
+    score_observations,
+)
 from latewatch.operators.frames import from_records
 from latewatch.operators.requests import admit_requests
-from latewatch.operators.sampling import ARMS, CANARY_SHARE, canary_arm_no
-from latewatch.operators.scoring import PREDICTION_FIELDS, broken_rules, predict_routed
+from latewatch.operators.scoring import answer_with_canary
 from latewatch.sources.model_store import save_model
 from latewatch.sources.outputs import ScoringOutputs
 from latewatch.sources.scratch import cached, new_folder
@@ -30,53 +35,9 @@ from latewatch.sources.tables import Tables
 from latewatch.streaming.replay import replay
 from latewatch.streaming.runtime import first_deliveries, start_job
 
-WATCHING, PROMOTED, ROLLED_BACK = "watching", "promoted", "rolled_back"
-
-# Chance alone exceeds these once in a thousand times: the normal law, and chi-squared with 9 degrees of freedom.
-_NORMAL_LIMIT = 3.09
-_CHI_SQUARED_LIMIT = 27.88
-
-_EVIDENCE_COLUMNS = "arm string, score_bin int, n_requests bigint, latency_ms double"
-_DECISION_COLUMNS = """
-    batch_no bigint, canary_percent double, n_stable bigint, n_canary bigint,
-    stable_error_rate double, canary_error_rate double, stable_latency_ms double, canary_latency_ms double,
-    stability_index double, state string, reason string, serving_version string"""
-
-
-@dataclass(frozen=True)
-class RolloutPolicy:
-    """The canary is rolled back once it breaks a limit by more than chance explains, and else promoted in time."""
-
-    share: float = CANARY_SHARE
-    decide_from_requests: int = 30
-    promote_from_requests: int = 300
-    most_extra_errors: float = 0.02
-    most_score_shift: float = 0.1
-    most_latency_ms: float = 10.0
-
-    def decide(self, evidence: dict[str, Any]) -> tuple[str, str]:
-        """The state that the evidence so far calls for, and the reason."""
-        n_stable, n_canary = evidence["n_stable"], evidence["n_canary"]
-        if min(n_stable, n_canary) < self.decide_from_requests:
-            return WATCHING, "too few requests to decide"
-        sparseness = 1 / n_stable + 1 / n_canary
-        extra_errors = evidence["canary_error_rate"] - evidence["stable_error_rate"]
-        if extra_errors > self.most_extra_errors + _NORMAL_LIMIT * math.sqrt(sparseness / 4):
-            return ROLLED_BACK, "the canary has more errors"
-        n_scored = [evidence[f"n_{arm}"] * (1 - evidence[f"{arm}_error_rate"]) for arm in ARMS]
-        if min(n_scored) < self.decide_from_requests:
-            return WATCHING, "too few predictions to decide"
-        if evidence["canary_latency_ms"] > self.most_latency_ms:
-            return ROLLED_BACK, "the canary is too slow"
-        if evidence["stability_index"] > self.most_score_shift + _CHI_SQUARED_LIMIT * sum(1 / n for n in n_scored):
-            return ROLLED_BACK, "the canary's scores are distributed differently"
-        within_limits = extra_errors <= self.most_extra_errors and evidence["stability_index"] <= self.most_score_shift
-        if within_limits and n_canary >= self.promote_from_requests:
-            return PROMOTED, "the canary kept all limits"
-        return WATCHING, "the evidence is not clear yet"
-
-
-DEFAULT_POLICY = RolloutPolicy()
+_DECISION_COLUMNS = f"""
+    batch_no bigint, canary_percent double, {EVIDENCE_COLUMNS}, state string, reason string, serving_version string,
+    counts array<struct<arm string, measure string, bin_no int, count bigint>>"""
 
 
 def decision_table(spark: SparkSession, folder: str) -> OutputTable:
@@ -84,31 +45,22 @@ def decision_table(spark: SparkSession, folder: str) -> OutputTable:
     return OutputTable(spark, f"{folder}/decisions", _DECISION_COLUMNS)
 
 
-def _observations(answered: DataFrame) -> DataFrame:
-    """Requests and summed latency per arm and score bin. Rejections and unsound predictions have no bin."""
-    is_sound = F.size(broken_rules(F.struct(*PREDICTION_FIELDS), F.col("model_version"))) == 0
-    return answered.groupBy("arm", F.when(is_sound, score_bin(F.col("risk_score"))).alias("score_bin")).agg(
-        F.count("*").alias("n_requests"), F.sum("latency_ms").alias("latency_ms")
-    )
+def _evidence(counts: list[tuple]) -> Evidence:
+    return Evidence({(arm, measure, bin_no): count for arm, measure, bin_no, count in counts})
 
 
-def _evidence(observations: DataFrame) -> dict[str, Any]:
-    def total(arm: str, condition: Column, name: str = "n_requests") -> Column:
-        return F.coalesce(F.sum(F.when((F.col("arm") == arm) & condition, F.col(name))), F.lit(0))
-
-    any_bin, is_scored = F.lit(True), F.col("score_bin").isNotNull()
-    measures = {}
-    for arm in ARMS:
-        measures[f"n_{arm}"] = total(arm, any_bin)
-        measures[f"{arm}_error_rate"] = F.try_divide(total(arm, ~is_scored), total(arm, any_bin))
-        measures[f"{arm}_latency_ms"] = F.try_divide(total(arm, is_scored, "latency_ms"), total(arm, is_scored))
-    histograms = (F.array(*(total(arm, F.col("score_bin") == i) for i in range(SCORE_BINS))).alias(arm) for arm in ARMS)
-    summed = observations.agg(*(measure.alias(name) for name, measure in measures.items()), *histograms)
-    return summed.select(*measures, stability_index(*map(F.col, ARMS)).alias("stability_index")).first().asDict()
+def _arrivals(requests: DataFrame, handler_times: DataFrame | None) -> DataFrame:
+    """Both feeds as one, without copies. A row of handler times has a null `is_valid`."""
+    admitted = first_deliveries(admit_requests(requests), "intake_id")
+    if handler_times is None:
+        return admitted.withColumns(dict.fromkeys(["stable_ms", "canary_ms"], F.lit(None).cast("double")))
+    timed = first_deliveries(handler_times.select("intake_id", "stable_ms", "canary_ms"), "intake_id")
+    return admitted.unionByName(timed, allowMissingColumns=True)
 
 
 def start_rollout(
     requests: DataFrame,
+    handler_times: DataFrame | None,
     stable: Model,
     canary: Model,
     serving_path: str,
@@ -118,47 +70,38 @@ def start_rollout(
 ) -> StreamingQuery:
     """Score the requests into the `ScoringOutputs` in `folder`; on promotion, save `canary` at `serving_path`.
 
-    The state is read from `decision_table`, so a restart goes on where the release stood.
+    `handler_times` is the feed of `request_handling`, which times both arms on the same requests. Without
+    it, latency isn't watched. A batch starts from the decision of the one before, so restarts change nothing.
     """
-    spark, models = requests.sparkSession, [stable, canary]
+    spark = requests.sparkSession
     outputs, decisions = ScoringOutputs(spark, folder, "arm string"), decision_table(spark, folder)
-    observations = OutputTable(spark, f"{folder}/observations", _EVIDENCE_COLUMNS)
 
-    def write_batch(admitted: DataFrame, batch_id: int) -> None:
-        last = decisions.read().where(F.col("batch_no") < batch_id).orderBy(F.desc("batch_no")).first()
-        decision = last.asDict() if last else {"state": WATCHING}
-        is_watching = decision["state"] == WATCHING
+    def write_batch(arrivals: DataFrame, batch_id: int) -> None:
+        decision = decisions.read_batch(batch_id - 1).first().asDict() if batch_id else {"state": WATCHING, "counts": []}
         share = {WATCHING: policy.share, PROMOTED: 1.0, ROLLED_BACK: 0.0}[decision["state"]]
-        arm_no = canary_arm_no("intake_id", share)
-        model_no = F.when(F.col("is_valid"), arm_no)
-
-        with cached(predict_routed(admitted, models, model_no).withColumn("arm", pick(ARMS, arm_no))) as answered:
+        with cached(answer_with_canary(arrivals, stable, canary, share)) as answered:
             outputs.write_all(answered, batch_id)
-            if is_watching:
-                timed = answered.withColumn("latency_ms", trees.routed_latency(models, model_no))
-                observations.add(_observations(timed), batch_id)
-
-        if is_watching:
-            decision = _evidence(observations.read())
-            decision["state"], decision["reason"] = policy.decide(decision)
-            if decision["state"] == PROMOTED:
-                save_model(spark, canary, serving_path)
+            if decision["state"] == WATCHING:
+                observed = score_observations(answered).union(latency_observations(answered))
+                evidence = _evidence(decision["counts"])
+                evidence.update(_evidence(observed.groupBy(*observed.columns).count().collect()))
+                decision |= evidence.summary() | {"counts": [(*key, count) for key, count in sorted(evidence.items())]}
+                decision["state"], decision["reason"] = policy.decide(evidence, needs_timing=handler_times is not None)
+                if decision["state"] == PROMOTED:
+                    save_model(spark, canary, serving_path)
         serving = canary if decision["state"] == PROMOTED else stable
         decision |= {"batch_no": batch_id, "canary_percent": 100 * share, "serving_version": serving.version}
         decisions.add(from_records(spark, [decision], _DECISION_COLUMNS), batch_id)
 
-    return start_job(admit_requests(first_deliveries(requests, "intake_id", "received_at")), write_batch, folder, every)
+    return start_job(_arrivals(requests, handler_times), write_batch, folder, every)
 
 
 @job
 def canary_rollout_control(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decisions, batch by batch, of a release of the candidate model on all requests.
-
-    The measured latencies differ from run to run, and are only in the decision table itself.
-    """
+    """The decisions, batch by batch and with their evidence, of a release of the candidate model on all requests."""
     current, candidate = Tables(spark, data_dir).current_and_candidate().values()
     serving_path = new_folder(spark, "model")
     save_model(spark, current, serving_path)
     start = partial(start_rollout, stable=current, canary=candidate, serving_path=serving_path)
-    decisions = decision_table(spark, replay(spark, data_dir, ["scoring_requests"], start)).read()
-    return decisions.drop(*(f"{arm}_latency_ms" for arm in ARMS))
+    folder = replay(spark, data_dir, ["scoring_requests", "request_handling"], start)
+    return decision_table(spark, folder).read().drop("counts")

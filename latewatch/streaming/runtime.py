@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from latewatch.sources.sinks import format_options
 from latewatch.sources.tables import SCHEMAS
 
+_BATCH_BYTES_PER_CORE = 32 * 2**20
 _STARTING = Lock()
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,9 +24,16 @@ STATE_SETTINGS = {
 }
 
 
-def read_feed(spark: SparkSession, table: str, folder: str) -> DataFrame:
-    """The Parquet files that land anywhere below `folder`, as a stream with the table's declared schema."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
+def read_feed(
+    spark: SparkSession, table: str, folder: str, file_format: str = "parquet", batch_bytes: int | None = None
+) -> DataFrame:
+    """The Parquet or JSON-lines files that land anywhere below `folder`, as a stream with the table's schema.
+
+    A backlog is worked off in batches of about `batch_bytes` of files; by default 32 MB for each core.
+    """
+    batch_bytes = batch_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    options = {**format_options(file_format), "recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.load(folder, file_format, SCHEMAS[table], **options)
 
 
 def _is_first_nearby(key: str) -> Column:
@@ -41,16 +50,9 @@ def _is_first_nearby(key: str) -> Column:
     return is_first.asNondeterministic()(key)
 
 
-def first_deliveries(rows: DataFrame, key: str, instant: str, max_delay: str | None = None) -> DataFrame:
-    """Drop the copies of a row, in whichever batch they come.
-
-    Every id is remembered for good, unless `max_delay`, such as "7 days", says how late a row can
-    be. Ids are then forgotten after that long, and a row that is later still is dropped.
-    """
-    thinned = rows.where(_is_first_nearby(key))
-    if max_delay is None:
-        return thinned.dropDuplicates([key])
-    return thinned.withWatermark(instant, max_delay).dropDuplicates([key, instant])
+def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
+    """Drop the copies of a row, in whichever batch they come. Every id is remembered, so no row is too late."""
+    return rows.where(_is_first_nearby(key)).dropDuplicates([key])
 
 
 @contextmanager

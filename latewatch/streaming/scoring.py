@@ -17,13 +17,10 @@ from latewatch.streaming.replay import Replay, replay
 from latewatch.streaming.runtime import first_deliveries, start_job
 
 
-def start_scoring(
-    requests: DataFrame, model: Model, folder: str, every: str | None = None, max_delay: str | None = None
-) -> StreamingQuery:
+def start_scoring(requests: DataFrame, model: Model, folder: str, every: str | None = None) -> StreamingQuery:
     """Answer each request once, into the `ScoringOutputs` in `folder`.
 
-    The checkpoint holds ids only, so the job can be stopped and resumed with another model. The
-    audited latency is the time from a request's arrival to its batch.
+    The checkpoint holds ids only, so the job can be stopped and resumed with another model.
     """
     outputs = ScoringOutputs(requests.sparkSession, folder)
 
@@ -31,10 +28,8 @@ def start_scoring(
         with cached(batch):
             outputs.write_all(batch, batch_id)
 
-    new_requests = first_deliveries(requests, "intake_id", "received_at", max_delay)
-    waited_ms = (F.unix_micros(F.current_timestamp()) - F.unix_micros("received_at")) / 1000
-    answered = answer_requests(new_requests, [model]).withColumn("latency_ms", waited_ms)
-    return start_job(answered, write_batch, folder, every)
+    # Requests are answered before their copies are dropped, so the payloads of valid ones are never shuffled.
+    return start_job(first_deliveries(answer_requests(requests, [model]), "intake_id"), write_batch, folder, every)
 
 
 @job

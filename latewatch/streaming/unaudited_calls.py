@@ -15,61 +15,62 @@ from latewatch.operators.audit import CALL_KEYS, CALL_TIMEOUT_MICROS, is_predict
 from latewatch.operators.joins import followed_within, merge_spans, time_spans
 from latewatch.sources.keyed_table import KeyedTable
 from latewatch.sources.scratch import cached
-from latewatch.sources.sinks import OutputTable
 from latewatch.streaming.replay import replay
 from latewatch.streaming.runtime import start_job
 
 _CALL_FIELDS = ("call_id", *CALL_KEYS, "started_at", "order_id")
-_KEY_COLUMNS = "request_id string, revision string, hour bigint"
+_KEY_COLUMNS = "request_id string, revision string, day bigint, hour bigint"
 
 
 def _call_table(spark: SparkSession, folder: str) -> KeyedTable:
-    schema = f"{_KEY_COLUMNS}, call_id bigint, started_at timestamp, order_id bigint, is_matched boolean"
-    return KeyedTable(spark, f"{folder}/calls", schema, ["hour", "call_id"])
+    """The calls that lack an event, each with the batch that it was `listed_in`."""
+    schema = f"{_KEY_COLUMNS}, call_id bigint, started_at timestamp, order_id bigint, listed_in bigint, struck bigint"
+    return KeyedTable(spark, f"{folder}/calls", schema, ["hour", "call_id"], partition="day", removes_since="struck")
 
 
-def _span_table(spark: SparkSession, folder: str) -> OutputTable:
+def _span_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The `time_spans` of all events so far."""
-    schema = f"{_KEY_COLUMNS}, bucket bigint, last_inside bigint, first_beyond bigint, week date"
-    return OutputTable(spark, f"{folder}/spans", schema, partition="week")
+    schema = f"{_KEY_COLUMNS}, bucket bigint, last_inside bigint, first_beyond bigint"
+    return KeyedTable(spark, f"{folder}/spans", schema, partition="day")
 
 
 def read_unaudited_calls(spark: SparkSession, folder: str) -> DataFrame:
-    return _call_table(spark, folder).read().where(~F.col("is_matched")).select(*_CALL_FIELDS)
+    return _call_table(spark, folder).read().select(*_CALL_FIELDS)
 
 
 def _calendar(micros: str) -> dict[str, Column]:
-    return {"hour": F.floor(F.col(micros) / utc.MICROS_PER_HOUR), "week": utc.week(F.timestamp_micros(micros))}
+    hour = F.floor(F.col(micros) / utc.MICROS_PER_HOUR)
+    return {"hour": hour, "day": F.floor(hour / 24)}
 
 
-def _update(listed: KeyedTable, spans: OutputTable, arrivals: DataFrame, batch_id: int) -> None:
+def _update(listed: KeyedTable, spans: KeyedTable, arrivals: DataFrame, batch_id: int) -> None:
     """Record the batch's events, then list its calls that lack one and strike the listed calls that now have one."""
     at, is_call = F.col("at"), F.col("call_id").isNotNull()
     new_spans = time_spans(arrivals.where(~is_call), CALL_KEYS, at, CALL_TIMEOUT_MICROS)
-    spans.add(new_spans.withColumns(_calendar("bucket")), batch_id)
+    spans.upsert(new_spans.withColumns(_calendar("bucket")), batch_id)
 
     reach = arrivals.select(F.explode(F.array(at, at - CALL_TIMEOUT_MICROS)).alias("at"))
-    touched = reach.withColumns(_calendar("at")).select("hour", "week").distinct().collect()
-    in_hours = is_among("hour", (row["hour"] for row in touched))
-    in_weeks = F.col("week").isin(list({row["week"] for row in touched}))
+    touched = reach.withColumns(_calendar("at")).select("hour", "day").distinct().collect()
+    in_hours, days = is_among("hour", (row["hour"] for row in touched)), {row["day"] for row in touched}
 
-    new_calls = arrivals.where(is_call).withColumns({**_calendar("at"), "was_listed": F.lit(False)})
-    waiting = listed.read().where(in_hours & ~F.col("is_matched")).withColumn("was_listed", F.lit(True))
-    columns = [*_CALL_FIELDS, "hour", "was_listed"]
+    new_calls = arrivals.where(is_call).withColumns({**_calendar("at"), "listed_in": F.lit(batch_id)})
+    waiting = listed.read(days, before=batch_id).where(in_hours)
+    calls = waiting.unionByName(new_calls.select(*waiting.columns)).groupBy(*_CALL_FIELDS, "day", "hour")
     checked = followed_within(
-        new_calls.select(columns).union(waiting.select(columns)),
-        merge_spans(spans.read().where(in_weeks & in_hours), CALL_KEYS),
+        calls.agg(F.min("listed_in").alias("listed_in")),
+        merge_spans(spans.read(days).where(in_hours), CALL_KEYS),
         CALL_KEYS,
         F.unix_micros("started_at"),
         CALL_TIMEOUT_MICROS,
     )
-    listed.upsert(checked.where(F.col("was_listed") == F.col("is_matched")).distinct(), batch_id)
+    changes = checked.where((F.col("listed_in") < batch_id) == F.col("is_matched"))
+    listed.upsert(changes.withColumn("struck", F.when(F.col("is_matched"), F.col("listed_in"))), batch_id)
 
 
 def start_unaudited_call_list(
     calls: DataFrame, events: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the list that `read_unaudited_calls` gives up to date. A batch reads only the hours that it touches."""
+    """Keep the list that `read_unaudited_calls` gives up to date. A batch reads only the days that it touches."""
     listed, spans = _call_table(calls.sparkSession, folder), _span_table(calls.sparkSession, folder)
 
     def write_batch(arrivals: DataFrame, batch_id: int) -> None:

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from latewatch.catalog import all_jobs
 from latewatch.definitions import WITH_GENERATED_IDS, sql_definitions, with_terms
+from latewatch.model import Model, Node
 from latewatch.operators.frames import from_records
+from latewatch.sources.sinks import format_options
 from latewatch.sources.tables import SCHEMAS, TABLE_NAMES, table_path
+from latewatch.streaming.runtime import read_feed
 
 NOON = datetime(2025, 3, 10, 12, tzinfo=UTC)
 
@@ -35,6 +38,16 @@ RISKY_ORDER = {
 }
 
 
+def stump(calm_margin, risky_margin, version="stump"):
+    """A model that only tells orders of up to 1,000 units, such as `CALM_ORDER`, from larger ones."""
+    tree = {0: Node(0.0, 0, 1_000.0, 1, 2), 1: Node(calm_margin), 2: Node(risky_margin)}
+    return Model(0.0, 1.0, (tree,)).with_metadata(version=version)
+
+
+# Its broken leaf is made up for the tests. It fails `RISKY_ORDER` and scores `CALM_ORDER`.
+FAULTY_MODEL = stump(-2.0, math.nan, "faulty")
+
+
 def request(intake_id, features=CALM_ORDER, seconds=0, **fields):
     received_at = NOON + timedelta(seconds=seconds)
     return {"intake_id": intake_id, "received_at": received_at, "payload": json.dumps(features), **fields}
@@ -44,6 +57,29 @@ def table_of(spark, name, records):
     return from_records(spark, records, SCHEMAS[name])
 
 
+class Feed:
+    """A folder that a test sends one file at a time to, and the stream that reads it."""
+
+    def __init__(self, spark, folder, table, file_format="parquet"):
+        self.spark, self.table, self.folder, self.file_format = spark, table, folder / table, file_format
+        self.folder.mkdir(parents=True)
+        self.stream = read_feed(spark, table, str(self.folder), file_format)
+
+    def send(self, *records):
+        writer = table_of(self.spark, self.table, records).coalesce(1).write.options(**format_options(self.file_format))
+        writer.save(str(self.folder), self.file_format, "append")
+
+
+def crash_after(patch, owner, method):
+    original = getattr(owner, method)
+
+    def work_then_crash(*arguments):
+        original(*arguments)
+        raise RuntimeError("crashed before the commit")
+
+    patch.setattr(owner, method, work_then_crash)
+
+
 def write_tables(like_dir, folder, **replaced):
     """Copy the tables of `like_dir` to `folder`, with other rows for those that are named."""
     for name in TABLE_NAMES:
