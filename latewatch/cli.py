@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from latewatch.catalog import all_jobs
 from latewatch.features import MissingFeaturesError
-from latewatch.model import Model
+from latewatch.model import BrokenModelError, Model
 from latewatch.operators.boosting import SingleLabelError
 from latewatch.plans.audit.ingest import merge_log_lines
+from latewatch.plans.audit.retention import RETENTION_DAYS, apply_retention, disputed_request_ids
 from latewatch.plans.intake.loading import load_request_files
+from latewatch.plans.release.gate import gate_releases
+from latewatch.plans.release.rollbacks import RevisionServer
 from latewatch.plans.scoring.jobs import publish_order_scores, run_scoring, scorer_status
 from latewatch.plans.training.jobs import FIRST_VERSION, run_retraining, run_synthetic_training, run_training
 from latewatch.session import build_session
@@ -25,7 +28,8 @@ from latewatch.sources.model_store import (
 )
 from latewatch.sources.outputs import AuditStore, ScoringOutputs
 from latewatch.sources.request_files import read_request_files
-from latewatch.sources.tables import read_as
+from latewatch.sources.tables import Tables, read_as
+from latewatch.streaming.answers import start_answering
 from latewatch.streaming.audit_ingest import start_audit_ingest
 from latewatch.streaming.monitors import start_rejection_monitor, start_service_level_monitor, start_status_monitor
 from latewatch.streaming.risk_flips import start_risk_flip_alerts
@@ -59,8 +63,21 @@ def retrain(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def roll_back(spark: SparkSession, options: Namespace) -> None:
-    """Undo the last save of a model."""
-    print(f"now serving version {roll_back_model(spark, resolve_model_path(options.model_path)).version}")
+    """Serve an earlier model again, by the version or name that it was saved under."""
+    print(f"now serving version {roll_back_model(spark, resolve_model_path(options.model_path), options.to).version}")
+
+
+def serve(spark: SparkSession, options: Namespace) -> None:
+    """Serve the model of a named revision: publish it, or roll back to it if it was published before."""
+    tables = Tables(spark, options.data_dir)
+    server = RevisionServer(tables.revisions, tables.registry, resolve_model_path(options.model_path))
+    print(f"{options.revision}: {server.serve(options.revision)}")
+
+
+def gate(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Let each release answer all requests, and pass those whose predictions are all sound."""
+    tables = Tables(spark, options.data_dir)
+    return gate_releases(tables.requests, tables.releases(), options.output).orderBy("released_at")
 
 
 def score(spark: SparkSession, options: Namespace) -> None:
@@ -74,9 +91,15 @@ def score(spark: SparkSession, options: Namespace) -> None:
 
 
 def score_stream(spark: SparkSession, options: Namespace) -> None:
-    """Answer the requests in Parquet files as they land in a folder."""
-    model, requests = _model(spark, options), read_feed(spark, "scoring_requests", options.requests)
-    start_scoring(requests, model, options.output, options.every, options.max_delay).awaitTermination()
+    """Score the requests in Parquet or JSON-lines files as they land in a folder."""
+    model, requests = _model(spark, options), read_feed(spark, "scoring_requests", options.requests, options.format)
+    start_scoring(requests, model, options.output, options.every).awaitTermination()
+
+
+def answer_stream(spark: SparkSession, options: Namespace) -> None:
+    """Give each request in JSON-lines files a JSON answer, as they land in a folder."""
+    model, requests = _model(spark, options), read_feed(spark, "scoring_requests", options.requests, "json")
+    start_answering(requests, model, options.output, options.every).awaitTermination()
 
 
 def score_orders(spark: SparkSession, options: Namespace) -> None:
@@ -99,13 +122,21 @@ def merge_logs(spark: SparkSession, options: Namespace) -> None:
     merge_log_lines(read_as(spark, "log_lines", options.lines), AuditStore(spark, options.output))
 
 
+def archive_events(spark: SparkSession, options: Namespace) -> None:
+    """Move the old events of an audit table to its archive, unless a dispute needs them."""
+    tables = Tables(spark, options.data_dir)
+    disputed_ids = disputed_request_ids(tables.disputes, tables.calls)
+    print(f"archived the days before {apply_retention(AuditStore(spark, options.output), disputed_ids, options.days)}")
+
+
 def roll_out(spark: SparkSession, options: Namespace) -> DataFrame:
     """Try a candidate model on a tenth of the request stream, then publish it or drop it."""
     serving_path = resolve_model_path(options.model_path)
     stable, canary = load_model(spark, serving_path), load_model(spark, options.candidate_path)
-    requests = read_feed(spark, "scoring_requests", options.requests)
-    start_rollout(requests, stable, canary, serving_path, options.output, every=options.every).awaitTermination()
-    return decision_table(spark, options.output).read().orderBy("batch_no", ascending=False).limit(1)
+    requests = read_feed(spark, "scoring_requests", options.requests, options.format)
+    times = read_feed(spark, "request_handling", options.handler_times) if options.handler_times else None
+    start_rollout(requests, times, stable, canary, serving_path, options.output, every=options.every).awaitTermination()
+    return decision_table(spark, options.output).read().drop("counts").orderBy("batch_no", ascending=False).limit(1)
 
 
 _WATCHES = {
@@ -154,7 +185,10 @@ _OPTIONS = {
     "--candidate-path": {"required": True, "help": "folder of the model to try"},
     "--rows": {"type": int, "default": 5000, "help": "how many orders to invent (default: %(default)s)"},
     "--every": {"help": "time between batches, such as '1 minute' (default: work off what has landed and stop)"},
-    "--max-delay": {"help": "how late a request can be, such as '7 days' (default: no bound)"},
+    "--handler-times": {"help": "folder in which both arms' handler times land (default: latency isn't watched)"},
+    "--to": {"required": True, "help": "version or name of the model to serve"},
+    "--revision": {"required": True, "help": "name of the revision to serve"},
+    "--days": {"type": int, "default": RETENTION_DAYS, "help": "how many days stay whole (default: %(default)s)"},
     "--data-dir": {"required": True, "help": "folder of the standard tables"},
     "--sort-by": {"action": "append", "metavar": "COLUMN", "help": "column to sort the result by; can be repeated"},
     "--save-to": {"help": "new folder for the result as Parquet (default: show its first rows)"},
@@ -164,14 +198,18 @@ _COMMANDS = {
     train: "--orders --model-path --version",
     train_synthetic: "--rows --model-path --version",
     retrain: "--orders --model-path --challenger-path --new-version",
-    roll_back: "--model-path",
+    roll_back: "--to --model-path",
+    serve: "--revision --data-dir --model-path",
+    gate: "--data-dir --output",
     score: "--requests --format --output --model-path --registry",
-    score_stream: "--requests --output --model-path --registry --every --max-delay",
+    score_stream: "--requests --format --output --model-path --registry --every",
+    answer_stream: "--requests --output --model-path --registry --every",
     score_orders: "--orders --output --model-path --registry",
     status: "--output --model-path --registry",
     load_requests: "--requests --output",
     merge_logs: "--lines --output",
-    roll_out: "--requests --output --model-path --candidate-path --every",
+    archive_events: "--data-dir --output --days",
+    roll_out: "--requests --format --handler-times --output --model-path --candidate-path --every",
     watch: "subject --inbox --output --every --model-path --registry",
     run: "--data-dir --sort-by --save-to",
 }
@@ -199,7 +237,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 0
     try:
         result = options.action(spark or build_session(), options)
-    except (ModelNotFoundError, MissingFeaturesError, SingleLabelError) as error:
+    except (ModelNotFoundError, BrokenModelError, MissingFeaturesError, SingleLabelError) as error:
         print(f"latewatch: {error}", file=sys.stderr)
         return 1
     if result is not None:

@@ -7,7 +7,7 @@ speed, in the vocabulary of `plans/terms.sql`. The tests hold every job to its s
 from pathlib import Path
 
 # These statements have null where their job makes up a request id.
-WITH_GENERATED_IDS = ("score_requests", "score_requests_stream")
+WITH_GENERATED_IDS = ("score_requests", "score_requests_stream", "answer_request_files_stream")
 
 _PACKAGE = Path(__file__).parent
 _TERMS = _PACKAGE / "plans" / "terms.sql"

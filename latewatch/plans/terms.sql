@@ -119,6 +119,22 @@ request_scores AS NOT MATERIALIZED (SELECT * FROM valid_requests JOIN scores ON
 current_order_scores AS (SELECT * FROM order_scores WHERE artifact_path = 'model/current'),
 current_request_scores AS (SELECT * FROM request_scores WHERE artifact_path = 'model/current'),
 
+-- Releases, in the form of `models` and `trees`.
+releases AS (
+    SELECT * REPLACE (make_timestamp(epoch_us(released_at)) AS released_at),
+           coalesce(metadata.version, 'unknown') AS model_version, coalesce(metadata.features, standard) AS feature_list
+    FROM model_releases, (SELECT list(name ORDER BY place) AS standard FROM features)
+),
+release_trees AS (
+    SELECT released_at, n.tree_no, list(n.threshold ORDER BY n.node_no) AS thresholds,
+           list(list_position(standard, feature_list[n.feature_no + 1]) ORDER BY n.node_no) AS places,
+           list(if(n.feature_no < 0, n.node_no, n.left_no) + 1 ORDER BY n.node_no) AS lefts,
+           list(if(n.feature_no < 0, n.node_no, n.right_no) + 1 ORDER BY n.node_no) AS rights,
+           list(n.node_value ORDER BY n.node_no) AS node_values
+    FROM (SELECT released_at, standard, feature_list, unnest(nodes) AS n FROM releases)
+    GROUP BY ALL
+),
+
 -- The online service.
 calls AS (SELECT DISTINCT * REPLACE (make_timestamp(epoch_us(started_at)) AS started_at) FROM gateway_calls),
 all_events AS (SELECT DISTINCT * REPLACE (make_timestamp(epoch_us(logged_at)) AS logged_at) FROM audit_events),

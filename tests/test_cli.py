@@ -4,12 +4,12 @@ import pytest
 
 from latewatch.catalog import all_jobs
 from latewatch.cli import main
-from latewatch.sources.model_store import save_model
+from latewatch.sources.model_store import load_model, save_model
 from latewatch.sources.outputs import ScoringOutputs
 from latewatch.sources.request_files import write_request_files
 from latewatch.sources.tables import table_path
 from latewatch.streaming.risk_flips import read_alerts
-from tests.support import CALM_ORDER, RISKY_ORDER, request, table_of
+from tests.support import CALM_ORDER, RISKY_ORDER, request, stump, table_of, write_tables
 
 
 @pytest.fixture
@@ -32,7 +32,7 @@ def test_train_score_and_report(spark, latewatch, tmp_path, monkeypatch, capsys)
     assert all(word in printed for word in ("auc", "healthy", "development"))
 
 
-@pytest.mark.parametrize("command", ["score", "score-stream"])
+@pytest.mark.parametrize("command", ["score", "score-stream", "answer-stream"])
 def test_scoring_does_not_start_without_its_model(latewatch, small_dir, tmp_path, capsys, command):
     arguments = ["--requests", table_path(small_dir, "scoring_requests"), "--model-path", tmp_path / "absent"]
     assert latewatch(command, *arguments, "--output", tmp_path / "out") == 1
@@ -47,6 +47,29 @@ def test_any_job_of_the_catalog_can_be_listed_and_run(spark, latewatch, small_di
     assert spark.read.parquet(f"{tmp_path}/status").first().status == "healthy"
 
 
+def test_request_files_can_be_streamed_with_a_model_that_was_rolled_back_to(spark, latewatch, tmp_path, monkeypatch):
+    monkeypatch.setenv("MODEL_PATH", f"{tmp_path}/model")
+    for version in "123":
+        save_model(spark, stump(-1.0, 1.0, version), f"{tmp_path}/model")
+    assert [latewatch("roll-back", "--to", version) for version in "229"] == [0, 0, 1]
+    assert load_model(spark, f"{tmp_path}/model").version == "2"
+
+    write_request_files(table_of(spark, "scoring_requests", [request(1), request(2, {})]), f"{tmp_path}/in")
+    assert latewatch("score-stream", "--requests", tmp_path / "in", "--format", "json", "--output", tmp_path / "out") == 0
+    outcomes = ScoringOutputs(spark, f"{tmp_path}/out").outcomes().select("intake_id", "model_version")
+    assert sorted(outcomes.collect()) == [(1, "2"), (2, None)]
+
+
+def test_a_revision_is_served_by_name_or_refused_with_its_reason(latewatch, small_dir, tmp_path, capsys):
+    revisions = [{"revision": "good"}, {"revision": "lost", "artifact_path": "model/nowhere"}]
+    data_dir = write_tables(small_dir, tmp_path, service_revisions=revisions)
+    arguments = ["--data-dir", data_dir, "--model-path", tmp_path / "model"]
+    assert [latewatch("serve", "--revision", name, *arguments) for name in ("good", "good", "lost")] == [0, 0, 1]
+    printed = capsys.readouterr()
+    assert printed.out.splitlines() == ["good: published", "good: unchanged"]
+    assert "model/nowhere" in printed.err
+
+
 def test_the_stream_commands_work_off_their_inbox(spark, latewatch, models, tmp_path, monkeypatch, capsys):
     requests = [request(1, CALM_ORDER, order_id=9), request(2, RISKY_ORDER, order_id=9)]
     inbox, current, candidate = (f"{tmp_path}/{name}" for name in ("scoring_requests", "current", "candidate"))

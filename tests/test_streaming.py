@@ -1,44 +1,34 @@
 """The streams, batch by batch: late rows, copies, restarts and replayed batches."""
 
-from dataclasses import replace
+import json
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from latewatch.sources.keyed_table import KeyedTable
-from latewatch.sources.model_store import load_model, save_model
 from latewatch.sources.outputs import ScoringOutputs
+from latewatch.streaming import replay
+from latewatch.streaming.answers import start_answering
 from latewatch.streaming.monitors import rejection_table, start_rejection_monitor, start_status_monitor, status_table
 from latewatch.streaming.risk_flips import read_alerts, start_risk_flip_alerts
-from latewatch.streaming.rollout import PROMOTED, ROLLED_BACK, WATCHING, RolloutPolicy, decision_table, start_rollout
 from latewatch.streaming.runtime import STATE_SETTINGS, first_deliveries, read_feed, start_job
 from latewatch.streaming.scoring import start_scoring
 from latewatch.streaming.unaudited_calls import read_unaudited_calls, start_unaudited_call_list
-from tests.support import CALM_ORDER, NOON, RISKY_ORDER, request, table_of
+from tests.support import (
+    CALM_ORDER,
+    FAULTY_MODEL,
+    NOON,
+    RISKY_ORDER,
+    Feed,
+    assert_matches_definition,
+    crash_after,
+    request,
+)
 
 DAY = 86_400
 
 
-class Feed:
-    def __init__(self, spark, folder, table):
-        self.spark, self.table, self.folder = spark, table, folder / table
-        self.folder.mkdir()
-        self.stream = read_feed(spark, table, str(self.folder))
-
-    def send(self, *records):
-        table_of(self.spark, self.table, records).write.parquet(str(self.folder), mode="append")
-
-
-def crash_after(patch, owner, method):
-    original = getattr(owner, method)
-
-    def work_then_crash(*arguments):
-        original(*arguments)
-        raise RuntimeError("crashed before the commit")
-
-    patch.setattr(owner, method, work_then_crash)
-
-
 def test_scoring_loses_and_repeats_nothing_after_a_crash(spark, models, tmp_path, monkeypatch):
     feed, folder = Feed(spark, tmp_path, "scoring_requests"), f"{tmp_path}/job"
     feed.send(request(1), request(2, {}))
@@ -58,19 +48,39 @@ def test_scoring_loses_and_repeats_nothing_after_a_crash(spark, models, tmp_path
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
-def test_a_bound_on_lateness_lets_the_stream_forget_ids(spark, models, tmp_path):
-    feed, folder = Feed(spark, tmp_path, "scoring_requests"), f"{tmp_path}/job"
-    feed.send(request(1), request(2), request(2), request(3, seconds=10 * DAY))
-    query = start_scoring(feed.stream, models[0], folder, max_delay="1 day")
-    query.awaitTermination()
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
-    assert ScoringOutputs(spark, folder).predictions.read().count() == 3
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
+    feed, sizes = Feed(spark, tmp_path, "scoring_requests"), []
+    for intake_id in range(3):
+        feed.send(request(intake_id))
+    bounded = read_feed(spark, "scoring_requests", str(feed.folder), batch_bytes=1)
+    start_job(bounded, lambda batch, _: sizes.append(batch.count()), f"{tmp_path}/job").awaitTermination()
+    assert sizes == [1, 1, 1]
+
+
+def test_request_files_get_one_json_answer_each_even_after_a_crash(spark, tmp_path, monkeypatch):
+    feed, folder = Feed(spark, tmp_path, "scoring_requests", "json"), f"{tmp_path}/job"
+    records = [request(1, request_id=""), request(2, RISKY_ORDER), request(3, {**CALM_ORDER, "order_qty": 0, "x": 1})]
+    feed.send(*records)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="crashed before the commit"):
+        crash_after(patch, ScoringOutputs, "write_audit_log")
+        start_answering(feed.stream, FAULTY_MODEL, folder).awaitTermination()
+    feed.send(*records, request(4, payload=None))
+    start_answering(feed.stream, FAULTY_MODEL, folder).awaitTermination()
+
+    lines = (line for file in tmp_path.glob("job/answers/*/*/*.json") for line in file.read_text().splitlines())
+    served, failed, rejected, unreadable = sorted(map(json.loads, lines), key=lambda answer: answer["intake_id"])
+    assert (served["http_status"], served["request_id"], served["delay_risk"]) == (200, "", 0)
+    assert (failed["http_status"], failed.keys()) == (500, {"intake_id", "request_id", "http_status", "broken_rules"})
+    assert (rejected["http_status"], [error["field"] for error in rejected["detail"]]) == (422, ["order_qty", "x"])
+    assert [error["type"] for error in unreadable["detail"]] == ["json_invalid"]
+    (logged,) = ScoringOutputs(spark, folder).audit_lines().collect()
+    assert logged.intake_id == 1 and "latency_ms" not in logged.log_line
 
 
 def test_a_flood_of_copies_is_thinned_before_it_reaches_one_task(spark, tmp_path):
     feed, counts = Feed(spark, tmp_path, "scoring_requests"), []
     feed.send(*[request(1)] * 50_000, request(2))
-    new_requests = first_deliveries(feed.stream, "intake_id", "received_at")
+    new_requests = first_deliveries(feed.stream, "intake_id")
     query = start_job(new_requests, lambda batch, _: counts.append(batch.count()), f"{tmp_path}/job")
     query.awaitTermination()
     assert counts == [2]
@@ -144,45 +154,49 @@ def test_a_call_is_listed_until_its_event_comes_whichever_is_first(spark, tmp_pa
     assert listed() == [3]
 
 
-@pytest.mark.parametrize(("margin_shift", "state", "final_percent"), [(0.0, PROMOTED, 100), (6.0, ROLLED_BACK, 0)])
-def test_a_rollout_promotes_a_sound_canary_and_drops_a_shifted_one(
-    spark, models, tmp_path, margin_shift, state, final_percent
-):
-    feed, folder, serving_path = Feed(spark, tmp_path, "scoring_requests"), f"{tmp_path}/job", f"{tmp_path}/model"
-    stable = models[0]
-    canary = replace(stable, base_margin=stable.base_margin + margin_shift).with_metadata(version="next")
-    save_model(spark, stable, serving_path)
-    for ids in (range(4_000), range(4_000, 4_100)):
-        feed.send(*(request(i, RISKY_ORDER if i % 2 else CALM_ORDER) for i in ids))
-        start_rollout(feed.stream, stable, canary, serving_path, folder).awaitTermination()
-
-    winner = canary if state == PROMOTED else stable
-    decisions = sorted(decision_table(spark, folder).read().collect())
-    assert [(row.canary_percent, row.state) for row in decisions] == [(10, state), (final_percent, state)]
-    assert load_model(spark, serving_path) == winner
-    afterwards = ScoringOutputs(spark, folder).predictions.read().where("intake_id >= 4000")
-    assert [row.model_version for row in afterwards.collect()] == [winner.version] * 100
-
-
-@pytest.mark.parametrize(
-    ("change", "state"),
-    [
-        ({}, PROMOTED),
-        ({"n_canary": 10, "canary_error_rate": 1.0}, WATCHING),
-        ({"n_canary": 100}, WATCHING),
-        ({"canary_error_rate": 0.13}, WATCHING),
-        ({"canary_error_rate": 0.3}, ROLLED_BACK),
-        ({"canary_latency_ms": 50.0}, ROLLED_BACK),
-        ({"stability_index": 0.4}, ROLLED_BACK),
-    ],
-)
-def test_the_rollout_policy_waits_while_chance_explains_the_evidence(change, state):
-    evidence = {
-        "n_stable": 9_000,
-        "n_canary": 1_000,
-        "stable_error_rate": 0.1,
-        "canary_error_rate": 0.1,
-        "canary_latency_ms": 0.01,
-        "stability_index": 0.01,
-    }
-    assert RolloutPolicy().decide({**evidence, **change})[0] == state
+@pytest.fixture
+def table_reads(monkeypatch):
+    """The files and the rows of every read of a `KeyedTable` from now on."""
+    reads, read = [], KeyedTable.read
+
+    def counted_read(*arguments, **named):
+        rows = read(*arguments, **named)
+        reads.append((len(rows.inputFiles()), rows.count()))
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read", counted_read)
+    return reads
+
+
+def test_requests_in_order_read_no_history_and_a_late_one_only_its_bucket(spark, models, tmp_path, table_reads):
+    feed, folder = Feed(spark, tmp_path, "scoring_requests"), f"{tmp_path}/job"
+    for day, features in enumerate([CALM_ORDER, RISKY_ORDER, RISKY_ORDER]):
+        feed.send(*(request(100 * day + i, features, day * DAY, order_id=i) for i in range(40)))
+        start_risk_flip_alerts(feed.stream, models[0], folder, n_buckets=8).awaitTermination()
+    assert table_reads == []
+
+    feed.send(request(999, CALM_ORDER, DAY + 1, order_id=7))
+    start_risk_flip_alerts(feed.stream, models[0], folder, n_buckets=8).awaitTermination()
+    ((n_files, n_rows),) = table_reads
+    assert n_files == 3 and n_rows < 40
+    assert sorted(row.intake_id for row in read_alerts(spark, folder).collect()) == [*range(100, 140), 207, 999]
+
+
+def test_a_batch_of_calls_reads_no_more_after_earlier_days(spark, tmp_path, table_reads):
+    calls, events = Feed(spark, tmp_path, "gateway_calls"), Feed(spark, tmp_path, "audit_events")
+    for day in range(3):
+        served = {"revision": "r", "endpoint": "/predict", "http_status": 200, "started_at": NOON + timedelta(days=day)}
+        calls.send(*({**served, "call_id": 10 * day + i, "request_id": str(i)} for i in range(2)))
+        events.send({"request_id": "0", "revision": "r", "input_schema": "PredictRequest", "logged_at": served["started_at"]})
+        start_unaudited_call_list(calls.stream, events.stream, f"{tmp_path}/job").awaitTermination()
+    assert table_reads == [(0, 0), (1, 1)] * 3
+    assert sorted(row.call_id for row in read_unaudited_calls(spark, f"{tmp_path}/job").collect()) == [1, 11, 21]
+
+
+@pytest.mark.parametrize("name", ["risk_flip_stream", "unaudited_calls_stream"])
+def test_the_order_of_arrival_does_not_change_the_result(spark, awkward_dir, monkeypatch, name):
+    def at_random(rows, table):
+        return F.floor(F.rand(seed=1) * replay.N_DELIVERIES)
+
+    monkeypatch.setattr(replay, "delivery_by_time", at_random)
+    assert_matches_definition(spark, awkward_dir, name)
