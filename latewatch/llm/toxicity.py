@@ -26,12 +26,15 @@ from latewatch.llm.tasks import with_results
 from latewatch.llm.text import SpanHasher, TextBlock
 from latewatch.sources.scratch import working_table
 
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = range(3, 9)
 
-_L1_PENALTY = 0.5
+_L1_PENALTY = 0.2
 _LENGTH_PENALTY = 1.0
 _TYPICAL_WORDS = 300
 
+# No step of the solver moves a margin by more than this, or Newton's method could overshoot.
+_LONGEST_STRIDE = 1.5
+
 
 def cue_occurrences(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text and the hash of every occurrence of a cue, and each text's length as a feature."""
@@ -81,7 +84,8 @@ class _SparseRegression:
     def _newton_step(self, rows: np.ndarray | slice, values: np.ndarray, pull: float, low: float, high: float) -> float:
         chances = sigmoid(self.margins[rows])
         slope, curvature = values @ (chances - self.labels[rows]) + pull, (values * values) @ (chances * (1 - chances))
-        step = min(max(-slope / (curvature + 0.1), low, -1.0), high, 1.0)
+        longest = _LONGEST_STRIDE / values.max(initial=1.0)
+        step = min(max(-slope / (curvature + 0.1), low, -longest), high, longest)
         self.margins[rows] += step * values
         return step
 
@@ -121,7 +125,7 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 12_000,
-    cues_per_round: int = 200,
+    cues_per_round: int = 120,
     n_rounds: int = 3,
     column: str = "text",
     seed: int = DEFAULT_SEED,
