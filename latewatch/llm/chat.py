@@ -36,6 +36,7 @@ from latewatch.sources.scratch import materialize
 _RENDERED = """struct<
     text string, roles array<string>, answer_spans array<struct<start bigint, end bigint>>,
     n_turns int, n_merged int, n_relabelled int, n_inserted int, repair_cost double>"""
+_MATRIX = "array<array<double>>"
 
 # The `exit` of a conversation's last part, which ends in whatever state is cheapest to close.
 _CLOSE = -1
@@ -138,18 +139,22 @@ def _per_part(make_function: Callable[[], Callable], result_type: str, *inputs:
     return apply_to_parts(F.struct(*inputs))
 
 
+def _chained(transfers: Sequence[np.ndarray]) -> list[list[float]]:
+    return chain(np.asarray(transfers)).tolist()
+
+
 def _with_borders(pieces: DataFrame, repairer: _Repairer, fan_in: int) -> DataFrame:
     """The `entry` and `exit` state of each `conversation` and `part`, from the parts' `transfer` matrices."""
     if pieces.where(F.col("part") > 0).isEmpty():
         return pieces.select("conversation", "part", F.lit(START).alias("entry"), F.lit(_CLOSE).alias("exit"))
     in_order = F.sort_array(F.collect_list(F.struct("part", "transfer")))["transfer"].alias("transfers")
     groups = pieces.groupBy("conversation", F.expr(f"part div {fan_in:d}").alias("group")).agg(in_order)
-    chained = _per_part(lambda: lambda transfers: chain(np.array(transfers)).tolist(), "array<array<double>>", "transfers")
+    chained = _per_part(lambda: _chained, _MATRIX, "transfers")
     groups = materialize(groups.withColumnRenamed("group", "part").withColumn("transfer", chained))
 
     bordered = groups.join(_with_borders(groups, repairer, fan_in), ["conversation", "part"])
-    bordered = bordered.withColumn("states", _per_part(lambda: repairer.states, "array<int>", "transfers", "entry", "exit"))
-    states = F.col("states")
+    cheapest = _per_part(lambda: repairer.states, "array<int>", "transfers", "entry", "exit")
+    bordered, states = bordered.withColumn("states", cheapest), F.col("states")
 
     def borders(_: Column, place: Column) -> Column:
         exit = F.when(place == F.size("transfers") - 1, F.col("exit")).otherwise(states[place + 1])
@@ -160,12 +165,12 @@ def _with_borders(pieces: DataFrame, repairer: _Repairer, fan_in: int) -> DataFr
 
 def _parts_of_long(turns: DataFrame, repairer: _Repairer, part_turns: int) -> DataFrame:
     def transfer(names: Sequence[str | None]) -> list[list[float]]:
-        return chain(repairer.automaton.steps[list(map(role_number, names))]).tolist()
+        return _chained(repairer.automaton.steps[list(map(role_number, names))])
 
     ranked = running(turns.distinct(), ["conversation"], ["turn"], {"turns": F.lit(1)})
     parts = ranked.groupBy("conversation", F.expr(f"turns_before div {part_turns:d}").alias("part"))
     parts = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    parts = materialize(parts.withColumn("transfer", _per_part(lambda: transfer, "array<array<double>>", "turns.role")))
+    parts = materialize(parts.withColumn("transfer", _per_part(lambda: transfer, _MATRIX, "turns.role")))
     return parts.drop("transfer").join(_with_borders(parts, repairer, part_turns), ["conversation", "part"])
 
 
@@ -192,6 +197,7 @@ def format_conversations(
     parts = parts.agg(F.sort_array(F.collect_set("turn")).alias("turns"))
     parts = parts.withColumns({"part": F.lit(0).cast("bigint"), "entry": F.lit(START), "exit": F.lit(_CLOSE)})
     if not long_ones.isEmpty():
-        parts = parts.unionByName(_parts_of_long(among_long(turns, ["conversation"], "left_semi"), repairer, part_turns))
+        of_long = among_long(turns, ["conversation"], "left_semi")
+        parts = parts.unionByName(_parts_of_long(of_long, repairer, part_turns))
     rendered = parts.withColumn("rendered", _per_part(repairer.part_renderer, _RENDERED, "turns", "entry", "exit"))
     return rendered.select("conversation.conv_id", "part", "rendered.*")

@@ -1,12 +1,28 @@
 """Connected components of a graph that no single machine could hold."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.llm.joins import lookup_in
 from latewatch.sources.scratch import materialize
 
 
+def _downwards(one: Column | str, other: Column | str) -> list[Column]:
+    """A link as an edge from its greater end, the `node`, to its lesser end, a possible `root`."""
+    return [F.greatest(one, other).alias("node"), F.least(one, other).alias("root")]
+
+
+def _moved_to_parents(edges: DataFrame) -> DataFrame:
+    """One round. A node's edge to its parent goes on to the grandparent, and any other edge joins the two parents."""
+    with_parent = lookup_in(materialize(edges.groupBy(F.col("node").alias("child")).agg(F.min("root").alias("parent"))))
+    joined = with_parent(edges.withColumn("child", F.col("node")), ["child"]).withColumnRenamed("parent", "own_parent")
+    joined = with_parent(joined.withColumn("child", F.col("root")), ["child"], "left")
+    one = F.when(F.col("own_parent") == F.col("root"), F.col("node")).otherwise(F.col("own_parent"))
+    other = F.coalesce("parent", "root")
+    has_moved = (one != F.col("node")) | (other != F.col("root"))
+    return joined.groupBy(*_downwards(one, other)).agg(F.bool_or(has_moved).alias("has_moved"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and its component's least node, `root`, for every node of `links` (`one`, `other`) that isn't a root.
 
@@ -14,16 +30,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     of its ends (Liu and Tarjan, 2019). The links never grow in number, long chains shrink by half, and the
     process ends when all links point from a node to its root. Each round is stored in the shared folder.
     """
-    ordered = links.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
-    edges = materialize(ordered.where(F.col("node") != F.col("root")))
+    is_edge = F.col("node") != F.col("root")
+    edges = materialize(links.select(*_downwards("one", "other")).where(is_edge))
     while True:
-        look_up = lookup_in(materialize(edges.groupBy(F.col("node").alias("child")).agg(F.min("root").alias("parent"))))
-        with_upper = look_up(edges.withColumn("child", F.col("node")), ["child"]).withColumnRenamed("parent", "upper")
-        with_both = look_up(with_upper.withColumn("child", F.col("root")), ["child"], "left")
-        one = F.when(F.col("upper") == F.col("root"), F.col("node")).otherwise(F.col("upper"))
-        other = F.coalesce("parent", "root")
-        moved = with_both.where(one != other).groupBy(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-        moved = materialize(moved.agg(F.bool_and((one != F.col("node")) | (other != F.col("root"))).alias("is_new")))
-        edges = moved.drop("is_new")
-        if moved.where("is_new").isEmpty():
+        moved = materialize(_moved_to_parents(edges))
+        edges = moved.where(is_edge).drop("has_moved")
+        if not moved.agg(F.bool_or("has_moved")).first()[0]:
             return edges

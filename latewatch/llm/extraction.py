@@ -45,6 +45,10 @@ def block_labels(page: Page, main_text: str) -> list[bool]:
     return [bool(lines and block.text == lines[-1] and lines.pop()) for block in page.blocks]
 
 
+def _names_of_pages(sources: Sequence[str]) -> list[list[list[str]]]:
+    return [[page_names(Page(source)) for source in sources]]
+
+
 def encode_examples(encoder: BlockEncoder, sources: Sequence[str], main_texts: Sequence[str]) -> list[bytes]:
     """For each page, its encoded blocks with each one's label as a last byte."""
     pages = [Page(source) for source in sources]
@@ -71,7 +75,7 @@ def train_network(examples: Sequence[bytes], n_steps: int, seed: int) -> Bidirec
 
 
 def fit_block_labeller(
-    labelled: DataFrame, max_pages: int = 4_000, max_blocks: int = 300, n_steps: int = 600, seed: int = DEFAULT_SEED
+    labelled: DataFrame, max_pages: int = 6_000, max_blocks: int = 300, n_steps: int = 800, seed: int = DEFAULT_SEED
 ) -> BlockLabeller:
     """Fit on pages with a `page_id`, their `html` and their main `text`, one block to a line.
 
@@ -81,7 +85,7 @@ def fit_block_labeller(
     pages = labelled.join(F.broadcast(chosen), "page_id").groupBy("page_id")
     pages = materialize(pages.agg(F.max(F.struct("html", "text")).alias("page")).select("page.*"))
 
-    named = with_results(pages, lambda sources: [[page_names(Page(one)) for one in sources]], "names array<string>", "html")
+    named = with_results(pages, _names_of_pages, "names array<string>", "html")
     counts = named.select(F.explode("names").alias("name")).groupBy("name").count().where(F.col("count") > 3)
     encoder = BlockEncoder([row.name for row in counts.orderBy(F.desc("count"), "name").take(N_NAMES)])
 

@@ -79,7 +79,8 @@ def likeness(first: Column, second: Column) -> Column:
 
     def dice(pair: Column) -> Column:
         squares = inner_product(pair[0], pair[0]) + inner_product(pair[1], pair[1])
-        return F.greatest(F.coalesce(F.try_divide(2 * inner_product(pair[0], pair[1]), squares), F.lit(1.0)), F.lit(0.0))
+        estimate = F.try_divide(2 * inner_product(pair[0], pair[1]), squares)
+        return F.greatest(F.coalesce(estimate, F.lit(1.0)), F.lit(0.0))
 
     return let(F.array(first, second), dice)
 

@@ -5,11 +5,12 @@ import re
 from collections import Counter
 from typing import NamedTuple
 
-# HTML elements by how they affect text: within a line, without content, and with content that is never shown as text.
+# HTML elements that stand within a line, that are meant to hold text, that have no content, and that never show theirs.
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small span strike strong "
     "sub sup svg time tt u var wbr".split()
 )
+TEXT_HOLDERS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre option".split())
 VOID = frozenset("area base br col embed hr input link meta param source track".split())
 UNSEEN = "script|style|title|textarea|template|noscript|iframe|svg"
 
@@ -66,15 +67,25 @@ class Page:
             if tag == "a":
                 in_link = not is_end
             elif tag and tag not in INLINE:
-                self._end_block()
-                self._close(tag) if is_end else self._open(tag, attributes)
+                self._end_block(ends_element=bool(is_end))
+                if is_end:
+                    self._close(tag)
+                else:
+                    self._open(tag, attributes)
         self._pieces.append(source[position:])
-        self._end_block()
+        self._end_block(ends_element=True)
 
-    def _end_block(self) -> None:
+    def _add_element(self, tag: str, attributes: str = "") -> Element:
+        self.elements.append(Element(len(self.elements), tag, attributes, self._current))
+        return self.elements[-1]
+
+    def _end_block(self, ends_element: bool) -> None:
+        """Text that shares a container with line breaks or other blocks gets an element of its own, as in a browser."""
         if self._pieces:
             if text := " ".join("".join(map(html.unescape, self._pieces)).split()):
-                self.blocks.append(Block(text, self._current, self._n_linked, self._shared_depth))
+                is_alone = ends_element and self._current is self.elements[-1]
+                holder = self._current if is_alone or self._current.tag in TEXT_HOLDERS else self._add_element("text")
+                self.blocks.append(Block(text, holder, self._n_linked, self._shared_depth))
                 self._shared_depth = self._current.depth
             self._pieces, self._n_linked = [], 0
 
@@ -82,8 +93,7 @@ class Page:
         if tag not in VOID:
             while self._current.tag in IMPLIED_ENDS.get(tag, _CLOSED_BY_ANY_BLOCK):
                 self._close(self._current.tag)
-            self._current = Element(len(self.elements), tag, attributes, self._current)
-            self.elements.append(self._current)
+            self._current = self._add_element(tag, attributes)
             self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:

@@ -17,7 +17,7 @@ def weighted_shingles(texts: Sequence[str], shingle_words: int) -> tuple[np.ndar
 
 
 def occurrences(texts: Sequence[str], shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text and a hash of the first, second, ... occurrence of each shingle. As sets, these have the same Jaccard."""
+    """The text and a hash of each shingle's first, second, ... occurrence. Their plain Jaccard is the weighted one."""
     owners, hashes, counts = weighted_shingles(texts, shingle_words)
     shingle_no, repetition = unroll(counts)
     return owners[shingle_no], hash_pairs(hashes[shingle_no], repetition)
@@ -31,7 +31,9 @@ def paired_similarities(firsts: Sequence[str], seconds: Sequence[str], shingle_w
     return shared / np.maximum(either, 1)
 
 
-def cross_similarities(owners: np.ndarray, elements: np.ndarray, is_row: np.ndarray, is_column: np.ndarray) -> np.ndarray:
+def cross_similarities(
+    owners: np.ndarray, elements: np.ndarray, is_row: np.ndarray, is_column: np.ndarray
+) -> np.ndarray:
     """The matrix of similarities between two selections of some texts, from their `occurrences`.
 
     Intersections are products of incidence matrices, over just the elements that two texts share.

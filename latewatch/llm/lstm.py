@@ -67,10 +67,9 @@ class BidirectionalLstm:
         for earlier, step in reversed(list(zip([None, *steps], steps))):
             take, keep, show, content = self._split(gates[:, step])
             total = by_cell[:, step] + by_hidden[:, step] * show * (1 - squashed[:, step] ** 2)
-            by_gate[:, step] *= np.concatenate(
-                [total * (2 * content - 1), total * old_cells[:, step], by_hidden[:, step] * squashed[:, step], 2 * total * take],
-                axis=2,
-            )
+            by_take, by_keep = total * (2 * content - 1), total * old_cells[:, step]
+            by_show, by_content = by_hidden[:, step] * squashed[:, step], 2 * total * take
+            by_gate[:, step] *= np.concatenate([by_take, by_keep, by_show, by_content], axis=2)
             if earlier:
                 going_on = slice(earlier.start, earlier.start + step.stop - step.start)
                 by_cell[:, going_on] = total * keep

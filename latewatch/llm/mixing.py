@@ -113,8 +113,8 @@ class MixPlan:
 
     def allocations(self) -> DataFrame:
         """Per document, its number of `copies` and the size `taken` with them, beside its source's size and target."""
-        taken = (F.col("copies") * F.col("size")).alias("taken")
-        return self._with_copies(self.sizes).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+        planned, taken = self._with_copies(self.sizes), (F.col("copies") * F.col("size")).alias("taken")
+        return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
     def mix(self, docs: DataFrame, size: Column | None = None) -> DataFrame:
         """The planned documents, each once per copy, with `epoch` counting from 1. `size` is the plan's measure."""

@@ -52,7 +52,7 @@ class Likeness:
 
 
 def _digest(text: Column) -> Column:
-    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
 def _collisions(originals: DataFrame) -> DataFrame:
@@ -69,7 +69,8 @@ def _followers(collisions: DataFrame) -> DataFrame:
     )
     ranked = standings.select(F.explode("buckets").alias("bucket"), "standing", "size", "doc_id")
     leaders = ranked.groupBy("bucket").agg(F.min(F.struct("standing", "size", "doc_id"))["doc_id"].alias("leader"))
-    return working_table(lookup_in(materialize(leaders))(collisions, ["bucket"]).where(F.col("doc_id") != F.col("leader")))
+    led = lookup_in(materialize(leaders))(collisions, ["bucket"])
+    return working_table(led.where(F.col("doc_id") != F.col("leader")).drop("n_members"))
 
 
 def _links_to_leaders(followers: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:

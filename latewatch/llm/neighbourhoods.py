@@ -64,7 +64,7 @@ def _hopeless(crowded: DataFrame, shingle_words: int, threshold: float) -> DataF
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """Each member once for every tile that it is in. The anchor's blocks have negative numbers and meet only the others."""
+    """Each member once per tile that it is in. The anchor's blocks have negative numbers, and meet only the others."""
     spread = F.xxhash64("doc_id")
     block = F.when(_is_anchored(), -1 - F.pmod(spread, "n_anchor_blocks")).otherwise(F.pmod(spread, "n_other_blocks"))
     partners = F.sequence(F.when(_is_anchored(), 0).otherwise(-F.col("n_anchor_blocks")), F.col("n_other_blocks") - 1)

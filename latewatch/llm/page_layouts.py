@@ -52,171 +52,231 @@ PART_PHRASES = {
     "footer": ("© 2024 All rights reserved.", "Terms of use · Privacy policy"),
 }
 
+# Ways to write a paragraph without its own tag, and to lay out a page as a table.
+PARAGRAPH_FRAMES = ["<div>{}</div>", "<div>{}</div>", "{}<br><br>", "<div><p>{}</p></div>"]
+TABLE_FRAMES = ["<table><tr><td>{top}<tr>{columns}<tr>{cell}</table>", "{top}<table><tr>{columns}</table>{part}"]
 
-class _Composer:
-    """Writes one page. `main_lines` collects the text of the article's blocks."""
+Writer = Callable[[], str]
+
+
+class _Style:
+    """The random choices of one page, and how openly its markup names its parts."""
 
     def __init__(self, prose: Prose, rng: random.Random) -> None:
-        self._prose, self._rng, self.main_lines = prose, rng, []
-        self._tag_rate, self._class_rate = rng.choice([(1, 0), (1, 0.6), (0.5, 0.8), (0, 1), (0.2, 0.3), (0, 0), (0, 0)])
-        self._paragraph_tag = rng.choice(["p"] * 8 + ["div", "div", "br"])
+        self._prose, self.rng = prose, rng
+        self._tag_rate, self._class_rate = rng.choice([(1, 0), (1, 0.6), (0.5, 0.8), (0, 1), (0.2, 0.3), *[(0, 0)] * 3])
 
-    def _maybe(self, chance: float, write: Callable[[], str]) -> str:
-        return write() if self._rng.random() < chance else ""
+    def maybe(self, chance: float, write: Writer) -> str:
+        return write() if self.rng.random() < chance else ""
 
-    def _several(self, least: int, most: int, write: Callable[[], str]) -> str:
-        return "".join(write() for _ in range(self._rng.randint(least, most)))
+    def several(self, least: int, most: int, write: Writer) -> str:
+        return "".join(write() for _ in range(self.rng.randint(least, most)))
 
-    def _some_of(self, chances: dict[Callable[[], str], float]) -> str:
-        parts = [self._maybe(chance, write) for write, chance in chances.items()]
-        return "".join(parts if self._rng.random() < 0.6 else self._rng.sample(parts, len(parts)))
+    def one_of(self, *writers: Writer) -> str:
+        return self.rng.choice(writers)()
 
-    def _tagged(self, tags: str, content: str, name: str = "") -> str:
-        tag = self._rng.choice(tags.split())
+    def some_of(self, chances: dict[Writer, float]) -> str:
+        parts = [self.maybe(chance, write) for write, chance in chances.items()]
+        return "".join(parts if self.rng.random() < 0.6 else self.rng.sample(parts, len(parts)))
+
+    def tagged(self, tags: str, content: str, name: str = "") -> str:
+        """`content` in one of the `tags`. A span makes no block, and so stands for no element at all."""
+        tag = self.rng.choice(tags.split())
         return f'<{tag} class="{name}">{content}</{tag}>'
 
-    def _part(self, kind: str, content: str) -> str:
-        rng, (tags, names) = self._rng, PART_MARKUP[kind]
-        is_semantic = rng.random() < self._tag_rate
-        is_named = rng.random() < max(self._class_rate, 0.8 * is_semantic * (kind in ("advert", "notice", "comments")))
-        name = rng.choice(names.split()) if is_named else rng.choice(["", "".join(rng.choices("qxzjkvw", k=5))])
-        return self._tagged(tags if is_semantic else "div", content, name)
+    def part(self, kind: str, content: str, plain_tag: str = "div") -> str:
+        rng, (tags, names) = self.rng, PART_MARKUP[kind]
+        is_semantic = plain_tag == "div" and rng.random() < self._tag_rate
+        lacks_own_tag = kind in ("advert", "notice", "comments")
+        is_named = rng.random() < max(self._class_rate, 0.8 * is_semantic * lacks_own_tag)
+        name = rng.choice(names.split() if is_named else ["", "".join(rng.choices("qxzjkvw", k=8))])
+        return self.tagged(tags if is_semantic else plain_tag, content, name)
+
+    def words(self, least: int, most: int, kind: str = "") -> str:
+        if kind in PART_PHRASES and self.rng.random() < 0.3:
+            return self.rng.choice(PART_PHRASES[kind])
+        stretch = 10 if most > 20 and self.rng.random() < 0.02 else 1
+        ending = self.rng.choice(["", ".", "."]) * (most > 6)
+        return html.escape(self._prose.words(self.rng, least, stretch * most) + ending)
 
-    def _words(self, least: int, most: int, kind: str = "") -> str:
-        if kind in PART_PHRASES and self._rng.random() < 0.3:
-            return self._rng.choice(PART_PHRASES[kind])
-        return html.escape(self._prose.words(self._rng, least, most) + self._rng.choice(["", ".", "."]) * (most > 6))
+
+class _Surroundings:
+    """Writes the parts of a page that aren't its article."""
+
+    def __init__(self, style: _Style) -> None:
+        self._style = style
 
     def _link(self, most_words: int = 2) -> str:
-        return f"<a href=/>{self._words(1, most_words, 'menu')}</a> "
+        return f"<a href=/>{self._style.words(1, most_words, 'menu')}</a> "
 
     def _links(self, most_words: int = 2) -> str:
-        item = self._rng.choice(["li", "li", "li", "span", "span", "div", "p"])
-        return self._tagged("ul" if item == "li" else "span", self._several(1, 6, lambda: self._tagged(item, self._link(most_words))))
+        style, item = self._style, self._style.rng.choice(["li", "li", "li", "span", "span", "div", "p"])
+        items = style.several(1, 6, lambda: style.tagged(item, self._link(most_words)))
+        return style.tagged("ul" if item == "li" else "span", items)
+
+    def _heading(self, kind: str = "") -> str:
+        return self._style.maybe(0.6, lambda: self._style.tagged("h2 h3 h3 h4 div", self._style.words(1, 4, kind)))
 
-    def _heading(self, kind: str) -> str:
-        return self._maybe(0.6, lambda: self._tagged("h2 h3 h3 h4 div", self._words(1, 4, kind)))
+    def _blurb(self, kind: str = "", most_words: int = 40) -> str:
+        style = self._style
+        return style.tagged("p p div span span", f"{style.words(2, most_words, kind)} {style.maybe(0.3, self._link)}")
 
-    def _blurb(self, kind: str, most_words: int = 40) -> str:
-        return self._tagged("p p div span", self._words(2, most_words, kind) + " " + self._maybe(0.3, self._link))
+    def _teaser(self) -> str:
+        return self._style.tagged("div article span", self._style.tagged("h2 h3 h4 div", self._link(8)) + self._blurb())
 
-    def _menu(self) -> str:
-        return self._part("menu", self._links())
+    def _about(self) -> str:
+        return self._heading() + self._blurb(most_words=80)
 
-    def _header(self) -> str:
-        name = self._tagged("div div p span h2 h1", self._rng.choice([self._link(), self._words(1, 2)]))
-        return self._part("header", name + self._maybe(0.4, lambda: self._blurb("", 10)) + self._maybe(0.5, self._menu))
+    def menu(self) -> str:
+        return self._style.part("menu", self._links(), self._style.rng.choice(["div"] * 5 + ["span"])) + "<hr>"
 
-    def _notice(self) -> str:
-        return self._part("notice", self._blurb("notice", 60) + self._maybe(0.5, lambda: self._tagged("button", self._words(1, 2))))
+    def header(self) -> str:
+        style = self._style
+        name = style.tagged("div div p span h2 h1", style.one_of(self._link, lambda: style.words(1, 3)))
+        tagline = style.maybe(0.4, lambda: self._blurb(most_words=15))
+        return style.part("header", name + tagline + style.maybe(0.5, self.menu))
 
-    def _advert(self) -> str:
-        return self._part("advert", self._blurb("advert", 25))
+    def notice(self) -> str:
+        button = self._style.maybe(0.4, lambda: self._style.tagged("button", self._style.words(1, 2)))
+        return self._style.part("notice", self._blurb("notice", 60) + button)
 
-    def _form(self) -> str:
-        fields = self._several(1, 3, lambda: self._tagged("label button option", self._words(1, 3, "form")) + "<input>")
-        fields = self._heading("form") + self._maybe(0.6, lambda: self._blurb("form", 25)) + fields
-        return self._part("form", self._tagged("form", fields))
+    def advert(self) -> str:
+        return self._style.part("advert", self._blurb("advert", 25))
 
-    def _teaser(self) -> str:
-        return self._tagged("div article span", self._tagged("h2 h3 h4 div", self._link(8)) + self._blurb(""))
+    def form(self) -> str:
+        style = self._style
+        fields = style.several(1, 3, lambda: style.tagged("label button option", style.words(1, 3, "form")))
+        form = style.tagged("form", self._heading("form") + style.maybe(0.6, lambda: self._blurb("form")) + fields)
+        return style.rng.choice([form, style.part("form", form)])
 
-    def _related(self) -> str:
-        return self._part("related", self._heading("related") + (self._maybe(0.6, lambda: self._links(9)) or self._several(2, 4, self._teaser)))
+    def related(self) -> str:
+        entries = self._style.maybe(0.6, lambda: self._links(9)) or self._style.several(2, 4, self._teaser)
+        return self._style.part("related", self._heading("related") + entries)
 
-    def _share(self) -> str:
-        return self._part("share", self._links())
+    def share(self) -> str:
+        return self._style.part("share", self._links())
 
-    def _sidebar(self) -> str:
-        widgets = [self._related, self._advert, self._form, self._links, *[lambda: self._heading("") + self._blurb("", 70)] * 2]
-        return self._part("sidebar", self._several(1, 3, lambda: self._rng.choice(widgets)()))
+    def sidebar(self, plain_tag: str) -> str:
+        style, widgets = self._style, (self.related, self.advert, self.form, self._links, *[self._about] * 3)
+        content = style.maybe(0.2, lambda: style.words(2, 80)) or style.several(1, 3, lambda: style.one_of(*widgets))
+        return style.part("sidebar", content, plain_tag)
 
-    def _comments(self) -> str:
-        rng = self._rng
-        frame = rng.choice([self._part("comment", "{}")] * 4 + ["<li>{}</li>", "{}"])
-        author = rng.choice(["", self._tagged("div p b h4 span", "{}")])
-        remark, reply = self._tagged("p p div", "{}"), self._maybe(0.4, self._link)
+    def comments(self) -> str:
+        style, choice = self._style, self._style.rng.choice
+        frame = choice([style.part("comment", "{}")] * 4 + ["<li>{}</li>", "{}"])
+        author, remark = choice(["", style.tagged("div p b h4 span", "{} ")]), style.tagged("p p div", "{}")
+        reply, most_remarks = style.maybe(0.4, self._link), choice([1, 1, 2])
 
         def comment() -> str:
-            remarks = self._several(1, 2, lambda: remark.format(self._words(3, 90)))
-            return frame.format(author.format(self._words(1, 4, "comment")) + remarks + reply)
+            remarks = style.several(1, most_remarks, lambda: remark.format(style.words(3, 90)))
+            return frame.format(author.format(style.words(1, 4, "comment")) + remarks + reply)
+
+        thread = style.tagged("ol ul" if frame.startswith("<li") else "span span div", style.several(1, 7, comment))
+        return style.part("comments", self._heading("comments") + thread + style.maybe(0.2, self.form))
+
+    def footer(self, plain_tag: str = "div") -> str:
+        lines = self._style.several(1, 2, lambda: self._blurb("footer"))
+        return self._style.part("footer", self._style.maybe(0.4, self._links) + lines, plain_tag)
 
-        thread = self._tagged("ol ul" if frame.startswith("<li") else "span span div", self._several(1, 6, comment))
-        return self._part("comments", self._heading("comments") + thread + self._maybe(0.2, self._form))
 
-    def _footer(self) -> str:
-        return self._part("footer", self._maybe(0.4, self._links) + self._several(1, 2, lambda: self._blurb("footer", 30)))
+class _Article:
+    """Writes an article. `lines` collects the text of its blocks, so they have to be written in page order."""
 
-    def _line(self, tags: str, least: int, most: int) -> str:
-        words = self._words(least, most).split()
-        self.main_lines.append(html.unescape(" ".join(words)))
-        for place in self._rng.sample(range(len(words)), min(self._rng.choice([0, 0, 0, 1, 3, 9]), len(words) // 3)):
+    def __init__(self, style: _Style, surroundings: _Surroundings) -> None:
+        self._style, self._surroundings, self.lines = style, surroundings, []
+        self._paragraph_frame = style.rng.choice(["<p>{}</p>"] * 9 + PARAGRAPH_FRAMES)
+
+    def _text(self, most_words: int) -> str:
+        rng, words = self._style.rng, self._style.words(1, most_words).split()
+        self.lines.append(html.unescape(" ".join(words)))
+        for place in rng.sample(range(len(words)), min(rng.choice([0, 0, 0, 1, 3, 9]), len(words) // 3)):
             words[place] = f"<a href=/>{words[place]}</a>"
-        return " ".join(words) + "<br><br>" if tags == "br" else self._tagged(tags, " ".join(words))
-
-    def _paragraph(self) -> str:
-        return self._line(self._paragraph_tag, 1, self._rng.choice([8, 40, 80, 150]))
-
-    def _passage(self) -> str:
-        rarer = [
-            lambda: self._line("h2 h2 h3", 1, 8) + self._paragraph(),
-            lambda: self._line("h2 h2 h3", 1, 8) + self._paragraph(),
-            lambda: self._tagged("ul ol", self._several(2, 5, lambda: self._line("li", 1, 16))),
-            lambda: self._tagged("ul ol", self._several(2, 5, lambda: self._line("li", 1, 6))),
-            lambda: self._tagged("blockquote", self._line("p span", 4, 40)),
-            lambda: self._line("pre", 2, 30),
-            lambda: self._tagged("figure", self._line("figcaption", 2, 14)),
-            lambda: self._tagged("table", self._several(1, 3, lambda: self._tagged("tr", self._several(2, 3, lambda: self._line("td td th", 1, 4))))),
-            lambda: self._tagged("section section div", self._line("h2", 1, 8) + self._several(1, 4, self._paragraph)),
-            lambda: self._rng.choice([self._advert, self._advert, self._related, self._form])() + self._paragraph(),
-        ]
-        return self._rng.choice(rarer)()
-
-    def _article(self, ending: str) -> str:
-        rng, variety = self._rng, self._rng.choice([0, 0.2, 0.5])
-        title = self._maybe(0.92, lambda: self._line("h1 h1 h1 h1 h1 h1 h2 div", 1, 12))
-        body = self._paragraph() + self._several(0, rng.choice([1, 4, 8, 8, 14, 40]), lambda: self._maybe(variety, self._passage) or self._paragraph())
-        title, body = rng.choice([title] * 3 + [self._part("title", title)]), rng.choice([body, body, self._part("body", body)])
-        return self._part("article", title + body + ending) if rng.random() < 0.85 else title + self._part("article", body + ending)
-
-    def bare_page(self) -> str:
-        content = self._maybe(0.5, lambda: self._line("h1", 1, 12)) + self._several(1, 4, self._paragraph)
-        return self._rng.choice(["<html><body>{}</body></html>", "<article>{}</article>", "{}"]).format(content)
-
-    def page(self) -> str:
-        rng = self._rng
-        endings = [self._maybe(0.25, self._share), self._some_of({self._advert: 0.15, self._related: 0.3, self._comments: 0.5})]
-        n_inside = rng.choice([0, 0, 0, 1, 1, 2])
-        main = self._maybe(0.15, self._menu) + self._article("".join(endings[:n_inside])) + "".join(endings[n_inside:])
-        columns = [self._maybe(0.25, self._sidebar), rng.choice([main, self._part("main", main)]), self._maybe(0.45, self._sidebar)]
-        top = self._some_of({self._notice: 0.3, self._header: 0.6, self._menu: 0.6, self._advert: 0.4, self._form: 0.1})
-        bottom = self._some_of({self._advert: 0.15, self._form: 0.2, self._footer: 0.85, self._notice: 0.2})
-        if rng.random() < 0.12:
-            rows = ("".join(map(_as_cell, cells)) for cells in ([f"<div>{top}</div>"], columns, [f"<div>{bottom}</div>"]))
-            content = f"<table><tr>{'<tr>'.join(rows)}</table>"
-        else:
-            content = top + rng.choice(["".join(columns), self._part("wrapper", "".join(columns))]) + bottom
-        for _ in range(rng.choice([0, 0, 1, 2])):
-            content = self._maybe(0.8, lambda: self._part("wrapper", content)) or self._tagged("div div form", content, rng.choice(STATE_CLASSES))
-        return rng.choice(["<html><body>{}</body></html>"] * 9 + ["{}"]).format(content)
-
-
-def _as_cell(column: str) -> str:
-    """A table cell that takes the place of a column's plain outer element."""
-    if column.startswith("<div") and column.count("<div") == 1:
-        column = column[column.index(">") + 1 :].replace("</div>", "")
-    return f"<td>{column}</td>"
+        return " ".join(words)
+
+    def line(self, tags: str, most_words: int) -> str:
+        return self._style.tagged(tags, self._text(most_words))
+
+    def paragraph(self) -> str:
+        return self._paragraph_frame.format(self._text(self._style.rng.choice([8, 40, 80, 150])))
+
+    def _group(self, tags: str, most: int, write: Writer) -> str:
+        return self._style.tagged(tags, self._style.several(2, most, write))
+
+    def _special(self) -> str:
+        style, around = self._style, self._surroundings
+        return style.one_of(
+            *[lambda: self.line("h2 h2 h3", 8) + self.paragraph()] * 2,
+            lambda: self._group("ul ol", 5, lambda: self.line("li", 20)),
+            lambda: self._group("ul ol", 5, lambda: self.line("li", 6)),
+            lambda: self._group("table", 3, lambda: self._group("tr", 3, lambda: self.line("td td th", 4))),
+            lambda: style.tagged("blockquote", self.line("p span", 50)),
+            lambda: style.tagged("figure", self.line("figcaption", 14)),
+            lambda: self.line("pre", 30),
+            lambda: style.tagged("section section div", self.line("h2", 8) + style.several(1, 4, self.paragraph)),
+            lambda: style.one_of(around.advert, around.advert, around.related, around.form) + self.paragraph(),
+        )
+
+    def _run(self, most: int, variety: float) -> str:
+        first, style = self.paragraph(), self._style
+        return first + style.several(0, most, lambda: style.maybe(variety, self._special) or self.paragraph())
+
+    def _body(self) -> str:
+        """One run of paragraphs, or a few in equal containers with adverts between them."""
+        style, variety = self._style, self._style.rng.choice([0, 0.2, 0.5])
+        frame = style.part("body", "{}")
+        if style.rng.random() < 0.88:
+            return style.rng.choice(["{}", "{}", frame]).format(self._run(style.rng.choice([1, 4, 8, 14, 40]), variety))
+
+        def piece() -> str:
+            return frame.format(self.paragraph() + self._run(4, variety))
+
+        return piece() + style.several(1, 2, lambda: style.maybe(0.6, self._surroundings.advert) + piece())
+
+    def whole(self, ending: str) -> str:
+        """The article, with the other matter of `ending` inside its element if it has one."""
+        style = self._style
+        title = style.maybe(0.9, lambda: self.line("h1 h1 h1 h1 h1 h1 h2 h2 div", 12))
+        title, rest = style.rng.choice([title] * 3 + [style.part("title", title)]), self._body() + ending
+        forms = style.part("article", title + rest), title + style.part("article", rest), f"<hr>{title}{rest}<hr>"
+        return style.rng.choices(forms, [15, 2, 3])[0]
+
+
+def _layout(style: _Style, around: _Surroundings, article: _Article) -> str:
+    rng, column_tag = style.rng, style.rng.choice(["div"] * 5 + ["td"])
+    further = style.some_of({around.advert: 0.15, around.related: 0.3, around.comments: 0.5})
+    endings, n_inside = [style.maybe(0.25, around.share), further], rng.choice([0, 0, 0, 1, 1, 2])
+    main = style.maybe(0.15, around.menu) + article.whole("".join(endings[:n_inside])) + "".join(endings[n_inside:])
+    if column_tag == "td" or rng.random() < 0.5:
+        main = style.part("main", main, column_tag)
+    left, right = (style.maybe(chance, lambda: around.sidebar(column_tag)) for chance in (0.3, 0.5))
+    columns = left + main + right
+    on_top = {around.notice: 0.35, around.header: 0.6, around.menu: 0.6, around.advert: 0.4, around.form: 0.1}
+    top = style.some_of(on_top)
+    if column_tag == "td":
+        return rng.choice(TABLE_FRAMES).format(top=top, columns=columns, cell=around.footer("td"), part=around.footer())
+    bottom = style.some_of({around.advert: 0.15, around.form: 0.2, around.footer: 0.85, around.notice: 0.2})
+    content = top + rng.choice([columns, style.part("wrapper", columns)]) + bottom
+    for _ in range(rng.choice([0, 0, 1, 2])):
+        misleading = style.tagged("div div form", content, rng.choice(STATE_CLASSES))
+        content = misleading if rng.random() < 0.2 else style.part("wrapper", content)
+    return content
 
 
 def compose_page(prose: Prose, rng: random.Random) -> tuple[str, str]:
     """A page in a random layout, and its main text. A few pages are nothing but their article."""
-    composer = _Composer(prose, rng)
-    page = composer.page() if rng.random() < 0.95 else composer.bare_page()
-    return page, "\n".join(composer.main_lines)
-
-
-def practice_pages(pages: DataFrame, n_pages: int = 4_000, column: str = "html", seed: int = DEFAULT_SEED) -> DataFrame:
-    """`page_id`, `html` and main `text` of `n_pages` for `fit_block_labeller`, written with words sampled from `pages`."""
+    style = _Style(prose, rng)
+    surroundings = _Surroundings(style)
+    article = _Article(style, surroundings)
+    if rng.random() < 0.95:
+        content = _layout(style, surroundings, article)
+    else:
+        title = style.maybe(0.5, lambda: article.line("h1", 12))
+        content = style.tagged("span article main div", title + style.several(1, 4, article.paragraph))
+    return rng.choice(["<html><body>{}</body></html>"] * 9 + ["{}"]).format(content), "\n".join(article.lines)
+
+
+def practice_pages(pages: DataFrame, n_pages: int = 6_000, column: str = "html", seed: int = DEFAULT_SEED) -> DataFrame:
+    """`page_id`, `html` and main `text` of `n_pages` for `fit_block_labeller`, in words sampled from `pages`."""
 
     def visible_text(source: str) -> str:
         return " ".join(block.text for block in Page(source).blocks)

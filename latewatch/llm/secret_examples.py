@@ -42,11 +42,25 @@ PLAIN_NAMES = (
     "commit", "checksum", "color", "class", "type", "title", "email", "phone", "isbn", "page", "note", "source",
 )
 
+# Words that identifiers, paths and addresses are commonly made of.
+IDENTIFIER_WORDS = """
+    get set new add read write open close load save find parse check build query update remove object value index
+    list array buffer stream string number context config service manager handler worker client server session
+    request response message error exception default public static base module package project window view item
+    data json xml http sql io max min size count block queue job lookup mapping type format proxy wrapper zone
+""".split()
+
 # Ways to write that a name has a value, and ways to present a credential without naming it.
 ASSIGNMENTS = ("{}={}", "{} = {}", "{}: {}", '{} = "{}"', "{}='{}'", '"{}": "{}",', "export {}={}", "--{}={}")
 KEY_SETTINGS = ("{}", "{}", '"{}"', "Authorization: Bearer {}", "-----BEGIN PRIVATE KEY-----\n{}\n")
 PLACEHOLDERS = ("${{{}}}", "YOUR_{}_HERE", "os.environ.{}", "{{{{{}}}}}", "xxxxxxxxxxxxxxxx", "********", "$ENV_{}")
 
+# Card and account numbers, addresses, times, versions and phone numbers, with a 9 for any digit.
+NUMBER_FORMATS = (
+    "9999999999999999", "9999-9999-9999-9999", "DE99999999999999999999", "999.999.999.999.",
+    "9999-99-99T99:99:99.999999Z", "v9.99.9-rc9+build999", "+9-999-999-9999",
+)
+
 FINDINGS = "findings array<struct<kind string, before string, value string, after string, is_secret boolean>>"
 
 _PASSAGES_PER_ROW = 100
@@ -66,7 +80,7 @@ class _Writer:
 
     def _word(self) -> str:
         word = "".join(filter(str.isalpha, self._prose.words(self._rng, 1, 1))).lower()
-        return word if word.isascii() and word and self._rng.random() < 0.6 else self._rng.choice(PLAIN_NAMES)
+        return word if word.isascii() and word and self._rng.random() < 0.4 else self._rng.choice(IDENTIFIER_WORDS)
 
     def _joined(self, joint: str, style: Callable[[str], str] = str) -> str:
         return joint.join(style(self._word()) for _ in range(self._rng.randint(2, 5)))
@@ -84,6 +98,9 @@ class _Writer:
         drawn = self._random(self._rng.choice([ALPHANUMERIC, ALPHANUMERIC + "!#$%&*"]), 8, 23)
         return self._rng.choice([chosen, drawn, drawn])
 
+    def _login(self) -> str:
+        return f"{self._word()}:{self._password()}"
+
     def _code(self) -> str:
         """A value that only its name shows to be a secret or not."""
         return self._random(self._rng.choice([HEX, HEX, HEX.upper(), string.ascii_lowercase + string.digits]), 8, 23)
@@ -98,8 +115,8 @@ class _Writer:
                 lambda: self._assigned(SECRET_NAMES, self._password()),
                 lambda: self._assigned(SECRET_NAMES, self._code()),
                 lambda: self._assigned(SECRET_NAMES, self._code()),
-                lambda: f"{choice(['postgres', 'redis', 'https'])}://{self._word()}:{self._password()}@{self._joined('.')}",
-                lambda: "Authorization: Basic " + base64.b64encode(f"{self._word()}:{self._password()}".encode()).decode(),
+                lambda: f"{choice(['postgres', 'redis', 'https'])}://{self._login()}@{self._joined('.')}",
+                lambda: "Authorization: Basic " + base64.b64encode(self._login().encode()).decode(),
             ]
         )()
 
@@ -109,10 +126,13 @@ class _Writer:
             [
                 lambda: str(uuid.UUID(int=self._rng.getrandbits(128))),
                 lambda: self._random(string.digits, 8, 22),
-                lambda: self._digits(choice(["9" * 16, "9999-9999-9999-9999", "999.999.999.999.", "DE" + "9" * 20])),
-                lambda: self._digits(choice(["9999-99-99T99:99:99.999999Z", "v9.99.9-rc9+build999", "+9-999-999-9999"])),
+                lambda: self._digits(choice(NUMBER_FORMATS)),
+                lambda: self._digits(choice(NUMBER_FORMATS)),
                 lambda: self._joined(choice("/._-")) + self._digits(choice(["", ".html", "_v9.txt", "-9999", ".99"])),
-                lambda: choice([self._joined("", str.title), self._joined("_", str.upper), self._joined("")]),
+                lambda: choice(["", "", self._word(), self._word() + "."]) + self._joined("", str.title),
+                lambda: choice(["", "", "_", self._word() + "."]) + self._joined("_", choice([str, str, str.upper])),
+                lambda: self._joined(choice(["", *"-."]), choice([str, str.title])) + self._digits(choice(["", "99"])),
+                lambda: choice("-_./") * self._rng.randint(16, 70),
                 lambda: f"https://{self._word()}.example.org/{self._joined('/')}" + self._digits(choice(["", "/9999"])),
                 lambda: f"{self._joined('.')}{self._digits('.99@mail9')}.example.com",
             ]
@@ -122,9 +142,8 @@ class _Writer:
         choice = self._rng.choice
         return choice(
             [
-                self._look_alike,
-                self._look_alike,
-                self._look_alike,
+                *[self._look_alike] * 4,
+                lambda: self._assigned(IDENTIFIER_WORDS, self._look_alike()),
                 lambda: self._assigned(PLAIN_NAMES, self._look_alike()),
                 lambda: self._assigned(PLAIN_NAMES, self._code()),
                 lambda: self._assigned(PLAIN_NAMES, self._code()),

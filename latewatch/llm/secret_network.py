@@ -26,7 +26,8 @@ def views(before: str, value: str, after: str) -> list[str]:
     """Strings of equal length that show all of `value` in its context. A long value takes several."""
     last = max(len(value) - INSIDE, 0)
     context = before[-BEFORE:].rjust(BEFORE, "\0"), after[:AFTER].ljust(AFTER, "\0")
-    return [value[start : start + INSIDE].ljust(INSIDE, "\0").join(context) for start in (*range(0, last, INSIDE), last)]
+    windows = (value[start : start + INSIDE] for start in (*range(0, last, INSIDE), last))
+    return [window.ljust(INSIDE, "\0").join(context) for window in windows]
 
 
 def encode(shown: Sequence[str]) -> np.ndarray:

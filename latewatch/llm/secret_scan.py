@@ -37,7 +37,8 @@ _VIEWS_AT_ONCE = 4_096
 
 def in_context(text: str, span: Span) -> tuple[str, str, str]:
     """What comes before the span, the span itself, and what comes after it."""
-    return text[max(span.start - BEFORE, 0) : span.start], text[span.start : span.end], text[span.end : span.end + AFTER]
+    start, end = span.start, span.end
+    return text[max(start - BEFORE, 0) : start], text[start:end], text[end : end + AFTER]
 
 
 @dataclass(frozen=True)
@@ -115,7 +116,7 @@ def fit_secret_detector(
 
 
 def with_secret_findings(docs: DataFrame, detector: SecretDetector, column: str = "text") -> DataFrame:
-    """Add `findings`, the spans of secrets by start and kind, none for a null text. Base findings have probability 1."""
+    """Add `findings`, the spans of secrets by start and kind; none for a null text. Base ones have probability 1."""
     return with_results(docs, lambda texts: [detector.findings(texts)], _FINDINGS, column)
 
 

@@ -57,7 +57,7 @@ class Words:
         return self.hashes[self.bounds[number] : self.bounds[number + 1]]
 
     def shingles(self, width: int) -> "Words":
-        """Every run of `width` words, hashed as one. A shorter text has one run of all its words, unless it has none."""
+        """Every run of `width` words, hashed as one. A shorter text has one run of all its words, if it has any."""
         owners, starts = self.owners(), np.arange(len(self.hashes))
         ends = np.minimum(starts + width, self.bounds[1:][owners])
         starts = np.flatnonzero((ends - starts == width) | (starts == self.bounds[owners]))

@@ -146,8 +146,8 @@ def fit_toxicity_model(
     regression = _SparseRegression(facts["label"].to_numpy(), facts["length"].to_numpy())
     for _ in range(n_rounds if regression.labels.any() else 0):
         chances = sigmoid(regression.margins)
-        errors = pa.table({"doc_id": doc_ids, "error": regression.labels - chances, "variance": chances * (1 - chances)})
-        cues = _best_new_cues(occurrences, errors, list(regression.columns), cues_per_round)
+        errors = {"doc_id": doc_ids, "error": regression.labels - chances, "variance": chances * (1 - chances)}
+        cues = _best_new_cues(occurrences, pa.table(errors), list(regression.columns), cues_per_round)
         if not cues:
             break
         owners, found, strengths = (part.to_numpy() for part in occurrences.where(is_among("cue", cues)).toArrow())

@@ -4,15 +4,15 @@ import numpy as np
 import pytest
 
 
-def assert_gradients_match(network, margins, gradients, labels):
+def assert_gradients_match(network, inputs, labels):
     network.weights = {name: values.astype(np.float64) for name, values in network.weights.items()}
     rng = np.random.default_rng(0)
 
     def loss():
-        found = margins()
+        found = network.margins(*inputs)
         return np.mean(np.logaddexp(0, found) - labels * found)
 
-    for name, gradient in gradients().items():
+    for name, gradient in network.gradients(*inputs, labels).items():
         nudge = 1e-7 * rng.normal(size=gradient.shape)
         network.weights[name] += nudge
         above = loss()

@@ -31,7 +31,8 @@ def least_cost_by_hand(roles):
             for added, extra in [(new, 0), *((one + new, 3) for one in "sua"), *[("", 2)] * written.endswith(new)]
             if re.fullmatch("s?(ua)*u?", written + added)
         ]
-    return min(cost + 3 * len(end) for written, cost in ways for end in ("", "a", "ua") if re.fullmatch("s?(ua)+", written + end))
+    closed = ((written + end, cost + 3 * len(end)) for written, cost in ways for end in ("", "a", "ua"))
+    return min(cost for written, cost in closed if re.fullmatch("s?(ua)+", written))
 
 
 def assert_legal_and_complete(text, n_turns):

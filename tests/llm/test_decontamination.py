@@ -78,7 +78,7 @@ def test_questions_and_answers_are_verified_apart(spark):
 
 def test_plain_passages_become_completion_items(spark):
     passages = spark.createDataFrame([(1, "a b\nc d e f g  h"), (2, "a"), (3, None)], "item_id bigint, text string")
-    assert list(map(tuple, as_completion_items(passages).collect())) == [(1, "a b c d e f", "g h"), (2, "a", ""), (3, "", "")]
+    assert as_completion_items(passages).collect() == [(1, "a b c d e f", "g h"), (2, "a", ""), (3, "", "")]
 
 
 def test_empty_tables_match_nothing_and_an_oversized_benchmark_is_refused(spark):

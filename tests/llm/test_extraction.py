@@ -70,15 +70,13 @@ def test_the_lstm_has_the_right_gradients_and_keeps_pages_apart():
     assert margins[3:8] == pytest.approx(network.margins(inputs[3:8], np.array([5])))
     changed = network.margins(inputs + (np.arange(9) == 5)[:, None], lengths)
     assert (~np.isclose(margins, changed, rtol=0, atol=1e-12)).tolist() == [False] * 3 + [True] * 5 + [False]
-    assert_gradients_match(
-        network, lambda: network.margins(inputs, lengths), lambda: network.gradients(inputs, lengths, labels), labels
-    )
+    assert_gradients_match(network, [inputs, lengths], labels)
 
 
 def test_blocks_of_unseen_random_layouts_are_labelled(labeller):
     stock = Prose(prose("other", 3_000).split())
     sources, expected = zip(*(compose_page(stock, random.Random(seed)) for seed in range(300)))
-    pairs = [(set(one.split("\n")), set(other.split("\n"))) for one, other in zip(labeller.main_texts(sources), expected)]
+    pairs = [[set(text.split("\n")) for text in pair] for pair in zip(labeller.main_texts(sources), expected)]
     assert sum(len(one & other) for one, other in pairs) / sum(len(one | other) for one, other in pairs) >= 0.97
 
 

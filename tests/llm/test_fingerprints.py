@@ -39,9 +39,8 @@ def test_order_does_not_matter_but_counts_do(spark):
 
 def test_insertion_and_deletion_need_only_the_stored_fingerprint(spark):
     stored = fp.from_hex(fp.to_hex(of("a\nb\nc")))
-    edited, fresh, emptied = evaluate(
-        spark, fp.insert(fp.delete(stored, F.lit("b")), F.lit("d\ne")), of("e\na\nc\nd"), fp.delete(stored, F.lit("c\nb\na"))
-    )
+    edited, fresh = evaluate(spark, fp.insert(fp.delete(stored, F.lit("b")), F.lit("d\ne")), of("e\na\nc\nd"))
+    (emptied,) = evaluate(spark, fp.delete(stored, F.lit("c\nb\na")))
     assert edited == fresh
     assert emptied == [0] * fp.N_LANES
 

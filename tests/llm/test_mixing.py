@@ -39,7 +39,7 @@ def planned(docs, share, seed=1):
 @pytest.fixture(scope="module")
 def docs(spark):
     rng = random.Random(0)
-    texts = [None, "", " \t", "a b\x0bc", *("w " * int(rng.lognormvariate(4, 1)) for _ in range(300))]
+    texts = [None, "", " \t", "a\u00a0b\x0bc", *("w " * int(rng.lognormvariate(4, 1)) for _ in range(300))]
     return documents(spark, texts, sources=("hot", "hot", "hot", "hot", None, None, "tiny"))
 
 

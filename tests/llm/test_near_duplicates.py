@@ -66,12 +66,14 @@ def test_signatures_agree_as_often_as_the_weighted_jaccard_says(n_elements, scal
 
 
 def test_a_signature_does_not_depend_on_its_block(texts):
-    assert np.array_equal(Likeness().signatures(texts)[1][5:9], Likeness().signatures(texts[5:9])[1])
+    block = [text or "" for text in texts]
+    assert np.array_equal(Likeness().signatures(block)[1][5:9], Likeness().signatures(block[5:9])[1])
 
 
 def test_exact_similarities(texts):
-    some = texts[:60]
-    expected = np.array([[jaccard(one, other) for other in bags] for bags in [list(map(shingles, some))] for one in bags])
+    some = [text or "" for text in texts[:60]]
+    bags = list(map(shingles, some))
+    expected = np.array([[jaccard(one, other) for other in bags] for one in bags])
     is_row = np.arange(60) < 25
     assert cross_similarities(*occurrences(some, 5), is_row, ~is_row) == pytest.approx(expected[:25, 25:])
     assert paired_similarities(some[:30], some[30:], 5) == pytest.approx(expected.diagonal(30))

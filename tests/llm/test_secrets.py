@@ -43,7 +43,7 @@ def test_base_findings(text, spans):
 def test_the_network_has_the_right_gradients():
     network, labels = CharacterNetwork(np.random.default_rng(0)), np.array([1, 0, 1])
     characters = encode([views(prose(seed, 9), prose(-seed, 3), "after")[0] for seed in (1, 2, 3)])
-    assert_gradients_match(network, lambda: network.margins(characters), lambda: network.gradients(characters, labels), labels)
+    assert_gradients_match(network, [characters], labels)
 
 
 def test_calibration_recovers_the_true_odds():

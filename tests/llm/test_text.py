@@ -13,7 +13,8 @@ from tests.llm.corpus import by_id, documents, plain_words
 @settings(deadline=None)
 @given(st.lists(st.text("abAB é1_.-\n", max_size=25), max_size=5), st.integers(1, 4))
 def test_shingle_hashes_are_equal_exactly_for_equal_words(texts, width):
-    expected = [tuple(words[i : i + width]) for words in map(plain_words, texts) if words for i in range(max(len(words) - width + 1, 1))]
+    worded = filter(None, map(plain_words, texts))
+    expected = [tuple(words[i : i + width]) for words in worded for i in range(max(len(words) - width + 1, 1))]
     hashes = words_of(texts).shingles(width).hashes.tolist()
     assert len(hashes) == len(expected)
     assert len(set(hashes)) == len(set(expected)) == len(set(zip(hashes, expected)))
@@ -51,7 +52,7 @@ def test_a_kernel_runs_once_however_many_columns_it_fills(spark):
 
 def test_bytes_that_are_not_utf8_do_not_fail_a_task(spark):
     broken = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
-    assert with_results(broken, lambda texts: [texts], "read string", "text").select("read").first()[0] == "a�b"
+    assert with_results(broken, lambda texts: [texts], "read string", "text").select("read").first()[0] == "a\ufffdb"
 
 
 def test_a_sample_has_its_bound_and_ignores_partitioning(spark):

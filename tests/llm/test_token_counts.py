@@ -47,11 +47,12 @@ def test_every_row_of_the_histogram_equals_a_count_over_the_documents(histogram,
 
 
 def test_limits_between_and_beyond_the_lengths(histogram, lengths):
+    def row(limit):
+        kept = sum(min(length, limit) for length in lengths)
+        return limit, sum(length > limit for length in lengths), kept, sum(lengths) - kept
+
     limits = [*range(90), 2_048, 10**10]
-    assert sorted(map(tuple, at_context_limits(histogram, limits).collect())) == [
-        (limit, sum(n > limit for n in lengths), sum(min(n, limit) for n in lengths), sum(max(n - limit, 0) for n in lengths))
-        for limit in limits
-    ]
+    assert sorted(at_context_limits(histogram, limits).collect()) == list(map(row, limits))
 
 
 def test_quantiles_are_nearest_ranks(histogram, lengths):

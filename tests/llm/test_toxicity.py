@@ -48,7 +48,7 @@ def test_the_character_model_counts_the_whole_corpus_and_its_chances_add_up(mode
         ("I.D.I.O.T", "idiot"),
         ("stuuuuuupiiid foooool", "stupid fool"),
         ("l 0 s 3 r", "loser"),
-        ("stu.pid id​iot", "stupid idiot"),
+        ("stu.pid id\u200biot", "stupid idiot"),
         (PLAIN, PLAIN),
         ("call 555 0100000", "call 555 0100000"),
     ],
