@@ -19,7 +19,8 @@ def disputed_request_ids(disputes: DataFrame, calls: DataFrame) -> DataFrame:
     """Each `request_id` that a dispute needs. It `is_quoted` by one, or else traces to a disputed order."""
     disputed_orders = disputes.select("order_id").distinct()
     traced = look_up(request_orders(calls), disputed_orders, ["order_id"], "left_semi", profile=calls)
-    needed = disputes.select("request_id", F.lit(True).alias("is_quoted")).union(traced.select("request_id", F.lit(False)))
+    quoted = disputes.select("request_id", F.lit(True).alias("is_quoted"))
+    needed = quoted.union(traced.select("request_id", F.lit(False)))
     return materialize(needed.dropna().groupBy("request_id").agg(F.bool_or("is_quoted").alias("is_quoted")))
 
 

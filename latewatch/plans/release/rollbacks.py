@@ -92,7 +92,8 @@ def replay_changes(server: RevisionServer, traffic_changes: DataFrame, orders: D
     model_no = translate(model_nos, F.col("effective_at")).cast("int")
     served = valid_orders(orders).withColumn("effective_at", period_start(changes, "ordered_at"))
     scored = predict_routed(served.where(model_no.isNotNull()), list(models.values()), model_no)
-    periods = scored.groupBy("effective_at").agg(F.count("*").alias("n_scored"), F.avg("risk_score").alias("mean_score"))
+    measures = F.count("*").alias("n_scored"), F.avg("risk_score").alias("mean_score")
+    periods = scored.groupBy("effective_at").agg(*measures)
     report = from_records(server.spark, history, _HISTORY_COLUMNS).join(periods, "effective_at", "left")
     return report.withColumn("n_scored", or_zero("n_scored"))
 

@@ -21,15 +21,16 @@ def with_vendor_records(orders: DataFrame) -> DataFrame:
     of any size is spread over many tasks. An order without a vendor or a time has an empty record.
     """
     is_closed = has_outcome() & F.col("closed_at").isNotNull() & F.col("vendor_id").isNotNull()
-    # A placement sorts before an outcome at the same instant, and before all outcomes if it has no time.
-    closed_early = F.when(is_closed & (F.col("closed_at") < F.col("ordered_at")), F.col("label"))
-    placement = {"at": F.col("ordered_at"), "is_outcome": False, "label": closed_early, "sent": F.struct(*FEATURE_NAMES)}
+    # A placement has a label only if its own outcome is dated before it, and so has to be taken out of its record.
+    own_label = F.when(is_closed & (F.col("closed_at") < F.col("ordered_at")), F.col("label"))
+    placement = {"at": F.col("ordered_at"), "is_outcome": False, "label": own_label, "sent": F.struct(*FEATURE_NAMES)}
     outcome = {"at": F.col("closed_at"), "is_outcome": True, "label": F.col("label"), "sent": None}
     moments = F.inline(F.array_compact(F.array(record(placement), F.when(is_closed, record(outcome)))))
     timeline = distinct_orders(orders).select("vendor_id", "order_id", moments)
 
     counted = {"n_closed": F.col("label").isNotNull(), "n_on_time": F.col("label").eqNullSafe(0)}
     sums = {name: (F.col("is_outcome") & applies).cast("int") for name, applies in counted.items()}
+    # A placement sorts before an outcome at the same instant, and before all outcomes if it has no time.
     placed = running(timeline, ["vendor_id"], ["at", "is_outcome", "order_id"], sums).where(~F.col("is_outcome"))
     without_own = ((F.col(f"{name}_before") - own.cast("int")).alias(name) for name, own in counted.items())
     return placed.select("order_id", "sent.*", *without_own)

@@ -87,8 +87,8 @@ def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _training_sizes_by_month(orders: DataFrame) -> dict[date, int]:
     """For each month with orders, how many outcomes were known at its start, if both labels were among them."""
-    counts = orders.groupingSets([["month_start"], ["known_in"]], "month_start", "known_in").agg(*label_counts()).collect()
-    sizes = {}
+    by_either_month = orders.groupingSets([["month_start"], ["known_in"]], "month_start", "known_in")
+    counts, sizes = by_either_month.agg(*label_counts()).collect(), {}
     for month in sorted(row["month_start"] for row in counts if row["month_start"]):
         known = [row for row in counts if row["known_in"] and row["known_in"] < month]
         late, on_time = sum(row["late"] for row in known), sum(row["on_time"] for row in known)
@@ -98,7 +98,8 @@ def _training_sizes_by_month(orders: DataFrame) -> dict[date, int]:
 
 
 def _backtest_months(rows: DataFrame, months: Sequence[date], stored: Model, settings: Settings) -> DataFrame:
-    retrained = fit_models(rows.where(F.col("known_in") < max(months)), [(F.col("known_in") < month, settings) for month in months])
+    known_in = F.col("known_in")
+    retrained = fit_models(rows.where(known_in < max(months)), [(known_in < month, settings) for month in months])
     own_model_no = translate({month: i for i, month in enumerate(months)}, F.col("month_start"))
     roles = [{"is_retrained": True, "model_no": own_model_no}, {"is_retrained": False, "model_no": len(retrained)}]
     tests = fan_out(rows.where(F.col("month_start").isin(*months)), ["month_start", "label", *FEATURE_NAMES], roles)

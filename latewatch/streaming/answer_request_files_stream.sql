@@ -15,7 +15,8 @@ rejected AS (
     SELECT intake_id, coalesce(list(field_name ORDER BY place) FILTER (field_name IS NOT NULL), []) AS error_fields
     FROM request_errors GROUP BY intake_id
 )
-SELECT intake_id, request_id, CASE WHEN NOT is_valid THEN 422 WHEN risk_score IS NULL THEN 500 ELSE 200 END AS http_status,
+SELECT intake_id, request_id,
+       CASE WHEN NOT is_valid THEN 422 WHEN risk_score IS NULL THEN 500 ELSE 200 END AS http_status,
        (risk_score >= 0.5)::INTEGER AS delay_risk, risk_score, greatest(risk_score, 1 - risk_score) AS confidence,
        model_version, error_fields
 FROM requests LEFT JOIN sound USING (intake_id) LEFT JOIN rejected USING (intake_id)

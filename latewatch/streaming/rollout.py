@@ -77,7 +77,9 @@ def start_rollout(
     outputs, decisions = ScoringOutputs(spark, folder, "arm string"), decision_table(spark, folder)
 
     def write_batch(arrivals: DataFrame, batch_id: int) -> None:
-        decision = decisions.read_batch(batch_id - 1).first().asDict() if batch_id else {"state": WATCHING, "counts": []}
+        decision = {"state": WATCHING, "counts": []}
+        if batch_id:
+            decision = decisions.read_batch(batch_id - 1).first().asDict()
         share = {WATCHING: policy.share, PROMOTED: 1.0, ROLLED_BACK: 0.0}[decision["state"]]
         with cached(answer_with_canary(arrivals, stable, canary, share)) as answered:
             outputs.write_all(answered, batch_id)

@@ -55,7 +55,8 @@ def test_request_files_can_be_streamed_with_a_model_that_was_rolled_back_to(spar
     assert load_model(spark, f"{tmp_path}/model").version == "2"
 
     write_request_files(table_of(spark, "scoring_requests", [request(1), request(2, {})]), f"{tmp_path}/in")
-    assert latewatch("score-stream", "--requests", tmp_path / "in", "--format", "json", "--output", tmp_path / "out") == 0
+    folders = ["--requests", tmp_path / "in", "--output", tmp_path / "out"]
+    assert latewatch("score-stream", "--format", "json", *folders) == 0
     outcomes = ScoringOutputs(spark, f"{tmp_path}/out").outcomes().select("intake_id", "model_version")
     assert sorted(outcomes.collect()) == [(1, "2"), (2, None)]
 

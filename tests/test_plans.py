@@ -67,8 +67,9 @@ def test_each_vendors_top_orders_are_picked_before_the_shuffle(spark, small_dir,
 )
 def test_hot_keys_do_not_multiply_the_scans_of_the_large_tables(spark, small_dir, plan_of, monkeypatch, name, n_scans):
     monkeypatch.setattr(joins, "_hot_key_hashes", lambda rows, keys: [1, 2])
-    plans, frame = [], type(spark.range(0))
-    monkeypatch.setattr(frame, "checkpoint", lambda rows, cut=frame.checkpoint: plans.append(plan_of(rows)) or cut(rows))
+    frame = type(spark.range(0))
+    plans, checkpoint = [], frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
     plans.append(plan_of(all_jobs()[name](spark, small_dir)))
     scanned = re.findall(r"^Location: .*/(\w+)\.parquet", "".join(plans), re.MULTILINE)
     assert (scanned.count("audit_events"), scanned.count("gateway_calls")) == (n_scans, n_scans)

@@ -9,6 +9,10 @@ from latewatch.plans.scoring.remedies import find_remedies, risk_remedies
 from tests.support import CALM_ORDER, ask, slow_margins
 
 
+def above(days):
+    return range(math.floor(days) + 1, 100)
+
+
 def first_safe(model, order, feature, values):
     for start in range(0, len(values), 200):
         tried = pd.DataFrame([{**order, feature: value} for value in values[start : start + 200]])
@@ -24,9 +28,11 @@ def test_remedies_are_the_nearest_safe_whole_numbers(spark, small_dir, models):
     assert sorted(found) == sorted(at_risk.order_id)
     for order in at_risk[at_risk.order_qty < 10_000].sort_values("risk_score")[::4].to_dict("records"):
         features = {name: order[name] for name in models[0].features}
-        searches = {name: range(math.floor(order[name]) + 1, 100) for name in ("days_until_due", "inventory_buffer_days")}
-        searches["order_qty"] = range(order["order_qty"] - 1, 0, -1)
-        assert found[order["order_id"]] == tuple(first_safe(models[0], features, *search) for search in searches.items())
+        assert found[order["order_id"]] == (
+            first_safe(models[0], features, "days_until_due", above(order["days_until_due"])),
+            first_safe(models[0], features, "inventory_buffer_days", above(order["inventory_buffer_days"])),
+            first_safe(models[0], features, "order_qty", range(order["order_qty"] - 1, 0, -1)),
+        )
 
 
 def test_a_safe_stretch_needs_a_whole_number_and_may_lie_far_away(spark):
@@ -34,7 +40,8 @@ def test_a_safe_stretch_needs_a_whole_number_and_may_lie_far_away(spark):
         splits = {0: Node(0.0, feature_no, low, 1, 2), 2: Node(0.0, feature_no, high, 3, 4)}
         return splits | {1: Node(0.0), 3: Node(-1.0), 4: Node(0.0)}
 
-    trees = safe_between(1, 20.0, 20.9), safe_between(1, 1e12, 2e12), safe_between(0, 0.0, 0.5), safe_between(0, 5.0, 7.0)
+    stretches = [(1, 20.0, 20.9), (1, 1e12, 2e12), (0, 0.0, 0.5), (0, 5.0, 7.0)]
+    trees = tuple(safe_between(*stretch) for stretch in stretches)
     model = Model(0.0, 1.0, trees).with_metadata(features=["order_qty", "days_until_due"])
     orders = spark.createDataFrame([{**CALM_ORDER, "order_id": qty, "order_qty": qty} for qty in (5, 7, 40)])
     remedies = find_remedies(orders.selectExpr("*", "timestamp(null) as closed_at"), model)

@@ -15,8 +15,8 @@ AGES_AND_IDS = [(0, "new"), (50, "disputed"), (50, "other"), (60, "other")]
 @pytest.fixture
 def store(spark, tmp_path):
     events = [
-        {"event_id": i, "logged_at": NOON - timedelta(days=age), "request_id": request_id, "prediction": {"status": "ok"}}
-        for i, (age, request_id) in enumerate(AGES_AND_IDS)
+        {"event_id": i, "logged_at": NOON - timedelta(days=age), "request_id": name, "prediction": {"status": "ok"}}
+        for i, (age, name) in enumerate(AGES_AND_IDS)
     ]
     store = AuditStore(spark, str(tmp_path))
     store.add_events(table_of(spark, "audit_events", events))

@@ -185,9 +185,10 @@ def test_requests_in_order_read_no_history_and_a_late_one_only_its_bucket(spark,
 def test_a_batch_of_calls_reads_no_more_after_earlier_days(spark, tmp_path, table_reads):
     calls, events = Feed(spark, tmp_path, "gateway_calls"), Feed(spark, tmp_path, "audit_events")
     for day in range(3):
-        served = {"revision": "r", "endpoint": "/predict", "http_status": 200, "started_at": NOON + timedelta(days=day)}
+        noon = NOON + timedelta(days=day)
+        served = {"revision": "r", "endpoint": "/predict", "http_status": 200, "started_at": noon}
         calls.send(*({**served, "call_id": 10 * day + i, "request_id": str(i)} for i in range(2)))
-        events.send({"request_id": "0", "revision": "r", "input_schema": "PredictRequest", "logged_at": served["started_at"]})
+        events.send({"request_id": "0", "revision": "r", "input_schema": "PredictRequest", "logged_at": noon})
         start_unaudited_call_list(calls.stream, events.stream, f"{tmp_path}/job").awaitTermination()
     assert table_reads == [(0, 0), (1, 1)] * 3
     assert sorted(row.call_id for row in read_unaudited_calls(spark, f"{tmp_path}/job").collect()) == [1, 11, 21]

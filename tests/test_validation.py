@@ -174,14 +174,15 @@ def test_only_outsized_texts_leave_the_jvm(spark):
 
 
 def test_a_quantity_is_read_from_its_digits_and_never_rounded(spark):
-    fractions = ["0.99999999999999999999", "250.00000000000000001", "9007199254740992.5", "1e-400", "1e-99999999999999999999"]
-    expected = dict.fromkeys([*fractions, "10000000000000000000.5", "-0.5"], "int_from_float")
+    fractions = ["0.99999999999999999999", "250.00000000000000001", "9007199254740992.5", "1e-400", "-0.5"]
+    expected = dict.fromkeys([*fractions, "10000000000000000000.5", "1e-99999999999999999999"], "int_from_float")
     expected |= dict.fromkeys(["9.223372036854775808e18", "1e19", "1e99999999999999999999"], "int_parsing_size")
     expected |= dict.fromkeys(["0e-7", "-0.0", "0e400", "-9223372036854775808"], "greater_than_equal")
     expected |= {"9007199254740993e0": 2**53 + 1, "9.223372036854775807e18": 2**63 - 1, "1E+18": 10**18}
     expected |= dict.fromkeys(["25000e-2", "2.50E2", "250.000", "0." + "0" * 400 + "25e403"], 250)
     rows = admitted(spark, [with_texts(order_qty=text) for text in expected])
-    assert [row["order_qty"] if row["is_valid"] else row["errors"][0]["type"] for row in rows] == list(expected.values())
+    found = [row["order_qty"] if row["is_valid"] else row["errors"][0]["type"] for row in rows]
+    assert found == list(expected.values())
 
 
 def test_an_audit_line_of_any_size_keeps_its_event_and_its_class_is_never_rounded(spark):

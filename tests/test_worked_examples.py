@@ -19,9 +19,9 @@ def at(seconds):
 
 
 def event(event_id, seconds=0, request_id="a", score=0.25, **fields):
-    prediction = {"delay_risk": int(score >= 0.5), "risk_score": score}
+    answer = {"request_id": request_id, "prediction": {"delay_risk": int(score >= 0.5), "risk_score": score}}
     usual = {"revision": "r", "instance_id": "i", "model_version": "1", "input_schema": "PredictRequest"}
-    return {"event_id": event_id, "logged_at": at(seconds), "request_id": request_id, "prediction": prediction} | usual | fields
+    return {"event_id": event_id, "logged_at": at(seconds)} | answer | usual | fields
 
 
 def call(call_id, seconds=0, request_id="a", **fields):
@@ -37,8 +37,8 @@ def order(order_id, features=CALM_ORDER, **fields):
     return {"order_id": order_id, **features, **fields}
 
 
-def revision(name, artifact_path=None, version_override=None):
-    return {"revision": name, "commit_sha": f"sha-{name}", "artifact_path": artifact_path, "version_override": version_override}
+def revision(name, path=None, override=None):
+    return {"revision": name, "commit_sha": f"sha-{name}", "artifact_path": path, "version_override": override}
 
 
 def change(seconds, stable, canary=None):
@@ -59,7 +59,8 @@ def expect(spark, small_dir, tmp_path):
 
     def check(name, expected, **tables):
         growing = {"order_history", "scoring_requests", "gateway_calls", "audit_events"}
-        data_dir = write_tables(small_dir, tmp_path, **{key: rows * (1 + (key in growing)) for key, rows in tables.items()})
+        delivered = {table: rows * (2 if table in growing else 1) for table, rows in tables.items()}
+        data_dir = write_tables(small_dir, tmp_path, **delivered)
         rows = (record.values() for record in all_jobs()[name](spark, data_dir).toArrow().to_pylist())
         found = [tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in rows]
         assert (set(found), len(found)) == (set(expected), len(expected))
@@ -135,7 +136,7 @@ def test_an_empty_override_is_a_version_and_a_missing_model_has_none(expect):
         model_artifacts=stored(current=stump(0, 0, "7"), needy=stump(0, 0, None).with_metadata(features=["weight"])),
         service_revisions=[
             revision("plain"),
-            revision("empty", version_override=""),
+            revision("empty", override=""),
             revision("needy", "model/needy"),
             revision("lost", "model/lost", "9"),
         ],
@@ -156,11 +157,20 @@ def test_a_dispute_is_traced_by_its_id_first_and_never_to_a_later_prediction(exp
             (4, "none", 0, None, None, None, None, None),
         ],
         audit_events=[
-            *(event(9, 0, score=0.1), event(2, 5, score=0.2), event(3, 5, score=0.3)),
-            *(event(4, -9, "b", 0.4, revision="gone"), event(5, -9, "shared"), event(6, -9, None)),
+            event(9, 0, score=0.1),
+            event(2, 5, score=0.2),
+            event(3, 5, score=0.3),
+            event(4, -9, "b", 0.4, revision="gone"),
+            event(5, -9, "shared"),
+            event(6, -9, None),
         ],
         gateway_calls=[call(1, 0, "b", order_id=7), call(2, 0, "shared", order_id=7), call(3, 0, "shared", order_id=8)],
-        score_disputes=[dispute(1, 5, "a", 7), dispute(2, 5 - TICK, "a"), dispute(3, -TICK, "a", 7), dispute(4, 9, None, 8)],
+        score_disputes=[
+            dispute(1, 5, "a", 7),
+            dispute(2, 5 - TICK, "a"),
+            dispute(3, -TICK, "a", 7),
+            dispute(4, 9, None, 8),
+        ],
         service_revisions=[revision("r")],
     )
 
@@ -170,13 +180,20 @@ def test_an_event_pairs_with_the_latest_call_of_the_last_thirty_seconds(expect):
         "latency_breakdown",
         [("r", True, 1, 5.0, 200.0, 195.0), ("r", False, 2, 15.0, 12.0, 1.5)],
         gateway_calls=[
-            *(call(1, -30, total_ms=100.0), call(2, -30, total_ms=200.0), call(3, 0, "b", total_ms=12.0, http_status=500)),
-            *(call(4, 0, "c", total_ms=50.0), call(5, 1, "c", total_ms=-1.0), call(6, 0, None, total_ms=1.0)),
+            call(1, -30, total_ms=100.0),
+            call(2, -30, total_ms=200.0),
+            call(3, 0, "b", total_ms=12.0, http_status=500),
+            call(4, 0, "c", total_ms=50.0),
+            call(5, 1, "c", total_ms=-1.0),
+            call(6, 0, None, total_ms=1.0),
         ],
         audit_events=[
-            *(event(1, 0, latency_ms=5.0), event(2, TICK, latency_ms=5.0)),
-            *(event(3, 0, "b", latency_ms=10.0), event(4, 30, "b", latency_ms=20.0)),
-            *(event(5, 2, "c", latency_ms=1.0), event(6, 0, None, latency_ms=1.0)),
+            event(1, 0, latency_ms=5.0),
+            event(2, TICK, latency_ms=5.0),
+            event(3, 0, "b", latency_ms=10.0),
+            event(4, 30, "b", latency_ms=20.0),
+            event(5, 2, "c", latency_ms=1.0),
+            event(6, 0, None, latency_ms=1.0),
         ],
     )
 
@@ -188,11 +205,16 @@ def test_calls_and_events_match_for_thirty_seconds_even_across_midnight(expect):
         [(TODAY, "r", 5, 3, 3, 2), (TOMORROW, "r", 0, 0, 2, 1), (TODAY, None, 1, 1, 1, 1)],
         gateway_calls=[
             *(call(i, eve, name) for i, name in enumerate(["", "edge", "late", "early", None])),
-            *(call(8, revision=None), call(9, eve + 1, "late", http_status=500)),
+            call(8, revision=None),
+            call(9, eve + 1, "late", http_status=500),
         ],
         audit_events=[
-            *(event(1, eve, ""), event(2, eve + 30, "edge"), event(3, eve + 30 + TICK, "late")),
-            *(event(4, eve - TICK, "early"), event(5, eve, None), event(6, revision=None)),
+            event(1, eve, ""),
+            event(2, eve + 30, "edge"),
+            event(3, eve + 30 + TICK, "late"),
+            event(4, eve - TICK, "early"),
+            event(5, eve, None),
+            event(6, revision=None),
         ],
     )
 
@@ -204,8 +226,12 @@ def test_a_canary_is_measured_from_its_change_up_to_the_next(expect):
         [(NOON, "stable", "r", 0, None, None, 0, None, None), (NOON, "canary", "c", 2, 0.5, 19.5, 2, 0.375, 0.5)],
         traffic_changes=[change(0, "r", "c"), change(100, "c")],
         gateway_calls=[
-            *(call(1, 0, revision="c", http_status=399), call(2, 100 - TICK, revision="c", http_status=400)),
-            *(call(3, -TICK), call(4, 100, revision="c"), call(5, total_ms=10.0, **health), call(6, total_ms=20.0, **health)),
+            call(1, 0, revision="c", http_status=399),
+            call(2, 100 - TICK, revision="c", http_status=400),
+            call(3, -TICK),
+            call(4, 100, revision="c"),
+            call(5, total_ms=10.0, **health),
+            call(6, total_ms=20.0, **health),
         ],
         audit_events=[event(1, revision="c"), event(2, 9, score=0.5, revision="c"), event(3, 100, revision="c")],
     )
@@ -221,12 +247,14 @@ def test_drift_looks_back_seven_days_and_equal_scores_move_together(expect):
             (date(2025, 3, 18), 2, 0.4, 2, 0.4, 0.0),
             (date(2025, 3, 26), 1, 1.0, 0, None, None),
         ],
-        audit_events=[event(10 * day + i, day * DAY, score=score) for day in scores for i, score in enumerate(scores[day])],
+        audit_events=[
+            event(10 * day + i, day * DAY, score=score) for day in scores for i, score in enumerate(scores[day])
+        ],
     )
 
 
 def test_a_burst_survives_a_pause_of_exactly_fifteen_minutes(expect):
-    starts = [59, 60, 61, 61 + 15 * MINUTE, 61 + 30 * MINUTE + TICK]
+    starts, statuses = [59, 60, 61, 61 + 15 * MINUTE, 61 + 30 * MINUTE + TICK], [429, 503, 500, 200, 200]
     expect(
         "traffic_bursts",
         [
@@ -235,8 +263,9 @@ def test_a_burst_survives_a_pause_of_exactly_fifteen_minutes(expect):
             (None, NOON, NOON, 1, 0, 1),
         ],
         gateway_calls=[
-            *(call(i, starts[i], source_system="erp", http_status=status) for i, status in enumerate([429, 503, 500, 200, 200])),
-            *(call(8), call(9, 25 * MINUTE, source_system="erp", endpoint="/health")),
+            *(call(i, starts[i], source_system="erp", http_status=status) for i, status in enumerate(statuses)),
+            call(8),
+            call(9, 25 * MINUTE, source_system="erp", endpoint="/health"),
         ],
     )
 
@@ -251,8 +280,11 @@ def test_an_instance_is_running_at_both_ends_of_its_time(expect):
             ("s", "i", at(5), at(5), 0.0, 1, at(5), 1),
         ],
         audit_events=[
-            *(event(1, 0), event(2, 10.5, input_schema="health"), event(3, 10.5, instance_id="j", input_schema=None)),
-            *(event(4, 10.5 + TICK, instance_id="k"), event(5, 5, revision="s")),
+            event(1, 0),
+            event(2, 10.5, input_schema="health"),
+            event(3, 10.5, instance_id="j", input_schema=None),
+            event(4, 10.5 + TICK, instance_id="k"),
+            event(5, 5, revision="s"),
         ],
     )
 
@@ -284,11 +316,19 @@ def test_a_store_serves_the_last_revision_that_it_did_not_refuse(expect):
             (at(5), "rolled_back", "old", "sha-old", "1", 2, 1, 0.2),
         ],
         traffic_changes=[change(i, *revisions) for i, revisions in enumerate(wanted)],
-        service_revisions=[revision("old"), revision("new", "model/new", ""), revision("needy", "model/needy"), revision("lost", "x")],
+        service_revisions=[
+            revision("old"),
+            revision("new", "model/new", ""),
+            revision("needy", "model/needy"),
+            revision("lost", "x"),
+        ],
         model_artifacts=stored(
             current=scoring(0.2, 0.8, "1"), new=scoring(0.4, 0.6), needy=FAULTY_MODEL.with_metadata(features=["weight"])
         ),
-        order_history=[order(9), *(order(i, ordered_at=at(seconds)) for i, seconds in enumerate([-1, 0, 2 - TICK, 4, 99]))],
+        order_history=[
+            order(9),
+            *(order(i, ordered_at=at(seconds)) for i, seconds in enumerate([-1, 0, 2 - TICK, 4, 99])),
+        ],
     )
 
 
@@ -306,8 +346,12 @@ def test_retention_keeps_six_weeks_and_what_disputes_need(expect):
             (6, date(2025, 1, 25), "archive", None),
         ],
         audit_events=[
-            *(event(1, request_id=""), event(2, cut_off, "x"), event(3, old, "", input_schema="health")),
-            *(event(4, old), event(5, old, score=math.nan), event(6, old - DAY, None)),
+            event(1, request_id=""),
+            event(2, cut_off, "x"),
+            event(3, old, "", input_schema="health"),
+            event(4, old),
+            event(5, old, score=math.nan),
+            event(6, old - DAY, None),
         ],
         gateway_calls=[call(1, order_id=7), call(2, request_id="", order_id=7), call(3, request_id=None, order_id=7)],
         score_disputes=[dispute(1, request_id=""), dispute(2, order_id=7)],
@@ -332,6 +376,7 @@ def test_a_vendors_record_holds_only_other_orders_that_closed_strictly_earlier(e
             order(2, vendor_id=1, ordered_at=at(0), closed_at=at(5), label=1),
             order(3, vendor_id=1, ordered_at=at(9), closed_at=at(8), label=0),
             order(4, vendor_id=1, ordered_at=at(TICK), closed_at=at(1), label=2),
-            *(order(5, closed_at=at(0), label=0), order(6, ordered_at=at(9))),
+            order(5, closed_at=at(0), label=0),
+            order(6, ordered_at=at(9)),
         ],
     )
