@@ -5,6 +5,8 @@ and `benchmark`. Its result is written as Parquet and read back as the next stag
 executor costs only the work of the current stage. Columns other than `COLUMNS` are dropped.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from latewatch.llm.queries import (
     standard_secret_detector,
 )
 from latewatch.llm.secret_scan import redact_secrets
+from latewatch.session import build_session
 from latewatch.sources.scratch import working_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -68,3 +71,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = working_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Clean a corpus and mix it for training.")
+    parser.add_argument("--data-dir", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the mix as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
