@@ -12,13 +12,16 @@ from latewatch.sources.filesystem import Location
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
+    """The session's checkpoint folder. Only a local session may fall back on a temporary one of its own."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="latewatch-"))
+        if folder is None:
+            if not is_local(spark):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+            folder = f"{tempfile.gettempdir()}/latewatch-{uuid.uuid4().hex}"
+            Location(spark, folder).make_folder(remove_on_exit=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
