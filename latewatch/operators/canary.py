@@ -35,20 +35,19 @@ def _counter(arm: Column, measure: str, bin_no: Column) -> Column:
     return F.struct(arm.alias("arm"), F.lit(measure).alias("measure"), bin_no.cast("int").alias("bin_no"))
 
 
-def score_observations(answered: DataFrame, *keep: str) -> DataFrame:
-    """One row per valid request, with the bin of the score that its `arm` gave, or a mark for its `broken_rules`."""
-    bin_no = F.when(F.size("broken_rules") > 0, _UNSOUND).otherwise(score_bin(F.col("risk_score")))
-    return answered.where("is_valid").select(*keep, F.inline(F.array(_counter(F.col("arm"), "score", bin_no))))
+def observations(rows: DataFrame, *keep: str) -> DataFrame:
+    """What is counted of answered requests and of handler times, as `arm`, `measure` and `bin_no` after `keep`.
 
-
-def latency_observations(handled: DataFrame, *keep: str) -> DataFrame:
-    """One row per arm and request that both arms were timed on, with the logarithmic bin of its handler time."""
+    A valid request gives the bin of the score from its `arm`, or a mark for its `broken_rules`. A row with
+    usable `stable_ms` and `canary_ms` gives the logarithmic bins of both, so the arms are timed like for like.
+    """
+    scored = F.when(F.size("broken_rules") > 0, _UNSOUND).otherwise(score_bin(F.col("risk_score")))
+    found = [F.when(F.col("is_valid"), _counter(F.col("arm"), "score", scored))]
     times = {arm: usable_duration(f"{arm}_ms") for arm in ARMS}
-    bins = (
-        _counter(F.lit(arm), "latency", F.round(_BINS_PER_DOUBLING * F.log2(F.greatest(ms, F.lit(_SHORTEST_MS)))))
-        for arm, ms in times.items()
-    )
-    return handled.where(sum(times.values()).isNotNull()).select(*keep, F.inline(F.array(*bins)))
+    for arm, ms in times.items():
+        timed = F.round(_BINS_PER_DOUBLING * F.log2(F.greatest(ms, F.lit(_SHORTEST_MS))))
+        found.append(F.when(sum(times.values()).isNotNull(), _counter(F.lit(arm), "latency", timed)))
+    return rows.select(*keep, F.inline(F.array(*found))).where(F.col("measure").isNotNull())
 
 
 class Evidence(Counter):

@@ -21,8 +21,7 @@ from latewatch.operators.canary import (
     WATCHING,
     Evidence,
     RolloutPolicy,
-    latency_observations,
-    score_observations,
+    observations,
 )
 from latewatch.operators.frames import from_records
 from latewatch.operators.requests import admit_requests
@@ -84,8 +83,7 @@ def start_rollout(
         with cached(answer_with_canary(arrivals, stable, canary, share)) as answered:
             outputs.write_all(answered, batch_id)
             if decision["state"] == WATCHING:
-                observed = score_observations(answered).union(latency_observations(answered))
-                evidence = _evidence(decision["counts"])
+                evidence, observed = _evidence(decision["counts"]), observations(answered)
                 evidence.update(_evidence(observed.groupBy(*observed.columns).count().collect()))
                 decision |= evidence.summary() | {"counts": [(*key, count) for key, count in sorted(evidence.items())]}
                 decision["state"], decision["reason"] = policy.decide(evidence, needs_timing=handler_times is not None)

@@ -1,14 +1,16 @@
 """The canary controller, from its policy to whole releases. The handler times here are made up for the tests."""
 
 import math
+from datetime import timedelta
 
 import pytest
 
 from latewatch.operators.canary import PROMOTED, ROLLED_BACK, WATCHING, Evidence, RolloutPolicy
+from latewatch.plans.release.trials import try_releases
 from latewatch.sources.model_store import load_model, save_model
 from latewatch.sources.outputs import ScoringOutputs
 from latewatch.streaming.rollout import canary_rollout_control, decision_table, start_rollout
-from tests.support import CALM_ORDER, FAULTY_MODEL, RISKY_ORDER, Feed, request, stump
+from tests.support import CALM_ORDER, FAULTY_MODEL, NOON, RISKY_ORDER, Feed, request, stump, table_of
 
 STABLE, TWIN = stump(-2.0, 2.0, "stable"), stump(-2.0, 2.0, "twin")
 
@@ -57,6 +59,26 @@ def test_counts_and_decisions_do_not_depend_on_partitioning(spark, medium_dir):
     assert decisions(2, "128m") == decisions(5, "32k") != []
 
 
+def test_each_release_is_tried_on_the_days_that_landed_in_its_time(spark):
+    midnight = NOON - timedelta(hours=12)
+    canaries = {0: TWIN, 3: TWIN, 4: FAULTY_MODEL, 9: TWIN}
+    releases = {midnight + timedelta(days=day): model for day, model in canaries.items()}
+    landing_days = {i: i % 6 - 1 for i in range(12_000)}
+    requests = [request(i, RISKY_ORDER if i % 5 else CALM_ORDER, seconds=-10**6) for i in landing_days]
+    handling = [
+        {"intake_id": i, "landed_at": NOON + timedelta(day), "stable_ms": 3.0, "canary_ms": 9.0 if day == 3 else 3.0}
+        for i, day in landing_days.items()
+    ]
+    tables = table_of(spark, "scoring_requests", requests * 2), table_of(spark, "request_handling", handling * 2)
+    trials = sorted(try_releases(*tables, STABLE, releases).collect())
+    assert [(row.last_day and row.last_day.day, row.n_timed, row.reason) for row in trials] == [
+        (11, 4_000, "the canary kept all limits"),
+        (13, 2_000, "the canary is too slow"),
+        (14, 2_000, "the canary has more errors"),
+        (None, 0, "too few requests to decide"),
+    ]
+
+
 def evidence(n_canary=1_000, n_errors=0, n_high=0, n_timed=1_000, n_slow=0):
     counts = {
         ("stable", "score", 1): 9_000,
