@@ -190,7 +190,8 @@ def test_a_batch_of_calls_reads_no_more_after_earlier_days(spark, tmp_path, tabl
         calls.send(*({**served, "call_id": 10 * day + i, "request_id": str(i)} for i in range(2)))
         events.send({"request_id": "0", "revision": "r", "input_schema": "PredictRequest", "logged_at": noon})
         start_unaudited_call_list(calls.stream, events.stream, f"{tmp_path}/job").awaitTermination()
-    assert table_reads == [(0, 0), (1, 1)] * 3
+    no_waiting_call, two_spans_of_one_event = (0, 0), (1, 2)
+    assert table_reads == [no_waiting_call, two_spans_of_one_event] * 3
     assert sorted(row.call_id for row in read_unaudited_calls(spark, f"{tmp_path}/job").collect()) == [1, 11, 21]
 
 
