@@ -1,14 +1,15 @@
 """What the labeller sees of a block: its tag path, its hashed words and its place on the page, in a row of bytes."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
 
-from latewatch.llm.html_blocks import Element, Page
+from latewatch.llm.html_blocks import Block, Element, Page
 from latewatch.llm.text import words_of
 
-N_NAMES, _WORD_BUCKETS, _N_MEASURES = 256, 96, 14
+N_NAMES, _WORD_BUCKETS, _N_MEASURES = 256, 96, 16
 _PATH_BYTES = 2 * N_NAMES // 8
 ROW_BYTES = _PATH_BYTES + _WORD_BUCKETS + _N_MEASURES
 N_INPUTS = 2 * N_NAMES + _WORD_BUCKETS + _N_MEASURES
@@ -16,12 +17,13 @@ N_INPUTS = 2 * N_NAMES + _WORD_BUCKETS + _N_MEASURES
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z]{2,}")
 _HIDING = re.compile(r"\shidden\b|display\s*:\s*none", re.IGNORECASE)
+_SENTENCE_ENDS = '.!?…。"”'
 
 
-def names_of(tag: str, attributes: str) -> list[str]:
+def names_of(tag: str, attributes: str) -> tuple[str, ...]:
     """An element's tag in angle brackets, and the words of its class, id and role."""
     words = [word.lower() for value in _NAMING.findall(attributes) for word in _NAME.findall(value)]
-    return [f"<{tag}>", *words, *["hidden"] * bool(_HIDING.search(attributes))]
+    return f"<{tag}>", *words, *["hidden"] * bool(_HIDING.search(attributes))
 
 
 def _leaf_names(element: Element) -> list[str]:
@@ -44,6 +46,64 @@ def _depths_shared_with(anchor: Element, elements: Sequence[Element]) -> list[in
     return depths
 
 
+def _routes(page: Page, names: Sequence[tuple[str, ...]]) -> list[int]:
+    """A number for each element, which is the same for elements with the same names all along their paths."""
+    routes, numbers = [0], {}
+    for element in page.elements[1:]:
+        routes.append(numbers.setdefault((routes[element.parent.number], names[element.number]), len(numbers) + 1))
+    return routes
+
+
+def _own_size(block: Block) -> int:
+    return max(len(block.text) - block.n_linked, 1)
+
+
+class _Landmarks:
+    """Where a page's headline and the bulk of its text lie. `routes` numbers the distinct tag paths of its elements."""
+
+    def __init__(self, page: Page, routes: Sequence[int]) -> None:
+        self._blocks, self._routes = page.blocks, routes
+        self._in_parent, self._in_grandparent, self._on_route = ([0] * len(routes) for _ in range(3))
+        sizes = list(map(_own_size, page.blocks))
+        for (_, element, _, _), size in zip(page.blocks, sizes):
+            self._in_parent[element.parent.number] += size
+            self._in_grandparent[element.parent.parent.number] += size
+            self._on_route[routes[element.number]] += size
+        self._total = sum(sizes)
+        self._densest = page.elements[self._in_parent.index(max(self._in_parent))]
+        self._near_densest = _depths_shared_with(self._densest, page.elements)
+
+        self._headline_no = max(range(len(sizes)), key=lambda i: (page.blocks[i].element.tag == "h1", sizes[i]))
+        self.near_headline = _depths_shared_with(page.blocks[self._headline_no].element, page.elements)
+        lead_no = next((i for i in range(self._headline_no + 1, len(sizes)) if sizes[i] > 40), self._headline_no)
+        self._story_depth = self.near_headline[page.blocks[lead_no].element.number]
+
+    def measures(self) -> Iterator[tuple[float, ...]]:
+        """For each block: its own form, the step from the block before, and where it lies from the landmarks."""
+        headline, last_depth, last_route = self._blocks[self._headline_no].element, 0, None
+        for block_no, (text, element, n_linked, shared_depth) in enumerate(self._blocks):
+            route, near_headline = self._routes[element.number], self.near_headline[element.number]
+            yield (
+                len(text) / 60,
+                len(text) / 400,
+                n_linked / len(text),
+                text[-1] in _SENTENCE_ENDS,
+                (last_depth - shared_depth) / 4,
+                (element.depth - shared_depth) / 4,
+                route == last_route,
+                self._in_parent[element.parent.number] / self._total,
+                self._in_grandparent[element.parent.parent.number] / self._total,
+                self._on_route[route] / self._total,
+                (headline.depth - 1 - near_headline) / 3,
+                (element.depth - near_headline) / 5,
+                (self._densest.depth - self._near_densest[element.number]) / 2,
+                near_headline < self._story_depth,
+                block_no >= self._headline_no,
+                headline.tag == "h1",
+            )
+            last_depth, last_route = element.depth, route
+
+
 class BlockEncoder:
     """Encodes blocks with a vocabulary of at most `N_NAMES` path names. Unknown names are ignored."""
 
@@ -53,12 +113,26 @@ class BlockEncoder:
     def _mask(self, names: Sequence[str]) -> int:
         return sum({self._bits.get(name, 0) for name in names})
 
+    def _paths(self, page: Page, names: Sequence[tuple[str, ...]], near_headline: Sequence[int]) -> Iterator[bytes]:
+        """Each block's tag path as bits, twice: whole, and from where it branches off the headline's.
+
+        The second form tells a sidebar from a wrapper of the whole page that is merely called "with-sidebar".
+        """
+        masks = [0]
+        for element in page.elements[1:]:
+            own, branches_off = self._mask(names[element.number]), near_headline[element.number] < element.depth
+            masks.append(masks[element.parent.number] | own | own << (N_NAMES * branches_off))
+        for block in page.blocks:
+            yield (masks[block.element.number] | self._mask(_leaf_names(block.element))).to_bytes(_PATH_BYTES)
+
     def encode(self, pages: Sequence[Page]) -> np.ndarray:
         """One row of `ROW_BYTES` per block of the pages."""
-        known, paths, measures = {}, [], []
-        for page in pages:
-            if page.blocks:
-                self._describe(page, known, paths, measures)
+        known_names, paths, measures = cache(names_of), [], []
+        for page in filter(lambda page: page.blocks, pages):
+            names = [known_names(element.tag, element.attributes) for element in page.elements]
+            landmarks = _Landmarks(page, _routes(page, names))
+            paths += self._paths(page, names, landmarks.near_headline)
+            measures += landmarks.measures()
         words = words_of([block.text for page in pages for block in page.blocks])
         cells = words.owners() * _WORD_BUCKETS + (words.hashes % _WORD_BUCKETS).astype(np.int64)
         counts = np.bincount(cells, minlength=len(paths) * _WORD_BUCKETS).reshape(-1, _WORD_BUCKETS)
@@ -66,57 +140,6 @@ class BlockEncoder:
         levels = np.rint(255 * np.hstack([shares, np.reshape(measures, (-1, _N_MEASURES)).clip(0, 1)])).astype(np.uint8)
         return np.hstack([np.frombuffer(b"".join(paths), np.uint8).reshape(-1, _PATH_BYTES), levels])
 
-    def _describe(self, page: Page, known: dict, paths: list[bytes], measures: list[tuple]) -> None:
-        """Append each block's path bits and measures.
-
-        A path is given twice: whole, and from where it branches off the headline's. The second form tells
-        a sidebar from a wrapper of the whole page that is merely called "with-sidebar".
-        """
-        headline = max(page.blocks, key=lambda block: (block.element.tag == "h1", len(block.text) - block.n_linked))
-        near_headline = _depths_shared_with(headline.element, page.elements)
-        masks, routes, route_numbers = [0], [0], {}
-        for element in page.elements[1:]:
-            key, parent = (element.tag, element.attributes), element.parent.number
-            if key not in known:
-                known[key] = self._mask(names := names_of(*key)), tuple(names)
-            mask, names = known[key]
-            masks.append(masks[parent] | mask | mask << N_NAMES * (near_headline[element.number] < element.depth))
-            routes.append(route_numbers.setdefault((routes[parent], names), len(route_numbers) + 1))
-
-        in_parent, in_grandparent, on_route = ([0] * len(masks) for _ in range(3))
-        for text, element, n_linked, _ in page.blocks:
-            size = max(len(text) - n_linked, 1)
-            in_parent[element.parent.number] += size
-            in_grandparent[element.parent.parent.number] += size
-            on_route[routes[element.number]] += size
-        total, densest = sum(in_parent), page.elements[in_parent.index(max(in_parent))]
-        near_densest = _depths_shared_with(densest, page.elements)
-
-        last_depth, last_route, is_past_headline = 0, None, False
-        for block in page.blocks:
-            text, element, n_linked, shared_depth = block
-            number, is_past_headline = element.number, is_past_headline or block is headline
-            paths.append((masks[number] | self._mask(_leaf_names(element))).to_bytes(_PATH_BYTES))
-            measures.append(
-                (
-                    len(text) / 60,
-                    len(text) / 400,
-                    n_linked / len(text),
-                    text[-1] in ".!?…。\"”",
-                    (last_depth - shared_depth) / 4,
-                    (element.depth - shared_depth) / 4,
-                    routes[number] == last_route,
-                    in_parent[element.parent.number] / total,
-                    in_grandparent[element.parent.parent.number] / total,
-                    on_route[routes[number]] / total,
-                    (headline.element.depth - 1 - near_headline[number]) / 3,
-                    (element.depth - near_headline[number]) / 5,
-                    (densest.depth - near_densest[number]) / 2,
-                    is_past_headline,
-                )
-            )
-            last_depth, last_route = element.depth, routes[number]
-
 
 def to_inputs(rows: np.ndarray, dtype: type = np.float32) -> np.ndarray:
     """Encoded rows as the network's `N_INPUTS` numbers."""

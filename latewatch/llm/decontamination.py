@@ -59,12 +59,21 @@ def _runs(words: np.ndarray, width: int) -> np.ndarray:
     return SpanHasher(words)(starts, starts + width)
 
 
-def _covered(item: np.ndarray, document: np.ndarray, width: int) -> np.ndarray:
-    """Whether each word of `item` lies in a run of `width` words, or of all its words, that `document` has too."""
-    width = min(width, len(item))
-    if not width:
-        return np.zeros(0, bool)
-    return np.convolve(np.isin(_runs(item, width), _runs(document, width)), np.ones(width)) > 0
+class _Document:
+    """A document's runs of words, which are sorted once however many items it is held against."""
+
+    def __init__(self, words: np.ndarray) -> None:
+        self._words, self._runs_by_width = words, {}
+
+    def covers(self, item: np.ndarray, width: int) -> np.ndarray:
+        """Whether each word of `item` lies in a run of `width` words, or of all its words, that is here too."""
+        width = min(width, len(item))
+        if not width:
+            return np.zeros(0, bool)
+        if width not in self._runs_by_width:
+            self._runs_by_width[width] = np.sort(_runs(self._words, width))
+        starts, _ = find_in(self._runs_by_width[width], _runs(item, width))
+        return np.bincount((starts[:, None] + np.arange(width)).ravel(), minlength=len(item)) > 0
 
 
 class Benchmark:
@@ -116,17 +125,18 @@ class Benchmark:
         owners = np.repeat(np.arange(len(n_passages)), n_passages)[passages[best_last]]
         return dict(zip(zip(owners.tolist(), self._item_of_piece[pieces[best_last]].tolist()), scores[best_last]))
 
-    def overlaps(self, item_no: int, document: np.ndarray, run_words: int) -> list[float | None]:
-        """The overlap of the item's question and of its answer with the words of `document`; null for an empty part."""
+    def _overlaps(self, item_no: int, document: _Document, run_words: int) -> list[float | None]:
+        """The overlap of the item's question and of its answer with `document`; null for an empty part."""
         words, n_question = self._words.of_text(item_no), self._question_lengths[item_no]
-        together = np.split(_covered(words, document, run_words), [n_question])
-        apart = (_covered(part, document, run_words) for part in np.split(words, [n_question]))
+        together = np.split(document.covers(words, run_words), [n_question])
+        apart = (document.covers(part, run_words) for part in np.split(words, [n_question]))
         return [float((one | other).mean()) if len(one) else None for one, other in zip(together, apart)]
 
     def matches(self, texts: Sequence[str], rules: MatchRules) -> list[list[tuple]]:
-        documents, found = words_of(texts), [[] for _ in texts]
-        for (text_no, item_no), score in self.retrieve(documents, rules.min_score).items():
-            question, answer = self.overlaps(item_no, documents.of_text(text_no), rules.run_words)
+        words, found = words_of(texts), [[] for _ in texts]
+        documents = [_Document(words.of_text(text_no)) for text_no in range(len(texts))]
+        for (text_no, item_no), score in self.retrieve(words, rules.min_score).items():
+            question, answer = self._overlaps(item_no, documents[text_no], rules.run_words)
             has_answer = answer is None or answer >= rules.min_answer_overlap
             if has_answer and (answer if question is None else question) >= rules.min_question_overlap:
                 found[text_no].append((self._item_ids[item_no], score, question, answer))

@@ -81,7 +81,7 @@ def fit_block_labeller(
 
     The examples are a seeded sample of at most `max_pages`, less those with more than `max_blocks` blocks.
     """
-    chosen = sample_ids(labelled.select("page_id").dropna().distinct(), "page_id", max_pages, seed)
+    chosen = sample_ids(labelled, "page_id", max_pages, seed)
     pages = labelled.join(F.broadcast(chosen), "page_id").groupBy("page_id")
     pages = materialize(pages.agg(F.max(F.struct("html", "text")).alias("page")).select("page.*"))
 

@@ -56,16 +56,17 @@ class Page:
         self.elements, self.blocks = [Element(0, "", "", None)], []
         self._current, self._open_tags = self.elements[0], Counter()
         self._pieces, self._n_linked, self._shared_depth = [], 0, 0
-        position, in_link = 0, False
+        self._link_holder: Element | None = None
+        position = 0
         for markup in _MARKUP.finditer(source):
             if markup.start() > position:
                 self._pieces.append(source[position : markup.start()])
-                self._n_linked += in_link * (markup.start() - position)
+                self._n_linked += len(self._pieces[-1]) if self._link_holder else 0
             position = markup.end()
             _, is_end, tag, attributes = markup.groups("")
             tag = tag.lower()
             if tag == "a":
-                in_link = not is_end
+                self._link_holder = self._current if "href" in attributes.lower() else None
             elif tag and tag not in INLINE:
                 self._end_block(ends_element=bool(is_end))
                 if is_end:
@@ -100,5 +101,7 @@ class Page:
         n_open = self._open_tags[tag]
         while n_open and self._open_tags[tag] == n_open:
             self._open_tags[self._current.tag] -= 1
+            if self._current is self._link_holder:
+                self._link_holder = None
             self._current = self._current.parent
         self._shared_depth = min(self._shared_depth, self._current.depth)

@@ -23,12 +23,12 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def sample_ids(rows: DataFrame, key: str, most: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A seeded sample of at most `most` rows from a narrow table with one row per `key`.
+    """A seeded sample of at most `most` of the distinct values of `key`, apart from null.
 
-    The rows are thinned out first, so the task that picks the sample gets about twice its size.
+    The rows are thinned out where they lie, so only about three times the sample is ever shuffled.
     """
-    draw = uniform(key, "training sample", seed)
-    return rows.where(draw <= (2 * most + 100) / max(rows.count(), 1)).orderBy(draw).limit(most)
+    draw, ids = uniform(key, "training sample", seed), rows.select(key).dropna()
+    return ids.where(draw <= (3 * most + 100) / max(ids.count(), 1)).distinct().orderBy(draw).limit(most)
 
 
 def _texts_of(sample: DataFrame, rows: DataFrame, key: str, column: str) -> DataFrame:
@@ -38,8 +38,8 @@ def _texts_of(sample: DataFrame, rows: DataFrame, key: str, column: str) -> Data
 
 
 def sample_texts(rows: DataFrame, key: str, column: str, most: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """`key` and `text` of a seeded sample of at most `most` rows. Rows with a null key are never drawn."""
-    return _texts_of(sample_ids(rows.select(key).dropna().distinct(), key, most, seed), rows, key, column)
+    """`key` and `text` of a seeded sample of at most `most` rows."""
+    return _texts_of(sample_ids(rows, key, most, seed), rows, key, column)
 
 
 def labelled_texts(
@@ -49,9 +49,11 @@ def labelled_texts(
 
     Labels other than 0 and 1 are ignored, and so are documents that have both.
     """
-    known = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1)).dropna()
-    agreed = known.groupBy("doc_id").agg(F.when(F.min("label") == F.max("label"), F.min("label")).alias("label"))
-    return _texts_of(sample_ids(agreed.dropna(), "doc_id", most, seed), docs, "doc_id", column)
+    label = F.col("label").try_cast("double")
+    known = labels.where(label.isin(0, 1)).select("doc_id", label.cast("int").alias("label"))
+    drawn = known.join(F.broadcast(sample_ids(known, "doc_id", most, seed)), "doc_id").groupBy("doc_id")
+    agreed = drawn.agg(F.when(F.min("label") == F.max("label"), F.min("label")).alias("label"))
+    return _texts_of(agreed.dropna(), docs, "doc_id", column)
 
 
 @dataclass(frozen=True)

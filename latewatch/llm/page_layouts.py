@@ -158,7 +158,11 @@ class _Surroundings:
 
     def sidebar(self, plain_tag: str) -> str:
         style, widgets = self._style, (self.related, self.advert, self.form, self._links, *[self._about] * 3)
-        content = style.maybe(0.2, lambda: style.words(2, 80)) or style.several(1, 3, lambda: style.one_of(*widgets))
+        content = style.one_of(
+            lambda: style.words(2, 80),
+            lambda: style.several(1, 3, lambda: style.tagged("p", style.words(2, 80))),
+            *[lambda: style.several(1, 3, lambda: style.one_of(*widgets))] * 3,
+        )
         return style.part("sidebar", content, plain_tag)
 
     def comments(self) -> str:

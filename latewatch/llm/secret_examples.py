@@ -29,9 +29,12 @@ KEY_FORMATS = (
     ("sk_live_", ALPHANUMERIC, 24), ("rk_live_", ALPHANUMERIC, 24), ("sk-", ALPHANUMERIC, 48), ("AIza", URL_SAFE, 35),
     ("xoxb-", URL_SAFE, 44), ("npm_", ALPHANUMERIC, 36), ("hf_", string.ascii_letters, 34), ("SG.", URL_SAFE, 66),
     ("AKIA", string.ascii_uppercase + string.digits, 16), ("ASIA", string.ascii_uppercase + string.digits, 16),
-    ("eyJhbGciOiJIUzI1NiJ9.eyJ", URL_SAFE, 80), ("", BASE64, 40), ("", ALPHANUMERIC, 32), ("", BASE64, 64),
+    ("eyJhbGciOiJIUzI1NiJ9.eyJ", URL_SAFE, 80),
 )
 
+# The alphabets of keys that have no prefix and any length.
+KEY_ALPHABETS = (ALPHANUMERIC, BASE64, URL_SAFE, string.ascii_lowercase + string.digits, HEX.upper())
+
 # Names under which settings hold secrets, and names under which they don't.
 SECRET_NAMES = (
     "password", "passwd", "pwd", "pass", "db_pass", "passphrase", "secret", "secret_key", "client_secret", "token",
@@ -63,6 +66,7 @@ NUMBER_FORMATS = (
 
 FINDINGS = "findings array<struct<kind string, before string, value string, after string, is_secret boolean>>"
 
+_COMMON_LETTERS = "".join(IDENTIFIER_WORDS)
 _PASSAGES_PER_ROW = 100
 
 
@@ -79,8 +83,10 @@ class _Writer:
         return "".join(self._rng.choice(string.digits) if one == "9" else one for one in pattern)
 
     def _word(self) -> str:
-        word = "".join(filter(str.isalpha, self._prose.words(self._rng, 1, 1))).lower()
-        return word if word.isascii() and word and self._rng.random() < 0.4 else self._rng.choice(IDENTIFIER_WORDS)
+        """A word of the corpus, a common one, or one of the same letters that stands for all unknown words."""
+        own = "".join(letter for letter in self._prose.words(self._rng, 1, 1).lower() if "a" <= letter <= "z")
+        unknown = self._random(_COMMON_LETTERS, 3, 10)
+        return self._rng.choice([own or unknown, self._rng.choice(IDENTIFIER_WORDS), unknown])
 
     def _joined(self, joint: str, style: Callable[[str], str] = str) -> str:
         return joint.join(style(self._word()) for _ in range(self._rng.randint(2, 5)))
@@ -90,6 +96,8 @@ class _Writer:
         return self._rng.choice(ASSIGNMENTS).format(self._rng.choice([name, name, name.upper(), name.title()]), value)
 
     def _key(self) -> str:
+        if self._rng.random() < 0.35:
+            return self._random(self._rng.choice(KEY_ALPHABETS), 20, 64)
         prefix, alphabet, length = self._rng.choice(KEY_FORMATS)
         return prefix + self._random(alphabet, length)
 

@@ -94,7 +94,7 @@ def fit_secret_detector(
     """
     shown = F.right("before", F.lit(BEFORE)), F.left("value", F.lit(INSIDE)), F.left("after", F.lit(AFTER))
     labelled = findings.where(F.col("is_secret").isNotNull()).select("kind", *shown, F.col("is_secret").cast("boolean"))
-    labelled = labelled.toDF("kind", "before", "value", "after", "is_secret").fillna("").distinct()
+    labelled = labelled.toDF("kind", "before", "value", "after", "is_secret").fillna("")
     sample = sample_ids(labelled.select(F.struct("*").alias("finding")), "finding", max_examples, seed)
     rows = sorted(zip(*sample.select("finding.*").toArrow().to_pydict().values()))
     labels, kinds = np.array([row[4] for row in rows], bool), np.array([row[0] for row in rows])

@@ -58,6 +58,11 @@ def test_blocks_of_broken_and_tricky_markup(source, blocks):
     assert [block.text for block in Page(source).blocks] == blocks
 
 
+def test_a_link_reaches_over_blocks_but_not_beyond_its_element():
+    page = Page("<div><a href=/><h3>one</h3><p>two</div><p>three <a name=x>four")
+    assert [block.n_linked for block in page.blocks] == [3, 3, 0]
+
+
 def test_labels_follow_the_main_text_in_order():
     assert block_labels(Page("<p>b<p>a<p>b<p>a"), "a\nunknown\n b") == [False, True, True, False]
 
