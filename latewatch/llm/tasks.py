@@ -50,5 +50,6 @@ def with_results(rows: DataFrame, kernel: Kernel, schema: str, *inputs: Column |
                 results = [pa.array(values, field.type) for values, field in zip(run(*block), fields, strict=True)]
                 yield pa.StructArray.from_arrays(results, fields=fields)
 
-    result = run_kernel(*inputs)
-    return rows.withColumns({name: result[name] for name in struct.names})
+    # Spark would copy a plain call into every later filter on its results. A generator runs once.
+    replaced = [rows[name] for name in rows.columns if name.lower() in struct.names]
+    return rows.select("*", F.inline(F.array(run_kernel(*inputs)))).drop(*replaced)

@@ -42,12 +42,12 @@ def test_blocks_hold_every_text_whole_and_in_order():
     assert max(map(len, blocks)) <= 256
 
 
-def test_a_kernel_runs_once_however_many_columns_it_fills(spark):
+def test_a_kernel_runs_once_however_its_results_are_used(spark):
     docs = documents(spark, ["ab", None]).withColumn("n", F.lit("clash"))
     result = with_results(docs, lambda texts: [list(map(len, texts)), texts], "n int, same string", "text")
     assert by_id(result, "n") == {0: 2, 1: 0}
     assert result.columns == [*docs.columns, "same"]
-    assert result._jdf.queryExecution().executedPlan().toString().count("run_kernel(") == 1
+    assert result.where("n > 0")._jdf.queryExecution().executedPlan().toString().count("run_kernel(") == 1
 
 
 def test_bytes_that_are_not_utf8_do_not_fail_a_task(spark):
