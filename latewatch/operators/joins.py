@@ -17,27 +17,32 @@ _SAMPLED_SHARE = 0.01
 _TASK = "_task"
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], least_rows: int) -> list[int]:
     """The hashes of the most frequent keys, going by a sample. They steer the plan, never the result."""
     sample = rows.sample(_SAMPLED_SHARE, seed=0).select(F.xxhash64(*keys).alias("key"))
-    frequent = sample.rollup("key").count().where(F.col("count") >= HOT_KEY_ROWS * _SAMPLED_SHARE)
+    frequent = sample.rollup("key").count().where(F.col("count") >= least_rows * _SAMPLED_SHARE)
     counts = dict(frequent.orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1))
     per_partition = counts.pop(None, 0) / shuffle_width(rows.sparkSession)
     return [key for key, count in counts.items() if count >= HOT_KEY_FILL * per_partition]
 
 
 def look_up(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", profile: DataFrame | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    profile: DataFrame | None = None,
+    hot_key_rows: int | None = None,
 ) -> DataFrame:
     """Join `facts` to a `table` with at most one row per key, and keys of the same types. Both may be large.
 
     Each side is read once. Facts with a hot key are dealt out over all tasks, and the table's rows for
     just those keys go to every task. Adaptive execution can't do this for us, since it splits no join
     whose side comes straight out of an aggregation. Hot keys are sought in `profile`, if it is given:
-    rows with the keys of `facts` that are cheaper to compute.
+    rows with the keys of `facts` that are cheaper to compute. Where rows are costly, lower `hot_key_rows`.
     """
     keys = list(keys)
-    hashes = _hot_key_hashes(facts if profile is None else profile, keys)
+    hashes = _hot_key_hashes(facts if profile is None else profile, keys, hot_key_rows or HOT_KEY_ROWS)
     if not hashes:
         return facts.join(table, keys, how)
     n_tasks, is_hot = shuffle_width(facts.sparkSession), is_among(f"xxhash64({', '.join(keys)})", hashes)

@@ -66,7 +66,7 @@ def test_each_vendors_top_orders_are_picked_before_the_shuffle(spark, small_dir,
     ("name", "n_scans"), [("live_quality_by_revision", 1), ("runtime_parity_replay", 1), ("audit_completeness", 2)]
 )
 def test_hot_keys_do_not_multiply_the_scans_of_the_large_tables(spark, small_dir, plan_of, monkeypatch, name, n_scans):
-    monkeypatch.setattr(joins, "_hot_key_hashes", lambda rows, keys: [1, 2])
+    monkeypatch.setattr(joins, "_hot_key_hashes", lambda *_: [1, 2])
     frame = type(spark.range(0))
     plans, checkpoint = [], frame.checkpoint
     monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
