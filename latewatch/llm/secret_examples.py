@@ -140,7 +140,6 @@ class _Writer:
                 lambda: choice(["", "", self._word(), self._word() + "."]) + self._joined("", str.title),
                 lambda: choice(["", "", "_", self._word() + "."]) + self._joined("_", choice([str, str, str.upper])),
                 lambda: self._joined(choice(["", *"-."]), choice([str, str.title])) + self._digits(choice(["", "99"])),
-                lambda: choice("-_./") * self._rng.randint(16, 70),
                 lambda: f"https://{self._word()}.example.org/{self._joined('/')}" + self._digits(choice(["", "/9999"])),
                 lambda: f"{self._joined('.')}{self._digits('.99@mail9')}.example.com",
             ]

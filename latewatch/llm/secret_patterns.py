@@ -17,10 +17,10 @@ _BASE_PATTERNS = {
 _CANDIDATE_PATTERNS = {
     # Whatever is assigned to any name, or follows the user's name in an address.
     "value": (r"""[:=] {0,8}["']?([^\s"'`,;:@<>()\[\]]+)""", 8),
-    # Any long run of the characters that keys are written in, unless it is a plain word.
+    # Any long run of the characters that keys are written in, unless it is a plain word or has no letter.
     "token": (r"([A-Za-z0-9+/_.-]{16,}={0,2})", 16),
 }
-_PLAIN_WORD = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+)\.?")
+_PLAIN = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+)\.?|[^A-Za-z]+")
 
 
 class Span(NamedTuple):
@@ -48,7 +48,7 @@ def base_findings(text: str) -> list[Span]:
 
 def candidates(text: str) -> list[Span]:
     spans = _matches(text, _CANDIDATE_PATTERNS)
-    return in_order(span for span in spans if span.kind == "value" or not _PLAIN_WORD.fullmatch(text, *span[1:3]))
+    return in_order(span for span in spans if span.kind == "value" or not _PLAIN.fullmatch(text, *span[1:3]))
 
 
 def beyond(base: Iterable[Span], others: Iterable[Span]) -> list[Span]:
