@@ -9,6 +9,9 @@ import numpy as np
 from latewatch.llm.arrays import unroll
 from latewatch.llm.learning import sigmoid
 
+# Cells are clipped, so that they can't drift on sequences that are far longer than any they were trained on.
+_CELL_LIMIT = 2.0
+
 
 def _schedule(lengths: np.ndarray) -> tuple[np.ndarray, list[slice]]:
     """The rows in the order in which each direction reads them, and the part of that order for each step."""
@@ -49,7 +52,7 @@ class BidirectionalLstm:
                 old_cells[:, step], old_hidden[:, step] = cells[:, going_on], hidden[:, going_on]
             gates[:, step] = sigmoid(gates[:, step] + old_hidden[:, step] @ weights["recurrent"])
             take, keep, show, content = self._split(gates[:, step])
-            cells[:, step] = keep * old_cells[:, step] + take * (2 * content - 1)
+            cells[:, step] = (keep * old_cells[:, step] + take * (2 * content - 1)).clip(-_CELL_LIMIT, _CELL_LIMIT)
             hidden[:, step] = show * np.tanh(cells[:, step])
         margins = np.bincount(rows.ravel(), (hidden @ weights["output"]).ravel(), len(inputs)) + weights["output_bias"]
         return margins, dense, gates, cells, hidden, old_cells, old_hidden
@@ -64,9 +67,11 @@ class BidirectionalLstm:
         by_margin = ((sigmoid(margins) - labels) / len(labels)).astype(gates.dtype)
         by_hidden = by_margin[rows][..., None] * weights["output"].mT
         by_cell, by_gate, squashed = np.zeros_like(cells), gates * (1 - gates), np.tanh(cells)
+        is_unclipped = np.abs(cells) < _CELL_LIMIT
         for earlier, step in reversed(list(zip([None, *steps], steps))):
             take, keep, show, content = self._split(gates[:, step])
             total = by_cell[:, step] + by_hidden[:, step] * show * (1 - squashed[:, step] ** 2)
+            total *= is_unclipped[:, step]
             by_take, by_keep = total * (2 * content - 1), total * old_cells[:, step]
             by_show, by_content = by_hidden[:, step] * squashed[:, step], 2 * total * take
             by_gate[:, step] *= np.concatenate([by_take, by_keep, by_show, by_content], axis=2)
