@@ -21,7 +21,7 @@ _REQUEST_COLUMNS = """
 _REJECTION_COLUMNS = f"payload string, errors {FIELD_ERRORS}"
 _AUDIT_LINE_KEYS = f"""
     timestamp timestamp, level string, logger string, message string, request_id string, model_version string,
-    input_schema string, prediction struct<{PREDICTION_COLUMNS}>, intake_id bigint"""
+    input_schema string, prediction struct<{PREDICTION_COLUMNS}>, latency_ms double, intake_id bigint"""
 
 
 def _by_day(requests: DataFrame) -> DataFrame:
@@ -61,8 +61,9 @@ class ScoringOutputs:
     def write_audit_log(self, answered: DataFrame, batch_id: int | None = None) -> None:
         """One JSON line per delivered prediction, as the online service writes them. No feature value is logged.
 
-        A line has no `latency_ms`: that is the time in a handler, and rows are scored in bulk without one.
+        A line has `latency_ms`, the time in a handler, only if the requests come with it.
         """
+        latency = F.round("latency_ms", 2) if "latency_ms" in answered.columns else F.lit(None)
         lines = answered.where(is_delivered()).withColumns(
             {
                 "timestamp": F.col("received_at"),
@@ -71,6 +72,7 @@ class ScoringOutputs:
                 "message": F.lit(PREDICTION_MESSAGE),
                 "input_schema": F.lit(PREDICTION_SCHEMA),
                 "prediction": F.struct(*PREDICTION_FIELDS),
+                "latency_ms": latency.cast("double"),
                 "log_date": utc.day("received_at"),
             }
         )

@@ -45,7 +45,8 @@ class Replay:
         rows = rows.withColumn("delivery_no", delivery_by_time(rows, table) if delivery_no is None else delivery_no)
         folder = Location(spark, new_folder(spark, "replay"))
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
-        rows.write.save(self._waiting.path, file_format, partitionBy="delivery_no", **format_options(file_format))
+        writer = rows.write.options(**format_options(file_format))
+        writer.save(self._waiting.path, file_format, partitionBy="delivery_no")
         self._inbox.make_folder()
         self.stream = read_feed(spark, table, self._inbox.path, file_format)
 
