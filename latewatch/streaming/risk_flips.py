@@ -34,6 +34,9 @@ _SCORE_FIELDS = ["order_id", "received_micros", "intake_id", "risk_score"]
 _SCORE_COLUMNS = "order_id bigint, received_micros bigint, intake_id bigint, risk_score double"
 _REQUEST_ORDER = ["received_micros", "intake_id"]
 
+# Up to 64 orders with neighbouring ids share one value of the state, since each visit to it has a fixed cost.
+_SHARED_ID_BITS = 6
+
 
 def _alert_table(spark: SparkSession, folder: str) -> KeyedTable:
     schema = """
@@ -58,16 +61,22 @@ def _is_latest_nearby() -> Column:
 
 
 def _recall_latest(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pass the batch's own requests on. For an order, give its latest known request and remember the new one."""
+    """Pass the batch's own requests on. For each order, give its latest known request and remember the new one."""
     visits_state, _ = key
     if not visits_state:
         yield from (frame[_SCORE_FIELDS].assign(was_known=False) for frame in frames)
         return
-    known = [tuple(state.get)] if state.exists else []
-    newest = max(max(zip(*(frame[name].tolist() for name in _SCORE_FIELDS))) for frame in frames)
-    state.update(max([newest, *known]))
-    if known:
-        yield pd.DataFrame([(*known[0], True)], columns=[*_SCORE_FIELDS, "was_known"])
+    known = {request[0]: tuple(request) for request in state.get[0]} if state.exists else {}
+    latest, recalled = dict(known), set()
+    for frame in frames:
+        for request in zip(*(frame[name].tolist() for name in _SCORE_FIELDS)):
+            order_id = request[0]
+            latest[order_id] = max(request, latest.get(order_id, request))
+            if order_id in known:
+                recalled.add((*known[order_id], True))
+    state.update((list(latest.values()),))
+    if recalled:
+        yield pd.DataFrame(list(recalled), columns=[*_SCORE_FIELDS, "was_known"])
 
 
 def _with_latest_known(scores: DataFrame) -> DataFrame:
@@ -77,13 +86,14 @@ def _with_latest_known(scores: DataFrame) -> DataFrame:
     """
     visits_state = F.explode(F.when(_is_latest_nearby(), F.lit([False, True])).otherwise(F.lit([False])))
     any_group = F.pmod(F.xxhash64("intake_id"), 8 * shuffle_width(scores.sparkSession))
+    own_group = F.shiftright("order_id", _SHARED_ID_BITS)
     grouped = (
         scores.withColumn("visits_state", visits_state)
-        .withColumn("group", F.when(F.col("visits_state"), F.col("order_id")).otherwise(any_group))
+        .withColumn("group", F.when(F.col("visits_state"), own_group).otherwise(any_group))
         .groupBy("visits_state", "group")
     )
-    result = f"{_SCORE_COLUMNS}, was_known boolean"
-    return grouped.applyInPandasWithState(_recall_latest, result, _SCORE_COLUMNS, "append", GroupStateTimeout.NoTimeout)
+    result, state = f"{_SCORE_COLUMNS}, was_known boolean", f"latest array<struct<{_SCORE_COLUMNS}>>"
+    return grouped.applyInPandasWithState(_recall_latest, result, state, "append", GroupStateTimeout.NoTimeout)
 
 
 def _within_reach(rows: DataFrame, history: KeyedTable, bucket: Column, batch_id: int) -> DataFrame:
