@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.llm.arrays import opens_run, shifted, unroll
-from latewatch.llm.tasks import text_blocks, with_results
+from latewatch.llm.tasks import text_blocks, use_small_batches, with_results
 from latewatch.llm.text import TextBlock, per_character
 
 # The letters that digits and signs stand for in leetspeak.
@@ -241,6 +241,7 @@ def fit_character_model(docs: DataFrame, column: str = "text") -> CharacterModel
         grams = np.flatnonzero(counts)
         yield pa.record_batch({"gram": grams, "count": counts[grams]})
 
+    use_small_batches(docs.sparkSession)
     partial = docs.select(column).mapInArrow(count_partition, "gram bigint, count bigint")
     totals = partial.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(N_GRAMS, np.int64)
