@@ -27,6 +27,9 @@ from latewatch.llm.tasks import with_results
 from latewatch.operators.joins import look_up
 from latewatch.sources.scratch import materialize, working_table
 
+# Comparing two texts is costly, so a leader with this many followers is worth spreading over all tasks.
+_BUSY_LEADER = 200
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -74,9 +77,9 @@ def _followers(collisions: DataFrame) -> DataFrame:
 
 
 def _links_to_leaders(followers: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    pairs = followers.select("doc_id", "leader").distinct()
+    pairs = materialize(followers.select("doc_id", "leader").distinct())
     leader_texts = texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("leader_text"))
-    compared = look_up(pairs.join(texts, "doc_id"), leader_texts, ["leader"], profile=followers)
+    compared = look_up(pairs.join(texts, "doc_id"), leader_texts, ["leader"], profile=pairs, hot_key_rows=_BUSY_LEADER)
     compared = with_results(compared, likeness.are_linked, "is_linked boolean", "text", "leader_text")
     return compared.where("is_linked").select(F.col("doc_id").alias("one"), F.col("leader").alias("other"))
 
