@@ -236,20 +236,21 @@ class _Article:
 
         return piece() + style.several(1, 2, lambda: style.maybe(0.6, self._surroundings.advert) + piece())
 
-    def whole(self, ending: str) -> str:
-        """The article, with the other matter of `ending` inside its element if it has one."""
+    def whole(self, ending: str, in_cell: bool) -> str:
+        """The article, with the other matter of `ending` inside its element. In a table cell it seldom has one."""
         style = self._style
         title = style.maybe(0.9, lambda: self.line("h1 h1 h1 h1 h1 h1 h2 h2 div", 12))
         title, rest = style.rng.choice([title] * 3 + [style.part("title", title)]), self._body() + ending
         forms = style.part("article", title + rest), title + style.part("article", rest), f"<hr>{title}{rest}<hr>"
-        return style.rng.choices(forms, [15, 2, 3])[0]
+        return style.rng.choices(forms, [4, 1, 15] if in_cell else [15, 2, 3])[0]
 
 
 def _layout(style: _Style, around: _Surroundings, article: _Article) -> str:
     rng, column_tag = style.rng, style.rng.choice(["div"] * 5 + ["td"])
     further = style.some_of({around.advert: 0.15, around.related: 0.3, around.comments: 0.5})
     endings, n_inside = [style.maybe(0.25, around.share), further], rng.choice([0, 0, 0, 1, 1, 2])
-    main = style.maybe(0.15, around.menu) + article.whole("".join(endings[:n_inside])) + "".join(endings[n_inside:])
+    story = article.whole("".join(endings[:n_inside]), in_cell=column_tag == "td")
+    main = style.maybe(0.15, around.menu) + story + "".join(endings[n_inside:])
     if column_tag == "td" or rng.random() < 0.5:
         main = style.part("main", main, column_tag)
     left, right = (style.maybe(chance, lambda: around.sidebar(column_tag)) for chance in (0.3, 0.5))
