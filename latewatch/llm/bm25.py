@@ -16,6 +16,15 @@ FULL_SCORE = 2**24
 _K1, _B = 1.2, 0.75
 
 
+@dataclass(frozen=True)
+class Collection:
+    """The counts over all entries that BM25 weights rest on. `n_holders` follows an index's sorted terms."""
+
+    n_entries: int
+    n_occurrences: int
+    n_holders: np.ndarray
+
+
 @dataclass(frozen=True)
 class Bm25Index:
     """Postings sorted by `key = term number * n_entries + entry`, and cut into blocks within each term's list."""
@@ -30,13 +39,24 @@ class Bm25Index:
     block_max: np.ndarray
 
     @classmethod
-    def build(cls, entries: np.ndarray, hashes: np.ndarray, n_entries: int, block_size: int = 16) -> "Bm25Index":
-        """Index the occurrences of the terms `hashes` in the `entries`, which are numbered from 0."""
+    def build(
+        cls,
+        entries: np.ndarray,
+        hashes: np.ndarray,
+        n_entries: int,
+        block_size: int = 16,
+        whole: Collection | None = None,
+    ) -> "Bm25Index":
+        """Index the occurrences of the terms `hashes` in the `entries`, which are numbered from 0.
+
+        If they are one shard of a `whole` collection, they score as they would in an index of all of it.
+        """
         lengths = np.bincount(entries, minlength=n_entries)
         entries, hashes, counts = tally(entries, hashes)
         terms, term_nos, n_holders = np.unique(hashes, return_inverse=True, return_counts=True)
-        rarity = np.log1p((n_entries - n_holders + 0.5) / (n_holders + 0.5))
-        damping = _K1 * (1 - _B + _B * lengths[entries] * n_entries / max(lengths.sum(), 1))
+        whole = whole or Collection(n_entries, lengths.sum(), n_holders)
+        rarity = np.log1p((whole.n_entries - whole.n_holders + 0.5) / (whole.n_holders + 0.5))
+        damping = _K1 * (1 - _B + _B * lengths[entries] * whole.n_entries / max(whole.n_occurrences, 1))
         weights = rarity[term_nos] * counts * (_K1 + 1) / (counts + damping)
         impacts = np.ceil(FULL_SCORE * weights / np.bincount(entries, weights)[entries]).astype(np.int64)
 

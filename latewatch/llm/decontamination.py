@@ -4,20 +4,27 @@ The items go into a BM25 index whose terms are pairs of adjacent words. Every pa
 is a query, and retrieves all items above a threshold. Each of those is then verified against the whole
 document, for its question and its answer apart. Case, punctuation and spacing play no role.
 
-The index is broadcast, so the corpus is read once and never shuffled.
+The index is broadcast, so the corpus is read once and never shuffled. A benchmark that is too large for
+that is cut into shards, which cost one more scan each and give the same matches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.llm.arrays import find_in
-from latewatch.llm.bm25 import Bm25Index
+from latewatch.llm.arrays import find_in, tally, to_lists
+from latewatch.llm.bm25 import Bm25Index, Collection
+from latewatch.llm.joins import lookup_in
 from latewatch.llm.tasks import with_results
 from latewatch.llm.text import SpanHasher, Words, words_of
+from latewatch.operators.ordered import running
+from latewatch.sources.scratch import materialize, new_folder, working_table
+
+# An index is several times larger than its items, and has to fit every task.
+INDEX_BYTES = 8 * 2**20
 
 # Items are indexed in pieces of at most this many terms. Passages are twice as long and begin this far
 # apart, so a piece that occurs anywhere in a document lies wholly inside one of its passages.
@@ -76,35 +83,57 @@ class _Document:
         return np.bincount((starts[:, None] + np.arange(width)).ravel(), minlength=len(item)) > 0
 
 
+def _item_words(questions: Sequence[str], answers: Sequence[str]) -> tuple[Words, np.ndarray]:
+    """The words of each item, and how many of them are its question's."""
+    parts = words_of([text for pair in zip(questions, answers) for text in pair])
+    return Words(parts.hashes, parts.bounds[::2]), np.diff(parts.bounds)[::2]
+
+
+def _cut_into_pieces(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The piece and the hash of every occurrence of a term, and each piece's item."""
+    terms = words.shingles(_TERM_WORDS)
+    lengths, items = np.diff(terms.bounds), terms.owners()
+    n_pieces = -(-lengths // PIECE_TERMS)
+    places = np.arange(len(items)) - terms.bounds[items]
+    pieces = (np.cumsum(n_pieces) - n_pieces)[items] + places * n_pieces[items] // lengths[items]
+    return pieces, terms.hashes, np.repeat(np.arange(len(lengths)), n_pieces)
+
+
+def _distinct_items(items: DataFrame) -> DataFrame:
+    parts = [F.coalesce(name, F.lit("")).alias(name) for name in ("question", "answer")]
+    return items.select("item_id", *parts).distinct()
+
+
+def _item_bytes() -> Column:
+    return F.octet_length("question") + F.octet_length("answer") + 8
+
+
+class OversizedBenchmarkError(ValueError):
+    """The items don't fit one index."""
+
+
 class Benchmark:
-    """The indexed items of a benchmark."""
+    """The items of a benchmark, or of one shard of a `whole` one, in a single index."""
 
-    def __init__(self, item_ids: Sequence[int | None], questions: Sequence[str], answers: Sequence[str]) -> None:
+    def __init__(
+        self,
+        item_ids: Sequence[int | None],
+        questions: Sequence[str],
+        answers: Sequence[str],
+        whole: Collection | None = None,
+    ) -> None:
         self._item_ids = list(item_ids)
-        parts = words_of([text for pair in zip(questions, answers) for text in pair])
-        self._words = Words(parts.hashes, parts.bounds[::2])
-        self._question_lengths = np.diff(parts.bounds)[::2]
-
-        terms = self._words.shingles(_TERM_WORDS)
-        lengths, items = np.diff(terms.bounds), terms.owners()
-        n_pieces = -(-lengths // PIECE_TERMS)
-        places = np.arange(len(items)) - terms.bounds[items]
-        pieces = (np.cumsum(n_pieces) - n_pieces)[items] + places * n_pieces[items] // lengths[items]
-        self._item_of_piece = np.repeat(np.arange(len(lengths)), n_pieces)
-        self._index = Bm25Index.build(pieces, terms.hashes, len(self._item_of_piece))
+        self._words, self._question_lengths = _item_words(questions, answers)
+        pieces, hashes, self._item_of_piece = _cut_into_pieces(self._words)
+        self._index = Bm25Index.build(pieces, hashes, len(self._item_of_piece), whole=whole)
 
     @classmethod
-    def load(cls, items: DataFrame, most_bytes: int = 32 * 2**20) -> "Benchmark":
-        """Index a table of `item_id`, `question` and `answer`. Repeated rows count once, and null parts are empty.
-
-        The index is several times larger than the items and has to fit every task, so a table of more
-        than `most_bytes` is refused. Check the corpus against such a benchmark in parts.
-        """
-        parts = [F.coalesce(name, F.lit("")).alias(name) for name in ("question", "answer")]
-        distinct = items.select("item_id", *parts).distinct()
-        n_bytes = distinct.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 0
+    def load(cls, items: DataFrame, most_bytes: int = INDEX_BYTES) -> "Benchmark":
+        """Measure the `items`, and collect them only if they have at most `most_bytes`. See `index_benchmark`."""
+        distinct = _distinct_items(items)
+        n_bytes = distinct.agg(F.sum(_item_bytes())).first()[0] or 0
         if n_bytes > most_bytes:
-            raise ValueError(f"the benchmark has {n_bytes} bytes, and one index takes at most {most_bytes}")
+            raise OversizedBenchmarkError(f"the benchmark has {n_bytes} bytes, and one index takes at most {most_bytes}")
         return cls(*distinct.toArrow().to_pydict().values())
 
     def retrieve(self, documents: Words, min_score: float) -> dict[tuple[int, int], float]:
@@ -142,14 +171,88 @@ class Benchmark:
                 found[text_no].append((self._item_ids[item_no], score, question, answer))
         return [sorted(own, key=lambda match: [(value is None, value) for value in match]) for own in found]
 
+    def with_matches(self, docs: DataFrame, rules: MatchRules, column: str) -> DataFrame:
+        return with_results(docs, lambda texts: [self.matches(texts, rules)], _MATCHES, column)
+
+
+def _item_counts(questions: Sequence[str], answers: Sequence[str]) -> list:
+    """Per item, its numbers of pieces and of occurrences of terms, and each term once per piece that holds it."""
+    pieces, hashes, items = _cut_into_pieces(_item_words(questions, answers)[0])
+    holders, terms, _ = tally(pieces, hashes)
+    order, n_items = np.argsort(holders), len(questions)
+    listed = to_lists(items[holders[order]], terms[order].view(np.int64), n_items)
+    return [np.bincount(items, minlength=n_items), np.bincount(items[pieces], minlength=n_items), listed]
+
+
+def _in_order(matches: Column) -> Column:
+    """Matches in the order that a single index gives them: by each field in turn, nulls last."""
+
+    def keyed(match: Column) -> Column:
+        values = (match[name] for name in ("item_id", "score", "question_overlap", "answer_overlap"))
+        return F.struct(*(F.struct(value.isNull(), value) for value in values), match.alias("match"))
+
+    return F.sort_array(F.transform(matches, keyed))["match"]
+
+
+class ShardedBenchmark:
+    """A benchmark of any size, kept in shared storage. A shard exceeds `shard_bytes` by at most one item.
+
+    Spark counts the terms of all items, so a score doesn't depend on where the cuts fall. Only one shard
+    is indexed at a time, and of the corpus only the texts' digests and their matches are ever stored.
+    """
+
+    def __init__(self, items: DataFrame, shard_bytes: int = INDEX_BYTES) -> None:
+        drawn = _distinct_items(items).withColumn("draw", F.xxhash64("item_id", "question", "answer"))
+        placed = running(drawn, [], ["draw"], {"bytes": _item_bytes()})
+        placed = placed.selectExpr(f"bytes_before div {shard_bytes:d} as shard", "item_id", "question", "answer")
+        schema = "n_pieces bigint, n_occurrences bigint, terms array<bigint>"
+        self._items = working_table(with_results(placed, _item_counts, schema, "question", "answer"))
+
+        in_shards = self._items.select("shard", F.explode("terms").alias("term")).groupBy("shard", "term").count()
+        overall = in_shards.groupBy("term").agg(F.sum("count").alias("n_holders"))
+        self._terms = working_table(in_shards.drop("count").join(overall, "term").orderBy("shard"))
+
+    def shards(self) -> Iterator[Benchmark]:
+        totals = F.sum("n_pieces"), F.sum("n_occurrences"), F.coalesce(F.max("shard"), F.lit(0))
+        n_pieces, n_occurrences, last_shard = self._items.agg(*totals).first()
+        for shard in range(last_shard + 1):
+            is_own = F.col("shard") == shard
+            terms = self._terms.where(is_own).toArrow()
+            n_holders = terms["n_holders"].to_numpy()[np.argsort(terms["term"].to_numpy().view(np.uint64))]
+            items = self._items.where(is_own).select("item_id", "question", "answer").toArrow()
+            yield Benchmark(*items.to_pydict().values(), Collection(n_pieces or 0, n_occurrences or 0, n_holders))
+
+    def with_matches(self, docs: DataFrame, rules: MatchRules, column: str) -> DataFrame:
+        spark, digest = docs.sparkSession, F.unhex(F.sha2(F.coalesce(column, F.lit("")), 256)).alias("digest")
+        folder = new_folder(spark, "benchmark-matches")
+        for shard in self.shards():
+            matched = shard.with_matches(docs.select(digest, F.col(column).alias("text")), rules, "text")
+            matched.where(F.size("matches") > 0).drop("text").distinct().write.parquet(folder, mode="append")
+        by_text = spark.read.schema(f"digest binary, {_MATCHES}").parquet(folder).groupBy("digest")
+        found = materialize(by_text.agg(_in_order(F.flatten(F.collect_list("matches"))).alias("matches")))
+
+        joined = lookup_in(found)(docs.select(digest, F.struct("*").alias("row")), ["digest"], "left")
+        row = F.col("row").withField("matches", F.coalesce("matches", F.array()))
+        return joined.select(row.alias("row")).select("row.*")
+
+
+def index_benchmark(items: DataFrame, index_bytes: int = INDEX_BYTES) -> Benchmark | ShardedBenchmark:
+    """Index a table of `item_id`, `question` and `answer`; in shards, if it has more than `index_bytes`.
+
+    Repeated rows count once, and null parts are empty.
+    """
+    try:
+        return Benchmark.load(items, index_bytes)
+    except OversizedBenchmarkError:
+        return ShardedBenchmark(items, index_bytes)
+
 
 def with_benchmark_matches(
-    docs: DataFrame, benchmark: Benchmark, rules: MatchRules = MatchRules(), column: str = "text"
+    docs: DataFrame, benchmark: Benchmark | ShardedBenchmark, rules: MatchRules = MatchRules(), column: str = "text"
 ) -> DataFrame:
     """Add `matches`, all verified items in the order of their ids, and `contaminated`, whether there is one.
 
     A null or empty text matches nothing, nor does an item without words. An item without a question is
     judged by its answer.
     """
-    matched = with_results(docs, lambda texts: [benchmark.matches(texts, rules)], _MATCHES, column)
-    return matched.withColumn("contaminated", F.size("matches") > 0)
+    return benchmark.with_matches(docs, rules, column).withColumn("contaminated", F.size("matches") > 0)

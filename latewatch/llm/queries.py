@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from latewatch.functions.basics import pick
 from latewatch.llm.chat import format_conversations
-from latewatch.llm.decontamination import Benchmark, as_completion_items, with_benchmark_matches
+from latewatch.llm.decontamination import (
+    Benchmark,
+    ShardedBenchmark,
+    as_completion_items,
+    index_benchmark,
+    with_benchmark_matches,
+)
 from latewatch.llm.extraction import fit_block_labeller, with_main_texts
 from latewatch.llm.learning import is_held_out
 from latewatch.llm.mixing import MixPlan, document_sizes, plan_mix, source_sizes, water_fill
@@ -64,8 +70,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(scored, GOOD_FROM)
 
 
-def standard_benchmark(spark: SparkSession, data_dir: str) -> Benchmark:
-    return Benchmark.load(as_completion_items(read_table(spark, data_dir, "benchmark")))
+def standard_benchmark(spark: SparkSession, data_dir: str) -> Benchmark | ShardedBenchmark:
+    return index_benchmark(as_completion_items(read_table(spark, data_dir, "benchmark")))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

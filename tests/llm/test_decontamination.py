@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from latewatch.llm.arrays import scramble
 from latewatch.llm.bm25 import Bm25Index
-from latewatch.llm.decontamination import Benchmark, MatchRules, as_completion_items, with_benchmark_matches
+from latewatch.llm.decontamination import (
+    Benchmark,
+    MatchRules,
+    ShardedBenchmark,
+    as_completion_items,
+    index_benchmark,
+    with_benchmark_matches,
+)
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 ITEMS = "item_id bigint, question string, answer string"
@@ -76,12 +83,37 @@ def test_questions_and_answers_are_verified_apart(spark):
     assert sorted(row.doc_id for row in strict.where("contaminated").collect()) == [0, 0, 1, 1, 3, 3, 4, 4]
 
 
+def test_a_benchmark_in_shards_gives_the_matches_and_scores_of_one_index(spark):
+    rows = [(i, f"{prose('shared', 12)} {prose(i, 10 + 15 * i)}", prose(-i - 1, 6)) for i in range(12)]
+    items = spark.createDataFrame([*rows, rows[0], (None, *rows[1][1:]), (20, None, None)], ITEMS)
+    leaks = [f"{prose(99, 40)} {question} {answer}" for _, question, answer in rows]
+    docs = documents(spark, [*leaks, " ".join(leaks), *(leak[:-70] for leak in leaks), prose(98), *ODD_TEXTS])
+    docs = docs.union(docs).coalesce(2).withColumns(dict.fromkeys(["matches", "digest", "row"], F.lit("clash")))
+
+    def results(benchmark):
+        matched = with_benchmark_matches(docs, benchmark).select("doc_id", "digest", "row", "contaminated", "matches")
+        rounded = F.transform("matches", lambda match: match.withField("score", F.round(match["score"], 5)))
+        return sorted(matched.withColumn("matches", rounded).collect(), key=lambda row: row.doc_id)
+
+    sharded, expected = index_benchmark(items, index_bytes=2_500), results(Benchmark.load(items))
+    assert 3 <= len(list(sharded.shards())) <= 4
+    assert any(match.score < 0.9 for row in expected for match in row.matches)
+    assert [match.item_id for match in expected[2 * len(leaks)].matches] == [*range(12), None]
+    assert results(sharded) == expected
+
+
+def test_empty_tables_match_nothing_in_shards(spark):
+    nothing = ShardedBenchmark(spark.createDataFrame([], ITEMS))
+    assert by_id(with_benchmark_matches(documents(spark, [prose(0), None]), nothing), "matches") == {0: [], 1: []}
+    assert with_benchmark_matches(documents(spark, []), nothing).collect() == []
+
+
 def test_plain_passages_become_completion_items(spark):
     passages = spark.createDataFrame([(1, "a b\nc d e f g  h"), (2, "a"), (3, None)], "item_id bigint, text string")
     assert as_completion_items(passages).collect() == [(1, "a b c d e f", "g h"), (2, "a", ""), (3, "", "")]
 
 
-def test_empty_tables_match_nothing_and_an_oversized_benchmark_is_refused(spark):
+def test_empty_tables_match_nothing_and_one_index_refuses_an_oversized_benchmark(spark):
     nothing = Benchmark.load(spark.createDataFrame([], ITEMS))
     assert by_id(with_benchmark_matches(documents(spark, [prose(0), None]), nothing), "matches") == {0: [], 1: []}
     assert with_benchmark_matches(documents(spark, []), nothing).collect() == []
