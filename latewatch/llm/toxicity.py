@@ -3,7 +3,8 @@
 A *cue* is a word of the restored text or the beginning of one, so that a stem covers its inflections.
 The score is a logistic regression on how often each cue occurs, in which cues can only raise the risk and
 an L1 penalty keeps few of them. One insult therefore counts in a long text too, while the thousands of
-harmless words around it add no noise.
+harmless words around it add no noise. Each weight is also drawn towards its cue's own log odds. Without
+that, an insult that the examples only show beside others would be explained away and count for nothing.
 
 Training grows a working set. Spark finds the cues that best explain the current errors, and only the
 counts of those cues are collected to refit the weights.
@@ -28,12 +29,15 @@ from latewatch.sources.scratch import working_table
 
 STEM_LENGTHS = range(3, 9)
 
-_L1_PENALTY = 0.2
+_L1_PENALTY = 0.7
+_PRIOR_PULL = 0.5
+_PRIOR_SCALE = 1.5
 _LENGTH_PENALTY = 1.0
 _TYPICAL_WORDS = 300
 
 # No step of the solver moves a margin by more than this, or Newton's method could overshoot.
 _LONGEST_STRIDE = 1.5
+_DAMPING = _PRIOR_PULL + 0.1
 
 
 def cue_occurrences(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,22 +85,29 @@ class _SparseRegression:
         self.columns: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         self.weights: dict[int, float] = {}
 
+    def _prior_weight(self, rows: np.ndarray) -> float:
+        """The weight that a cue's examples suggest by themselves. It takes several toxic ones to suggest much."""
+        n_toxic = self.labels[rows].sum()
+        return _PRIOR_SCALE * max(float(np.log((n_toxic + 0.5) / (len(rows) - n_toxic + 2))), 0.0)
+
     def _newton_step(self, rows: np.ndarray | slice, values: np.ndarray, pull: float, low: float, high: float) -> float:
         chances = sigmoid(self.margins[rows])
         slope, curvature = values @ (chances - self.labels[rows]) + pull, (values * values) @ (chances * (1 - chances))
         longest = _LONGEST_STRIDE / values.max(initial=1.0)
-        step = min(max(-slope / (curvature + 0.1), low, -longest), high, longest)
+        step = min(max(-slope / (curvature + _DAMPING), low, -longest), high, longest)
         self.margins[rows] += step * values
         return step
 
     def fit(self, n_sweeps: int = 60) -> None:
         """Each sweep visits the cues in use, in the order of their arrival, and every tenth one all cues."""
         everyone, ones = slice(None), np.ones(len(self.labels))
+        priors = {cue: self._prior_weight(rows) for cue, (rows, _) in self.columns.items()}
         for sweep in range(n_sweeps):
             for cue, (rows, values) in self.columns.items():
                 weight = self.weights.get(cue, 0.0)
                 if weight or sweep % 10 == 0:
-                    self.weights[cue] = weight + self._newton_step(rows, values, _L1_PENALTY, -weight, np.inf)
+                    pull = _L1_PENALTY + _PRIOR_PULL * (weight - priors[cue])
+                    self.weights[cue] = weight + self._newton_step(rows, values, pull, -weight, np.inf)
             self.bias += self._newton_step(everyone, ones, 0.0, -np.inf, np.inf)
             pull = _LENGTH_PENALTY * self.length_weight
             self.length_weight += self._newton_step(everyone, self.lengths, pull, -np.inf, -self.length_weight)

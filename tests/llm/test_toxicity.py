@@ -88,6 +88,13 @@ def test_a_disguise_an_inflection_or_a_long_text_hides_nothing(model):
     assert model.scores([prose(1, 20_000)]) < 0.1
 
 
+def test_an_insult_that_was_only_seen_beside_others_counts_on_its_own(spark):
+    insults = {0: "idiot idiot", 4: "idiot idiot", 8: "idiot idiot nitwit"}
+    docs = documents(spark, [f"{prose(i, 60)} {insults.get(i % 12, '')}" for i in range(240)])
+    fitted = fit_toxicity_model(docs, spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(240)], LABELS))
+    assert (fitted.scores([f"{prose(500, 60)} nitwit nitwit", prose(500, 60)]) >= 0.5).tolist() == [True, False]
+
+
 def test_odd_and_repeated_rows(spark, model):
     docs = documents(spark, ODD_TEXTS).withColumns(dict.fromkeys(["score", "restored"], F.lit("clash")))
     rows = with_toxicity_scores(docs.union(docs), model).select("doc_id", "score").collect()
