@@ -23,6 +23,7 @@ PART_MARKUP = {
     "main": ("main", "main content primary column main-content"),
     "article": ("article article main section", "article post entry story content text hentry"),
     "title": ("header", "title headline entry-header post-title"),
+    "lead": ("p p div h2", "lead intro standfirst subtitle summary"),
     "body": ("div section", "entry-content article-body post-content story-body text prose"),
     "header": ("header", "header masthead site-header top topbar branding logo head hd"),
     "menu": ("nav", "nav menu navbar navigation breadcrumb breadcrumbs pagination tabs links"),
@@ -92,6 +93,11 @@ class _Style:
         name = rng.choice(names.split() if is_named else ["", "".join(rng.choices("qxzjkvw", k=8))])
         return self.tagged(tags if is_semantic else plain_tag, content, name)
 
+    def named_part(self, kind: str, content: str) -> str:
+        """A part that always bears its name, for places where nothing else could tell it from the article."""
+        tags, names = PART_MARKUP[kind]
+        return self.tagged(tags, content, self.rng.choice(names.split()))
+
     def words(self, least: int, most: int, kind: str = "") -> str:
         if kind in PART_PHRASES and self.rng.random() < 0.3:
             return self.rng.choice(PART_PHRASES[kind])
@@ -156,6 +162,11 @@ class _Surroundings:
     def share(self) -> str:
         return self._style.part("share", self._links())
 
+    def insert(self) -> str:
+        """Matter that interrupts the article wherever it likes, even right under the headline."""
+        kind = self._style.rng.choice(["advert", "advert", "advert", "notice", "sidebar", "share", "menu"])
+        return self._style.named_part(kind, self._links() if kind in ("share", "menu") else self._blurb(kind))
+
     def sidebar(self, plain_tag: str) -> str:
         style, widgets = self._style, (self.related, self.advert, self.form, self._links, *[self._about] * 3)
         content = style.one_of(
@@ -206,18 +217,32 @@ class _Article:
     def _group(self, tags: str, most: int, write: Writer) -> str:
         return self._style.tagged(tags, self._style.several(2, most, write))
 
+    def _table(self) -> str:
+        style = self._style
+        caption = style.maybe(0.3, lambda: self.line("caption", 10))
+        rows = style.several(2, 3, lambda: self._group("tr", 3, lambda: self.line("td td th", 4)))
+        return style.tagged("table", caption + style.tagged("tbody span", rows))
+
+    def _nested_item(self) -> str:
+        text = self._text(10)
+        return f"<li>{text}{self._style.maybe(0.5, lambda: self._group('ul ol', 3, lambda: self.line('li', 8)))}</li>"
+
     def _special(self) -> str:
         style, around = self._style, self._surroundings
         return style.one_of(
-            *[lambda: self.line("h2 h2 h3", 8) + self.paragraph()] * 2,
+            *[lambda: self.line("h2 h2 h2 h3 h3 h4 h5", 8) + self.paragraph()] * 2,
             lambda: self._group("ul ol", 5, lambda: self.line("li", 20)),
             lambda: self._group("ul ol", 5, lambda: self.line("li", 6)),
-            lambda: self._group("table", 3, lambda: self._group("tr", 3, lambda: self.line("td td th", 4))),
+            lambda: self._group("ul ol", 3, self._nested_item),
+            lambda: self._group("dl", 3, lambda: self.line("dt", 6) + self.line("dd", 25)),
+            lambda: style.tagged("details", self.line("summary", 8) + style.several(1, 3, self.paragraph)),
+            self._table,
             lambda: style.tagged("blockquote", self.line("p span", 50)),
             lambda: style.tagged("figure", self.line("figcaption", 14)),
             lambda: self.line("pre", 30),
             lambda: style.tagged("section section div", self.line("h2", 8) + style.several(1, 4, self.paragraph)),
             lambda: style.one_of(around.advert, around.advert, around.related, around.form) + self.paragraph(),
+            lambda: around.insert() + self.paragraph(),
         )
 
     def _run(self, most: int, variety: float) -> str:
@@ -240,7 +265,10 @@ class _Article:
         """The article, with the other matter of `ending` inside its element. In a table cell it seldom has one."""
         style = self._style
         title = style.maybe(0.9, lambda: self.line("h1 h1 h1 h1 h1 h1 h2 h2 div", 12))
-        title, rest = style.rng.choice([title] * 3 + [style.part("title", title)]), self._body() + ending
+        title += style.maybe(0.12, lambda: style.named_part("lead", self._text(30)))
+        title = style.rng.choice([title] * 3 + [style.part("title", title)])
+        title = style.maybe(0.06, self._surroundings.insert) + title
+        rest = style.maybe(0.15, self._surroundings.insert) + self._body() + ending
         forms = style.part("article", title + rest), title + style.part("article", rest), f"<hr>{title}{rest}<hr>"
         return style.rng.choices(forms, [4, 1, 15] if in_cell else [15, 2, 3])[0]
 

@@ -28,6 +28,8 @@ LAYOUTS = {
     "unnamed": f"""<div class=c1>{LINKS}</div><div class=c2><p>OTHER</p></div><div class=c3><div class=c4><h1>TITLE</h1>
         BODY</div><div class=c5><div class=c6><b>Jo</b><p>OTHER</p></div><div class=c6><b>Al</b><p>OTHER</p></div></div>
         </div><div class=c7><form><label>Mail</label><input><button>Go</button></form></div><div>&copy; OTHER</div>""",
+    "interrupted": f"""<article><nav>{LINKS}</nav><h1>TITLE</h1><div class=share>{LINKS}</div><div class=ad>OTHER</div>
+        BODY</article><footer>OTHER</footer>""",
     "table": f"""<table><tr><td colspan=3>{LINKS}<tr><td><ul><li><a href=/>One</a><li><a href=/>Two</a></ul>
         <td><h1>TITLE</h1>BODY<td><p>OTHER</p><tr><td colspan=3>OTHER</table>""",
 }
@@ -94,6 +96,14 @@ def test_articles_are_cut_from_layouts_written_by_hand(labeller, layout, n_parag
     assert labeller.main_texts([f"<html><body>{page}</body></html>"])[0].split("\n") == lines
 
 
+def test_definitions_folded_parts_captions_and_nested_lists_belong_to_the_article(labeller):
+    lines = [line(seed, n_words) for seed, n_words in enumerate([6, 50, 2, 15, 4, 5, 30, 6, 1, 2, 5, 4, 3])]
+    article = """<h1>{}</h1><p>{}<dl><dt>{}<dd>{}</dl><h4>{}</h4><details><summary>{}</summary><p>{}</details>
+        <table><caption>{}</caption><tbody><tr><td>{}<td>{}</table><ul><li>{}<ul><li>{}<li>{}</ul></ul>"""
+    page = f"<nav>{LINKS}</nav><article>{article.format(*lines)}</article><footer>{line('other', 9)}</footer>"
+    assert labeller.main_texts([page])[0].split("\n") == lines
+
+
 def test_odd_and_repeated_pages(spark, labeller):
     long = line(1, 50_000)
     rows = [(0, None), (1, ""), (2, "<script>a</script>"), (3, "<div>" * 20_000), (4, f"<article><p>{long}")]
