@@ -133,7 +133,7 @@ class Benchmark:
         distinct = _distinct_items(items)
         n_bytes = distinct.agg(F.sum(_item_bytes())).first()[0] or 0
         if n_bytes > most_bytes:
-            raise OversizedBenchmarkError(f"the benchmark has {n_bytes} bytes, and one index takes at most {most_bytes}")
+            raise OversizedBenchmarkError(f"the items have {n_bytes} bytes, and one index takes at most {most_bytes}")
         return cls(*distinct.toArrow().to_pydict().values())
 
     def retrieve(self, documents: Words, min_score: float) -> dict[tuple[int, int], float]:
