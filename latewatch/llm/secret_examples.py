@@ -1,7 +1,8 @@
 """Labelled findings for a team that has reviewed none yet.
 
 Random strings in the public formats of credentials, and harmless look-alikes, are set into the prose of
-sampled documents. They go through the same candidate search as real text. None of them is a real secret.
+sampled documents or between lines of source code. They go through the same candidate search as real text.
+None of them is a real secret.
 """
 
 import base64
@@ -58,6 +59,12 @@ ASSIGNMENTS = ("{}={}", "{} = {}", "{}: {}", '{} = "{}"', "{}='{}'", '"{}": "{}"
 KEY_SETTINGS = ("{}", "{}", '"{}"', "Authorization: Bearer {}", "-----BEGIN PRIVATE KEY-----\n{}\n")
 PLACEHOLDERS = ("${{{}}}", "YOUR_{}_HERE", "os.environ.{}", "{{{{{}}}}}", "xxxxxxxxxxxxxxxx", "********", "$ENV_{}")
 
+# Lines of source code, with up to three identifiers each.
+STATEMENTS = (
+    "{}({})", "{}({}, {})", "{} = {}", "{} = {}({})", "{}={},", "class {}({}):", "def {}(self, {}):", "import {}",
+    "@{}", 'raise {}("{}")', "return {}", "if {} is {}: pass", "for {} in {}:", "'{}': {},", "const {} = new {}();",
+)
+
 # Card and account numbers, addresses, times, versions and phone numbers, with a 9 for any digit.
 NUMBER_FORMATS = (
     "9999999999999999", "9999-9999-9999-9999", "DE99999999999999999999", "999.999.999.999.",
@@ -91,6 +98,32 @@ class _Writer:
     def _joined(self, joint: str, style: Callable[[str], str] = str) -> str:
         return joint.join(style(self._word()) for _ in range(self._rng.randint(2, 5)))
 
+    def _identifier(self) -> str:
+        choice = self._rng.choice
+
+        def numbered(word: str) -> str:
+            return word + self._digits(choice([""] * 10 + ["9", "99"]))
+
+        def name() -> str:
+            snake = self._joined("_", numbered)
+            camel = self._joined("", lambda word: numbered(choice([word.title()] * 4 + [word[:4].upper()])))
+            return choice([snake, snake, snake.upper(), camel, camel, f"_{snake}", f"_{camel}", f"__{self._word()}__"])
+
+        return choice(["", "", "", "self.", f"{self._word()}.", f"{name()}."]) + name()
+
+    def _statement(self) -> str:
+        form = self._rng.choice(STATEMENTS)
+        return form.format(*(self._identifier() for _ in range(form.count("{}"))))
+
+    def _surroundings(self) -> tuple[str, str]:
+        """What stands before and after a secret or a look-alike: mostly prose, and else source code."""
+        rng = self._rng
+        if rng.random() < 0.35:
+            indent = "\n" + "    " * rng.randrange(5)
+            return self._statement() + indent, indent + self._statement()
+        before = self._prose.words(rng, 0, 8) + rng.choice("   \n")
+        return before, rng.choice([" ", " ", "\n", ". ", ", "]) + self._prose.words(rng, 0, 4)
+
     def _assigned(self, names: Sequence[str], value: str) -> str:
         name = self._rng.choice(["", "", self._word() + "_"]) + self._rng.choice(names)
         return self._rng.choice(ASSIGNMENTS).format(self._rng.choice([name, name, name.upper(), name.title()]), value)
@@ -150,6 +183,8 @@ class _Writer:
         return choice(
             [
                 *[self._look_alike] * 4,
+                *[self._statement] * 2,
+                lambda: f"{choice(SECRET_NAMES)} = {self._identifier()}{choice('([')}{self._word()}",
                 lambda: self._assigned(IDENTIFIER_WORDS, self._look_alike()),
                 lambda: self._assigned(PLAIN_NAMES, self._look_alike()),
                 lambda: self._assigned(PLAIN_NAMES, self._code()),
@@ -161,10 +196,9 @@ class _Writer:
 
     def findings(self) -> Iterator[tuple]:
         """The labelled candidates of one passage."""
-        rng, is_secret = self._rng, self._rng.random() < 0.4
-        before = self._prose.words(rng, 0, 8) + rng.choice("   \n")
+        (before, after), is_secret = self._surroundings(), self._rng.random() < 0.4
         planted = self.secret() if is_secret else self.harmless()
-        text = before + planted + rng.choice([" ", " ", "\n", ". ", ", "]) + self._prose.words(rng, 0, 4)
+        text = before + planted + after
         for span in candidates(text):
             if len(before) <= span.start < len(before) + len(planted):
                 is_address = text.startswith("//", span.start) or text.endswith("@", 0, span.start)

@@ -1,5 +1,10 @@
 """Every credential here is made up for the tests."""
 
+import argparse
+import inspect
+import ipaddress
+import typing
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +12,7 @@ from pyspark.sql import functions as F
 from latewatch.llm.learning import sigmoid
 from latewatch.llm.secret_examples import starter_findings
 from latewatch.llm.secret_network import CharacterNetwork, encode, platt_scaling, recall_threshold, views
-from latewatch.llm.secret_patterns import base_findings
+from latewatch.llm.secret_patterns import CANDIDATE_KINDS, base_findings, candidates
 from latewatch.llm.secret_scan import fit_secret_detector, redact_secrets, with_secret_findings
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.llm.gradients import assert_gradients_match
@@ -87,6 +92,16 @@ def test_the_network_adds_secrets_by_their_shape_and_context(detector):
     assert detector.findings([f"{prose(1, 9)} {text} {prose(2, 9)}" for text in harmless]) == [[]] * len(harmless)
 
 
+def test_source_code_raises_few_false_alarms_and_hides_no_secret(detector):
+    sources = [inspect.getsource(module) for module in (argparse, inspect, ipaddress, typing)]
+    n_flagged = sum(span.kind in CANDIDATE_KINDS for spans in detector.findings(sources) for span in spans)
+    assert n_flagged <= 0.006 * sum(len(candidates(source)) for source in sources)
+
+    secrets = ["x7Gq2Lp9Zr4w", "Zk3x9QpLm2Vb7TnR4sYw8HdA1cJe6GuF"]
+    code = "class StorageClientConfig:\n    db_pass = '{}'\n    signing_key = '{}'\n    retries = 3".format(*secrets)
+    assert [code[span.start : span.end] for span in detector.findings([code])[0]] == secrets
+
+
 def test_redaction_changes_nothing_but_the_secrets(spark, detector):
     long = prose(1, 20_000)
     docs = documents(spark, [*ODD_TEXTS[:5], long, f'{long} token = "{HEX}" and AKIA{"Q7" * 8}'])
