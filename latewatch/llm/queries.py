@@ -13,6 +13,7 @@ from latewatch.llm.decontamination import (
     with_benchmark_matches,
 )
 from latewatch.llm.extraction import fit_block_labeller, with_main_texts
+from latewatch.llm.joins import lookup_in
 from latewatch.llm.learning import is_held_out
 from latewatch.llm.mixing import MixPlan, document_sizes, plan_mix, source_sizes, water_fill
 from latewatch.llm.near_duplicates import near_duplicate_classes
@@ -21,9 +22,12 @@ from latewatch.llm.quality import NeighbourClassifier, fit_quality_classifier, w
 from latewatch.llm.secret_examples import starter_findings
 from latewatch.llm.secret_patterns import BASE_KINDS
 from latewatch.llm.secret_scan import SecretDetector, fit_secret_detector, with_secret_findings
+from latewatch.llm.sharding import content_key, plan_shards, record_size
 from latewatch.llm.token_counts import Vocabulary, length_histogram
 from latewatch.llm.toxicity import fit_toxicity_model, with_toxicity_scores
+from latewatch.llm.vector_codes import fit_codebooks, with_codes
 from latewatch.operators.ordered import running
+from latewatch.sources.scratch import materialize
 from latewatch.sources.tables import spread_for_parsing, table_path
 
 TOXIC_FROM = 0.5
@@ -33,6 +37,11 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MAX_EPOCHS = 2
 
+N_SHARDS = 40
+
+# The part of `document_shards` that doesn't depend on the sample, for DuckDB.
+RECORD_SIZES_SQL = "SELECT doc_id, coalesce(strlen(text), 0) + 16 AS size FROM documents"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -138,3 +147,33 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = spread_for_parsing(read_table(spark, data_dir, "pages"))
     extracted = with_main_texts(pages, fit_block_labeller(practice_pages(pages)))
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard and slot, with shards of near-equal bytes. The texts are read once and never shuffled.
+
+    The `law` names what is balanced. A `grown_shard` exists only for shards that follow from the id alone.
+    """
+    text = F.coalesce("text", F.lit(""))
+    facts = {"size": record_size(text), "text_crc32": F.crc32(text.cast("binary")), "key": content_key(text)}
+    records = materialize(read_table(spark, data_dir, "documents").withColumns(facts).select("doc_id", *facts))
+    placed = plan_shards(records, N_SHARDS, F.col("key"), F.col("size")).with_slots(records)
+    described = placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+    return described.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four-byte code of every usable embedding, with its error and the summed error of its label."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(embeddings)
+    # Inside a struct, the null label matches itself in a join.
+    coded = with_codes(embeddings, codebooks).select("vec_id", "code", "error", F.struct("label").alias("label_key"))
+    coded = materialize(coded.where(F.isnotnull("code")))
+    label_errors = materialize(coded.groupBy("label_key").agg(F.try_sum("error").alias("label_error")))
+    return lookup_in(label_errors)(coded, ["label_key"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
