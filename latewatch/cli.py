@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from latewatch.catalog import all_jobs
+from latewatch.classifiers.base import BrokenModelError, Classifier
 from latewatch.features import MissingFeaturesError
-from latewatch.model import BrokenModelError, Model
 from latewatch.operators.boosting import SingleLabelError
 from latewatch.plans.audit.ingest import merge_log_lines
 from latewatch.plans.audit.retention import RETENTION_DAYS, apply_retention, disputed_request_ids
@@ -39,7 +39,7 @@ from latewatch.streaming.scoring import start_scoring
 from latewatch.streaming.unaudited_calls import start_unaudited_call_list
 
 
-def _model(spark: SparkSession, options: Namespace) -> Model:
+def _model(spark: SparkSession, options: Namespace) -> Classifier:
     registry = read_as(spark, "model_artifacts", options.registry) if options.registry else None
     return serving_model(spark, options.model_path, registry)
 

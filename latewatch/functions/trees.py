@@ -7,17 +7,27 @@ Features must be validated first: a null or NaN would silently go right at every
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from latewatch.model import Model, leaf_paths
+from latewatch.tree import Tree, leaf_paths
 
 MOST_LEAVES = 64
 
 
+class Ensemble(Protocol):
+    """What these functions read of a `Model`."""
+
+    base_margin: float
+    learning_rate: float
+    trees: Sequence[Tree]
+    features: Sequence[str]
+
+
 class Forest:
     """A model as lookup tables, after QuickScorer (Lucchese et al., 2015).
 
@@ -25,7 +35,7 @@ class Forest:
     leaves that a value in the bin allows. The masks of an order's features agree in one leaf.
     """
 
-    def __init__(self, model: Model) -> None:
+    def __init__(self, model: Ensemble) -> None:
         paths = [leaf_paths(tree) for tree in model.trees]
         n_leaves = max(map(len, paths), default=1)
         if n_leaves > MOST_LEAVES:
@@ -77,7 +87,7 @@ def _to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.T.ravel())
 
 
-def margin(model: Model) -> Column:
+def margin(model: Ensemble) -> Column:
     """Each row's margin under `model`."""
     forest = Forest(model)
     if not model.trees or not model.features:
@@ -90,7 +100,7 @@ def margin(model: Model) -> Column:
     return tree_margin(*model.features)
 
 
-def routed_margin(models: Sequence[Model], model_no: Column) -> Column:
+def routed_margin(models: Sequence[Ensemble], model_no: Column) -> Column:
     """Each row's margin under `models[model_no]` alone. A row with a null `model_no` isn't scored."""
     names = list(dict.fromkeys(name for model in models for name in model.features))
     forests = [(Forest(model), [names.index(name) for name in model.features]) for model in models]
@@ -108,7 +118,7 @@ def routed_margin(models: Sequence[Model], model_no: Column) -> Column:
     return routed_trees(model_no, *names)
 
 
-def what_if_margins(model: Model, features: Sequence[str], replacements: Sequence[Column]) -> Column:
+def what_if_margins(model: Ensemble, features: Sequence[str], replacements: Sequence[Column]) -> Column:
     """An array whose i-th margin is the row's with `features[i]` alone set to `replacements[i]`."""
     forest, width = Forest(model), len(model.features)
     feature_nos = [model.features.index(name) for name in features]
@@ -123,7 +133,7 @@ def what_if_margins(model: Model, features: Sequence[str], replacements: Sequenc
     return what_if_tree_margins(*model.features, *replacements)
 
 
-def contributions(model: Model) -> Column:
+def contributions(model: Ensemble) -> Column:
     """An array of what each of the model's features added to the row's margin.
 
     Each step from a split to its child credits the tested feature with the change in node value.

@@ -1,96 +1,47 @@
 """A fitted delay classifier: gradient-boosted trees and what is known about their training."""
 
 import math
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
-from datetime import datetime
-from typing import Any, NamedTuple, Self
+from typing import Any, Self
 
-from latewatch.features import FEATURE_NAMES, require_features
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from latewatch.classifiers.base import BrokenModelError, Classifier, Metadata
+from latewatch.functions.risk import sigmoid
+from latewatch.functions.trees import margin
+from latewatch.sources.filesystem import Location
+from latewatch.tree import Node, Tree
 
 # The paths of the model that serves by default and of the one that may replace it.
 CURRENT_MODEL = "model/current"
 CANDIDATE_MODEL = "model/candidate"
 
-UNKNOWN_VERSION = "unknown"
-
-
-class BrokenModelError(ValueError):
-    """A stored model could give no order a sound score."""
-
-
-class Node(NamedTuple):
-    """A leaf, or a split that sends values up to `threshold` to `left_no` and others to `right_no`."""
-
-    node_value: float
-    feature_no: int = -1
-    threshold: float = 0.0
-    left_no: int = -1
-    right_no: int = -1
-
-    @property
-    def is_leaf(self) -> bool:
-        return self.feature_no < 0
-
-
-# The nodes of one tree by node number; node 0 is the root.
-Tree = dict[int, Node]
-
-
-def leaf_paths(tree: Tree, node_no: int = 0) -> dict[int, list[tuple[Node, int]]]:
-    """For each leaf's number, from left to right, the steps down to it: a split and the child taken there."""
-    node = tree[node_no]
-    if node.is_leaf:
-        return {node_no: []}
-    return {
-        leaf_no: [(node, child_no), *steps]
-        for child_no in (node.left_no, node.right_no)
-        for leaf_no, steps in leaf_paths(tree, child_no).items()
-    }
-
 
 @dataclass(frozen=True)
-class Metadata:
-    """What was recorded when a model was trained. Any field can be unknown."""
-
-    version: str | None = None
-    trained_at: datetime | None = None
-    features: list[str] | None = None
-    f1_score: float | None = None
-    auc: float | None = None
-    settings: dict[str, float] | None = None
+class Model(Classifier):
+    """An order's margin is `base_margin` plus `learning_rate` times the sum of its leaves' values.
 
+    A node's `feature_no` counts through the model's `features`.
+    """
 
-@dataclass(frozen=True)
-class Model:
-    """An order's margin is `base_margin` plus `learning_rate` times the sum of its leaves' values."""
+    kind = "trees"
 
     base_margin: float
     learning_rate: float
     trees: tuple[Tree, ...] = ()
     metadata: Metadata | None = None
 
-    @property
-    def version(self) -> str:
-        stored = self.metadata and self.metadata.version
-        return UNKNOWN_VERSION if stored is None else stored
-
-    @property
-    def features(self) -> tuple[str, ...]:
-        """The columns that a node's `feature_no` counts through."""
-        stored = self.metadata and self.metadata.features
-        return FEATURE_NAMES if stored is None else tuple(stored)
+    def with_probability(self, rows: DataFrame, name: str, is_due: Column) -> DataFrame:
+        return rows.withColumn(name, F.when(is_due, sigmoid(margin(self))))
 
-    @property
-    def is_servable(self) -> bool:
-        """Whether the order record supplies every feature that the model needs."""
-        return set(self.features) <= set(FEATURE_NAMES)
+    def dump(self, folder: Location) -> dict[str, Any]:
+        return {name: value for name, value in self.to_record().items() if name != "metadata"}
 
-    def require_features(self, columns: Collection[str]) -> None:
-        require_features(columns, self.features)
-
-    def with_metadata(self, **fields: Any) -> Self:
-        return replace(self, metadata=replace(self.metadata or Metadata(), **fields))
+    @classmethod
+    def restore(cls, fields: Mapping[str, Any], folder: Location) -> Self:
+        return cls.from_record({**fields, "metadata": None})
 
     def with_tree(self, tree: Tree) -> Self:
         return replace(self, trees=(*self.trees, tree))

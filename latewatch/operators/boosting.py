@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from latewatch.features import FEATURE_NAMES
 from latewatch.functions.trees import Forest
-from latewatch.model import Model, Node, Tree, leaf_paths
+from latewatch.model import Model
 from latewatch.operators.cell_sums import Cells, Grid, sum_cells
+from latewatch.tree import Node, Tree, leaf_paths
 
 MODELS_PER_PASS = 6
 

@@ -7,8 +7,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latewatch.classifiers.base import UNKNOWN_VERSION
 from latewatch.features import FEATURE_NAMES
-from latewatch.model import CURRENT_MODEL, UNKNOWN_VERSION
+from latewatch.model import CURRENT_MODEL
 from latewatch.operators.frames import settings_records
 
 HEALTHY = "healthy"

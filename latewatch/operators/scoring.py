@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latewatch.classifiers.base import Classifier
 from latewatch.features import FEATURE_NAMES
 from latewatch.functions import trees
 from latewatch.functions.basics import pick
@@ -26,41 +27,53 @@ def with_decision(rows: DataFrame, score: Column) -> DataFrame:
     return rows.withColumn("risk_score", score).withColumns(decision)
 
 
-def predict(rows: DataFrame, model: Model) -> DataFrame:
-    """Add the `PREDICTION_FIELDS` to rows with valid features."""
+def with_score(rows: DataFrame, model: Classifier, name: str = "risk_score") -> DataFrame:
+    """Add the model's probability of delay, as `name`, to rows with valid features."""
     model.require_features(rows.columns)
-    return with_decision(rows, sigmoid(trees.margin(model))).withColumn("model_version", F.lit(model.version))
+    return model.with_probability(rows, name, F.lit(True))
+
 
+def predict(rows: DataFrame, model: Classifier) -> DataFrame:
+    """Add the `PREDICTION_FIELDS` to rows with valid features."""
+    return with_decision(with_score(rows, model), F.col("risk_score")).withColumn("model_version", F.lit(model.version))
 
-def predict_routed(rows: DataFrame, models: Sequence[Model], model_no: Column) -> DataFrame:
-    """Add the `PREDICTION_FIELDS` from `models[model_no]`. They are null where `model_no` is."""
+
+def predict_routed(rows: DataFrame, models: Sequence[Classifier], model_no: Column) -> DataFrame:
+    """Add the `PREDICTION_FIELDS` from `models[model_no]`, which can be of any kinds. They are null where that is."""
     for model in models:
         model.require_features(rows.columns)
-    scored = with_decision(rows, sigmoid(trees.routed_margin(models, model_no)))
+    if all(isinstance(model, Model) for model in models):
+        scored = with_decision(rows, sigmoid(trees.routed_margin(models, model_no)))
+    else:
+        names = [f"_score_{number}" for number in range(len(models))]
+        for number, model in enumerate(models):
+            rows = model.with_probability(rows, names[number], model_no == number)
+        scored = with_decision(rows, F.coalesce(*names)).drop(*names)
     return scored.withColumn("model_version", pick([model.version for model in models], model_no))
 
 
 def predict_with_each(
-    rows: DataFrame, models: Mapping[str | int, Model], key: str, keep: Sequence[Column | str]
+    rows: DataFrame, models: Mapping[str | int, Classifier], key: str, keep: Sequence[Column | str]
 ) -> DataFrame:
-    """One row per input row and model, in one pass: `keep`, the model's `key`, its `margin` and the decision."""
-    for model in models.values():
-        model.require_features(rows.columns)
-    margins = fan_out(rows, keep, ({key: name, "margin": trees.margin(model)} for name, model in models.items()))
-    return with_decision(margins, sigmoid(F.col("margin")))
+    """One row per input row and model, in one pass: `keep`, the model's `key` and the decision."""
+    variants = []
+    for number, (name, model) in enumerate(models.items()):
+        rows = with_score(rows, model, f"_score_{number}")
+        variants.append({key: name, "risk_score": F.col(f"_score_{number}")})
+    return with_decision(fan_out(rows, keep, variants), F.col("risk_score"))
 
 
-def score_orders(orders: DataFrame, model: Model) -> DataFrame:
+def score_orders(orders: DataFrame, model: Classifier) -> DataFrame:
     """Each valid order once, with its prediction.
 
     Copies are dropped after scoring, so the shuffle carries only the columns that the caller keeps.
     """
     model.require_features(orders.columns)
-    scored = distinct_orders(orders.where(is_valid_order()).withColumn("risk_score", sigmoid(trees.margin(model))))
+    scored = distinct_orders(with_score(orders.where(is_valid_order()), model))
     return with_decision(scored, F.col("risk_score")).withColumn("model_version", F.lit(model.version))
 
 
-def answer_admitted(admitted: DataFrame, models: Sequence[Model], model_no: Column | int = 0) -> DataFrame:
+def answer_admitted(admitted: DataFrame, models: Sequence[Classifier], model_no: Column | int = 0) -> DataFrame:
     """Give each of the `admit_requests` that `is_valid` a checked prediction from `models[model_no]`.
 
     Any other request never reaches a model. See `withhold_unsound` for predictions that fail the check.
@@ -69,12 +82,12 @@ def answer_admitted(admitted: DataFrame, models: Sequence[Model], model_no: Colu
     return withhold_unsound(predict_routed(admitted, models, F.when(is_valid, model_no)), is_valid)
 
 
-def answer_requests(requests: DataFrame, models: Sequence[Model], model_no: Column | int = 0) -> DataFrame:
+def answer_requests(requests: DataFrame, models: Sequence[Classifier], model_no: Column | int = 0) -> DataFrame:
     """Identify, validate, score and check raw requests, row by row; copies are left in."""
     return answer_admitted(admit_requests(requests), models, model_no).drop(*FEATURE_NAMES)
 
 
-def answer_with_canary(admitted: DataFrame, stable: Model, canary: Model, share: float) -> DataFrame:
+def answer_with_canary(admitted: DataFrame, stable: Classifier, canary: Classifier, share: float) -> DataFrame:
     """`answer_admitted` with `share` of the requests given to `canary`, as their `arm` records.
 
     Where its prediction is unsound, the request keeps the `broken_rules` and is answered by `stable` instead.

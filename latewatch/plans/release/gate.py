@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.catalog import job
+from latewatch.classifiers.base import Classifier
 from latewatch.features import FEATURE_NAMES
-from latewatch.model import Model
 from latewatch.operators.frames import from_records
 from latewatch.operators.requests import admit_requests, distinct_requests
 from latewatch.operators.scoring import answer_admitted, predict, withhold_unsound
@@ -31,13 +31,13 @@ def release_outputs(spark: SparkSession, output_dir: str, released_at: datetime)
     return ScoringOutputs(spark, f"{output_dir}/releases/{released_at:%Y%m%dT%H%M%S}")
 
 
-def _try_release(valid: DataFrame, model: Model, outputs: ScoringOutputs) -> None:
+def _try_release(valid: DataFrame, model: Classifier, outputs: ScoringOutputs) -> None:
     with cached(answer_admitted(valid, [model]).drop(*FEATURE_NAMES)) as answered:
         writes = outputs.write_predictions, outputs.write_audit_log, outputs.write_withheld
         side_by_side(valid.sparkSession, *(partial(write, answered) for write in writes))
 
 
-def _findings(spark: SparkSession, model: Model, outputs: ScoringOutputs) -> list[DataFrame]:
+def _findings(spark: SparkSession, model: Classifier, outputs: ScoringOutputs) -> list[DataFrame]:
     """Tables of one row each, which together hold what is known about a release."""
     smoke_order = spark.range(0, 1, numPartitions=1).select(*map(F.lit, SMOKE_ORDER)).toDF(*FEATURE_NAMES)
     return [
@@ -48,7 +48,7 @@ def _findings(spark: SparkSession, model: Model, outputs: ScoringOutputs) -> lis
     ]
 
 
-def gate_releases(requests: DataFrame, releases: Mapping[datetime, Model], output_dir: str) -> DataFrame:
+def gate_releases(requests: DataFrame, releases: Mapping[datetime, Classifier], output_dir: str) -> DataFrame:
     """Let every release answer all requests, and pass those that had no prediction withheld and pass the smoke test.
 
     Requests are validated, and the rejected ones quarantined, once for all releases. A rerun adds nothing.

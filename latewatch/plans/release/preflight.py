@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.catalog import job
-from latewatch.functions import trees
+from latewatch.classifiers.base import Classifier
 from latewatch.functions.basics import or_zero
-from latewatch.functions.risk import risk_class, sigmoid
+from latewatch.functions.risk import risk_class
 from latewatch.model import Model
 from latewatch.operators.frames import from_records
 from latewatch.operators.orders import valid_orders
-from latewatch.operators.scoring import predict_with_each, risk_summary
+from latewatch.operators.scoring import predict_with_each, risk_summary, with_score
 from latewatch.sources.model_store import load_model, save_model, servable
 from latewatch.sources.scratch import new_folder
 from latewatch.sources.tables import Tables
@@ -53,12 +53,12 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_models(tables.orders, loaded)
 
 
-def compare_predictions(orders: DataFrame, current: Model, candidate: Model) -> DataFrame:
+def compare_predictions(orders: DataFrame, current: Classifier, candidate: Classifier) -> DataFrame:
     """The differences between two models' answers for the same valid orders, by the class under `current`."""
-    scores = {"old": sigmoid(trees.margin(current)), "new": sigmoid(trees.margin(candidate))}
+    scored = with_score(with_score(valid_orders(orders), current, "old"), candidate, "new")
     old, new = F.col("old"), F.col("new")
     shift = F.abs(new - old)
-    classes = valid_orders(orders).withColumns(scores).groupBy(risk_class(old).alias("current_class"))
+    classes = scored.groupBy(risk_class(old).alias("current_class"))
     return classes.agg(
         F.count("*").alias("n_orders"),
         F.count_if(risk_class(new) != risk_class(old)).alias("n_flipped"),

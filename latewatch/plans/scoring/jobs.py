@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.catalog import job
+from latewatch.classifiers.base import Classifier
 from latewatch.functions import utc
-from latewatch.model import Model
 from latewatch.operators.deployments import DEFAULT_ENVIRONMENT, HEALTHY
 from latewatch.operators.orders import invalid_orders
 from latewatch.operators.requests import admit_requests, distinct_requests
@@ -31,7 +31,7 @@ _ORDER_QUARANTINE_COLUMNS = """
     model_version string"""
 
 
-def run_scoring(requests: DataFrame, model: Model, output_dir: str) -> ScoringOutputs:
+def run_scoring(requests: DataFrame, model: Classifier, output_dir: str) -> ScoringOutputs:
     """Answer each raw request once: with a checked prediction and an audit line, or with a record of why not."""
     outputs = ScoringOutputs(requests.sparkSession, output_dir)
     outputs.write_all(materialize(distinct_requests(answer_requests(requests, [model]))))
@@ -48,7 +48,7 @@ def score_requests(spark: SparkSession, data_dir: str, model_path: str | None =
     return outputs.outcomes().select("intake_id", "request_id", "id_generated", "outcome", n_errors, *PREDICTION_FIELDS)
 
 
-def scorer_status(outputs: ScoringOutputs, model: Model) -> DataFrame:
+def scorer_status(outputs: ScoringOutputs, model: Classifier) -> DataFrame:
     """One row on a scorer that has loaded `model`, from its audit log. ENVIRONMENT names where it runs."""
     return outputs.audit_log.read().agg(
         F.lit(HEALTHY).alias("status"),
@@ -89,7 +89,7 @@ def audit_log_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_canary_scoring(
-    requests: DataFrame, stable: Model, canary: Model, output_dir: str, share: float = CANARY_SHARE
+    requests: DataFrame, stable: Classifier, canary: Classifier, output_dir: str, share: float = CANARY_SHARE
 ) -> ScoringOutputs:
     """`run_scoring`, with `share` of the requests answered by `canary`. The outputs record each request's `arm`."""
     answered = distinct_requests(answer_with_canary(admit_requests(requests), stable, canary, share))
@@ -107,7 +107,7 @@ def canary_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.predictions.read().select("intake_id", "arm", "model_version", "risk_score", "delay_risk")
 
 
-def publish_order_scores(orders: DataFrame, model: Model, output_dir: str) -> DataFrame:
+def publish_order_scores(orders: DataFrame, model: Classifier, output_dir: str) -> DataFrame:
     """Score a typed order table into `predictions` and `quarantine`, and return all published predictions.
 
     Both tables are divided by model version, and a run replaces only its own version's part.

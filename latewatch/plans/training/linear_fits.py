@@ -1,11 +1,13 @@
 """Logistic fits: a readable baseline beside the trees, and a correction for their scores."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.catalog import job
+from latewatch.classifiers.base import BrokenModelError
+from latewatch.classifiers.formulas import LogisticModel, clipped
 from latewatch.features import FEATURE_NAMES
 from latewatch.functions import trees
 from latewatch.functions.risk import log_loss
@@ -26,11 +28,25 @@ _CALIBRATION_COLUMNS = """
     log_loss_before double, log_loss_after double"""
 
 
+def _fit_clipped(rows: DataFrame, features: Sequence[str], ceilings: Mapping[str, float]) -> LogisticFit:
+    terms = (clipped(name, ceilings).alias(name) for name in features)
+    prepared = working_table(rows.select("label", F.lit(0).alias("group_no"), *terms))
+    return fit_logistic(prepared, features).get(0, LogisticFit(n_rows=0))
+
+
+def fit_formula_model(
+    rows: DataFrame, features: Sequence[str] = FEATURE_NAMES, ceilings: Mapping[str, float] = PLAUSIBLE_MAXIMA
+) -> LogisticModel:
+    """The formula that fits distinct, labelled orders best, as a model that clips when serving as it did in the fit."""
+    fit = _fit_clipped(rows, features, ceilings)
+    if fit.weights is None:
+        raise BrokenModelError(f"no single set of finite weights fits these {fit.n_rows} orders best")
+    return LogisticModel(fit.weights[0], fit.weights[1:], ceilings).with_metadata(features=list(features))
+
+
 def fit_formula_weights(orders: DataFrame) -> DataFrame:
     """One row per term, in the feature's own units. Absurd values are clipped so that they don't steer the fit."""
-    clipped = {name: F.least(name, F.lit(highest)) for name, highest in PLAUSIBLE_MAXIMA.items()}
-    rows = training_rows(orders).drop("order_id").withColumns({**clipped, "group_no": F.lit(0)})
-    fit = fit_logistic(working_table(rows), FEATURE_NAMES).get(0, LogisticFit(n_rows=0))
+    fit = _fit_clipped(training_rows(orders), FEATURE_NAMES, PLAUSIBLE_MAXIMA)
     terms = (
         {"term": term, "weight": fit.weights and fit.weights[i], "n_orders": fit.n_rows, "log_loss": fit.log_loss}
         for i, term in enumerate(["intercept", *FEATURE_NAMES])

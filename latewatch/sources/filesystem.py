@@ -1,6 +1,7 @@
 """Folder listings and small files, on any file system that the session's Hadoop settings can reach."""
 
 import uuid
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -11,11 +12,27 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._to_path(self.path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._is_own = False
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path = f"{self.path}/{name}"
+        child._path, child._is_own = self._to_path(child.path), False
+        return child
+
+    def draft(self) -> "Location":
+        """A new hidden name in this folder. It is the only kind of location that can be discarded."""
+        child = self / f"_{uuid.uuid4().hex}"
+        child._is_own = True
+        return child
+
+    def discard(self) -> None:
+        if not self._is_own:
+            raise PermissionError(f"{self.path} is not a draft of this run")
+        self._files.delete(self._path, True)
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -38,19 +55,22 @@ class Location:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def add_file(self, name: str, text: str) -> None:
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def add_file(self, name: str, content: str | bytes) -> None:
         """Put a new file into this folder. Readers see all of it or nothing."""
-        draft = self / f"_{uuid.uuid4().hex}"
+        draft = self.draft()
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         draft.move_to(self / name)

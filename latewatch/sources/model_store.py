@@ -4,6 +4,10 @@ A model lives either in a row of a registry table (`model_artifacts`) or in a mo
 change to a folder adds one numbered JSON file, and the highest number tells what serves. The file is
 either a saved model or, after a rollback, a pointer to an earlier one. So a change is one atomic step,
 and no model is ever overwritten, removed or stored twice for a rollback.
+
+A save records the model's `kind`, so any `Classifier` loads from its path alone, and the models of one
+folder can be of different kinds. Those that need more files write them before the entry that names them.
+A folder that MLlib itself saved a model in loads as a bare model.
 """
 
 import json
@@ -11,18 +15,24 @@ import os
 import re
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
+from dataclasses import asdict
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latewatch.model import CURRENT_MODEL, UNKNOWN_VERSION, Model
+from latewatch.classifiers.base import UNKNOWN_VERSION, BrokenModelError, Classifier
+from latewatch.classifiers.formulas import LogisticModel, SqlModel
+from latewatch.classifiers.mllib import MllibModel, holds_transformer, read_transformer
+from latewatch.classifiers.objects import PythonModel
+from latewatch.model import CURRENT_MODEL, Model
 from latewatch.operators.frames import settings_records
 from latewatch.sources.filesystem import Location
 
 _ENTRY_NAME = re.compile(r"model-(\d+)\.json")
 _POINTER = "rolled_back_to"
+_OWN_KINDS = {one.kind: one for one in (Model, LogisticModel, SqlModel, MllibModel, PythonModel)}
 
 
 class ModelNotFoundError(FileNotFoundError):
@@ -39,12 +49,17 @@ class Save(NamedTuple):
     commit_sha: str | None
     entry_no: int
     text: str
+    folder: Location
 
-    def load(self) -> Model:
-        record = json.loads(self.text)
-        if record["metadata"] and record["metadata"]["trained_at"]:
-            record["metadata"]["trained_at"] = datetime.fromisoformat(record["metadata"]["trained_at"])
-        return Model.from_record(record)
+    def load(self) -> Classifier:
+        entry, kinds = json.loads(self.text), Classifier.kinds() | _OWN_KINDS
+        kind, metadata = entry.get("kind", Model.kind), entry["metadata"]
+        if kind not in kinds:
+            raise BrokenModelError(f"the model at {self.folder.path} is of the unknown kind {kind!r}")
+        if metadata and metadata["trained_at"]:
+            metadata["trained_at"] = datetime.fromisoformat(metadata["trained_at"])
+        bare = kinds[kind].restore(entry, self.folder)
+        return bare if metadata is None else bare.with_metadata(**metadata)
 
 
 def _entry_numbers(folder: Location) -> list[int]:
@@ -65,7 +80,7 @@ def _read_entry(folder: Location, entry_no: int) -> Save:
     if _POINTER in entry:
         return _read_entry(folder, entry[_POINTER])
     version = (entry["metadata"] or {}).get("version")
-    return Save(entry.get("name", version or UNKNOWN_VERSION), entry.get("commit_sha"), entry_no, text)
+    return Save(entry.get("name", version or UNKNOWN_VERSION), entry.get("commit_sha"), entry_no, text, folder)
 
 
 def serving_save(spark: SparkSession, path: str) -> Save | None:
@@ -83,24 +98,27 @@ def named_saves(spark: SparkSession, path: str) -> dict[str, Save]:
 
 
 def save_model(
-    spark: SparkSession, model: Model, path: str, name: str | None = None, commit_sha: str | None = None
+    spark: SparkSession, model: Classifier, path: str, name: str | None = None, commit_sha: str | None = None
 ) -> None:
     """Make `model` serve at `path`, under `name` or else its version. If it does so already, nothing is added."""
-    entry = {"name": model.version if name is None else name, "commit_sha": commit_sha, **model.to_record()}
-    text, serving = json.dumps(entry, default=datetime.isoformat), serving_save(spark, path)
+    folder, metadata = Location(spark, path), model.metadata and asdict(model.metadata)
+    entry = {"name": model.version if name is None else name, "commit_sha": commit_sha, "kind": model.kind}
+    text = json.dumps({**entry, "metadata": metadata, **model.dump(folder)}, default=datetime.isoformat)
+    serving = serving_save(spark, path)
     if serving is None or serving.text != text:
-        _add_entry(Location(spark, path), text)
+        _add_entry(folder, text)
 
 
-def load_model(spark: SparkSession, path: str) -> Model:
-    """The model that serves at `path`."""
-    serving = serving_save(spark, path)
-    if serving is None:
-        raise ModelNotFoundError(path)
-    return serving.load()
+def load_model(spark: SparkSession, path: str) -> Classifier:
+    """The model that serves at `path`, whatever its kind."""
+    if serving := serving_save(spark, path):
+        return serving.load()
+    if holds_transformer(folder := Location(spark, path)):
+        return MllibModel(read_transformer(folder))
+    raise ModelNotFoundError(path)
 
 
-def roll_back_model(spark: SparkSession, path: str, name: str) -> Model:
+def roll_back_model(spark: SparkSession, path: str, name: str) -> Classifier:
     """Serve the model that was saved at `path` under `name`, and return it. Doing so again changes nothing."""
     saves = named_saves(spark, path)
     if name not in saves:
@@ -126,7 +144,7 @@ def resolve_model_path(path: str | None = None) -> str:
     return path or os.environ.get("MODEL_PATH") or CURRENT_MODEL
 
 
-def serving_model(spark: SparkSession, path: str | None = None, registry: DataFrame | None = None) -> Model:
+def serving_model(spark: SparkSession, path: str | None = None, registry: DataFrame | None = None) -> Classifier:
     """The model that a scoring job should use.
 
     The resolved path is looked up in `registry` first, if one is given, and then as a folder.

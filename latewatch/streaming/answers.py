@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from latewatch.catalog import job
+from latewatch.classifiers.base import Classifier
 from latewatch.functions import utc
-from latewatch.model import Model
 from latewatch.operators.scoring import PREDICTION_FIELDS, answer_requests, is_delivered
 from latewatch.sources.model_store import ModelNotFoundError
 from latewatch.sources.outputs import FIELD_ERRORS, PREDICTION_COLUMNS, ScoringOutputs
@@ -42,7 +42,7 @@ def _as_answers(answered: DataFrame) -> DataFrame:
     )
 
 
-def start_answering(requests: DataFrame, model: Model, folder: str, every: str | None = None) -> StreamingQuery:
+def start_answering(requests: DataFrame, model: Classifier, folder: str, every: str | None = None) -> StreamingQuery:
     """Answer each request once into `answer_table`, and add an audit line for each prediction that is served."""
     spark = requests.sparkSession
     answers, outputs = answer_table(spark, folder), ScoringOutputs(spark, folder)

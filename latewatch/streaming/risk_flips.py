@@ -16,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from latewatch.catalog import job
+from latewatch.classifiers.base import Classifier
 from latewatch.functions.risk import risk_class
-from latewatch.model import Model
 from latewatch.operators.frames import latest_per_key
 from latewatch.operators.joins import look_up
 from latewatch.operators.ordered import running
@@ -133,7 +133,7 @@ def _alert_changes(requests: DataFrame) -> DataFrame:
 
 
 def start_risk_flip_alerts(
-    requests: DataFrame, model: Model, folder: str, every: str | None = None, n_buckets: int = 32
+    requests: DataFrame, model: Classifier, folder: str, every: str | None = None, n_buckets: int = 32
 ) -> StreamingQuery:
     """Keep the alerts that `read_alerts` gives up to date. Unsound predictions raise none.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from latewatch.catalog import job
-from latewatch.model import Model
+from latewatch.classifiers.base import Classifier
 from latewatch.operators.canary import (
     DEFAULT_POLICY,
     EVIDENCE_COLUMNS,
@@ -60,8 +60,8 @@ def _arrivals(requests: DataFrame, handler_times: DataFrame | None) -> DataFrame
 def start_rollout(
     requests: DataFrame,
     handler_times: DataFrame | None,
-    stable: Model,
-    canary: Model,
+    stable: Classifier,
+    canary: Classifier,
     serving_path: str,
     folder: str,
     policy: RolloutPolicy = DEFAULT_POLICY,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from latewatch.catalog import job
-from latewatch.model import Model
+from latewatch.classifiers.base import Classifier
 from latewatch.operators.deployments import changes_in_order
 from latewatch.operators.scoring import PREDICTION_FIELDS, answer_requests
 from latewatch.sources.outputs import ScoringOutputs
@@ -17,7 +17,7 @@ from latewatch.streaming.replay import Replay, replay
 from latewatch.streaming.runtime import first_deliveries, start_job
 
 
-def start_scoring(requests: DataFrame, model: Model, folder: str, every: str | None = None) -> StreamingQuery:
+def start_scoring(requests: DataFrame, model: Classifier, folder: str, every: str | None = None) -> StreamingQuery:
     """Answer each request once, into the `ScoringOutputs` in `folder`.
 
     The checkpoint holds ids only, so the job can be stopped and resumed with another model.

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from latewatch.catalog import all_jobs
 from latewatch.definitions import WITH_GENERATED_IDS, sql_definitions, with_terms
-from latewatch.model import Model, Node
+from latewatch.model import Model
 from latewatch.operators.frames import from_records
 from latewatch.sources.sinks import format_options
 from latewatch.sources.tables import SCHEMAS, TABLE_NAMES, table_path
 from latewatch.streaming.runtime import read_feed
+from latewatch.tree import Node
 
 NOON = datetime(2025, 3, 10, 12, tzinfo=UTC)
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from latewatch.features import FEATURE_NAMES
 from latewatch.functions import trees
-from latewatch.model import Model, Node, leaf_paths
+from latewatch.model import Model
 from latewatch.operators.boosting import Settings, SingleLabelError, fit_model, fit_models
 from latewatch.plans.training.jobs import fit_classifier, run_leaf_refresh
 from latewatch.sources.model_store import load_model
 from latewatch.sources.tables import Tables
+from latewatch.tree import Node, leaf_paths
 from tests.support import CALM_ORDER, ask, sigmoid, slow_margins, walk
 
 

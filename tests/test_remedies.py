@@ -4,8 +4,9 @@ import math
 
 import pandas as pd
 
-from latewatch.model import Model, Node
+from latewatch.model import Model
 from latewatch.plans.scoring.remedies import find_remedies, risk_remedies
+from latewatch.tree import Node
 from tests.support import CALM_ORDER, ask, slow_margins
 
 

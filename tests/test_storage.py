@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from latewatch.model import BrokenModelError
+from latewatch.classifiers.base import BrokenModelError
 from latewatch.sources.keyed_table import KeyedTable
 from latewatch.sources.model_store import ModelNotFoundError, load_model, roll_back_model, save_model, serving_model
 from latewatch.sources.request_files import read_request_files, write_request_files

@@ -6,7 +6,8 @@ from datetime import date, timedelta
 import pytest
 
 from latewatch.catalog import all_jobs
-from latewatch.model import Model, Node
+from latewatch.model import Model
+from latewatch.tree import Node
 from tests.support import CALM_ORDER, FAULTY_MODEL, NOON, RISKY_ORDER, request, stump, write_tables
 
 TICK, MINUTE, DAY = 0.000001, 60, 86_400
