@@ -1,24 +1,32 @@
 """The command line: `python -m latewatch <command>`, or `spark-submit latewatch/__main__.py <command>`."""
 
 import inspect
+import json
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from latewatch.catalog import all_jobs
 from latewatch.classifiers.base import BrokenModelError, Classifier
-from latewatch.features import MissingFeaturesError
-from latewatch.operators.boosting import SingleLabelError
+from latewatch.features import ORDER_RECORD, KeyFixes, MissingFeaturesError, Record, RecordError
+from latewatch.operators.boosting import DEFAULT_SETTINGS, SingleLabelError
 from latewatch.plans.audit.ingest import merge_log_lines
 from latewatch.plans.audit.retention import RETENTION_DAYS, apply_retention, disputed_request_ids
 from latewatch.plans.intake.loading import load_request_files
+from latewatch.plans.intake.recovery import replay_quarantine
 from latewatch.plans.release.gate import gate_releases
 from latewatch.plans.release.rollbacks import RevisionServer
 from latewatch.plans.scoring.jobs import publish_order_scores, run_scoring, scorer_status
+from latewatch.plans.service.calls import serve_calls
 from latewatch.plans.training.jobs import FIRST_VERSION, run_retraining, run_synthetic_training, run_training
+from latewatch.plans.training.linear_fits import fit_formula_model
+from latewatch.plans.training.onboarding import onboard_record
+from latewatch.plans.training.other_classifiers import fit_forest
 from latewatch.session import build_session
+from latewatch.sources.filesystem import Location
 from latewatch.sources.model_store import (
     ModelNotFoundError,
     load_model,
@@ -30,7 +38,7 @@ from latewatch.sources.outputs import AuditStore, ScoringOutputs
 from latewatch.sources.request_files import read_request_files
 from latewatch.sources.tables import Tables, read_as
 from latewatch.streaming.answers import start_answering
-from latewatch.streaming.audit_ingest import start_audit_ingest
+from latewatch.streaming.audit_ingest import start_audit_append, start_audit_ingest
 from latewatch.streaming.monitors import start_rejection_monitor, start_service_level_monitor, start_status_monitor
 from latewatch.streaming.risk_flips import start_risk_flip_alerts
 from latewatch.streaming.rollout import decision_table, start_rollout
@@ -38,16 +46,36 @@ from latewatch.streaming.runtime import read_feed
 from latewatch.streaming.scoring import start_scoring
 from latewatch.streaming.unaudited_calls import start_unaudited_call_list
 
+_LEARNERS = {"trees": DEFAULT_SETTINGS, "logistic": fit_formula_model, "forest": fit_forest}
+_TABLE_SETS = {"scoring": ScoringOutputs, "audit": AuditStore}
+
 
 def _model(spark: SparkSession, options: Namespace) -> Classifier:
     registry = read_as(spark, "model_artifacts", options.registry) if options.registry else None
     return serving_model(spark, options.model_path, registry)
 
 
+def _record(spark: SparkSession, options: Namespace) -> Record:
+    return Record.declare(json.loads(Location(spark, options.record).read_text())) if options.record else ORDER_RECORD
+
+
+def _requests(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.format == "json":
+        return read_request_files(spark, options.requests)
+    return read_as(spark, "scoring_requests", options.requests)
+
+
 def train(spark: SparkSession, options: Namespace) -> DataFrame:
     """Fit a model on labelled orders, measure it on a holdout and save it."""
-    orders = read_as(spark, "order_history", options.orders)
-    return run_training(orders, resolve_model_path(options.model_path), options.version)
+    orders, path = read_as(spark, "order_history", options.orders), resolve_model_path(options.model_path)
+    return run_training(orders, path, options.version, _LEARNERS[options.classifier], _record(spark, options))
+
+
+def onboard(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Check orders against a declared record, train on those that pass, and answer requests with that model."""
+    inputs = _record(spark, options), read_as(spark, "order_history", options.orders), _requests(spark, options)
+    folders = resolve_model_path(options.model_path), options.output
+    return onboard_record(*inputs, *folders, options.version, _LEARNERS[options.classifier]).summary
 
 
 def train_synthetic(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -83,28 +111,38 @@ def gate(spark: SparkSession, options: Namespace) -> DataFrame:
 def score(spark: SparkSession, options: Namespace) -> None:
     """Answer raw requests with predictions, quarantine records and audit lines."""
     model = _model(spark, options)
-    if options.format == "json":
-        requests = read_request_files(spark, options.requests)
-    else:
-        requests = read_as(spark, "scoring_requests", options.requests)
-    run_scoring(requests, model, options.output)
+    run_scoring(_requests(spark, options), model, options.output, _record(spark, options))
+
+
+def answer_calls(spark: SparkSession, options: Namespace) -> None:
+    """Answer raw requests and the health checks among the gateway's calls, and audit both."""
+    model, calls = _model(spark, options), read_as(spark, "gateway_calls", options.calls)
+    serve_calls(_requests(spark, options), calls, model, options.output, _record(spark, options))
+
+
+def recover(spark: SparkSession, options: Namespace) -> None:
+    """Fix the keys of quarantined requests, and score those that are then valid."""
+    fixes = KeyFixes(tuple(map(tuple, options.rename)), tuple(options.drop))
+    outputs, record = ScoringOutputs(spark, options.output), _record(spark, options)
+    print(f"recovered {replay_quarantine(outputs, _model(spark, options), fixes, record)} requests")
 
 
 def score_stream(spark: SparkSession, options: Namespace) -> None:
     """Score the requests in Parquet or JSON-lines files as they land in a folder."""
     model, requests = _model(spark, options), read_feed(spark, "scoring_requests", options.requests, options.format)
-    start_scoring(requests, model, options.output, options.every).awaitTermination()
+    start_scoring(requests, model, options.output, options.every, _record(spark, options)).awaitTermination()
 
 
 def answer_stream(spark: SparkSession, options: Namespace) -> None:
     """Give each request in JSON-lines files a JSON answer, as they land in a folder."""
     model, requests = _model(spark, options), read_feed(spark, "scoring_requests", options.requests, "json")
-    start_answering(requests, model, options.output, options.every).awaitTermination()
+    start_answering(requests, model, options.output, options.every, _record(spark, options)).awaitTermination()
 
 
 def score_orders(spark: SparkSession, options: Namespace) -> None:
     """Score a typed order table and publish the predictions by model version."""
-    publish_order_scores(read_as(spark, "order_history", options.orders), _model(spark, options), options.output)
+    orders = read_as(spark, "order_history", options.orders)
+    publish_order_scores(orders, _model(spark, options), options.output, _record(spark, options))
 
 
 def status(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -129,6 +167,16 @@ def archive_events(spark: SparkSession, options: Namespace) -> None:
     print(f"archived the days before {apply_retention(AuditStore(spark, options.output), disputed_ids, options.days)}")
 
 
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of the closed days in a job's tables, while nothing else writes to them."""
+    _TABLE_SETS[options.tables](spark, options.output).compact()
+
+
+def find_events(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show the stored audit events of some request ids."""
+    return AuditStore(spark, options.output).find(options.request_id, options.day).orderBy("logged_at")
+
+
 def roll_out(spark: SparkSession, options: Namespace) -> DataFrame:
     """Try a candidate model on a tenth of the request stream, then publish it or drop it."""
     serving_path = resolve_model_path(options.model_path)
@@ -141,6 +189,7 @@ def roll_out(spark: SparkSession, options: Namespace) -> DataFrame:
 
 _WATCHES = {
     "audit-ingest": (start_audit_ingest, ["log_lines"]),
+    "audit-events": (start_audit_append, ["audit_events"]),
     "status": (start_status_monitor, ["audit_events"]),
     "service-levels": (start_service_level_monitor, ["gateway_calls"]),
     "rejections": (start_rejection_monitor, ["scoring_requests"]),
@@ -174,6 +223,14 @@ _OPTIONS = {
     "--inbox": {"required": True, "help": "folder with a subfolder for each table that is watched"},
     "--orders": {"required": True, "help": "Parquet table of orders"},
     "--requests": {"required": True, "help": "table or folder of raw requests"},
+    "tables": {"choices": _TABLE_SETS},
+    "--calls": {"required": True, "help": "Parquet table of the gateway's calls"},
+    "--record": {"help": "JSON file that lists each field's name, type and bounds (default: the six features)"},
+    "--classifier": {"choices": _LEARNERS, "default": "trees", "help": "what to fit (default: %(default)s)"},
+    "--rename": {"nargs": 2, "action": "append", "default": [], "metavar": ("KEY", "FIELD"), "help": "can be repeated"},
+    "--drop": {"action": "append", "default": [], "metavar": "KEY", "help": "key to ignore; can be repeated"},
+    "--request-id": {"action": "append", "required": True, "help": "id to look for; can be repeated"},
+    "--day": {"action": "append", "type": date.fromisoformat, "help": "day to search; can be repeated (default: all)"},
     "--lines": {"required": True, "help": "Parquet table of raw log lines"},
     "--format": {"choices": ["parquet", "json"], "default": "parquet", "help": "format of the request files"},
     "--output": {"required": True, "help": "folder of the job's tables"},
@@ -195,20 +252,25 @@ _OPTIONS = {
 }
 
 _COMMANDS = {
-    train: "--orders --model-path --version",
+    train: "--orders --model-path --version --classifier --record",
+    onboard: "--record --orders --requests --format --output --model-path --version --classifier",
     train_synthetic: "--rows --model-path --version",
     retrain: "--orders --model-path --challenger-path --new-version",
     roll_back: "--to --model-path",
     serve: "--revision --data-dir --model-path",
     gate: "--data-dir --output",
-    score: "--requests --format --output --model-path --registry",
-    score_stream: "--requests --format --output --model-path --registry --every",
-    answer_stream: "--requests --output --model-path --registry --every",
-    score_orders: "--orders --output --model-path --registry",
+    score: "--requests --format --output --model-path --registry --record",
+    answer_calls: "--requests --format --calls --output --model-path --registry --record",
+    recover: "--rename --drop --output --model-path --registry --record",
+    score_stream: "--requests --format --output --model-path --registry --every --record",
+    answer_stream: "--requests --output --model-path --registry --every --record",
+    score_orders: "--orders --output --model-path --registry --record",
     status: "--output --model-path --registry",
     load_requests: "--requests --output",
     merge_logs: "--lines --output",
     archive_events: "--data-dir --output --days",
+    compact: "tables --output",
+    find_events: "--request-id --day --output",
     roll_out: "--requests --format --handler-times --output --model-path --candidate-path --every",
     watch: "subject --inbox --output --every --model-path --registry",
     run: "--data-dir --sort-by --save-to",
@@ -237,7 +299,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 0
     try:
         result = options.action(spark or build_session(), options)
-    except (ModelNotFoundError, BrokenModelError, MissingFeaturesError, SingleLabelError) as error:
+    except (ModelNotFoundError, BrokenModelError, MissingFeaturesError, RecordError, SingleLabelError) as error:
         print(f"latewatch: {error}", file=sys.stderr)
         return 1
     if result is not None:

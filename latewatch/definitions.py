@@ -7,15 +7,21 @@ speed, in the vocabulary of `plans/terms.sql`. The tests hold every job to its s
 from pathlib import Path
 
 # These statements have null where their job makes up a request id.
-WITH_GENERATED_IDS = ("score_requests", "score_requests_stream", "answer_request_files_stream")
+WITH_GENERATED_IDS = ("score_requests", "score_requests_stream", "answer_request_files_stream", "serve_and_audit_calls")
+
+# These statements leave out the column that their job measures.
+MEASURED_COLUMNS = {"serve_and_audit_calls": "latency_ms", "audit_compaction": "n_files"}
 
 _PACKAGE = Path(__file__).parent
 _TERMS = _PACKAGE / "plans" / "terms.sql"
 
 
 def with_terms(query: str) -> str:
-    """A statement that runs on views named after the input tables."""
-    return f"{_TERMS.read_text()}\nSELECT * FROM (\n{query}\n)"
+    """A statement that runs on views named after the input tables.
+
+    A query can bring the vocabulary in again, for tables that it has derived, by writing `{terms}`.
+    """
+    return f"{{terms}}\nSELECT * FROM (\n{query}\n)".replace("{terms}", _TERMS.read_text())
 
 
 def sql_definitions() -> dict[str, str]:

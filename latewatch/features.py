@@ -1,14 +1,36 @@
-"""The six features that describe a purchase order, and the values that they may take."""
+"""Records: the fields that describe a purchase order, and the values that they may take.
 
-from collections.abc import Collection, Sequence
-from typing import NamedTuple
+The standard record has six features. Any other can be declared, and then validates requests and orders alike.
+"""
+
+import math
+import re
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any, NamedTuple, Self
+
+# The columns that the jobs keep beside the fields of a record.
+_RESERVED_NAMES = frozenset(
+    """intake_id request_id id_generated received_at received_date source_system payload errors is_valid
+    order_id vendor_id label is_test label_test_size delay_risk risk_score confidence model_version
+    broken_rules latency_ms arm tried""".split()
+)
+_FIELD_TYPES = {"bigint": True, "double": False}
+
+
+class RecordError(ValueError):
+    """A declaration of fields, or of fixes to their keys, contradicts itself."""
+
+
+class MissingFeaturesError(ValueError):
+    """A table or a record lacks features that a job needs."""
 
 
 class Feature(NamedTuple):
-    """A required numeric field. Bounds are inclusive, and every value must be finite."""
+    """A required numeric field. Bounds are inclusive and None is no bound. Every value must be finite."""
 
     name: str
-    minimum: float
+    minimum: float | None = None
     maximum: float | None = None
     whole: bool = False
 
@@ -17,6 +39,63 @@ class Feature(NamedTuple):
         return "bigint" if self.whole else "double"
 
 
+def _check_field(field: Feature) -> None:
+    if not re.fullmatch(r"[A-Za-z]\w*", field.name, re.ASCII) or field.name.lower() in _RESERVED_NAMES:
+        raise RecordError(f"{field.name!r} is reserved, or isn't a letter followed by letters, digits and underscores")
+    # Ranges are checked in doubles, which hold whole numbers exactly only up to 2**53.
+    bounds, widest = [bound for bound in field[1:3] if bound is not None], 2**53 if field.whole else math.inf
+    if not all(isinstance(bound, int | float) and abs(bound) < widest for bound in bounds) or bounds != sorted(bounds):
+        raise RecordError(f"{field.name} can't range from {field.minimum!r} to {field.maximum!r}")
+
+
+@dataclass(frozen=True)
+class Record:
+    """The fields that a request must have, and no others, in feature order."""
+
+    fields: tuple[Feature, ...]
+
+    def __post_init__(self) -> None:
+        for field in self.fields:
+            _check_field(field)
+        if not self.fields or len({name.lower() for name in self.names}) < len(self.fields):
+            raise RecordError(f"a record needs fields whose names differ in more than case, not {list(self.names)}")
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        return tuple(field.name for field in self.fields)
+
+    @classmethod
+    def declare(cls, declaration: Iterable[Mapping[str, Any]]) -> Self:
+        """From entries with a `name`, the `type` 'bigint' or 'double', and optionally `minimum` and `maximum`."""
+
+        def field(name: str = "", minimum: float | None = None, maximum: float | None = None, **rest: str) -> Feature:
+            if rest.keys() != {"type"} or rest["type"] not in _FIELD_TYPES:
+                raise RecordError(f"beside its bounds, {name!r} needs just a type of {list(_FIELD_TYPES)}, not {rest}")
+            return Feature(name, minimum, maximum, _FIELD_TYPES[rest["type"]])
+
+        return cls(tuple(field(**entry) for entry in declaration))
+
+
+@dataclass(frozen=True)
+class KeyFixes:
+    """Corrections to the keys of payloads, which are compared exactly. No value is ever changed.
+
+    `renamed` has pairs of a wrong key and the right one; a key stays as it is if the payload has the right one too.
+    """
+
+    renamed: tuple[tuple[str, str], ...] = ()
+    dropped: tuple[str, ...] = ()
+
+    def check_against(self, record: Record) -> None:
+        wrong = [key for key, _ in self.renamed] + list(self.dropped)
+        if len({*wrong, *record.names}) < len(wrong) + len(record.names):
+            raise RecordError(f"each of {wrong} can be fixed only once, and none may be a field of the record")
+        if strangers := [name for _, name in self.renamed if name not in record.names]:
+            raise RecordError(f"keys can't be renamed to {strangers}, since the record has only {list(record.names)}")
+
+
+NO_FIXES = KeyFixes()
+
 # The order record, in standard feature order.
 FEATURES = (
     Feature("order_qty", minimum=1, whole=True),
@@ -26,16 +105,12 @@ FEATURES = (
     Feature("historical_delay_rate", minimum=0.0, maximum=1.0),
     Feature("inventory_buffer_days", minimum=0.0),
 )
-
-FEATURE_NAMES = tuple(feature.name for feature in FEATURES)
-
-
-class MissingFeaturesError(ValueError):
-    """A table lacks feature columns that a job needs."""
+ORDER_RECORD = Record(FEATURES)
+FEATURE_NAMES = ORDER_RECORD.names
 
 
 def require_features(columns: Collection[str], expected: Sequence[str] = FEATURE_NAMES) -> None:
-    """Refuse a table that lacks any of the expected features, before a job is started on it."""
+    """Refuse a table or a record that lacks any of the expected features, before a job is started on it."""
     missing = [name for name in expected if name not in columns]
     if missing:
         raise MissingFeaturesError(f"the input has no column for {missing}; the features expected are {list(expected)}")

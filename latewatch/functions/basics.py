@@ -7,6 +7,8 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MOST_PUSHED_VALUES = 500
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` evaluated once however often the body uses it."""
@@ -39,6 +41,23 @@ def is_among(expression: str, numbers: Iterable[int]) -> Column:
     return F.expr(f"{expression} in ({literals})" if literals else "false")
 
 
+def is_one_of_few(name: str, values: Sequence[int | str | bytes]) -> Column:
+    """`isin` for up to `MOST_PUSHED_VALUES`, in a form that Parquet checks value by value against its page indexes.
+
+    Of a list longer than ten, a page is only held against the least and the greatest.
+    """
+
+    def any_of(literals: Sequence[str]) -> str:
+        half = len(literals) // 2
+        return f"({any_of(literals[:half])} or {any_of(literals[half:])})" if half > 4 else within(literals)
+
+    def within(literals: Sequence[str]) -> str:
+        return f"{name} in ({', '.join(literals)})" if literals else "false"
+
+    encoded = (one.encode() if isinstance(one, str) else one for one in values)
+    return F.expr(any_of([f"{one:d}L" if isinstance(one, int) else f"string(x'{one.hex()}')" for one in encoded]))
+
+
 def record(fields: Mapping[str, Any]) -> Column:
     """A struct of columns or constants."""
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
@@ -54,3 +73,9 @@ def translate(constants: Mapping[Any, Any], key: Column) -> Column:
     if not constants:
         return F.lit(None)
     return F.try_element_at(F.create_map(*(F.lit(item) for pair in constants.items() for item in pair)), key)
+
+
+def all_of(conditions: Sequence[Column]) -> Column:
+    """The conjunction as a balanced tree. Hundreds of conditions in a chain would overflow the planner's stack."""
+    half = len(conditions) // 2
+    return all_of(conditions[:half]) & all_of(conditions[half:]) if half else conditions[0]

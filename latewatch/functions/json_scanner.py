@@ -1,12 +1,13 @@
-"""The second path for JSON texts that Spark's parser refuses for their size alone.
+"""A scanner that finds where each value of a JSON object starts and ends, for two things that Spark can't do.
 
-That parser stops at 1,000 levels of nesting and at keys of 50,000 characters. The rare text that could
-reach either limit is read here instead, into the same tokens that `strict_json` makes. No other text is
-ever sent to Python.
+Spark's parser stops at 1,000 levels of nesting and at keys of 50,000 characters, so the rare text that
+could reach either limit is read here, into the tokens of `strict_json`. And no built-in expression gives a
+nested value as it was written. No other text is ever sent to Python.
 """
 
 import json
 import re
+from collections.abc import Callable, Collection
 from typing import Any
 
 import pyarrow as pa
@@ -15,72 +16,83 @@ from pyspark.sql import functions as F
 
 STRING_TAG = "~"
 NUMBER_TAG = ":~"
+NUMBER = r"-?+(?!0\d)\d++(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
 # Well below the parser's limits, whether it counts a key in characters or in bytes.
 _SAFE_DEPTH = 900
 _SAFE_LENGTH = 10_000
 
-# Values are checked at every depth, but their tokens spell out only this many levels.
-_SPELLED_DEPTH = 8
-
-_PIECE = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]|[^"\[\]{}]++', re.DOTALL)
-
-
-class _Number(str):
-    """A JSON number as it was written."""
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _decoder() -> json.JSONDecoder:
-    """Objects become tuples of their members, so that repeated keys stay."""
-    return json.JSONDecoder(object_pairs_hook=tuple, parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
-
-
-def _without_deep_levels(text: str, decoder: json.JSONDecoder) -> str:
-    """Check each deep container alone, innermost first, and empty it. No recursion is needed for any depth."""
-    levels: list[list[str]] = [[]]
-    for piece in _PIECE.findall(text):
-        if piece in ("[", "{"):
-            levels.append([])
-        levels[-1].append(piece)
-        if piece in ("]", "}") and len(levels) > 1:
-            container = "".join(levels.pop())
-            if len(levels) > _SPELLED_DEPTH:
-                decoder.decode(container)
-                container = container[0] + container[-1]
-            levels[-1].append(container)
-    if len(levels) > 1:
-        raise ValueError("a container is never closed")
-    return "".join(levels[0])
-
-
-def _tagged(value: Any) -> Any:
-    if isinstance(value, str):
-        return (NUMBER_TAG if isinstance(value, _Number) else STRING_TAG) + value
-    if isinstance(value, tuple):
-        return {STRING_TAG + key[:_SAFE_LENGTH]: _tagged(member) for key, member in value}
-    return list(map(_tagged, value)) if isinstance(value, list) else value
-
-
-def _token(value: Any) -> bytes | None:
-    if value is None:
-        return None
-    tagged = _tagged(value)
-    spelled = tagged if isinstance(tagged, str) else json.dumps(tagged, ensure_ascii=False, separators=(",", ":"))
-    return spelled.encode(errors="replace")
-
-
-def read_members(text: str) -> list[tuple[bytes, bytes | None]] | None:
-    """The tokens of all keys and values, or None unless `text` is exactly one JSON object by RFC 8259."""
-    decoder = _decoder()
-    try:
-        members = decoder.decode(_without_deep_levels(text, decoder))
-    except ValueError:
-        return None
-    return [(_token(key), _token(value)) for key, value in members] if isinstance(members, tuple) else None
+_BLANKS = " \t\r\n"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_LEXEME = re.compile(rf"[{_BLANKS}]*+(?:({NUMBER}|true|false|null)|({_STRING}|[][{{}}:,]))", re.ASCII)
+
+# A lexeme's kind is its first character, or this one for a number, a boolean or null.
+_SCALAR = "0"
+_ANY_VALUE = _SCALAR + '"[{'
+
+
+def member_spans(text: str) -> list[tuple[str, int, int]] | None:
+    """Each member's key, with the offsets of its value; None unless `text` is exactly one object by RFC 8259.
+
+    One pass checks the whole text, without recursion, so it can be of any depth.
+    """
+    spans, closers, expected, end = [], [], "{", 0
+    key, value_start = "", 0
+    while expected and (lexeme := _LEXEME.match(text, end)):
+        start, end = lexeme.span(lexeme.lastindex)
+        kind = _SCALAR if lexeme.lastindex == 1 else text[start]
+        if kind not in expected:
+            return None
+        is_top = len(closers) == 1
+        if is_top and expected == _ANY_VALUE:
+            value_start = start
+        if kind == '"' and _SCALAR not in expected:
+            key, expected = text[start:end] if is_top else key, ":"
+        elif kind in ":,":
+            expected = '"' if kind + closers[-1] == ",}" else _ANY_VALUE
+        elif kind in "{[":
+            closers.append("}" if kind == "{" else "]")
+            expected = ('"' if kind == "{" else _ANY_VALUE) + closers[-1]
+        else:
+            if kind in "}]":
+                closers.pop()
+            if len(closers) == 1:
+                spans.append((json.loads(key), value_start, end))
+            expected = "," + closers[-1] if closers else ""
+    return None if expected or text[end:].strip(_BLANKS) else spans
+
+
+def _token(written: str, nested_keys: Collection[str] = ()) -> str | None:
+    """A container's token is empty, but for the `nested_keys` of an object."""
+    if written[0] == "{":
+        spans = (span for span in member_spans(written) if span[0] in nested_keys) if nested_keys else ()
+        members = (f"{json.dumps(STRING_TAG + key)}:{_as_json(written[start:end])}" for key, start, end in spans)
+        return "{" + ",".join(members) + "}"
+    if written[0] == '"':
+        return STRING_TAG + json.loads(written)
+    return {"[": "[]", "n": None, "t": written, "f": written}.get(written[0], NUMBER_TAG + written)
+
+
+def _as_json(written: str) -> str:
+    token = _token(written)
+    return token if written[0] in "{[tf" else json.dumps(token)
+
+
+def _utf8(text: str | None) -> bytes | None:
+    """Half of a surrogate pair becomes a question mark, as it does in Spark."""
+    return text and text.encode(errors="replace")
+
+
+def _read_each(texts: pa.Array, read: Callable[[str, str], Any], result_type: pa.DataType) -> pa.Array:
+    """For each well-formed text, the list of `read(key, written value)` of its members."""
+
+    def members(text: str) -> list | None:
+        spans = member_spans(text)
+        return spans and [read(key, text[start:end]) for key, start, end in spans]
+
+    found = pa.array([members(one.decode(errors="replace")) for one in texts.drop_null().to_pylist()], result_type)
+    is_given = texts.is_valid().to_numpy(zero_copy_only=False)
+    return found.take(pa.array(is_given.cumsum() - 1, mask=~is_given))
 
 
 def is_outsized(text: Column) -> Column:
@@ -88,13 +100,25 @@ def is_outsized(text: Column) -> Column:
     return (size > _SAFE_LENGTH) | ((size > _SAFE_DEPTH) & (F.regexp_count(text, F.lit(r"[\[{]")) > _SAFE_DEPTH))
 
 
-def outsized_members(text: Column) -> Column:
-    """`read_members` as a map for a text that `is_outsized`, and null for any other."""
+def outsized_members(text: Column, nested_keys: Collection[str] = ()) -> Column:
+    """The map of tokens of a well-formed text that `is_outsized`, and null for any other."""
+
+    def tokens(key: str, written: str) -> tuple[bytes, bytes | None]:
+        return _utf8(STRING_TAG + key), _utf8(_token(written, nested_keys))
 
     @F.arrow_udf("map<string, string>")
     def read_outsized(texts: pa.Array) -> pa.Array:
-        found = [read_members(one.decode(errors="replace")) for one in texts.drop_null().to_pylist()]
-        is_given = texts.is_valid().to_numpy(zero_copy_only=False)
-        return pa.array(found, pa.map_(pa.string(), pa.string())).take(pa.array(is_given.cumsum() - 1, mask=~is_given))
+        return _read_each(texts, tokens, pa.map_(pa.string(), pa.string()))
 
     return read_outsized(F.when(is_outsized(text), text.cast("binary")))
+
+
+def nested_values(text: Column) -> Column:
+    """The value of each member as it was written, for a well-formed text with more than one opening bracket."""
+
+    @F.arrow_udf("array<string>")
+    def slice_values(texts: pa.Array) -> pa.Array:
+        return _read_each(texts, lambda _, written: written, pa.list_(pa.string()))
+
+    has_second_brace = F.octet_length(F.substring_index(text, "{", 2)) < F.octet_length(text)
+    return slice_values(F.when(text.contains("[") | has_second_brace, text.cast("binary")))

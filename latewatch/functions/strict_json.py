@@ -10,23 +10,23 @@ tagged in place, and the text is then parsed once into *tokens*:
 Numbers keep their digits as sent. Keys are tagged like any string, so no text can forge the
 untagged end mark that is appended to prove that nothing followed the object.
 
-The few texts that could exceed the limits of Spark's parser are read by `outsized_json` instead.
+The few texts that could exceed the limits of Spark's parser are read by `json_scanner` instead.
+The token of a container serves only to tell its type and to read `nested_fields`.
 """
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from latewatch.functions.basics import let, record
-from latewatch.functions.outsized_json import NUMBER_TAG, STRING_TAG, is_outsized, outsized_members
-
-NUMBER = r"-?+(?!0\d)\d++(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+from latewatch.functions.json_scanner import NUMBER, NUMBER_TAG, STRING_TAG, is_outsized, outsized_members
 
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"?'
 _MEMBER_NUMBER = f"(:){_SPACE}({NUMBER})"
+_FLAT_MEMBER = rf'{_STRING}{_SPACE}:{_SPACE}("(?:[^"\\]++|\\.)*+"|[^\s,}}]++)'
 _END_MARK = "end"
 _RFC_8259 = {
     "allowSingleQuotes": "false",
@@ -36,7 +36,7 @@ _RFC_8259 = {
 }
 
 
-def _parse(text: Column, object_type: str, from_members: Callable[[Column], Column]) -> Column:
+def _parse(text: Column, object_type: str, if_outsized: Column) -> Column:
     tagged = F.regexp_replace(text, f"{_STRING}|{_MEMBER_NUMBER}", f'$2"$2{STRING_TAG}$1$3"')
     wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(f',{{"{_END_MARK}":""}}]}}'))
 
@@ -46,26 +46,26 @@ def _parse(text: Column, object_type: str, from_members: Callable[[Column], Colu
         return F.when(is_complete, F.get(items, 0))
 
     parsed = let(F.from_json(wrapped, f"items array<{object_type}>, fault string", _RFC_8259), sole_object)
-    return F.when(is_outsized(text), let(outsized_members(text), from_members)).otherwise(parsed)
+    return F.when(is_outsized(text), if_outsized).otherwise(parsed)
 
 
 def parse_object(text: Column) -> Column:
     """All *members* of `text` as a map of tokens, or null unless it is exactly one JSON object by RFC 8259."""
-    return _parse(text, "map<string, string>", lambda members: members)
+    return _parse(text, "map<string, string>", outsized_members(text))
 
 
 def _struct_of(keys: Sequence[str]) -> str:
     return f"struct<{', '.join(f'`{STRING_TAG}{key}` string' for key in keys)}, `{_END_MARK}` string>"
 
 
-def parse_fields(text: Column, keys: Sequence[str]) -> Column:
-    """A cheaper `parse_object` for when only known `keys` matter. Its tokens are read with `field`."""
+def parse_fields(text: Column, keys: Sequence[str], nested_keys: Sequence[str] = ()) -> Column:
+    """A cheaper `parse_object` for when only `keys`, and the `nested_keys` of their objects, matter. See `field`."""
 
     def from_members(members: Column) -> Column:
         tokens = {STRING_TAG + key: member(members, key) for key in keys}
         return F.when(members.isNotNull(), record({**tokens, _END_MARK: F.lit(None).cast("string")}))
 
-    return _parse(text, _struct_of(keys), from_members)
+    return _parse(text, _struct_of(keys), let(outsized_members(text, nested_keys), from_members))
 
 
 def nested_fields(token: Column, keys: Sequence[str]) -> Column:
@@ -81,7 +81,7 @@ def field(fields: Column, key: str) -> Column:
 def object_pattern(value_patterns: Mapping[str, str]) -> str:
     """A regular expression for an object with just these keys, in this order, and matching values."""
     members = ",".join(
-        f'{_SPACE}"{re.escape(key)}"{_SPACE}:{_SPACE}(?:{value}){_SPACE}' for key, value in value_patterns.items()
+        f'(?>{_SPACE}"{re.escape(key)}"{_SPACE}:{_SPACE}(?:{value}){_SPACE})' for key, value in value_patterns.items()
     )
     return rf"\A{_SPACE}\{{{members}\}}{_SPACE}\z"
 
@@ -94,11 +94,33 @@ def has_key(members: Column, key: Column | str) -> Column:
     return F.array_contains(F.map_keys(members), _tagged_key(key))
 
 
-def other_members(members: Column, known: Sequence[str]) -> Column:
-    """An array of each distinct `key` that isn't in `known` with its first `token`, by first appearance."""
-    first_of_each = F.map_entries(F.map_zip_with(members, members, lambda key, token, _: token))
-    others = F.filter(first_of_each, lambda entry: ~entry["key"].isin([STRING_TAG + key for key in known]))
-    return F.transform(others, lambda entry: record({"key": string_value(entry["key"]), "token": entry["value"]}))
+def member_keys(members: Column) -> Column:
+    """The key of each member, in order, repeated ones included."""
+    return F.transform(F.map_keys(members), string_value)
+
+
+def last_place(keys: Column, key: Column) -> Column:
+    """Where `key` stands in `keys` for the last time, from 0; null if it is absent."""
+    return F.size(keys) - F.nullifzero(F.array_position(F.reverse(keys), key)).cast("int")
+
+
+def other_keys(keys: Column, known: Sequence[str]) -> Column:
+    """An array of each distinct, non-null `key` that isn't `known` with its last `place`, by first appearance.
+
+    Sorting brings the repeats of a key together, so the work stays near linear for any number of keys.
+    """
+
+    def by_appearance(in_runs: Column) -> Column:
+        def ends_of_runs(step: int) -> Column:
+            return F.filter(in_runs, lambda one, i: ~one["key"].eqNullSafe(F.get(in_runs, i + step)["key"]))
+
+        def spanned(first: Column, last: Column) -> Column:
+            return record({"first": first["place"], "key": first["key"], "place": last["place"]})
+
+        return F.sort_array(F.zip_with(ends_of_runs(-1), ends_of_runs(1), spanned))
+
+    placed = F.transform(keys, lambda key, place: record({"key": key, "place": place}))
+    return let(F.sort_array(F.filter(placed, lambda one: ~one["key"].isin(*known))), by_appearance)
 
 
 def member(members: Column, key: Column | str) -> Column:
@@ -160,7 +182,6 @@ def whole_number(token: Column) -> Column:
     return let(let(F.lower(number_text(token)), normalized), judged)
 
 
-def display_text(token: Column) -> Column:
-    """A value of any type as a person would want to read it in an error report."""
-    nested = F.regexp_replace(token, rf'"{NUMBER_TAG}([^"]*+)"|("){STRING_TAG}((?:[^"\\]++|\\.)*+")', "$1$2$3")
-    return F.coalesce(string_value(token), number_text(token), nested, F.lit("null"))
+def flat_values(text: Column) -> Column:
+    """The value of each member as it was written, for a well-formed text without nested containers."""
+    return F.regexp_extract_all(text, F.lit(_FLAT_MEMBER), 2)

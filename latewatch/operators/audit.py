@@ -13,6 +13,7 @@ AUDIT_LOGGER = "app.main"
 PREDICTION_SCHEMA = "PredictRequest"
 HEALTH_SCHEMA = "health"
 PREDICTION_MESSAGE = "Prediction completed"
+HEALTH_MESSAGE = "Health check completed"
 
 CALL_TIMEOUT_MICROS = 30 * MICROS_PER_SECOND
 

@@ -4,6 +4,7 @@ MLlib's booster neither starts from the class prior nor takes Newton steps at th
 stored models do, and it reads the data once per tree level: 300 times for a default model. Here
 one pass of `sum_cells` serves about ten trees, which share its candidate thresholds. Their splits
 and leaves are those of all orders, and at most 2 * 5**6 totals per model leave the executors.
+Such a grid suits the six standard features; `histogram_boosting` takes any number.
 """
 
 import math
@@ -54,9 +55,11 @@ def _running_sums(box: np.ndarray) -> np.ndarray:
     return by_bin.cumsum(axis=1)
 
 
-def _best_split(n_orders: np.ndarray, residuals: np.ndarray) -> tuple[int, int] | None:
-    """The feature and last left bin of a box that leave the least squared error; None if no split has two sides."""
-    n_left, sum_left = _running_sums(n_orders), _running_sums(residuals)
+def best_split(n_left: np.ndarray, sum_left: np.ndarray) -> tuple[int, int] | None:
+    """The feature and last left bin that leave the least squared error; None if no split has two sides.
+
+    The arguments are a node's orders and their residuals per feature, summed up to each bin.
+    """
     n_right, sum_right = n_left[:, -1:] - n_left, sum_left[:, -1:] - sum_left
     two_sided = (n_left > 0) & (n_right > 0)
     if not two_sided.any():
@@ -76,7 +79,8 @@ def _grow_tree(cells: Cells, thresholds: np.ndarray, settings: Settings) -> Tree
     def grow(box: tuple[slice, ...], depth: int) -> int:
         node_no, curvature = len(tree), curvatures[box].sum()
         tree[node_no] = Node(float(residuals[box].sum() / curvature) if curvature else 0.0)
-        split = _best_split(n_orders[box], residuals[box]) if depth < settings.max_depth else None
+        is_open = depth < settings.max_depth
+        split = best_split(_running_sums(n_orders[box]), _running_sums(residuals[box])) if is_open else None
         if split is None:
             leaf_values[box] = tree[node_no].node_value
             return node_no
@@ -127,7 +131,7 @@ def _bins(thresholds: np.ndarray, vectors: Sequence[np.ndarray]) -> list[np.ndar
     return [(cuts[:, None] < vector).sum(axis=0, dtype=np.uint8) for cuts, vector in zip(thresholds, vectors)]
 
 
-def _prior_margin(n_orders: int, n_late: int) -> float:
+def prior_margin(n_orders: int, n_late: int) -> float:
     if not 0 < n_late < n_orders:
         raise SingleLabelError(f"training needs late and on-time orders, but {n_late} of {n_orders} are late")
     return math.log(n_late / (n_orders - n_late))
@@ -135,7 +139,7 @@ def _prior_margin(n_orders: int, n_late: int) -> float:
 
 def _prior_model(histogram: pd.DataFrame, settings: Settings) -> Model:
     n_orders, n_late = histogram.loc[histogram["feature_no"] == 0, ["n_orders", "n_late"]].sum()
-    return Model(_prior_margin(n_orders, n_late), settings.learning_rate).with_metadata(features=list(FEATURE_NAMES))
+    return Model(prior_margin(n_orders, n_late), settings.learning_rate).with_metadata(features=list(FEATURE_NAMES))
 
 
 def fit_models(orders: DataFrame, fits: Sequence[tuple[Column, Settings]]) -> list[Model]:
@@ -170,7 +174,7 @@ def fit_model(orders: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Model
     return fit_models(orders, [(F.lit(True), settings)])[0]
 
 
-def _with_leaves(tree: Tree, values: dict[int, float], n_orders: dict[int, int]) -> Tree:
+def with_leaves(tree: Tree, values: dict[int, float], n_orders: dict[int, int]) -> Tree:
     """The tree with new leaf values, and each split's value the weighted mean of the leaves below."""
     updated = dict(tree)
 
@@ -195,7 +199,7 @@ def refit_leaves(orders: DataFrame, model: Model, damping: float = 1.0) -> tuple
     for each tree, how many orders reach each leaf. `orders` are as for `fit_models`.
     """
     n_orders, n_late = orders.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    refitted = replace(model, base_margin=_prior_margin(n_orders, n_late), trees=())
+    refitted = replace(model, base_margin=prior_margin(n_orders, n_late), trees=())
     leaf_sizes = []
     while pending := model.trees[len(refitted.trees) :]:
         shape = [len(leaf_paths(tree)) for tree in pending[:_TREES_PER_PASS]]
@@ -209,7 +213,7 @@ def refit_leaves(orders: DataFrame, model: Model, damping: float = 1.0) -> tuple
             residuals, curvatures = (np.bincount(slots, sums, len(leaves)) for sums in cells.gradients())
             values = residuals / (damping + curvatures)
             leaf_sizes.append(dict(zip(leaves, map(int, sizes))))
-            refitted = refitted.with_tree(_with_leaves(tree, dict(zip(leaves, values.tolist())), leaf_sizes[-1]))
+            refitted = refitted.with_tree(with_leaves(tree, dict(zip(leaves, values.tolist())), leaf_sizes[-1]))
             cells.shift += model.learning_rate * values[slots]
             if cells.is_spent:
                 break

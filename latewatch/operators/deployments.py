@@ -1,5 +1,6 @@
 """Which model each revision of the online service runs, and which revisions were to get traffic when."""
 
+import os
 from collections.abc import Sequence
 from itertools import pairwise
 from typing import Any
@@ -16,6 +17,11 @@ HEALTHY = "healthy"
 DEFAULT_ENVIRONMENT = "development"
 
 
+def environment() -> str:
+    """Where this process says that it runs."""
+    return os.environ.get("ENVIRONMENT", DEFAULT_ENVIRONMENT)
+
+
 def resolve_deployments(revisions: DataFrame, registry: DataFrame) -> DataFrame:
     """Each revision with its `resolved_path`, `load_state`, `expected_version` and effective `environment`.
 

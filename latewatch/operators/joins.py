@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.functions.basics import is_among
+from latewatch.functions.basics import MOST_PUSHED_VALUES, is_among, is_one_of_few
 from latewatch.session import shuffle_width
 
 # A key is hot if it has this many rows, and would fill this much of an average shuffle partition.
@@ -14,6 +14,7 @@ HOT_KEY_FILL = 0.5
 
 _MOST_HOT_KEYS = 5_000
 _SAMPLED_SHARE = 0.01
+_LONGEST_PUSHED_KEY = 4_096
 _TASK = "_task"
 
 
@@ -55,6 +56,19 @@ def look_up(
     return joined.drop(_TASK)
 
 
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose text `key` is one of those in `wanted`. Null matches nothing.
+
+    A few short keys become a filter, which lets Parquet skip what doesn't hold them. More are joined.
+    """
+    keys = wanted.select(key).dropna().distinct()
+    if_short = F.when(F.octet_length(key) <= _LONGEST_PUSHED_KEY, F.col(key).cast("binary"))
+    few = [value for (value,) in keys.select(if_short).take(MOST_PUSHED_VALUES + 1)]
+    if len(few) <= MOST_PUSHED_VALUES and None not in few:
+        return rows.where(is_one_of_few(key, few))
+    return look_up(rows, keys, [key], "left_semi").select(*rows.columns)
+
+
 def time_spans(rows: DataFrame, keys: Sequence[str], time: Column, width: int) -> DataFrame:
     """Summarize when each key occurs, as far as `followed_within` needs to know. Null keys are left out.
 

@@ -60,7 +60,7 @@ def _event(fields: Column) -> Column:
 def _parsed_line(application_id: str) -> Column:
     """This is slow to build, and is built once per application."""
     line = F.col("raw_line")
-    return F.when(line.contains("{"), let(strict_json.parse_fields(line, _LINE_KEYS), _event))
+    return F.when(line.contains("{"), let(strict_json.parse_fields(line, _LINE_KEYS, _PREDICTION_KEYS), _event))
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:

@@ -1,44 +1,42 @@
-"""Checking typed order tables against the feature schema."""
+"""Checking typed order tables against a record, by default that of the six standard features."""
 
 import sys
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.features import FEATURE_NAMES, FEATURES, Feature, require_features
-from latewatch.functions.basics import is_finite
+from latewatch.features import FEATURE_NAMES, ORDER_RECORD, Feature, Record, require_features
+from latewatch.functions.basics import all_of, is_finite
 
 
-def range_error(value: Column, minimum: Column | float, maximum: Column | float | None) -> Column:
-    """The rule that a non-null value breaks, or null if it breaks none. A null `maximum` is no bound."""
+def range_error(value: Column, minimum: Column | float | None, maximum: Column | float | None) -> Column:
+    """The rule that a non-null value breaks, or null if it breaks none. A null bound is no bound."""
     return (
         F.when(~is_finite(value), "finite_number")
-        .when(value < minimum, "greater_than_equal")
+        .when(value < F.lit(minimum), "greater_than_equal")
         .when(value > F.lit(maximum), "less_than_equal")
     )
 
 
 def _in_range(feature: Feature, value: Column) -> Column:
-    if feature.whole and feature.maximum is None:
-        return value >= feature.minimum
-    # Parquet's filters order -0.0 below 0.0, so a bound of zero is given to them as -0.0.
-    return value.between(feature.minimum or -0.0, sys.float_info.max if feature.maximum is None else feature.maximum)
+    # Parquet's filters order -0.0 below 0.0, so a bound of zero is given to them with the wider sign.
+    lowest = -sys.float_info.max if feature.minimum is None else feature.minimum or -0.0
+    highest = sys.float_info.max if feature.maximum is None else feature.maximum or 0.0
+    return value.between(lowest, highest) & (value % 1 == 0) if feature.whole else value.between(lowest, highest)
 
 
-def is_valid_order(order: Column | None = None) -> Column:
-    """True if all six features of the row, or of the struct `order`, are finite and in range; else false or null."""
+def is_valid_order(order: Column | None = None, record: Record = ORDER_RECORD) -> Column:
+    """True if all fields of the row, or of the struct `order`, are finite and in range; else false or null."""
     value_of = F.col if order is None else order.getField
-    return reduce(and_, (_in_range(feature, value_of(feature.name)) for feature in FEATURES))
+    return all_of([_in_range(field, value_of(field.name)) for field in record.fields])
 
 
 def has_outcome() -> Column:
     return F.col("label").isin(0, 1)
 
 
-def is_labelled_order() -> Column:
-    return is_valid_order() & has_outcome()
+def is_labelled_order(record: Record = ORDER_RECORD) -> Column:
+    return is_valid_order(record=record) & has_outcome()
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
@@ -50,20 +48,24 @@ def valid_orders(orders: DataFrame) -> DataFrame:
     return distinct_orders(orders.where(is_valid_order()))
 
 
-def labelled_orders(orders: DataFrame) -> DataFrame:
+def labelled_orders(orders: DataFrame, record: Record = ORDER_RECORD) -> DataFrame:
     """Each valid order with a known outcome, once."""
-    return distinct_orders(orders.where(is_labelled_order()))
+    return distinct_orders(orders.where(is_labelled_order(record)))
 
 
-def training_rows(orders: DataFrame, *keep: str) -> DataFrame:
+def training_rows(orders: DataFrame, *keep: str, record: Record = ORDER_RECORD) -> DataFrame:
     """The labelled orders, cut down to their id, label and features and the columns in `keep`."""
-    require_features(orders.columns)
-    return labelled_orders(orders).select("order_id", "label", *FEATURE_NAMES, *keep)
+    require_features(orders.columns, record.names)
+    return labelled_orders(orders, record).select("order_id", "label", *record.names, *keep)
 
 
 def _violation(feature: Feature) -> Column:
     value = F.col(feature.name).cast("double")
-    error = F.when(value.isNull(), "missing").otherwise(range_error(value, feature.minimum, feature.maximum))
+    error = (
+        F.when(value.isNull(), "missing")
+        .when(F.lit(feature.whole) & is_finite(value) & (value % 1 != 0), "int_from_float")
+        .otherwise(range_error(value, feature.minimum, feature.maximum))
+    )
     details = F.struct(
         F.lit(feature.name).alias("field_name"),
         error.alias("error_type"),
@@ -72,10 +74,11 @@ def _violation(feature: Feature) -> Column:
     return F.when(error.isNotNull(), details)
 
 
-def invalid_orders(orders: DataFrame) -> DataFrame:
-    """Each order that no model may score, once, with its `errors`: one for each feature at fault."""
-    invalid = distinct_orders(orders.where(~F.coalesce(is_valid_order(), F.lit(False))))
-    return invalid.withColumn("errors", F.array_compact(F.array(*map(_violation, FEATURES))))
+def invalid_orders(orders: DataFrame, record: Record = ORDER_RECORD) -> DataFrame:
+    """Each order that no model may score, once, with its `errors`: one for each field at fault."""
+    require_features(orders.columns, record.names)
+    invalid = distinct_orders(orders.where(~F.coalesce(is_valid_order(record=record), F.lit(False))))
+    return invalid.withColumn("errors", F.array_compact(F.array(*map(_violation, record.fields))))
 
 
 def feature_values(rows: DataFrame, *keep: str) -> DataFrame:

@@ -3,20 +3,22 @@
 Validation is lax about how a number is written (`"12.5"`, `250.0` and `true` all convert) and
 strict about everything else. Nothing is defaulted, rounded or clipped.
 
-Most payloads are *plain*: the six features in standard order, each a number. One regular
-expression proves that, and their values are cut straight out of the text. Only the others, and
-those with a value out of range, pay for a full JSON parse.
+The checks are compiled from a `Record`. Most payloads are *plain*: its fields in their order, each a
+number. One regular expression proves that, and their values are cut straight out of the text. Only the
+others, and those with a value out of range, pay for a full JSON parse.
 """
 
+import json
 from collections.abc import Sequence
 from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.features import FEATURE_NAMES, FEATURES
+from latewatch.features import FEATURE_NAMES, NO_FIXES, ORDER_RECORD, KeyFixes, Record
 from latewatch.functions import strict_json
-from latewatch.functions.basics import let, record, translate
+from latewatch.functions.basics import let, translate
+from latewatch.functions.json_scanner import NUMBER, nested_values
 from latewatch.operators.frames import computed_once
 from latewatch.operators.orders import is_valid_order, range_error
 
@@ -28,7 +30,7 @@ _NON_FINITE_TEXT = r"(?i)\A\s*+[+-]?(?:inf|infinity|nan)\s*+\z"
 ERROR_MESSAGES = {
     "json_invalid": "the payload is not exactly one JSON object",
     "missing": "this field is required",
-    "extra_forbidden": "this field is not part of the order record",
+    "extra_forbidden": "this field is not part of the record",
     "int_type": "expected a whole number, not null, an array or an object",
     "int_parsing": "this text does not spell a whole number",
     "int_parsing_size": "this whole number does not fit 64 bits",
@@ -41,17 +43,17 @@ ERROR_MESSAGES = {
 }
 
 
-def _plain_members(payload: Column) -> Column:
-    """The six `key:value` texts of a plain payload, whose numbers may be quoted; null for any other."""
-    numbers = {feature.name: _SMALL_INTEGER if feature.whole else strict_json.NUMBER for feature in FEATURES}
+def _plain_members(payload: Column, record: Record) -> Column:
+    """The `key:value` texts of a plain payload, whose numbers may be quoted; null for any other."""
+    numbers = {field.name: _SMALL_INTEGER if field.whole else NUMBER for field in record.fields}
     pattern = strict_json.object_pattern({name: f'{number}|"{number}"' for name, number in numbers.items()})
     return F.when(payload.rlike(pattern), F.split(F.replace(F.substring_index(payload, "}", 1), F.lit('"')), ","))
 
 
-def _plain_values(members: Column) -> Column:
+def _plain_values(members: Column, record: Record) -> Column:
     values = (
-        F.substring_index(members[i], ":", -1).cast(feature.data_type).alias(feature.name)
-        for i, feature in enumerate(FEATURES)
+        F.substring_index(members[i], ":", -1).cast(field.data_type).alias(field.name)
+        for i, field in enumerate(record.fields)
     )
     return F.when(members.isNotNull(), F.struct(*values))
 
@@ -91,74 +93,110 @@ def _error(field: Column, error_type: Column, offending: Column) -> Column:
     )
 
 
-def _checked(members: Column, spec: Column, token: Column) -> Column:
-    """One feature's value, as a `bigint` or a `double` as its `spec` demands, and its `error` if it has one."""
+def _fault(field: Column, error_type: Column, place: Column) -> Column:
+    """An error that still lacks its input: the member at `place`, which is null for an absent one."""
+    return F.struct(field.alias("field"), error_type.alias("type"), place.alias("place"))
+
+
+def _checked(spec: Column, place: Column, token: Column) -> Column:
+    """One field's `value`, as a `bigint` or a `double` as its `spec` demands, and its `fault`, if that has a type."""
     as_bigint, bigint_error = _as_bigint(token)
     as_double, double_error = _as_double(token)
-    is_whole, is_present = spec["whole"], strict_json.has_key(members, spec["name"])
-
-    def described(error_type: Column) -> Column:
-        offending = F.when(is_present, strict_json.display_text(token))
-        return F.when(error_type.isNotNull(), _error(spec["name"], error_type, offending))
+    is_whole = spec["whole"]
 
-    def with_error(value: Column) -> Column:
+    def with_fault(value: Column) -> Column:
         number = F.coalesce(value["double"], value["bigint"])
         error_type = (
             F.when(number.isNotNull(), range_error(number, spec["minimum"], spec["maximum"]))
-            .when(~is_present, "missing")
+            .when(place.isNull(), "missing")
             .when(is_whole, bigint_error)
             .otherwise(double_error)
         )
-        return F.struct(value.alias("value"), let(error_type, described).alias("error"))
+        return F.struct(value.alias("value"), _fault(spec["name"], error_type, place).alias("fault"))
 
     typed = F.struct(F.when(is_whole, as_bigint).alias("bigint"), F.when(~is_whole, as_double).alias("double"))
-    return let(typed, with_error)
+    return let(typed, with_fault)
+
+
+def _fixed_keys(keys: Column, fixes: KeyFixes) -> Column:
+    """The keys after `fixes`. A dropped one becomes null, so that the others keep their places."""
+
+    def fixed(key: Column) -> Column:
+        right = translate(dict(fixes.renamed), key).cast("string")
+        return F.when(~F.array_contains(keys, right), right).when(~key.isin(list(fixes.dropped)), key)
+
+    return F.transform(keys, fixed)
+
+
+def _verdict(payload: Column, record: Record, fixes: KeyFixes) -> Column:
+    """The values and all `errors` of a payload; null unless it is well-formed."""
+    declared = F.lit(json.dumps([field._asdict() for field in record.fields]))
+    specs = F.from_json(declared, "array<struct<name string, minimum double, maximum double, whole boolean>>")
+
+    def judged(read: Column, keys: Column) -> Column:
+        def check(spec: Column) -> Column:
+            def at(place: Column) -> Column:
+                return let(F.get(F.map_values(read["members"]), place), partial(_checked, spec, place))
+
+            return let(strict_json.last_place(keys, spec["name"]), at)
 
+        def as_errors(faults: Column) -> Column:
+            def quoting(written: Column) -> Column:
+                return F.transform(faults, lambda one: _error(one["field"], one["type"], F.get(written, one["place"])))
 
-def _verdict(members: Column) -> Column:
-    """The six values and all `errors` of a payload's members; null without members."""
+            quoted = let(F.coalesce(read["nested"], strict_json.flat_values(payload)), quoting)
+            return F.when(F.size(faults) > 0, quoted).otherwise(F.array())
 
-    def unknown(other: Column) -> Column:
-        return _error(other["key"], F.lit("extra_forbidden"), strict_json.display_text(other["token"]))
+        def summed_up(checks: Column) -> Column:
+            values = (checks[i]["value"][field.data_type].alias(field.name) for i, field in enumerate(record.fields))
+            others = strict_json.other_keys(keys, record.names)
+            faults = F.concat(
+                F.filter(checks["fault"], lambda fault: fault["type"].isNotNull()),
+                F.transform(others, lambda other: _fault(other["key"], F.lit("extra_forbidden"), other["place"])),
+            )
+            return F.struct(*values, let(faults, as_errors).alias("errors"))
 
-    def check(spec: Column) -> Column:
-        return let(strict_json.member(members, spec["name"]), partial(_checked, members, spec))
+        return let(F.transform(specs, check), summed_up)
 
-    def summed_up(checks: Column) -> Column:
-        values = (checks[i]["value"][feature.data_type].alias(feature.name) for i, feature in enumerate(FEATURES))
-        of_other_keys = F.transform(strict_json.other_members(members, FEATURE_NAMES), unknown)
-        return F.struct(*values, F.concat(F.array_compact(checks["error"]), of_other_keys).alias("errors"))
+    def if_well_formed(read: Column) -> Column:
+        keys = strict_json.member_keys(read["members"])
+        keys = keys if fixes == NO_FIXES else let(keys, partial(_fixed_keys, fixes=fixes))
+        return F.when(read["members"].isNotNull(), let(keys, partial(judged, read)))
 
-    specs = F.array(*(record(feature._asdict()) for feature in FEATURES))
-    return F.when(members.isNotNull(), let(F.transform(specs, check), summed_up))
+    members, nested = strict_json.parse_object(payload), nested_values(payload)
+    return let(F.struct(members.alias("members"), nested.alias("nested")), if_well_formed)
 
 
-@lru_cache(maxsize=1)
-def _validation_columns(application_id: str) -> tuple[dict[str, Column], dict[str, Column]]:
+@lru_cache(maxsize=8)
+def _validation_columns(
+    application_id: str, record: Record, fixes: KeyFixes
+) -> tuple[dict[str, Column], dict[str, Column]]:
     """The costly working columns, in the order that they need each other, and the results; once per application."""
+    fixes.check_against(record)
     payload, plain, parsed = F.col("payload"), F.col("_plain"), F.col("_parsed")
-    plainly_valid = F.coalesce(is_valid_order(plain), F.lit(False))
+    plainly_valid = F.coalesce(is_valid_order(plain, record), F.lit(False))
     working = {
-        "_members": _plain_members(payload),
-        "_plain": _plain_values(F.col("_members")),
-        "_parsed": F.when(~plainly_valid, let(strict_json.parse_object(payload), _verdict)),
+        "_members": _plain_members(payload, record),
+        "_plain": _plain_values(F.col("_members"), record),
+        "_parsed": F.when(~plainly_valid, _verdict(payload, record, fixes)),
     }
     malformed = F.array(_error(F.lit(None), F.lit("json_invalid"), payload))
     return working, {
-        **{name: F.coalesce(plain[name], parsed[name]) for name in FEATURE_NAMES},
+        **{name: F.coalesce(plain[name], parsed[name]) for name in record.names},
         "errors": F.when(plainly_valid, F.array()).otherwise(F.coalesce(parsed["errors"], malformed)),
         "is_valid": F.coalesce(F.array_size(parsed["errors"]) == 0, plain.isNotNull()),
     }
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
-    """Add the verdict on each request's `payload`: `is_valid`, its `errors` and the six converted features.
+def validate_requests(requests: DataFrame, record: Record = ORDER_RECORD, fixes: KeyFixes = NO_FIXES) -> DataFrame:
+    """Add the verdict on each request's `payload`, after `fixes`: `is_valid`, its `errors` and the converted fields.
 
-    The features are to be trusted only where `is_valid`. An error has its `field`, `type`, `message`
-    and the offending `input`. There is at most one per feature, in standard order, and then one per
-    unknown key; a payload that isn't well-formed has just one, without a field.
+    The fields are to be trusted only where `is_valid`. An error has its `field`, `type`, `message` and
+    `input`: the key's last value exactly as it was written, or null if it is absent. There is at most one
+    error per field, in the record's order, and then one per unknown key. A payload that isn't well-formed
+    has just one, without a field, and is its own input.
     """
-    working, results = _validation_columns(requests.sparkSession.sparkContext.applicationId)
+    working, results = _validation_columns(requests.sparkSession.sparkContext.applicationId, record, fixes)
     for name, column in working.items():
         requests = computed_once(requests, name, column)
     return requests.withColumns(results).drop(*working)
@@ -175,7 +213,7 @@ def with_json_types(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
         return F.when(members.isNotNull(), F.transform(F.array(*map(F.lit, keys)), type_of))
 
     payload = F.col("payload")
-    is_plain = payload.rlike(strict_json.object_pattern(dict.fromkeys(FEATURE_NAMES, strict_json.NUMBER)))
+    is_plain = payload.rlike(strict_json.object_pattern(dict.fromkeys(FEATURE_NAMES, NUMBER)))
     plain_types = F.array(*(F.lit("number" if key in FEATURE_NAMES else "absent") for key in keys))
     types = F.when(is_plain, plain_types).otherwise(let(strict_json.parse_object(payload), types_in))
     return computed_once(requests, "json_types", types).where(F.col("json_types").isNotNull())
@@ -193,9 +231,9 @@ def assign_request_ids(requests: DataFrame) -> DataFrame:
     )
 
 
-def admit_requests(requests: DataFrame) -> DataFrame:
+def admit_requests(requests: DataFrame, record: Record = ORDER_RECORD) -> DataFrame:
     """Identify and validate requests. Only those that are rejected keep their `payload`."""
-    checked = validate_requests(assign_request_ids(requests))
+    checked = validate_requests(assign_request_ids(requests), record)
     return checked.withColumn("payload", F.when(~F.col("is_valid"), F.col("payload")))
 
 

@@ -1,12 +1,13 @@
 """Applying models to validated rows, and checking what comes out."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.classifiers.base import Classifier
-from latewatch.features import FEATURE_NAMES
+from latewatch.features import ORDER_RECORD, Record
 from latewatch.functions import trees
 from latewatch.functions.basics import pick
 from latewatch.functions.risk import confidence, risk_class, sigmoid
@@ -63,42 +64,73 @@ def predict_with_each(
     return with_decision(fan_out(rows, keep, variants), F.col("risk_score"))
 
 
-def score_orders(orders: DataFrame, model: Classifier) -> DataFrame:
+def score_orders(orders: DataFrame, model: Classifier, record: Record = ORDER_RECORD) -> DataFrame:
     """Each valid order once, with its prediction.
 
     Copies are dropped after scoring, so the shuffle carries only the columns that the caller keeps.
     """
     model.require_features(orders.columns)
-    scored = distinct_orders(with_score(orders.where(is_valid_order()), model))
+    model.require_features(record.names)
+    scored = distinct_orders(with_score(orders.where(is_valid_order(record=record)), model))
     return with_decision(scored, F.col("risk_score")).withColumn("model_version", F.lit(model.version))
 
 
-def answer_admitted(admitted: DataFrame, models: Sequence[Classifier], model_no: Column | int = 0) -> DataFrame:
-    """Give each of the `admit_requests` that `is_valid` a checked prediction from `models[model_no]`.
+def _timed(rows: DataFrame, handle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`handle(rows)`, which must not shuffle, with `latency_ms`: how long each row took from going in to coming out.
 
-    Any other request never reaches a model. See `withhold_unsound` for predictions that fail the check.
+    Rows that are scored as one batch wait for each other. Rows that bring a latency of their own keep it.
     """
+    if "latency_ms" in rows.columns:
+        return handle(rows)
+
+    def clock() -> Column:
+        # Spark never moves or merges a call like this one, since it isn't deterministic.
+        return F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("bigint")
+
+    handled = handle(rows.withColumn("_began", clock()))
+    return handled.withColumn("latency_ms", (clock() - F.col("_began")) / 1e6).drop("_began")
+
+
+def _answer(admitted: DataFrame, models: Sequence[Classifier], model_no: Column | int) -> DataFrame:
     is_valid = F.col("is_valid")
     return withhold_unsound(predict_routed(admitted, models, F.when(is_valid, model_no)), is_valid)
 
 
-def answer_requests(requests: DataFrame, models: Sequence[Classifier], model_no: Column | int = 0) -> DataFrame:
+def answer_admitted(admitted: DataFrame, models: Sequence[Classifier], model_no: Column | int = 0) -> DataFrame:
+    """Give each of the `admit_requests` that `is_valid` a checked prediction from `models[model_no]`, and time that.
+
+    Any other request never reaches a model. See `withhold_unsound` for predictions that fail the check.
+    """
+    return _timed(admitted, partial(_answer, models=models, model_no=model_no))
+
+
+def answer_requests(
+    requests: DataFrame, models: Sequence[Classifier], model_no: Column | int = 0, record: Record = ORDER_RECORD
+) -> DataFrame:
     """Identify, validate, score and check raw requests, row by row; copies are left in."""
-    return answer_admitted(admit_requests(requests), models, model_no).drop(*FEATURE_NAMES)
+    for model in models:
+        model.require_features(record.names)
+    return answer_admitted(admit_requests(requests, record), models, model_no).drop(*record.names)
 
 
-def answer_with_canary(admitted: DataFrame, stable: Classifier, canary: Classifier, share: float) -> DataFrame:
+def answer_with_canary(
+    admitted: DataFrame, stable: Classifier, canary: Classifier, share: float, record: Record = ORDER_RECORD
+) -> DataFrame:
     """`answer_admitted` with `share` of the requests given to `canary`, as their `arm` records.
 
     Where its prediction is unsound, the request keeps the `broken_rules` and is answered by `stable` instead.
     """
     arm_no = canary_arm_no("intake_id", share)
-    tried = answer_admitted(admitted, [stable, canary], arm_no)
-    tried = tried.withColumn("tried", F.struct(*PREDICTION_FIELDS, "broken_rules"))
-    falls_back = (F.size("tried.broken_rules") > 0) & (arm_no == ARMS.index("canary"))
-    retried = withhold_unsound(predict_routed(tried, [stable], F.when(falls_back, 0)), falls_back)
-    answer = {name: F.coalesce(f"tried.{name}", name) for name in (*PREDICTION_FIELDS, "broken_rules")}
-    return retried.withColumns({**answer, "arm": pick(ARMS, arm_no)}).drop("tried", *FEATURE_NAMES)
+
+    def with_fallback(rows: DataFrame) -> DataFrame:
+        tried = _answer(rows, [stable, canary], arm_no)
+        tried = tried.withColumn("tried", F.struct(*PREDICTION_FIELDS, "broken_rules"))
+        falls_back = (F.size("tried.broken_rules") > 0) & (arm_no == ARMS.index("canary"))
+        retried = withhold_unsound(predict_routed(tried, [stable], F.when(falls_back, 0)), falls_back)
+        answer = {name: F.coalesce(f"tried.{name}", name) for name in (*PREDICTION_FIELDS, "broken_rules")}
+        return retried.withColumns({**answer, "arm": pick(ARMS, arm_no)}).drop("tried", *record.names)
+
+    return _timed(admitted, with_fallback)
 
 
 def risk_summary() -> list[Column]:

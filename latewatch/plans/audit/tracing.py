@@ -7,7 +7,7 @@ from latewatch.catalog import job
 from latewatch.functions.basics import usable_duration
 from latewatch.operators.audit import is_logged_prediction, logged_predictions, request_orders, traced_predictions
 from latewatch.operators.frames import fan_out, latest_per_key
-from latewatch.operators.joins import look_up
+from latewatch.operators.joins import look_up, rows_with_keys
 from latewatch.operators.ordered import running, runs
 from latewatch.sources.tables import Tables
 
@@ -28,8 +28,7 @@ def events_of_requests(events: DataFrame, wanted: DataFrame) -> DataFrame:
         usable["risk_score"].alias("risk_score"),
         usable_duration("latency_ms").alias("latency_ms"),
     )
-    found = look_up(details, wanted.select("request_id").distinct(), ["request_id"], "left_semi")
-    return found.select(*details.columns).distinct()
+    return rows_with_keys(details, wanted, "request_id").distinct()
 
 
 @job

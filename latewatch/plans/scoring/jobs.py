@@ -1,14 +1,14 @@
 """The batch scoring jobs. Each can be run again on the same folder without harm."""
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.catalog import job
 from latewatch.classifiers.base import Classifier
+from latewatch.features import ORDER_RECORD, Record
 from latewatch.functions import utc
-from latewatch.operators.deployments import DEFAULT_ENVIRONMENT, HEALTHY
+from latewatch.operators.audit import is_prediction_event
+from latewatch.operators.deployments import HEALTHY, environment
 from latewatch.operators.orders import invalid_orders
 from latewatch.operators.requests import admit_requests, distinct_requests
 from latewatch.operators.sampling import CANARY_SHARE
@@ -20,21 +20,20 @@ from latewatch.operators.scoring import (
     score_orders,
 )
 from latewatch.sources.model_store import serving_model
-from latewatch.sources.outputs import PREDICTION_COLUMNS, ScoringOutputs
+from latewatch.sources.outputs import PREDICTION_COLUMNS, ScoringOutputs, order_quarantine
 from latewatch.sources.scratch import materialize, new_folder
 from latewatch.sources.sinks import OutputTable, side_by_side
 from latewatch.sources.tables import Tables
 
 _ORDER_PREDICTION_COLUMNS = f"order_id bigint, vendor_id bigint, {PREDICTION_COLUMNS}"
-_ORDER_QUARANTINE_COLUMNS = """
-    order_id bigint, vendor_id bigint, errors array<struct<field_name string, error_type string, bad_value double>>,
-    model_version string"""
 
 
-def run_scoring(requests: DataFrame, model: Classifier, output_dir: str) -> ScoringOutputs:
+def run_scoring(
+    requests: DataFrame, model: Classifier, output_dir: str, record: Record = ORDER_RECORD
+) -> ScoringOutputs:
     """Answer each raw request once: with a checked prediction and an audit line, or with a record of why not."""
     outputs = ScoringOutputs(requests.sparkSession, output_dir)
-    outputs.write_all(materialize(distinct_requests(answer_requests(requests, [model]))))
+    outputs.write_all(materialize(distinct_requests(answer_requests(requests, [model], record=record))))
     return outputs
 
 
@@ -50,10 +49,10 @@ def score_requests(spark: SparkSession, data_dir: str, model_path: str | None =
 
 def scorer_status(outputs: ScoringOutputs, model: Classifier) -> DataFrame:
     """One row on a scorer that has loaded `model`, from its audit log. ENVIRONMENT names where it runs."""
-    return outputs.audit_log.read().agg(
+    return outputs.audit_log.read().where(is_prediction_event()).agg(
         F.lit(HEALTHY).alias("status"),
         F.lit(model.version).alias("model_version"),
-        F.lit(os.environ.get("ENVIRONMENT", DEFAULT_ENVIRONMENT)).alias("environment"),
+        F.lit(environment()).alias("environment"),
         F.max("timestamp").alias("last_prediction_at"),
         F.count("*").alias("n_predictions"),
     )
@@ -89,10 +88,15 @@ def audit_log_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_canary_scoring(
-    requests: DataFrame, stable: Classifier, canary: Classifier, output_dir: str, share: float = CANARY_SHARE
+    requests: DataFrame,
+    stable: Classifier,
+    canary: Classifier,
+    output_dir: str,
+    share: float = CANARY_SHARE,
+    record: Record = ORDER_RECORD,
 ) -> ScoringOutputs:
     """`run_scoring`, with `share` of the requests answered by `canary`. The outputs record each request's `arm`."""
-    answered = distinct_requests(answer_with_canary(admit_requests(requests), stable, canary, share))
+    answered = distinct_requests(answer_with_canary(admit_requests(requests, record), stable, canary, share, record))
     outputs = ScoringOutputs(requests.sparkSession, output_dir, "arm string")
     outputs.write_all(materialize(answered))
     return outputs
@@ -107,19 +111,21 @@ def canary_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.predictions.read().select("intake_id", "arm", "model_version", "risk_score", "delay_risk")
 
 
-def publish_order_scores(orders: DataFrame, model: Classifier, output_dir: str) -> DataFrame:
+def publish_order_scores(
+    orders: DataFrame, model: Classifier, output_dir: str, record: Record = ORDER_RECORD
+) -> DataFrame:
     """Score a typed order table into `predictions` and `quarantine`, and return all published predictions.
 
     Both tables are divided by model version, and a run replaces only its own version's part.
     """
     spark = orders.sparkSession
-    predictions = enforce_response_rules(score_orders(orders, model))
+    predictions = enforce_response_rules(score_orders(orders, model, record))
     published = OutputTable(spark, f"{output_dir}/predictions", _ORDER_PREDICTION_COLUMNS, partition="model_version")
-    quarantine = OutputTable(spark, f"{output_dir}/quarantine", _ORDER_QUARANTINE_COLUMNS, partition="model_version")
+    quarantine = order_quarantine(spark, f"{output_dir}/quarantine")
     side_by_side(
         spark,
         lambda: published.replace_partition(model.version, predictions),
-        lambda: quarantine.replace_partition(model.version, invalid_orders(orders)),
+        lambda: quarantine.replace_partition(model.version, invalid_orders(orders, record)),
     )
     # A folder name can't tell the empty version from null, and no prediction has a null version.
     return published.read().fillna({"model_version": ""})

@@ -1,16 +1,21 @@
 """The jobs that fit a model and store it."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.catalog import job
+from latewatch.classifiers.base import Classifier
+from latewatch.features import FEATURE_NAMES, ORDER_RECORD, Record
 from latewatch.model import Model
 from latewatch.operators.boosting import DEFAULT_SETTINGS, Settings, SingleLabelError, fit_model, refit_leaves
 from latewatch.operators.frames import from_records
+from latewatch.operators.histogram_boosting import fit_by_histograms
 from latewatch.operators.metrics import classification_metrics
 from latewatch.operators.orders import is_labelled_order, training_rows
 from latewatch.operators.sampling import newest_split, stratified_split
@@ -23,6 +28,9 @@ from latewatch.sources.tables import Tables
 
 FIRST_VERSION = "1.0.0"
 
+# The settings of boosted trees, or a function that fits any other classifier to labelled rows and feature names.
+Learner = Settings | Callable[[DataFrame, Sequence[str]], Classifier]
+
 _SUMMARY_COLUMNS = """
     model_version string, n_samples bigint, n_train bigint, n_test bigint, positive_share double,
     accuracy double, precision double, recall double, f1_score double, auc double"""
@@ -34,7 +42,9 @@ _PROMOTION_COLUMNS = """
 _LEAF_COLUMNS = "tree_no int, node_no int, n_orders bigint, new_value double, new_base_margin double"
 
 
-def as_trained_now(model: Model, version: str, settings: Settings | None = None, holdout: Row | None = None) -> Model:
+def as_trained_now(
+    model: Classifier, version: str, settings: Settings | None = None, holdout: Row | None = None
+) -> Classifier:
     """The model with the metadata of a training run that has just ended."""
     return model.with_metadata(
         version=version,
@@ -51,10 +61,19 @@ def _split_facts(split: DataFrame, *more: Column) -> dict[str, Any]:
     return facts.toArrow().to_pylist()[0]
 
 
-def _train_on(rows: DataFrame, model_path: str, version: str, settings: Settings) -> DataFrame:
+def fit_trees(rows: DataFrame, features: Sequence[str], settings: Settings = DEFAULT_SETTINGS) -> Model:
+    """Boosted trees on any features. The standard six get the booster that needs far fewer passes."""
+    if tuple(features) == FEATURE_NAMES:
+        return fit_model(rows, settings)
+    return fit_by_histograms(rows, features, settings)
+
+
+def _train_on(
+    rows: DataFrame, model_path: str, version: str, learner: Learner, features: Sequence[str] = FEATURE_NAMES
+) -> DataFrame:
     spark, is_test = rows.sparkSession, F.col("is_test")
-    split = stratified_split(working_table(rows))
-    model = fit_model(split.where(~is_test), settings)
+    split, settings = stratified_split(working_table(rows)), learner if isinstance(learner, Settings) else None
+    model = (partial(fit_trees, settings=settings) if settings else learner)(split.where(~is_test), features)
     holdout = classification_metrics(predict(split.where(is_test), model)).first()
     save_model(spark, as_trained_now(model, version, settings, holdout), model_path)
     facts = _split_facts(split, F.count("*").alias("n_samples"), F.avg("label").alias("positive_share"))
@@ -62,14 +81,19 @@ def _train_on(rows: DataFrame, model_path: str, version: str, settings: Settings
 
 
 def run_training(
-    orders: DataFrame, model_path: str, version: str = FIRST_VERSION, settings: Settings = DEFAULT_SETTINGS
+    orders: DataFrame,
+    model_path: str,
+    version: str = FIRST_VERSION,
+    learner: Learner = DEFAULT_SETTINGS,
+    record: Record = ORDER_RECORD,
 ) -> DataFrame:
     """Fit on 80% of the labelled orders, measure on the rest, save that very model and return a summary row.
 
     `n_skipped` counts the orders that had an invalid feature or no outcome.
     """
-    summary = _train_on(training_rows(orders), model_path, version, settings)
-    n_skipped = orders.where(~F.coalesce(is_labelled_order(), F.lit(False))).select("order_id").distinct().count()
+    summary = _train_on(training_rows(orders, record=record), model_path, version, learner, record.names)
+    skipped = orders.where(~F.coalesce(is_labelled_order(record), F.lit(False)))
+    n_skipped = skipped.select("order_id").distinct().count()
     return summary.select("model_version", F.lit(n_skipped).cast("bigint").alias("n_skipped"), *summary.columns[1:])
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from latewatch.operators.frames import from_records, latest_per_key
 from latewatch.sources.filesystem import Location
 from latewatch.sources.scratch import compute
+from latewatch.sources.sinks import SMALL_PAGES
 
 _LOAD_NO = "_load_no"
 
@@ -21,11 +22,12 @@ class KeyedTable:
     Of a key's rows, the one with the highest `precedence` stands, or without that the one from the
     latest load; without `keys`, all rows stand. The folder `<first>/<last>` holds a *run* of loads.
     Whenever `compact_after` runs of one length have gathered they are merged, so a row is rewritten, and
-    a read opens runs, only in proportion to the logarithm of the number of loads. Merged runs are then
-    free for a retention policy to remove. A run counts only once it is complete.
+    a read opens runs, only in proportion to the logarithm of the number of loads. The `merged_folders` are
+    then free for a retention policy to remove. A run counts only once it is complete.
 
     Runs are divided by the integer column `partition`, if one is named, and can be read in part. A row
     with a number in the column `removes_since` removes its key, which no load before that one has written.
+    Files are sorted by `searched_by` in small pages, so that a filter on it reads about one page per value and run.
     """
 
     spark: SparkSession
@@ -36,6 +38,7 @@ class KeyedTable:
     compact_after: int = 8
     partition: str | None = None
     removes_since: str | None = None
+    searched_by: str | None = None
 
     def _folder(self, run: range) -> Location:
         return Location(self.spark, f"{self.path}/{run[0]}/{run[-1]}")
@@ -66,9 +69,13 @@ class KeyedTable:
         return latest_per_key(stored, self.keys, [*self.precedence, _LOAD_NO])
 
     def _write(self, rows: DataFrame, run: range) -> None:
-        writer = rows.write
+        folders = ["part"] if self.partition else []
         if self.partition:
-            writer = rows.withColumn("part", F.col(self.partition)).hint("rebalance", "part").write.partitionBy("part")
+            rows = rows.withColumn("part", F.col(self.partition)).hint("rebalance", "part")
+        writer = rows.write.partitionBy(folders)
+        if self.searched_by:
+            writer = rows.sortWithinPartitions(*folders, self.searched_by).write.partitionBy(folders)
+            writer = writer.options(**SMALL_PAGES)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.option("partitionOverwriteMode", "static").parquet(self._folder(run).path, mode="overwrite")
 
@@ -109,3 +116,11 @@ class KeyedTable:
         runs = self._runs()
         if len(runs) > 1:
             self._merge(runs)
+
+    def merged_folders(self) -> list[str]:
+        """The folders of the runs that neither a read nor a replay of the last load needs any more."""
+        runs = self._runs()
+        needed = {*runs, *self._runs(before=runs[-1][-1])} if runs else set()
+        table = Location(self.spark, self.path)
+        stored = (range(int(first), int(last) + 1) for first in table.names() for last in (table / first).names())
+        return [self._folder(run).path for run in stored if runs and run not in needed and run.stop <= runs[-1].stop]

@@ -1,12 +1,17 @@
 """The tables that scoring and log ingestion write, shared by the batch jobs and the streams."""
 
+from collections.abc import Collection, Sequence
+from dataclasses import replace
+from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.functions import utc
-from latewatch.operators.audit import AUDIT_LOGGER, PREDICTION_MESSAGE, PREDICTION_SCHEMA
+from latewatch.operators.audit import AUDIT_LOGGER, HEALTH_MESSAGE, HEALTH_SCHEMA, PREDICTION_MESSAGE, PREDICTION_SCHEMA
+from latewatch.operators.frames import from_records
+from latewatch.operators.joins import rows_with_keys
 from latewatch.operators.log_lines import AUDIT, DIAGNOSTIC, UNREADABLE
 from latewatch.operators.scoring import PREDICTION_FIELDS, is_delivered
 from latewatch.sources.sinks import JSON_OPTIONS, OutputTable, side_by_side
@@ -21,18 +26,46 @@ _REQUEST_COLUMNS = """
 _REJECTION_COLUMNS = f"payload string, errors {FIELD_ERRORS}"
 _AUDIT_LINE_KEYS = f"""
     timestamp timestamp, level string, logger string, message string, request_id string, model_version string,
-    input_schema string, prediction struct<{PREDICTION_COLUMNS}>, latency_ms double, intake_id bigint"""
+    input_schema string, prediction struct<{PREDICTION_COLUMNS}, status string>, latency_ms double,
+    intake_id bigint, call_id bigint"""
+_HEALTH_COLUMNS = """
+    call_id bigint, request_id string, started_at timestamp, status string, model_version string, environment string,
+    last_prediction_at timestamp, started_date date"""
+
+
+def order_quarantine(spark: SparkSession, path: str) -> OutputTable:
+    """The `invalid_orders` that were kept from each model version."""
+    errors = "errors array<struct<field_name string, error_type string, bad_value double>>"
+    schema = f"order_id bigint, vendor_id bigint, {errors}, model_version string"
+    return OutputTable(spark, path, schema, partition="model_version")
 
 
 def _by_day(requests: DataFrame) -> DataFrame:
     return requests.withColumn("received_date", utc.day("received_at"))
 
 
+def _as_audit_lines(served: DataFrame, instant: str, message: str, input_schema: str, answer: Column) -> DataFrame:
+    """Lines as the online service writes them. A key that the calls have no column for is left out."""
+    absent = [name for name in ("intake_id", "call_id", "latency_ms") if name not in served.columns]
+    return served.withColumns(dict.fromkeys(absent, F.lit(None).cast("bigint"))).withColumns(
+        {
+            "timestamp": F.col(instant),
+            "level": F.lit("INFO"),
+            "logger": F.lit(AUDIT_LOGGER),
+            "message": F.lit(message),
+            "input_schema": F.lit(input_schema),
+            "prediction": answer,
+            "latency_ms": F.round(F.col("latency_ms").cast("double"), 2),
+            "log_date": utc.day(instant),
+        }
+    )
+
+
 class ScoringOutputs:
-    """The `predictions`, `quarantine`, `withheld` and `audit_log` tables under one folder, each by day.
+    """The `predictions`, `quarantine`, `withheld`, `health_answers` and `audit_log` tables of a folder, each by day.
 
-    The methods take the distinct rows of `answer_requests`. `extra_columns` declares further
-    columns of those rows that all tables but the audit log should keep.
+    The methods for requests take the distinct rows of `answer_requests`. `extra_columns` declares further
+    columns of those rows that their three tables should keep.
     """
 
     def __init__(self, spark: SparkSession, folder: str, *extra_columns: str) -> None:
@@ -43,6 +76,7 @@ class ScoringOutputs:
         self.predictions = by_request("predictions", PREDICTION_COLUMNS)
         self.quarantine = by_request("quarantine", _REJECTION_COLUMNS)
         self.withheld = by_request("withheld", "broken_rules array<string>")
+        self.health_answers = OutputTable(spark, f"{folder}/health_answers", _HEALTH_COLUMNS, "call_id", "started_date")
         self.audit_log = OutputTable(
             spark, f"{folder}/audit_log", f"{_AUDIT_LINE_KEYS}, log_date date", "intake_id", "log_date", "json"
         )
@@ -59,29 +93,25 @@ class ScoringOutputs:
         self.withheld.add(_by_day(answered.where(F.size("broken_rules") > 0)), batch_id)
 
     def write_audit_log(self, answered: DataFrame, batch_id: int | None = None) -> None:
-        """One JSON line per delivered prediction, as the online service writes them. No feature value is logged.
-
-        A line has `latency_ms`, the time in a handler, only if the requests come with it.
-        """
-        latency = F.round("latency_ms", 2) if "latency_ms" in answered.columns else F.lit(None)
-        lines = answered.where(is_delivered()).withColumns(
-            {
-                "timestamp": F.col("received_at"),
-                "level": F.lit("INFO"),
-                "logger": F.lit(AUDIT_LOGGER),
-                "message": F.lit(PREDICTION_MESSAGE),
-                "input_schema": F.lit(PREDICTION_SCHEMA),
-                "prediction": F.struct(*PREDICTION_FIELDS),
-                "latency_ms": latency.cast("double"),
-                "log_date": utc.day("received_at"),
-            }
-        )
+        """One JSON line per delivered prediction. No feature value is logged."""
+        served, answer = answered.where(is_delivered()), F.struct(*PREDICTION_FIELDS)
+        lines = _as_audit_lines(served, "received_at", PREDICTION_MESSAGE, PREDICTION_SCHEMA, answer)
         self.audit_log.add(lines, batch_id)
 
+    def write_health_answers(self, answers: DataFrame) -> None:
+        """Store the distinct answers to health checks, and add a line for each to the same audit log."""
+        self.health_answers.add(answers.withColumn("started_date", utc.day("started_at")))
+        lines = _as_audit_lines(answers, "started_at", HEALTH_MESSAGE, HEALTH_SCHEMA, F.struct("status"))
+        replace(self.audit_log, key="call_id").add(lines)
+
     def write_all(self, answered: DataFrame, batch_id: int | None = None) -> None:
         writes = (self.write_predictions, self.write_rejections, self.write_withheld, self.write_audit_log)
         side_by_side(answered.sparkSession, *(partial(write, answered, batch_id) for write in writes))
 
+    def compact(self) -> None:
+        tables = self.predictions, self.quarantine, self.withheld, self.health_answers, self.audit_log
+        side_by_side(self.audit_log.spark, *(table.compact for table in tables))
+
     def outcomes(self) -> DataFrame:
         """The rows of all three request tables, told apart by `outcome`."""
         tables = {"scored": self.predictions, "rejected": self.quarantine, "withheld": self.withheld}
@@ -106,11 +136,13 @@ class AuditStore:
             schema = ", ".join([SCHEMAS["log_lines"], *columns, "collected_week date"])
             return OutputTable(spark, f"{folder}/{name}", schema, "event_id", "collected_week")
 
-        schema = f"{SCHEMAS['audit_events']}, origin string, log_date date"
+        def by_day(name: str) -> OutputTable:
+            schema = f"{SCHEMAS['audit_events']}, origin string, log_date date"
+            return OutputTable(spark, f"{folder}/{name}", schema, "event_id", "log_date", searched_by="request_id")
+
         # A line that is sent again can differ from the stored event, even in its day.
-        self.events = OutputTable(spark, f"{folder}/events", schema, "event_id", "log_date", key_fixes_partition=False)
-        self.archive = OutputTable(spark, f"{folder}/archive", schema, "event_id", "log_date")
-        self.held = OutputTable(spark, f"{folder}/held", schema, "event_id", "log_date")
+        self.events = replace(by_day("events"), key_fixes_partition=False)
+        self.archive, self.held = by_day("archive"), by_day("held")
         self.diagnostics = set_aside(
             "diagnostics", "logged_at timestamp, log_level string, logger string, message string"
         )
@@ -129,3 +161,19 @@ class AuditStore:
             partial(self.diagnostics.add, others.where(kind == DIAGNOSTIC), batch_id),
             partial(self.quarantine.add, others.where(kind == UNREADABLE), batch_id),
         )
+
+    def compact(self) -> list[date]:
+        """Merge the small files of closed days, and return the days of `events` that were rewritten."""
+        self.diagnostics.compact()
+        self.quarantine.compact()
+        return self.events.compact()
+
+    def find(self, request_ids: Sequence[str], days: Collection[date] | None = None) -> DataFrame:
+        """The events with these request ids, archived ones included, on `days` if those are known.
+
+        Other days are never listed. Bloom filters skip the row groups without such an id, and in compacted
+        days, which are sorted by it, so do the page indexes with most pages of the others.
+        """
+        wanted = from_records(self.events.spark, ({"request_id": one} for one in request_ids), "request_id string")
+        stored = self.events.read(days).union(self.archive.read(days))
+        return rows_with_keys(stored, wanted, "request_id").dropDuplicates(["event_id"])

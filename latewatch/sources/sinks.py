@@ -1,11 +1,14 @@
 """Writes that can be run again: after a crash or by mistake, they lose nothing and repeat nothing."""
 
+import json
+import math
 import secrets
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
@@ -13,7 +16,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from latewatch.functions.basics import translate
 from latewatch.operators.frames import from_records
+from latewatch.session import shuffle_width
 from latewatch.sources.filesystem import Location
 
 # Lines are ASCII, with instants in ISO 8601, in UTC and to the microsecond. A damaged file fails the job.
@@ -24,11 +29,20 @@ JSON_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+# In a file that is sorted by a column, a search for one value reads about one page.
+SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 # What Spark calls the partition for an empty text. It reads back as null.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 _MOST_WRITES_AT_ONCE = 8
 
+# A day is closed once its table has rows of a day this much later. Late rows can still join it.
+CLOSED_AFTER = timedelta(days=2)
+
+# The files of a rewritten day start with this name, which tells them from those that were added since.
+_MERGED = "merged"
+
 
 def format_options(file_format: str) -> dict[str, str]:
     return JSON_OPTIONS if file_format == "json" else {}
@@ -40,6 +54,7 @@ class OutputTable:
 
     A table has one writer at a time, and is fed either by batch jobs or by one stream.
     `key_fixes_partition` promises that rows with the same `key` always fall in the same partition.
+    The column `searched_by` gets Bloom filters, and rewritten days are sorted by it.
     """
 
     spark: SparkSession
@@ -49,6 +64,8 @@ class OutputTable:
     partition: str | None = None
     file_format: str = "parquet"
     key_fixes_partition: bool = True
+    searched_by: str | None = None
+    rows_per_file: int = 1_000_000
 
     @property
     def _columns(self) -> list[str]:
@@ -58,24 +75,45 @@ class OutputTable:
     def _options(self) -> dict[str, str]:
         return format_options(self.file_format)
 
+    @property
+    def _folder(self) -> Location:
+        return Location(self.spark, self.path)
+
     def is_empty(self) -> bool:
-        return not Location(self.spark, self.path).names()
+        return not self._folder.names()
 
-    def read(self) -> DataFrame:
-        """The table's rows; none if nothing was written yet."""
-        if self.is_empty():
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The table's rows; none if nothing was written yet. With `days`, no other day's folder is even listed."""
+        rewrites = self._unfinished_rewrites()
+        if days is None and not rewrites:
+            return self._load([] if self.is_empty() else [self.path])
+        wanted = set(self.days()) if days is None else set(self.days()) & set(days)
+        settled = wanted.difference(*(rewritten for _, _, rewritten in rewrites))
+        rows = self._load([f"{self.path}/{self.partition}={day}" for day in sorted(settled)])
+        for _, copy, _ in rewrites:
+            is_wanted = F.lit(True) if days is None else F.col(self.partition).isin(list(days))
+            rows = rows.union(self._read_copy(copy).where(is_wanted))
+        return rows
+
+    def _load(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return from_records(self.spark, [], self.schema)
-        return self.spark.read.load(self.path, self.file_format, self.schema, **self._options).select(*self._columns)
+        rows = self.spark.read.load(paths, self.file_format, self.schema, basePath=self.path, **self._options)
+        return rows.select(*self._columns)
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch of a stream added to a table without partitions. No other batch is listed."""
+        """The rows that one batch of a stream added to a table without a key. No other batch is listed."""
         return replace(self, path=f"{self.path}/batch_id={batch_id}").read()
 
-    def _writer(self, rows: DataFrame, batch_id: int | None = None) -> DataFrameWriter:
-        rows, folders = rows.select(*self._columns), [self.partition] if self.partition else []
-        if batch_id is not None:
-            rows, folders = rows.withColumn("batch_id", F.lit(batch_id)), [*folders, "batch_id"]
-        writer = rows.write.format(self.file_format).partitionBy(folders)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.select(*self._columns).write.format(self.file_format)
+        writer = writer.partitionBy([self.partition] if self.partition else [])
+        if self.searched_by:
+            # Of eight sizes up to 1 MB, each row group gets the smallest filter that suits its number of values.
+            filters = {f"enabled#{self.searched_by}": True, f"candidates.number#{self.searched_by}": 8}
+            for name, value in {**filters, "adaptive.enabled": True}.items():
+                writer = writer.option(f"parquet.bloom.filter.{name}", value)
+            writer = writer.options(**SMALL_PAGES)
         return writer.options(partitionOverwriteMode="dynamic", **self._options)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
@@ -88,7 +126,7 @@ class OutputTable:
 
     def replace_partition(self, value: str, rows: DataFrame) -> None:
         """Make `rows` the one partition for a text `value`, even if there are none."""
-        table = Location(self.spark, self.path)
+        table = self._folder
         wanted = f"{self.partition}={value or _EMPTY_VALUE}"
         before = {name: (table / name).names() for name in table.names() if unquote(name) == wanted}
         rows = rows.withColumn(self.partition, F.lit(value))
@@ -100,39 +138,114 @@ class OutputTable:
 
     def _empty_partition(self, name: str) -> None:
         nothing = from_records(self.spark, [], self.schema).drop(self.partition)
-        nothing.write.save(f"{self.path}/{name}", self.file_format, "overwrite")
+        writer = nothing.write.option("mapreduce.output.basename", _MERGED)
+        writer.save(f"{self.path}/{name}", self.file_format, "overwrite")
 
     def days(self) -> list[date]:
         """The partitions of a table that is divided by day. No file is opened."""
-        return [date.fromisoformat(name.partition("=")[2]) for name in Location(self.spark, self.path).names()]
+        values = (name.partition("=")[2] for name in self._folder.names())
+        return [date.fromisoformat(value) for value in values if value != _EMPTY_VALUE]
+
+    def files_by_day(self) -> dict[date, list[str]]:
+        folder = self._folder
+        return {day: (folder / f"{self.partition}={day}").names() for day in self.days()}
+
+    def closed_days(self) -> list[date]:
+        days = self.days()
+        return [day for day in days if max(days) - day >= CLOSED_AFTER]
+
+    def _empty_days(self, days: Collection[date]) -> None:
+        side_by_side(self.spark, *(partial(self._empty_partition, f"{self.partition}={day}") for day in days))
 
     def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
         """Make `rows`, which don't come from this table, all that it has on `days`. A day may be left empty."""
         filled = {day for (day,) in rows.select(self.partition).distinct().collect()}
         self.replace_partitions(rows)
-        emptied = (partial(self._empty_partition, f"{self.partition}={day}") for day in set(days) - filled)
-        side_by_side(self.spark, *emptied)
+        self._empty_days(set(days) - filled)
+
+    def _unfinished_rewrites(self) -> list[tuple[Location, Location, list[date]]]:
+        """The note of each rewrite that broke off, its safe copy and its days."""
+        folder = self._folder / "_rewrites"
+        notes = {name: json.loads((folder / name).read_text()) for name in folder.names()}
+        return [(folder / name, folder / f"_{name}", list(map(date.fromisoformat, notes[name]))) for name in notes]
+
+    def _read_copy(self, copy: Location) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet((copy / "rows").path)
+
+    def _write_merged(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Replace `days`, each by the fewest files that `rows_per_file` allows. No task gets more than its share."""
+        counts = dict(sorted(rows.groupBy(self.partition).count().collect()))
+        if counts:
+            day, n_files = F.col(self.partition), {day: math.ceil(n / self.rows_per_file) for day, n in counts.items()}
+            first_files = dict(zip(n_files, accumulate(n_files.values(), initial=0)))
+            file_no = translate(first_files, day) + F.pmod(F.xxhash64(*self._columns), translate(n_files, day))
+            n_tasks = max(math.ceil(sum(counts.values()) / self.rows_per_file), shuffle_width(self.spark))
+            dealt = rows.repartitionById(n_tasks, (file_no % n_tasks).cast("int"))
+            writer = self._writer(dealt.sortWithinPartitions(self.partition, self.searched_by or self.key))
+            writer.option("mapreduce.output.basename", _MERGED).save(self.path, mode="overwrite")
+        self._empty_days(set(days) - set(counts))
+
+    def _finish_rewrites(self) -> None:
+        for note, copy, days in self._unfinished_rewrites():
+            self._write_merged(self._read_copy(copy), days)
+            note.move_to(copy / "finished")
+
+    def rewrite_days(self, days: Collection[date], rows: DataFrame) -> None:
+        """Make `rows`, which may come from this very table, all that it has on `days`.
+
+        Spark replaces a day by dropping its folder and moving a new one in. So the rows first go to a safe copy,
+        and a note names it. From then on, reads take those days from the copy, and if this run breaks off, the
+        next write finishes the work. A copy is discarded only by the run that made it.
+        """
+        self._finish_rewrites()
+        if days:
+            folder = self._folder / "_rewrites"
+            copy = folder.draft()
+            rows.select(*self._columns).write.parquet((copy / "rows").path)
+            folder.add_file(copy.path.rpartition("/_")[2], json.dumps(sorted(map(date.isoformat, days))))
+            self._finish_rewrites()
+            copy.discard()
+
+    def compact(self) -> list[date]:
+        """Merge the files of each closed day that has got new ones, and return those days. No other is opened."""
+        self._finish_rewrites()
+        files = self.files_by_day()
+        days = [day for day in self.closed_days() if not all(name.startswith(_MERGED) for name in files[day])]
+        self.rewrite_days(days, self.read(days))
+        return days
 
     def _unknown(self, rows: DataFrame) -> DataFrame:
         """The rows whose key isn't stored. Only stored keys that can match are read."""
         lowest, highest, touched = rows.agg(F.min(self.key), F.max(self.key), F.collect_set(self.partition)).first()
-        stored = self.read().where(F.col(self.key).between(lowest, highest))
-        if self.key_fixes_partition:
-            stored = stored.where(F.col(self.partition).isin(touched))
+        stored = self.read(touched if self.key_fixes_partition else None)
+        stored = stored.where(F.col(self.key).between(lowest, highest))
         # The semi join lets Spark send a small load to the table's keys, which an anti join alone could not.
         known = stored.select(self.key).join(rows.select(self.key), self.key, "left_semi")
         return rows.join(known, self.key, "left_anti")
 
+    def _begin_batch(self, batch_id: int) -> bool:
+        """Note that a stream's batch is being written, and tell whether that is for the first time."""
+        folder = self._folder / "_last_batch"
+        last = max(map(int, folder.names()), default=None)
+        if last is None:
+            folder.add_file(str(batch_id), "")
+        elif last < batch_id:
+            (folder / str(last)).move_to(folder / str(batch_id))
+        return last is not None and last < batch_id
+
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Store `rows`, which have each key once, so that doing it again adds nothing.
+        """Store `rows`, which have each key once, so that doing it again adds nothing, even after a compaction.
 
-        A stream's batch goes to subfolders of its own, which a replay of it replaces. Without a
-        `batch_id`, rows whose key is stored already are left out, and the stored ones stay as they are.
+        Rows whose key is stored already are left out, and the stored ones stay as they are. A stream has dropped
+        its copies, so its batch is spared that check unless it is a replay. Without a key, a batch goes to a
+        subfolder of its own, which a replay replaces.
         """
-        if batch_id is not None:
-            self._writer(self._gathered(rows), batch_id).save(self.path, mode="overwrite")
+        if self.key is None:
+            self._writer(rows).save(f"{self.path}/batch_id={batch_id:d}", mode="overwrite")
             return
-        writer = self._writer(self._gathered(rows if self.is_empty() else self._unknown(rows)))
+        self._finish_rewrites()
+        are_all_new = (batch_id is not None and self._begin_batch(batch_id)) or self.is_empty()
+        writer = self._writer(self._gathered(rows if are_all_new else self._unknown(rows)))
         # Under an attempt id of its own, this write can't commit the leftovers of one that crashed.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).save(self.path, mode="append")
 

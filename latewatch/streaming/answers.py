@@ -8,15 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from latewatch.catalog import job
 from latewatch.classifiers.base import Classifier
+from latewatch.features import ORDER_RECORD, Record
 from latewatch.functions import utc
 from latewatch.operators.scoring import PREDICTION_FIELDS, answer_requests, is_delivered
 from latewatch.sources.model_store import ModelNotFoundError
 from latewatch.sources.outputs import FIELD_ERRORS, PREDICTION_COLUMNS, ScoringOutputs
-from latewatch.sources.scratch import cached
 from latewatch.sources.sinks import OutputTable, side_by_side
 from latewatch.sources.tables import Tables, table_path
 from latewatch.streaming.replay import replay
-from latewatch.streaming.runtime import first_deliveries, start_job
+from latewatch.streaming.runtime import compacting, first_deliveries, start_job
 
 SERVED, REJECTED, FAILED = 200, 422, 500
 
@@ -42,20 +42,23 @@ def _as_answers(answered: DataFrame) -> DataFrame:
     )
 
 
-def start_answering(requests: DataFrame, model: Classifier, folder: str, every: str | None = None) -> StreamingQuery:
+def start_answering(
+    requests: DataFrame, model: Classifier, folder: str, every: str | None = None, record: Record = ORDER_RECORD
+) -> StreamingQuery:
     """Answer each request once into `answer_table`, and add an audit line for each prediction that is served."""
     spark = requests.sparkSession
     answers, outputs = answer_table(spark, folder), ScoringOutputs(spark, folder)
 
     def write_batch(answered: DataFrame, batch_id: int) -> None:
-        with cached(answered):
-            side_by_side(
-                answered.sparkSession,
-                partial(answers.add, _as_answers(answered), batch_id),
-                partial(outputs.write_audit_log, answered, batch_id),
-            )
+        side_by_side(
+            answered.sparkSession,
+            partial(answers.add, _as_answers(answered), batch_id),
+            partial(outputs.write_audit_log, answered, batch_id),
+        )
 
-    return start_job(first_deliveries(answer_requests(requests, [model]), "intake_id"), write_batch, folder, every)
+    answered = first_deliveries(answer_requests(requests, [model], record=record), "intake_id")
+    compact = partial(side_by_side, spark, answers.compact, outputs.audit_log.compact)
+    return start_job(answered, compacting(write_batch, compact), folder, every)
 
 
 @job

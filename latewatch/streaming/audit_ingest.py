@@ -1,26 +1,25 @@
-"""Loading the online service's raw output into an audit table as it arrives."""
+"""Loading the online service's raw output or its audit events into an audit table as they arrive."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from latewatch.catalog import job
+from latewatch.functions.basics import translate
 from latewatch.operators.log_lines import parse_log_lines
 from latewatch.sources.outputs import AuditStore
-from latewatch.sources.scratch import cached
-from latewatch.streaming.replay import replay
-from latewatch.streaming.runtime import first_deliveries, start_job
+from latewatch.streaming.replay import N_DELIVERIES, replay
+from latewatch.streaming.runtime import COMPACT_EVERY, compacting, first_deliveries, start_job
+from latewatch.streaming.serial_ids import first_serial_deliveries
 
 
 def start_audit_ingest(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Put each log line once into the `AuditStore` in `folder`."""
     store = AuditStore(lines.sparkSession, folder)
-
-    def write_batch(parsed: DataFrame, batch_id: int) -> None:
-        with cached(parsed):
-            store.add_lines(parsed, batch_id)
-
-    new_lines = first_deliveries(lines, "event_id")
-    return start_job(parse_log_lines(new_lines), write_batch, folder, every)
+    parsed = parse_log_lines(first_deliveries(lines, "event_id"))
+    return start_job(parsed, compacting(store.add_lines, store.compact), folder, every)
 
 
 @job
@@ -29,3 +28,38 @@ def audit_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     store = AuditStore(spark, replay(spark, data_dir, ["log_lines"], start_audit_ingest))
     details = ["request_id", "model_version", "input_schema", "prediction.risk_score", "latency_ms"]
     return store.events.read().select("event_id", "log_date", "logged_at", "revision", *details)
+
+
+def start_audit_append(
+    events: DataFrame, folder: str, every: str | None = None, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
+    """Put each audit event once into the `AuditStore` in `folder`, and compact it every so many batches."""
+    store = AuditStore(events.sparkSession, folder)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        store.add_events(batch, batch_id=batch_id)
+
+    new_events = first_serial_deliveries(events, "event_id")
+    return start_job(new_events, compacting(write_batch, store.compact, compact_every), folder, every)
+
+
+def storage_by_day(store: AuditStore) -> DataFrame:
+    """What each day of the audit table holds, whether it is closed, and in how many files it lies."""
+    day, n_files = F.col("log_date"), {day: len(names) for day, names in store.events.files_by_day().items()}
+    days = store.events.read().groupBy(day)
+    return days.agg(
+        F.count("*").alias("n_events"),
+        F.count_distinct("request_id").alias("n_request_ids"),
+        F.max("collected_at").alias("last_collected_at"),
+        day.isin(store.events.closed_days()).alias("is_closed"),
+        translate(n_files, day).cast("bigint").alias("n_files"),
+    )
+
+
+@job
+def audit_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of an audit table that was streamed, and compacted before the stream's restart and at its end."""
+    start = partial(start_audit_append, compact_every=N_DELIVERIES - 1)
+    store = AuditStore(spark, replay(spark, data_dir, ["audit_events"], start))
+    store.compact()
+    return storage_by_day(store)

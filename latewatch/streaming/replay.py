@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from latewatch.operators.sampling import time_stretches
+from latewatch.session import shuffle_width
 from latewatch.sources.filesystem import Location
 from latewatch.sources.scratch import new_folder
 from latewatch.sources.sinks import format_options
-from latewatch.sources.tables import Tables
+from latewatch.sources.tables import Tables, table_path
 from latewatch.streaming.runtime import read_feed
 
 N_DELIVERIES = 3
 
-_ARRIVAL_TIMES = {
+_RECORDED_TIMES = {
     "scoring_requests": "received_at",
     "request_handling": "landed_at",
     "gateway_calls": "started_at",
@@ -25,9 +25,29 @@ _ARRIVAL_TIMES = {
 
 
 def delivery_by_time(rows: DataFrame, table: str) -> Column:
-    """A row's delivery: the one of `N_DELIVERIES` equal stretches that the table's recorded time of arrival lies in."""
-    stretches = time_stretches(rows, _ARRIVAL_TIMES[table], N_DELIVERIES)
-    return F.coalesce(*(F.when(in_stretch, number) for number, in_stretch in enumerate(stretches)), F.lit(0))
+    """The delivery for a row's `arrived_at`. The table's recorded times are cut into `N_DELIVERIES` equal stretches."""
+    micros = F.unix_micros(_RECORDED_TIMES[table])
+    first, last = (bound or 0 for bound in rows.agg(F.min(micros), F.max(micros)).first())
+    edges = (first + (last - first + 1) * number // N_DELIVERIES for number in range(1, N_DELIVERIES))
+    return F.coalesce(sum((F.unix_micros("arrived_at") >= edge).cast("int") for edge in edges), F.lit(0))
+
+
+def with_arrival_times(tables: Tables, table: str) -> DataFrame:
+    """The table's rows with `arrived_at`, which is their recorded time unless more is known.
+
+    A request lands when `request_handling` says, which can be days after it was received. Nothing records
+    when its copies came, so they are taken to follow a week later.
+    """
+    rows, recorded = tables.read(table), F.col(_RECORDED_TIMES[table])
+    handling = Location(tables.spark, table_path(tables.data_dir, "request_handling"))
+    if table != "scoring_requests" or not handling.exists():
+        return rows.withColumn("arrived_at", recorded)
+    landings = tables.read("request_handling").groupBy("intake_id").agg(F.min("landed_at").alias("landed_at"))
+    counted = rows.groupBy(*rows.columns).count()
+    landed = counted.repartition(shuffle_width(tables.spark), "intake_id").join(landings, "intake_id", "left")
+    delay = F.make_dt_interval(days=F.when(F.col("copy_no") > 1, 7).otherwise(0))
+    copies = landed.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "count")))
+    return copies.select(*rows.columns, (F.coalesce("landed_at", recorded) + delay).alias("arrived_at"))
 
 
 class Replay:
@@ -41,8 +61,12 @@ class Replay:
         delivery_no: Column | None = None,
         file_format: str = "parquet",
     ) -> None:
-        rows = Tables(spark, data_dir).read(table)
-        rows = rows.withColumn("delivery_no", delivery_by_time(rows, table) if delivery_no is None else delivery_no)
+        tables = Tables(spark, data_dir)
+        if delivery_no is None:
+            timed = with_arrival_times(tables, table)
+            rows = timed.withColumn("delivery_no", delivery_by_time(tables.read(table), table)).drop("arrived_at")
+        else:
+            rows = tables.read(table).withColumn("delivery_no", delivery_no)
         folder = Location(spark, new_folder(spark, "replay"))
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
         writer = rows.write.options(**format_options(file_format))

@@ -2,7 +2,7 @@
 
 The stream's state holds each order's latest request, which settles every request that comes in order.
 A late one can land anywhere in its order's history. That history is kept in a table that is divided by
-a hash of the order, and is read only for the orders that a batch has late requests of.
+a hash of the order and sorted by it, so only the pages of the orders with late requests are read.
 """
 
 from collections.abc import Iterator
@@ -17,6 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from latewatch.catalog import job
 from latewatch.classifiers.base import Classifier
+from latewatch.functions.basics import MOST_PUSHED_VALUES, is_one_of_few
 from latewatch.functions.risk import risk_class
 from latewatch.operators.frames import latest_per_key
 from latewatch.operators.joins import look_up
@@ -45,6 +46,11 @@ def _alert_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/alerts", schema, ["intake_id"], removes_since="withdrawn_since")
 
 
+def history_table(spark: SparkSession, folder: str) -> KeyedTable:
+    schema = f"{_SCORE_COLUMNS}, bucket bigint"
+    return KeyedTable(spark, f"{folder}/history", schema, partition="bucket", searched_by="order_id")
+
+
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return _alert_table(spark, folder).read()
 
@@ -96,6 +102,18 @@ def _with_latest_known(scores: DataFrame) -> DataFrame:
     return grouped.applyInPandasWithState(_recall_latest, result, state, "append", GroupStateTimeout.NoTimeout)
 
 
+def history_of(history: KeyedTable, orders: DataFrame, bucket: Column, before: int | None = None) -> DataFrame | None:
+    """The part of the history that holds the distinct `orders`, or None if there are none.
+
+    A few ids are pushed into the scan. More of them would touch most pages, so their buckets are read whole.
+    """
+    few = orders.select("order_id", bucket).take(MOST_PUSHED_VALUES + 1)
+    if len(few) > MOST_PUSHED_VALUES:
+        return history.read([number for (number,) in orders.select(bucket).distinct().collect()], before)
+    ids, buckets = [order_id for order_id, _ in few], {number for _, number in few}
+    return history.read(buckets, before).where(is_one_of_few("order_id", ids)) if few else None
+
+
 def _within_reach(rows: DataFrame, history: KeyedTable, bucket: Column, batch_id: int) -> DataFrame:
     """`rows`, and for orders with late requests all known ones since then and the last one before; each once."""
     place, was_known = F.struct(*_REQUEST_ORDER), F.col("was_known")
@@ -105,10 +123,10 @@ def _within_reach(rows: DataFrame, history: KeyedTable, bucket: Column, batch_id
         .where(F.col("since") < F.col("latest"))
     )
     slotted = rows.withColumn("slot", F.col("intake_id"))
-    if buckets := [number for (number,) in late.select(bucket).distinct().collect()]:
+    if (stored := history_of(history, late, bucket, batch_id)) is not None:
         # All earlier requests share the null slot, so a long history shrinks to one row before the shuffle.
         slot = F.when(place >= F.col("since"), F.col("intake_id"))
-        known = look_up(history.read(buckets, before=batch_id), late, ["order_id"])
+        known = look_up(stored, late, ["order_id"])
         slotted = slotted.union(known.select(*_SCORE_FIELDS, F.lit(True), slot))
     return latest_per_key(slotted, ["order_id", "slot"], [*_REQUEST_ORDER, "was_known"]).drop("slot")
 
@@ -137,11 +155,10 @@ def start_risk_flip_alerts(
 ) -> StreamingQuery:
     """Keep the alerts that `read_alerts` gives up to date. Unsound predictions raise none.
 
-    A late request costs a read of one of the history's `n_buckets`. That number is fixed for a folder.
+    A late request costs a few pages from one of the history's `n_buckets`. That number is fixed for a folder.
     """
     spark, bucket = requests.sparkSession, F.pmod(F.xxhash64("order_id"), n_buckets)
-    history = KeyedTable(spark, f"{folder}/history", f"{_SCORE_COLUMNS}, bucket bigint", partition="bucket")
-    alerts = _alert_table(spark, folder)
+    history, alerts = history_table(spark, folder), _alert_table(spark, folder)
 
     def write_batch(rows: DataFrame, batch_id: int) -> None:
         with cached(rows), cached(_within_reach(rows, history, bucket, batch_id)) as reached:

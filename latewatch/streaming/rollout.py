@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from latewatch.catalog import job
 from latewatch.classifiers.base import Classifier
+from latewatch.features import ORDER_RECORD, Record
 from latewatch.operators.canary import (
     DEFAULT_POLICY,
     EVIDENCE_COLUMNS,
@@ -48,9 +49,9 @@ def _evidence(counts: list[tuple]) -> Evidence:
     return Evidence({(arm, measure, bin_no): count for arm, measure, bin_no, count in counts})
 
 
-def _arrivals(requests: DataFrame, handler_times: DataFrame | None) -> DataFrame:
+def _arrivals(requests: DataFrame, handler_times: DataFrame | None, record: Record) -> DataFrame:
     """Both feeds as one, without copies. A row of handler times has a null `is_valid`."""
-    admitted = first_deliveries(admit_requests(requests), "intake_id")
+    admitted = first_deliveries(admit_requests(requests, record), "intake_id")
     if handler_times is None:
         return admitted.withColumns(dict.fromkeys(["stable_ms", "canary_ms"], F.lit(None).cast("double")))
     timed = first_deliveries(handler_times.select("intake_id", "stable_ms", "canary_ms"), "intake_id")
@@ -66,12 +67,15 @@ def start_rollout(
     folder: str,
     policy: RolloutPolicy = DEFAULT_POLICY,
     every: str | None = None,
+    record: Record = ORDER_RECORD,
 ) -> StreamingQuery:
     """Score the requests into the `ScoringOutputs` in `folder`; on promotion, save `canary` at `serving_path`.
 
     `handler_times` is the feed of `request_handling`, which times both arms on the same requests. Without
     it, latency isn't watched. A batch starts from the decision of the one before, so restarts change nothing.
     """
+    for model in (stable, canary):
+        model.require_features(record.names)
     spark = requests.sparkSession
     outputs, decisions = ScoringOutputs(spark, folder, "arm string"), decision_table(spark, folder)
 
@@ -80,7 +84,7 @@ def start_rollout(
         if batch_id:
             decision = decisions.read_batch(batch_id - 1).first().asDict()
         share = {WATCHING: policy.share, PROMOTED: 1.0, ROLLED_BACK: 0.0}[decision["state"]]
-        with cached(answer_with_canary(arrivals, stable, canary, share)) as answered:
+        with cached(answer_with_canary(arrivals, stable, canary, share, record)) as answered:
             outputs.write_all(answered, batch_id)
             if decision["state"] == WATCHING:
                 evidence, observed = _evidence(decision["counts"]), observations(answered)
@@ -93,7 +97,7 @@ def start_rollout(
         decision |= {"batch_no": batch_id, "canary_percent": 100 * share, "serving_version": serving.version}
         decisions.add(from_records(spark, [decision], _DECISION_COLUMNS), batch_id)
 
-    return start_job(_arrivals(requests, handler_times), write_batch, folder, every)
+    return start_job(_arrivals(requests, handler_times, record), write_batch, folder, every)
 
 
 @job

@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from latewatch.sources.scratch import cached
 from latewatch.sources.sinks import format_options
 from latewatch.sources.tables import SCHEMAS
 
+COMPACT_EVERY = 100
+
 _BATCH_BYTES_PER_CORE = 32 * 2**20
 _STARTING = Lock()
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -70,6 +73,20 @@ def _with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
+def compacting(
+    write_batch: Callable[[DataFrame, int], None], compact: Callable[[], object], every_batches: int = COMPACT_EVERY
+) -> Callable[[DataFrame, int], None]:
+    """`write_batch` on a cached batch, followed now and then by `compact`. So the tables keep their one writer."""
+
+    def write_and_compact(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            write_batch(batch, batch_id)
+        if (batch_id + 1) % every_batches == 0:
+            compact()
+
+    return write_and_compact
+
+
 def start_job(
     rows: DataFrame,
     write_batch: Callable[[DataFrame, int], None],

@@ -8,28 +8,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from latewatch.catalog import job
 from latewatch.classifiers.base import Classifier
+from latewatch.features import ORDER_RECORD, Record
 from latewatch.operators.deployments import changes_in_order
 from latewatch.operators.scoring import PREDICTION_FIELDS, answer_requests
 from latewatch.sources.outputs import ScoringOutputs
-from latewatch.sources.scratch import cached, new_folder
+from latewatch.sources.scratch import new_folder
 from latewatch.sources.tables import Tables
 from latewatch.streaming.replay import Replay, replay
-from latewatch.streaming.runtime import first_deliveries, start_job
-
-
-def start_scoring(requests: DataFrame, model: Classifier, folder: str, every: str | None = None) -> StreamingQuery:
-    """Answer each request once, into the `ScoringOutputs` in `folder`.
-
-    The checkpoint holds ids only, so the job can be stopped and resumed with another model.
+from latewatch.streaming.runtime import COMPACT_EVERY, compacting, first_deliveries, start_job
+from latewatch.streaming.serial_ids import first_serial_deliveries
+
+
+def start_scoring(
+    requests: DataFrame,
+    model: Classifier,
+    folder: str,
+    every: str | None = None,
+    record: Record = ORDER_RECORD,
+    compact_every: int = COMPACT_EVERY,
+    serial_ids: bool = True,
+) -> StreamingQuery:
+    """Answer each request once, into the `ScoringOutputs` in `folder`, and merge their files every so many batches.
+
+    The checkpoint holds ids only, so after a clean stop the job can be resumed with another model. They are kept
+    as bitmaps; for intake ids that are random numbers, turn `serial_ids` off before the first start.
     """
     outputs = ScoringOutputs(requests.sparkSession, folder)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            outputs.write_all(batch, batch_id)
-
+    drop_copies = first_serial_deliveries if serial_ids else first_deliveries
     # Requests are answered before their copies are dropped, so the payloads of valid ones are never shuffled.
-    return start_job(first_deliveries(answer_requests(requests, [model]), "intake_id"), write_batch, folder, every)
+    answered = drop_copies(answer_requests(requests, [model], record=record), "intake_id")
+    return start_job(answered, compacting(outputs.write_all, outputs.compact, compact_every), folder, every)
 
 
 @job

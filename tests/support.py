@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from latewatch.catalog import all_jobs
-from latewatch.definitions import WITH_GENERATED_IDS, sql_definitions, with_terms
+from latewatch.definitions import MEASURED_COLUMNS, WITH_GENERATED_IDS, sql_definitions, with_terms
 from latewatch.model import Model
 from latewatch.operators.frames import from_records
 from latewatch.sources.sinks import format_options
@@ -135,9 +135,12 @@ def assert_matches_definition(spark, data_dir, name):
     """Compare a job with its SQL statement, and return the expected rows."""
     result = all_jobs()[name](spark, data_dir)
     if name in WITH_GENERATED_IDS:
-        is_generated = F.col("request_id").startswith(F.format_string("req-%d-", "intake_id"))
+        own_id = "source_id" if "source_id" in result.columns else "intake_id"
+        is_generated = F.regexp_like("request_id", F.format_string("^(req|check)-%d-", own_id))
         assert result.where(F.col("request_id").isNull()).isEmpty()
         result = result.withColumn("request_id", F.when(~is_generated, F.col("request_id")))
+    if name in MEASURED_COLUMNS:
+        result = result.drop(MEASURED_COLUMNS[name])
     expected = run_sql(data_dir, sql_definitions()[name])
     assert_same_rows(result, expected)
     return expected
@@ -166,3 +169,10 @@ def pairwise_auc(scores, labels):
     scores, labels = np.asarray(scores), np.asarray(labels)
     late, on_time = scores[labels == 1][:, None], scores[labels == 0]
     return float((late > on_time).mean() + (late == on_time).mean() / 2) if late.size and on_time.size else None
+
+
+def rows_scanned(rows):
+    """How many rows the file scans hand on while a plan without shuffles runs."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(i).metrics().apply("numOutputRows").value() for i in range(scans.size()))

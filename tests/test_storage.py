@@ -119,6 +119,7 @@ def test_a_keyed_table_keeps_the_latest_load_through_compactions(spark, tmp_path
     table.upsert(spark.createDataFrame([(0, "replayed")], table.schema), 3)
     assert contents(table) == [(0, "6"), (1, "new"), (2, "new"), (3, "new"), (4, "new")]
     assert runs_read(table.read()) == {"0/3"}
+    assert table.merged_folders() == [f"{tmp_path}/{run}" for run in ("0/0", "1/1", "2/3", "3/3")]
     assert sorted(table.read(before=1).collect()) == [(0, "9"), (1, "new")]
     with pytest.raises(ValueError, match="lacks load 4"):
         table.upsert(table.read(), 5)

@@ -1,6 +1,7 @@
 """The streams, batch by batch: late rows, copies, restarts and replayed batches."""
 
 import json
+import time
 from datetime import timedelta
 
 import pytest
@@ -61,20 +62,21 @@ def test_request_files_get_one_json_answer_each_even_after_a_crash(spark, tmp_pa
     feed, folder = Feed(spark, tmp_path, "scoring_requests", "json"), f"{tmp_path}/job"
     records = [request(1, request_id=""), request(2, RISKY_ORDER), request(3, {**CALM_ORDER, "order_qty": 0, "x": 1})]
     feed.send(*records)
+    began = time.perf_counter()
     with monkeypatch.context() as patch, pytest.raises(Exception, match="crashed before the commit"):
         crash_after(patch, ScoringOutputs, "write_audit_log")
         start_answering(feed.stream, FAULTY_MODEL, folder).awaitTermination()
     feed.send(*records, request(4, payload=None))
     start_answering(feed.stream, FAULTY_MODEL, folder).awaitTermination()
 
-    lines = (line for file in tmp_path.glob("job/answers/*/*/*.json") for line in file.read_text().splitlines())
+    lines = (line for file in tmp_path.glob("job/answers/*/*.json") for line in file.read_text().splitlines())
     served, failed, rejected, unreadable = sorted(map(json.loads, lines), key=lambda answer: answer["intake_id"])
     assert (served["http_status"], served["request_id"], served["delay_risk"]) == (200, "", 0)
     assert (failed["http_status"], failed.keys()) == (500, {"intake_id", "request_id", "http_status", "broken_rules"})
     assert (rejected["http_status"], [error["field"] for error in rejected["detail"]]) == (422, ["order_qty", "x"])
     assert [error["type"] for error in unreadable["detail"]] == ["json_invalid"]
     (logged,) = ScoringOutputs(spark, folder).audit_lines().collect()
-    assert logged.intake_id == 1 and "latency_ms" not in logged.log_line
+    assert logged.intake_id == 1 and 0 < logged.latency_ms < 1_000 * (time.perf_counter() - began)
 
 
 def test_a_flood_of_copies_is_thinned_before_it_reaches_one_task(spark, tmp_path):

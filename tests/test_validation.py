@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from latewatch.features import FEATURE_NAMES, FEATURES
-from latewatch.functions import outsized_json, strict_json
+from latewatch.functions import json_scanner, strict_json
 from latewatch.operators.log_lines import parse_log_lines
 from latewatch.operators.orders import valid_orders
 from latewatch.operators.requests import ERROR_MESSAGES, admit_requests, assign_request_ids
@@ -82,6 +82,17 @@ def python_verdict(text):
     return values, errors + [(key, "extra_forbidden") for key in members if key not in values]
 
 
+def written_values(text):
+    """The last value under each key of a well-formed text, as far as Python's own decoder reads it."""
+    values, at = {}, text.index("{")
+    while opening := re.compile(r'\s*[{,]\s*(?=")').match(text, at):
+        key, at = json.JSONDecoder().raw_decode(text, opening.end())
+        start = re.compile(r"\s*:\s*").match(text, at).end()
+        _, at = json.JSONDecoder().raw_decode(text, start)
+        values[key] = text[start:at]
+    return values
+
+
 def mutated(rng, text):
     for _ in range(rng.randint(1, 2)):
         place = rng.randrange(len(text) + 1)
@@ -126,6 +137,8 @@ def test_validation_agrees_with_a_plain_python_check(spark, padding, n_mutants):
         values, errors = python_verdict(text)
         assert (errors_of(row), row["is_valid"]) == (errors, not errors), text
         assert errors or {name: row[name] for name in FEATURE_NAMES} == values, text
+        inputs = written_values(text) if values else {None: text}
+        assert [error["input"] for error in row["errors"]] == [inputs.get(field) for field, _ in errors], text
 
 
 def test_long_and_deep_payloads_are_read_whole(spark):
@@ -169,7 +182,7 @@ def test_no_depth_and_no_length_of_key_makes_an_object_malformed(spark):
 
 def test_only_outsized_texts_leave_the_jvm(spark):
     texts = spark.createDataFrame([(with_texts(),), (None,), (with_texts(note=nested(950)),)], "text string")
-    read = texts.select(outsized_json.outsized_members(F.col("text"))).collect()
+    read = texts.select(json_scanner.outsized_members(F.col("text"))).collect()
     assert [members is not None for (members,) in read] == [False, False, True]
 
 
@@ -206,11 +219,19 @@ def test_every_one_of_very_many_unknown_keys_is_reported_once(spark):
 def test_errors_quote_the_offending_input(spark):
     text = with_texts(order_qty='"12 pcs"', lead_time_days=-1.50, days_until_due=None, meta='{"a": [1, "~"], "b": 2.0}')
     (row,) = admitted(spark, [text])
-    assert [error["input"] for error in row["errors"]] == ["12 pcs", "-1.5", None, '{"a":[1,"~"],"b":2.0}']
+    assert [error["input"] for error in row["errors"]] == ['"12 pcs"', "-1.5", None, '{"a": [1, "~"], "b": 2.0}']
     assert all(error["message"] == ERROR_MESSAGES[error["type"]] for error in row["errors"])
     assert row["payload"] == text
 
 
+def test_the_offending_input_is_verbatim_at_any_size_of_payload(spark):
+    inputs = ["[" * 10 + "7" + "]" * 10, nested(3_000), '{ "a":1, "a" :\t[2.50 , "\\u0041"] }', '"\\u0031x\\/"']
+    inputs += ["-1E+0", f'{{"{"k" * 60_000}": 1}}', '"}, \\"a\\": ["', "null", '"😀"']
+    for padding in ("", " " * 10_001):
+        rows = admitted(spark, [f'{{"x": 0,{padding}{with_texts(order_qty=text, x=text)[1:]}' for text in inputs])
+        assert [[error["input"] for error in row["errors"]] for row in rows] == [[text, text] for text in inputs]
+
+
 def test_no_text_can_pass_for_a_complete_object(spark):
     forgeries = ['{},{"end":null}]}', '{}],"items":[{}', '{}],"fault":null,"x":[{}', '{"a":"', '{"a":"\\', "{}//"]
     texts = spark.createDataFrame([(text,) for text in forgeries], "text string")
