@@ -1,18 +1,34 @@
-"""A page as the sequence of its leaves: blocks of visible text, each with the element that holds it."""
+"""A page as the sequence of its leaves: blocks of visible text, each with the element that holds it.
+
+Comments, raw text, templates and drawings end where the HTML standard says that they do.
+"""
 
 import html
 import re
 from collections import Counter
 from typing import NamedTuple
 
-# HTML elements that stand within a line, that are meant to hold text, that have no content, and that never show theirs.
+# HTML elements that are meant to hold text, all that break a line of text, and those that stand within one.
+TEXT_HOLDERS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre option".split())
+BLOCKS = TEXT_HOLDERS | frozenset(
+    "address article aside blockquote body br button caption center details dialog dir div dl fieldset figcaption "
+    "figure footer form head header hgroup hr html input label legend listing main menu nav ol optgroup search "
+    "section select summary table tbody td tfoot th thead tr ul xmp".split()
+)
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small span strike strong "
-    "sub sup svg time tt u var wbr".split()
+    "sub sup time tt u var wbr".split()
 )
-TEXT_HOLDERS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre option".split())
+# Elements without content, and those whose content is neither markup nor shown.
 VOID = frozenset("area base br col embed hr input link meta param source track".split())
-UNSEEN = "script|style|title|textarea|template|noscript|iframe|svg"
+RAW_TEXT = "script style title textarea noscript iframe noembed noframes".split()
+
+# The start tags that end a drawing which was left open, and the parts of a drawing that may hold them.
+BREAKOUTS = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta "
+    "nobr ol p pre ruby s small span strike strong sub sup table tt u ul var".split()
+)
+HTML_IN_DRAWINGS = ("foreignobject", "desc", "title")
 
 # The open elements that a start tag closes. Any block closes a paragraph.
 IMPLIED_ENDS = {
@@ -21,13 +37,37 @@ IMPLIED_ENDS = {
 }
 _CLOSED_BY_ANY_BLOCK = {"p", "head"}
 
+_FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE
 _MARKUP = re.compile(
-    rf"""<(?: !--.*?(?:-->|\Z)
-            | (?P<unseen>{UNSEEN})(?=[\s>])[^>]*+(?<!/).*?(?:</(?P=unseen)\s*>|\Z)
-            | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
-            | [!?][^>]*+>?)""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
+           | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
+           | (?:[!?]|/(?!\Z))[^>]*+>?)""",
+    _FLAGS,
 )
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", _FLAGS) for tag in RAW_TEXT}
+_SCRIPT_MARKS = re.compile(r"(?P<end></script[\s/>])|(?P<nested><script[\s/>])|(?P<comment><!(?=--))|-->", _FLAGS)
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{8})0*([0-9]{1,8})[0-9]*+")
+
+
+def decode_references(text: str) -> str:
+    """`html.unescape` for numbers of any length. With eight digits, any is as far beyond Unicode as a longer one."""
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _end_of_raw_text(source: str, position: int, tag: str) -> int:
+    """Where the element's end tag starts. Inside a comment, a script can write a whole other script."""
+    if tag != "script":
+        return _RAW_TEXT_ENDS[tag].search(source, position).start()
+    state = None
+    for mark in _SCRIPT_MARKS.finditer(source, position):
+        match state, mark.lastgroup:
+            case "nested", "end":
+                state = "comment"
+            case _, "end":
+                return mark.start()
+            case (None, "comment") | ("comment", "nested") | (_, None):
+                state = mark.lastgroup
+    return len(source)
 
 
 class Element:
@@ -49,33 +89,87 @@ class Block(NamedTuple):
     shared_depth: int
 
 
+class _OpenTags:
+    """A stack of tags with their attributes. An end tag closes all that were opened after its own."""
+
+    def __init__(self) -> None:
+        self.stack, self.counts = [], Counter()
+
+    def open(self, tag: str, attributes: str) -> None:
+        if not attributes.endswith("/"):
+            self.stack.append((tag, attributes))
+            self.counts[tag] += 1
+
+    def close(self, tag: str) -> bool:
+        n_open = self.counts[tag]
+        while n_open and self.counts[tag] == n_open:
+            self.counts[self.stack.pop()[0]] -= 1
+        return n_open > 0
+
+    def clear(self) -> None:
+        self.stack.clear()
+        self.counts.clear()
+
+
 class Page:
-    """The `elements` and `blocks` of any string. Stray end tags are ignored, and missing ones are implied."""
+    """The `elements` and `blocks` of any string. Stray end tags are ignored, and missing ones are implied.
+
+    An unknown tag stands within its line. Only if it proves to hold blocks does it become an element around them.
+    """
 
     def __init__(self, source: str) -> None:
         self.elements, self.blocks = [Element(0, "", "", None)], []
         self._current, self._open_tags = self.elements[0], Counter()
         self._pieces, self._n_linked, self._shared_depth = [], 0, 0
         self._link_holder: Element | None = None
+        self._unknown, self._drawing, self._n_templates = _OpenTags(), _OpenTags(), 0
         position = 0
-        for markup in _MARKUP.finditer(source):
+        while markup := _MARKUP.search(source, position):
             if markup.start() > position:
-                self._pieces.append(source[position : markup.start()])
-                self._n_linked += len(self._pieces[-1]) if self._link_holder else 0
-            position = markup.end()
-            _, is_end, tag, attributes = markup.groups("")
-            tag = tag.lower()
-            if tag == "a":
-                self._link_holder = self._current if "href" in attributes.lower() else None
-            elif tag and tag not in INLINE:
-                self._end_block(ends_element=bool(is_end))
-                if is_end:
-                    self._close(tag)
-                else:
-                    self._open(tag, attributes)
-        self._pieces.append(source[position:])
+                self._add_text(source[position : markup.start()])
+            is_end, tag, attributes = markup.groups("")
+            position, tag = markup.end(), tag.lower()
+            if not tag or self._drawing.stack and self._stays_in_drawing(tag, is_end, attributes):
+                continue
+            if tag in _RAW_TEXT_ENDS:
+                position = position if is_end else _end_of_raw_text(source, position, tag)
+            elif tag == "template":
+                self._n_templates = max(self._n_templates + (-1 if is_end else 1), 0)
+            elif tag == "svg" and not is_end:
+                self._drawing.open(tag, attributes)
+            elif not self._n_templates:
+                self._add_tag(tag, is_end, attributes)
+        self._add_text(source[position:])
         self._end_block(ends_element=True)
 
+    def _stays_in_drawing(self, tag: str, is_end: str, attributes: str) -> bool:
+        """Whether a tag belongs to the open drawing. Any other ends it."""
+        holds_html = any(self._drawing.counts[part] for part in HTML_IN_DRAWINGS)
+        if is_end and (self._drawing.close(tag) or not (self._open_tags[tag] or tag in ("a", "span", "template"))):
+            return True
+        if not is_end and (holds_html or tag not in BREAKOUTS):
+            self._drawing.open(tag, attributes)
+            return True
+        self._drawing.clear()
+        return False
+
+    def _add_text(self, text: str) -> None:
+        if not (self._n_templates or self._drawing.stack):
+            self._pieces.append(text)
+            self._n_linked += len(text) if self._link_holder else 0
+
+    def _add_tag(self, tag: str, is_end: str, attributes: str) -> None:
+        if tag == "a":
+            self._link_holder = self._current if "href" in attributes.lower() else None
+        elif tag in BLOCKS or is_end and not self._unknown.close(tag) and self._open_tags[tag]:
+            self._end_block(ends_element=bool(is_end))
+            if is_end:
+                self._close(tag)
+            elif tag not in VOID:
+                self._open(tag, attributes)
+        elif not (is_end or tag in INLINE or tag in VOID):
+            self._unknown.open(tag, attributes)
+
     def _add_element(self, tag: str, attributes: str = "") -> Element:
         self.elements.append(Element(len(self.elements), tag, attributes, self._current))
         return self.elements[-1]
@@ -83,7 +177,7 @@ class Page:
     def _end_block(self, ends_element: bool) -> None:
         """Text that shares a container with line breaks or other blocks gets an element of its own, as in a browser."""
         if self._pieces:
-            if text := " ".join("".join(map(html.unescape, self._pieces)).split()):
+            if text := " ".join("".join(map(decode_references, self._pieces)).split()):
                 is_alone = ends_element and self._current is self.elements[-1]
                 holder = self._current if is_alone or self._current.tag in TEXT_HOLDERS else self._add_element("text")
                 self.blocks.append(Block(text, holder, self._n_linked, self._shared_depth))
@@ -91,11 +185,12 @@ class Page:
             self._pieces, self._n_linked = [], 0
 
     def _open(self, tag: str, attributes: str) -> None:
-        if tag not in VOID:
-            while self._current.tag in IMPLIED_ENDS.get(tag, _CLOSED_BY_ANY_BLOCK):
-                self._close(self._current.tag)
-            self._current = self._add_element(tag, attributes)
-            self._open_tags[tag] += 1
+        while self._current.tag in IMPLIED_ENDS.get(tag, _CLOSED_BY_ANY_BLOCK):
+            self._close(self._current.tag)
+        for opened in [*self._unknown.stack, (tag, attributes)]:
+            self._current = self._add_element(*opened)
+            self._open_tags[self._current.tag] += 1
+        self._unknown.clear()
 
     def _close(self, tag: str) -> None:
         n_open = self._open_tags[tag]
@@ -104,4 +199,5 @@ class Page:
             if self._current is self._link_holder:
                 self._link_holder = None
             self._current = self._current.parent
+            self._unknown.clear()
         self._shared_depth = min(self._shared_depth, self._current.depth)

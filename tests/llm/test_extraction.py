@@ -1,13 +1,17 @@
 """The pages here are made up for the tests."""
 
 import random
+from html.parser import HTMLParser
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from latewatch.llm.block_features import BlockEncoder
 from latewatch.llm.extraction import block_labels, fit_block_labeller, with_main_texts
-from latewatch.llm.html_blocks import Page
+from latewatch.llm.html_blocks import BLOCKS, Page
 from latewatch.llm.learning import Prose
 from latewatch.llm.lstm import BidirectionalLstm
 from latewatch.llm.page_layouts import compose_page, practice_pages
@@ -34,6 +38,9 @@ LAYOUTS = {
         <td><h1>TITLE</h1>BODY<td><p>OTHER</p><tr><td colspan=3>OTHER</table>""",
 }
 
+SOUP = "< > </ /> <!-- --> --!> <! &# &#x 0 9999999 d800 ; &amp = \" ' href".split()
+SOUP += [f"<{end}{tag}>" for tag in "p div li td a br svg desc script title template x-y".split() for end in ("", "/")]
+
 
 def line(seed, n_words):
     return " ".join(prose(seed, n_words).split())
@@ -54,12 +61,65 @@ def labeller(spark):
         ("a<script>never closed", ["a"]),
         ("a<!-- never closed", ["a"]),
         ("a<div class='never closed", ["a"]),
+        pytest.param("&#{0}65;&#9{0};&#x{0}42;&#{0};".format("0" * 5_000), ["A\ufffdB\ufffd"], id="long references"),
+        ("<!-->a<!--->b<!-- x --!>c<!-- -- > -->d</>e</ x>f<?x>g</", ["abcdefg</"]),
+        ("<head><script>a</script x><style>b</style/><title></titles></title\n></head><p>c", ["c"]),
+        ("<script><!--<script>a</script>b--></script>c<script><!--</script>d<script><!--><script></script>e", ["cde"]),
+        ("<div><svg><path d=1></div>a<svg><text>b</text><p>c<a><svg><g></a>d", ["a", "cd"]),
+        ("a<svg><svg></svg>b<foreignObject><p>c</p></foreignObject><title/></svg>d", ["ad"]),
+        ("<p>a <relative-time>b</relative-time> <picture><source><img></picture><acronym>c</acronym>", ["a b c"]),
+        ("<div><x-date>Now</x-date> the mayor <ruby>Kan<rt>k</rt></ruby> spoke</div>", ["Now the mayor Kank spoke"]),
+        ("<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds", ["so x=2 holds"]),
+        ("a<template><p>b<template>c</template>d<script>'</template>'</script></template>e</template>f", ["aef"]),
+        ("a<site-menu><p>b</site-menu>c", ["a", "b", "c"]),
     ],
 )
 def test_blocks_of_broken_and_tricky_markup(source, blocks):
     assert [block.text for block in Page(source).blocks] == blocks
 
 
+class PlainReader(HTMLParser):
+    """The blocks of a well-formed page, by the standard library's parser."""
+
+    def __init__(self, source):
+        super().__init__()
+        self.lines, self.n_hiding = [""], 0
+        self.feed(source)
+        self.close()
+
+    def handle_starttag(self, tag, _, step=1):
+        if tag in ("script", "style", "title", "textarea", "noscript", "iframe", "template", "svg"):
+            self.n_hiding += step
+        elif tag in BLOCKS and not self.n_hiding:
+            self.lines.append("")
+
+    def handle_endtag(self, tag):
+        self.handle_starttag(tag, (), -1)
+
+    def handle_data(self, data):
+        self.lines[-1] += "" if self.n_hiding else data
+
+
+def test_blocks_agree_with_another_parser():
+    stock = Prose(prose("other", 3_000).split())
+    for source, _ in (compose_page(stock, random.Random(seed)) for seed in range(300)):
+        expected = [" ".join(text.split()) for text in PlainReader(source).lines if text.strip()]
+        assert [block.text for block in Page(source).blocks] == expected
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(SOUP) | st.text(max_size=2), max_size=40).map("".join))
+def test_any_tag_soup_is_read(source):
+    page = Page(source)
+    assert all(block.text == " ".join(block.text.split()) != "" for block in page.blocks)
+    assert len(BlockEncoder(["<p>"]).encode([page])) == len(page.blocks)
+
+
+def test_an_unknown_element_around_blocks_is_part_of_their_path():
+    inside, outside = Page("<site-menu class=top><p>a</site-menu><x-y>b</x-y><p>c").blocks[::2]
+    assert (inside.element.parent.tag, outside.element.parent.tag) == ("site-menu", "")
+
+
 def test_a_link_reaches_over_blocks_but_not_beyond_its_element():
     page = Page("<div><a href=/><h3>one</h3><p>two</div><p>three <a name=x>four")
     assert [block.n_linked for block in page.blocks] == [3, 3, 0]
@@ -80,6 +140,23 @@ def test_the_lstm_has_the_right_gradients_and_keeps_pages_apart():
     assert_gradients_match(network, [inputs, lengths], labels)
 
 
+def test_the_lstm_agrees_with_a_loop_over_steps_and_directions():
+    rng = np.random.default_rng(1)
+    network, inputs = BidirectionalLstm(6, rng), 20 * rng.normal(size=(30, 6))
+    weights = network.weights
+    expected = np.full(30, float(weights["output_bias"][0]))
+    for direction, order in enumerate([range(30), reversed(range(30))]):
+        cell = hidden = np.zeros(20)
+        for step in order:
+            dense = np.maximum(inputs[step] @ weights["dense"] + weights["dense_bias"], 0)
+            summed = dense @ weights["input"][direction] + hidden @ weights["recurrent"][direction]
+            take, keep, show, content = np.split(1 / (1 + np.exp(-summed - weights["gate_bias"][direction, 0])), 4)
+            cell = np.clip(keep * cell + take * (2 * content - 1), -2, 2)
+            hidden = show * np.tanh(cell)
+            expected[step] += hidden @ weights["output"][direction, :, 0]
+    assert network.margins(inputs, np.array([30])) == pytest.approx(expected)
+
+
 def test_blocks_of_unseen_random_layouts_are_labelled(labeller):
     stock = Prose(prose("other", 3_000).split())
     sources, expected = zip(*(compose_page(stock, random.Random(seed)) for seed in range(300)))
