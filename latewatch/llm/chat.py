@@ -2,7 +2,8 @@
 
 A conversation of any length is repaired exactly without being gathered in one task. A long one is cut
 into *parts*. Their transfer matrices are chained level by level, the cheapest states at the cuts are
-handed back down, and each part is then rendered alone. The parts' texts join up to the whole text.
+handed back down, and each cut moves on to the start of a message. The parts are then rendered alone, and
+their texts join up to the very text that the uncut conversation would have.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -30,6 +31,7 @@ from latewatch.llm.role_repair import (
     cheapest_states,
     role_number,
 )
+from latewatch.operators.frames import computed_once, fan_out
 from latewatch.operators.ordered import running
 from latewatch.sources.scratch import materialize
 
@@ -42,6 +44,9 @@ _MATRIX = "array<array<double>>"
 _CLOSE = -1
 _ROWS_AT_ONCE = 256
 
+# Towards the size of a part, a turn counts once more for every so many bytes of its text.
+_TURN_BYTES = 4_096
+
 
 @dataclass(frozen=True)
 class Template:
@@ -60,10 +65,10 @@ class Template:
 
 
 class _Transcript:
-    """The text of one part, which may begin inside the open message of the part before it."""
+    """The text of one part."""
 
-    def __init__(self, template: Template, state: int) -> None:
-        self._template, self._is_open = template, state != START
+    def __init__(self, template: Template) -> None:
+        self._template = template
         self.pieces, self.length, self.roles = [], 0, []
 
     def write(self, piece: str) -> tuple[int, int]:
@@ -73,9 +78,8 @@ class _Transcript:
 
     def begin(self, *roles: int) -> None:
         for role in roles:
-            self.write(self._template.closing * self._is_open + self._template.opening.format(role=ROLE_NAMES[role]))
+            self.write(self._template.closing * bool(self.roles) + self._template.opening.format(role=ROLE_NAMES[role]))
             self.roles.append(ROLE_NAMES[role])
-            self._is_open = True
 
 
 @dataclass(frozen=True)
@@ -87,8 +91,15 @@ class _Repairer:
         fixed_exit = np.where(np.array(STATES) == exit, 0.0, np.inf)
         return cheapest_states(transfers, entry, self.automaton.closing_costs if exit == _CLOSE else fixed_exit)
 
+    def n_leading_merges(self, names: Sequence[str | None], entry: int, exit: int) -> int:
+        """How many of a part's first turns belong to a message that began before it."""
+        roles = list(map(role_number, names))
+        states = self.states(self.automaton.steps[roles], entry, exit)
+        moves = (self.automaton.moves[role][state][target] for role, state, target in zip(roles, states, states[1:]))
+        return next((number for number, move in enumerate(moves) if not move.merges), len(roles))
+
     def render(self, turns: Sequence[dict], states: Sequence[int], closes: bool) -> tuple:
-        transcript, answers = _Transcript(self.template, states[0]), []
+        transcript, answers = _Transcript(self.template), []
         roles = [role_number(turn["role"]) for turn in turns]
         moves = [self.automaton.moves[role][state][target] for role, state, target in zip(roles, states, states[1:])]
         for turn, move, target in zip(turns, moves, states[1:]):
@@ -101,7 +112,7 @@ class _Repairer:
                 answers.append(span)
         added = CLOSING[states[-1]] if closes else ()
         transcript.begin(*added)
-        transcript.write(self.template.closing * closes)
+        transcript.write(self.template.closing)
         return (
             "".join(transcript.pieces),
             transcript.roles,
@@ -147,8 +158,9 @@ def _with_borders(pieces: DataFrame, repairer: _Repairer, fan_in: int) -> DataFr
     """The `entry` and `exit` state of each `conversation` and `part`, from the parts' `transfer` matrices."""
     if pieces.where(F.col("part") > 0).isEmpty():
         return pieces.select("conversation", "part", F.lit(START).alias("entry"), F.lit(_CLOSE).alias("exit"))
-    in_order = F.sort_array(F.collect_list(F.struct("part", "transfer")))["transfer"].alias("transfers")
-    groups = pieces.groupBy("conversation", F.expr(f"part div {fan_in:d}").alias("group")).agg(in_order)
+    in_order = F.sort_array(F.collect_list(F.struct("part", "transfer")))
+    groups = pieces.groupBy("conversation", F.expr(f"part div {fan_in:d}").alias("group"))
+    groups = groups.agg(in_order["part"].alias("members"), in_order["transfer"].alias("transfers"))
     chained = _per_part(lambda: _chained, _MATRIX, "transfers")
     groups = materialize(groups.withColumnRenamed("group", "part").withColumn("transfer", chained))
 
@@ -158,29 +170,51 @@ def _with_borders(pieces: DataFrame, repairer: _Repairer, fan_in: int) -> DataFr
 
     def borders(_: Column, place: Column) -> Column:
         exit = F.when(place == F.size("transfers") - 1, F.col("exit")).otherwise(states[place + 1])
-        return record({"part": F.col("part") * fan_in + place, "entry": states[place], "exit": exit})
+        return record({"part": F.col("members")[place], "entry": states[place], "exit": exit})
 
     return bordered.select("conversation", F.inline(F.transform("transfers", borders)))
 
 
+def _cut_between_messages(parts: DataFrame, repairer: _Repairer) -> DataFrame:
+    """Hand the turns that go on with an open message to the part where that began. They don't change the state."""
+    n_merges = _per_part(lambda: repairer.n_leading_merges, "int", "turns.role", "entry", "exit")
+    n_leading, n_turns = F.col("n_leading"), F.size("turns")
+    leading_exit = F.when(n_leading < n_turns, F.col("entry")).otherwise(F.col("exit"))
+    leading = {"begins": False, "turns": F.slice("turns", 1, n_leading), "exit": leading_exit}
+    rest = {"begins": True, "turns": F.slice("turns", n_leading + 1, n_turns), "exit": F.col("exit")}
+    pieces = fan_out(computed_once(parts, "n_leading", n_merges), ["conversation", "part", "entry"], [leading, rest])
+    own = F.when(F.col("begins"), F.struct("part", "entry"))
+    pieces = running(pieces.where(n_turns > 0), ["conversation"], ["part", "begins"], latest={"open": own})
+    gathered = pieces.groupBy("conversation", F.coalesce(own, "open").alias("owner")).agg(
+        F.sort_array(F.flatten(F.collect_list("turns"))).alias("turns"), F.min("exit").alias("exit")
+    )
+    return gathered.select("conversation", "owner.*", "turns", "exit")
+
+
+def _weight() -> Column:
+    return 1 + F.floor(F.coalesce(F.octet_length("turn.text"), F.lit(0)) / _TURN_BYTES)
+
+
 def _parts_of_long(turns: DataFrame, repairer: _Repairer, part_turns: int) -> DataFrame:
     def transfer(names: Sequence[str | None]) -> list[list[float]]:
         return _chained(repairer.automaton.steps[list(map(role_number, names))])
 
-    ranked = running(turns.distinct(), ["conversation"], ["turn"], {"turns": F.lit(1)})
+    ranked = running(turns.distinct(), ["conversation"], ["turn"], {"turns": _weight()})
     parts = ranked.groupBy("conversation", F.expr(f"turns_before div {part_turns:d}").alias("part"))
     parts = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     parts = materialize(parts.withColumn("transfer", _per_part(lambda: transfer, _MATRIX, "turns.role")))
-    return parts.drop("transfer").join(_with_borders(parts, repairer, part_turns), ["conversation", "part"])
+    bordered = parts.drop("transfer").join(_with_borders(parts, repairer, part_turns), ["conversation", "part"])
+    return _cut_between_messages(bordered, repairer)
 
 
 def format_conversations(
     conversations: DataFrame, template: Template = Template(), costs: EditCosts = EditCosts(), part_turns: int = 2_000
 ) -> DataFrame:
-    """Repair and render a table of `conv_id`, `turn`, `role` and `text`: one row per `part_turns` turns of each.
+    """Repair and render a table of `conv_id`, `turn`, `role` and `text`.
 
-    A row has `conv_id`; `part`, from 0; `text`; the `roles` of the messages that begin in it; `answer_spans`,
-    the code points that the assistant really wrote, for a loss mask; and the counts and cost of the edits.
+    A row has `conv_id`; `part`, ascending from 0; `text`; the `roles` of its messages; `answer_spans`, the code
+    points that the assistant really wrote, for a loss mask; and the counts and cost of the edits. A conversation
+    takes one more row of whole messages for about every `part_turns` turns, which changes nothing in its text.
 
     Turns are ordered by number, null last, and then by role and text. Repeated rows count once. A null text
     is empty, a null or unknown role gets the one that fits, and the rows without an id form one conversation.
@@ -190,7 +224,8 @@ def format_conversations(
     repairer = _Repairer(TurnAutomaton(costs), template)
     turn = F.struct(F.col("turn").isNull().alias("is_unnumbered"), "turn", "role", "text")
     turns = conversations.select(F.struct("conv_id").alias("conversation"), turn.alias("turn"))
-    long_ones = materialize(turns.groupBy("conversation").count().where(F.col("count") > part_turns).drop("count"))
+    weights = turns.groupBy("conversation").agg(F.sum(_weight()).alias("weight"))
+    long_ones = materialize(weights.where(F.col("weight") > part_turns).drop("weight"))
     among_long = lookup_in(long_ones)
 
     parts = among_long(turns, ["conversation"], "left_anti").groupBy("conversation")

@@ -4,10 +4,15 @@ The states of the automaton are the roles of the last message. Every turn is one
 which may insert empty messages before it, give it another role, or merge it into the last message.
 Dynamic programming finds the cheapest sequence of moves between any two states. Those costs form a
 *transfer matrix*, and the matrices of consecutive parts of a conversation can be chained in the same way.
+
+Of equally cheap repairs, the one wins whose states, read from the end, come first. A transfer matrix therefore
+has as many rows again, with the rank of each entry's way among the ways into the same exit. With those, a
+conversation gets the same repair wherever it is cut.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -65,25 +70,42 @@ class TurnAutomaton:
             [[min(_moves(state, role, target, costs), default=Move(np.inf)) for target in STATES] for state in STATES]
             for role in STATES
         ]
-        self.steps = np.array([[[move.cost for move in row] for row in matrix] for matrix in self.moves])
-        self.closing_costs = np.array([len(CLOSING[state]) * costs.insert for state in STATES])
+        move_costs = _exact([[[move.cost for move in row] for row in matrix] for matrix in self.moves])
+        self.steps = np.concatenate([move_costs, np.indices(move_costs.shape)[1]], axis=1)
+        self.closing_costs = _exact([len(CLOSING[state]) * costs.insert for state in STATES])
+
+
+def _exact(costs: Sequence) -> np.ndarray:
+    """Costs on a grid on which their sums don't depend on the order of adding."""
+    return np.round(np.array(costs) * 2**20) / 2**20
+
+
+def _advance(costs: np.ndarray, transfer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From the costs of being in each state: the least cost of each state after `transfer`, and the state before."""
+    step_costs, ranks = np.split(np.asarray(transfer), 2)
+    totals = costs[..., None] + step_costs
+    least = totals.min(axis=-2)
+    return least, np.where(totals == least[..., None, :], ranks, np.inf).argmin(axis=-2)
+
+
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    (costs, first_ranks), (_, second_ranks) = np.split(first, 2), np.split(second, 2)
+    costs, middles = _advance(costs, second)
+    order = len(STATES) * np.take_along_axis(second_ranks, middles, 0) + np.take_along_axis(first_ranks, middles, 1)
+    return np.concatenate([costs, order.argsort(axis=0).argsort(axis=0)])
 
 
 def chain(transfers: Sequence[np.ndarray]) -> np.ndarray:
     """The transfer matrix of several in a row: their min-plus product."""
-    total = np.where(np.eye(len(STATES), dtype=bool), 0.0, np.inf)
-    for transfer in transfers:
-        total = (total[:, :, None] + transfer).min(axis=1)
-    return total
+    return reduce(_joined, transfers)
 
 
 def cheapest_states(transfers: Sequence[np.ndarray], entry: int, exit_costs: np.ndarray) -> list[int]:
     """The state before each of `transfers` and after the last, on the cheapest way from `entry`."""
     costs, origins = np.where(np.array(STATES) == entry, 0.0, np.inf), []
     for transfer in transfers:
-        totals = costs[:, None] + transfer
-        origins.append(totals.argmin(axis=0))
-        costs = totals.min(axis=0)
+        costs, origin = _advance(costs, transfer)
+        origins.append(origin)
     states = [int((costs + exit_costs).argmin())]
     for origin in reversed(origins):
         states.append(int(origin[states[-1]]))

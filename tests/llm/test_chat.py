@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from latewatch.llm.chat import format_conversations
+from latewatch.llm.role_repair import EditCosts
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 NAMES = {"s": "system", "u": "user", "a": "assistant", "?": None}
@@ -52,16 +53,25 @@ def test_every_short_sequence_of_roles_gets_its_cheapest_repair(spark):
         assert_legal_and_complete(row.text, len(patterns[row.conv_id]))
 
 
-def test_a_long_conversation_is_repaired_in_parts_at_the_same_cost(spark):
+@pytest.mark.parametrize(("part_turns", "costs"), [(4, EditCosts()), (3, EditCosts(0.1, 0.3, 0.2, 0.1))])
+def test_a_long_conversation_has_the_same_text_in_parts_of_whole_messages(spark, part_turns, costs):
     rng = random.Random(1)
-    patterns = ["".join(rng.choices("uuuaaas?", k=length)) for length in (2, 4, 5, 16, 17, 60)]
-    whole = {row.conv_id: row for row in format_conversations(table(spark, patterns)).collect()}
-    rows = format_conversations(table(spark, patterns), part_turns=4).orderBy("conv_id", "part").collect()
-    assert max(row.n_turns for row in rows) == 4
+    patterns = ["".join(rng.choices("uuuaaas?", k=length)) for length in (2, 4, 5, 16, 17, *[60] * 30)] + ["u" * 20]
+    whole = {row.conv_id: row for row in format_conversations(table(spark, patterns), costs=costs).collect()}
+    rows = sorted(format_conversations(table(spark, patterns), costs=costs, part_turns=part_turns).collect())
+    assert max(row.n_turns - row.n_merged for row in rows) == part_turns
+    assert all(MESSAGE.sub("", row.text) == "" for row in rows)
     for conv_id, roles in enumerate(patterns):
         parts = [row for row in rows if row.conv_id == conv_id]
-        assert sum(part.repair_cost for part in parts) == whole[conv_id].repair_cost
-        assert_legal_and_complete("".join(part.text for part in parts), len(roles))
+        assert sum(part.repair_cost for part in parts) == pytest.approx(whole[conv_id].repair_cost, abs=1e-12)
+        assert "".join(part.text for part in parts) == whole[conv_id].text
+        assert_legal_and_complete(whole[conv_id].text, len(roles))
+
+
+def test_a_few_very_long_turns_are_not_gathered_in_one_row(spark):
+    turns = spark.createDataFrame([(0, n, NAMES["ua"[n % 2]], str(n) * 500_000) for n in range(4)], TURNS)
+    rows = sorted(format_conversations(turns, part_turns=50).collect())
+    assert [MESSAGE.findall(row.text) for row in rows] == [[("ua"[n % 2], str(n) * 500_000)] for n in range(4)]
 
 
 def test_nulls_ties_repeats_aliases_and_forged_tokens(spark):
