@@ -6,12 +6,16 @@ with the least sum of those costs and the costs under a character language model
 
 The model looks three symbols back, and not beyond the start of a word. So all paths meet again after
 three certain characters or a certain word boundary. That splits a lattice into independent *stretches*,
-which are decoded side by side; the text between them has one path and costs nothing.
+which are decoded side by side; the text between them has one path and costs nothing. The rare long
+stretch is decoded alone, by the same rules, with two bytes of back-pointer per path and character.
 """
 
 import unicodedata
+from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +54,13 @@ NOTHING = -1
 
 _LETTER, _LEET, _INFIX, _SPACE = 1, 2, 4, 8
 
+_LONG_STRETCH = 200
+_CHARACTERS_AT_ONCE = 2**15
+_MOST_ARCS = 4
+
+# Costs are multiples of this, so that their sums are exact and equal paths tie in any order of adding.
+_COST_UNIT = 2**-16
+
 
 def _symbol(character: str) -> int:
     base = unicodedata.normalize("NFKD", character)[0].lower()
@@ -91,7 +102,7 @@ def gram_costs(counts: np.ndarray) -> np.ndarray:
         n_kinds = np.maximum((seen > 0).sum(axis=1, keepdims=True), 1).astype(np.float32)
         shorter = np.tile(chances, (len(seen) // len(chances), 1))
         chances = (seen + n_kinds * shorter) / (seen.sum(axis=1, keepdims=True) + n_kinds)
-    costs = -np.log(chances.ravel())
+    costs = np.round(-np.log(chances.ravel()) / _COST_UNIT) * _COST_UNIT
     costs[BOUNDARY] = 0
     return costs
 
@@ -113,6 +124,31 @@ def without_long_runs(block: TextBlock) -> TextBlock:
     return _without(block, surplus[is_droppable > 0])
 
 
+def _between_singles(kinds: np.ndarray) -> np.ndarray:
+    """Whether each character is a gap between two letters that stand alone, in a row of three or more such."""
+    in_word = kinds & (_LETTER | _LEET) > 0
+    is_single = in_word & ~shifted(in_word, 1) & ~shifted(in_word, -1)
+    parts_singles = (kinds & (_INFIX | _SPACE) > 0) & shifted(is_single, 1) & shifted(is_single, -1)
+    return parts_singles & (shifted(parts_singles, 2) | shifted(parts_singles, -2))
+
+
+def without_wide_spacing(block: TextBlock) -> TextBlock:
+    """Narrow the gaps in spaced-out words to one character, but for a wider one between two even ones."""
+    kinds = per_character(block.codes, _kind)
+    is_gap = kinds & (_INFIX | _SPACE) > 0
+    surplus = np.flatnonzero(is_gap & shifted(is_gap, 1))
+    gaps = surplus - np.arange(1, len(surplus) + 1)
+    is_spacing = _between_singles(np.delete(kinds, surplus))
+    surplus, gaps = surplus[is_spacing[gaps]], gaps[is_spacing[gaps]]
+
+    def widths(places: np.ndarray) -> np.ndarray:
+        n_surplus = np.searchsorted(gaps, places, "right") - np.searchsorted(gaps, places)
+        return (n_surplus + 1) * is_spacing.take(places, mode="clip")
+
+    before, own, after = widths(gaps - 2), widths(gaps), widths(gaps + 2)
+    return _without(block, surplus[(before != after) | (own <= before)]) if len(gaps) else block
+
+
 def _without(block: TextBlock, places: np.ndarray) -> TextBlock:
     return TextBlock(np.delete(block.codes, places), block.bounds - np.searchsorted(places, block.bounds))
 
@@ -128,11 +164,7 @@ def _touching(runs: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.nda
 def build_lattice(codes: np.ndarray) -> Lattice:
     """All arcs of the characters that have more than one. `codes` is in lower case and ends with a line feed."""
     kinds = per_character(codes, _kind)
-    is_letter, is_leet, is_gap = kinds & _LETTER > 0, kinds & _LEET > 0, kinds & (_INFIX | _SPACE) > 0
-    in_word = is_letter | is_leet
-    is_single = in_word & ~shifted(in_word, 1) & ~shifted(in_word, -1)
-    parts_singles = is_gap & shifted(is_single, 1) & shifted(is_single, -1)
-    is_spacing = parts_singles & (shifted(parts_singles, 2) | shifted(parts_singles, -2))
+    is_letter, is_leet, is_spacing = kinds & _LETTER > 0, kinds & _LEET > 0, _between_singles(kinds)
     is_infix = (kinds & _INFIX > 0) & shifted(is_letter, 1) & shifted(is_letter, -1) & ~is_spacing
 
     leet, has_before, has_after = _touching(is_leet, is_letter | is_spacing)
@@ -159,7 +191,8 @@ def build_lattice(codes: np.ndarray) -> Lattice:
         own = codes[leet] == ord(sign)
         costs = np.where(has_after[own] | sign.isdigit(), LEET_COST, LEET_AT_WORD_END_COST)
         arcs += [(leet[own], ord(letter), costs) for letter in letters]
-    places, written, costs = (np.concatenate(column) for column in zip(*(np.broadcast_arrays(*arc) for arc in arcs)))
+    columns = zip(zip(*(np.broadcast_arrays(*arc) for arc in arcs)), (np.int32, np.int32, np.float32))
+    places, written, costs = (np.concatenate(column, dtype=dtype) for column, dtype in columns)
     order = np.argsort(places, kind="stable")
     return Lattice(places[order], written[order], costs[order])
 
@@ -183,38 +216,94 @@ def _cheapest(states: np.ndarray, costs: np.ndarray) -> np.ndarray:
     return least[opens_run(states[least])]
 
 
+class _Decoder:
+    """Viterbi's algorithm on the stretches of one lattice. It writes the cheapest paths into `decoded`."""
+
+    def __init__(self, codes: np.ndarray, lattice: Lattice, model_costs: np.ndarray) -> None:
+        self.decoded, self.symbols = codes.copy(), per_character(codes, _symbol)
+        self._lattice, self._model_costs, self._contexts = lattice, model_costs, _grams(self.symbols) >> _BITS
+        self._n_arcs = np.bincount(lattice.places, minlength=len(codes)).astype(np.int8)
+        self._first_arc = np.cumsum(self._n_arcs) - self._n_arcs
+        self._arc_symbols = per_character(np.maximum(lattice.codes, 0), _symbol)
+
+    def _arcs(self, place: np.ndarray, arc_no: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What an arc of each character writes, its symbol and its cost. A certain character has itself as arc 0."""
+        is_open, arc = self._n_arcs[place] > 0, np.minimum(self._first_arc[place] + arc_no, len(self._arc_symbols) - 1)
+        written = np.where(is_open, self._lattice.codes[arc], self.decoded[place])
+        symbol = np.where(is_open, self._arc_symbols[arc], self.symbols[place])
+        return written, symbol, is_open * self._lattice.costs[arc]
+
+    def decode_side_by_side(self, starts: np.ndarray, ends: np.ndarray) -> None:
+        place, end, context, cost = starts, ends, self._contexts[starts].astype(np.int64), np.zeros(len(starts))
+        alive, steps = np.arange(len(starts)), []
+        while len(alive):
+            parents, arc_no = unroll(np.maximum(self._n_arcs[place[alive]], 1))
+            parents = alive[parents]
+            place, end, context, cost = place[parents], end[parents], context[parents], cost[parents]
+            written, symbol, arc_cost = self._arcs(place, arc_no)
+            gram, writes = context << _BITS | symbol, written != NOTHING
+            cost = cost + arc_cost + writes * self._model_costs[gram]
+            context = np.where(writes, gram % (N_GRAMS >> _BITS) * (symbol != BOUNDARY), context)
+
+            kept = _cheapest(place * N_GRAMS + context, cost)
+            place, end, context, cost = place[kept] + 1, end[kept], context[kept], cost[kept]
+            steps.append((place - 1, written[kept], parents[kept], np.flatnonzero(place == end)))
+            alive = np.flatnonzero(place < end)
+
+        on_path = alive
+        for places, written, parents, finished in reversed(steps):
+            on_path = np.concatenate([on_path, finished])
+            self.decoded[places[on_path]] = written[on_path]
+            on_path = parents[on_path]
+
+    def _step(self, paths: tuple, arcs: tuple) -> tuple[tuple, array]:
+        """The contexts that one more character leads to, with their costs above the least, and their back-pointers."""
+        best, model_costs = {}, memoryview(self._model_costs)
+        for parent, (context, cost) in enumerate(paths):
+            for pointer, (writes, symbol, arc_cost) in enumerate(arcs, parent * _MOST_ARCS):
+                reached, total = context, cost + arc_cost
+                if writes:
+                    gram = context << _BITS | symbol
+                    reached, total = gram % (N_GRAMS >> _BITS) * (symbol != BOUNDARY), total + model_costs[gram]
+                if reached not in best or total < best[reached][1]:
+                    best[reached] = reached, total, pointer
+        contexts, costs, pointers = zip(*sorted(best.values()))
+        least = min(costs)
+        return tuple(zip(contexts, [cost - least for cost in costs])), array("H", pointers)
+
+    def decode_alone(self, start: int, end: int) -> None:
+        """One step per character. Steps are remembered, which makes short work of a text that repeats itself."""
+        paths, pointers, n_paths = ((int(self._contexts[start]), 0.0),), array("H"), array("H")
+        step = lru_cache(4_096)(self._step)
+        for first in range(start, end, _CHARACTERS_AT_ONCE):
+            n_arcs = np.maximum(self._n_arcs[first : min(first + _CHARACTERS_AT_ONCE, end)], 1)
+            offsets, arc_nos = unroll(n_arcs)
+            written, symbols, costs = self._arcs(first + offsets, arc_nos)
+            arcs = zip((written != NOTHING).tolist(), symbols.tolist(), costs.tolist())
+            for count in n_arcs.tolist():
+                paths, back = step(paths, tuple(islice(arcs, count)))
+                pointers += back
+                n_paths.append(len(back))
+        taken, at, path_no = bytearray(), len(pointers), 0
+        for count in reversed(n_paths):
+            at -= count
+            path_no, arc_no = divmod(pointers[at + path_no], _MOST_ARCS)
+            taken.append(arc_no)
+        self.decoded[start:end] = self._arcs(np.arange(start, end), np.frombuffer(taken, np.uint8)[::-1])[0]
+
+
 def best_path(codes: np.ndarray, lattice: Lattice, model_costs: np.ndarray) -> np.ndarray:
     """What the cheapest path writes for each character: a code point or `NOTHING`. Ties keep the character."""
-    symbols = per_character(codes, _symbol)
-    starts, ends = _stretches(lattice.places, symbols)
-    n_arcs = np.bincount(lattice.places, minlength=len(codes))
-    first_arc = np.cumsum(n_arcs) - n_arcs
-    arc_symbols = per_character(np.maximum(lattice.codes, 0), _symbol)
-
-    place, end, context, cost = starts, ends, _grams(symbols)[starts].astype(np.int64) >> _BITS, np.zeros(len(starts))
-    alive, steps = np.arange(len(starts)), []
-    while len(alive):
-        parents, arc = unroll(np.maximum(n_arcs[place[alive]], 1))
-        parents = alive[parents]
-        place, end, context, cost = place[parents], end[parents], context[parents], cost[parents]
-        is_open, arc = n_arcs[place] > 0, np.minimum(first_arc[place] + arc, len(arc_symbols) - 1)
-        written = np.where(is_open, lattice.codes[arc], codes[place])
-        symbol = np.where(is_open, arc_symbols[arc], symbols[place])
-        gram, writes = context << _BITS | symbol, written != NOTHING
-        cost = cost + is_open * lattice.costs[arc] + writes * model_costs[gram]
-        context = np.where(writes, gram % (N_GRAMS >> _BITS) * (symbol != BOUNDARY), context)
-
-        kept = _cheapest(place * N_GRAMS + context, cost)
-        place, end, context, cost = place[kept] + 1, end[kept], context[kept], cost[kept]
-        steps.append((place - 1, written[kept], parents[kept], np.flatnonzero(place == end)))
-        alive = np.flatnonzero(place < end)
-
-    decoded, on_path = codes.copy(), alive
-    for places, written, parents, finished in reversed(steps):
-        on_path = np.concatenate([on_path, finished])
-        decoded[places[on_path]] = written[on_path]
-        on_path = parents[on_path]
-    return decoded
+    decoder = _Decoder(codes, lattice, model_costs)
+    starts, ends = _stretches(lattice.places, decoder.symbols)
+    is_long = ends - starts > _LONG_STRETCH
+    for start, end in zip(starts[is_long].tolist(), ends[is_long].tolist()):
+        decoder.decode_alone(start, end)
+    starts, ends = starts[~is_long], ends[~is_long]
+    cuts = np.flatnonzero(opens_run(np.cumsum(ends - starts) // _CHARACTERS_AT_ONCE))[1:]
+    for some_starts, some_ends in zip(np.split(starts, cuts), np.split(ends, cuts)):
+        decoder.decode_side_by_side(some_starts, some_ends)
+    return decoder.decoded
 
 
 @dataclass(frozen=True)
@@ -225,7 +314,7 @@ class CharacterModel:
 
     def restore(self, texts: Sequence[str]) -> TextBlock:
         """The likeliest undisguised form of `texts`, in lower case."""
-        block = without_long_runs(TextBlock.of(texts).lower())
+        block = without_wide_spacing(without_long_runs(TextBlock.of(texts).lower()))
         decoded = best_path(block.codes, build_lattice(block.codes), self.costs)
         return _without(TextBlock(decoded, block.bounds), np.flatnonzero(decoded == NOTHING))
 
@@ -250,5 +339,8 @@ def fit_character_model(docs: DataFrame, column: str = "text") -> CharacterModel
 
 
 def with_restored_texts(docs: DataFrame, model: CharacterModel, column: str = "text") -> DataFrame:
-    """Add `restored`, the likeliest undisguised text in lower case; empty for a null text."""
+    """Add `restored`, the likeliest undisguised text in lower case; empty for a null text.
+
+    Time and memory are linear in a text's length, even if all of it is ambiguous.
+    """
     return with_results(docs, lambda texts: [model.restore(texts).texts()], "restored string", column)

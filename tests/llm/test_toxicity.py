@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -49,6 +50,9 @@ def test_the_character_model_counts_the_whole_corpus_and_its_chances_add_up(mode
         ("stuuuuuupiiid foooool", "stupid fool"),
         ("l 0 s 3 r", "loser"),
         ("stu.pid id\u200biot", "stupid idiot"),
+        ("you i  d  i  o  t", "you idiot"),
+        ("s - t - u - p - 1 - d,  l o  s   e    r", "stupid,  loser"),
+        ("y o u  f o o l", "you  fool"),
         (PLAIN, PLAIN),
         ("call 555 0100000", "call 555 0100000"),
     ],
@@ -77,6 +81,28 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, text):
     assert found == pytest.approx(min(path_cost(model, codes, path) for path in itertools.product(*choices)))
 
 
+@settings(deadline=None, max_examples=150)
+@given(st.text("aidlo1!|$ .", max_size=300))
+def test_a_stretch_decodes_alone_as_it_does_beside_others(model, text):
+    restored = []
+    for long_from in (0, 1_000):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(channel, "_LONG_STRETCH", long_from)
+            patch.setattr(channel, "_CHARACTERS_AT_ONCE", 16)
+            restored.append(model.characters.restore([text]).texts())
+    assert restored[0] == restored[1]
+
+
+def test_two_megabytes_of_ambiguous_text_decode_whole_in_bounded_memory(model):
+    tracemalloc.start()
+    (short,) = model.characters.restore(["1d10t" * 20_000]).texts()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 150 * len(short)
+    (restored,) = model.characters.restore(["1d10t" * 400_000]).texts()
+    assert restored == short[:50] + short[50:55] * 380_000 + short[50:] and "1" not in restored
+
+
 def test_unseen_documents_are_classified(spark, model):
     scores = by_id(with_toxicity_scores(documents(spark, map(example, range(1_000, 1_300))), model), "score")
     assert np.mean([(score >= 0.5) == (i % 5 == 0) for i, score in scores.items()]) >= 0.98
