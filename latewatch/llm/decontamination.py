@@ -1,27 +1,28 @@
 """Finding the training documents that contain items of a benchmark.
 
-The items go into a BM25 index whose terms are pairs of adjacent words. Every passage of every document
-is a query, and retrieves all items above a threshold. Each of those is then verified against the whole
-document, for its question and its answer apart. Case, punctuation and spacing play no role.
+The questions go into a BM25 index whose terms are pairs of adjacent words, so the length of an answer can't
+hide a leaked question. Every passage of every document is a query, and retrieves all items above a threshold.
+Each of those is then verified against the whole document, for its question and its answer apart. Case,
+punctuation and spacing play no role.
 
-The index is broadcast, so the corpus is read once and never shuffled. A benchmark that is too large for
-that is cut into shards, which cost one more scan each and give the same matches.
+The corpus is read once and never shuffled. The index is broadcast, and a benchmark that is too large for that
+is cut into shards, which executors map from their disks and which give the same matches.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.llm.arrays import find_in, tally, to_lists
+from latewatch.llm.arrays import find_in, tally, to_lists, unroll
 from latewatch.llm.bm25 import Bm25Index, Collection
-from latewatch.llm.joins import lookup_in
-from latewatch.llm.tasks import with_results
+from latewatch.llm.tasks import mapped_on_executors, with_results
 from latewatch.llm.text import SpanHasher, Words, words_of
 from latewatch.operators.ordered import running
-from latewatch.sources.scratch import materialize, new_folder, working_table
+from latewatch.sources.scratch import working_table
 
 # An index is several times larger than its items, and has to fit every task.
 INDEX_BYTES = 8 * 2**20
@@ -30,6 +31,9 @@ INDEX_BYTES = 8 * 2**20
 # apart, so a piece that occurs anywhere in a document lies wholly inside one of its passages.
 PIECE_TERMS = 64
 
+# A shorter question says too little alone, and is indexed together with its answer.
+SHORTEST_QUESTION = 4
+
 _TERM_WORDS = 2
 _MATCHES = "matches array<struct<item_id bigint, score double, question_overlap double, answer_overlap double>>"
 
@@ -40,13 +44,15 @@ class MatchRules:
 
     `min_score` is the share of its own BM25 score that an item has to reach against a passage. The
     overlap of a question or an answer is the share of its words that lie in runs of `run_words` words
-    which the document has too. By default a question has leaked even without its answer.
+    which the document has too. By default a question has leaked even without its answer, and an item of a
+    single word wherever that word stands. Raise `min_item_words` to ignore such short items.
     """
 
     min_score: float = 0.4
     run_words: int = 4
     min_question_overlap: float = 0.6
     min_answer_overlap: float = 0.0
+    min_item_words: int = 1
 
 
 def as_completion_items(passages: DataFrame, answer_share: float = 0.25) -> DataFrame:
@@ -89,9 +95,11 @@ def _item_words(questions: Sequence[str], answers: Sequence[str]) -> tuple[Words
     return Words(parts.hashes, parts.bounds[::2]), np.diff(parts.bounds)[::2]
 
 
-def _cut_into_pieces(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The piece and the hash of every occurrence of a term, and each piece's item."""
-    terms = words.shingles(_TERM_WORDS)
+def _cut_into_pieces(words: Words, question_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The piece and the hash of every occurrence of a term that is indexed, and each piece's item."""
+    n_indexed = np.where(question_lengths >= SHORTEST_QUESTION, question_lengths, np.diff(words.bounds))
+    items, places = unroll(n_indexed)
+    terms = Words(words.hashes[words.bounds[items] + places], np.append(0, n_indexed.cumsum())).shingles(_TERM_WORDS)
     lengths, items = np.diff(terms.bounds), terms.owners()
     n_pieces = -(-lengths // PIECE_TERMS)
     places = np.arange(len(items)) - terms.bounds[items]
@@ -122,9 +130,10 @@ class Benchmark:
         answers: Sequence[str],
         whole: Collection | None = None,
     ) -> None:
-        self._item_ids = list(item_ids)
+        self._item_ids = pa.array(item_ids, pa.int64())
         self._words, self._question_lengths = _item_words(questions, answers)
-        pieces, hashes, self._item_of_piece = _cut_into_pieces(self._words)
+        pieces, hashes, self._item_of_piece = _cut_into_pieces(self._words, self._question_lengths)
+        self._has_single_words = bool((np.diff(self._words.bounds) == 1).any())
         self._index = Bm25Index.build(pieces, hashes, len(self._item_of_piece), whole=whole)
 
     @classmethod
@@ -138,7 +147,10 @@ class Benchmark:
 
     def retrieve(self, documents: Words, min_score: float) -> dict[tuple[int, int], float]:
         """The best score of every pair of a document's and an item's number that reaches `min_score` in a passage."""
-        terms = documents.shingles(_TERM_WORDS)
+        found = self._search_passages(documents.shingles(_TERM_WORDS), min_score)
+        return found | self._search_passages(documents.shingles(1), min_score) if self._has_single_words else found
+
+    def _search_passages(self, terms: Words, min_score: float) -> dict[tuple[int, int], float]:
         found, term_nos = find_in(self._index.terms, terms.hashes)
         owners = terms.owners()[found]
         strides = (found - terms.bounds[owners]) // PIECE_TERMS
@@ -161,44 +173,46 @@ class Benchmark:
         apart = (document.covers(part, run_words) for part in np.split(words, [n_question]))
         return [float((one | other).mean()) if len(one) else None for one, other in zip(together, apart)]
 
-    def matches(self, texts: Sequence[str], rules: MatchRules) -> list[list[tuple]]:
-        words, found = words_of(texts), [[] for _ in texts]
-        documents = [_Document(words.of_text(text_no)) for text_no in range(len(texts))]
+    def verified(self, words: Words, rules: MatchRules) -> Iterator[tuple[int, tuple]]:
+        """Every match, with the number of its text."""
+        documents = [_Document(words.of_text(text_no)) for text_no in range(len(words.bounds) - 1)]
         for (text_no, item_no), score in self.retrieve(words, rules.min_score).items():
             question, answer = self._overlaps(item_no, documents[text_no], rules.run_words)
+            has_question = (answer if question is None else question) >= rules.min_question_overlap
             has_answer = answer is None or answer >= rules.min_answer_overlap
-            if has_answer and (answer if question is None else question) >= rules.min_question_overlap:
-                found[text_no].append((self._item_ids[item_no], score, question, answer))
-        return [sorted(own, key=lambda match: [(value is None, value) for value in match]) for own in found]
+            if has_question and has_answer and len(self._words.of_text(item_no)) >= rules.min_item_words:
+                yield text_no, (self._item_ids[item_no].as_py(), score, question, answer)
+
+    def matches(self, texts: Sequence[str], rules: MatchRules) -> list[list[tuple]]:
+        return _matches_in([self], texts, rules)
 
     def with_matches(self, docs: DataFrame, rules: MatchRules, column: str) -> DataFrame:
         return with_results(docs, lambda texts: [self.matches(texts, rules)], _MATCHES, column)
 
 
+def _matches_in(indexes: Sequence[Benchmark], texts: Sequence[str], rules: MatchRules) -> list[list[tuple]]:
+    """Each text's matches, ordered by each field in turn, nulls last."""
+    words, found = words_of(texts), [[] for _ in texts]
+    for index in indexes:
+        for text_no, match in index.verified(words, rules):
+            found[text_no].append(match)
+    return [sorted(own, key=lambda match: [(value is None, value) for value in match]) for own in found]
+
+
 def _item_counts(questions: Sequence[str], answers: Sequence[str]) -> list:
     """Per item, its numbers of pieces and of occurrences of terms, and each term once per piece that holds it."""
-    pieces, hashes, items = _cut_into_pieces(_item_words(questions, answers)[0])
+    pieces, hashes, items = _cut_into_pieces(*_item_words(questions, answers))
     holders, terms, _ = tally(pieces, hashes)
     order, n_items = np.argsort(holders), len(questions)
     listed = to_lists(items[holders[order]], terms[order].view(np.int64), n_items)
     return [np.bincount(items, minlength=n_items), np.bincount(items[pieces], minlength=n_items), listed]
 
 
-def _in_order(matches: Column) -> Column:
-    """Matches in the order that a single index gives them: by each field in turn, nulls last."""
-
-    def keyed(match: Column) -> Column:
-        values = (match[name] for name in ("item_id", "score", "question_overlap", "answer_overlap"))
-        return F.struct(*(F.struct(value.isNull(), value) for value in values), match.alias("match"))
-
-    return F.sort_array(F.transform(matches, keyed))["match"]
-
-
 class ShardedBenchmark:
     """A benchmark of any size, kept in shared storage. A shard exceeds `shard_bytes` by at most one item.
 
     Spark counts the terms of all items, so a score doesn't depend on where the cuts fall. Only one shard
-    is indexed at a time, and of the corpus only the texts' digests and their matches are ever stored.
+    is indexed at a time. A task splits its texts into words once, and asks all shards about them.
     """
 
     def __init__(self, items: DataFrame, shard_bytes: int = INDEX_BYTES) -> None:
@@ -223,17 +237,8 @@ class ShardedBenchmark:
             yield Benchmark(*items.to_pydict().values(), Collection(n_pieces or 0, n_occurrences or 0, n_holders))
 
     def with_matches(self, docs: DataFrame, rules: MatchRules, column: str) -> DataFrame:
-        spark, digest = docs.sparkSession, F.unhex(F.sha2(F.coalesce(column, F.lit("")), 256)).alias("digest")
-        folder = new_folder(spark, "benchmark-matches")
-        for shard in self.shards():
-            matched = shard.with_matches(docs.select(digest, F.col(column).alias("text")), rules, "text")
-            matched.where(F.size("matches") > 0).drop("text").distinct().write.parquet(folder, mode="append")
-        by_text = spark.read.schema(f"digest binary, {_MATCHES}").parquet(folder).groupBy("digest")
-        found = materialize(by_text.agg(_in_order(F.flatten(F.collect_list("matches"))).alias("matches")))
-
-        joined = lookup_in(found)(docs.select(digest, F.struct("*").alias("row")), ["digest"], "left")
-        row = F.col("row").withField("matches", F.coalesce("matches", F.array()))
-        return joined.select(row.alias("row")).select("row.*")
+        shards = [mapped_on_executors(docs.sparkSession, shard) for shard in self.shards()]
+        return with_results(docs, lambda texts: [_matches_in(shards, texts, rules)], _MATCHES, column)
 
 
 def index_benchmark(items: DataFrame, index_bytes: int = INDEX_BYTES) -> Benchmark | ShardedBenchmark:

@@ -1,16 +1,22 @@
 """Running NumPy code over a text column inside Spark tasks, a small block of texts at a time."""
 
+import mmap
+import uuid
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from latewatch.sources.filesystem import Location
+from latewatch.sources.scratch import new_folder
+
 # Takes one list of texts per input column, and returns one sequence of values per result column.
 Kernel = Callable[..., Sequence[Any]]
 
@@ -63,3 +69,37 @@ def with_results(rows: DataFrame, kernel: Kernel, schema: str, *inputs: Column |
     # Spark would copy a plain call into every later filter on its results. A generator runs once.
     replaced = [rows[name] for name in rows.columns if name.lower() in struct.names]
     return rows.select("*", F.inline(F.array(run_kernel(*inputs)))).drop(*replaced)
+
+
+def _map_file(name: str, spans: Sequence[tuple[int, int]]) -> Any:
+    with open(SparkFiles.get(name), "rb") as file:
+        content = memoryview(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
+    pickled, *arrays = (content[start:end] for start, end in spans)
+    return cloudpickle.loads(pickled, buffers=arrays)
+
+
+@dataclass(frozen=True)
+class _MappedModel:
+    name: str
+    spans: Sequence[tuple[int, int]]
+
+    def __reduce__(self) -> tuple:
+        return _map_file, (self.name, self.spans)
+
+
+def mapped_on_executors(spark: SparkSession, model: Any) -> Any:
+    """A stand-in that turns into `model` inside a kernel, with its arrays mapped from a file and read-only.
+
+    Each executor fetches the file once from the shared folder. Its tasks share one copy in the page cache,
+    so the models of a kernel may together be larger than its memory.
+    """
+    arrays, spans, content, name = [], [], bytearray(), f"model-{uuid.uuid4().hex}"
+    pickled = cloudpickle.dumps(model, buffer_callback=arrays.append)
+    for part in (pickled, *(one.raw() for one in arrays)):
+        content += bytes(-len(content) % mmap.PAGESIZE)
+        spans.append((len(content), len(content) + len(part)))
+        content += part
+    folder = Location(spark, new_folder(spark, "mapped"))
+    folder.add_file(name, bytes(content))
+    spark.sparkContext.addFile((folder / name).path)
+    return _MappedModel(name, spans)

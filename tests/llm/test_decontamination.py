@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -15,7 +16,7 @@ from latewatch.llm.decontamination import (
     index_benchmark,
     with_benchmark_matches,
 )
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, plain_words, prose
 
 ITEMS = "item_id bigint, question string, answer string"
 
@@ -55,6 +56,35 @@ def test_an_item_is_found_wherever_it_lies_in_a_document():
         assert benchmark.matches(texts, MatchRules(min_score=0.99)) == [[(7, 1.0, 1.0, 1.0)]] * len(texts)
 
 
+@pytest.mark.parametrize("n_answer_words", [0, 45, 5_000])
+def test_a_question_is_found_however_long_its_missing_answer_is(n_answer_words):
+    benchmark = Benchmark([1, 2], [prose(1, 15), "translate this"], [prose(2, n_answer_words), prose(3, 30)])
+    (found,) = benchmark.matches([f"{prose(4)} {prose(1, 15)} translate this {prose(5)}"], MatchRules())
+    assert [match[:3] for match in found] == [(1, 1.0, 1.0)]
+
+
+def test_an_item_of_one_word_is_found_inside_a_sentence_unless_it_is_ignored():
+    benchmark = Benchmark([1, 2, 3], ["Quixotry", "", "two words"], ["", "zyzzyva", ""])
+    texts = [f"{prose(1, 300)} QUIXOTRY, {prose(2)}", "zyzzyva", "quixotrys in two words"]
+    for rules, item_ids in [(MatchRules(), [[1], [2], [3]]), (MatchRules(min_item_words=2), [[], [], [3]])]:
+        assert [[match[0] for match in found] for found in benchmark.matches(texts, rules)] == item_ids
+
+
+def test_matches_are_those_of_verifying_every_item_against_every_document():
+    def overlap(question, text):
+        words, padded = plain_words(question), f" {' '.join(plain_words(text))} "
+        starts = [i for i in range(len(words) - 3) if f" {' '.join(words[i : i + 4])} " in padded]
+        return len({i + step for i in starts for step in range(4)}) / len(words)
+
+    rng, questions = random.Random(0), [prose(seed, 6 + 3 * seed) for seed in range(40)]
+    garbled = (" ".join(rng.choices([word, "x"], [6, 1])[0] for word in question.split()) for question in questions * 5)
+    texts = [f"{prose(-i, i)} {leak} {prose(1_000 + i)}" for i, leak in enumerate(garbled, 100)]
+    expected = [[i for i, question in enumerate(questions) if overlap(question, text) >= 0.6] for text in texts]
+    benchmark = Benchmark(range(40), questions, [prose(2_000 + seed, 10 * seed) for seed in range(40)])
+    assert 50 < sum(map(len, expected)) < 190
+    assert [[match[0] for match in found] for found in benchmark.matches(texts, MatchRules())] == expected
+
+
 def test_questions_and_answers_are_verified_apart(spark):
     question, answer, other = prose(1, 30), prose(2, 8), prose(3, 20)
     items = [(1, question, answer), (1, question, answer), (2, other, None), (None, None, other), (4, None, "...")]
@@ -100,6 +130,8 @@ def test_a_benchmark_in_shards_gives_the_matches_and_scores_of_one_index(spark):
     assert any(match.score < 0.9 for row in expected for match in row.matches)
     assert [match.item_id for match in expected[2 * len(leaks)].matches] == [*range(12), None]
     assert results(sharded) == expected
+    plan = with_benchmark_matches(documents(spark, leaks), sharded)._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Scan"), plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 1, 0)
 
 
 def test_empty_tables_match_nothing_in_shards(spark):
