@@ -55,7 +55,10 @@ IDENTIFIER_WORDS = """
 """.split()
 
 # Ways to write that a name has a value, and ways to present a credential without naming it.
-ASSIGNMENTS = ("{}={}", "{} = {}", "{}: {}", '{} = "{}"', "{}='{}'", '"{}": "{}",', "export {}={}", "--{}={}")
+ASSIGNMENTS = (
+    "{}={}", "{} = {}", "{}: {}", "{}:{}", '{} = "{}"', "{} = '{}'", "{}='{}'", '{}="{}")', '"{}": "{}",',
+    "'{}' => '{}',", "export {}={}", "--{}={}", '{} := "{}";',
+)
 KEY_SETTINGS = ("{}", "{}", '"{}"', "Authorization: Bearer {}", "-----BEGIN PRIVATE KEY-----\n{}\n")
 PLACEHOLDERS = ("${{{}}}", "YOUR_{}_HERE", "os.environ.{}", "{{{{{}}}}}", "xxxxxxxxxxxxxxxx", "********", "$ENV_{}")
 
@@ -63,12 +66,26 @@ PLACEHOLDERS = ("${{{}}}", "YOUR_{}_HERE", "os.environ.{}", "{{{{{}}}}}", "xxxxx
 STATEMENTS = (
     "{}({})", "{}({}, {})", "{} = {}", "{} = {}({})", "{}={},", "class {}({}):", "def {}(self, {}):", "import {}",
     "@{}", 'raise {}("{}")', "return {}", "if {} is {}: pass", "for {} in {}:", "'{}': {},", "const {} = new {}();",
+    "{} = {}[{}]", "{} = [{}, {}]", "{} = ({}, {})", "{} = {{{}: {}}}", "{} = {}[1:-1]", "{}({}={})", "{} = {}(*{})",
+    "def {}({}=None):", "def {}({}=False):", "def {}({}: {}):", "if {} == {}:", "{} = '{}'", '{} = "{}"',
+    "{} = '%s.%s' % ({}, {})", '{} = f"{{{}!r}}: {{{}}}"', "{} = '<{}>'", "{} += len({})", "{} = {}().{}()",
+    "{} = {}('{}')", "{} = {}[0]", "see :func:`{}`.", ":class:`{}`", ":param {}: {}", "{}::{}({})",
+)
+
+# Parts of regular expressions and format strings, which are as full of signs as a password is.
+PATTERN_PARTS = (
+    "^", "$", r"\d+", r"\s*", r"\w+", r"\.", "[a-z]+", "[0-9]{2}", "(.*)", "(?:", ")?", "|", "%s", "%d", "%r",
+    "%(name)s", r"\n", "{}", "{0}", "-", ":", ", ", "%Y-%m-%d", "%H:%M",
 )
 
+# How people dress up the letters of a password.
+LOOK_ALIKE_SIGNS = {"a": "@4", "e": "3", "i": "1!", "o": "0", "s": "$5", "t": "7"}
+
 # Card and account numbers, addresses, times, versions and phone numbers, with a 9 for any digit.
 NUMBER_FORMATS = (
     "9999999999999999", "9999-9999-9999-9999", "DE99999999999999999999", "999.999.999.999.",
-    "9999-99-99T99:99:99.999999Z", "v9.99.9-rc9+build999", "+9-999-999-9999",
+    "9999-99-99T99:99:99.999999Z", "v9.99.9-rc9+build999", "+9-999-999-9999", "9999:db9:99a9::9f9e",
+    "9a:99:c9:99:9e:f9",
 )
 
 FINDINGS = "findings array<struct<kind string, before string, value string, after string, is_secret boolean>>"
@@ -76,6 +93,9 @@ FINDINGS = "findings array<struct<kind string, before string, value string, afte
 _COMMON_LETTERS = "".join(IDENTIFIER_WORDS)
 _PASSAGES_PER_ROW = 100
 
+# While a passage is written, its secret stands between two of these.
+_MARK = "\0"
+
 
 class _Writer:
     """Writes secrets and look-alikes from one stream of random numbers."""
@@ -107,7 +127,9 @@ class _Writer:
         def name() -> str:
             snake = self._joined("_", numbered)
             camel = self._joined("", lambda word: numbered(choice([word.title()] * 4 + [word[:4].upper()])))
-            return choice([snake, snake, snake.upper(), camel, camel, f"_{snake}", f"_{camel}", f"__{self._word()}__"])
+            word = self._word()
+            plain = [snake, snake, snake.upper(), camel, camel, word, word, word.title(), word.upper()]
+            return choice([*plain, f"_{snake}", f"_{camel}", f"__{word}__"])
 
         return choice(["", "", "", "self.", f"{self._word()}.", f"{name()}."]) + name()
 
@@ -135,12 +157,16 @@ class _Writer:
         return prefix + self._random(alphabet, length)
 
     def _password(self) -> str:
-        chosen = self._word().title() + self._word() + self._random(string.digits, 2, 4) + self._random("!#$%*", 0, 1)
-        drawn = self._random(self._rng.choice([ALPHANUMERIC, ALPHANUMERIC + "!#$%&*"]), 8, 23)
-        return self._rng.choice([chosen, drawn, drawn])
+        choice = self._rng.choice
+        words = self._word().title() + choice(["", "", choice(string.punctuation)]) + self._word()
+        dressed = "".join(choice(2 * letter + 2 * LOOK_ALIKE_SIGNS.get(letter, "")) for letter in words)
+        endings = self._random(string.digits, 1, 4), self._random(choice(["!#$%*@?", string.punctuation]), 0, 2)
+        chosen = choice([words, dressed]) + "".join(self._rng.sample(endings, 2))
+        drawn = self._random(ALPHANUMERIC + choice(["", "!@#$%^&*()", string.punctuation]), 8, 26)
+        return choice([chosen, drawn, drawn])
 
-    def _login(self) -> str:
-        return f"{self._word()}:{self._password()}"
+    def _pattern(self) -> str:
+        return "".join(self._rng.choices(PATTERN_PARTS, k=self._rng.randint(3, 7)))
 
     def _code(self) -> str:
         """A value that only its name shows to be a secret or not."""
@@ -148,16 +174,29 @@ class _Writer:
 
     def secret(self) -> str:
         choice = self._rng.choice
+
+        def marked(value: str) -> str:
+            return _MARK + value + _MARK
+
+        def login() -> str:
+            return base64.b64encode(f"{self._word()}:{self._password()}".encode()).decode()
+
+        def address() -> str:
+            return f"{choice(['postgres', 'redis', 'https'])}://{self._word()}:{marked(self._password())}@"
+
+        def connection() -> str:
+            name = choice([str, str.title])(choice(SECRET_NAMES))
+            return f"{choice(PLAIN_NAMES)}={self._word()}{choice(';&,')}{name}="
+
         return choice(
             [
-                lambda: choice(KEY_SETTINGS).format(self._key()),
-                lambda: choice(KEY_SETTINGS).format(self._key()),
-                lambda: self._assigned(SECRET_NAMES, self._key()),
-                lambda: self._assigned(SECRET_NAMES, self._password()),
-                lambda: self._assigned(SECRET_NAMES, self._code()),
-                lambda: self._assigned(SECRET_NAMES, self._code()),
-                lambda: f"{choice(['postgres', 'redis', 'https'])}://{self._login()}@{self._joined('.')}",
-                lambda: "Authorization: Basic " + base64.b64encode(self._login().encode()).decode(),
+                *[lambda: choice(KEY_SETTINGS).format(marked(self._key()))] * 3,
+                lambda: self._assigned(SECRET_NAMES, marked(self._key())),
+                *[lambda: self._assigned(SECRET_NAMES, marked(self._password()))] * 4,
+                *[lambda: self._assigned(SECRET_NAMES, marked(self._code()))] * 3,
+                lambda: address() + self._joined("."),
+                lambda: connection() + marked(self._password()) + choice(["", ";"]),
+                lambda: "Authorization: Basic " + marked(login()),
             ]
         )()
 
@@ -183,7 +222,12 @@ class _Writer:
         return choice(
             [
                 *[self._look_alike] * 4,
-                *[self._statement] * 2,
+                *[self._statement] * 6,
+                lambda: self._assigned(IDENTIFIER_WORDS, self._pattern()),
+                lambda: f"{self._word()} = {choice(['r', 're.compile(r', '_('])}'{self._pattern()}'",
+                lambda: f'{self._word()}{choice([": ", " = ", "="])}"{self._prose.words(self._rng, 1, 12)}"',
+                lambda: f"{self._word()}: {self._prose.words(self._rng, 1, 3)}",
+                lambda: choice(";&,").join(f"{choice(PLAIN_NAMES)}={self._word()}" for _ in range(3)),
                 lambda: f"{choice(SECRET_NAMES)} = {self._identifier()}{choice('([')}{self._word()}",
                 lambda: self._assigned(IDENTIFIER_WORDS, self._look_alike()),
                 lambda: self._assigned(PLAIN_NAMES, self._look_alike()),
@@ -196,17 +240,19 @@ class _Writer:
 
     def findings(self) -> Iterator[tuple]:
         """The labelled candidates of one passage."""
-        (before, after), is_secret = self._surroundings(), self._rng.random() < 0.4
-        planted = self.secret() if is_secret else self.harmless()
-        text = before + planted + after
+        before, after = self._surroundings()
+        lead, secret, tail = self.secret().split(_MARK) if self._rng.random() < 0.4 else (self.harmless(), "", "")
+        text, start = before + lead + secret + tail + after, len(before + lead)
         for span in candidates(text):
-            if len(before) <= span.start < len(before) + len(planted):
-                is_address = text.startswith("//", span.start) or text.endswith("@", 0, span.start)
-                yield span.kind, *in_context(text, span), is_secret and not is_address
+            if len(before) <= span.start < len(text) - len(after):
+                n_shared = min(span.end, start + len(secret)) - max(span.start, start)
+                # A mere fragment of a secret is neither an example of one nor of something harmless.
+                if not 0 < n_shared < len(secret) / 2:
+                    yield span.kind, *in_context(text, span), n_shared > 0
 
 
 def starter_findings(
-    docs: DataFrame, n_passages: int = 16_000, column: str = "text", seed: int = DEFAULT_SEED
+    docs: DataFrame, n_passages: int = 22_000, column: str = "text", seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Findings for `fit_secret_detector`, from `n_passages` that are written with words sampled from `docs`."""
     prose = sample_prose(docs, "doc_id", column, seed=seed)

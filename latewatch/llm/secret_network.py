@@ -32,7 +32,8 @@ def views(before: str, value: str, after: str) -> list[str]:
 
 def encode(shown: Sequence[str]) -> np.ndarray:
     """One row of character numbers per view. All characters beyond ASCII share one."""
-    return np.minimum(code_points("".join(shown)), _N_CHARACTERS - 1).reshape(-1, BEFORE + INSIDE + AFTER)
+    characters = np.minimum(code_points("".join(shown)), _N_CHARACTERS - 1).astype(np.uint8)
+    return characters.reshape(-1, BEFORE + INSIDE + AFTER)
 
 
 class CharacterNetwork:

@@ -14,12 +14,22 @@ _BASE_PATTERNS = {
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
 }
-_CANDIDATE_PATTERNS = {
-    # Whatever is assigned to any name, or follows the user's name in an address.
-    "value": (r"""[:=] {0,8}["']?([^\s"'`,;:@<>()\[\]]+)""", 8),
-    # Any long run of the characters that keys are written in, unless it is a plain word or has no letter.
-    "token": (r"([A-Za-z0-9+/_.-]{16,}={0,2})", 16),
-}
+
+_SHORTEST_VALUE = 6
+
+# Whatever is assigned to any name: between quotes, up to the next space, or between the separators of a list.
+# A run that isn't in a list is consumed too, for an empty value, so that no character is scanned twice.
+_ASSIGNED = r"(?::(?!//)=?|=>?)[^\S\n]*+"
+_QUOTED_VALUE = re.compile(_ASSIGNED + r"""(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)')""")
+_WHOLE_VALUE = re.compile(r"(?::=(?=\s)|=>(?=\s)|:(?!//)|=)[^\S\n]*+(\S++)")
+_LISTED_VALUE = re.compile(_ASSIGNED + r"""(?:([^\s"'`,;]++)(?=[,;])|[^\s"'`,;]++())""")
+_LATER_VALUE = re.compile(r"""[,;&]\w++=([^\s"'`,;]++)""")
+# A value between quotes that may hold more quotes, with a little punctuation after it.
+_IN_QUOTES = re.compile(r"""(["'`])(.*)\1[^\w"'`]{0,3}""")
+# What follows the user's name in an address.
+_LOGIN = re.compile(r"://[^\s/:@]*+:((?:(?!://)\S)+)@")
+# Any long run of the characters that keys are written in, unless it is a plain word or has no letter.
+_TOKEN = re.compile(r"[A-Za-z0-9+/_.-]{16,}={0,2}")
 _PLAIN = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+)\.?|[^A-Za-z]+")
 
 
@@ -46,9 +56,25 @@ def base_findings(text: str) -> list[Span]:
     return in_order(_matches(text, _BASE_PATTERNS))
 
 
+def _values(text: str) -> set[tuple[int, int]]:
+    patterns = _QUOTED_VALUE, _LISTED_VALUE, _LATER_VALUE
+    spans = {match.span(match.lastindex) for pattern in patterns for match in pattern.finditer(text)}
+    ends, logins = dict(sorted(spans)), dict(match.span(1) for match in _LOGIN.finditer(text))
+    for match in _WHOLE_VALUE.finditer(text):
+        (start, end), quoted = match.span(1), _IN_QUOTES.fullmatch(text, *match.span(1))
+        if quoted:
+            spans.add(quoted.span(2))
+        elif ends.get(start + 1, 0) < end and start not in logins:
+            spans.add((start, end))
+    return spans | logins.items()
+
+
 def candidates(text: str) -> list[Span]:
-    spans = _matches(text, _CANDIDATE_PATTERNS)
-    return in_order(span for span in spans if span.kind == "value" or not _PLAIN.fullmatch(text, *span[1:3]))
+    """Every way to read a value or a key out of the text. A value can hold any character, and some of them overlap."""
+    spans = _values(text) if ":" in text or "=" in text else ()
+    values = [Span("value", start, end) for start, end in sorted(spans) if end - start >= _SHORTEST_VALUE]
+    tokens = [Span("token", *match.span()) for match in _TOKEN.finditer(text) if not _PLAIN.fullmatch(match[0])]
+    return in_order(values + tokens)
 
 
 def beyond(base: Iterable[Span], others: Iterable[Span]) -> list[Span]:

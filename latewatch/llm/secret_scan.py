@@ -5,6 +5,7 @@ convolutional network, whose calibrated probability is held against a threshold
 The model is a few thousand numbers, so a scan reads the corpus once and shuffles nothing.
 """
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice
@@ -15,16 +16,7 @@ from pyspark.sql import functions as F
 
 from latewatch.functions.draws import DEFAULT_SEED
 from latewatch.llm.learning import sample_ids, sigmoid
-from latewatch.llm.secret_network import (
-    AFTER,
-    BEFORE,
-    INSIDE,
-    CharacterNetwork,
-    encode,
-    platt_scaling,
-    recall_threshold,
-    views,
-)
+from latewatch.llm.secret_network import AFTER, BEFORE, CharacterNetwork, encode, platt_scaling, recall_threshold, views
 from latewatch.llm.secret_patterns import CANDIDATE_KINDS, Span, base_findings, beyond, candidates
 from latewatch.llm.tasks import with_results
 
@@ -33,12 +25,31 @@ REDACTED = "[REDACTED]"
 _FINDINGS = "findings array<struct<kind string, start bigint, end bigint, probability double>>"
 _CALIBRATION_SHARE = 0.25
 _VIEWS_AT_ONCE = 4_096
+_BLANKS = re.compile(r"[^\S\n]+")
+
+
+def _lead_in(text: str, end: int) -> str:
+    """The `BEFORE` characters up to `end`, where a run of blanks counts as one. So no padding can hide a name."""
+    reach = 2 * BEFORE
+    while len(folded := _BLANKS.sub(" ", text[max(end - reach, 0) : end])) < BEFORE and reach < end:
+        reach *= 4
+    return folded[-BEFORE:]
 
 
 def in_context(text: str, span: Span) -> tuple[str, str, str]:
     """What comes before the span, the span itself, and what comes after it."""
-    start, end = span.start, span.end
-    return text[max(start - BEFORE, 0) : start], text[start:end], text[end : end + AFTER]
+    return _lead_in(text, span.start), text[span.start : span.end], text[span.end : span.end + AFTER]
+
+
+def mean_margins(network: CharacterNetwork, contexts: Sequence[tuple[str, str, str]]) -> np.ndarray:
+    """Each candidate's mean margin over all its views. This is what is calibrated, and what is scored."""
+    margins, n_views = np.zeros(len(contexts)), np.zeros(len(contexts))
+    shown: Iterator = ((number, view) for number, context in enumerate(contexts) for view in views(*context))
+    while batch := list(islice(shown, _VIEWS_AT_ONCE)):
+        numbers, strings = map(list, zip(*batch))
+        np.add.at(margins, numbers, network.margins(encode(strings)))
+        np.add.at(n_views, numbers, 1)
+    return margins / n_views
 
 
 @dataclass(frozen=True)
@@ -48,14 +59,8 @@ class SecretDetector:
     thresholds: Mapping[str, float]
 
     def probabilities(self, contexts: Sequence[tuple[str, str, str]]) -> np.ndarray:
-        """The chance that each candidate is a secret. A long one has the mean margin of all its views."""
-        margins, n_views = np.zeros(len(contexts)), np.zeros(len(contexts))
-        shown: Iterator = ((number, view) for number, context in enumerate(contexts) for view in views(*context))
-        while batch := list(islice(shown, _VIEWS_AT_ONCE)):
-            numbers, strings = map(list, zip(*batch))
-            np.add.at(margins, numbers, self.network.margins(encode(strings)))
-            np.add.at(n_views, numbers, 1)
-        return sigmoid(self.calibration[0] * margins / n_views + self.calibration[1]).round(9)
+        """The chance that each candidate is a secret."""
+        return sigmoid(self.calibration[0] * mean_margins(self.network, contexts) + self.calibration[1]).round(9)
 
     def findings(self, texts: Sequence[str]) -> list[list[Span]]:
         proposed = [(number, span) for number, text in enumerate(texts) for span in candidates(text)]
@@ -79,34 +84,17 @@ def _redact(text: str, spans: Sequence[Span]) -> str:
     return "".join([*pieces, text[reach:]])
 
 
-def fit_secret_detector(
-    findings: DataFrame,
-    max_examples: int = 16_000,
-    min_recall: float = 0.95,
-    n_steps: int = 800,
-    seed: int = DEFAULT_SEED,
-) -> SecretDetector:
-    """Fit on a seeded sample of at most `max_examples` distinct labelled findings, each by its first view.
-
-    `findings` has `kind`, one of `CANDIDATE_KINDS`; the strings `before`, `value` and `after`; and
-    `is_secret`, without which a row is ignored. A quarter of the sample is held out to calibrate the
-    probabilities, and to set each kind's threshold so that it finds `min_recall` of the secrets.
-    """
-    shown = F.right("before", F.lit(BEFORE)), F.left("value", F.lit(INSIDE)), F.left("after", F.lit(AFTER))
-    labelled = findings.where(F.col("is_secret").isNotNull()).select("kind", *shown, F.col("is_secret").cast("boolean"))
-    labelled = labelled.toDF("kind", "before", "value", "after", "is_secret").fillna("")
-    sample = sample_ids(labelled.select(F.struct("*").alias("finding")), "finding", max_examples, seed)
-    rows = sorted(zip(*sample.select("finding.*").toArrow().to_pydict().values()))
+def train_detector(rows: Sequence[tuple], min_recall: float, n_steps: int, seed: int) -> SecretDetector:
+    """The detector for rows of a kind, the three parts of a candidate `in_context`, and whether it is a secret."""
     labels, kinds = np.array([row[4] for row in rows], bool), np.array([row[0] for row in rows])
     if labels.all() or not labels.any():
         raise ValueError("the findings need both secrets and harmless candidates")
-
     rng = np.random.default_rng(seed)
-    characters = encode([views(*row[1:4])[0] for row in rows])
     held, learnt = np.split(rng.permutation(len(rows)), [int(_CALIBRATION_SHARE * len(rows))])
+    row_nos, shown = zip(*((row_no, view) for row_no in learnt for view in views(*rows[row_no][1:4])))
     network = CharacterNetwork(rng)
-    network.train(characters[learnt], labels[learnt], n_steps, rng)
-    margins = network.margins(characters[held])
+    network.train(encode(shown), labels[list(row_nos)], n_steps, rng)
+    margins = mean_margins(network, [rows[row_no][1:4] for row_no in held])
     calibration = platt_scaling(margins, labels[held])
     chances = sigmoid(calibration[0] * margins + calibration[1])
     thresholds = {
@@ -115,6 +103,30 @@ def fit_secret_detector(
     return SecretDetector(network, calibration, thresholds)
 
 
+def fit_secret_detector(
+    findings: DataFrame,
+    max_examples: int = 30_000,
+    max_length: int = 2_048,
+    min_recall: float = 0.95,
+    n_steps: int = 1_500,
+    seed: int = DEFAULT_SEED,
+) -> SecretDetector:
+    """Fit on a seeded sample of at most `max_examples` distinct labelled findings of up to `max_length` characters.
+
+    `findings` has `kind`, one of `CANDIDATE_KINDS`; the strings `before`, `value` and `after`; and
+    `is_secret`, without which a row is ignored. A quarter of the sample is held out to calibrate the
+    probabilities, and to set each kind's threshold so that it finds `min_recall` of the secrets.
+    """
+    before = F.right(F.regexp_replace("before", f"(?U){_BLANKS.pattern}", " "), F.lit(BEFORE))
+    context = before, "value", F.left("after", F.lit(AFTER))
+    labelled = findings.select("kind", *context, F.col("is_secret").cast("boolean"))
+    labelled = labelled.toDF("kind", "before", "value", "after", "is_secret").fillna("")
+    usable = labelled.where(F.isnotnull("is_secret") & (F.length("value") <= max_length))
+    sample = sample_ids(usable.select(F.struct("*").alias("finding")), "finding", max_examples, seed)
+    rows = sorted(zip(*sample.select("finding.*").toArrow().to_pydict().values()))
+    return train_detector(rows, min_recall, n_steps, seed)
+
+
 def with_secret_findings(docs: DataFrame, detector: SecretDetector, column: str = "text") -> DataFrame:
     """Add `findings`, the spans of secrets by start and kind; none for a null text. Base ones have probability 1."""
     return with_results(docs, lambda texts: [detector.findings(texts)], _FINDINGS, column)

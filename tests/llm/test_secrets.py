@@ -3,17 +3,22 @@
 import argparse
 import inspect
 import ipaddress
+import random
+import string
+import time
 import typing
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from latewatch.llm.learning import sigmoid
 from latewatch.llm.secret_examples import starter_findings
 from latewatch.llm.secret_network import CharacterNetwork, encode, platt_scaling, recall_threshold, views
 from latewatch.llm.secret_patterns import CANDIDATE_KINDS, base_findings, candidates
-from latewatch.llm.secret_scan import fit_secret_detector, redact_secrets, with_secret_findings
+from latewatch.llm.secret_scan import fit_secret_detector, redact_secrets, train_detector, with_secret_findings
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.llm.gradients import assert_gradients_match
 
@@ -45,6 +50,52 @@ def test_base_findings(text, spans):
     assert [span[:3] for span in base_findings(text)] == spans
 
 
+def base_findings_by_hand(text):
+    """The three base rules, one character at a time and without regular expressions."""
+
+    def past(at, characters, most=len(text)):
+        return next((end for end in range(at, at + most) if text[end : end + 1] not in set(characters)), at + most)
+
+    def assigned(at):
+        for name in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            if (written := text[at : at + len(name)]).isascii() and written.lower() == name:
+                sign = past(past(at + len(name), "\"'", 1), " ")
+                start = past(past(sign + 1, " "), "\"'", 1)
+                if text[sign : sign + 1] in (":", "="):
+                    return start, past(start, string.ascii_letters + string.digits + "+/_.=-")
+        return at, at
+
+    def access(at):
+        return at, past(at + 4, string.ascii_uppercase + string.digits) if text.startswith("AKIA", at) else at
+
+    rules = {"assign": (assigned, 6), "access": (access, 20), "hex": (lambda at: (at, past(at, HEX)), 24)}
+    spans = []
+    for rank, (kind, (read, least)) in enumerate(rules.items()):
+        at = 0
+        while at < len(text):
+            start, end = read(at)
+            spans += [(start, rank, (kind, start, end))] * (end - start >= least)
+            at = end if end > start else at + 1
+    return [span for _, _, span in sorted(spans)]
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.sampled_from([*"\"' :=\t!é", "toKen", "api_key=", "passwd: ", "AKIA", "X7" * 8, HEX[:12], "a.b"])))
+def test_base_findings_agree_with_a_scan_by_hand(parts):
+    text = "".join(parts)
+    assert [span[:3] for span in base_findings(text)] == base_findings_by_hand(text)
+
+
+def test_the_convolution_agrees_with_a_loop_over_its_windows():
+    network, (view,) = CharacterNetwork(np.random.default_rng(0)), views(prose(1, 9), "P@ss(w0rd)é", "after")
+    weights = network.weights
+    vectors = [weights["embedding"][min(ord(character), 127)] for character in view]
+    responses = [np.concatenate(vectors[start : start + 5]) @ weights["filters"] for start in range(92)]
+    pooled = np.concatenate([np.max(responses[a:b], axis=0) for a, b in [(0, 16), (16, 30), (30, 78), (78, 92)]]) - 1
+    margin = np.tanh(pooled @ weights["hidden"] + weights["hidden_bias"]) @ weights["output"] + weights["output_bias"]
+    assert network.margins(encode([view])) == pytest.approx(margin, abs=1e-5)
+
+
 def test_the_network_has_the_right_gradients():
     network, labels = CharacterNetwork(np.random.default_rng(0)), np.array([1, 0, 1])
     characters = encode([views(prose(seed, 9), prose(-seed, 3), "after")[0] for seed in (1, 2, 3)])
@@ -72,6 +123,35 @@ def test_recall_precision_and_calibration_on_fresh_findings(corpus, detector):
     assert chances.mean() == pytest.approx(labels.mean(), abs=0.01)
 
 
+@pytest.mark.parametrize(
+    "setting",
+    ["password = {}", "pwd: {}", 'DB_PASS="{}"', "db_pass =" + " " * 500 + "{}", "secret\t=\t{}", "ftp://joe:{}@host"],
+    ids=["spaced", "listed", "quoted", "padded", "tabbed", "address"],
+)
+def test_passwords_with_any_signs_are_redacted_whole(detector, setting):
+    rng, n_whole = random.Random(0), 0
+    chosen = ["P@ssw0rd!2024x", "Tr0ub4dor&3x", "(Winter,2019);", "c0rrect:h0rse[9]", "MyD0g<3Rex", "Summer@2025"]
+    passwords = chosen + ["".join(rng.choices(string.printable[:94], k=rng.randint(10, 30))) for _ in range(300)]
+    for seed, password in enumerate(passwords):
+        text = f"{prose(seed, 9)} {setting.format(password)} {prose(-seed, 9)}"
+        covered = {place for span in detector.findings([text])[0] for place in range(span.start, span.end)}
+        is_whole = covered >= set(range(text.index(password), text.index(password) + len(password)))
+        n_whole += is_whole
+        assert is_whole or password not in chosen[:2]
+    assert n_whole >= 0.95 * len(passwords)
+
+
+def test_the_thresholds_hold_for_long_keys_that_only_begin_like_a_key():
+    def rows(seed):
+        rng = random.Random(seed)
+        openings = ((rng.randbytes(24).hex(), True) if i % 2 else (prose(i, 30)[:48], False) for i in range(800))
+        return [("token", "", text + prose(rng.random(), 60), "", is_secret) for text, is_secret in openings]
+
+    fitted = train_detector(rows(1), min_recall=0.95, n_steps=60, seed=0)
+    chances = fitted.probabilities([row[1:4] for row in rows(2) if row[4]])
+    assert (chances >= fitted.thresholds["token"]).mean() >= 0.93
+
+
 def test_the_network_adds_secrets_by_their_shape_and_context(detector):
     secrets = {
         "{}": "ghp_" + "u8Kq2LmZ0xR4vT7bN1cY5wE9aS3dF6gH0jPo",
@@ -113,6 +193,13 @@ def test_redaction_changes_nothing_but_the_secrets(spark, detector):
     assert by_id(with_secret_findings(redacted, detector), "findings") == dict.fromkeys(range(7), [])
 
 
+@pytest.mark.parametrize("part", ["=", "a=", ': "', "='\\", "://a:", ";a", "= \t"])
+def test_no_text_makes_the_candidate_search_quadratic(part):
+    began = time.process_time()
+    candidates(part * 200_000)
+    assert time.process_time() - began < 5
+
+
 def test_a_very_long_candidate_is_judged_whole(detector):
     text = "Zk3x9QpLm2Vb7TnR4sYw8HdA1cJe6GuF" * 8_000
     assert [span[:3] for span in detector.findings([text])[0]] == [("token", 0, len(text))]
