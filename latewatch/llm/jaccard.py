@@ -7,7 +7,11 @@ import numpy as np
 from latewatch.llm.arrays import hash_pairs, opens_run, tally, unroll
 from latewatch.llm.text import words_of
 
-_COLUMNS_AT_ONCE = 4_096
+_COLUMNS_AT_ONCE = 1_024
+_PAIRS_AT_ONCE = 2**20
+
+# Counting one pair by itself costs about as much as this many cells of a matrix product.
+_PAIR_COST = 1_000
 
 
 def weighted_shingles(texts: Sequence[str], shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -31,23 +35,51 @@ def paired_similarities(firsts: Sequence[str], seconds: Sequence[str], shingle_w
     return shared / np.maximum(either, 1)
 
 
+def _add_by_products(shared: np.ndarray, sides: Sequence[tuple[np.ndarray, np.ndarray]], weights: np.ndarray) -> None:
+    """Intersections as products of incidence matrices. Each side has its holders and their sorted elements."""
+    present = np.unique(sides[0][1])
+    for some in np.split(present, range(_COLUMNS_AT_ONCE, len(present), _COLUMNS_AT_ONCE)) if len(present) else ():
+        matrices = [np.zeros((n_holders, len(some)), shared.dtype) for n_holders in shared.shape]
+        for matrix, (holders, elements) in zip(matrices, sides):
+            own = slice(*np.searchsorted(elements, [some[0], some[-1] + 1]))
+            matrix[holders[own], np.searchsorted(some, elements[own])] = 1
+        shared += (matrices[0] * weights[some]) @ matrices[1].T
+
+
+def _add_by_pairs(shared: np.ndarray, sides: Sequence[tuple[np.ndarray, np.ndarray]], weights: np.ndarray) -> None:
+    """The same for elements that few hold, one pair of holders at a time."""
+    (rows, elements), (columns, column_elements) = sides
+    starts, ends = (np.searchsorted(column_elements, elements, side) for side in ("left", "right"))
+    cuts = np.flatnonzero(opens_run(np.cumsum(ends - starts) // _PAIRS_AT_ONCE))[1:]
+    for some in np.split(np.arange(len(rows)), cuts):
+        own, steps = unroll((ends - starts)[some])
+        cells = rows[some[own]] * shared.shape[1] + columns[starts[some[own]] + steps]
+        np.add.at(shared.ravel(), cells, weights[elements[some[own]]])
+
+
 def cross_similarities(
-    owners: np.ndarray, elements: np.ndarray, is_row: np.ndarray, is_column: np.ndarray
+    owners: np.ndarray,
+    elements: np.ndarray,
+    is_row: np.ndarray,
+    is_column: np.ndarray,
+    weights: np.ndarray | None = None,
+    sizes: np.ndarray | None = None,
 ) -> np.ndarray:
     """The matrix of similarities between two selections of some texts, from their `occurrences`.
 
-    Intersections are products of incidence matrices, over just the elements that two texts share.
+    An element can stand for `weights` occurrences. Given the texts' `sizes`, those of a single text may be left out.
     """
-    sizes = np.bincount(owners, minlength=len(is_row))
+    weights = np.ones(len(owners)) if weights is None else weights
+    sizes = np.bincount(owners, weights, len(is_row)) if sizes is None else sizes
+    shared = np.zeros((is_row.sum(), is_column.sum()), np.float32 if sizes.max(initial=0) < 2**24 else np.float64)
     order = np.argsort(elements)
-    opens = opens_run(elements[order])
-    is_shared = ~(opens & np.append(opens[1:], True))
-    owners, columns = owners[order][is_shared], np.cumsum(opens[is_shared]) - 1
-
-    shared = np.zeros((is_row.sum(), is_column.sum()))
-    for first in range(0, columns[-1] + 1 if len(columns) else 0, _COLUMNS_AT_ONCE):
-        start, end = np.searchsorted(columns, [first, first + _COLUMNS_AT_ONCE])
-        incidence = np.zeros((len(is_row), columns[end - 1] + 1 - first), np.float32)
-        incidence[owners[start:end], columns[start:end] - first] = 1
-        shared += incidence[is_row] @ incidence[is_column].T
-    return shared / np.maximum(sizes[is_row, None] + sizes[is_column] - shared, 1)
+    opens, owners = opens_run(elements[order]), owners[order]
+    elements, weights = np.cumsum(opens) - 1, weights[order][opens].astype(shared.dtype)
+    n_pairs = (np.bincount(elements, is_row[owners]) * np.bincount(elements, is_column[owners]))[elements]
+    is_common = n_pairs * _PAIR_COST > shared.size
+    for add, is_own in ((_add_by_products, is_common), (_add_by_pairs, ~is_common & (n_pairs > 0))):
+        kept = [(np.cumsum(is_side) - 1, is_own & is_side[owners]) for is_side in (is_row, is_column)]
+        add(shared, [(places[owners[own]], elements[own]) for places, own in kept], weights)
+    either = np.add.outer(sizes[is_row], sizes[is_column], dtype=np.float64)
+    either -= shared
+    return np.divide(shared, np.maximum(either, 1, out=either), out=either)

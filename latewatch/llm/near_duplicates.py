@@ -5,16 +5,16 @@ and a class is a connected component of those links. Signatures only propose lin
 exactly, so no class holds a document without cause. No bucket is capped, and none is expanded into pairs:
 
 1. Documents with equal texts are reduced to one.
-2. Every member of a bucket is compared with just its *leader*, the member that collides most often.
-   That settles small buckets, and groups of copies of any size, at a linear cost.
-3. Buckets whose other members still lie in several classes are searched exhaustively, in tiles.
+2. A bucket's *leader* is the member that collides most often, and each document is compared with just one: the
+   best that it meets. That settles small buckets, and groups of copies of any size, at a linear cost.
+3. Buckets whose members still lie in several classes are searched exhaustively, in tiles.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latewatch.llm.arrays import rows_to_lists
@@ -66,18 +66,23 @@ def _collisions(originals: DataFrame) -> DataFrame:
 
 
 def _followers(collisions: DataFrame) -> DataFrame:
-    """The `collisions` with their bucket's `leader`, who is left out. Ties go to the shorter document."""
+    """The `collisions` with their bucket's `leader`, who is left out, and whether the two are to be `compared`.
+
+    Ties go to the shorter document.
+    """
     standings = collisions.groupBy("doc_id", "size").agg(
         (-F.sum("n_members")).alias("standing"), F.collect_list("bucket").alias("buckets")
     )
     ranked = standings.select(F.explode("buckets").alias("bucket"), "standing", "size", "doc_id")
-    leaders = ranked.groupBy("bucket").agg(F.min(F.struct("standing", "size", "doc_id"))["doc_id"].alias("leader"))
-    led = lookup_in(materialize(leaders))(collisions, ["bucket"])
-    return working_table(led.where(F.col("doc_id") != F.col("leader")).drop("n_members"))
+    leaders = ranked.groupBy("bucket").agg(F.min(F.struct("standing", "size", "doc_id")).alias("lead"))
+    led = lookup_in(materialize(leaders))(collisions, ["bucket"]).where(F.col("doc_id") != F.col("lead.doc_id"))
+    compared = (F.col("lead") == F.min("lead").over(Window.partitionBy("doc_id"))).alias("compared")
+    leader = F.col("lead.doc_id").alias("leader"), F.col("lead.size").alias("leader_size")
+    return working_table(led.select("bucket", "doc_id", "size", *leader, compared))
 
 
 def _links_to_leaders(followers: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    pairs = materialize(followers.select("doc_id", "leader").distinct())
+    pairs = materialize(followers.where("compared").select("doc_id", "leader").distinct())
     leader_texts = texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("leader_text"))
     compared = look_up(pairs.join(texts, "doc_id"), leader_texts, ["leader"], profile=pairs, hot_key_rows=_BUSY_LEADER)
     compared = with_results(compared, likeness.are_linked, "is_linked boolean", "text", "leader_text")
@@ -90,8 +95,12 @@ def _with_classes(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(followers: DataFrame, roots: DataFrame) -> DataFrame:
-    """The followers in buckets with several classes. Buckets with the same largest class, the `anchor`, are merged."""
-    classed = _with_classes(followers, "doc_id", roots)
+    """The members of buckets with several classes. Buckets with the same largest class, the `anchor`, are merged.
+
+    A leader who was compared with the whole bucket has nothing more to find there.
+    """
+    open_leaders = followers.where(~F.col("compared")).select("bucket", "leader", "leader_size").distinct()
+    classed = _with_classes(followers.select("bucket", "doc_id", "size").union(open_leaders), "doc_id", roots)
     classes = classed.groupBy("bucket", "class_id").count()
     anchor = F.min(F.struct(-F.col("count"), "class_id"))["class_id"].alias("anchor")
     unsettled = classes.groupBy("bucket").agg(anchor, F.count("*").alias("n_classes")).where(F.col("n_classes") > 1)
@@ -148,4 +157,4 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), colum
         repeated = lookup_in(repeated_ids)(docs, ["doc_id"], "left_semi").groupBy("doc_id")
         chosen = F.min_by(F.struct("*"), F.struct(_digest(F.col(column)), F.to_json(F.struct("*"))))
         kept = kept.unionByName(repeated.agg(chosen.alias("row")).select("row.*"))
-    return kept.select(*docs.columns)
+    return kept.select(*("`" + name.replace("`", "``") + "`" for name in docs.columns))

@@ -1,14 +1,20 @@
 """The exact search for links inside *neighbourhoods*: sets of documents that hashing couldn't tell apart.
 
 A neighbourhood is named after its largest class, the *anchor*, and can have any size. Documents of
-one class are never compared. The rest is cut into tiles of bounded size, which spread over the
+that class are never compared. The rest is cut into tiles of bounded size, which spread over the
 cluster, and a tile returns only as many links as it takes to join its classes.
+
+Pages made from one template would be in many neighbourhoods, and in many tiles of each. So neighbourhoods
+that overlap are merged first, and in one that needs several rows of tiles, no text travels at all. A member
+is then just a few weighted *traits*: the groups of its shingles that the very same members share.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,20 +24,47 @@ from latewatch.llm.joins import lookup_in
 from latewatch.llm.tasks import text_blocks, with_results
 from latewatch.sources.scratch import materialize
 
-# A side of a tile holds about this many documents, or fewer if they have more than this many shingles.
-BLOCK_DOCS = 512
+# A side of a tile holds about this many documents, or fewer if they have more than this many shingles or traits.
+BLOCK_DOCS = 2_048
 BLOCK_SHINGLES = 500_000
 
+# A neighbourhood joins a larger one that already has this share of its members.
+_MERGING_SHARE = 0.1
+
+_LINKS = "one bigint, other bigint"
+_ROWS_AT_ONCE = 128
+
+
+def merge_overlapping(members: DataFrame) -> DataFrame:
+    """The materialized `members` in fewer neighbourhoods. Any two that shared one still do.
+
+    Every document votes for its largest neighbourhood. Voting goes on for as long as it saves a fifth of the rows.
+    """
+    n_rows, n_docs = members.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    while n_docs < 0.8 * n_rows:
+        sized = lookup_in(materialize(members.groupBy("anchor").count()))(members, ["anchor"])
+        votes = sized.groupBy("doc_id").agg(F.collect_list(F.struct("count", "anchor")).alias("joined"))
+        votes = votes.select(F.array_max("joined").alias("home"), F.inline("joined"))
+        tallies = votes.groupBy("anchor", "count", "home").agg(F.count("*").alias("n_votes"))
+        winners = tallies.where(F.col("n_votes") >= _MERGING_SHARE * F.col("count")).groupBy("anchor")
+        homes = materialize(winners.agg(F.max("home")["anchor"].alias("home")))
+        moved = lookup_in(homes)(members, ["anchor"], "left").withColumn("anchor", F.coalesce("home", "anchor"))
+        members = materialize(moved.select(*members.columns).distinct())
+        n_before, n_rows = n_rows, members.count()
+        if n_rows > 0.8 * n_before:
+            break
+    return members
+
 
 def _is_anchored() -> Column:
     return F.col("class_id") == F.col("anchor")
 
 
-def _layouts(members: DataFrame) -> DataFrame:
+def _layouts(members: DataFrame, load: Column) -> DataFrame:
     """Per neighbourhood, how many blocks its anchor and its other members fill, and its `least_size`."""
 
     def n_blocks(belongs: Column) -> Column:
-        fill = F.greatest(F.lit(1 / BLOCK_DOCS), F.least(F.col("size") / BLOCK_SHINGLES, F.lit(1.0)))
+        fill = F.greatest(F.lit(1 / BLOCK_DOCS), F.least(load / BLOCK_SHINGLES, F.lit(1.0)))
         return F.ceil(F.sum(F.when(belongs, fill).otherwise(0.0))).cast("int")
 
     return materialize(
@@ -43,10 +76,10 @@ def _layouts(members: DataFrame) -> DataFrame:
     )
 
 
-def _hopeless(crowded: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """The members with so many shingles of their own that no document of their neighbourhood can be similar enough.
+def _with_traits(crowded: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """The members with their `traits`, less those that share too little for any neighbour to be similar enough.
 
-    This is what keeps the many documents that merely share a long passage from being compared with each other.
+    That keeps the many documents which merely share a long passage from being compared with each other.
     """
 
     def list_occurrences(texts: Sequence[str]) -> list[pa.Array]:
@@ -54,23 +87,28 @@ def _hopeless(crowded: DataFrame, shingle_words: int, threshold: float) -> DataF
         order = np.argsort(owners)
         return [to_lists(owners[order], elements[order].view(np.int64), len(texts))]
 
+    member = ["anchor", "doc_id", "class_id", "size", "least_size"]
     listed = with_results(crowded, list_occurrences, "elements array<bigint>", "text")
-    holders = listed.withColumn("element", F.explode("elements")).groupBy("anchor", "least_size", "element")
-    own = holders.agg(F.count("*").alias("n_holders"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
-    counted = own.where(F.col("n_holders") == 1).groupBy("anchor", "doc_id", "size", "least_size").count()
-    shared = F.col("size") - F.col("count")
-    best_case = shared / (F.col("count") + F.greatest(shared, "least_size"))
-    return counted.where(best_case < threshold).select("anchor", "doc_id")
-
-
-def _tiles(members: DataFrame) -> DataFrame:
+    held = listed.select(*member, F.explode("elements").alias("element"))
+    holders = F.count("*").alias("n_holders"), F.bit_xor(F.xxhash64("doc_id")).alias("holders")
+    shared = held.groupBy("anchor", "element").agg(*holders).where(F.col("n_holders") > 1)
+    alike = shared.groupBy("anchor", "n_holders", "holders")
+    traits = alike.agg(F.min("element").alias("element"), F.count("*").alias("weight")).drop("n_holders", "holders")
+    described = lookup_in(materialize(traits))(held, ["anchor", "element"]).groupBy(*member)
+    own_traits = F.collect_list(F.struct("element", "weight")).alias("traits")
+    described = described.agg(own_traits, F.sum("weight").alias("sum"))
+    best_case = F.col("sum") / (F.col("size") - F.col("sum") + F.greatest("sum", "least_size"))
+    return materialize(described.where(best_case >= threshold).drop("sum", "least_size"))
+
+
+def _tiles(members: DataFrame, content: str) -> DataFrame:
     """Each member once per tile that it is in. The anchor's blocks have negative numbers, and meet only the others."""
     spread = F.xxhash64("doc_id")
     block = F.when(_is_anchored(), -1 - F.pmod(spread, "n_anchor_blocks")).otherwise(F.pmod(spread, "n_other_blocks"))
     partners = F.sequence(F.when(_is_anchored(), 0).otherwise(-F.col("n_anchor_blocks")), F.col("n_other_blocks") - 1)
     paired = members.where(F.col("n_other_blocks") > 0).withColumns({"block": block, "partner": F.explode(partners)})
     row, column = F.least("block", "partner").alias("row"), F.greatest("block", "partner").alias("column")
-    return paired.select("anchor", row, column, "block", "class_id", "text")
+    return paired.select("anchor", row, column, "block", "class_id", "size", content)
 
 
 def _spanning_links(ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,16 +123,25 @@ def _spanning_links(ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, n
     return nodes[is_child], nodes[roots[is_child]]
 
 
-def _tile_links(tile: pa.Table, shingle_words: int, threshold: float) -> pa.Table:
-    parts, n_texts = [], 0
-    for (texts,) in text_blocks(tile["text"].combine_chunks()):
-        owners, elements = occurrences(texts, shingle_words)
-        parts.append((owners + n_texts, elements))
-        n_texts += len(texts)
+def _tile_links(shingle_words: int, threshold: float, tile: pa.Table) -> pa.Table:
     blocks, classes = tile["block"].to_numpy(), tile["class_id"].to_numpy()
     is_row, is_column = blocks == tile["row"].to_numpy(), blocks == tile["column"].to_numpy()
-    rows, columns = np.nonzero(cross_similarities(*map(np.concatenate, zip(*parts)), is_row, is_column) >= threshold)
-    return pa.table(list(_spanning_links(classes[is_row][rows], classes[is_column][columns])), ["one", "other"])
+    if "traits" in tile.column_names:
+        owners = pc.list_parent_indices(tile["traits"]).to_numpy()
+        elements, weights = (field.to_numpy() for field in pc.list_flatten(tile["traits"]).flatten())
+    else:
+        parts, n_texts, weights = [], 0, None
+        for (texts,) in text_blocks(tile["text"].combine_chunks()):
+            owners, elements = occurrences(texts, shingle_words)
+            parts.append((owners + n_texts, elements))
+            n_texts += len(texts)
+        owners, elements = map(np.concatenate, zip(*parts))
+    similarities = cross_similarities(owners, elements, is_row, is_column, weights, tile["size"].to_numpy())
+    links = classes[:0], classes[:0]
+    for start in range(0, len(similarities), _ROWS_AT_ONCE):
+        rows, columns = np.nonzero(similarities[start : start + _ROWS_AT_ONCE] >= threshold)
+        links = _spanning_links(*map(np.append, links, [classes[is_row][start + rows], classes[is_column][columns]]))
+    return pa.table(list(links), ["one", "other"])
 
 
 def links_within(members: DataFrame, texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
@@ -103,11 +150,16 @@ def links_within(members: DataFrame, texts: DataFrame, shingle_words: int, thres
     `members` is materialized, with one row per `anchor` and `doc_id`, the document's `class_id` and its `size`
     in shingles. `texts` has the `text` of each `doc_id`.
     """
-    layouts = _layouts(members)
-    crowded = layouts.where(F.col("n_other_blocks") > 2)
-    if not crowded.isEmpty():
-        hopeless = _hopeless(lookup_in(crowded)(members, ["anchor"]).join(texts, "doc_id"), shingle_words, threshold)
-        members = materialize(members.join(hopeless, ["anchor", "doc_id"], "left_anti"))
-        layouts = _layouts(members)
-    tiles = _tiles(lookup_in(layouts)(members, ["anchor"]).join(texts, "doc_id")).groupBy("anchor", "row", "column")
-    return tiles.applyInArrow(lambda tile: _tile_links(tile, shingle_words, threshold), "one bigint, other bigint")
+    members, search = merge_overlapping(members), partial(_tile_links, shingle_words, threshold)
+    layouts, is_crowded = _layouts(members, F.col("size")), F.col("n_other_blocks") > 1
+    laid_out = lookup_in(layouts)(members, ["anchor"])
+
+    def links_in(tiles: DataFrame) -> DataFrame:
+        return tiles.groupBy("anchor", "row", "column").applyInArrow(lambda tile: search(tile), _LINKS)
+
+    links = links_in(_tiles(laid_out.where(~is_crowded).join(texts, "doc_id"), "text"))
+    if layouts.where(is_crowded).isEmpty():
+        return links
+    described = _with_traits(laid_out.where(is_crowded).join(texts, "doc_id"), shingle_words, threshold)
+    described = lookup_in(_layouts(described, F.size("traits")))(described, ["anchor"])
+    return links.union(links_in(_tiles(described, "traits")))

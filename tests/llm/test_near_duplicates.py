@@ -100,10 +100,30 @@ def test_crowded_buckets_lose_no_link_in_small_tiles_and_shuffled_joins(spark, t
     assert by_id(classes, "class_id") == classes_by_hand(texts)
 
 
+def test_pages_from_one_template_lose_no_link_and_are_not_multiplied(spark, monkeypatch):
+    # Each differing slot changes 5 of 196 shingles, so two pages are linked if at most four of their slots differ.
+    slots = np.random.default_rng(0).integers(20, size=(4_000, 8))
+    pages = np.tile(np.array([f"w{i}" for i in range(200)], object), (len(slots), 1))
+    pages[:, 10:170:20] += "v" + slots.astype(str).astype(object)
+    links = [(i, j) for i, own in enumerate(slots) for j in np.flatnonzero((slots[:i] != own).sum(axis=1) <= 4)]
+
+    n_bytes, tiles = [], neighbourhoods._tiles
+
+    def measured_tiles(*arguments):
+        n_bytes.append(tiles(*arguments).toArrow().nbytes)
+        return tiles(*arguments)
+
+    monkeypatch.setattr(neighbourhoods, "_tiles", measured_tiles)
+    texts = list(map(" ".join, pages))
+    assert by_id(near_duplicate_classes(documents(spark, texts)), "class_id") == least_of_component(range(4_000), links)
+    assert sum(n_bytes) < sum(map(len, texts))
+
+
 def test_one_row_of_each_class_stays(spark):
     docs = documents(spark, [prose(1), prose(1) + " more", prose(2), None, ""])
     unnamed = docs.limit(1).withColumn("doc_id", F.lit(None).cast("bigint"))
-    clashing = docs.union(docs).union(unnamed).withColumns(dict.fromkeys(["class_id", "size", "row"], F.lit("clash")))
+    clashes = dict.fromkeys(["class_id", "size", "row", "meta.url"], F.lit("clash"))
+    clashing = docs.union(docs).union(unnamed).withColumns(clashes)
     kept = drop_near_duplicates(clashing)
     assert kept.columns == clashing.columns
     assert Counter((row.doc_id, row.class_id) for row in kept.collect()) == {(i, "clash"): 1 for i in (0, 2, 3, None)}
