@@ -22,15 +22,6 @@ Kernel = Callable[..., Sequence[Any]]
 
 _BLOCK_BYTES = 250_000
 _BLOCK_ROWS = 256
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Limit Arrow batches to 2 MB, unless the session sets a limit of its own.
-
-    With Spark's default of 64 MB, a few batches of text in flight take hundreds of MB outside the heap.
-    """
-    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, "2m"))
 
 
 def text_blocks(*columns: pa.Array) -> Iterator[list[list[str]]]:
@@ -53,7 +44,6 @@ def with_results(rows: DataFrame, kernel: Kernel, schema: str, *inputs: Column |
 
     The kernel is broadcast with the model that it holds, whose size the caller has to bound.
     """
-    use_small_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
     shipped = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(kernel))
