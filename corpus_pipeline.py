@@ -29,30 +29,40 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, null and blank texts among it."""
+    """Drop what the quality classifier rejects, null and blank texts among it. An empty table stays empty."""
     scored = with_quality_scores(docs, standard_quality_classifier(spark, sf_dir))
     return scored.where(F.col("score") >= GOOD_FROM).select(*COLUMNS)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates, keep one row of the document with the least id."""
+    """Of each class of near duplicates, keep one row of the document with the least id.
+
+    Null and empty texts form one class, rows without an id all stay, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. Null and empty texts stay."""
+    """Drop the documents that contain a benchmark item. Null and empty texts stay, and an empty table is empty."""
     matched = with_benchmark_matches(docs, standard_benchmark(spark, sf_dir))
     return matched.where(~F.col("contaminated")).select(*COLUMNS)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets replaced and `n_chars` counted anew. A null text stays null."""
+    """Keep every row, with its secrets replaced and `n_chars` counted anew.
+
+    A null text stays null, and an empty table stays empty.
+    """
     redacted = redact_secrets(docs.select(*COLUMNS), standard_secret_detector(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their target weights. `epoch` numbers the copies."""
+    """Repeat or leave out documents until the sources have their target weights. `epoch` numbers the copies.
+
+    Rows without a source form the last source. A null or empty text has no words and adds nothing to a target.
+    Repeated rows are taken or left together, and an empty table gives an empty mix.
+    """
     return standard_mix_plan(docs).mix(docs.select(*COLUMNS))
 
 

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With Spark's default of 64 MB, a few batches of long texts in flight take hundreds of MB outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
