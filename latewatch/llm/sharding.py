@@ -8,11 +8,12 @@ Only keys and sizes are read while planning. The ranges are a few dozen per shar
 however large the table is, and they alone reach the session.
 """
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
-from typing import NamedTuple
+from itertools import accumulate, groupby
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql.types import ArrayType, DataType
 from latewatch.functions.basics import record
 from latewatch.functions.draws import DEFAULT_SEED, uniform
 from latewatch.session import shuffle_width
+from latewatch.sources.filesystem import Location
 from latewatch.sources.scratch import materialize
 from latewatch.sources.sinks import JSON_OPTIONS
 
@@ -173,10 +175,28 @@ class ShardPlan:
         parted = self._placed(rows).repartitionById(self.n_shards * self.n_parts, _PART)
         return parted.withColumns(results).drop(_POSITION, _RANGE, _PART)
 
+    def manifest(self) -> list[dict[str, Any]]:
+        """For each shard that has rows: how many, their size, and the key that its range starts from."""
+        by_shard = groupby(zip(self.parts, self.ranges), lambda placed: placed[0] // self.n_parts)
+        shards = ((shard, [one for _, one in placed]) for shard, placed in by_shard)
+        return [
+            {
+                "shard": shard,
+                "n_rows": sum(one.n_rows for one in ranges),
+                "size": sum(one.size for one in ranges),
+                "from_key": json.loads(ranges[0].start).get("key") if shard else None,
+            }
+            for shard, ranges in shards
+        ]
+
     def write(self, rows: DataFrame, folder: str, file_format: str = "parquet") -> None:
-        """Write the planned rows to `shard=<n>` below a new folder. A shard's files, by name, run in slot order."""
+        """Write the planned rows to `shard=<n>` below a new folder, and last of all `_manifest.json`.
+
+        A shard's files, by name, run in slot order.
+        """
         in_order = self.with_slots(rows).sortWithinPartitions("shard", "slot")
         in_order.write.save(folder, file_format, partitionBy="shard")
+        Location(rows.sparkSession, folder).add_file("_manifest.json", json.dumps(self.manifest()))
 
 
 def plan_shards(

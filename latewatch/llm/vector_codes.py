@@ -7,21 +7,26 @@ have the size of the codebooks, are shuffled and collected.
 """
 
 import hashlib
+import json
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.llm.arrays import rows_to_lists
 from latewatch.llm.grid_cells import CellSearch
 from latewatch.llm.vectors import is_usable, to_matrix
+from latewatch.sources.filesystem import Location
 
 MOST_ENTRIES = 256
 
+_FILE_NAME = "_codebooks.json"
+
 
 @dataclass(frozen=True)
 class Codebooks:
@@ -41,6 +46,16 @@ class Codebooks:
         """The digest of all components in decimal, joined by commas. It tells which codebooks a code belongs to."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the codebooks in the folder of their codes, in a file that table readers pass over."""
+        content = {"shape": self.entries.shape, "scale": self.scale, "entries": self.entries.ravel().tolist()}
+        Location(spark, folder).add_file(_FILE_NAME, json.dumps(content))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        content = json.loads((Location(spark, folder) / _FILE_NAME).read_text())
+        return cls(np.array(content["entries"], np.int64).reshape(content["shape"]), content["scale"])
+
 
 def _first_vectors(rows: DataFrame, vector: Column, row_id: str, n_vectors: int) -> pa.Array:
     first = rows.orderBy(F.asc_nulls_last(row_id), vector).limit(n_vectors)
@@ -122,7 +137,8 @@ def _with_gaps(results: pa.Array, inputs: pa.Array) -> pa.Array:
 def with_codes(rows: DataFrame, codebooks: Codebooks, column: str = "embedding") -> DataFrame:
     """Add `code`, one byte per part, and `error`, the squared integer distance to what the code stands for.
 
-    Both are null for a vector that took no part in the fit. Nothing is shuffled.
+    Both are null for a vector that could take no part in the fit, and so is an error beyond 64 bits. Nothing is
+    shuffled, so `rows` can be a stream.
     """
     searches, scale = codebooks.searches(), codebooks.scale
     result_type = pa.struct({"code": pa.binary(), "error": pa.int64()})
@@ -132,7 +148,8 @@ def with_codes(rows: DataFrame, codebooks: Codebooks, column: str = "embedding")
             return pa.array([], result_type)
         found = np.stack(list(map(CellSearch.nearest, searches, _parts(vectors, scale, searches))), axis=2)
         codes = [code.tobytes() for code in found[0].astype(np.uint8)]
-        return pa.StructArray.from_arrays([codes, found[1].sum(axis=1)], fields=list(result_type))
+        errors = pa.array(found[1].sum(axis=1), mask=found[1].sum(axis=1, dtype=float) >= 2**63)
+        return pa.StructArray.from_arrays([codes, errors], fields=list(result_type))
 
     @F.arrow_udf("code binary, error bigint")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -87,7 +87,7 @@ def test_the_window_includes_both_ends_and_ties_go_to_the_lower_id(spark):
 
 
 def test_odd_rows_take_no_part_or_count_once(spark):
-    sound = [(0, "a", [1.0, 1.0]), (1, "a", [1.0, 0.5, 9.0]), (2, "b", [1.0]), (3, "b", []), (4, "b", [0.9, 0.1])]
+    sound = [(0, "a", [1.0, 1.0]), (1, "a", [1.0, 0.5, 4e6]), (2, "b", [1.0]), (3, "b", []), (4, "b", [0.9, 0.1])]
     odd = [(None, "b", [1.0]), (5, None, [1.0]), (6, "b", None), (2, "c", [1.2]), sound[1], sound[0]]
     odd += [(7 + i, "b", [1.0, x]) for i, x in enumerate([None, math.nan, math.inf, -math.inf, 1e200])]
     rows = spark.createDataFrame(sound + odd, EMBEDDINGS)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from latewatch.llm import grid_cells
 from latewatch.llm.grid_cells import CellSearch
 from latewatch.llm.queries import embedding_codes
-from latewatch.llm.vector_codes import decoded, fit_codebooks, with_codes
+from latewatch.llm.vector_codes import Codebooks, decoded, fit_codebooks, with_codes
 from latewatch.sources.tables import table_path
 
 EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
@@ -93,7 +93,7 @@ def test_the_query_equals_plain_lloyd_iteration_on_odd_rows(spark, medium_dir, t
     records = [(row["vec_id"], row["embedding"], row["label"]) for row in table.to_pylist()]
     hot = records[3][1]
     records += [(1_000 + i, hot, None if i % 2 else 4) for i in range(250)] + [(-1, hot, 1), (-2, None, 2)]
-    records += [(-3 - i, [odd, *hot[1:]], 3) for i, odd in enumerate([None, math.nan, math.inf, -math.inf])]
+    records += [(-3 - i, [odd, *hot[1:]], 3) for i, odd in enumerate([None, math.nan, math.inf, -math.inf, 1e6])]
     rows = [dict(zip(table.column_names, record)) for record in reversed(records)]
     pq.write_table(pa.Table.from_pylist(rows, table.schema), table_path(tmp_path, "embeddings"))
     result = embedding_codes(spark, str(tmp_path))
@@ -101,12 +101,15 @@ def test_the_query_equals_plain_lloyd_iteration_on_odd_rows(spark, medium_dir, t
     assert sorted(map(tuple, result.collect())) == plain_codes(records)
 
 
-def test_codes_ignore_partitioning_and_decode_to_within_their_error(spark):
+def test_codes_ignore_partitioning_and_decode_to_within_their_error(spark, tmp_path):
     rng = np.random.default_rng(2)
     records = [(i, rng.normal(size=6).astype(np.float32).tolist(), 0) for i in range(400)]
     rows = spark.createDataFrame(records, EMBEDDINGS).repartition(5)
     codebooks = fit_codebooks(rows, n_parts=3, n_entries=20)
-    coded = sorted(with_codes(rows, codebooks).withColumn("restored", decoded("code", codebooks)).collect())
+    with_codes(rows, codebooks).write.parquet(folder := f"{tmp_path}/codes")
+    codebooks.save(spark, folder)
+    restored = decoded("code", Codebooks.load(spark, folder))
+    coded = sorted(spark.read.parquet(folder).withColumn("restored", restored).collect())
     assert [(row.vec_id, row.code.hex(), row.error) for row in coded] == [r[:3] for r in plain_codes(records, 3, 20)]
     for row in coded:
         gaps = np.floor(1024 * np.array(row.embedding)) - np.floor(1024 * np.array(row.restored))
