@@ -3,9 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from latewatch.catalog import all_jobs
 from latewatch.session import build_session
 from latewatch.sources.tables import Tables
 from tests.awkward_tables import write_awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +51,21 @@ def awkward_dir(small_dir, tmp_path_factory):
 def models(spark, small_dir):
     """The current and the candidate model."""
     return list(Tables(spark, small_dir).current_and_candidate().values())
+
+
+@pytest.fixture
+def expect(spark, small_dir, tmp_path):
+    """Run a job with every row of the growing tables delivered twice, and compare its rows in any order."""
+
+    def comparable(value):
+        return tuple(value) if isinstance(value, list) else round(value, 9) if isinstance(value, float) else value
+
+    def check(name, expected, **tables):
+        growing = {"order_history", "scoring_requests", "gateway_calls", "audit_events", "log_lines"}
+        delivered = {table: rows * (2 if table in growing else 1) for table, rows in tables.items()}
+        data_dir = write_tables(small_dir, tmp_path, **delivered)
+        rows = (record.values() for record in all_jobs()[name](spark, data_dir).toArrow().to_pylist())
+        found = [tuple(map(comparable, row)) for row in rows]
+        assert (set(found), len(found)) == (set(expected), len(expected))
+
+    return check

@@ -60,6 +60,8 @@ def test_the_audit_log_is_one_plain_json_line_per_prediction_in_a_folder_per_day
     line = json.loads(text)
     assert datetime.fromisoformat(line.pop("timestamp")) == NOON + timedelta(microseconds=1)
     assert set(line.pop("prediction")) == {"delay_risk", "risk_score", "confidence", "model_version"}
+    latency_ms = line.pop("latency_ms")
+    assert 0 < latency_ms == round(latency_ms, 2)
     assert line == {
         "level": "INFO",
         "logger": "app.main",

@@ -15,33 +15,13 @@ from latewatch.plans.training.jobs import fit_classifier, run_leaf_refresh
 from latewatch.sources.model_store import load_model
 from latewatch.sources.tables import Tables
 from latewatch.tree import Node, leaf_paths
-from tests.support import CALM_ORDER, ask, sigmoid, slow_margins, walk
+from tests.support import CALM_ORDER, ask, assert_leaves_are_newton_steps, reached_leaves, sigmoid, slow_margins
 
 
 def mean_log_loss(margins, labels):
     return np.mean(np.logaddexp(0, margins) - labels * margins)
 
 
-def reached_leaves(model, tree, orders):
-    return np.array([walk(tree, values) for values in orders[list(model.features)].to_numpy(dtype=float).tolist()])
-
-
-def assert_leaves_are_newton_steps(model, orders):
-    labels = orders.label.to_numpy()
-    assert model.base_margin == pytest.approx(math.log(labels.sum() / (1 - labels).sum()))
-    margins = np.full(len(labels), model.base_margin)
-    for tree in model.trees:
-        p, leaves = sigmoid(margins), reached_leaves(model, tree, orders)
-        assert set(leaves) == set(leaf_paths(tree))
-        for leaf_no in set(leaves):
-            own = leaves == leaf_no
-            step = (labels - p)[own].sum() / (p * (1 - p))[own].sum()
-            assert tree[leaf_no].node_value == pytest.approx(step, rel=1e-7, abs=1e-9)
-            margins[own] += model.learning_rate * tree[leaf_no].node_value
-        assert tree[0].node_value == pytest.approx(np.mean([tree[leaf_no].node_value for leaf_no in leaves]), abs=1e-9)
-    return margins
-
-
 def random_orders(n_orders, label_of):
     orders = pd.DataFrame(np.random.default_rng(0).random((n_orders, 6)), columns=FEATURE_NAMES)
     return orders.assign(label=label_of(orders).astype("int32"))

@@ -1,14 +1,17 @@
 """The command line, from training to the health report."""
 
+import json
+
 import pytest
 
 from latewatch.catalog import all_jobs
 from latewatch.cli import main
 from latewatch.sources.model_store import load_model, save_model
-from latewatch.sources.outputs import ScoringOutputs
+from latewatch.sources.outputs import AuditStore, ScoringOutputs
 from latewatch.sources.request_files import write_request_files
 from latewatch.sources.tables import table_path
 from latewatch.streaming.risk_flips import read_alerts
+from tests.examples import DAY, call, event
 from tests.support import CALM_ORDER, RISKY_ORDER, request, stump, table_of, write_tables
 
 
@@ -83,3 +86,33 @@ def test_the_stream_commands_work_off_their_inbox(spark, latewatch, models, tmp_
     assert [row.direction for row in read_alerts(spark, f"{tmp_path}/flips").collect()] == ["raised"]
     assert latewatch("roll-out", "--requests", inbox, "--candidate-path", candidate, "--output", tmp_path / "out") == 0
     assert "too few requests" in capsys.readouterr().out
+
+
+def test_a_declared_record_is_onboarded_and_its_quarantine_recovered(spark, latewatch, tmp_path, capsys):
+    (tmp_path / "record.json").write_text(json.dumps([{"name": "km", "type": "double", "minimum": 0}]))
+    orders = spark.range(200).selectExpr("id AS order_id", "id AS vendor_id", "id AS km")
+    orders.selectExpr("*", "int(km + km % 7 * 20 > 160) AS label").write.parquet(f"{tmp_path}/orders")
+    requests = table_of(spark, "scoring_requests", [request(1, {"km": 5}), request(2, {"distance": 190, "unit": "km"})])
+    requests.write.parquet(f"{tmp_path}/requests")
+    table_of(spark, "gateway_calls", [call(1, endpoint="/health")]).write.parquet(f"{tmp_path}/calls")
+    shared = ["--record", tmp_path / "record.json", "--model-path", tmp_path / "model", "--output", tmp_path / "out"]
+    with_requests = [*shared, "--requests", tmp_path / "requests"]
+
+    assert latewatch("onboard", *with_requests, "--orders", tmp_path / "orders", "--classifier", "logistic") == 0
+    assert latewatch("answer-calls", *with_requests, "--calls", tmp_path / "calls") == 0
+    assert latewatch("recover", *shared, "--rename", "distance", "miles") == 1
+    assert latewatch("recover", *shared, "--rename", "distance", "km", "--drop", "unit") == 0
+    assert "recovered 1 requests" in capsys.readouterr().out
+    outputs = ScoringOutputs(spark, f"{tmp_path}/out")
+    assert sorted(outputs.outcomes().select("intake_id", "delay_risk").collect()) == [(1, 0), (2, 1)]
+    assert outputs.audit_log.read().count() == 3
+
+
+def test_an_audit_table_is_compacted_and_searched(spark, latewatch, tmp_path, capsys):
+    store = AuditStore(spark, str(tmp_path))
+    for events in ([event(1, 0, "wanted"), event(2, 2 * DAY, "wanted")], [event(3, 0, "other")]):
+        store.add_events(table_of(spark, "audit_events", events))
+    assert latewatch("compact", "audit", "--output", tmp_path) == 0
+    assert list(map(len, store.events.files_by_day().values())) == [1, 1]
+    assert latewatch("find-events", "--request-id", "wanted", "--day", "2025-03-10", "--output", tmp_path) == 0
+    assert capsys.readouterr().out.count("-RECORD") == 1

@@ -18,8 +18,16 @@ from latewatch.sources.model_store import load_model
 from latewatch.sources.outputs import ScoringOutputs
 from latewatch.sources.tables import Tables
 from latewatch.streaming.scoring import start_scoring
-from tests.support import CALM_ORDER, RISKY_ORDER, Feed, request, sigmoid, slow_margins, table_of
-from tests.test_boosting import assert_leaves_are_newton_steps
+from tests.support import (
+    CALM_ORDER,
+    RISKY_ORDER,
+    Feed,
+    assert_leaves_are_newton_steps,
+    request,
+    sigmoid,
+    slow_margins,
+    table_of,
+)
 
 SHIPMENT = Record.declare(
     [

@@ -1,72 +1,28 @@
 """Reports on a few made-up rows whose results were worked out by hand. The rows sit on the rules' edges."""
 
 import math
-from datetime import date, timedelta
+from datetime import date
 
-import pytest
-
-from latewatch.catalog import all_jobs
 from latewatch.model import Model
 from latewatch.tree import Node
-from tests.support import CALM_ORDER, FAULTY_MODEL, NOON, RISKY_ORDER, request, stump, write_tables
-
-TICK, MINUTE, DAY = 0.000001, 60, 86_400
-MIDNIGHT = DAY / 2
-TODAY, TOMORROW = date(2025, 3, 10), date(2025, 3, 11)
-
-
-def at(seconds):
-    return NOON + timedelta(seconds=seconds)
-
-
-def event(event_id, seconds=0, request_id="a", score=0.25, **fields):
-    answer = {"request_id": request_id, "prediction": {"delay_risk": int(score >= 0.5), "risk_score": score}}
-    usual = {"revision": "r", "instance_id": "i", "model_version": "1", "input_schema": "PredictRequest"}
-    return {"event_id": event_id, "logged_at": at(seconds)} | answer | usual | fields
-
-
-def call(call_id, seconds=0, request_id="a", **fields):
-    usual = {"revision": "r", "endpoint": "/predict", "http_status": 200}
-    return {"call_id": call_id, "started_at": at(seconds), "request_id": request_id} | usual | fields
-
-
-def dispute(dispute_id, seconds=0, request_id=None, order_id=None):
-    return {"dispute_id": dispute_id, "opened_at": at(seconds), "request_id": request_id, "order_id": order_id}
-
-
-def order(order_id, features=CALM_ORDER, **fields):
-    return {"order_id": order_id, **features, **fields}
-
-
-def revision(name, path=None, override=None):
-    return {"revision": name, "commit_sha": f"sha-{name}", "artifact_path": path, "version_override": override}
-
-
-def change(seconds, stable, canary=None):
-    return {"effective_at": at(seconds), "stable_revision": stable, "canary_revision": canary, "canary_percent": 10}
-
-
-def scoring(calm_score, risky_score, version="stump"):
-    return stump(*(math.log(score / (1 - score)) for score in (calm_score, risky_score)), version)
-
-
-def stored(**models):
-    return [{"artifact_path": f"model/{name}", **model.to_record()} for name, model in models.items()]
-
-
-@pytest.fixture
-def expect(spark, small_dir, tmp_path):
-    """Run a job with every row of the growing tables delivered twice, and compare its rows in any order."""
-
-    def check(name, expected, **tables):
-        growing = {"order_history", "scoring_requests", "gateway_calls", "audit_events"}
-        delivered = {table: rows * (2 if table in growing else 1) for table, rows in tables.items()}
-        data_dir = write_tables(small_dir, tmp_path, **delivered)
-        rows = (record.values() for record in all_jobs()[name](spark, data_dir).toArrow().to_pylist())
-        found = [tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in rows]
-        assert (set(found), len(found)) == (set(expected), len(expected))
-
-    return check
+from tests.examples import (
+    DAY,
+    MIDNIGHT,
+    MINUTE,
+    TICK,
+    TODAY,
+    TOMORROW,
+    at,
+    call,
+    change,
+    dispute,
+    event,
+    order,
+    revision,
+    scoring,
+    stored,
+)
+from tests.support import FAULTY_MODEL, NOON, RISKY_ORDER, request, stump
 
 
 def test_a_lookup_compares_ids_exactly_and_hides_unusable_values(expect):
