@@ -73,7 +73,7 @@ def _derivatives(rows: DataFrame, terms: Sequence[str], searches: dict[int, _Sea
         return _of_group({group_no: getattr(search, field)[i] for group_no, search in searches.items()})
 
     standardized = (
-        f"({term} - {own('means', i)}) / {own('deviations', i)} as x{i + 1}" for i, term in enumerate(terms)
+        f"(`{term}` - {own('means', i)}) / {own('deviations', i)} as x{i + 1}" for i, term in enumerate(terms)
     )
     gradient = (f"sum((label - p) * x{i})" for i in range(size))
     hessian = (f"sum(p * (1 - p) * x{i} * x{j})" for i, j in combinations_with_replacement(range(size), 2))

@@ -164,8 +164,8 @@ class AuditStore:
 
     def compact(self) -> list[date]:
         """Merge the small files of closed days, and return the days of `events` that were rewritten."""
-        self.diagnostics.compact()
-        self.quarantine.compact()
+        for table in (self.diagnostics, self.quarantine, self.archive):
+            table.compact()
         return self.events.compact()
 
     def find(self, request_ids: Sequence[str], days: Collection[date] | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from latewatch.sources.outputs import FIELD_ERRORS, PREDICTION_COLUMNS, ScoringO
 from latewatch.sources.sinks import OutputTable, side_by_side
 from latewatch.sources.tables import Tables, table_path
 from latewatch.streaming.replay import replay
-from latewatch.streaming.runtime import compacting, first_deliveries, start_job
+from latewatch.streaming.runtime import compacting, first_deliveries, on_cached, start_job
 
 SERVED, REJECTED, FAILED = 200, 422, 500
 
@@ -58,7 +58,7 @@ def start_answering(
 
     answered = first_deliveries(answer_requests(requests, [model], record=record), "intake_id")
     compact = partial(side_by_side, spark, answers.compact, outputs.audit_log.compact)
-    return start_job(answered, compacting(write_batch, compact), folder, every)
+    return start_job(answered, compacting(on_cached(write_batch), compact), folder, every)
 
 
 @job

@@ -11,7 +11,7 @@ from latewatch.functions.basics import translate
 from latewatch.operators.log_lines import parse_log_lines
 from latewatch.sources.outputs import AuditStore
 from latewatch.streaming.replay import N_DELIVERIES, replay
-from latewatch.streaming.runtime import COMPACT_EVERY, compacting, first_deliveries, start_job
+from latewatch.streaming.runtime import COMPACT_EVERY, compacting, first_deliveries, on_cached, start_job
 from latewatch.streaming.serial_ids import first_serial_deliveries
 
 
@@ -19,7 +19,7 @@ def start_audit_ingest(lines: DataFrame, folder: str, every: str | None = None)
     """Put each log line once into the `AuditStore` in `folder`."""
     store = AuditStore(lines.sparkSession, folder)
     parsed = parse_log_lines(first_deliveries(lines, "event_id"))
-    return start_job(parsed, compacting(store.add_lines, store.compact), folder, every)
+    return start_job(parsed, compacting(on_cached(store.add_lines), store.compact), folder, every)
 
 
 @job
@@ -40,7 +40,7 @@ def start_audit_append(
         store.add_events(batch, batch_id=batch_id)
 
     new_events = first_serial_deliveries(events, "event_id")
-    return start_job(new_events, compacting(write_batch, store.compact, compact_every), folder, every)
+    return start_job(new_events, compacting(on_cached(write_batch), store.compact, compact_every), folder, every)
 
 
 def storage_by_day(store: AuditStore) -> DataFrame:

@@ -33,7 +33,7 @@ from latewatch.sources.scratch import cached, new_folder
 from latewatch.sources.sinks import OutputTable
 from latewatch.sources.tables import Tables
 from latewatch.streaming.replay import replay
-from latewatch.streaming.runtime import first_deliveries, start_job
+from latewatch.streaming.runtime import compacting, first_deliveries, start_job
 
 _DECISION_COLUMNS = f"""
     batch_no bigint, canary_percent double, {EVIDENCE_COLUMNS}, state string, reason string, serving_version string,
@@ -97,7 +97,8 @@ def start_rollout(
         decision |= {"batch_no": batch_id, "canary_percent": 100 * share, "serving_version": serving.version}
         decisions.add(from_records(spark, [decision], _DECISION_COLUMNS), batch_id)
 
-    return start_job(_arrivals(requests, handler_times, record), write_batch, folder, every)
+    arrivals = _arrivals(requests, handler_times, record)
+    return start_job(arrivals, compacting(write_batch, outputs.compact), folder, every)
 
 
 @job

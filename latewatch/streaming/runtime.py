@@ -13,6 +13,8 @@ from latewatch.sources.scratch import cached
 from latewatch.sources.sinks import format_options
 from latewatch.sources.tables import SCHEMAS
 
+BatchWriter = Callable[[DataFrame, int], None]
+
 COMPACT_EVERY = 100
 
 _BATCH_BYTES_PER_CORE = 32 * 2**20
@@ -73,26 +75,29 @@ def _with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
-def compacting(
-    write_batch: Callable[[DataFrame, int], None], compact: Callable[[], object], every_batches: int = COMPACT_EVERY
-) -> Callable[[DataFrame, int], None]:
-    """`write_batch` on a cached batch, followed now and then by `compact`. So the tables keep their one writer."""
+def on_cached(write_batch: BatchWriter) -> BatchWriter:
+    """`write_batch` for a writer that reads its batch several times."""
 
-    def write_and_compact(batch: DataFrame, batch_id: int) -> None:
+    def write_cached(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             write_batch(batch, batch_id)
-        if (batch_id + 1) % every_batches == 0:
+
+    return write_cached
+
+
+def compacting(write_batch: BatchWriter, compact: Callable[[], object], n_batches: int = COMPACT_EVERY) -> BatchWriter:
+    """`write_batch`, followed by `compact` once in `n_batches`. So the tables keep their one writer."""
+
+    def write_and_compact(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id)
+        if (batch_id + 1) % n_batches == 0:
             compact()
 
     return write_and_compact
 
 
 def start_job(
-    rows: DataFrame,
-    write_batch: Callable[[DataFrame, int], None],
-    folder: str,
-    every: str | None = None,
-    mode: str = "append",
+    rows: DataFrame, write_batch: BatchWriter, folder: str, every: str | None = None, mode: str = "append"
 ) -> StreamingQuery:
     """Start a stream, or resume it from the checkpoint in `folder`.
 

@@ -15,7 +15,7 @@ from latewatch.sources.outputs import ScoringOutputs
 from latewatch.sources.scratch import new_folder
 from latewatch.sources.tables import Tables
 from latewatch.streaming.replay import Replay, replay
-from latewatch.streaming.runtime import COMPACT_EVERY, compacting, first_deliveries, start_job
+from latewatch.streaming.runtime import COMPACT_EVERY, compacting, first_deliveries, on_cached, start_job
 from latewatch.streaming.serial_ids import first_serial_deliveries
 
 
@@ -37,7 +37,7 @@ def start_scoring(
     drop_copies = first_serial_deliveries if serial_ids else first_deliveries
     # Requests are answered before their copies are dropped, so the payloads of valid ones are never shuffled.
     answered = drop_copies(answer_requests(requests, [model], record=record), "intake_id")
-    return start_job(answered, compacting(outputs.write_all, outputs.compact, compact_every), folder, every)
+    return start_job(answered, compacting(on_cached(outputs.write_all), outputs.compact, compact_every), folder, every)
 
 
 @job
