@@ -39,9 +39,6 @@ MAX_EPOCHS = 2
 
 N_SHARDS = 40
 
-# The part of `document_shards` that doesn't depend on the sample, for DuckDB.
-RECORD_SIZES_SQL = "SELECT doc_id, coalesce(strlen(text), 0) + 16 AS size FROM documents"
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))

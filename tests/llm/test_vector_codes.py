@@ -2,6 +2,7 @@ import hashlib
 import math
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from latewatch.llm import grid_cells
+from latewatch.llm.definitions import EMBEDDING_CODES_SQL
 from latewatch.llm.grid_cells import CellSearch
 from latewatch.llm.queries import embedding_codes
 from latewatch.llm.vector_codes import Codebooks, decoded, fit_codebooks, with_codes
@@ -101,6 +103,11 @@ def test_the_query_equals_plain_lloyd_iteration_on_odd_rows(spark, medium_dir, t
     assert sorted(map(tuple, result.collect())) == plain_codes(records)
 
 
+def test_the_query_matches_its_sql(spark, small_dir):
+    expected = duckdb.read_parquet(table_path(small_dir, "embeddings")).query("embeddings", EMBEDDING_CODES_SQL)
+    assert sorted(map(tuple, embedding_codes(spark, small_dir).collect())) == sorted(expected.fetchall())
+
+
 def test_codes_ignore_partitioning_and_decode_to_within_their_error(spark, tmp_path):
     rng = np.random.default_rng(2)
     records = [(i, rng.normal(size=6).astype(np.float32).tolist(), 0) for i in range(400)]
