@@ -71,7 +71,9 @@ class Record:
         def field(name: str = "", minimum: float | None = None, maximum: float | None = None, **rest: str) -> Feature:
             if rest.keys() != {"type"} or rest["type"] not in _FIELD_TYPES:
                 raise RecordError(f"beside its bounds, {name!r} needs just a type of {list(_FIELD_TYPES)}, not {rest}")
-            return Feature(name, minimum, maximum, _FIELD_TYPES[rest["type"]])
+            whole = _FIELD_TYPES[rest["type"]]
+            bounds = (float(bound) if isinstance(bound, int) and not whole else bound for bound in (minimum, maximum))
+            return Feature(name, *bounds, whole)
 
         return cls(tuple(field(**entry) for entry in declaration))
 

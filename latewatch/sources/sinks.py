@@ -2,12 +2,13 @@
 
 import json
 import math
+import re
 import secrets
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
-from functools import partial
+from functools import cached_property, partial
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -67,7 +68,7 @@ class OutputTable:
     searched_by: str | None = None
     rows_per_file: int = 1_000_000
 
-    @property
+    @cached_property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
@@ -75,10 +76,13 @@ class OutputTable:
     def _options(self) -> dict[str, str]:
         return format_options(self.file_format)
 
-    @property
+    @cached_property
     def _folder(self) -> Location:
         return Location(self.spark, self.path)
 
+    def _name_of(self, day: date) -> str:
+        return f"{self.partition}={day}"
+
     def is_empty(self) -> bool:
         return not self._folder.names()
 
@@ -87,9 +91,10 @@ class OutputTable:
         rewrites = self._unfinished_rewrites()
         if days is None and not rewrites:
             return self._load([] if self.is_empty() else [self.path])
-        wanted = set(self.days()) if days is None else set(self.days()) & set(days)
-        settled = wanted.difference(*(rewritten for _, _, rewritten in rewrites))
-        rows = self._load([f"{self.path}/{self.partition}={day}" for day in sorted(settled)])
+        names = set(self._folder.names())
+        names = names if days is None else names.intersection(map(self._name_of, days))
+        names -= {self._name_of(day) for _, _, rewritten in rewrites for day in rewritten}
+        rows = self._load([f"{self.path}/{name}" for name in sorted(names)])
         for _, copy, _ in rewrites:
             is_wanted = F.lit(True) if days is None else F.col(self.partition).isin(list(days))
             rows = rows.union(self._read_copy(copy).where(is_wanted))
@@ -143,20 +148,20 @@ class OutputTable:
         writer.save(f"{self.path}/{name}", self.file_format, "overwrite")
 
     def days(self) -> list[date]:
-        """The partitions of a table that is divided by day. No file is opened."""
+        """The partitions of a table that is divided by day, from the years 1 to 9999. No file is opened."""
         values = (name.partition("=")[2] for name in self._folder.names())
-        return [date.fromisoformat(value) for value in values if value != _EMPTY_VALUE]
+        return [date.fromisoformat(value) for value in values if re.match(r"(?!0000)\d{4}-", value)]
 
     def files_by_day(self) -> dict[date, list[str]]:
         folder = self._folder
-        return {day: (folder / f"{self.partition}={day}").names() for day in self.days()}
+        return {day: (folder / self._name_of(day)).names() for day in self.days()}
 
     def closed_days(self) -> list[date]:
         days = self.days()
-        return [day for day in days if max(days) - day >= CLOSED_AFTER]
+        return [day for day in days if days[-1] - day >= CLOSED_AFTER]
 
     def _empty_days(self, days: Collection[date]) -> None:
-        side_by_side(self.spark, *(partial(self._empty_partition, f"{self.partition}={day}") for day in days))
+        side_by_side(self.spark, *(partial(self._empty_partition, self._name_of(day)) for day in days))
 
     def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
         """Make `rows`, which don't come from this table, all that it has on `days`. A day may be left empty."""

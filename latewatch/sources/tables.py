@@ -59,13 +59,18 @@ def spread_for_parsing(requests: DataFrame) -> DataFrame:
     return requests.repartition(n_cores) if 2 * requests.rdd.getNumPartitions() <= n_cores else requests
 
 
-def read_as(spark: SparkSession, name: str, path: str) -> DataFrame:
+def scan_as(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Read the Parquet files at `path` as the table `name`, with their copies and their dirt.
 
     `order_history` is read with the schema in its files: a declared one would fill a missing
     feature column with nulls, where a job has to stop and name it.
     """
-    rows = (spark.read if name == "order_history" else spark.read.schema(SCHEMAS[name])).parquet(path)
+    return (spark.read if name == "order_history" else spark.read.schema(SCHEMAS[name])).parquet(path)
+
+
+def read_as(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """`scan_as`, with requests spread over all cores."""
+    rows = scan_as(spark, name, path)
     return spread_for_parsing(rows) if name == "scoring_requests" else rows
 
 
@@ -79,6 +84,9 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return read_as(self.spark, name, table_path(self.data_dir, name))
 
+    def scan(self, name: str) -> DataFrame:
+        return scan_as(self.spark, name, table_path(self.data_dir, name))
+
     @property
     def orders(self) -> DataFrame:
         return self.read("order_history")

@@ -38,7 +38,7 @@ def with_arrival_times(tables: Tables, table: str) -> DataFrame:
     A request lands when `request_handling` says, which can be days after it was received. Nothing records
     when its copies came, so they are taken to follow a week later.
     """
-    rows, recorded = tables.read(table), F.col(_RECORDED_TIMES[table])
+    rows, recorded = tables.scan(table), F.col(_RECORDED_TIMES[table])
     handling = Location(tables.spark, table_path(tables.data_dir, "request_handling"))
     if table != "scoring_requests" or not handling.exists():
         return rows.withColumn("arrived_at", recorded)
@@ -64,7 +64,7 @@ class Replay:
         tables = Tables(spark, data_dir)
         if delivery_no is None:
             timed = with_arrival_times(tables, table)
-            rows = timed.withColumn("delivery_no", delivery_by_time(tables.read(table), table)).drop("arrived_at")
+            rows = timed.withColumn("delivery_no", delivery_by_time(tables.scan(table), table)).drop("arrived_at")
         else:
             rows = tables.read(table).withColumn("delivery_no", delivery_no)
         folder = Location(spark, new_folder(spark, "replay"))

@@ -92,9 +92,9 @@ def write_tables(like_dir, folder, **replaced):
     return str(folder)
 
 
-def run_sql(data_dir, statement):
+def run_sql(data_dir, statement, tables=TABLE_NAMES):
     with duckdb.connect() as connection:
-        for name in TABLE_NAMES:
+        for name in tables:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 

@@ -78,6 +78,13 @@ def test_a_compaction_that_broke_off_in_its_commit_loses_and_repeats_nothing(spa
     assert sorted(spark.read.schema(SCHEMA).parquet(table.path).collect()) == rows and n_files(table)[:2] == [1, 1]
 
 
+@pytest.mark.parametrize("table", ["parquet"], indirect=True)
+def test_rows_without_a_sensible_day_stay_and_close_no_day(spark, table):
+    days = F.explode(F.expr("array(make_date(10000, 1, 1), make_date(0, 1, 1), null)"))
+    table.add(batch_of(spark, 2, DAYS[:1], 1).withColumn("day", days), 2)
+    assert table.compact() == DAYS[:2] and table.read().count() == 43
+
+
 def test_only_a_draft_of_this_run_can_be_discarded(spark, tmp_path):
     folder = Location(spark, str(tmp_path))
     for other in (folder, folder / "_draft", folder.draft() / ".."):
