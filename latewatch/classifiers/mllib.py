@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.classifiers.base import BrokenModelError, Classifier, Metadata
+from latewatch.classifiers.domains import drops_unforeseeably, within_domains
 from latewatch.features import FEATURE_NAMES, require_features
 from latewatch.operators.frames import computed_once
 from latewatch.sources.filesystem import Location
@@ -46,7 +47,11 @@ def _inputs(step: Params, values: Mapping[str, Column]) -> list[Column]:
 
 @dataclass(frozen=True)
 class MllibModel(Classifier):
-    """A `transformer` whose last stage gives class probabilities. `files` names its subfolder in a model folder."""
+    """A `transformer` whose last stage gives class probabilities. `files` names its subfolder in a model folder.
+
+    A row gets a null score if a stage would fail on it or skip it: for an unseen category, a number beyond the
+    buckets, or a null or NaN that an earlier stage made. The scoring jobs withhold such a prediction.
+    """
 
     kind = "mllib"
 
@@ -57,14 +62,16 @@ class MllibModel(Classifier):
     def __post_init__(self) -> None:
         if not any(_named_columns(self.transformer, "probabilityCol")[-1:]):
             raise BrokenModelError(f"{self.transformer} gives no probability")
+        if skipping := list(filter(drops_unforeseeably, _stages(self.transformer))):
+            raise BrokenModelError(f"{skipping[0]} is set to skip rows, and their requests would get no answer")
 
     def with_probability(self, rows: DataFrame, name: str, is_due: Column) -> DataFrame:
         values = {feature: F.when(is_due, F.col(feature)).otherwise(_STAND_IN) for feature in self.features}
         # Inside a struct, the caller's columns can't clash with any that the stages add.
         others = F.struct(*(F.col(f"`{other}`") for other in rows.columns if other != name)).alias("_row")
-        transformed = self.transformer.transform(
-            rows.select(others, is_due.alias("_is_due"), *_inputs(self.transformer, values))
-        )
+        transformed = rows.select(others, is_due.alias("_is_due"), *_inputs(self.transformer, values))
+        for stage in _stages(self.transformer):
+            transformed = stage.transform(within_domains(transformed, stage, "_is_due"))
         probabilities = vector_to_array(F.col(_named_columns(self.transformer, "probabilityCol")[-1]))
         scored = computed_once(transformed, "_score", F.when(F.col("_is_due"), F.get(probabilities, 1)))
         return scored.select("_row.*", F.col("_score").alias(name))

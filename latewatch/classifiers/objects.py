@@ -19,11 +19,24 @@ from latewatch.sources.filesystem import Location
 MOST_PICKLED_BYTES = 256 * 2**20
 
 
+def _probabilities(estimator: Any, asked: pd.DataFrame) -> np.ma.MaskedArray:
+    """The scores, masked for the rows that the estimator refuses. Those are found by halving what it refused."""
+    try:
+        return np.ma.masked_array(np.asarray(estimator.predict_proba(asked.reset_index(drop=True)))[:, 1])
+    except ValueError:
+        if len(asked) == 1:
+            return np.ma.masked_all(1)
+    middle = len(asked) // 2
+    return np.ma.concatenate([_probabilities(estimator, half) for half in (asked[:middle], asked[middle:])])
+
+
 @dataclass(frozen=True)
 class PythonModel(Classifier):
     """A pickled estimator, which the executors unpickle. That runs its code, so serve only files that you trust.
 
     Its `predict_proba` gets a pandas frame of doubles, and returns the probabilities of class 0 and class 1.
+    A row for which it raises `ValueError` gets a null score, which the scoring jobs withhold. Any other error
+    is the model's own fault, and fails the job.
     """
 
     kind = "python"
@@ -48,11 +61,11 @@ class PythonModel(Classifier):
         def predict_proba(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
             estimator = cloudpickle.loads(pickled)
             for due, *columns in batches:
-                is_asked, scores = due.fill_null(False).to_numpy(zero_copy_only=False), np.zeros(len(due))
+                is_asked, scores = due.fill_null(False).to_numpy(zero_copy_only=False), np.ma.masked_all(len(due))
                 if is_asked.any():
                     asked = pd.DataFrame(dict(zip(features, to_vectors([one.filter(is_asked) for one in columns]))))
-                    scores[is_asked] = np.asarray(estimator.predict_proba(asked))[:, 1]
-                yield pa.array(scores, mask=~is_asked)
+                    scores[is_asked] = _probabilities(estimator, asked)
+                yield pa.array(scores)
 
         return rows.withColumn(name, predict_proba(is_due, *features))
 
