@@ -9,6 +9,7 @@ distances to every sibling's rows. By the triangle inequality, those ranges boun
 subtree, which is skipped if the bounds miss every annulus. Leaves are scored exactly, in integers.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -76,7 +77,8 @@ class Gnat:
     """
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, leaf_rows: int = 256) -> None:
-        self.ids, self.labels, self.vectors, self.leaf_rows = ids, labels, vectors, leaf_rows
+        self.ids, self.labels, self.leaf_rows = ids, labels, leaf_rows
+        self.vectors = vectors.astype(np.min_scalar_type(-1 - np.abs(vectors).max(initial=0)))
         self.n_scored = 0
         self._lengths = squared_lengths(vectors)
         self._longest = int(self._lengths.max(initial=0))
@@ -120,12 +122,14 @@ class Gnat:
         return _Node(splits, *ranges, first_child)
 
     def search(self, queries: Queries, n_best: int, same_label: bool) -> tuple[np.ndarray, ...]:
-        """The first `n_best` rows of each window, among the other rows with, or without, the query's label.
-
-        Returns four flat arrays: the query's number, the window's number, and the row's id and score.
-        """
-        best, lengths = _Best(queries, n_best), squared_lengths(queries.vectors)
-        vectors = queries.vectors.astype(self._exact_type(int(lengths.max(initial=0))))
+        """`search_grove` in this tree alone."""
+        return search_grove([self], queries, n_best, same_label)
+
+    def improve(self, best: _Best, queries: Queries, same_label: bool) -> None:
+        """Offer `best` the rows that beat what it has. A vector that is shorter than another ends in zeros."""
+        given = queries.vectors[:, : self.vectors.shape[1]]
+        lengths, padding = squared_lengths(given), [(0, 0), (0, self.vectors.shape[1] - given.shape[1])]
+        vectors = np.pad(given, padding).astype(self._exact_type(int(lengths.max(initial=0))))
         reach = lengths + self._longest
 
         def radii(query_nos: np.ndarray, scores: np.ndarray) -> np.ndarray:
@@ -174,8 +178,18 @@ class Gnat:
             else:
                 scan(node, query_nos)
 
-        windows, ranks = unroll((best.scores > LOWEST_SCORE).sum(axis=1))
-        return *np.divmod(windows, queries.lows.shape[1]), best.ids[windows, ranks], best.scores[windows, ranks]
+
+def search_grove(trees: Iterable[Gnat], queries: Queries, n_best: int, same_label: bool) -> tuple[np.ndarray, ...]:
+    """The first `n_best` rows of each window, among the other rows with, or without, the query's label.
+
+    The trees share no id. What one has found narrows the annuli in all that follow it.
+    Returns four flat arrays: the query's number, the window's number, and the row's id and score.
+    """
+    best = _Best(queries, n_best)
+    for tree in trees:
+        tree.improve(best, queries, same_label)
+    windows, ranks = unroll((best.scores > LOWEST_SCORE).sum(axis=1))
+    return *np.divmod(windows, queries.lows.shape[1]), best.ids[windows, ranks], best.scores[windows, ranks]
 
 
 def _child_bounds(node: _Node, to_splits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

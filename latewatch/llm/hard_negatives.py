@@ -1,9 +1,10 @@
 """Mining hard negatives for contrastive training: rows of another label that score nearly as high as a positive.
 
 The rows are dealt by a hash of their id to many `Gnat` trees of bounded size, so neither a hot label nor a hot
-vector makes a large one. A task builds a tree, and the anchors stream through it in blocks. Each tree gives its
-own best rows, and Spark keeps the best of those, so the result is exact. Nothing is broadcast or collected
-but the number of rows in each of a fixed number of label buckets.
+vector makes a large one. A task builds a *grove* of several trees, and the anchors stream through it in blocks.
+So an anchor is shuffled once per grove and not once per tree. Each grove gives its own best rows, and Spark keeps
+the best of those, so the result is exact. Nothing is broadcast or collected but the number of rows in each of a
+fixed number of label buckets.
 
 Positives are sought only in the trees of the anchor's label. Negatives are sought in all trees, so that work
 grows with anchors times rows, less what the trees rule out.
@@ -23,13 +24,15 @@ from pyspark.sql import functions as F
 
 from latewatch.functions.basics import record
 from latewatch.llm.arrays import opens_run, unroll
-from latewatch.llm.gnat import HIGHEST_SCORE, LOWEST_SCORE, Gnat, Queries
+from latewatch.llm.gnat import HIGHEST_SCORE, LOWEST_SCORE, Gnat, Queries, search_grove
 from latewatch.llm.vectors import fixed_point, is_usable, to_matrix
 from latewatch.sources.scratch import working_table
 
-# A tree of this many components takes about 100 MB while it is built.
+# A tree of this many components takes about 100 MB while it is built, and 1 to 4 bytes per component afterwards.
 TREE_COMPONENTS = 2**22
+GROVE_TREES = 16
 
+_TURNS = GROVE_TREES + 1
 _LABEL_BUCKETS = 1_024
 _ANCHOR_BLOCK = 2_048
 _HITS = "anchor_id bigint, window_id bigint, window_score bigint, vec_id bigint, score bigint"
@@ -44,52 +47,64 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBat
             yield turns[start], batch[start:end]
 
 
-def _ask(tree: Gnat, labels: pa.Array, anchors: pa.RecordBatch, n_best: int, same_label: bool) -> pa.RecordBatch:
+def _ask(grove: list[Gnat], labels: pa.Array, anchors: pa.RecordBatch, n_best: int, same_label: bool) -> pa.RecordBatch:
     windows, n_windows = anchors["windows"].flatten(), anchors["windows"].value_lengths().to_numpy()
     lows, highs = (np.full((len(anchors), n_windows.max()), empty) for empty in (HIGHEST_SCORE, LOWEST_SCORE))
     places = unroll(n_windows)
     lows[places], highs[places] = windows.field("low"), windows.field("high")
-    given = to_matrix(anchors["vector"])[:, : tree.vectors.shape[1]]
-    vectors = np.pad(given, [(0, 0), (0, tree.vectors.shape[1] - given.shape[1])])
     ids, label_nos = anchors["vec_id"].to_numpy(), pc.index_in(anchors["label"], labels).fill_null(-1).to_numpy()
-    anchor_nos, window_nos, *found = tree.search(Queries(ids, label_nos, vectors, lows, highs), n_best, same_label)
+    queries = Queries(ids, label_nos, to_matrix(anchors["vector"]), lows, highs)
+    anchor_nos, window_nos, *found = search_grove(grove, queries, n_best, same_label)
     asked = windows.take((np.cumsum(n_windows) - n_windows)[anchor_nos] + window_nos)
     columns = [ids[anchor_nos], asked.field("id"), asked.field("score"), *found]
     return pa.record_batch(columns, ["anchor_id", "window_id", "window_score", "vec_id", "score"])
 
 
-def _search_trees(n_best: int, same_label: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """An even `turn` brings the rows of a tree, and the next one its anchors."""
-    built_in = None
-    for turn, run in groupby(_runs(batches), key=lambda piece: piece[0]):
-        pieces = (piece for _, piece in run)
-        if turn % 2 == 0:
-            rows = pa.Table.from_batches(pieces)
-            labels, built_in = rows["label"].unique(), turn
-            label_nos = pc.index_in(rows["label"], labels).to_numpy()
-            tree = Gnat(rows["vec_id"].to_numpy(), label_nos, to_matrix(rows["vector"]))
-        elif built_in == turn - 1:
-            for piece in pieces:
-                for start in range(0, len(piece), _ANCHOR_BLOCK):
-                    yield _ask(tree, labels, piece[start : start + _ANCHOR_BLOCK], n_best, same_label)
+def _search_groves(n_best: int, same_label: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each `turn` of a grove brings the rows of one tree, and its last brings the anchors."""
+    for _, own in groupby(_runs(batches), key=lambda piece: piece[0] // _TURNS):
+        grove, labels = [], None
+        for turn, run in groupby(own, key=lambda piece: piece[0] % _TURNS):
+            pieces = (piece for _, piece in run)
+            if turn < GROVE_TREES:
+                rows = pa.Table.from_batches(pieces)
+                # New labels are appended, so those of earlier trees keep their numbers.
+                labels = pa.chunked_array([labels, *rows["label"].chunks] if grove else rows["label"].chunks).unique()
+                label_nos = pc.index_in(rows["label"], labels).to_numpy()
+                grove.append(Gnat(rows["vec_id"].to_numpy().copy(), label_nos, to_matrix(rows["vector"])))
+            elif grove:
+                for piece in pieces:
+                    for start in range(0, len(piece), _ANCHOR_BLOCK):
+                        yield _ask(grove, labels, piece[start : start + _ANCHOR_BLOCK], n_best, same_label)
+
+
+def deal_to_groves(rows: DataFrame, anchors: DataFrame, bucket_trees: list[int]) -> DataFrame:
+    """One grove per partition, sorted by `turn`: each row in one tree, and each anchor in all groves of its label.
+
+    Each bucket of labels has so many trees. Groves are smaller than `GROVE_TREES` only to give every core one.
+    """
+    most_trees = min(max(sum(bucket_trees) // rows.sparkSession.sparkContext.defaultParallelism, 1), GROVE_TREES)
+    bucket_groves = [math.ceil(n_trees / most_trees) for n_trees in bucket_trees]
+    n_trees, n_groves, first = (
+        F.from_json(F.lit(json.dumps(list(numbers))), "array<int>")[_label_bucket(len(bucket_trees))]
+        for numbers in (bucket_trees, bucket_groves, accumulate(bucket_groves, initial=0))
+    )
+    tree = F.pmod(F.xxhash64("vec_id"), n_trees).cast("int")
+    dealt = rows.withColumns({"grove": first + tree % n_groves, "turn": F.floor(tree / n_groves)})
+    sent = anchors.withColumn("grove", F.explode(F.sequence(first, first + n_groves - 1)))
+    return (
+        dealt.unionByName(sent.withColumn("turn", F.lit(GROVE_TREES)), allowMissingColumns=True)
+        .repartitionById(sum(bucket_groves), "grove")
+        .select((_TURNS * F.col("grove") + F.col("turn")).alias("turn"), "vec_id", "label", "vector", "windows")
+        .sortWithinPartitions("turn")
+    )
 
 
 def _best_in_windows(
     rows: DataFrame, anchors: DataFrame, bucket_trees: list[int], n_best: int, same_label: bool
 ) -> DataFrame:
-    """The hits with their `rank` in each of the anchors' `windows`. Each bucket of labels has so many trees."""
-    firsts = F.from_json(F.lit(json.dumps(list(accumulate(bucket_trees, initial=0)))), "array<int>")
-    bucket = _label_bucket(len(bucket_trees))
-    first, n_own = firsts[bucket], firsts[bucket + 1] - firsts[bucket]
-    dealt = rows.withColumns({"tree": (first + F.pmod(F.xxhash64("vec_id"), n_own)).cast("int"), "asks": F.lit(0)})
-    sent = anchors.withColumn("tree", F.explode(F.sequence(first, first + n_own - 1))).withColumn("asks", F.lit(1))
-    hits = (
-        dealt.unionByName(sent, allowMissingColumns=True)
-        .repartitionById(sum(bucket_trees), "tree")
-        .select((2 * F.col("tree") + F.col("asks")).alias("turn"), "vec_id", "label", "vector", "windows")
-        .sortWithinPartitions("turn")
-        .mapInArrow(partial(_search_trees, n_best, same_label), _HITS)
-    )
+    """The hits with their `rank` in each of the anchors' `windows`."""
+    hits = deal_to_groves(rows, anchors, bucket_trees).mapInArrow(partial(_search_groves, n_best, same_label), _HITS)
     rank = F.row_number().over(Window.partitionBy("anchor_id", "window_id").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= n_best)
 

@@ -6,8 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from latewatch.llm.gnat import HIGHEST_SCORE, LOWEST_SCORE, Gnat, Queries
-from latewatch.llm.hard_negatives import mine_hard_negatives
+from latewatch.llm.gnat import HIGHEST_SCORE, LOWEST_SCORE, Gnat, Queries, search_grove
+from latewatch.llm.hard_negatives import GROVE_TREES, deal_to_groves, mine_hard_negatives
 
 EMBEDDINGS = "vec_id bigint, label string, embedding array<double>"
 
@@ -67,6 +67,34 @@ def test_distance_ranges_rule_out_subtrees_on_both_sides_of_an_annulus():
     assert share_scored(-900_000, -800_000) < 0.5
 
 
+def test_a_grove_finds_what_one_tree_would_and_its_later_trees_score_fewer_rows():
+    rng, ids = np.random.default_rng(5), np.arange(32_000)
+    vectors = rng.integers(-128, 129, (len(ids), 6))
+    parts = np.split(ids, 16)
+    vectors[parts[3], 4:] = 0
+    ends = np.ones((40, 1), np.int64)
+    queries = Queries(ids[:40], ids[:40] % 3, vectors[:40], LOWEST_SCORE * ends, HIGHEST_SCORE * ends)
+
+    def planted():
+        return [Gnat(part, part % 3, vectors[part, : 4 if i == 3 else 6], 16) for i, part in enumerate(parts)]
+
+    grove, apart = planted(), planted()
+    assert np.array_equal(search_grove(grove, queries, 3, False), Gnat(ids, ids % 3, vectors).search(queries, 3, False))
+    for tree in apart:
+        tree.search(queries, 3, False)
+    assert sum(tree.n_scored for tree in grove) < 0.8 * sum(tree.n_scored for tree in apart)
+    assert {tree.vectors.itemsize for tree in grove} == {2}
+
+
+def test_an_anchor_is_shuffled_once_per_grove_and_a_row_once(spark):
+    n_groves = spark.sparkContext.defaultParallelism + 1
+    rows = spark.range(5_000).selectExpr("id AS vec_id", "0 AS label", "array(1) AS vector")
+    anchors = rows.where("vec_id < 10").withColumn("windows", F.lit(1))
+    dealt = deal_to_groves(rows, anchors, [n_groves * GROVE_TREES])
+    counts = dealt.agg(F.count_if(F.isnull("windows")), F.count("windows"), F.count_distinct("turn")).first()
+    assert tuple(counts) == (5_000, 10 * n_groves, n_groves * (GROVE_TREES + 1))
+
+
 def test_many_trees_give_the_triples_of_all_pairs_despite_a_hot_label_and_a_hot_vector(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(1_500, 8)) * rng.uniform(0.2, 2, (1_500, 1))
@@ -76,6 +104,7 @@ def test_many_trees_give_the_triples_of_all_pairs_despite_a_hot_label_and_a_hot_
     assert len(expected) > 500
     assert mined(rows, F.col("vec_id") % 25 == 0) == expected
     assert mined(rows.repartition(3), F.col("vec_id") % 25 == 0, tree_components=2_000) == expected
+    assert mined(rows, F.col("vec_id") % 25 == 0, tree_components=600) == expected
 
 
 def test_the_window_includes_both_ends_and_ties_go_to_the_lower_id(spark):
