@@ -6,6 +6,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -130,13 +131,15 @@ def recover(spark: SparkSession, options: Namespace) -> None:
 def score_stream(spark: SparkSession, options: Namespace) -> None:
     """Score the requests in Parquet or JSON-lines files as they land in a folder."""
     model, requests = _model(spark, options), read_feed(spark, "scoring_requests", options.requests, options.format)
-    start_scoring(requests, model, options.output, options.every, _record(spark, options)).awaitTermination()
+    settings = {"record": _record(spark, options), "serial_ids": not options.random_ids}
+    start_scoring(requests, model, options.output, options.every, **settings).awaitTermination()
 
 
 def answer_stream(spark: SparkSession, options: Namespace) -> None:
     """Give each request in JSON-lines files a JSON answer, as they land in a folder."""
     model, requests = _model(spark, options), read_feed(spark, "scoring_requests", options.requests, "json")
-    start_answering(requests, model, options.output, options.every, _record(spark, options)).awaitTermination()
+    settings = {"record": _record(spark, options), "serial_ids": not options.random_ids}
+    start_answering(requests, model, options.output, options.every, **settings).awaitTermination()
 
 
 def score_orders(spark: SparkSession, options: Namespace) -> None:
@@ -204,6 +207,8 @@ def watch(spark: SparkSession, options: Namespace) -> None:
     inputs = [read_feed(spark, table, f"{options.inbox}/{table}") for table in tables]
     if start is start_risk_flip_alerts:
         inputs.append(_model(spark, options))
+    if "serial_ids" in inspect.signature(start).parameters:
+        start = partial(start, serial_ids=not options.random_ids)
     start(*inputs, folder=options.output, every=options.every).awaitTermination()
 
 
@@ -242,6 +247,7 @@ _OPTIONS = {
     "--candidate-path": {"required": True, "help": "folder of the model to try"},
     "--rows": {"type": int, "default": 5000, "help": "how many orders to invent (default: %(default)s)"},
     "--every": {"help": "time between batches, such as '1 minute' (default: work off what has landed and stop)"},
+    "--random-ids": {"action": "store_true", "help": "the rows' ids aren't serial numbers; fixed for an output folder"},
     "--handler-times": {"help": "folder in which both arms' handler times land (default: latency isn't watched)"},
     "--to": {"required": True, "help": "version or name of the model to serve"},
     "--revision": {"required": True, "help": "name of the revision to serve"},
@@ -262,8 +268,8 @@ _COMMANDS = {
     score: "--requests --format --output --model-path --registry --record",
     answer_calls: "--requests --format --calls --output --model-path --registry --record",
     recover: "--rename --drop --output --model-path --registry --record",
-    score_stream: "--requests --format --output --model-path --registry --every --record",
-    answer_stream: "--requests --output --model-path --registry --every --record",
+    score_stream: "--requests --format --output --model-path --registry --every --record --random-ids",
+    answer_stream: "--requests --output --model-path --registry --every --record --random-ids",
     score_orders: "--orders --output --model-path --registry --record",
     status: "--output --model-path --registry",
     load_requests: "--requests --output",
@@ -272,7 +278,7 @@ _COMMANDS = {
     compact: "tables --output",
     find_events: "--request-id --day --output",
     roll_out: "--requests --format --handler-times --output --model-path --candidate-path --every",
-    watch: "subject --inbox --output --every --model-path --registry",
+    watch: "subject --inbox --output --every --model-path --registry --random-ids",
     run: "--data-dir --sort-by --save-to",
 }
 

@@ -16,7 +16,8 @@ from latewatch.sources.outputs import FIELD_ERRORS, PREDICTION_COLUMNS, ScoringO
 from latewatch.sources.sinks import OutputTable, side_by_side
 from latewatch.sources.tables import Tables, table_path
 from latewatch.streaming.replay import replay
-from latewatch.streaming.runtime import compacting, first_deliveries, on_cached, start_job
+from latewatch.streaming.runtime import compacting, on_cached, start_job
+from latewatch.streaming.serial_ids import without_copies
 
 SERVED, REJECTED, FAILED = 200, 422, 500
 
@@ -43,7 +44,12 @@ def _as_answers(answered: DataFrame) -> DataFrame:
 
 
 def start_answering(
-    requests: DataFrame, model: Classifier, folder: str, every: str | None = None, record: Record = ORDER_RECORD
+    requests: DataFrame,
+    model: Classifier,
+    folder: str,
+    every: str | None = None,
+    record: Record = ORDER_RECORD,
+    serial_ids: bool = True,
 ) -> StreamingQuery:
     """Answer each request once into `answer_table`, and add an audit line for each prediction that is served."""
     spark = requests.sparkSession
@@ -56,7 +62,7 @@ def start_answering(
             partial(outputs.write_audit_log, answered, batch_id),
         )
 
-    answered = first_deliveries(answer_requests(requests, [model], record=record), "intake_id")
+    answered = without_copies(answer_requests(requests, [model], record=record), "intake_id", serial_ids)
     compact = partial(side_by_side, spark, answers.compact, outputs.audit_log.compact)
     return start_job(answered, compacting(on_cached(write_batch), compact), folder, every)
 

@@ -11,14 +11,16 @@ from latewatch.functions.basics import translate
 from latewatch.operators.log_lines import parse_log_lines
 from latewatch.sources.outputs import AuditStore
 from latewatch.streaming.replay import N_DELIVERIES, replay
-from latewatch.streaming.runtime import COMPACT_EVERY, compacting, first_deliveries, on_cached, start_job
-from latewatch.streaming.serial_ids import first_serial_deliveries
+from latewatch.streaming.runtime import COMPACT_EVERY, compacting, on_cached, start_job
+from latewatch.streaming.serial_ids import without_copies
 
 
-def start_audit_ingest(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_audit_ingest(
+    lines: DataFrame, folder: str, every: str | None = None, serial_ids: bool = True
+) -> StreamingQuery:
     """Put each log line once into the `AuditStore` in `folder`."""
     store = AuditStore(lines.sparkSession, folder)
-    parsed = parse_log_lines(first_deliveries(lines, "event_id"))
+    parsed = parse_log_lines(without_copies(lines, "event_id", serial_ids))
     return start_job(parsed, compacting(on_cached(store.add_lines), store.compact), folder, every)
 
 
@@ -31,7 +33,11 @@ def audit_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_audit_append(
-    events: DataFrame, folder: str, every: str | None = None, compact_every: int = COMPACT_EVERY
+    events: DataFrame,
+    folder: str,
+    every: str | None = None,
+    compact_every: int = COMPACT_EVERY,
+    serial_ids: bool = True,
 ) -> StreamingQuery:
     """Put each audit event once into the `AuditStore` in `folder`, and compact it every so many batches."""
     store = AuditStore(events.sparkSession, folder)
@@ -39,7 +45,7 @@ def start_audit_append(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         store.add_events(batch, batch_id=batch_id)
 
-    new_events = first_serial_deliveries(events, "event_id")
+    new_events = without_copies(events, "event_id", serial_ids)
     return start_job(new_events, compacting(on_cached(write_batch), store.compact, compact_every), folder, every)
 
 

@@ -10,7 +10,8 @@ from latewatch.operators.audit import PREDICT_ENDPOINT, is_error, is_prediction_
 from latewatch.operators.requests import rejection_counts, validate_requests
 from latewatch.sources.keyed_table import KeyedTable
 from latewatch.streaming.replay import replay
-from latewatch.streaming.runtime import first_deliveries, start_job
+from latewatch.streaming.runtime import start_job
+from latewatch.streaming.serial_ids import without_copies
 
 _QUANTILE_ACCURACY = 1_000
 
@@ -48,13 +49,15 @@ def service_level_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/service_levels", schema, ["hour_start", "revision"])
 
 
-def start_service_level_monitor(calls: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_service_level_monitor(
+    calls: DataFrame, folder: str, every: str | None = None, serial_ids: bool = True
+) -> StreamingQuery:
     """Keep each revision's hourly calls, errors and estimated latency percentiles in `service_level_table`."""
     scoring_calls = calls.where(F.col("endpoint") == PREDICT_ENDPOINT).select(
         "call_id", "started_at", "revision", is_error().alias("is_error"), usable_duration("total_ms").alias("ms")
     )
     levels = (
-        first_deliveries(scoring_calls, "call_id")
+        without_copies(scoring_calls, "call_id", serial_ids)
         .groupBy(F.window("started_at", "1 hour"), "revision")
         .agg(
             F.count("*").alias("n_calls"),
@@ -86,11 +89,13 @@ def rejection_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/rejections", schema, ["window_start", "source_system"])
 
 
-def start_rejection_monitor(requests: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_rejection_monitor(
+    requests: DataFrame, folder: str, every: str | None = None, serial_ids: bool = True
+) -> StreamingQuery:
     """Keep the sliding hours in which an integration had requests rejected in `rejection_table`."""
     verdicts = validate_requests(requests).select("intake_id", "received_at", "source_system", "is_valid")
     rates = (
-        first_deliveries(verdicts, "intake_id")
+        without_copies(verdicts, "intake_id", serial_ids)
         .groupBy(F.window("received_at", "1 hour", "15 minutes"), "source_system")
         .agg(*rejection_counts(), F.min(F.when(~F.col("is_valid"), F.col("intake_id"))).alias("example_intake_id"))
         .where(F.col("n_rejected") > 0)

@@ -15,8 +15,8 @@ from latewatch.sources.outputs import ScoringOutputs
 from latewatch.sources.scratch import new_folder
 from latewatch.sources.tables import Tables
 from latewatch.streaming.replay import Replay, replay
-from latewatch.streaming.runtime import COMPACT_EVERY, compacting, first_deliveries, on_cached, start_job
-from latewatch.streaming.serial_ids import first_serial_deliveries
+from latewatch.streaming.runtime import COMPACT_EVERY, compacting, on_cached, start_job
+from latewatch.streaming.serial_ids import without_copies
 
 
 def start_scoring(
@@ -34,9 +34,8 @@ def start_scoring(
     as bitmaps; for intake ids that are random numbers, turn `serial_ids` off before the first start.
     """
     outputs = ScoringOutputs(requests.sparkSession, folder)
-    drop_copies = first_serial_deliveries if serial_ids else first_deliveries
     # Requests are answered before their copies are dropped, so the payloads of valid ones are never shuffled.
-    answered = drop_copies(answer_requests(requests, [model], record=record), "intake_id")
+    answered = without_copies(answer_requests(requests, [model], record=record), "intake_id", serial_ids)
     return start_job(answered, compacting(on_cached(outputs.write_all), outputs.compact, compact_every), folder, every)
 
 

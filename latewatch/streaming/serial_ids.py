@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from latewatch.streaming.runtime import first_deliveries
+
 BLOCK_IDS = 2**13
 
 _NULL_BLOCK = 2**62
@@ -64,3 +66,11 @@ def first_serial_deliveries(rows: DataFrame, key: str) -> DataFrame:
         _remember, "rows binary, is_new binary", "bitmap binary", "append", GroupStateTimeout.NoTimeout
     )
     return marked.mapInArrow(_unwrap, rows.schema)
+
+
+def without_copies(rows: DataFrame, key: str, serial_ids: bool) -> DataFrame:
+    """The first row of a stream with each `key`. Ids are kept as bitmaps if they are serial, else one by one.
+
+    Either way is exact for any ids, but a checkpoint can only be resumed in the way that it was started.
+    """
+    return first_serial_deliveries(rows, key) if serial_ids else first_deliveries(rows, key)
