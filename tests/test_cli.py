@@ -10,6 +10,7 @@ from latewatch.sources.model_store import load_model, save_model
 from latewatch.sources.outputs import AuditStore, ScoringOutputs
 from latewatch.sources.request_files import write_request_files
 from latewatch.sources.tables import table_path
+from latewatch.streaming.monitors import rejection_table
 from latewatch.streaming.risk_flips import read_alerts
 from tests.examples import DAY, call, event
 from tests.support import CALM_ORDER, RISKY_ORDER, request, stump, table_of, write_tables
@@ -88,6 +89,15 @@ def test_the_stream_commands_work_off_their_inbox(spark, latewatch, models, tmp_
     assert "too few requests" in capsys.readouterr().out
 
 
+def test_random_ids_are_remembered_one_by_one(spark, latewatch, tmp_path):
+    ids = [-(2**62), 7, 2**61]
+    table_of(spark, "scoring_requests", [request(i, {}) for i in ids * 2]).write.parquet(f"{tmp_path}/scoring_requests")
+    assert latewatch("watch", "rejections", "--inbox", tmp_path, "--output", tmp_path / "out", "--random-ids") == 0
+    assert {row.n_rejected for row in rejection_table(spark, f"{tmp_path}/out").read().collect()} == {3}
+    operators = spark.read.format("state-metadata").load(f"{tmp_path}/out/checkpoint").collect()
+    assert "dedupe" in {row.operatorName for row in operators}
+
+
 def test_a_declared_record_is_onboarded_and_its_quarantine_recovered(spark, latewatch, tmp_path, capsys):
     (tmp_path / "record.json").write_text(json.dumps([{"name": "km", "type": "double", "minimum": 0}]))
     orders = spark.range(200).selectExpr("id AS order_id", "id AS vendor_id", "id AS km")
