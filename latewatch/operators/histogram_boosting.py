@@ -4,6 +4,9 @@ Each feature is cut at its quantiles once, and the orders are kept as blocks of
 grows one level of one tree: every task adds up its orders' residuals by open node, feature and bin, and the tasks'
 sums are merged in a tree. The work per order is linear in the number of features, and what is collected has
 the same size for any number of orders. Splits and leaves are those of the textbook algorithm on all orders.
+
+Every few trees, the orders' margins are stored beside their blocks. A pass then walks only the trees grown since,
+so the last tree costs as much as the first.
 """
 
 import math
@@ -27,6 +30,8 @@ N_BINS = 64
 _QUANTILE_ACCURACY = 2_000
 _VALUES_PER_TASK = 300_000
 _FAN_IN = 32
+_TREES_PER_STRETCH = 10
+_BLOCKS = "block binary, margins binary"
 
 
 def quantile_thresholds(orders: DataFrame, features: Sequence[str], n_bins: int = N_BINS) -> list[np.ndarray]:
@@ -43,7 +48,20 @@ def _pack(thresholds: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]) -
     for batch in batches:
         labels, *vectors = to_vectors(batch.columns)
         block = np.array([labels, *map(np.searchsorted, thresholds, vectors)], np.uint8)
-        yield pa.record_batch({"block": [block.tobytes()]})
+        yield pa.record_batch({"block": [block.tobytes()], "margins": [np.zeros(1).tobytes()]})
+
+
+def _unpack(forest: Forest, n_features: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each block, and its stored margins plus those of `forest`. A single stored margin stands for all."""
+    for batch in batches:
+        for packed, margins in zip(*batch.columns):
+            block = np.frombuffer(packed.as_buffer(), np.uint8).reshape(n_features + 1, -1)
+            yield block, np.frombuffer(margins.as_buffer()) + forest.margins(block[1:])
+
+
+def _add_margins(forest: Forest, n_features: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, margins in _unpack(forest, n_features, batches):
+        yield pa.record_batch({"block": [block.tobytes()], "margins": [margins.tobytes()]})
 
 
 def _sum_blocks(
@@ -51,15 +69,14 @@ def _sum_blocks(
 ) -> Iterator[pa.RecordBatch]:
     _, n_features, n_open, n_bins = shape
     totals = np.zeros((3, n_features, n_open * n_bins))
-    for block in (block for batch in batches for block in batch.column(0)):
-        labels, *bins = np.frombuffer(block.as_buffer(), np.uint8).reshape(n_features + 1, -1)
+    for (labels, *bins), margins in _unpack(forest, n_features, batches):
         node_nos = np.zeros(len(labels), np.intp)
         for node_no, feature_no, last_left, left_no in splits:
             node_nos = np.where(node_nos == node_no, left_no + (bins[feature_no] > last_left), node_nos)
         # The open nodes are the last ones of the tree.
         slots = node_nos - (2 * len(splits) + 1 - n_open)
         own, signs = np.flatnonzero(slots >= 0), 2.0 * labels - 1
-        errors = 1 / (1 + np.exp(np.minimum(signs * forest.margins(bins), 700)))[own]
+        errors = 1 / (1 + np.exp(np.minimum(signs * margins, 700)))[own]
         weights, offsets = (None, signs[own] * errors, errors * (1 - errors)), slots[own] * n_bins
         for feature_no, feature_bins in enumerate(bins):
             places = offsets + feature_bins[own]
@@ -119,13 +136,17 @@ def fit_by_histograms(
     n_orders, n_late = orders.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     model = Model(prior_margin(n_orders, n_late), settings.learning_rate).with_metadata(features=list(features))
     thresholds = quantile_thresholds(orders, features) if thresholds is None else thresholds
-    blocks = materialize(orders.select("label", *features).mapInArrow(partial(_pack, thresholds), "block binary"))
+    blocks = materialize(orders.select("label", *features).mapInArrow(partial(_pack, thresholds), _BLOCKS))
     # Hundreds of passes follow, so each gets one wave of tasks, and no task that is mostly overhead.
     n_cores = orders.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(math.ceil(n_orders * len(features) / _VALUES_PER_TASK), n_cores)
-    blocks, n_bins = blocks.coalesce(n_tasks), max(map(len, thresholds)) + 1
+    recent, n_bins = model, max(map(len, thresholds)) + 1
     for _ in range(settings.n_trees):
-        model = model.with_tree(_grow_tree(blocks, n_tasks, model, n_bins, settings.max_depth))
+        if len(recent.trees) == _TREES_PER_STRETCH:
+            blocks = materialize(blocks.mapInArrow(partial(_add_margins, Forest(recent), len(features)), _BLOCKS))
+            recent = replace(recent, base_margin=0.0, trees=())
+        tree = _grow_tree(blocks.coalesce(n_tasks), n_tasks, recent, n_bins, settings.max_depth)
+        model, recent = model.with_tree(tree), recent.with_tree(tree)
 
     def in_own_units(node: Node) -> Node:
         return node if node.is_leaf else node._replace(threshold=float(thresholds[node.feature_no][node.threshold]))

@@ -149,6 +149,22 @@ def test_boosting_on_twenty_features_is_the_textbook_fit_with_a_bounded_collect(
     assert max(sum(len(row.sums) for row in parts) for parts in collected[1:]) <= 2 * (3 * 20 * 4 * 16) * 8
 
 
+def test_stored_margins_spare_the_earlier_trees_and_leave_the_fit_as_it_is(spark, monkeypatch):
+    rng, names, settings = np.random.default_rng(1), ["a", "b", "c"], Settings(n_trees=5, max_depth=1)
+    values = rng.normal(size=(500, 3))
+    labels = (rng.random(500) < sigmoid(1 + values[:, 0] - values[:, 2])).astype(int)
+    orders, thresholds = pd.DataFrame(values, columns=names).assign(label=labels), [np.linspace(-1, 1, 7)] * 3
+
+    n_walked, forest = [], histogram_boosting.Forest
+    monkeypatch.setattr(histogram_boosting, "_TREES_PER_STRETCH", 2)
+    monkeypatch.setattr(histogram_boosting, "Forest", lambda model: n_walked.append(len(model.trees)) or forest(model))
+    model = fit_by_histograms(spark.createDataFrame(orders).coalesce(2), names, settings, thresholds)
+
+    margins = assert_leaves_are_newton_steps(model, orders)
+    np.testing.assert_allclose(margins, textbook_margins(values, labels, thresholds, settings), atol=1e-9)
+    assert (len(model.trees), max(n_walked)) == (5, 2)
+
+
 def test_nodes_that_cannot_be_split_end_early_and_one_label_is_refused(spark):
     orders = pd.DataFrame({"rare": [0] * 2 + [5] * 398, "other": [1, 1] + [0, 1] * 199, "label": [1, 1, 0, 0] * 100})
     orders.loc[4::4, "label"] = 0
