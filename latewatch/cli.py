@@ -40,6 +40,7 @@ from latewatch.sources.request_files import read_request_files
 from latewatch.sources.tables import Tables, read_as
 from latewatch.streaming.answers import start_answering
 from latewatch.streaming.audit_ingest import start_audit_append, start_audit_ingest
+from latewatch.streaming.daily_rollout import DailyRollout
 from latewatch.streaming.monitors import start_rejection_monitor, start_service_level_monitor, start_status_monitor
 from latewatch.streaming.risk_flips import start_risk_flip_alerts
 from latewatch.streaming.rollout import decision_table, start_rollout
@@ -190,6 +191,19 @@ def roll_out(spark: SparkSession, options: Namespace) -> DataFrame:
     return decision_table(spark, options.output).read().drop("counts").orderBy("batch_no", ascending=False).limit(1)
 
 
+def roll_out_daily(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Try a candidate model on a tenth of the request stream, and judge it after each day on exact measures."""
+    serving_path = resolve_model_path(options.model_path)
+    models = load_model(spark, serving_path), load_model(spark, options.candidate_path)
+    paths = serving_path, options.handler_times
+    rollout = DailyRollout(spark, options.output, *models, *paths, record=_record(spark, options))
+    requests = read_feed(spark, "scoring_requests", options.requests, options.format)
+    rollout.start(requests, options.every, serial_ids=not options.random_ids).awaitTermination()
+    if options.close_day:
+        rollout.close_day()
+    return rollout.decisions().orderBy("day")
+
+
 _WATCHES = {
     "audit-ingest": (start_audit_ingest, ["log_lines"]),
     "audit-events": (start_audit_append, ["audit_events"]),
@@ -249,6 +263,7 @@ _OPTIONS = {
     "--every": {"help": "time between batches, such as '1 minute' (default: work off what has landed and stop)"},
     "--random-ids": {"action": "store_true", "help": "the rows' ids aren't serial numbers; fixed for an output folder"},
     "--handler-times": {"help": "folder in which both arms' handler times land (default: latency isn't watched)"},
+    "--close-day": {"action": "store_true", "help": "the last day's requests are all there, so judge it too"},
     "--to": {"required": True, "help": "version or name of the model to serve"},
     "--revision": {"required": True, "help": "name of the revision to serve"},
     "--days": {"type": int, "default": RETENTION_DAYS, "help": "how many days stay whole (default: %(default)s)"},
@@ -278,6 +293,8 @@ _COMMANDS = {
     compact: "tables --output",
     find_events: "--request-id --day --output",
     roll_out: "--requests --format --handler-times --output --model-path --candidate-path --every",
+    roll_out_daily: """--requests --format --handler-times --output --model-path --candidate-path --every
+        --record --random-ids --close-day""",
     watch: "subject --inbox --output --every --model-path --registry --random-ids",
     run: "--data-dir --sort-by --save-to",
 }

@@ -25,9 +25,9 @@ def ranked_values(
     return running(levels, keys, ["value"], sums={"values": F.when(F.col("value").isNotNull(), F.col("n_rows"))})
 
 
-def _value_at(index: Column) -> Column:
+def _value_at(index: Column, counted: str = "values") -> Column:
     """The value at a place in ascending order, counted from 0."""
-    return F.max(F.when(F.col("values_before") <= index, F.col("value")))
+    return F.max(F.when(F.col(f"{counted}_before") <= index, F.col("value")))
 
 
 def nearest_rank(percent: int) -> Column:
@@ -35,8 +35,11 @@ def nearest_rank(percent: int) -> Column:
     return _value_at(F.expr(f"(values_total * {percent:d} + 99) div 100 - 1"))
 
 
-def interpolated(quantile: float) -> Column:
-    """Aggregate: of n values, the one at place quantile * (n - 1), interpolated linearly."""
-    place = quantile * (F.col("values_total") - 1)
-    lower, upper = _value_at(F.floor(place)), _value_at(F.ceil(place))
+def interpolated(quantile: float, counted: str = "values") -> Column:
+    """Aggregate: of n values, the one at place quantile * (n - 1), interpolated linearly.
+
+    Where one scan ranks several samples together, `counted` names the running sum of the one that is meant.
+    """
+    place = quantile * (F.col(f"{counted}_total") - 1)
+    lower, upper = _value_at(F.floor(place), counted), _value_at(F.ceil(place), counted)
     return lower + F.max(place - F.floor(place)) * (upper - lower)

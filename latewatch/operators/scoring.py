@@ -113,14 +113,13 @@ def answer_requests(
     return answer_admitted(admit_requests(requests, record), models, model_no).drop(*record.names)
 
 
-def answer_with_canary(
-    admitted: DataFrame, stable: Classifier, canary: Classifier, share: float, record: Record = ORDER_RECORD
+def answer_by_arm(
+    admitted: DataFrame, stable: Classifier, canary: Classifier, arm_no: Column, record: Record = ORDER_RECORD
 ) -> DataFrame:
-    """`answer_admitted` with `share` of the requests given to `canary`, as their `arm` records.
+    """`answer_admitted` with each request given to the model at `arm_no` of `ARMS`, as its `arm` records.
 
-    Where its prediction is unsound, the request keeps the `broken_rules` and is answered by `stable` instead.
+    Where the canary's prediction is unsound, the request keeps the `broken_rules` and is answered by `stable` instead.
     """
-    arm_no = canary_arm_no("intake_id", share)
 
     def with_fallback(rows: DataFrame) -> DataFrame:
         tried = _answer(rows, [stable, canary], arm_no)
@@ -133,6 +132,13 @@ def answer_with_canary(
     return _timed(admitted, with_fallback)
 
 
+def answer_with_canary(
+    admitted: DataFrame, stable: Classifier, canary: Classifier, share: float, record: Record = ORDER_RECORD
+) -> DataFrame:
+    """`answer_by_arm` with a random `share` of the requests given to `canary`."""
+    return answer_by_arm(admitted, stable, canary, canary_arm_no("intake_id", share), record)
+
+
 def risk_summary() -> list[Column]:
     """Aggregates over predictions: `n_high_risk` and `mean_score`."""
     return [F.sum("delay_risk").alias("n_high_risk"), F.avg("risk_score").alias("mean_score")]

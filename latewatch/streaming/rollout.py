@@ -3,6 +3,9 @@
 The candidate answers a small share of the requests while the job watches both arms' unsound
 predictions, handler times and score distributions. It then either gets all traffic and is published,
 or gets none. A request that the canary fails on is answered by the stable model instead.
+
+This job decides after every batch, so it withdraws a bad model within minutes. `daily_rollout` is slower
+to decide, but its decisions don't depend on where batches end.
 """
 
 from functools import partial
@@ -102,7 +105,7 @@ def start_rollout(
 
 
 @job
-def canary_rollout_control(spark: SparkSession, data_dir: str) -> DataFrame:
+def canary_batch_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decisions, batch by batch and with their evidence, of a release of the candidate model on all requests."""
     current, candidate = Tables(spark, data_dir).current_and_candidate().values()
     serving_path = new_folder(spark, "model")

@@ -9,7 +9,7 @@ from latewatch.operators.canary import PROMOTED, ROLLED_BACK, WATCHING, Evidence
 from latewatch.plans.release.trials import try_releases
 from latewatch.sources.model_store import load_model, save_model
 from latewatch.sources.outputs import ScoringOutputs
-from latewatch.streaming.rollout import canary_rollout_control, decision_table, start_rollout
+from latewatch.streaming.rollout import canary_batch_decisions, decision_table, start_rollout
 from tests.support import CALM_ORDER, FAULTY_MODEL, NOON, RISKY_ORDER, Feed, request, stump, table_of
 
 STABLE, TWIN = stump(-2.0, 2.0, "stable"), stump(-2.0, 2.0, "twin")
@@ -54,7 +54,7 @@ def test_counts_and_decisions_do_not_depend_on_partitioning(spark, medium_dir):
         session = spark.newSession()
         session.conf.set("spark.sql.shuffle.partitions", n_partitions)
         session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
-        return sorted(canary_rollout_control(session, medium_dir).collect())
+        return sorted(canary_batch_decisions(session, medium_dir).collect())
 
     assert decisions(2, "128m") == decisions(5, "32k") != []
 
