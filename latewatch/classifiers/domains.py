@@ -6,12 +6,22 @@ from operator import and_
 from typing import NamedTuple
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import Bucketizer, OneHotEncoderModel, StringIndexerModel, VectorAssembler, VectorIndexerModel
+from pyspark.ml.feature import (
+    Bucketizer,
+    OneHotEncoderModel,
+    SQLTransformer,
+    StringIndexerModel,
+    VectorAssembler,
+    VectorIndexerModel,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructType
 
+# The steps of a query plan that make one row of each row.
+_ROW_BY_ROW = {"Project", "SubqueryAlias", "View"}
+
 
 class Domain(NamedTuple):
     """Whether the input `column` `holds` a value that a stage takes, and a `stand_in` that it is sure to take."""
@@ -75,6 +85,19 @@ def drops_unforeseeably(stage: Transformer) -> bool:
     return _on_invalid(stage) == "skip" and type(stage) not in _DOMAINS
 
 
+def works_row_by_row(stage: Transformer, like: DataFrame) -> bool:
+    """Whether SQL or a stage of the user's own only computes columns, going by its plan for rows `like` these.
+
+    One that filters, explodes, joins or aggregates would lose requests, repeat them or let one sway another's score.
+    """
+    if type(stage).__module__.startswith("pyspark.ml.") and not isinstance(stage, SQLTransformer):
+        return True
+    plan = stage.transform(like.sparkSession.createDataFrame([], like.schema))._jdf.queryExecution().analyzed()
+    while plan.nodeName() in _ROW_BY_ROW:
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
 def within_domains(rows: DataFrame, stage: Transformer, flag: str) -> DataFrame:
     """`rows` with a stand-in for each value that `stage` can't take. Where there is one, `flag` turns false."""
     # Whatever its setting, a bucketizer fails on a number beyond its splits.

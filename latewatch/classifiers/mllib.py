@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.classifiers.base import BrokenModelError, Classifier, Metadata
-from latewatch.classifiers.domains import drops_unforeseeably, within_domains
+from latewatch.classifiers.domains import drops_unforeseeably, within_domains, works_row_by_row
 from latewatch.features import FEATURE_NAMES, require_features
 from latewatch.operators.frames import computed_once
 from latewatch.sources.filesystem import Location
@@ -71,6 +71,8 @@ class MllibModel(Classifier):
         others = F.struct(*(F.col(f"`{other}`") for other in rows.columns if other != name)).alias("_row")
         transformed = rows.select(others, is_due.alias("_is_due"), *_inputs(self.transformer, values))
         for stage in _stages(self.transformer):
+            if not works_row_by_row(stage, transformed):
+                raise BrokenModelError(f"{stage} doesn't work row by row, so a request might not get its one answer")
             transformed = stage.transform(within_domains(transformed, stage, "_is_due"))
         probabilities = vector_to_array(F.col(_named_columns(self.transformer, "probabilityCol")[-1]))
         scored = computed_once(transformed, "_score", F.when(F.col("_is_due"), F.get(probabilities, 1)))

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import (
     Bucketizer,
@@ -15,7 +15,7 @@ from pyspark.ml.feature import (
 )
 
 from latewatch.classifiers.base import BrokenModelError
-from latewatch.classifiers.mllib import fit_mllib
+from latewatch.classifiers.mllib import MllibModel, fit_mllib
 from latewatch.classifiers.objects import PythonModel
 from latewatch.operators.scoring import answer_requests
 from latewatch.sources.model_store import load_model, save_model
@@ -100,6 +100,21 @@ def test_a_stage_that_would_drop_rows_unforeseeably_is_refused(orders):
         fit_mllib(orders, Pipeline(stages=stages), FEATURES)
 
 
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT * FROM (SELECT * FROM __THIS__ WHERE order_qty < 99)",
+        "SELECT *, explode(array(1, 2)) FROM __THIS__",
+        "SELECT order_qty - avg(order_qty) OVER () AS order_qty, lead_time_days FROM __THIS__",
+    ],
+)
+def test_a_stage_that_would_lose_repeat_or_mix_requests_stops_the_job_before_it_starts(spark, orders, statement):
+    sound = fitted(orders, "null", "error")
+    stages = [SQLTransformer(statement=statement), *sound.transformer.stages]
+    with pytest.raises(BrokenModelError, match="row by row"):
+        answer_requests(table_of(spark, "scoring_requests", []), [MllibModel(PipelineModel(stages), sound.metadata)])
+
+
 def single_precision_model(error_type):
     class SinglePrecision:
         def predict_proba(self, frame):
