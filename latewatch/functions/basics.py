@@ -58,6 +58,18 @@ def is_one_of_few(name: str, values: Sequence[int | str | bytes]) -> Column:
     return F.expr(any_of([f"{one:d}L" if isinstance(one, int) else f"string(x'{one.hex()}')" for one in encoded]))
 
 
+def is_in_ranges(name: str, ranges: Sequence[tuple[int, int]]) -> Column:
+    """Whether a bigint lies in any of one or more inclusive ranges. Parquet holds each against its page indexes."""
+
+    def any_of(some: Sequence[tuple[int, int]]) -> str:
+        half, (start, end) = len(some) // 2, some[0]
+        if half:
+            return f"({any_of(some[:half])} or {any_of(some[half:])})"
+        return f"({name} >= {start:d}L and {name} <= {end:d}L)"
+
+    return F.expr(any_of(ranges))
+
+
 def record(fields: Mapping[str, Any]) -> Column:
     """A struct of columns or constants."""
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))

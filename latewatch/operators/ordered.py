@@ -88,6 +88,18 @@ def running(
     return joined.select(*rows.columns, *(value.alias(name) for name, value in results.items()))
 
 
+def covering_ranges(rows: DataFrame, key: str, n_ranges: int) -> list[tuple[int, int]]:
+    """At most `n_ranges` inclusive ranges that hold every distinct integer `key`, and the fewest other numbers.
+
+    They are what remains between the widest gaps.
+    """
+    stepped = running(rows.select(key).dropna(), [], [key], latest={"previous": F.col(key)})
+    gap = F.col(key).cast("decimal(20, 0)") - F.col("previous")
+    openings = sorted(stepped.orderBy(gap.desc_nulls_first(), key).take(n_ranges))
+    ends = [*(previous for _, previous in openings[1:]), *stepped.agg(F.max(key)).first()]
+    return [(start, end) for (start, _), end in zip(openings, ends)]
+
+
 def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: Sequence[str]) -> DataFrame:
     """One row per longest run of a group's consecutive rows that agree in the `state` columns.
 

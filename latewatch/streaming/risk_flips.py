@@ -17,11 +17,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from latewatch.catalog import job
 from latewatch.classifiers.base import Classifier
-from latewatch.functions.basics import MOST_PUSHED_VALUES, is_one_of_few
+from latewatch.functions.basics import MOST_PUSHED_VALUES, is_in_ranges, is_one_of_few
 from latewatch.functions.risk import risk_class
 from latewatch.operators.frames import latest_per_key
 from latewatch.operators.joins import look_up
-from latewatch.operators.ordered import running
+from latewatch.operators.ordered import covering_ranges, running
 from latewatch.operators.requests import validate_requests
 from latewatch.operators.scoring import is_delivered, predict, withhold_unsound
 from latewatch.session import shuffle_width
@@ -105,11 +105,14 @@ def _with_latest_known(scores: DataFrame) -> DataFrame:
 def history_of(history: KeyedTable, orders: DataFrame, bucket: Column, before: int | None = None) -> DataFrame | None:
     """The part of the history that holds the distinct `orders`, or None if there are none.
 
-    A few ids are pushed into the scan. More of them would touch most pages, so their buckets are read whole.
+    A few ids are pushed into the scan one by one. Of more, the tightest ranges around them are. Late requests are
+    mostly for recent orders, so either way the pages of all others are skipped.
     """
     few = orders.select("order_id", bucket).take(MOST_PUSHED_VALUES + 1)
     if len(few) > MOST_PUSHED_VALUES:
-        return history.read([number for (number,) in orders.select(bucket).distinct().collect()], before)
+        ranges = covering_ranges(orders, "order_id", MOST_PUSHED_VALUES // 2)
+        buckets = [number for (number,) in orders.select(bucket).distinct().collect()]
+        return history.read(buckets, before).where(is_in_ranges("order_id", ranges))
     ids, buckets = [order_id for order_id, _ in few], {number for _, number in few}
     return history.read(buckets, before).where(is_one_of_few("order_id", ids)) if few else None
 
