@@ -13,7 +13,8 @@ from typing import Any, NamedTuple, Self
 _RESERVED_NAMES = frozenset(
     """intake_id request_id id_generated received_at received_date source_system payload errors is_valid
     order_id vendor_id label is_test label_test_size delay_risk risk_score confidence model_version
-    broken_rules latency_ms arm tried group_no""".split()
+    broken_rules latency_ms arm tried group_no fold_no donor
+    landed_at landing_day stable_ms canary_ms rollout_state""".split()
 )
 _FIELD_TYPES = {"bigint": True, "double": False}
 

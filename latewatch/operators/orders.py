@@ -5,7 +5,7 @@ import sys
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.features import FEATURE_NAMES, ORDER_RECORD, Feature, Record, require_features
+from latewatch.features import ORDER_RECORD, Feature, Record, require_features
 from latewatch.functions.basics import all_of, is_finite
 
 
@@ -43,9 +43,9 @@ def distinct_orders(orders: DataFrame) -> DataFrame:
     return orders.dropDuplicates(["order_id"])
 
 
-def valid_orders(orders: DataFrame) -> DataFrame:
+def valid_orders(orders: DataFrame, record: Record = ORDER_RECORD) -> DataFrame:
     """Each order that a model may score, once."""
-    return distinct_orders(orders.where(is_valid_order()))
+    return distinct_orders(orders.where(is_valid_order(record=record)))
 
 
 def labelled_orders(orders: DataFrame, record: Record = ORDER_RECORD) -> DataFrame:
@@ -81,6 +81,6 @@ def invalid_orders(orders: DataFrame, record: Record = ORDER_RECORD) -> DataFram
     return invalid.withColumn("errors", F.array_compact(F.array(*map(_violation, record.fields))))
 
 
-def feature_values(rows: DataFrame, *keep: str) -> DataFrame:
+def feature_values(rows: DataFrame, *keep: str, record: Record = ORDER_RECORD) -> DataFrame:
     """One row per input row and feature: its `field_name`, and its `value` as a double."""
-    return rows.unpivot(list(keep), list(FEATURE_NAMES), "field_name", "value")
+    return rows.unpivot(list(keep), list(record.names), "field_name", "value")

@@ -1,10 +1,13 @@
-"""What each feature does to a model's scores over the whole order book."""
+"""What each feature does to any classifier's scores over the whole order book."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.catalog import job
-from latewatch.features import FEATURE_NAMES
+from latewatch.classifiers.base import Classifier
+from latewatch.features import ORDER_RECORD, Record, require_features
 from latewatch.functions import trees
 from latewatch.functions.basics import pick
 from latewatch.functions.risk import sigmoid
@@ -14,7 +17,7 @@ from latewatch.operators.metrics import classification_metrics
 from latewatch.operators.orders import feature_values, training_rows, valid_orders
 from latewatch.operators.quantiles import nearest_rank, ranked_values
 from latewatch.operators.sampling import with_random_donor
-from latewatch.operators.scoring import with_decision
+from latewatch.operators.scoring import with_decision, with_score
 from latewatch.sources.scratch import materialize
 from latewatch.sources.tables import Tables
 
@@ -24,17 +27,27 @@ _DEPENDENCE_COLUMNS = "feature_name string, grid_pct int, grid_value double, mea
 _IMPORTANCE_COLUMNS = "feature_name string, n_orders bigint, base_auc double, shuffled_auc double"
 
 
-def _variants(orders: DataFrame, margins: Column) -> DataFrame:
-    """One row per order and entry of an array of margins, with its `variant_no` and its decision."""
-    variants = orders.select("*", F.posexplode(margins).alias("variant_no", "margin"))
-    return with_decision(variants, sigmoid(F.col("margin")))
+def _variants(orders: DataFrame, model: Classifier, names: Sequence[str], values: Sequence[Column]) -> DataFrame:
+    """Each order's decision with one of `names` replaced by its value, for each `_variant_no`. Nothing is shuffled.
+
+    The library's own trees score all variants of an order at once. Any other classifier gets a row for each.
+    """
+    if isinstance(model, Model) and set(names) <= set(model.features):
+        margins = F.posexplode(trees.what_if_margins(model, names, values)).alias("_variant_no", "_margin")
+        return with_decision(orders.select("*", margins), sigmoid(F.col("_margin")))
+    variants = orders.select("*", F.posexplode(F.array(*values)).alias("_variant_no", "_value"))
+    replaced, types = pick(names, F.col("_variant_no")), dict(orders.dtypes)
+    changed = {one: F.when(replaced == one, F.col("_value").cast(types[one])).otherwise(F.col(one)) for one in names}
+    return with_decision(with_score(variants.withColumns(changed), model), F.col("risk_score"))
 
 
-def risk_at_percentiles(orders: DataFrame, model: Model) -> DataFrame:
+def risk_at_percentiles(orders: DataFrame, model: Classifier, record: Record = ORDER_RECORD) -> DataFrame:
     """The risk of all valid orders if one feature stood at one of its `GRID_PERCENTS` and the others stayed."""
-    rows = materialize(valid_orders(orders).select(*FEATURE_NAMES))
+    model.require_features(record.names)
+    require_features(orders.columns, record.names)
+    rows = materialize(valid_orders(orders, record).select(*record.names))
     percentiles = (
-        ranked_values(feature_values(rows), ["field_name"], F.col("value"))
+        ranked_values(feature_values(rows, record=record), ["field_name"], F.col("value"))
         .groupBy("field_name")
         .agg(F.array(*map(nearest_rank, GRID_PERCENTS)))
     )
@@ -42,9 +55,9 @@ def risk_at_percentiles(orders: DataFrame, model: Model) -> DataFrame:
     if not grid:
         return from_records(orders.sparkSession, [], _DEPENDENCE_COLUMNS)
     names, percents, values = zip(*grid)
-    variant_no = F.col("variant_no")
+    variant_no = F.col("_variant_no")
     return (
-        _variants(rows, trees.what_if_margins(model, names, [F.lit(value) for value in values]))
+        _variants(rows, model, names, [F.lit(value) for value in values])
         .groupBy(variant_no)
         .agg(F.avg("risk_score").alias("mean_score"), F.sum("delay_risk").alias("n_high_risk"))
         .select(
@@ -64,18 +77,20 @@ def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_at_percentiles(tables.orders, tables.model())
 
 
-def auc_lost_by_shuffling(orders: DataFrame, model: Model) -> DataFrame:
+def auc_lost_by_shuffling(orders: DataFrame, model: Classifier, record: Record = ORDER_RECORD) -> DataFrame:
     """Per feature, the AUC before and after its values are shuffled among all labelled orders."""
-    rows = with_random_donor(materialize(training_rows(orders)), FEATURE_NAMES)
+    names = record.names
+    model.require_features(names)
+    rows = with_random_donor(materialize(training_rows(orders, record=record)), names)
     # The last variant replaces a feature by itself, which leaves the orders as they are.
-    replaced = [*FEATURE_NAMES, FEATURE_NAMES[0]]
-    replacements = [*(F.col("donor")[name] for name in FEATURE_NAMES), F.col(FEATURE_NAMES[0])]
-    scored = _variants(rows, trees.what_if_margins(model, replaced, replacements))
-    measured = sorted(classification_metrics(scored, ["variant_no"]).collect())
+    replaced = [*names, names[0]]
+    replacements = [*(F.col("donor")[name] for name in names), F.col(names[0])]
+    scored = _variants(rows, model, replaced, replacements)
+    measured = sorted(classification_metrics(scored, ["_variant_no"]).collect())
     *shuffled, base = measured or [{"n_orders": 0, "auc": None}] * len(replaced)
     features = (
         {"feature_name": name, "n_orders": base["n_orders"], "base_auc": base["auc"], "shuffled_auc": variant["auc"]}
-        for name, variant in zip(FEATURE_NAMES, shuffled)
+        for name, variant in zip(names, shuffled)
     )
     aucs = from_records(orders.sparkSession, features, _IMPORTANCE_COLUMNS)
     return aucs.withColumn("importance", F.col("base_auc") - F.col("shuffled_auc"))

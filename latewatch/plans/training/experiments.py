@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.catalog import job
-from latewatch.features import FEATURE_NAMES
+from latewatch.features import FEATURE_NAMES, ORDER_RECORD, Record
 from latewatch.functions import draws, utc
 from latewatch.functions.basics import translate
 from latewatch.model import Model
@@ -19,7 +19,7 @@ from latewatch.operators.metrics import METRIC_NAMES, classification_metrics, la
 from latewatch.operators.orders import training_rows
 from latewatch.operators.sampling import stratified_folds, stratified_split
 from latewatch.operators.scoring import predict_routed, predict_with_each
-from latewatch.plans.training.jobs import as_trained_now
+from latewatch.plans.training.jobs import Learner, as_trained_now, fit_with
 from latewatch.sources.model_store import save_model
 from latewatch.sources.scratch import new_folder, working_table
 from latewatch.sources.tables import Tables
@@ -30,15 +30,22 @@ _BACKTEST_COLUMNS = "month_start date, n_train bigint, n_test bigint, retrained_
 
 
 def run_cross_validation(
-    orders: DataFrame, output_dir: str, n_folds: int = 5, settings: Settings = DEFAULT_SETTINGS
+    orders: DataFrame,
+    output_dir: str,
+    n_folds: int = 5,
+    learner: Learner = DEFAULT_SETTINGS,
+    record: Record = ORDER_RECORD,
 ) -> DataFrame:
-    """Score every labelled order with a model that never saw it.
+    """Score every labelled order with a model, from any learner, that never saw it.
 
     The scores, which are returned, go to the new table `scores` and each fold's metrics to `fold_metrics`.
     """
     fold_no = F.col("fold_no")
-    folds = stratified_folds(working_table(training_rows(orders)), n_folds)
-    models = fit_models(folds, [(fold_no != held_out, settings) for held_out in range(n_folds)])
+    folds = stratified_folds(working_table(training_rows(orders, record=record)), n_folds)
+    if isinstance(learner, Settings) and record.names == FEATURE_NAMES:
+        models = fit_models(folds, [(fold_no != held_out, learner) for held_out in range(n_folds)])
+    else:
+        models = [fit_with(learner, folds.where(fold_no != held_out), record.names) for held_out in range(n_folds)]
     scored = predict_routed(folds, models, fold_no).select("order_id", "label", "fold_no", "risk_score", "delay_risk")
     scored.write.parquet(f"{output_dir}/scores")
 

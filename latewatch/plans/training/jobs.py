@@ -3,7 +3,6 @@
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime
-from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -68,12 +67,16 @@ def fit_trees(rows: DataFrame, features: Sequence[str], settings: Settings = DEF
     return fit_by_histograms(rows, features, settings)
 
 
+def fit_with(learner: Learner, rows: DataFrame, features: Sequence[str]) -> Classifier:
+    return fit_trees(rows, features, learner) if isinstance(learner, Settings) else learner(rows, features)
+
+
 def _train_on(
     rows: DataFrame, model_path: str, version: str, learner: Learner, features: Sequence[str] = FEATURE_NAMES
 ) -> DataFrame:
     spark, is_test = rows.sparkSession, F.col("is_test")
     split, settings = stratified_split(working_table(rows)), learner if isinstance(learner, Settings) else None
-    model = (partial(fit_trees, settings=settings) if settings else learner)(split.where(~is_test), features)
+    model = fit_with(learner, split.where(~is_test), features)
     holdout = classification_metrics(predict(split.where(is_test), model)).first()
     save_model(spark, as_trained_now(model, version, settings, holdout), model_path)
     facts = _split_facts(split, F.count("*").alias("n_samples"), F.avg("label").alias("positive_share"))

@@ -47,6 +47,9 @@ from latewatch.streaming.serial_ids import without_copies
 
 _DECISION_COLUMNS = f"day date, day_no int, batch_no bigint, {COMPARISON_COLUMNS}, state string, reason string"
 
+# The day that a request counts with: its landing day, unless that was over when it came.
+_DAY = "_day"
+
 # For each day on which anything landed, in ISO form: how many valid requests it had, and how many the canary got.
 Calendar = dict[str, list[int]]
 Decision = dict[str, Any]
@@ -100,7 +103,7 @@ class DailyRollout:
 
     @property
     def _evidence(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/evidence", f"day date, {LEVEL_COLUMNS}")
+        return KeyedTable(self.spark, f"{self.folder}/evidence", f"{_DAY} date, {LEVEL_COLUMNS}")
 
     def _subfolder(self, name: str) -> Location:
         return Location(self.spark, f"{self.folder}/{name}")
@@ -132,16 +135,16 @@ class DailyRollout:
         def extended() -> Calendar:
             is_valid, calendar = F.col("is_valid"), dict(earlier)
             counts = F.count_if(is_valid), F.count_if(is_valid & (F.col("arm") == "canary"))
-            for day, *added in tried.groupBy(F.col("day").cast("string")).agg(*counts).collect():
+            for day, *added in tried.groupBy(F.col(_DAY).cast("string")).agg(*counts).collect():
                 calendar[day] = list(map(sum, zip(calendar.get(day, (0, 0)), added)))
             return calendar
 
-        self._evidence.upsert(arm_levels(tried, "day"), batch_id)
+        self._evidence.upsert(arm_levels(tried, _DAY), batch_id)
         return _kept(self._subfolder("calendars"), str(batch_id), extended)
 
     def _decide(self, day: str, day_no: int, batch_id: int) -> Decision:
         def judged() -> Decision:
-            measured = compare_arms(self._evidence.read().where(F.col("day") <= date.fromisoformat(day)))
+            measured = compare_arms(self._evidence.read().where(F.col(_DAY) <= date.fromisoformat(day)))
             state, reason = self.policy.decide(measured, day_no)
             # The model is published before the decision is kept, so a rerun never undoes a later rollback.
             if state == PROMOTED:
@@ -167,14 +170,14 @@ class DailyRollout:
         if state == WATCHING:
             earlier = self._calendar(batch_id - 1)
             begun = [*map(date.fromisoformat, earlier), *([_day_after(last)] if last else [])]
-            landed = landed.withColumn("day", F.greatest("landing_day", F.lit(max(begun, default=None))))
+            landed = landed.withColumn(_DAY, F.greatest("landing_day", F.lit(max(begun, default=None))))
             # The whole batch is answered as if watched. Only the batch that brings the verdict is answered again.
             with cached(self._answer(landed, WATCHING)) as tried:
                 over = dict(sorted(self._gather(tried, earlier, batch_id).items())[:-1])
                 if (verdict := self._judge(over, batch_id)) is None:
                     self.outputs.write_all(tried, batch_id)
                     return
-            state = F.when(F.col("day") >= _day_after(verdict), verdict["state"]).otherwise(WATCHING)
+            state = F.when(F.col(_DAY) >= _day_after(verdict), verdict["state"]).otherwise(WATCHING)
         with cached(self._answer(landed, state)) as answered:
             self.outputs.write_all(answered, batch_id)
 

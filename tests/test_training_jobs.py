@@ -82,7 +82,7 @@ def test_cross_validation_has_even_folds_and_reports_each(spark, history, labell
 
 def test_cross_validation_cannot_predict_random_labels(spark, small_dir, tmp_path):
     orders = Tables(spark, small_dir).orders.withColumn("label", (F.xxhash64("order_id") > 0).cast("int"))
-    scores = run_cross_validation(orders, str(tmp_path), settings=Settings(n_trees=20, max_depth=5)).toPandas()
+    scores = run_cross_validation(orders, str(tmp_path), learner=Settings(n_trees=20, max_depth=5)).toPandas()
     assert pairwise_auc(scores.risk_score, scores.label) == pytest.approx(0.5, abs=0.08)
 
 
