@@ -7,6 +7,9 @@ then an annulus around the query, and it narrows as better rows are found.
 A node deals its rows to the nearest of several split points, and each split point stores the range of its
 distances to every sibling's rows. By the triangle inequality, those ranges bound a query's distance to a whole
 subtree, which is skipped if the bounds miss every annulus. Leaves are scored exactly, in integers.
+
+An *outsized* vector is one whose products could overflow 64 bits. Such rows form a leaf beside the tree, and such
+queries visit every leaf. Both are scored in Python's unbounded integers.
 """
 
 from collections.abc import Iterable
@@ -17,7 +20,7 @@ import numpy as np
 from latewatch.llm.arrays import unroll
 from latewatch.llm.grid_cells import squared_lengths
 
-# No score of usable vectors reaches either end.
+# Only outsized vectors can score beyond these ends. Such a score counts as the nearest one between them.
 LOWEST_SCORE, HIGHEST_SCORE = -(2**61), 2**61
 
 _MOST_SPLITS = 16
@@ -47,6 +50,12 @@ class _Node(NamedTuple):
     first_child: int
 
 
+def _measured(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each vector is outsized, and its squared length, or 0 if it is."""
+    is_outsized = np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64) > 2.0**60
+    return is_outsized, np.where(is_outsized, 0, squared_lengths(vectors))
+
+
 class _Best:
     """For every window, the best scores so far and their ids. Higher scores come first, then lower ids."""
 
@@ -80,11 +89,12 @@ class Gnat:
         self.ids, self.labels, self.leaf_rows = ids, labels, leaf_rows
         self.vectors = vectors.astype(np.min_scalar_type(-1 - np.abs(vectors).max(initial=0)))
         self.n_scored = 0
-        self._lengths = squared_lengths(vectors)
+        is_outsized, self._lengths = _measured(vectors)
+        self._outsized, by_id = np.flatnonzero(is_outsized), np.argsort(ids)
         self._longest = int(self._lengths.max(initial=0))
         self._lifts = np.sqrt(self._longest - self._lengths)
         # A node is a `_Node`, or the row numbers of a leaf. Children are appended, and split in their turn.
-        self._nodes: list[_Node | np.ndarray] = [np.argsort(ids)]
+        self._nodes: list[_Node | np.ndarray] = [by_id[~is_outsized[by_id]]]
         rng = np.random.default_rng(0)
         for node_no, rows in enumerate(self._nodes):
             if len(rows) > leaf_rows and len(splits := self._split_points(rows, rng)) > 1:
@@ -95,7 +105,8 @@ class Gnat:
         return np.float64 if self._longest * longest_query < 2**106 else np.int64
 
     def _scores(self, vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        return (vectors @ self.vectors[rows].astype(vectors.dtype).T).astype(np.int64)
+        scores = vectors @ self.vectors[rows].astype(vectors.dtype).T
+        return (scores.clip(LOWEST_SCORE + 1, HIGHEST_SCORE - 1) if scores.dtype == object else scores).astype(np.int64)
 
     def _distances(self, some: np.ndarray, rows: np.ndarray) -> np.ndarray:
         scores = self._scores(self.vectors[some].astype(self._exact_type(self._longest)), rows)
@@ -128,14 +139,15 @@ class Gnat:
     def improve(self, best: _Best, queries: Queries, same_label: bool) -> None:
         """Offer `best` the rows that beat what it has. A vector that is shorter than another ends in zeros."""
         given = queries.vectors[:, : self.vectors.shape[1]]
-        lengths, padding = squared_lengths(given), [(0, 0), (0, self.vectors.shape[1] - given.shape[1])]
-        vectors = np.pad(given, padding).astype(self._exact_type(int(lengths.max(initial=0))))
+        given = np.pad(given, [(0, 0), (0, self.vectors.shape[1] - given.shape[1])])
+        is_outsized, lengths = _measured(given)
+        vectors = given.astype(self._exact_type(int(lengths.max(initial=0))))
         reach = lengths + self._longest
 
         def radii(query_nos: np.ndarray, scores: np.ndarray) -> np.ndarray:
             return np.sqrt(np.maximum(reach[query_nos, None] - 2 * scores, 0))
 
-        def scan(leaf: np.ndarray, query_nos: np.ndarray) -> None:
+        def scan(leaf: np.ndarray, query_nos: np.ndarray, vectors: np.ndarray = vectors) -> None:
             self.n_scored += len(leaf) * len(query_nos)
             for start in range(0, len(leaf), self.leaf_rows):
                 rows, lows, highs = leaf[start : start + self.leaf_rows], best.lows[query_nos], queries.highs[query_nos]
@@ -150,9 +162,13 @@ class Gnat:
                 hits, window_nos = np.nonzero(fits)
                 best.offer(askers[hits] * lows.shape[1] + window_nos, scores[hits], self.ids[rows[hits]])
 
+        ordinary = np.flatnonzero(~is_outsized)
+        for rows, query_nos in [(self._outsized, ordinary), (np.arange(len(self.ids)), np.flatnonzero(is_outsized))]:
+            if len(rows) and len(query_nos):
+                scan(rows, query_nos, given.astype(object))
+
         # Each query first tries the leaf that it would be dealt to, which narrows its annuli early.
-        everyone, homes = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
-        descents = [(0, everyone)]
+        descents, homes = [(0, ordinary)], np.zeros(len(vectors), np.int64)
         for node_no, query_nos in descents:
             if isinstance(node := self._nodes[node_no], _Node):
                 owners = self._scores(vectors[query_nos], node.splits).argmax(axis=1)
@@ -162,7 +178,7 @@ class Gnat:
                 scan(node, query_nos)
 
         slack = _ROUNDING * np.sqrt(2.0 * reach)
-        pending = [(0, everyone, np.zeros(len(vectors)), np.full(len(vectors), np.inf))]
+        pending = [(0, ordinary, np.zeros(len(ordinary)), np.full(len(ordinary), np.inf))]
         while pending:
             node_no, query_nos, near, far = pending.pop()
             lows, highs = best.lows[query_nos], queries.highs[query_nos]

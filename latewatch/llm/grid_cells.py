@@ -12,6 +12,7 @@ _BLOCK_CELLS = 128
 _MEMO_BYTES = 16 * 2**20
 _BYTES_PER_MEMO_ITEM = 150
 _MOST_TABLE_VALUES = 2**22
+_FARTHEST = np.iinfo(np.int64).max
 
 
 def squared_lengths(vectors: np.ndarray) -> np.ndarray:
@@ -74,7 +75,9 @@ class CellSearch:
         if len(self._memo) > self._most_cells:
             self._memo.clear()
         if unseen := {key: point_no for point_no, key in enumerate(keys) if key not in self._memo}:
-            remains = self.undominated(cells[list(unseen.values())])
+            # A bound that overflows is infinite, which still rules out no entry that could win.
+            with np.errstate(over="ignore"):
+                remains = self.undominated(cells[list(unseen.values())])
             self._memo.update(zip(unseen, _as_keys(np.packbits(remains, axis=1))))
             self.n_cells += len(unseen)
         packed = np.frombuffer(b"".join(map(self._memo.get, keys)), np.uint8).reshape(len(points), -1)
@@ -88,13 +91,18 @@ class CellSearch:
         self.n_distances += len(point_nos)
         gaps = points.take(point_nos, axis=0)
         gaps -= self.entries.take(entry_nos, axis=0)
+        if int(max(gaps.max(), -gaps.min())) ** 2 * gaps.shape[1] > _FARTHEST:
+            gaps = gaps.astype(object)
         distances, firsts = squared_lengths(gaps), np.searchsorted(point_nos, np.arange(len(points)))
         least = np.minimum.reduceat(distances, firsts)
         winners = np.where(distances == least[point_nos], entry_nos, len(self.entries))
-        return np.stack([np.minimum.reduceat(winners, firsts), least])
+        return np.stack([np.minimum.reduceat(winners, firsts), np.minimum(least, _FARTHEST).astype(np.int64)])
 
     def nearest(self, points: np.ndarray) -> np.ndarray:
-        """Two rows: each point's nearest entry, the first of them in a tie, and its squared distance to that."""
+        """Two rows: each point's nearest entry, the first of them in a tie, and its squared distance to that.
+
+        Distances beyond 64 bits are compared exactly too, and are given as the largest that fits.
+        """
         found = np.empty((2, len(points)), np.int64)
         for start in range(0, len(points), _BLOCK_POINTS):
             block = np.ascontiguousarray(points[start : start + _BLOCK_POINTS])

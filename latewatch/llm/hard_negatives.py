@@ -25,16 +25,17 @@ from pyspark.sql import functions as F
 from latewatch.functions.basics import record
 from latewatch.llm.arrays import opens_run, unroll
 from latewatch.llm.gnat import HIGHEST_SCORE, LOWEST_SCORE, Gnat, Queries, search_grove
-from latewatch.llm.vectors import fixed_point, is_usable, to_matrix
+from latewatch.llm.vectors import fixed_point, is_usable, largest_magnitude, to_matrix
 from latewatch.sources.scratch import working_table
 
-# A tree of this many components takes about 100 MB while it is built, and 1 to 4 bytes per component afterwards.
+# A tree of this many components takes about 100 MB while it is built, and 1 to 8 bytes per component afterwards.
 TREE_COMPONENTS = 2**22
 GROVE_TREES = 16
 
 _TURNS = GROVE_TREES + 1
 _LABEL_BUCKETS = 1_024
 _ANCHOR_BLOCK = 2_048
+_INTEGER_TYPES = {"tinyint": 2**7, "smallint": 2**15, "int": 2**31, "bigint": 2**63}
 _HITS = "anchor_id bigint, window_id bigint, window_score bigint, vec_id bigint, score bigint"
 
 
@@ -113,15 +114,21 @@ def _label_bucket(n_buckets: int) -> Column:
     return F.pmod(F.xxhash64("label"), F.lit(n_buckets)).cast("int")
 
 
-def _tree_counts(rows: DataFrame, tree_components: int) -> tuple[list[int], int]:
+def _profile(rows: DataFrame) -> tuple[np.ndarray, str]:
+    """The size of each bucket of labels, and the narrowest type that the vectors can be shuffled in."""
+    sizes, largest = np.zeros(_LABEL_BUCKETS, np.int64), 0
+    measures = F.sum(F.size("vector") + 16), F.max(largest_magnitude(F.col("vector")))
+    for bucket, size, magnitude in rows.groupBy(_label_bucket(_LABEL_BUCKETS)).agg(*measures).collect():
+        sizes[bucket], largest = size, max(largest, magnitude)
+    return sizes, next(f"array<{name}>" for name, bound in _INTEGER_TYPES.items() if largest < bound)
+
+
+def _tree_counts(sizes: np.ndarray, tree_components: int, n_cores: int) -> tuple[list[int], int]:
     """How many trees each bucket of labels needs, and how many all rows need together.
 
     A small table gets fewer buckets, and smaller trees so that every core has one.
     """
-    sizes = np.zeros(_LABEL_BUCKETS, np.int64)
-    for bucket, size in rows.groupBy(_label_bucket(_LABEL_BUCKETS)).agg(F.sum(F.size("vector") + 16)).collect():
-        sizes[bucket] = size
-    n_trees = max(math.ceil(sizes.sum() / tree_components), rows.sparkSession.sparkContext.defaultParallelism)
+    n_trees = max(math.ceil(sizes.sum() / tree_components), n_cores)
     folded = sizes.reshape(-1, min(2 ** n_trees.bit_length(), _LABEL_BUCKETS)).sum(axis=0)
     return [max(math.ceil(size / tree_components), 1) for size in folded.tolist()], n_trees
 
@@ -149,6 +156,7 @@ def mine_hard_negatives(
     Returns `anchor_id`, `positive_id`, `rank` from 1, `negative_id`, `positive_score` and `negative_score`.
     Rows without an id, a label or a vector that `is_usable` take no part. Rows with the same id count once,
     with their least label and vector. A vector that is shorter than another counts as ending in zeros.
+    Scores are exact up to 2**61 - 1 either way, and any beyond count as that.
     """
     least, most = percent_window
     if min(n_positives, n_negatives) < 1 or not 0 <= least < most <= 100:
@@ -161,8 +169,10 @@ def mine_hard_negatives(
         .agg(F.min("contents").alias("contents"), F.max("is_anchor").alias("is_anchor"))
         .select("vec_id", "contents.*", "is_anchor")
     )
+    sizes, vector_type = _profile(rows)
+    rows = rows.withColumn("vector", F.col("vector").cast(vector_type))
     anchors, rows = rows.where("is_anchor").drop("is_anchor"), rows.drop("is_anchor")
-    trees_by_label, n_trees = _tree_counts(rows, tree_components)
+    trees_by_label, n_trees = _tree_counts(sizes, tree_components, rows.sparkSession.sparkContext.defaultParallelism)
 
     def window(row_id: Column | int, score: Column | int, low: Column | int, high: Column | int) -> Column:
         fields = {"id": row_id, "score": score, "low": low, "high": high}

@@ -27,6 +27,9 @@ MOST_ENTRIES = 256
 
 _FILE_NAME = "_codebooks.json"
 
+# Components are added up as two digits to this base, so that outliers overflow no sum.
+_BASE = 2**31
+
 
 @dataclass(frozen=True)
 class Codebooks:
@@ -84,14 +87,15 @@ def _parts(vectors: pa.Array, scale: int, searches: Sequence[CellSearch]) -> lis
 def _refined(codebooks: Codebooks, vectors: DataFrame) -> Codebooks:
     """Move every entry to the floored mean of the parts that choose it. One that none chooses stays."""
     n_parts, n_entries, part_length = codebooks.entries.shape
-    shape, searches, scale = (n_parts, n_entries, part_length + 1), codebooks.searches(), codebooks.scale
+    shape, searches, scale = (n_parts, n_entries, 1 + 2 * part_length), codebooks.searches(), codebooks.scale
 
     def sum_by_entry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape, np.int64)
         for batch in batches:
             for sums, search, parts in zip(totals, searches, _parts(batch.column(0), scale, searches)):
                 entry_nos = search.nearest(parts)[0]
-                for column, values in zip(sums.T, [*parts.T, 1]):
+                digits = parts if np.abs(parts).max(initial=0) < _BASE else np.hstack([parts % _BASE, parts // _BASE])
+                for column, values in zip(sums.T, [1, *digits.T]):
                     np.add.at(column, entry_nos, values)
         places = np.flatnonzero(totals)
         yield pa.record_batch({"place": places, "total": totals.ravel()[places]})
@@ -99,8 +103,9 @@ def _refined(codebooks: Codebooks, vectors: DataFrame) -> Codebooks:
     summed = vectors.mapInArrow(sum_by_entry, "place bigint, total bigint").groupBy("place").sum("total").toArrow()
     totals = np.zeros(shape, np.int64)
     totals.put(*(column.to_numpy() for column in summed.columns))
-    sums, counts = totals[..., :-1], totals[..., -1:]
-    return replace(codebooks, entries=np.where(counts > 0, sums // np.maximum(counts, 1), codebooks.entries))
+    counts, lows, highs = np.split(totals.astype(object), [1, 1 + part_length], axis=2)
+    means = ((lows + _BASE * highs) // np.maximum(counts, 1)).astype(np.int64)
+    return replace(codebooks, entries=np.where(counts > 0, means, codebooks.entries))
 
 
 def fit_codebooks(

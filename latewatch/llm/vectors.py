@@ -7,23 +7,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def largest_magnitude(vector: Column) -> Column:
+    return F.greatest(F.array_max(vector).cast("double"), -F.array_min(vector).cast("double"), F.lit(0.0))
+
+
 def is_usable(vector: Column, scale: int) -> Column:
     """Whether a vector is there, and all its components are there and finite.
 
-    A vector counts as infinite if `scale` times its length exceeds 2**30. Beyond that, squared distances and
-    inner products would not fit 64 bits.
+    A component counts as infinite from 2**61 in fixed point. Differences beyond that would not fit 64 bits.
     """
     # The search for NaN gives null, not false, in an array that holds a null.
-    is_complete, most = ~F.array_contains(vector, F.lit(float("nan")).cast("float")), (2**30 / scale) ** 2
-    largest = F.greatest(F.array_max(vector).cast("double"), -F.array_min(vector).cast("double"))
-    is_surely_short = F.pow(largest, 2) * F.array_size(vector) <= most
-    is_short = F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x, 2)) <= most
-    return F.coalesce(is_complete & (is_surely_short | is_short), F.lit(False))
+    is_complete = ~F.array_contains(vector, F.lit(float("nan")).cast("float"))
+    return F.coalesce(is_complete & (largest_magnitude(vector) * scale < 2.0**61), F.lit(False))
 
 
 def fixed_point(vector: Column, scale: int) -> Column:
     """The integer components of a vector that `is_usable`."""
-    return F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("int"))
+    return F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
 
 
 def to_matrix(vectors: pa.Array, scale: int = 1) -> np.ndarray:

@@ -125,6 +125,30 @@ def test_odd_rows_take_no_part_or_count_once(spark):
     assert expected and mined(clashing, F.lit(True)) == expected
 
 
+def test_outsized_vectors_serve_as_anchors_positives_and_negatives(spark):
+    vectors = np.random.default_rng(6).normal(size=(300, 8))
+    outliers = {0: 1e9, 1: 1e12, 2: 8e11, 3: -1e10}
+    for vec_id, component in outliers.items():
+        vectors[vec_id, vec_id] = component
+    records = [(i, "ab"[i % 2], vector.tolist()) for i, vector in enumerate(vectors)]
+    expected = plain_triples(records, range(0, 300, 5))
+    assert all(any(triple[place] in outliers for triple in expected) for place in (0, 1, 3))
+    assert mined(spark.createDataFrame(records, EMBEDDINGS), F.col("vec_id") % 5 == 0) == expected
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.integers(0, 2**32), st.sampled_from([0.05, 0.5, 1]), st.sampled_from([2**31, 2**45, 2**61 - 1]))
+def test_the_tree_scores_outsized_vectors_exactly_up_to_the_ends(seed, share, spread):
+    rng, ids = np.random.default_rng(seed), np.arange(n_rows := 120)
+    spreads = np.where(rng.random((n_rows, 1)) < share, spread, 200)
+    vectors, ends = rng.integers(-spreads, spreads, (n_rows, 3)), np.ones((10, 1), np.int64)
+    scores = (vectors[:10].astype(object) @ vectors.T.astype(object)).clip(LOWEST_SCORE + 1, HIGHEST_SCORE - 1)
+    queries = Queries(ids[:10], ids[:10], vectors[:10], LOWEST_SCORE * ends, HIGHEST_SCORE * ends)
+    ranked = (sorted((-scores[query, i], i) for i in ids if i != query)[:4] for query in range(10))
+    expected = [(query, 0, i, -score) for query, first in enumerate(ranked) for score, i in first]
+    assert list(zip(*Gnat(ids, ids, vectors, 8).search(queries, 4, False))) == expected
+
+
 def test_no_rows_or_no_anchors_give_no_triples(spark):
     nothing = mine_hard_negatives(spark.createDataFrame([], EMBEDDINGS), F.lit(True))
     assert nothing.columns == ["anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"]

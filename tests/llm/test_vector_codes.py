@@ -24,10 +24,10 @@ def all_distances(points, entries):
     return ((points[:, None] - entries) ** 2).sum(axis=2)
 
 
-def plain_codes(records, n_parts=4, n_entries=256):
+def plain_codes(records, n_parts=4, n_entries=256, integers=np.int64):
     """Lloyd's iteration with every distance worked out. Returns the rows that the query should give."""
     kept = sorted(r for r in records if r[1] is not None and all(x is not None and math.isfinite(x) for x in r[1]))
-    matrix = np.array([[math.floor(1024 * x) for x in vector] for _, vector, _ in kept])
+    matrix = np.array([[math.floor(1024 * x) for x in vector] for _, vector, _ in kept], integers)
     codes, errors, components = [], 0, []
     for parts in np.split(matrix, n_parts, axis=1):
         entries = parts[:n_entries].copy()
@@ -123,6 +123,28 @@ def test_codes_ignore_partitioning_and_decode_to_within_their_error(spark, tmp_p
         assert (gaps**2).sum() == row.error
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.integers(0, 2**32), st.sampled_from([1, 3, 40]), st.sampled_from([2**31, 2**45, 2**61 - 1]))
+def test_distances_beyond_64_bits_are_compared_exactly(seed, n_axes, spread):
+    rng = np.random.default_rng(seed)
+    places = rng.choice([0, 0, 9 - spread, spread - 9], (70, 1)) + rng.integers(-9, 9, (70, n_axes))
+    entries, points = places[:4], places[4:]
+    distances = all_distances(points.astype(object), entries.astype(object))
+    expected = [distances.argmin(axis=1).tolist(), np.minimum(distances.min(axis=1), 2**63 - 1).tolist()]
+    assert CellSearch(entries).nearest(points).tolist() == expected
+
+
+def test_huge_components_take_part_in_the_fit_although_their_sums_exceed_64_bits(spark):
+    vectors = np.random.default_rng(7).normal(size=(120, 4)).astype(np.float32)
+    vectors[3, 0], vectors[50, 3], vectors[60:80, 1], vectors[80, 1] = 1e7, -3e9, 2e15, 1.9e15
+    records = [(i, vector.tolist(), 0) for i, vector in enumerate(vectors)]
+    rows = spark.createDataFrame(records, EMBEDDINGS).coalesce(2)
+    coded = sorted(with_codes(rows, fit_codebooks(rows, n_parts=2, n_entries=8)).collect())
+    plain = plain_codes(records, 2, 8, object)
+    expected = [(vec_id, code, error if error < 2**63 else None) for vec_id, code, error, *_ in plain]
+    assert [(row.vec_id, row.code.hex(), row.error) for row in coded] == expected
+
+
 def test_rows_that_cannot_be_coded_keep_their_place(spark):
     good = [(5, [0.5, 1.0], "a"), (5, [0.5, 1.0], "a"), (None, [-1.0, 0.0], "b")]
     bad = [(0, [], "c"), (1, None, "d"), (2, [1e30, 0.0], "e"), (3, [1.0, 2.0, 3.0], "f"), (4, [None, 1.0], "g")]
