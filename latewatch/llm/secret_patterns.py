@@ -34,12 +34,16 @@ _PLAIN = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+)\.?|[^A-Za-z]+")
 
 
 class Span(NamedTuple):
-    """A stretch of a text, in code points from 0. `end` is exclusive."""
+    """A stretch of a text, in code points from 0. `end` is exclusive.
+
+    The match that found it begins `lead` code points before `start`: that of an assignment begins at its name.
+    """
 
     kind: str
     start: int
     end: int
     probability: float = 1.0
+    lead: int = 0
 
 
 def in_order(spans: Iterable[Span]) -> list[Span]:
@@ -48,7 +52,9 @@ def in_order(spans: Iterable[Span]) -> list[Span]:
 
 def _matches(text: str, patterns: dict[str, tuple[str, int]]) -> Iterator[Span]:
     for kind, (pattern, least_length) in patterns.items():
-        yield from (Span(kind, *match.span(1)) for match in re.finditer(pattern, text) if len(match[1]) >= least_length)
+        for match in re.finditer(pattern, text):
+            if len(match[1]) >= least_length:
+                yield Span(kind, *match.span(1), lead=match.start(1) - match.start())
 
 
 def base_findings(text: str) -> list[Span]:

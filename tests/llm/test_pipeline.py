@@ -14,7 +14,7 @@ import corpus_pipeline
 from latewatch.llm import queries
 from latewatch.llm.secret_patterns import base_findings
 from latewatch.sources.scratch import working_table
-from tests.llm.corpus import ODD_TEXTS, by_id, documents
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 
 def column(data_dir, table, name):
@@ -42,15 +42,42 @@ def test_exactly_the_documents_with_a_benchmark_passage_are_flagged(spark, mediu
     assert by_id(flagged, "matches").keys() == leaking(medium_dir, column(medium_dir, "documents", "text")) != set()
 
 
+def base_matches(text):
+    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    rules = ("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
+    spans = (
+        (kind, *match.span())
+        for kind, pattern, group, least in rules
+        for match in re.finditer(pattern, text)
+        if len(match[group]) >= least
+    )
+    return sorted(spans, key=lambda span: span[1])
+
+
 def test_secrets_are_listed_and_ordinary_prose_adds_none(spark, medium_dir):
     texts = column(medium_dir, "documents", "text")
     for row in queries.secret_findings(spark, medium_dir).collect():
-        spans = base_findings(texts[row.doc_id])
-        listed, kinds = ",".join("{}:{}:{}".format(*span) for span in spans), Counter(span.kind for span in spans)
+        spans = base_matches(texts[row.doc_id])
+        listed, kinds = ",".join("{}:{}:{}".format(*span) for span in spans), Counter(kind for kind, _, _ in spans)
         digest = hashlib.sha256(listed.encode()).hexdigest()
         assert row[1:] == (kinds["assign"], kinds["access"], kinds["hex"], digest, listed)
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test. In the last text, a hex run ends inside the name.
+    expected = {
+        "😀 PassWord' :  \"abc.def\"": "assign:2:23",
+        f"token={'0a' * 12}": "assign:0:30,hex:6:30",
+        f"secret: AKIA{'X' * 16}": "assign:0:28,access:8:28",
+        f"{'1' * 23}apikey = abcxyz": "hex:0:24,assign:23:38",
+    }
+    documents(spark, [*expected, *map(prose, range(40))]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(queries.secret_findings(spark, str(tmp_path)).collect())
+    for doc_id, listed in enumerate(expected.values()):
+        assert ",".join(re.findall(r"(?:assign|access|hex):\d+:\d+", rows[doc_id].spans)) == listed
+        assert rows[doc_id].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_the_main_text_of_a_page_is_its_article(spark, medium_dir):
     def article(page):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
