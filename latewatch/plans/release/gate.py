@@ -13,7 +13,7 @@ from latewatch.features import FEATURE_NAMES
 from latewatch.operators.frames import from_records
 from latewatch.operators.requests import admit_requests, distinct_requests
 from latewatch.operators.scoring import answer_admitted, predict, withhold_unsound
-from latewatch.sources.outputs import ScoringOutputs
+from latewatch.sources.outputs import ScoringOutputs, gathered_by_day
 from latewatch.sources.scratch import cached, new_folder, working_table
 from latewatch.sources.sinks import side_by_side
 from latewatch.sources.tables import Tables
@@ -27,8 +27,12 @@ _FINDING_COLUMNS = """
 
 
 def release_outputs(spark: SparkSession, output_dir: str, released_at: datetime) -> ScoringOutputs:
-    """Where a release's predictions, audit lines and withheld requests go."""
-    return ScoringOutputs(spark, f"{output_dir}/releases/{released_at:%Y%m%dT%H%M%S}")
+    """Where a release's predictions, audit lines and withheld requests go.
+
+    Every release logs all requests again, so its audit lines are stored compressed.
+    """
+    folder = f"{output_dir}/releases/{released_at:%Y%m%dT%H%M%S}"
+    return ScoringOutputs(spark, folder, comes_gathered=True, audit_compression="gzip")
 
 
 def _try_release(valid: DataFrame, model: Classifier, outputs: ScoringOutputs) -> None:
@@ -51,10 +55,12 @@ def _findings(spark: SparkSession, model: Classifier, outputs: ScoringOutputs) -
 def gate_releases(requests: DataFrame, releases: Mapping[datetime, Classifier], output_dir: str) -> DataFrame:
     """Let every release answer all requests, and pass those that had no prediction withheld and pass the smoke test.
 
-    Requests are validated, and the rejected ones quarantined, once for all releases. A rerun adds nothing.
+    Requests are validated and gathered by day, and the rejected ones quarantined, once for all releases. So no
+    release shuffles its answers. A rerun adds nothing.
     """
-    spark, admitted = requests.sparkSession, working_table(distinct_requests(admit_requests(requests)))
-    shared, findings = ScoringOutputs(spark, output_dir), [from_records(spark, [], _FINDING_COLUMNS)]
+    spark, admitted = requests.sparkSession, working_table(gathered_by_day(distinct_requests(admit_requests(requests))))
+    shared = ScoringOutputs(spark, output_dir, comes_gathered=True)
+    findings = [from_records(spark, [], _FINDING_COLUMNS)]
     shared.write_rejections(admitted)
     for released_at, model in releases.items():
         outputs = release_outputs(spark, output_dir, released_at)

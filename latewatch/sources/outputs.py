@@ -44,6 +44,11 @@ def _by_day(requests: DataFrame) -> DataFrame:
     return requests.withColumn("received_date", utc.day("received_at"))
 
 
+def gathered_by_day(requests: DataFrame) -> DataFrame:
+    """The requests with each day's together, as `ScoringOutputs` stores them. A large day is split among tasks."""
+    return _by_day(requests).hint("rebalance", "received_date").drop("received_date")
+
+
 def _as_audit_lines(served: DataFrame, instant: str, message: str, input_schema: str, answer: Column) -> DataFrame:
     """Lines as the online service writes them. A key that the calls have no column for is left out."""
     absent = [name for name in ("intake_id", "call_id", "latency_ms") if name not in served.columns]
@@ -65,20 +70,35 @@ class ScoringOutputs:
     """The `predictions`, `quarantine`, `withheld`, `health_answers` and `audit_log` tables of a folder, each by day.
 
     The methods for requests take the distinct rows of `answer_requests`. `extra_columns` declares further
-    columns of those rows that their three tables should keep.
+    columns of those rows that their three tables should keep. Rows that are `gathered_by_day` already are
+    written without another shuffle if `comes_gathered` says so. The audit log is plain text, unless
+    `audit_compression` names a codec.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, *extra_columns: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        *extra_columns: str,
+        comes_gathered: bool = False,
+        audit_compression: str | None = None,
+    ) -> None:
+        table = partial(OutputTable, spark, key="intake_id", comes_gathered=comes_gathered)
+
         def by_request(name: str, columns: str) -> OutputTable:
             schema = ", ".join([_REQUEST_COLUMNS, *extra_columns, columns])
-            return OutputTable(spark, f"{folder}/{name}", schema, "intake_id", "received_date")
+            return table(f"{folder}/{name}", schema, partition="received_date")
 
         self.predictions = by_request("predictions", PREDICTION_COLUMNS)
         self.quarantine = by_request("quarantine", _REJECTION_COLUMNS)
         self.withheld = by_request("withheld", "broken_rules array<string>")
         self.health_answers = OutputTable(spark, f"{folder}/health_answers", _HEALTH_COLUMNS, "call_id", "started_date")
-        self.audit_log = OutputTable(
-            spark, f"{folder}/audit_log", f"{_AUDIT_LINE_KEYS}, log_date date", "intake_id", "log_date", "json"
+        self.audit_log = table(
+            f"{folder}/audit_log",
+            f"{_AUDIT_LINE_KEYS}, log_date date",
+            partition="log_date",
+            file_format="json",
+            compression=audit_compression,
         )
         self._audit_text = OutputTable(spark, self.audit_log.path, "value string", file_format="text")
 

@@ -56,6 +56,8 @@ class OutputTable:
     A table has one writer at a time, and is fed either by batch jobs or by one stream.
     `key_fixes_partition` promises that rows with the same `key` always fall in the same partition.
     The column `searched_by` gets Bloom filters, and rewritten days are sorted by it.
+    `compression` is the codec of new files, in place of the format's default; files of any codec are read.
+    `comes_gathered` tells that the rows to `add` lie together by partition already, which spares them a shuffle.
     """
 
     spark: SparkSession
@@ -67,6 +69,8 @@ class OutputTable:
     key_fixes_partition: bool = True
     searched_by: str | None = None
     rows_per_file: int = 1_000_000
+    compression: str | None = None
+    comes_gathered: bool = False
 
     @cached_property
     def _columns(self) -> list[str]:
@@ -113,6 +117,8 @@ class OutputTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.select(*self._columns).write.format(self.file_format)
         writer = writer.partitionBy([self.partition] if self.partition else [])
+        if self.compression:
+            writer = writer.option("compression", self.compression).option("zlib.compress.level", "BEST_SPEED")
         if self.searched_by:
             # Of eight sizes up to 1 MB, each row group gets the smallest filter that suits its number of values.
             filters = {f"enabled#{self.searched_by}": True, f"candidates.number#{self.searched_by}": 8}
@@ -251,7 +257,8 @@ class OutputTable:
             return
         self._finish_rewrites()
         are_all_new = (batch_id is not None and self._begin_batch(batch_id)) or self.is_empty()
-        writer = self._writer(self._gathered(rows if are_all_new else self._unknown(rows)))
+        new = rows if are_all_new else self._unknown(rows)
+        writer = self._writer(new if are_all_new and self.comes_gathered else self._gathered(new))
         # Under an attempt id of its own, this write can't commit the leftovers of one that crashed.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).save(self.path, mode="append")
 

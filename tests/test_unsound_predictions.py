@@ -1,5 +1,7 @@
 """No job writes a prediction or an audit line that breaks the response rules, and none stops for one."""
 
+import gzip
+import json
 from dataclasses import replace
 
 import pytest
@@ -9,6 +11,7 @@ from latewatch.plans.release.gate import gate_releases
 from latewatch.plans.scoring.jobs import run_canary_scoring, run_scoring
 from latewatch.plans.scoring.order_risk import OrderRiskTable
 from latewatch.sources.outputs import ScoringOutputs
+from latewatch.sources.sinks import OutputTable
 from latewatch.streaming.risk_flips import read_alerts, start_risk_flip_alerts
 from latewatch.streaming.scoring import start_scoring
 from tests.support import CALM_ORDER, FAULTY_MODEL, NOON, RISKY_ORDER, Feed, request, stump, table_of
@@ -77,3 +80,16 @@ def test_a_second_run_of_the_gate_adds_nothing(requests, tmp_path):
     first, second = (gate_releases(requests, {NOON: FAULTY_MODEL}, str(tmp_path)).first() for _ in range(2))
     assert first == second
     assert (first.n_rejected, first.n_withheld, first.n_delivered, first.n_audited) == (1, 1, 1, 1)
+
+
+def test_a_release_stores_compressed_audit_lines_in_few_files_without_a_shuffle(spark, tmp_path, monkeypatch):
+    shuffled, gathered = [], OutputTable._gathered
+    monkeypatch.setattr(OutputTable, "_gathered", lambda table, rows: shuffled.append(table) or gathered(table, rows))
+    requests = table_of(spark, "scoring_requests", [request(i, CALM_ORDER) for i in range(300)]).repartition(5)
+    assert gate_releases(requests, {NOON: FAULTY_MODEL}, str(tmp_path)).first().n_audited == 300
+    assert shuffled == []
+
+    (stored,) = tmp_path.glob("releases/*/audit_log/log_date=2025-03-10/part-*")
+    text = gzip.decompress(stored.read_bytes())
+    assert sorted(json.loads(line)["intake_id"] for line in text.splitlines()) == list(range(300))
+    assert stored.stat().st_size < len(text) / 5
