@@ -99,9 +99,13 @@ def member_keys(members: Column) -> Column:
     return F.transform(F.map_keys(members), string_value)
 
 
-def last_place(keys: Column, key: Column) -> Column:
-    """Where `key` stands in `keys` for the last time, from 0; null if it is absent."""
-    return F.size(keys) - F.nullifzero(F.array_position(F.reverse(keys), key)).cast("int")
+def last_places(keys: Column, wanted: Sequence[str]) -> Column:
+    """An array of where each of `wanted` stands in `keys` for the last time, from 0; null for an absent one."""
+
+    def from_end(backwards: Column) -> Column:
+        return F.transform(F.lit(list(wanted)), lambda key: F.array_position(backwards, key).cast("int"))
+
+    return F.transform(let(F.reverse(keys), from_end), lambda n_back: F.when(n_back > 0, F.size(keys) - n_back))
 
 
 def other_keys(keys: Column, known: Sequence[str]) -> Column:

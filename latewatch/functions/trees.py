@@ -28,6 +28,18 @@ class Ensemble(Protocol):
     features: Sequence[str]
 
 
+def walk(tree: Tree, leaf_nos: Sequence[int], vectors: Sequence[np.ndarray], node_no: int = 0) -> np.ndarray:
+    """The place of each order's leaf among `leaf_nos`, or their number if it isn't one of them.
+
+    A tree without a split gives a single place, which stands for all orders.
+    """
+    node = tree[node_no]
+    if node.is_leaf:
+        return np.array([[*leaf_nos, node_no].index(node_no)], np.min_scalar_type(len(leaf_nos)))
+    left, right = (walk(tree, leaf_nos, vectors, child_no) for child_no in (node.left_no, node.right_no))
+    return left ^ (vectors[node.feature_no] > node.threshold) * (left ^ right)
+
+
 class Forest:
     """A model as lookup tables, after QuickScorer (Lucchese et al., 2015).
 
@@ -46,6 +58,7 @@ class Forest:
         self.values = [
             np.array([tree[leaf_no].node_value for leaf_no in path]) for tree, path in zip(model.trees, paths)
         ]
+        self._trees = [(tree, list(path)) for tree, path in zip(model.trees, paths)]
         self._cuts = [sorted(cut for tested, cut in splits if tested == i) for i in range(len(model.features))]
         self._all_leaves = np.array([2 ** len(path) - 1 for path in paths], mask_type)
         self._masks = [np.tile(self._all_leaves, (len(cuts) + 1, 1)) for cuts in self._cuts]
@@ -76,6 +89,11 @@ class Forest:
     def margins(self, vectors: Sequence[np.ndarray]) -> np.ndarray:
         return self.margins_at(self.slots(vectors))
 
+    def walked_margins(self, vectors: Sequence[np.ndarray]) -> np.ndarray:
+        """`margins` by one comparison per split, which is far quicker for a few trees on vectors of bytes."""
+        steps = (values.take(walk(*tree, vectors), mode="wrap") for values, tree in zip(self.values, self._trees))
+        return self.base_margin + self.learning_rate * sum(steps, np.zeros(1))
+
 
 def to_vectors(columns: Sequence[pa.Array]) -> list[np.ndarray]:
     return [np.asarray(column.to_numpy(zero_copy_only=False), dtype=np.float64) for column in columns]

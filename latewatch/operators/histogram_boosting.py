@@ -4,6 +4,7 @@ Each feature is cut at its quantiles once, and the orders are kept as blocks of
 grows one level of one tree: every task adds up its orders' residuals by open node, feature and bin, and the tasks'
 sums are merged in a tree. The work per order is linear in the number of features, and what is collected has
 the same size for any number of orders. Splits and leaves are those of the textbook algorithm on all orders.
+Of two siblings, only the one with fewer orders is summed. The other has what is left of their parent's sums.
 
 Every few trees, the orders' margins are stored beside their blocks. A pass then walks only the trees grown since,
 so the last tree costs as much as the first.
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.functions.trees import Forest, to_vectors
+from latewatch.functions.trees import Forest, to_vectors, walk
 from latewatch.model import Model
 from latewatch.operators.boosting import DEFAULT_SETTINGS, Settings, best_split, prior_margin, with_leaves
 from latewatch.sources.scratch import materialize
@@ -31,6 +32,8 @@ _QUANTILE_ACCURACY = 2_000
 _VALUES_PER_TASK = 300_000
 _FAN_IN = 32
 _TREES_PER_STRETCH = 10
+# A difference that is a smaller share of its bin's curvature may be mostly rounding, so its node is summed after all.
+_LEAST_REMAINDER = 1e-10
 _BLOCKS = "block binary, margins binary"
 
 
@@ -51,38 +54,40 @@ def _pack(thresholds: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]) -
         yield pa.record_batch({"block": [block.tobytes()], "margins": [np.zeros(1).tobytes()]})
 
 
-def _unpack(forest: Forest, n_features: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Each block, and its stored margins plus those of `forest`. A single stored margin stands for all."""
+def _unpack(n_features: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each block, and its stored margins. A single stored margin stands for all."""
     for batch in batches:
         for packed, margins in zip(*batch.columns):
             block = np.frombuffer(packed.as_buffer(), np.uint8).reshape(n_features + 1, -1)
-            yield block, np.frombuffer(margins.as_buffer()) + forest.margins(block[1:])
+            yield block, np.broadcast_to(np.frombuffer(margins.as_buffer()), block.shape[1])
 
 
 def _add_margins(forest: Forest, n_features: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, margins in _unpack(forest, n_features, batches):
+    for block, stored in _unpack(n_features, batches):
+        margins = stored + forest.walked_margins(block[1:])
         yield pa.record_batch({"block": [block.tobytes()], "margins": [margins.tobytes()]})
 
 
 def _sum_blocks(
-    forest: Forest, splits: np.ndarray, shape: tuple[int, ...], batches: Iterator[pa.RecordBatch]
+    forest: Forest, tree: Tree, node_nos: Sequence[int], shape: tuple[int, ...], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    _, n_features, n_open, n_bins = shape
-    totals = np.zeros((3, n_features, n_open * n_bins))
-    for (labels, *bins), margins in _unpack(forest, n_features, batches):
-        node_nos = np.zeros(len(labels), np.intp)
-        for node_no, feature_no, last_left, left_no in splits:
-            node_nos = np.where(node_nos == node_no, left_no + (bins[feature_no] > last_left), node_nos)
-        # The open nodes are the last ones of the tree.
-        slots = node_nos - (2 * len(splits) + 1 - n_open)
-        own, signs = np.flatnonzero(slots >= 0), 2.0 * labels - 1
-        errors = 1 / (1 + np.exp(np.minimum(signs * margins, 700)))[own]
-        weights, offsets = (None, signs[own] * errors, errors * (1 - errors)), slots[own] * n_bins
+    _, n_features, n_nodes, n_bins = shape
+    counts, moments = (np.zeros((n_features, n_nodes * n_bins), kind) for kind in (int, complex))
+    for block, stored in _unpack(n_features, batches):
+        slots = walk(tree, node_nos, block[1:])
+        if len(tree) > 1:
+            own = np.flatnonzero(slots < n_nodes)
+            block, stored, slots = (part.take(own, axis=-1, mode="clip") for part in (block, stored, slots))
+        signs, bins = 2.0 * block[0] - 1, block[1:]
+        errors = 1 / (1 + np.exp(np.minimum(signs * (stored + forest.walked_margins(bins)), 700)))
+        # As the parts of one complex number, a residual and its curvature are added in one step.
+        weights = np.stack([signs * errors, errors * (1 - errors)], axis=1).ravel().view(complex)
+        offsets = slots.astype(np.min_scalar_type(n_nodes * n_bins)) * n_bins
         for feature_no, feature_bins in enumerate(bins):
-            places = offsets + feature_bins[own]
-            for sums, weight in zip(totals, weights):
-                sums[feature_no] += np.bincount(places, weight, n_open * n_bins)
-    yield pa.record_batch({"sums": [totals.tobytes()]})
+            places = (offsets + feature_bins).astype(np.intp)
+            counts[feature_no] += np.bincount(places, minlength=n_nodes * n_bins)
+            np.add.at(moments[feature_no], places, weights)
+    yield pa.record_batch({"sums": [np.array([counts, moments.real, moments.imag]).tobytes()]})
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,25 +97,45 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _histograms(
-    blocks: DataFrame, n_tasks: int, forest: Forest, tree: Tree, shape: tuple[int, ...]
-) -> np.ndarray:
-    """The orders, residuals and curvatures by feature, open node and bin. At most `_FAN_IN` sums are collected."""
-    splits = [(i, node.feature_no, node.threshold, node.left_no) for i, node in tree.items() if not node.is_leaf]
-    sums = blocks.mapInArrow(partial(_sum_blocks, forest, np.array(splits), shape), "sums binary")
+    blocks: DataFrame, n_tasks: int, forest: Forest, n_features: int, n_bins: int, tree: Tree, node_nos: Sequence[int]
+) -> dict[int, np.ndarray]:
+    """For each of these leaves, the orders, residuals and curvatures by feature and bin.
+
+    At most `_FAN_IN` sums are collected.
+    """
+    shape = (3, n_features, len(node_nos), n_bins)
+    sums = blocks.mapInArrow(partial(_sum_blocks, forest, tree, node_nos, shape), "sums binary")
     while n_tasks > _FAN_IN:
         n_tasks = math.ceil(n_tasks / _FAN_IN)
         merger = (F.spark_partition_id() % n_tasks).alias("merger")
         sums = sums.select("sums", merger).repartitionById(n_tasks, "merger").mapInArrow(_merge, "sums binary")
-    return sum(np.frombuffer(part) for (part,) in sums.collect()).reshape(shape)
+    total = sum(np.frombuffer(part) for (part,) in sums.collect()).reshape(shape)
+    return dict(zip(node_nos, np.moveaxis(total, 2, 0)))
 
 
 def _grow_tree(blocks: DataFrame, n_tasks: int, model: Model, n_bins: int, max_depth: int) -> Tree:
     """The next tree, level by level, with bin numbers for thresholds."""
-    forest, tree, open_nodes, totals = Forest(model), {0: Node(0.0)}, [0], {}
+    summed = partial(_histograms, blocks, n_tasks, Forest(model), len(model.features), n_bins)
+    tree, open_nodes, totals = {0: Node(0.0)}, [0], {}
+
+    def of_children() -> dict[int, np.ndarray]:
+        pairs = ((i, (node.left_no, node.right_no)) for i, node in tree.items() if node.left_no in open_nodes)
+        families = [(i, *sorted(pair, key=lambda child_no: totals[child_no][0])) for i, pair in pairs]
+        found, blurred = summed(tree, [smaller for _, smaller, _ in families]), []
+        for parent, smaller, larger in families:
+            rest = histograms[parent] - found[smaller]
+            found[larger] = np.where(rest[0] > 0, rest, 0.0)
+            if (rest[2] < _LEAST_REMAINDER * histograms[0][2])[rest[0] > 0].any():
+                blurred.append(larger)
+        return found | summed(tree, blurred) if blurred else found
+
+    histograms = summed(tree, open_nodes)
     for depth in range(max(max_depth, 1)):
-        shape = (3, len(model.features), len(open_nodes), n_bins)
-        running, n_nodes = _histograms(blocks, n_tasks, forest, tree, shape).cumsum(axis=3), len(tree)
-        for node_no, sums in zip(open_nodes, np.moveaxis(running, 2, 0)):
+        if depth:
+            histograms |= of_children()
+        n_nodes = len(tree)
+        for node_no in open_nodes:
+            sums = histograms[node_no].cumsum(axis=2)
             totals[node_no] = sums[:, 0, -1]
             if depth < max_depth and (split := best_split(sums[0], sums[1])):
                 (feature_no, last_left), left_no = split, len(tree)
@@ -136,16 +161,17 @@ def fit_by_histograms(
     n_orders, n_late = orders.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     model = Model(prior_margin(n_orders, n_late), settings.learning_rate).with_metadata(features=list(features))
     thresholds = quantile_thresholds(orders, features) if thresholds is None else thresholds
-    blocks = materialize(orders.select("label", *features).mapInArrow(partial(_pack, thresholds), _BLOCKS))
-    # Hundreds of passes follow, so each gets one wave of tasks, and no task that is mostly overhead.
+    # Hundreds of passes follow, so each gets one wave of even tasks, and no task that is mostly overhead.
     n_cores = orders.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(math.ceil(n_orders * len(features) / _VALUES_PER_TASK), n_cores)
+    packed = orders.select("label", *features).mapInArrow(partial(_pack, thresholds), _BLOCKS)
+    blocks = materialize(packed.repartition(n_tasks))
     recent, n_bins = model, max(map(len, thresholds)) + 1
     for _ in range(settings.n_trees):
         if len(recent.trees) == _TREES_PER_STRETCH:
             blocks = materialize(blocks.mapInArrow(partial(_add_margins, Forest(recent), len(features)), _BLOCKS))
             recent = replace(recent, base_margin=0.0, trees=())
-        tree = _grow_tree(blocks.coalesce(n_tasks), n_tasks, recent, n_bins, settings.max_depth)
+        tree = _grow_tree(blocks, n_tasks, recent, n_bins, settings.max_depth)
         model, recent = model.with_tree(tree), recent.with_tree(tree)
 
     def in_own_units(node: Node) -> Node:

@@ -15,7 +15,7 @@ from functools import lru_cache, partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.features import FEATURE_NAMES, NO_FIXES, ORDER_RECORD, KeyFixes, Record
+from latewatch.features import FEATURE_NAMES, NO_FIXES, ORDER_RECORD, Feature, KeyFixes, Record
 from latewatch.functions import strict_json
 from latewatch.functions.basics import let, translate
 from latewatch.functions.json_scanner import NUMBER, nested_values
@@ -47,13 +47,14 @@ def _plain_members(payload: Column, record: Record) -> Column:
     """The `key:value` texts of a plain payload, whose numbers may be quoted; null for any other."""
     numbers = {field.name: _SMALL_INTEGER if field.whole else NUMBER for field in record.fields}
     pattern = strict_json.object_pattern({name: f'{number}|"{number}"' for name, number in numbers.items()})
-    return F.when(payload.rlike(pattern), F.split(F.replace(F.substring_index(payload, "}", 1), F.lit('"')), ","))
+    return F.when(payload.rlike(pattern), F.split(payload, ","))
 
 
 def _plain_values(members: Column, record: Record) -> Column:
+    *written, last = (F.substring_index(members[i], ":", -1) for i in range(len(record.fields)))
     values = (
-        F.substring_index(members[i], ":", -1).cast(field.data_type).alias(field.name)
-        for i, field in enumerate(record.fields)
+        F.replace(text, F.lit('"')).cast(field.data_type).alias(field.name)
+        for text, field in zip([*written, F.substring_index(last, "}", 1)], record.fields)
     )
     return F.when(members.isNotNull(), F.struct(*values))
 
@@ -133,12 +134,14 @@ def _verdict(payload: Column, record: Record, fixes: KeyFixes) -> Column:
     declared = F.lit(json.dumps([field._asdict() for field in record.fields]))
     specs = F.from_json(declared, "array<struct<name string, minimum double, maximum double, whole boolean>>")
 
-    def judged(read: Column, keys: Column) -> Column:
-        def check(spec: Column) -> Column:
-            def at(place: Column) -> Column:
-                return let(F.get(F.map_values(read["members"]), place), partial(_checked, spec, place))
+    def judged(read: Column, keys: Column, places: Column) -> Column:
+        def token(place: Column) -> Column:
+            return F.get(F.map_values(read["members"]), place)
 
-            return let(strict_json.last_place(keys, spec["name"]), at)
+        def check(numbers: Column, spec: Column, i: Column) -> Column:
+            """Null for a double that is written as a number in its range, as most are in any payload."""
+            is_sound = numbers[i].isNotNull() & range_error(numbers[i], spec["minimum"], spec["maximum"]).isNull()
+            return F.when(spec["whole"] | ~is_sound, let(token(places[i]), partial(_checked, spec, places[i])))
 
         def as_errors(faults: Column) -> Column:
             def quoting(written: Column) -> Column:
@@ -147,8 +150,12 @@ def _verdict(payload: Column, record: Record, fixes: KeyFixes) -> Column:
             quoted = let(F.coalesce(read["nested"], strict_json.flat_values(payload)), quoting)
             return F.when(F.size(faults) > 0, quoted).otherwise(F.array())
 
-        def summed_up(checks: Column) -> Column:
-            values = (checks[i]["value"][field.data_type].alias(field.name) for i, field in enumerate(record.fields))
+        def summed_up(numbers: Column, checks: Column) -> Column:
+            def value(i: int, field: Feature) -> Column:
+                checked = checks[i]["value"][field.data_type]
+                return checked if field.whole else F.coalesce(numbers[i], checked)
+
+            values = (value(i, field).alias(field.name) for i, field in enumerate(record.fields))
             others = strict_json.other_keys(keys, record.names)
             faults = F.concat(
                 F.filter(checks["fault"], lambda fault: fault["type"].isNotNull()),
@@ -156,12 +163,18 @@ def _verdict(payload: Column, record: Record, fixes: KeyFixes) -> Column:
             )
             return F.struct(*values, let(faults, as_errors).alias("errors"))
 
-        return let(F.transform(specs, check), summed_up)
+        def with_numbers(numbers: Column) -> Column:
+            return let(F.transform(specs, lambda spec, i: check(numbers, spec, i)), partial(summed_up, numbers))
+
+        return let(F.transform(places, lambda place: strict_json.number_value(token(place))), with_numbers)
 
     def if_well_formed(read: Column) -> Column:
+        def with_keys(keys: Column) -> Column:
+            return let(strict_json.last_places(keys, record.names), partial(judged, read, keys))
+
         keys = strict_json.member_keys(read["members"])
         keys = keys if fixes == NO_FIXES else let(keys, partial(_fixed_keys, fixes=fixes))
-        return F.when(read["members"].isNotNull(), let(keys, partial(judged, read)))
+        return F.when(read["members"].isNotNull(), let(keys, with_keys))
 
     members, nested = strict_json.parse_object(payload), nested_values(payload)
     return let(F.struct(members.alias("members"), nested.alias("nested")), if_well_formed)
@@ -173,12 +186,14 @@ def _validation_columns(
 ) -> tuple[dict[str, Column], dict[str, Column]]:
     """The costly working columns, in the order that they need each other, and the results; once per application."""
     fixes.check_against(record)
-    payload, plain, parsed = F.col("payload"), F.col("_plain"), F.col("_parsed")
+    payload, plain, to_parse, parsed = map(F.col, ("payload", "_plain", "payload to parse", "_parsed"))
     plainly_valid = F.coalesce(is_valid_order(plain, record), F.lit(False))
     working = {
         "_members": _plain_members(payload, record),
         "_plain": _plain_values(F.col("_members"), record),
-        "_parsed": F.when(~plainly_valid, _verdict(payload, record, fixes)),
+        # Spark works out the arguments of a Python function for every row, whatever condition its call is under.
+        "payload to parse": F.when(~plainly_valid, payload),
+        "_parsed": F.when(to_parse.isNotNull(), _verdict(to_parse, record, fixes)),
     }
     malformed = F.array(_error(F.lit(None), F.lit("json_invalid"), payload))
     return working, {

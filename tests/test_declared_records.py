@@ -8,6 +8,8 @@ import pandas as pd
 import pytest
 
 from latewatch.features import FEATURE_NAMES, FEATURES, Feature, MissingFeaturesError, Record, RecordError
+from latewatch.functions.trees import Forest
+from latewatch.model import Model
 from latewatch.operators import histogram_boosting
 from latewatch.operators.boosting import Settings, SingleLabelError
 from latewatch.operators.histogram_boosting import fit_by_histograms, quantile_thresholds
@@ -18,6 +20,7 @@ from latewatch.sources.model_store import load_model
 from latewatch.sources.outputs import ScoringOutputs
 from latewatch.sources.tables import Tables
 from latewatch.streaming.scoring import start_scoring
+from latewatch.tree import Node
 from tests.support import (
     CALM_ORDER,
     RISKY_ORDER,
@@ -165,6 +168,47 @@ def test_stored_margins_spare_the_earlier_trees_and_leave_the_fit_as_it_is(spark
     assert (len(model.trees), max(n_walked)) == (5, 2)
 
 
+def test_the_tasks_of_a_pass_get_even_shares_however_the_orders_are_divided(spark, monkeypatch):
+    shares, histograms = [], histogram_boosting._histograms
+
+    def counting(blocks, *arguments):
+        shares.append(blocks.rdd.glom().map(len).collect())
+        return histograms(blocks, *arguments)
+
+    monkeypatch.setattr(histogram_boosting, "_VALUES_PER_TASK", 20_000)
+    monkeypatch.setattr(histogram_boosting, "_histograms", counting)
+    orders = spark.range(40_000, numPartitions=1).selectExpr("id % 7 AS a", "int(id % 7 > 2) AS label")
+    model = fit_by_histograms(orders, ["a"], Settings(n_trees=1, max_depth=1))
+    assert (shares, model.trees[0][0].threshold) == ([[2, 2]], 2)
+
+
+@pytest.mark.parametrize(("least_remainder", "expected"), [(1e-10, [1_000, 100]), (2, [1_000, 100, 900])])
+def test_the_larger_sibling_is_summed_only_if_rounding_could_blur_it(spark, monkeypatch, least_remainder, expected):
+    n_summed, histograms = [], histogram_boosting._histograms
+
+    def counting(*arguments):
+        found = histograms(*arguments)
+        n_summed.append(sum(sums[0, 0].sum() for sums in found.values()))
+        return found
+
+    monkeypatch.setattr(histogram_boosting, "_LEAST_REMAINDER", least_remainder)
+    monkeypatch.setattr(histogram_boosting, "_histograms", counting)
+    ids = np.arange(1_000)
+    orders = pd.DataFrame({"a": ids // 100, "b": ids % 20, "label": ((ids < 100) ^ (ids % 20 == 0)).astype(int)})
+    settings, thresholds = Settings(n_trees=1, max_depth=2), [np.arange(9.0)] * 2
+    model = fit_by_histograms(spark.createDataFrame(orders), ["a", "b"], settings, thresholds)
+    assert_leaves_are_newton_steps(model, orders)
+    assert (len(model.trees[0]), n_summed) == (7, expected)
+
+
+def test_walking_trees_over_bytes_gives_the_margins_of_the_lookup_tables():
+    lopsided = {0: Node(0.0, 1, 200, 1, 2), 1: Node(0.0, 0, 0, 3, 4), 2: Node(0.3), 3: Node(-2.0), 4: Node(0.7)}
+    forest = Forest(Model(0.2, 0.1, (lopsided, {0: Node(1.5)})).with_metadata(features=["a", "b"]))
+    bins = np.array([[0, 1, 0, 255], [200, 200, 201, 255]], np.uint8)
+    assert forest.walked_margins(bins).tolist() == forest.margins(bins).tolist()
+    assert forest.walked_margins(bins) == pytest.approx([0.15, 0.42, 0.38, 0.38])
+
+
 def test_nodes_that_cannot_be_split_end_early_and_one_label_is_refused(spark):
     orders = pd.DataFrame({"rare": [0] * 2 + [5] * 398, "other": [1, 1] + [0, 1] * 199, "label": [1, 1, 0, 0] * 100})
     orders.loc[4::4, "label"] = 0
