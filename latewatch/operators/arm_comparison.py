@@ -5,10 +5,11 @@ add up over batches and days. They are ranked by a scan that is spread over all
 themselves reach the session.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from latewatch.functions.basics import usable_duration
@@ -55,34 +56,54 @@ def arm_levels(answered: DataFrame, *keep: str) -> DataFrame:
     return observed.where(F.isnotnull("value")).groupBy(*keep, "measure", "value").agg(*counts)
 
 
-def compare_arms(levels: DataFrame) -> Comparison:
-    """The exact measures over any number of `arm_levels`.
-
-    Percentiles are interpolated linearly. The Kolmogorov-Smirnov distance, the widest gap between the arms'
-    distribution functions, is found in whole numbers, so that rounding never takes it over a limit.
-    """
-    merged = levels.groupBy("measure", "value").agg(*(F.sum(arm).alias(arm) for arm in ARMS))
+def _summary(counted: list[str]) -> Column:
+    """Aggregate over the ranked levels of one measure. `counted` names each arm's running sum."""
     stable_share, canary_share = (
         (F.col(f"{arm}_before") + F.col(arm)).cast("decimal(18, 0)") * F.col(f"{other}_total").cast("decimal(18, 0)")
-        for arm, other in zip(ARMS, reversed(ARMS))
+        for arm, other in zip(counted, reversed(counted))
     )
-    summaries = (
-        running(merged, ["measure"], ["value"], sums={arm: F.col(arm) for arm in ARMS})
-        .groupBy("measure")
-        .agg(
-            F.array(*map(F.sum, ARMS)).alias("counts"),
-            F.array(*(interpolated(0.95, arm) for arm in ARMS)).alias("p95"),
-            F.max(F.abs(stable_share - canary_share)).alias("widest_gap"),
-        )
+    return F.struct(
+        F.array(*map(F.sum, counted)).alias("counts"),
+        F.array(*(interpolated(0.95, arm) for arm in counted)).alias("p95"),
+        F.max(F.abs(stable_share - canary_share)).alias("widest_gap"),
     )
-    found = {row["measure"]: row for row in summaries.collect()}
-    scores, unsound, latency = (found.get(name, {"counts": [0, 0], "p95": [None, None]}) for name in _MEASURES)
+
+
+def _comparison(summaries: Mapping[str, Row]) -> Comparison:
+    scores, unsound, latency = (summaries.get(name, {"counts": [0, 0], "p95": [None, None]}) for name in _MEASURES)
     n_pairs = scores["counts"][0] * scores["counts"][1]
     distance = int(scores["widest_gap"]) / n_pairs if n_pairs else None
     n_requests = map(sum, zip(scores["counts"], unsound["counts"]))
     return Comparison(*n_requests, *unsound["counts"], *latency["p95"], distance)
 
 
+def compare_arms(levels: DataFrame, subsets: Mapping[str, Column] | None = None) -> Comparison | dict[str, Comparison]:
+    """The exact measures over any number of `arm_levels`, or by name those of each of their `subsets`.
+
+    A subset is given by its condition. Subsets may overlap, and share one scan and one ranking.
+
+    Percentiles are interpolated linearly. The Kolmogorov-Smirnov distance, the widest gap between the arms'
+    distribution functions, is found in whole numbers, so that rounding never takes it over a limit.
+    """
+    if subsets is None:
+        return compare_arms(levels, {"all": F.lit(True)})["all"]
+    if not subsets:
+        return {}
+    counted = {name: [f"{arm}_{number}" for arm in ARMS] for number, name in enumerate(subsets)}
+    counts = {
+        column: F.sum(F.when(is_member, F.col(arm)).otherwise(0)).alias(column)
+        for name, is_member in subsets.items()
+        for arm, column in zip(ARMS, counted[name])
+    }
+    merged = levels.groupBy("measure", "value").agg(*counts.values())
+    ranked = running(merged, ["measure"], ["value"], sums={column: F.col(column) for column in counts})
+    found = dict(ranked.groupBy("measure").agg(F.array(*map(_summary, counted.values()))).collect())
+    return {
+        name: _comparison({measure: summaries[number] for measure, summaries in found.items()})
+        for number, name in enumerate(subsets)
+    }
+
+
 @dataclass(frozen=True)
 class DailyPolicy:
     """A watched canary answers the intake ids that `one_in` divides, and is judged once it has `least_requests`.

@@ -6,13 +6,18 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from latewatch.cli import main
+from latewatch.operators import arm_comparison
 from latewatch.operators.arm_comparison import Comparison, DailyPolicy, arm_levels, compare_arms
 from latewatch.operators.canary import PROMOTED, ROLLED_BACK, WATCHING
 from latewatch.operators.frames import from_records
+from latewatch.operators.ordered import running
+from latewatch.operators.scoring import answer_by_arm
 from latewatch.sources.model_store import load_model, roll_back_model, save_model
 from latewatch.sources.outputs import ScoringOutputs
+from latewatch.streaming import daily_rollout
 from latewatch.streaming.daily_rollout import DailyRollout
 from tests.support import (
     CALM_ORDER,
@@ -111,6 +116,46 @@ def test_requests_that_the_canary_fails_on_are_served_and_count_against_it(spark
     assert release.routes() == [*served, (1_000, day(1), ROLLED_BACK, "stable", "stable")]
 
 
+def counting(rows, counter):
+    """The same rows, which add to an accumulator whenever they are computed."""
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
+def test_the_batch_with_the_verdict_is_looked_up_and_ranked_once(spark, tmp_path, monkeypatch):
+    release, handling, rankings = Release(spark, tmp_path, TWIN), DailyRollout._handling, []
+    looked_up, answered = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def ranked(levels, *order, **sums):
+        rankings.append(levels)
+        return running(levels, *order, **sums)
+
+    def answer(rows, *routing):
+        return answer_by_arm(counting(rows, answered), *routing)
+
+    monkeypatch.setattr(DailyRollout, "_handling", lambda rollout: counting(handling(rollout), looked_up))
+    monkeypatch.setattr(arm_comparison, "running", ranked)
+    monkeypatch.setattr(daily_rollout, "answer_by_arm", answer)
+    release.handling.send(*({"intake_id": i} for i in (7, 7, 407, None)))
+    odd = [request(None, seconds=4 * 86_400), request(451, seconds=4 * 86_400, payload=None)]
+    release.run_with(*requests_of([*range(450), 7, 407]), *odd, *odd)
+
+    n_moved = sum(i % 10 > 0 for i in range(300, 450)) + len(odd)
+    assert (looked_up.value, len(rankings), answered.value) == (4, 1, 450 + len(odd) + n_moved)
+    columns = "intake_id", "outcome", "rollout_state", "arm", "model_version"
+    outcomes = list(map(tuple, release.rollout.outputs.outcomes().select(*columns).collect()))
+    assert len(outcomes) == 452 and set(outcomes) == {
+        *((i, "scored", *watched(i)[2:]) for i in range(300)),
+        *((i, "scored", PROMOTED, "canary", "twin") for i in (*range(300, 450), None)),
+        (451, "rejected", PROMOTED, "canary", None),
+    }
+
+
 def test_days_without_valid_requests_do_not_count_on_the_command_line(spark, tmp_path, capsys):
     feed = Feed(spark, tmp_path, "scoring_requests")
     for name, model in {"model": STABLE, "candidate": TWIN}.items():
@@ -152,6 +197,27 @@ def test_the_measures_equal_those_from_sorting_every_value(spark):
     assert tuple(compared(spark, answers)) == pytest.approx(expected, rel=1e-12)
 
 
+def test_subsets_that_share_a_ranking_keep_their_own_measures(spark):
+    levels = [
+        (1, "score", 0.5, 3, 0),
+        (2, "score", 0.2, 1, 1),
+        (2, "latency", 4.0, 2, 0),
+        (3, "score", 0.5, 0, 1),
+        (3, "latency", 1.0, 1, 0),
+        (3, "latency", 9.0, 0, 2),
+        (3, "unsound", 0.0, 0, 5),
+        (None, "score", 0.9, 7, 7),
+    ]
+    table = spark.createDataFrame(levels, f"day_no int, {arm_comparison.LEVEL_COLUMNS}")
+    assert compare_arms(table, {f"until {n}": F.col("day_no") <= n for n in range(4)}) == {
+        "until 0": (0, 0, 0, 0, None, None, None),
+        "until 1": (3, 0, 0, 0, None, None, None),
+        "until 2": (4, 1, 0, 0, 4.0, None, 0.75),
+        "until 3": (4, 7, 0, 5, 4.0, 9.0, 0.25),
+    }
+    assert compare_arms(table, {}) == {}
+
+
 def test_an_arm_without_requests_has_no_measures(spark):
     lone = {"arm": "canary", "risk_score": 0.5, "canary_ms": 0.0}
     assert compared(spark, [lone]) == (0, 1, 0, 0, None, 0.0, None)
