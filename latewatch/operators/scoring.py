@@ -104,6 +104,18 @@ def answer_admitted(admitted: DataFrame, models: Sequence[Classifier], model_no:
     return _timed(admitted, partial(_answer, models=models, model_no=model_no))
 
 
+def with_timed_scores(rows: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
+    """Add each model's unchecked score, under its name, to rows with valid features, and the `latency_ms` of all."""
+
+    def with_each(scored: DataFrame) -> DataFrame:
+        for name, model in models.items():
+            predicted = predict_routed(scored, [model], F.lit(0))
+            scored = predicted.withColumnRenamed("risk_score", name).drop(*PREDICTION_FIELDS)
+        return scored
+
+    return _timed(rows, with_each)
+
+
 def answer_requests(
     requests: DataFrame, models: Sequence[Classifier], model_no: Column | int = 0, record: Record = ORDER_RECORD
 ) -> DataFrame:

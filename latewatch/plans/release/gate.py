@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from latewatch.catalog import job
 from latewatch.classifiers.base import Classifier
+from latewatch.classifiers.formulas import SqlModel
 from latewatch.features import FEATURE_NAMES
+from latewatch.model import Model
 from latewatch.operators.frames import from_records
 from latewatch.operators.requests import admit_requests, distinct_requests
-from latewatch.operators.scoring import answer_admitted, predict, withhold_unsound
+from latewatch.operators.scoring import answer_admitted, predict, with_timed_scores, withhold_unsound
 from latewatch.sources.outputs import ScoringOutputs, gathered_by_day
 from latewatch.sources.scratch import cached, new_folder, working_table
 from latewatch.sources.sinks import side_by_side
@@ -21,6 +23,10 @@ from latewatch.sources.tables import Tables
 # The features of the order that every release is smoke-tested with, in standard order.
 SMOKE_ORDER = (250, 12.0, 0.82, 8.0, 0.15, 4.0)
 
+# A pass caches one score per request and release. This keeps those rows about as wide as one checked answer.
+MOST_RELEASES_PER_PASS = 8
+
+_NOT_WRITTEN = (*FEATURE_NAMES, "vendor_id", "payload", "errors")
 _FINDING_COLUMNS = """
     released_at timestamp, model_version string, n_withheld bigint, first_withheld_id bigint, n_delivered bigint,
     mean_score double, n_audited bigint, smoke_score double"""
@@ -35,10 +41,26 @@ def release_outputs(spark: SparkSession, output_dir: str, released_at: datetime)
     return ScoringOutputs(spark, folder, comes_gathered=True, audit_compression="gzip")
 
 
-def _try_release(valid: DataFrame, model: Classifier, outputs: ScoringOutputs) -> None:
-    with cached(answer_admitted(valid, [model]).drop(*FEATURE_NAMES)) as answered:
-        writes = outputs.write_predictions, outputs.write_audit_log, outputs.write_withheld
-        side_by_side(valid.sparkSession, *(partial(write, answered) for write in writes))
+def _passes(releases: Mapping[datetime, Classifier]) -> list[dict[datetime, Classifier]]:
+    """The releases that are scored together. Only boosted trees are known to be small, so others go alone."""
+    trees = [(released_at, model) for released_at, model in releases.items() if isinstance(model, Model)]
+    shared = [dict(trees[i : i + MOST_RELEASES_PER_PASS]) for i in range(0, len(trees), MOST_RELEASES_PER_PASS)]
+    return shared + [{released_at: model} for released_at, model in releases.items() if not isinstance(model, Model)]
+
+
+def _try_release(scored: DataFrame, score: str, version: str, outputs: ScoringOutputs) -> None:
+    """Check and write the predictions that follow from a release's column `score`."""
+    answered = answer_admitted(scored, [SqlModel(score).with_metadata(version=version, features=[score])])
+    writes = outputs.write_predictions, outputs.write_audit_log, outputs.write_withheld
+    side_by_side(scored.sparkSession, *(partial(write, answered) for write in writes))
+
+
+def _try_releases(valid: DataFrame, releases: Mapping[datetime, Classifier], output_dir: str) -> None:
+    """Score the requests with all of `releases` in one pass, and write each one's answers."""
+    models = {f"_release_{number}": model for number, model in enumerate(releases.values())}
+    with cached(with_timed_scores(valid, models).drop(*_NOT_WRITTEN)) as scored:
+        for released_at, (score, model) in zip(releases, models.items()):
+            _try_release(scored, score, model.version, release_outputs(valid.sparkSession, output_dir, released_at))
 
 
 def _findings(spark: SparkSession, model: Classifier, outputs: ScoringOutputs) -> list[DataFrame]:
@@ -56,15 +78,16 @@ def gate_releases(requests: DataFrame, releases: Mapping[datetime, Classifier],
     """Let every release answer all requests, and pass those that had no prediction withheld and pass the smoke test.
 
     Requests are validated and gathered by day, and the rejected ones quarantined, once for all releases. So no
-    release shuffles its answers. A rerun adds nothing.
+    release shuffles its answers, and several share one scan of the requests. A rerun adds nothing.
     """
     spark, admitted = requests.sparkSession, working_table(gathered_by_day(distinct_requests(admit_requests(requests))))
     shared = ScoringOutputs(spark, output_dir, comes_gathered=True)
     findings = [from_records(spark, [], _FINDING_COLUMNS)]
     shared.write_rejections(admitted)
+    for together in _passes(releases):
+        _try_releases(admitted.where("is_valid"), together, output_dir)
     for released_at, model in releases.items():
         outputs = release_outputs(spark, output_dir, released_at)
-        _try_release(admitted.where("is_valid"), model, outputs)
         release = {"released_at": F.lit(released_at), "model_version": F.lit(model.version)}
         findings += [part.withColumns(release) for part in _findings(spark, model, outputs)]
 

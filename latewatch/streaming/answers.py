@@ -1,5 +1,6 @@
 """Answering JSON request files as they arrive, with one JSON answer per request, as an online service would."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from latewatch.sources.outputs import FIELD_ERRORS, PREDICTION_COLUMNS, ScoringO
 from latewatch.sources.sinks import OutputTable, side_by_side
 from latewatch.sources.tables import Tables, table_path
 from latewatch.streaming.replay import replay
-from latewatch.streaming.runtime import compacting, on_cached, start_job
+from latewatch.streaming.runtime import compacting, on_cached, on_gathered, start_job
 from latewatch.streaming.serial_ids import without_copies
 
 SERVED, REJECTED, FAILED = 200, 422, 500
@@ -25,6 +26,9 @@ _ANSWER_COLUMNS = f"""
     intake_id bigint, request_id string, http_status int, {PREDICTION_COLUMNS}, detail {FIELD_ERRORS},
     broken_rules array<string>, received_date date"""
 
+# Neither an answer nor an audit line has these. Spark can't prune columns across the memory of ids or a cache.
+_NOT_WRITTEN = ("id_generated", "source_system", "order_id", "vendor_id", "payload")
+
 
 def answer_table(spark: SparkSession, folder: str) -> OutputTable:
     """JSON lines by day. An answer has a prediction, or all field errors under `detail`, or the `broken_rules`."""
@@ -53,7 +57,8 @@ def start_answering(
 ) -> StreamingQuery:
     """Answer each request once into `answer_table`, and add an audit line for each prediction that is served."""
     spark = requests.sparkSession
-    answers, outputs = answer_table(spark, folder), ScoringOutputs(spark, folder)
+    answers = replace(answer_table(spark, folder), comes_gathered=True)
+    outputs = ScoringOutputs(spark, folder, comes_gathered=True)
 
     def write_batch(answered: DataFrame, batch_id: int) -> None:
         side_by_side(
@@ -62,9 +67,10 @@ def start_answering(
             partial(outputs.write_audit_log, answered, batch_id),
         )
 
-    answered = without_copies(answer_requests(requests, [model], record=record), "intake_id", serial_ids)
+    answered = answer_requests(requests, [model], record=record).drop(*_NOT_WRITTEN)
+    distinct = without_copies(answered, "intake_id", serial_ids)
     compact = partial(side_by_side, spark, answers.compact, outputs.audit_log.compact)
-    return start_job(answered, compacting(on_cached(write_batch), compact), folder, every)
+    return start_job(distinct, compacting(on_gathered(on_cached(write_batch)), compact), folder, every)
 
 
 @job

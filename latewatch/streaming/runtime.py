@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from latewatch.sources.outputs import gathered_by_day
 from latewatch.sources.scratch import cached
 from latewatch.sources.sinks import format_options
 from latewatch.sources.tables import SCHEMAS
@@ -20,6 +21,7 @@ COMPACT_EVERY = 100
 _BATCH_BYTES_PER_CORE = 32 * 2**20
 _STARTING = Lock()
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_ADAPTIVE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # State grows with the feed. Unless the session says otherwise, it is kept on disk and only its changes are uploaded.
@@ -85,6 +87,17 @@ def on_cached(write_batch: BatchWriter) -> BatchWriter:
     return write_cached
 
 
+def on_gathered(write_batch: BatchWriter) -> BatchWriter:
+    """`write_batch` for a writer of several tables by day. Its batch is `gathered_by_day` once for all of them."""
+
+    def write_gathered(batch: DataFrame, batch_id: int) -> None:
+        # Otherwise Spark doesn't split a large day among tasks if the writer caches its batch.
+        with _with_settings(batch.sparkSession, {_ADAPTIVE_CACHES: "true"}):
+            write_batch(gathered_by_day(batch), batch_id)
+
+    return write_gathered
+
+
 def compacting(write_batch: BatchWriter, compact: Callable[[], object], n_batches: int = COMPACT_EVERY) -> BatchWriter:
     """`write_batch`, followed by `compact` once in `n_batches`. So the tables keep their one writer."""
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from latewatch.sources.keyed_table import KeyedTable
 from latewatch.sources.outputs import ScoringOutputs
+from latewatch.sources.sinks import OutputTable
 from latewatch.streaming import replay
-from latewatch.streaming.answers import start_answering
+from latewatch.streaming.answers import answer_table, start_answering
 from latewatch.streaming.monitors import rejection_table, start_rejection_monitor, start_status_monitor, status_table
 from latewatch.streaming.risk_flips import read_alerts, start_risk_flip_alerts
 from latewatch.streaming.runtime import STATE_SETTINGS, first_deliveries, read_feed, start_job
@@ -79,6 +80,28 @@ def test_request_files_get_one_json_answer_each_even_after_a_crash(spark, tmp_pa
     assert logged.intake_id == 1 and 0 < logged.latency_ms < 1_000 * (time.perf_counter() - began)
 
 
+def test_answers_and_audit_lines_share_one_shuffle_that_splits_a_busy_day(spark, tmp_path, monkeypatch):
+    shuffled, gathered = [], OutputTable._gathered
+    monkeypatch.setattr(OutputTable, "_gathered", lambda table, rows: shuffled.append(table) or gathered(table, rows))
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    feed, folder = Feed(session, tmp_path, "scoring_requests", "json"), f"{tmp_path}/job"
+    busy = list(range(0, 200_000, 100))
+    odd = [request(None), request(-1, payload=None), request(-2, received_at=None), request(-3, RISKY_ORDER, DAY)]
+    for records in ([*map(request, busy), *odd, *odd], odd):
+        feed.send(*records)
+        start_answering(feed.stream, FAULTY_MODEL, folder).awaitTermination()
+
+    answers = answer_table(spark, folder).read().select("intake_id", "http_status").collect()
+    assert len(answers) == len(busy) + len(odd)
+    assert dict(answers) == {**dict.fromkeys([*busy, None, -2], 200), -1: 422, -3: 500}
+    logged = [line.intake_id for line in ScoringOutputs(spark, folder).audit_log.read().collect()]
+    assert len(logged) == len(busy) + 2 and set(logged) == {*busy, None, -2}
+    assert shuffled == []
+    for day in ("answers/received_date=2025-03-10", "audit_log/log_date=2025-03-10"):
+        assert len(list(tmp_path.glob(f"job/{day}/part-*"))) > 1
+
+
 def test_a_flood_of_copies_is_thinned_before_it_reaches_one_task(spark, tmp_path):
     feed, counts = Feed(spark, tmp_path, "scoring_requests"), []
     feed.send(*[request(1)] * 50_000, request(2))

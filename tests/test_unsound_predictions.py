@@ -2,15 +2,21 @@
 
 import gzip
 import json
+from contextlib import contextmanager
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 
+from latewatch.classifiers.formulas import SqlModel
+from latewatch.model import Model
+from latewatch.plans.release import gate
 from latewatch.plans.release.canaries import rescore_orders
-from latewatch.plans.release.gate import gate_releases
+from latewatch.plans.release.gate import gate_releases, release_outputs
 from latewatch.plans.scoring.jobs import run_canary_scoring, run_scoring
 from latewatch.plans.scoring.order_risk import OrderRiskTable
 from latewatch.sources.outputs import ScoringOutputs
+from latewatch.sources.scratch import cached
 from latewatch.sources.sinks import OutputTable
 from latewatch.streaming.risk_flips import read_alerts, start_risk_flip_alerts
 from latewatch.streaming.scoring import start_scoring
@@ -93,3 +99,46 @@ def test_a_release_stores_compressed_audit_lines_in_few_files_without_a_shuffle(
     text = gzip.decompress(stored.read_bytes())
     assert sorted(json.loads(line)["intake_id"] for line in text.splitlines()) == list(range(300))
     assert stored.stat().st_size < len(text) / 5
+
+
+def daily(*models):
+    return {NOON + timedelta(number): model for number, model in enumerate(models)}
+
+
+def test_releases_share_one_scan_and_one_python_worker(requests, tmp_path, monkeypatch):
+    plans = []
+
+    @contextmanager
+    def noting_the_plan(rows):
+        plans.append(rows.select("*")._jdf.queryExecution().executedPlan().toString())
+        with cached(rows):
+            yield rows
+
+    monkeypatch.setattr(gate, "cached", noting_the_plan)
+    report = gate_releases(requests, daily(stump(-1.0, 1.0), FAULTY_MODEL), str(tmp_path))
+    assert sorted(report.select("model_version", "n_delivered").collect()) == [("faulty", 1), ("stump", 2)]
+    (plan,) = plans
+    assert (plan.count("FileScan"), plan.count("ArrowEvalPython")) == (1, 1) and "payload" not in plan
+
+
+def test_releases_of_any_kind_and_pass_keep_their_own_answers_to_odd_requests(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(gate, "MOST_RELEASES_PER_PASS", 2)
+    rule = SqlModel("case when order_qty > 1000 then 0.75 end").with_metadata(version="")
+    releases = daily(FAULTY_MODEL, rule, FAULTY_MODEL, Model(0.0, 1.0))
+    odd = table_of(spark, "scoring_requests", [*REQUESTS, request(None), request(4, payload=None)] * 2)
+    report = gate_releases(odd, releases, str(tmp_path))
+    columns = "model_version", "n_rejected", "n_withheld", "first_withheld_id", "n_delivered", "n_audited", "passed"
+    assert [row[1:] for row in sorted(report.select("released_at", *columns).collect())] == [
+        ("faulty", 2, 1, 2, 2, 2, False),
+        ("", 2, 2, 1, 1, 1, False),
+        ("faulty", 2, 1, 2, 2, 2, False),
+        ("unknown", 2, 0, None, 3, 3, True),
+    ]
+    outputs = release_outputs(spark, str(tmp_path), NOON)
+    assert outputs.withheld.read().first().broken_rules == ["bad_score", "bad_confidence"]
+    assert [line.latency_ms > 0 for line in outputs.audit_log.read().collect()] == [True, True]
+
+
+def test_a_release_passes_on_no_requests(spark, tmp_path):
+    (row,) = gate_releases(table_of(spark, "scoring_requests", []), daily(FAULTY_MODEL), str(tmp_path)).collect()
+    assert (row.n_rejected, row.n_withheld, row.n_delivered, row.mean_score, row.passed) == (0, 0, 0, None, True)
