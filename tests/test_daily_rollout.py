@@ -17,6 +17,7 @@ from latewatch.operators.ordered import running
 from latewatch.operators.scoring import answer_by_arm
 from latewatch.sources.model_store import load_model, roll_back_model, save_model
 from latewatch.sources.outputs import ScoringOutputs
+from latewatch.sources.sinks import OutputTable
 from latewatch.streaming import daily_rollout
 from latewatch.streaming.daily_rollout import DailyRollout
 from tests.support import (
@@ -156,6 +157,30 @@ def test_the_batch_with_the_verdict_is_looked_up_and_ranked_once(spark, tmp_path
     }
 
 
+def test_no_output_shuffles_a_batch_again_before_at_or_after_the_verdict(spark, tmp_path, monkeypatch):
+    release, shuffled, gathered = Release(spark, tmp_path, TWIN), [], OutputTable._gathered
+    monkeypatch.setattr(OutputTable, "_gathered", lambda table, rows: shuffled.append(table) or gathered(table, rows))
+    odd = [request(None, seconds=4 * 86_400), request(500, seconds=4 * 86_400, payload=None)]
+    for batch in (requests_of(range(150)), requests_of(range(100, 400)), [*requests_of(range(350, 450)), *odd, *odd]):
+        release.run_with(*batch)
+    outputs = release.rollout.outputs
+    assert shuffled == []
+    assert [table.read().count() for table in (outputs.predictions, outputs.audit_log)] == [451, 451]
+    assert [row.intake_id for row in outputs.quarantine.read().collect()] == [500]
+    assert [len(files) for files in outputs.predictions.files_by_day().values()][:3] == [1, 2, 1]
+
+
+def test_evidence_ends_with_a_certain_verdict_despite_a_crash_before_it_is_stored(spark, tmp_path, monkeypatch):
+    release = Release(spark, tmp_path, TWIN)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="crashed before the commit"):
+        crash_after(patch, daily_rollout, "arm_levels")
+        release.run_with(*requests_of(range(600)))
+    release.rollout.start(release.requests.stream).awaitTermination()
+    assert {row[0] for row in release.rollout._evidence.read().collect()} == {day(0), day(1), day(2)}
+    assert release.decisions("n_stable", "n_canary", "state")[-1] == (day(2), 270, 30, PROMOTED)
+    assert len(release.routes()) == 600
+
+
 def test_days_without_valid_requests_do_not_count_on_the_command_line(spark, tmp_path, capsys):
     feed = Feed(spark, tmp_path, "scoring_requests")
     for name, model in {"model": STABLE, "candidate": TWIN}.items():
